@@ -1,11 +1,14 @@
-"""The churn model's most influential features, in words a retention team can use."""
+"""What lies behind the churn scores, in terms that a retention team can use."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from patronage.churn.lookup import answer_found
 from patronage.functions.sql import first_match, lookup, named
-from patronage.models.shapley import feature_importance
+from patronage.models.calibration import CalibratedClassifier
+from patronage.models.shapley import Explainer, feature_importance
+from patronage.scores.cases import TIER_ACTIONS, risk_tier
 
 # What a high value of each feature means.
 _HIGH_VALUE = {
@@ -40,3 +43,15 @@ def readable_importance(contributions: DataFrame) -> DataFrame:
     subject = f"coalesce({lookup('feature', _HIGH_VALUE)}, concat('Having ', replace(feature, '_', ' ')))"
     effect = first_match({"raises": "direction > 0", "lowers": "direction < 0"}, "does not change")
     return feature_importance(contributions).select("*", *named(reading=f"concat({subject}, ' ', {effect}, ' the predicted risk of leaving.')"))
+
+
+def risk_cards(requests: DataFrame, features: DataFrame, model: CalibratedClassifier, explainer: Explainer) -> DataFrame:
+    """For each typed id, the account's churn probability, tier, action and the drivers of its score."""
+
+    def card(accounts: DataFrame) -> DataFrame:
+        scored = explainer.with_drivers(model.with_probability(accounts, "churn_probability"))
+        tier = risk_tier("churn_probability")
+        advice = named(risk_tier=tier, recommended_action=lookup(tier, TIER_ACTIONS))
+        return scored.select("request_id", "status", "subscriber_id", "churn_probability", *advice, "drivers")
+
+    return answer_found(requests, features, card)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from patronage.churn.accounts import AMOUNTS, CONTRACT_TERM, LEVELS, SERVICES, TENURE_BANDS, TENURE_STAGES, is_yes
+from patronage.churn.accounts import AMOUNTS, CHURN_FEATURES, CONTRACT_TERM, LEVELS, SERVICES, TENURE_BANDS, TENURE_STAGES, is_yes
 from patronage.functions.sql import first_match, named
 from patronage.functions.statistics import pearson
 from patronage.operators.quantiles import exact_percentiles
@@ -59,3 +59,15 @@ def amounts_by_outcome(accounts: DataFrame) -> DataFrame:
         .join(correlations, "measure")
         .selectExpr(*figures.columns[:4], "percentiles[0] AS median_value", *figures.columns[4:], "churn_correlation")
     )
+
+
+def correlations_with_churn(features: DataFrame) -> DataFrame:
+    """Every feature's mean among leavers and stayers, and its correlation with leaving."""
+    values = stack(features, ["churn"], "feature", "value", {feature: f"double({feature})" for feature in CHURN_FEATURES})
+    return values.groupBy("feature").agg(
+        *named(
+            churned_mean="avg(if(churn = 1, value, NULL))",
+            retained_mean="avg(if(churn = 0, value, NULL))",
+            correlation=pearson("value", "churn"),
+        )
+    )

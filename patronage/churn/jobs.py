@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.churn import accounts, cross_validation, exploration, lookup, refreshes, retraining, scenarios, stages
 from patronage.churn.accounts import BASE_FEATURES, CHURN_FEATURES
-from patronage.churn.explanations import readable_importance
+from patronage.churn.explanations import readable_importance, risk_cards
 from patronage.churn.model import split_subscribers
 from patronage.models.logistic import fit_logistic
+from patronage.operators.paging import page_filter, paged_listings
 from patronage.operators.quantiles import medians
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
+from patronage.scores.cases import TIER_ACTIONS
 from patronage.sources.tables import read_requests, read_table
 
 
@@ -23,6 +25,10 @@ def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.churn_feature_table(accounts.clean_accounts(_subscribers(spark, data_dir)))
+
+
 def churn_clean_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the valid accounts as a numeric table, and quarantine the others with the reason."""
     return stages.clean_accounts(Run(spark, data_dir, output_dir))
@@ -54,7 +60,7 @@ def churn_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def churn_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account with a plain logistic model, the yardstick for anything more elaborate."""
-    features = materialize(accounts.churn_feature_table(accounts.clean_accounts(_subscribers(spark, data_dir))))
+    features = materialize(_features(spark, data_dir))
     model = fit_logistic(features, CHURN_FEATURES, "churn")
     return features.selectExpr("subscriber_id", "churn", f"{model.probability()} AS probability")
 
@@ -113,6 +119,27 @@ def subscriber_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.look_up_accounts(requests, accounts.valid_accounts(_subscribers(spark, data_dir)))
 
 
+def subscriber_risk_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the ids typed in 'subscriber' requests with the account's risk, the action and the reasons."""
+    run = Run(spark, data_dir, output_dir)
+    requests = read_requests(spark, data_dir, "subscriber").select("request_id", "typed_id")
+    return risk_cards(requests, stages.split_table(run), stages.churn_model(run), stages.explainer(run))
+
+
+def churn_directory_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, listing: str | None = None, page_no: int | None = None
+) -> DataFrame:
+    """Lay out the scored accounts on pages of fifty, overall and per risk tier, as call lists."""
+    wanted = page_filter(TIER_ACTIONS, listing, page_no)
+    scored = stages.scored_accounts(Run(spark, data_dir, output_dir))
+    return paged_listings(scored, "subscriber_id", "risk_tier", ["churn_probability"]).where(wanted)
+
+
+def churn_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how strongly each feature, taken by itself, goes with leaving."""
+    return exploration.correlations_with_churn(_features(spark, data_dir))
+
+
 def churn_rate_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which contracts, products, payment methods, tenures and bundles lose most accounts."""
     return exploration.churn_by_slice(_subscribers(spark, data_dir))
@@ -141,4 +168,4 @@ def subscriber_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_retrain_on_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a challenger on every drifted extract, and let it serve only if it beats the current model."""
-    return retraining.retrain_on_drift(Run(spark, data_dir, output_dir))
+    return retraining.retrain_on_drift(Run(spark, data_dir, output_dir, keep_history=True))

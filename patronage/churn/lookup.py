@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import first_match, named
 from patronage.functions.text import ascii_upper, matches
 from patronage.operators.ordering import first_per_group
 from patronage.operators.search import first_containing
+from patronage.plans.execution import materialize
 
 _WELL_FORMED = matches("normal_id", "[0-9]{4}-[A-Z0-9]{5}")
 
@@ -27,6 +30,13 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return found.select("*", *named(status=first_match(problems, "ok")))
 
 
+def answer_found(requests: DataFrame, accounts: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per request: the ``answer`` for those whose account is found, only the status for the others."""
+    resolved = materialize(resolve_accounts(requests, accounts))
+    unanswered = resolved.where("status <> 'ok'").select("request_id", "status")
+    return answer(resolved.where("status = 'ok'")).unionByName(unanswered, allowMissingColumns=True)
+
+
 def look_up_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Resolve typed ids; for text that is no whole id, suggest the first accounts whose id contains it."""
     fragments = _with_normal_id(requests, "typed_id").where(f"NOT {_WELL_FORMED}").selectExpr("normal_id AS fragment")

@@ -31,7 +31,7 @@ def split_subscribers(accounts: DataFrame) -> DataFrame:
 
 def fit_churn_trees(train: DataFrame, churner_weight: float = CHURNER_WEIGHT, boosting: Boosting = Boosting()) -> BoostedTrees:
     """The uncalibrated classifier; the weight makes up for churners being the minority."""
-    return BoostedTrees.classifier(train, ["subscriber_id"], CHURN_FEATURES, "churn", churner_weight, boosting)
+    return BoostedTrees.classifier(train, ["subscriber_id"], CHURN_FEATURES, "churn", f"if(churn = 1, {churner_weight}, 1)", boosting)
 
 
 def fit_churn_model(accounts: DataFrame, boosting: Boosting = Boosting()) -> CalibratedClassifier:

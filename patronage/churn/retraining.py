@@ -41,7 +41,7 @@ def _model(run: Run, date: str | None) -> CalibratedClassifier | None:
 
 
 def _decide(run: Run, date: str, retrain: bool, before: dict) -> dict:
-    """Set a challenger against the serving model on the hold-out of its refresh, which neither has seen."""
+    """Set a challenger against the serving model on the hold-out of its refresh."""
     aucs = {"champion_auc": None, "challenger_auc": None}
     challenger = _model(run, date) if retrain else None
     if challenger:
@@ -84,4 +84,4 @@ def retrain_on_drift(run: Run) -> DataFrame:
         decisions.append(run.document(f"churn/decisions/{date}", partial(_decide, run, date, retrain, decisions[-1])))
     run.together(*(partial(_rescore, decision=decision) for decision in decisions[1:]))
     paths = [run.path(f"churn/decisions/{date}.json") for date in triggers]
-    return run.spark.read.json(paths, DECISION_SCHEMA, multiLine=True)
+    return run.spark.read.json(paths, DECISION_SCHEMA, multiLine=True).orderBy("refresh_date")

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from patronage.churn.accounts import BASE_FEATURES, LEVELS, with_derived_features
-from patronage.churn.lookup import resolve_accounts
+from patronage.churn.lookup import answer_found
 from patronage.functions.sql import array_of, assigned, flag, literal, named
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.shapley import Explainer
-from patronage.plans.execution import materialize, spread
+from patronage.plans.execution import spread
 from patronage.scores.cases import risk_tier
 from patronage.scores.decisions import ACCOUNT_VALUE
 
@@ -55,22 +55,24 @@ def answer_what_if(requests: DataFrame, typical: Mapping[str, float], model: Cal
 
 def answer_offers(requests: DataFrame, features: DataFrame, model: CalibratedClassifier) -> DataFrame:
     """The risk of each requested account before and after the proposed change."""
-    resolved = materialize(resolve_accounts(requests.select("request_id", "typed_id", "offer"), features))
-    before = model.with_probability(resolved.where("status = 'ok'"), "old_probability")
-    answers = model.with_probability(apply_offer(before), "new_probability").select(
-        "request_id",
-        "status",
-        "subscriber_id",
-        *named(new_monthly_charges="monthly_charges", new_num_services="num_services"),
-        "old_probability",
-        "new_probability",
-        *named(
-            probability_delta="new_probability - old_probability",
-            old_tier=risk_tier("old_probability"),
-            new_tier=risk_tier("new_probability"),
-        ),
-    )
-    return answers.unionByName(resolved.where("status <> 'ok'").select("request_id", "status"), allowMissingColumns=True)
+
+    def before_and_after(accounts: DataFrame) -> DataFrame:
+        before = model.with_probability(accounts, "old_probability")
+        return model.with_probability(apply_offer(before), "new_probability").select(
+            "request_id",
+            "status",
+            "subscriber_id",
+            *named(new_monthly_charges="monthly_charges", new_num_services="num_services"),
+            "old_probability",
+            "new_probability",
+            *named(
+                probability_delta="new_probability - old_probability",
+                old_tier=risk_tier("old_probability"),
+                new_tier=risk_tier("new_probability"),
+            ),
+        )
+
+    return answer_found(requests.select("request_id", "typed_id", "offer"), features, before_and_after)
 
 
 def rank_offers(

@@ -15,26 +15,31 @@ DRAW_ID = ["chain_no", "draw_no"]
 _ALL_CHANNELS = " + ".join(CHANNELS)
 
 
-def _draw_contributions(histories: DataFrame, draws: DataFrame) -> DataFrame:
-    """Every draw's ``contribution`` in each of the at most 156 training weeks, to be aggregated at once.
+def _weekly_saturation(curves: DataFrame) -> DataFrame:
+    """Each row of a history with ``alpha`` and ``lam`` at its 156 or fewer weeks, with how ``saturated`` they are.
 
-    Draws are packed by the thousand, and a pack meets its channel's history as one row. The packs
-    are then spread, so a channel with very many draws is shared out, and the rows per draw and week
-    exist only inside generated code on their way into a partial aggregate.
+    These rows exist only inside generated code, on their way into a partial aggregate.
     """
-    packs = draws.groupBy(*CHANNEL_KEY, *named(chain_block="chain_no div 8", draw_block="draw_no div 128")).agg(
-        *named(pack="collect_list(struct(chain_no, draw_no, alpha, lam, beta))")
-    )
     return (
-        spread(packs.join(histories, CHANNEL_KEY), *CHANNEL_KEY, "chain_block", "draw_block")
-        .selectExpr(*CHANNEL_KEY, "total_spend", "scaled", "sequence(0, weeks - 1) AS week_indices", "pack")
-        .selectExpr("*", "inline(pack)")
-        .selectExpr("*", "explode(week_indices) AS week_index")
+        curves.selectExpr("*", "explode(sequence(0, weeks - 1)) AS week_index")
         .select("*", *named(pressure=adstock("scaled", "alpha", "week_index")))
-        .select(*CHANNEL_KEY, "total_spend", *DRAW_ID, "week_index", *named(contribution=f"beta * {saturation('pressure', 'lam')}"))
+        .select("*", *named(saturated=saturation("pressure", "lam")))
     )
 
 
+def _draw_contributions(histories: DataFrame, draws: DataFrame) -> DataFrame:
+    """Every draw's ``contribution`` in every training week.
+
+    The join is salted: draws are cut into blocks of at most 1,024, and a channel's history is copied
+    to each of its blocks, so that a channel with very many draws is shared out between tasks.
+    """
+    block = [*CHANNEL_KEY, "chain_block", "draw_block"]
+    blocked = draws.select("*", *named(chain_block="chain_no div 8", draw_block="draw_no div 128"))
+    copies = blocked.select(*block).distinct().join(histories, CHANNEL_KEY)
+    curves = spread(blocked, *block).join(spread(copies, *block), block)
+    return _weekly_saturation(curves).selectExpr("*", "beta * saturated AS contribution")
+
+
 def weekly_decomposition(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """Each training week's revenue as five channel contributions plus the base that remains."""
     channels = (
@@ -77,19 +82,13 @@ def planning_parameters(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """
     histories = channel_histories(weeks)
     earnings = _draw_contributions(histories, draws).groupBy(*CHANNEL_KEY).agg(*named(mean_contribution="avg(contribution)"))
-    pressures = f"transform(sequence(0, weeks - 1), week -> {adstock('scaled', 'alpha', 'week')})"
-    mean_saturation = f"aggregate({pressures}, 0D, (total, pressure) -> total + {saturation('pressure', 'lam')}) / weeks"
-    return (
-        histories.join(mean_parameters(draws), CHANNEL_KEY)
-        .join(earnings, CHANNEL_KEY)
-        .select(
-            *CHANNEL_KEY,
-            "alpha",
-            "lam",
-            *named(calibrated_beta=ratio("mean_contribution", mean_saturation)),
-            "max_spend",
-            "mean_spend",
-            "mean_contribution",
-            "mean_revenue",
-        )
+    figures = ("max_spend", "mean_spend", "mean_revenue")
+    mean_curves = (
+        _weekly_saturation(histories.join(mean_parameters(draws), CHANNEL_KEY))
+        .groupBy(*CHANNEL_KEY, "alpha", "lam", *figures)
+        .agg(*named(mean_saturation="avg(saturated)"))
+    )
+    calibrated = named(calibrated_beta=ratio("mean_contribution", "mean_saturation"))
+    return mean_curves.join(earnings, CHANNEL_KEY).select(
+        *CHANNEL_KEY, "alpha", "lam", *calibrated, "max_spend", "mean_spend", "mean_contribution", "mean_revenue"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import literal
 from patronage.media import attribution, chains, exploration, fitting, planning, series, stages, validation
+from patronage.operators.correlation import correlation_table
 from patronage.plans.run import Run
 from patronage.sources.tables import read_requests, read_table
 
@@ -55,6 +56,11 @@ def media_posterior_sampling(
     return draws
 
 
+def media_posterior_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each channel's return on spend with its interval, from this library's own fit of the weekly data."""
+    return attribution.returns_on_spend(_weeks(spark, data_dir), media_posterior_sampling(spark, data_dir, output_dir))
+
+
 def media_parameter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the fitting method on each market's own spend pattern, against parameters that are known."""
     return validation.recover_parameters(_model_inputs(spark, data_dir))
@@ -138,6 +144,11 @@ def media_spend_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.spend_trend_lines(_weeks(spark, data_dir))
 
 
+def media_series_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate each market's weekly series; channels that move together cannot be told apart by any model."""
+    return correlation_table(_weeks(spark, data_dir), exploration.SERIES, ["market_id"])
+
+
 def media_split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the held-out weeks resemble the training weeks enough for a fair test."""
     return exploration.split_drift(_weeks(spark, data_dir))

@@ -36,7 +36,8 @@ def response_curves(parameters: DataFrame, points: int = 50) -> DataFrame:
 
 def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
     """Weekly revenue under each requested plan, anchored so that today's spend gives today's revenue."""
-    curves = {name: f"first(struct(*)) FILTER (WHERE channel = '{name}')" for name in CHANNELS}
+    curve = "struct(alpha, lam, max_spend, mean_spend, mean_contribution)"
+    curves = {name: f"first({curve}) FILTER (WHERE channel = '{name}')" for name in CHANNELS}
     markets = parameters.groupBy("market_id").agg(*named(channels="count(*)", mean_revenue="max(mean_revenue)", **curves))
     complete = " AND ".join(f"spend.{name} >= 0" for name in CHANNELS)
     status = first_match({"invalid": f"({complete}) IS NOT TRUE", "ok": f"channels = {len(CHANNELS)}"}, "not_found")

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.sql import array_of, assigned, literal, named
+from patronage.functions.sql import array_of, assigned, named
 from patronage.functions.statistics import sigmoid
 from patronage.operators.rules import DataCheckError
 from patronage.operators.splits import SEED
@@ -65,7 +65,7 @@ def training_rows(
     if not count:
         raise DataCheckError("there are no rows to train on")
     tasks = max(min(count // 10_000 + 1, 8), count // _ROWS_PER_TASK)
-    rows = frame.select(*keys, *features, *named(label=f"double({label})", weight=weight))
+    rows = frame.select(*keys, *features, *named(label=f"double({label})", weight=f"double({weight})"))
     laid_out = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
     return with_vector(laid_out, features).select(VECTOR, "label", "weight")
 
@@ -84,12 +84,12 @@ class BoostedTrees:
         keys: Sequence[str],
         features: Sequence[str],
         label: str,
-        positive_weight: float = 1.0,
+        weight: str = "1D",
         boosting: Boosting = Boosting(),
     ) -> BoostedTrees:
-        """Learn the log-odds of a 0/1 ``label``."""
+        """Learn the log-odds of a 0/1 ``label``; the label and the rows' ``weight`` are SQL expressions."""
         shared_folder(frame.sparkSession)
-        rows = training_rows(frame, keys, features, label, f"if({label} = 1, {literal(positive_weight)}, 1D)")
+        rows = training_rows(frame, keys, features, label, weight)
         return cls(GBTClassifier(weightCol="weight", **boosting.params()).fit(rows), features)
 
     @classmethod

@@ -94,7 +94,7 @@ def minimise_over_rows(
     A few thousand sampled rows supply the first guess. That saves most passes and leaves the result,
     the optimum for all rows, as it is.
     """
-    sample = _as_array(rows.sample(min(1.0, _WARM_START_ROWS / count), SEED).toArrow())
+    sample = _as_array(rows.sample(min(1.0, _WARM_START_ROWS / count), SEED).limit(2 * _WARM_START_ROWS).toArrow())
     guess = minimise(objective(lambda terms: terms(sample) / sample.shape[1]), start, longest_step)
     solution = minimise(objective(lambda terms: _sum_over_rows(rows, terms) / count), guess.point, longest_step)
     if not solution.converged:

@@ -27,6 +27,7 @@ from patronage.operators.ordering import ordered_list
 MAX_BACKGROUND_ROWS = 10_000
 MAX_DEPTH = 8
 REPORTED_DRIVERS = 5
+DRIVERS_TYPE = "array<struct<feature: string, feature_value: double, contribution: double>>"
 _BRANCH = re.compile(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
 Box = dict[int, tuple[float, float]]

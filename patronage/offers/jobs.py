@@ -67,7 +67,7 @@ def item_features(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def build() -> DataFrame:
         log, changes = run.read("visitor_events"), run.read("item_properties")
-        return features.describe_items(log, events.pair_activity(log), changes, catalog.item_catalog(changes), category_paths(spark, data_dir))
+        return features.describe_items(log, events.pair_activity(log), changes, category_paths(spark, data_dir))
 
     items = run.table("offers/current_items", build)
     run.report("offers/current_item_metadata", lambda: items)
@@ -94,6 +94,14 @@ def offer_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None
     return stages.grades(Run(spark, data_dir, output_dir)).where("model_name <> 'bestsellers'")
 
 
+def offer_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say of every personal offer what kind of suggestion it is and which features spoke for it."""
+    run = Run(spark, data_dir, output_dir)
+    offers = badges.badge_personal_offers(stages.ranked_offers(run), stages.activity(run), stages.known_items(run))
+    explained = stages.ranker(run).with_reasons(offers, stages.described_candidates(run))
+    return explained.select("visitor_id", "offer_rank", "item_id", "category_id", "confidence", "offer_type", "drivers")
+
+
 def offers_for_profiles(spark: SparkSession, data_dir: str, profiles: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Recommend five items for each described visitor; ``recommend_for_profiles`` lists the columns."""
     run = Run(spark, data_dir, output_dir)

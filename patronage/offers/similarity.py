@@ -48,7 +48,7 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
     # A large basket is salted into parts, each of which meets all of its proposed partners.
     salted = spread(members.selectExpr("*", "pmod(xxhash64(item_id), parts) AS part"), "visitor_id", "part")
     overlaps = (
-        salted.join(partners, ["visitor_id", "part"])
+        salted.join(spread(partners, "visitor_id", "part"), ["visitor_id", "part"])
         .where("item_id <> similar_item_id")
         .groupBy("item_id", "similar_item_id")
         .agg(

@@ -15,6 +15,7 @@ from patronage.offers import catalog, evaluation, features, popularity
 from patronage.offers.events import (
     HISTORY_DAYS,
     IS_COLD_START,
+    IS_VIEW,
     OUTCOME_DAYS,
     ShopCalendar,
     implicit_feedback,
@@ -43,8 +44,17 @@ def _changes(run: Run, day: int) -> DataFrame:
     return run.read("item_properties").where(f"recorded_ms < {_calendar(run).end_of(day)}")
 
 
-def _purchases_after(run: Run, day: int) -> DataFrame:
-    return purchased_pairs(_events(run, day + 1, day + OUTCOME_DAYS))
+def _events_after(run: Run, day: int) -> DataFrame:
+    return _events(run, day + 1, day + OUTCOME_DAYS)
+
+
+def _training_outcomes(run: Run) -> DataFrame:
+    return pair_activity(_events_after(run, RANKER_DAY).where(f"NOT {IS_VIEW}"))
+
+
+def known_items(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
+    """The items' attributes as recorded up to the day."""
+    return catalog.item_catalog(_changes(run, day))
 
 
 def category_paths(run: Run) -> DataFrame:
@@ -66,7 +76,7 @@ def tastes(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
     """What each visitor has done in each category."""
 
     def build() -> DataFrame:
-        return features.category_tastes(features.with_category(activity(run, day), catalog.item_catalog(_changes(run, day))))
+        return features.category_tastes(features.with_category(activity(run, day), known_items(run, day)))
 
     return run.table(f"offers/day_{day}/tastes", build)
 
@@ -80,8 +90,8 @@ def items(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
     """The items' features."""
 
     def build() -> DataFrame:
-        changes, paths = _changes(run, day), category_paths(run)
-        return features.describe_items(_events(run, 1, day), activity(run, day), changes, catalog.item_catalog(changes), paths)
+        paths = category_paths(run)
+        return features.describe_items(_events(run, 1, day), activity(run, day), _changes(run, day), paths)
 
     return run.table(f"offers/day_{day}/items", build)
 
@@ -102,9 +112,9 @@ def candidates(run: Run) -> DataFrame:
 
 
 def _training_candidates(run: Run) -> DataFrame:
-    """The earlier candidates of those who went on to buy; other visitors' lists hold no order to learn."""
+    """The earlier candidates of those who went on to cart or buy; other visitors' lists hold no order to learn."""
     model = factors(run, RANKER_DAY)
-    buyers = model.visitors.join(_purchases_after(run, RANKER_DAY).select("visitor_id").distinct(), "visitor_id")
+    buyers = model.visitors.join(_training_outcomes(run).select("visitor_id").distinct(), "visitor_id")
     return best_unseen_items(buyers, model.items, feedback(run, RANKER_DAY))
 
 
@@ -113,7 +123,7 @@ def ranker(run: Run) -> Ranker:
 
     def fit() -> Ranker:
         earlier = run.together(_training_candidates, *(partial(stage, day=RANKER_DAY) for stage in (visitors, items, tastes)))
-        return Ranker.fit(describe_candidates(*earlier), _purchases_after(run, RANKER_DAY))
+        return Ranker.fit(describe_candidates(*earlier), _training_outcomes(run))
 
     return run.model("offers/ranker", Ranker, fit)
 
@@ -124,12 +134,17 @@ def bestsellers(run: Run) -> list[int]:
     return run.document("offers/bestsellers", lambda: {"items": popularity.bestsellers(_events(run, first_day, HISTORY_DAYS))})["items"]
 
 
+def described_candidates(run: Run) -> DataFrame:
+    """The candidates, with the ranker's features, of every visitor who is not cold-start."""
+    shortlists, people, *others = run.together(candidates, visitors, items, tastes)
+    return describe_candidates(shortlists, people.where(f"NOT ({IS_COLD_START})"), *others)
+
+
 def ranked_offers(run: Run) -> DataFrame:
-    """The five best candidates, with their features, of every visitor who is not cold-start."""
+    """Every visitor's five best candidates, with their features."""
 
     def build() -> DataFrame:
-        model, shortlists, people, *others = run.together(ranker, candidates, visitors, items, tastes)
-        described = describe_candidates(shortlists, people.where(f"NOT ({IS_COLD_START})"), *others)
+        model, described = run.together(ranker, described_candidates)
         return model.best(spread(described, "visitor_id"))
 
     return run.table("offers/ranked_offers", build, range_rules(confidence=(0, 1)))
@@ -150,7 +165,7 @@ def grades(run: Run) -> DataFrame:
 
     def build() -> DataFrame:
         lists = evaluation.competing_lists(recommendations(run), candidates(run), bestsellers(run))
-        return evaluation.grade_lists(lists, _purchases_after(run, HISTORY_DAYS))
+        return evaluation.grade_lists(lists, purchased_pairs(_events_after(run, HISTORY_DAYS)))
 
     graded = run.table("offers/grades", build)
     run.report("offers/reports/evaluation", lambda: evaluation.mean_grades(graded, ["model_name"]))

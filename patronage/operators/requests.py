@@ -1,4 +1,4 @@
-"""Batches of requests in which some are out of range."""
+"""Batches of requests in which some are malformed or out of range."""
 
 from __future__ import annotations
 
@@ -6,6 +6,13 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from patronage.functions.text import parse_id
+
+
+def requested_customers(requests: DataFrame) -> DataFrame:
+    """The ``customer_id`` typed in each request; null unless it is a positive whole number."""
+    return requests.selectExpr("request_id", f"nullif({parse_id('trim(typed_id)')}, 0) AS customer_id")
+
 
 def answer_valid(
     requests: DataFrame, limits: Iterable[tuple[str, float, float]], answer: Callable[[DataFrame], DataFrame]

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import literal, named
-from patronage.operators.ordering import ordered_list, top_per_group
-from patronage.plans.execution import materialize
+from patronage.plans.execution import materialize, spread
 
 _BROADCAST_CHARACTERS = 1_000_000
 
@@ -20,11 +19,13 @@ def first_containing(fragments: DataFrame, texts: DataFrame, count: int = 50) ->
     wanted = materialize(fragments.select("fragment").dropna().distinct())
     lengths, characters = wanted.selectExpr("collect_set(length(fragment))", "coalesce(sum(length(fragment)), 0)").first()
     pieces = (
-        texts.selectExpr("key", "text", f"explode(cast({literal(lengths)} AS array<int>)) AS size")
-        .where("size <= length(text)")
-        .selectExpr("*", "explode(sequence(1, length(text) - size + 1)) AS start")
-        .selectExpr("*", "substring(text, start, size) AS fragment")
-        .where("start = greatest(instr(text, fragment), 1)")
+        spread(texts, "key")
+        .selectExpr("key", "text", "length(text) AS size", f"explode(cast({literal(lengths)} AS array<int>)) AS length")
+        .where("length <= size")
+        .selectExpr("*", "explode(sequence(1, if(length = 0, 1, size - length + 1))) AS start")
+        .selectExpr("key", "substring(text, start, length) AS fragment")
     )
-    hits = pieces.join(wanted.hint("broadcast" if characters <= _BROADCAST_CHARACTERS else "merge"), "fragment", "left_semi")
-    return top_per_group(hits, ["fragment"], "key", count).groupBy("fragment").agg(*named(keys=ordered_list("key", "rank")))
+    hits = pieces.join(wanted.hint("broadcast" if characters <= _BROADCAST_CHARACTERS else "merge"), "fragment")
+    # A fragment can occur twice in a text. As with row numbers, Spark applies this limit before the shuffle too.
+    numbered = hits.selectExpr("*", "dense_rank() OVER (PARTITION BY fragment ORDER BY key) AS place")
+    return numbered.where(f"place <= {count}").groupBy("fragment").agg(*named(keys="sort_array(collect_set(key))"))

@@ -49,8 +49,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a compute-heavy stage should have.
+
+    It is never the number of an ordinary shuffle, since Spark would skip repartitioning rows that
+    such a shuffle has just put under the same keys, and then merge that shuffle's partitions.
+    """
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -23,14 +23,16 @@ class Run:
 
     A stage counts as finished once it is written and its checks have passed. A later run on the
     same input and output folders takes finished stages as they are. That is how a job resumes after
-    a stop, and how jobs share a trained model. If the input files have changed, stages are rebuilt.
-    Without ``output_dir``, the stages go to a new folder inside ``spark.checkpoint.dir``.
+    a stop, and how jobs share a trained model. If the input files have changed, stages are rebuilt,
+    unless the job adds to a record over time and sets ``keep_history``. Without ``output_dir``, the
+    stages go to a new folder inside ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_history: bool = False):
         self.spark, self.data_dir = spark, data_dir
         self.output_dir = output_dir or scratch_folder(spark)
         self._input = files.fingerprint(spark, data_dir) if output_dir else data_dir
+        self._keep_history = keep_history
         self._opened: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
 
@@ -135,7 +137,8 @@ class Run:
 
     def _receipt(self, stage: str) -> dict | None:
         receipt = files.read_json(self.spark, self._receipt_path(stage))
-        return receipt if receipt and receipt["input"] == self._input else None
+        built_from = receipt["input"] if receipt else None
+        return receipt if built_from == self._input or (built_from and self._keep_history) else None
 
     def _begin(self, stage: str) -> None:
         """Withdraw the receipt for an earlier input, whose files are about to be replaced."""

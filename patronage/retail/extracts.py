@@ -9,26 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import literal
 from patronage.functions.text import matches
-from patronage.operators.rules import DataCheckError, any_null
-from patronage.sources.schemas import TABLES, ddl
-from patronage.sources.tables import CSV_READ_OPTIONS, use_utc
+from patronage.operators.rules import any_null
+from patronage.sources.schemas import HEADER_ALIASES, TABLES, ddl
+from patronage.sources.tables import read_csv
 
 LINE_TYPES = TABLES["retail_lines"]
 
-# The column behind each header that the shop system has used.
-HEADERS = {
-    "Invoice": "invoice",
-    "StockCode": "stock_code",
-    "Description": "description",
-    "Quantity": "quantity",
-    "InvoiceDate": "invoice_date",
-    "Price": "price",
-    "UnitPrice": "price",
-    "Customer ID": "customer_id",
-    "CustomerID": "customer_id",
-    "Country": "country",
-}
-
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """One extract, a CSV file or a folder of them, as typed invoice lines.
@@ -36,15 +22,7 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     Spreadsheets spell customer ids like ``20001.0``. They are read as text, so that long ids keep
     every digit and a real fraction fails the job, as does any unreadable value.
     """
-    use_utc(spark)
-    headers = spark.read.csv(path, **CSV_READ_OPTIONS).columns
-    columns = [HEADERS.get(header, header) for header in headers]
-    unclear = [column for column in LINE_TYPES if columns.count(column) != 1]
-    if unclear:
-        raise DataCheckError(f"{path} must have exactly one header for each of {unclear}")
-
-    types = {**LINE_TYPES, "customer_id": "string"}
-    schema = ddl({header: types.get(column, "string") for header, column in zip(headers, columns)})
+    lines = read_csv(spark, path, {**LINE_TYPES, "customer_id": "string"}, HEADER_ALIASES["retail_lines"])
     customer_id = f"""CASE
         WHEN {any_null(["quantity", "invoice_date", "price"])} OR isnan(price - price)
             THEN raise_error(concat_ws(' ', 'unreadable quantity, time or price on invoice', invoice))
@@ -53,7 +31,6 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
             THEN coalesce(try_cast(split_part(customer_id, '.', 1) AS bigint), raise_error('customer id too long'))
         ELSE raise_error(concat('customer id is not a whole number: ', customer_id))
     END AS customer_id"""
-    lines = spark.read.schema(schema).csv(path, **CSV_READ_OPTIONS).toDF(*columns)
     return lines.selectExpr(*(customer_id if column == "customer_id" else column for column in LINE_TYPES))
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql import first_match, literal, named
-from patronage.functions.text import parse_id
 from patronage.operators.ordering import first_per_group, with_running_totals
+from patronage.operators.requests import requested_customers
 from patronage.plans.execution import materialize
 from patronage.send_time.profiles import ENOUGH_HISTORY
 from patronage.send_time.sends import funnel_counts, funnel_rates
@@ -121,7 +121,6 @@ def best_slot_stability(sends: DataFrame) -> DataFrame:
 
 def look_up_customers(requests: DataFrame, segments: DataFrame, sends: DataFrame) -> DataFrame:
     """A status for every typed customer id, and the profile card where the customer has enough history."""
-    asked = requests.selectExpr("request_id", f"nullif({parse_id('trim(typed_id)')}, 0) AS customer_id")
     cards = _customer_funnels(segments, sends).select("*", *funnel_rates())
     problems = {
         "invalid": "customer_id IS NULL",
@@ -129,5 +128,5 @@ def look_up_customers(requests: DataFrame, segments: DataFrame, sends: DataFrame
         "insufficient_history": f"NOT {ENOUGH_HISTORY}",
     }
     card = {name: f"if({ENOUGH_HISTORY}, {name}, NULL)" for name in ("rfm_segment", "recency_days", "frequency", "open_rate")}
-    answers = asked.join(cards, "customer_id", "left")
+    answers = requested_customers(requests).join(cards, "customer_id", "left")
     return answers.select("request_id", *named(status=first_match(problems, "ok")), "customer_id", *named(**card))

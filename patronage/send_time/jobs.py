@@ -14,8 +14,10 @@ from patronage.operators.paging import page_filter, paged_listings
 from patronage.plans.run import Run
 from patronage.retail.cleaning import DOMESTIC
 from patronage.send_time import engagement, evaluation, scenarios, stages, versions
-from patronage.send_time.profiles import SEGMENTS, recency_and_frequency, segment_customers
+from patronage.send_time.model import at_best_slot, weekly_heatmaps
+from patronage.send_time.profiles import SEGMENTS, purchase_rhythms, recency_and_frequency, segment_customers
 from patronage.send_time.sends import rule_report, valid_sends
+from patronage.send_time.synthesis import synthesise_sends
 from patronage.sources.tables import read_requests, read_table
 
 
@@ -37,6 +39,11 @@ def campaign_sends_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_report(read_table(spark, data_dir, "campaign_sends", verify=True))
 
 
+def campaign_sends_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive a plausible send log from purchase habits, to try the send-time jobs before real sends exist."""
+    return synthesise_sends(purchase_rhythms(_purchases(spark, data_dir)))
+
+
 def send_time_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish known domestic customers' product purchases, the basis of their habit profiles."""
     return stages.clean_lines(Run(spark, data_dir, output_dir))
@@ -109,6 +116,15 @@ def send_time_what_if(spark: SparkSession, data_dir: str, output_dir: str | None
     return scenarios.answer_what_if(requests, stages.profiles(run), model, Explainer(model.trees, background))
 
 
+def send_time_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every customer's best slot with the five features that weigh most in its score."""
+    run = Run(spark, data_dir, output_dir)
+    model, background = run.together(stages.open_model, stages.background)
+    advice = weekly_heatmaps(stages.profiles(run), model, "customer_id").join(stages.profiles(run), "customer_id")
+    explained = Explainer(model.trees, background).with_drivers(at_best_slot(advice))
+    return explained.select("customer_id", "send_dow", "send_hour", "probability", "drivers")
+
+
 def send_time_sensitivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Probe the open model by varying a typical customer's recency and regularity."""
     run = Run(spark, data_dir, output_dir)
@@ -118,9 +134,10 @@ def send_time_sensitivity(spark: SparkSession, data_dir: str, output_dir: str |
 def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None, months: int = 3) -> DataFrame:
     """Retrain the open model as of each of the latest ``months``; alert where over a fifth of best slots moved.
 
-    Every version learns from all purchases and sends up to the end of its month.
+    Every version learns from all purchases and sends up to the end of its month. Stored versions
+    are kept, so a run after each month's end trains only the new one.
     """
-    run = Run(spark, data_dir, output_dir)
+    run = Run(spark, data_dir, output_dir, keep_history=True)
     return versions.slot_changes(versions.monthly_best_slots(run, _purchases(spark, data_dir), _sends(spark, data_dir), months))
 
 

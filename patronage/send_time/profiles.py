@@ -44,16 +44,16 @@ def _with_recency(customers: DataFrame) -> DataFrame:
     return customers.selectExpr("*", f"datediff({literal(today)}, last_day) AS recency_days")
 
 
-def habit_profiles(purchases: DataFrame) -> DataFrame:
-    """The eleven habit features of every customer.
+def purchase_rhythms(purchases: DataFrame) -> DataFrame:
+    """Each customer's lines by hour and by weekday, purchase dates and spend.
 
     Lines are first reduced to customer-hours, whose number the calendar bounds, so the largest
-    wholesale account is no burden on the task that finishes its profile.
+    wholesale account is no burden on the task that finishes its row.
     """
     visits = purchases.groupBy("customer_id", *named(day="date(invoice_date)", hour="hour(invoice_date)")).agg(
         *named(lines="count(*)", amount=f"sum({millionths('quantity * price')})")
     )
-    habits = (
+    return (
         visits.selectExpr("*", "weekday(day) AS weekday", "dense_rank() OVER (PARTITION BY customer_id ORDER BY day) AS day_no")
         .groupBy("customer_id")
         .agg(
@@ -68,9 +68,13 @@ def habit_profiles(purchases: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def habit_profiles(purchases: DataFrame) -> DataFrame:
+    """The eleven habit features of every customer."""
     ranges = purchases.groupBy("customer_id").agg(*named(unique_products="count(DISTINCT stock_code)"))
     entropy = "aggregate(filter(by_hour, n -> n > 0), 0D, (total, n) -> total + n / lines * ln(lines / n))"
-    profiles = habits.join(ranges, "customer_id").select(
+    profiles = purchase_rhythms(purchases).join(ranges, "customer_id").select(
         "*",
         *named(
             modal_purchase_hour=position_of_max("by_hour"),

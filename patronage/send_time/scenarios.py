@@ -12,9 +12,9 @@ from patronage.models.calibration import CalibratedClassifier
 from patronage.models.shapley import Explainer
 from patronage.operators.quantiles import medians
 from patronage.operators.requests import answer_valid
-from patronage.send_time.model import weekly_heatmaps
+from patronage.send_time.model import at_best_slot, weekly_heatmaps
 from patronage.send_time.profiles import ENOUGH_HISTORY, PROFILE_FEATURES
-from patronage.send_time.slots import slot_grid, with_slot_features
+from patronage.send_time.slots import slot_grid
 from patronage.sources.tables import literal_table
 
 # The profile features that a request sets, with its field for each, and the range allowed for the field.
@@ -43,8 +43,8 @@ def answer_what_if(requests: DataFrame, profiles: DataFrame, model: CalibratedCl
     def answer(valid: DataFrame) -> DataFrame:
         shoppers = valid.select("request_id", *named(**{feature: field for feature, (field, _, _) in _REQUESTED.items()}))
         heatmaps = weekly_heatmaps(shoppers.select("*", *typical), model, "request_id", list(_REQUESTED))
-        at_best = heatmaps.select("*", *typical, *named(send_hour="top_slots[0].send_hour", send_dow="top_slots[0].send_dow"))
-        return explainer.with_drivers(with_slot_features(at_best)).select("request_id", "heatmap", "top_slots", "drivers")
+        explained = explainer.with_drivers(at_best_slot(heatmaps.select("*", *typical)))
+        return explained.select("request_id", "heatmap", "top_slots", "drivers")
 
     return answer_valid(requests, _REQUESTED.values(), answer)
 

@@ -1,0 +1,75 @@
+"""A stand-in send log for shops that have purchases but no e-mail history yet.
+
+Sends cluster around each customer's own shopping hours and days, and are opened more often the
+nearer they come to the favourite hour. Every random number is a hash of the send it belongs to, so
+the log is the same on every run and after any task retry.
+"""
+
+from __future__ import annotations
+
+import datetime
+import itertools
+import math
+from statistics import NormalDist
+
+from pyspark.sql import DataFrame
+
+from patronage.functions.calendar import month_number
+from patronage.functions.sql import literal, named
+from patronage.functions.statistics import position_of_max, seeded_normal, seeded_uniform
+from patronage.operators.splits import SEED
+from patronage.plans.execution import spread
+from patronage.retail.periods import Period
+from patronage.send_time.engagement import BusinessCase
+from patronage.sources.schemas import TABLES
+
+CAMPAIGN = Period(datetime.date(2009, 12, 1), datetime.date(2011, 12, 31))
+
+# Lines needed to be mailed, sends per active month, the spread of send hours, and the open rate at
+# the favourite hour with its noise.
+MIN_LINES, SENDS_PER_MONTH, HOUR_SPREAD, BEST_OPEN_RATE, OPEN_NOISE = 5, 2, 3, 0.25, 0.05
+
+# Cumulative chances: of the number of sends in a month (Poisson), and of the send hour given each favourite hour.
+_MONTHLY_SENDS = list(itertools.accumulate(math.exp(-SENDS_PER_MONTH) * SENDS_PER_MONTH**n / math.factorial(n) for n in range(20)))
+_SEND_HOURS = [
+    [(bell.cdf(hour + 0.5) - bell.cdf(0)) / (bell.cdf(23) - bell.cdf(0)) for hour in range(23)]
+    for bell in (NormalDist(favourite, HOUR_SPREAD) for favourite in range(24))
+]
+
+
+def synthesise_sends(rhythms: DataFrame, campaign: Period = CAMPAIGN, seed: int = SEED) -> DataFrame:
+    """A send log in the layout of ``campaign_sends``, from customers' purchase rhythms."""
+
+    def chance(purpose: str, key: str = "campaign_id") -> str:
+        return seeded_uniform(seed, key, literal(purpose))
+
+    def outcome(cumulative: str, drawn: str) -> str:
+        return f"size(filter({cumulative}, level -> level <= {drawn}))"
+
+    months = f"{month_number('last_day')} - {month_number('last_day - tenure_days')} + 1"
+    weekdays = "transform(sequence(1, 7), days -> aggregate(slice(by_weekday, 1, days), 0L, (sum, n) -> sum + n) / lines)"
+    first_day, span = literal(campaign.first_day), (campaign.last_day - campaign.first_day).days
+    lead = f"pmod(send_dow - weekday({first_day}), 7)"
+    day = f"{first_day} + int({lead} + 7 * floor({chance('week')} * (({span} - {lead}) div 7 + 1)))"
+    closeness = "greatest(0.4, least(1, 1 - 0.06 * (abs(send_hour - favourite_hour) - 2)))"
+    open_rate = f"{BEST_OPEN_RATE} * {closeness} + {OPEN_NOISE} * {seeded_normal(seed, 'campaign_id')}"
+    sends = (
+        spread(rhythms.where(f"lines >= {MIN_LINES}"), "customer_id")
+        .select("customer_id", *named(favourite_hour=position_of_max("by_hour"), weekdays=weekdays, months=months))
+        .selectExpr("*", "explode(sequence(1, months)) AS month")
+        .select("*", *named(volume=chance("volume", "customer_id, month")))
+        .selectExpr("*", f"posexplode(array_repeat('email', {outcome(literal(_MONTHLY_SENDS), 'volume')})) AS (place, channel)")
+        .selectExpr("*", "concat_ws('_', 'camp', customer_id, month, place) AS campaign_id")
+        .select("*", *named(hour_lot=chance("hour"), day_lot=chance("weekday")))
+        .select("*", *named(send_hour=outcome(f"{literal(_SEND_HOURS)}[favourite_hour]", "hour_lot"), send_dow=outcome("weekdays", "day_lot")))
+        .select(
+            "*",
+            *named(
+                send_datetime=f"timestampadd(HOUR, send_hour, timestamp({day}))",
+                opened=f"{chance('open')} < {open_rate}",
+                clicked=f"opened AND {chance('click')} < {BusinessCase.click_rate}",
+                purchased=f"clicked AND {chance('purchase')} < {BusinessCase.purchase_rate}",
+            ),
+        )
+    )
+    return sends.selectExpr(*(f"cast({column} AS {kind}) AS {column}" for column, kind in TABLES["campaign_sends"].items()))

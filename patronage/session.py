@@ -6,19 +6,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What results and skew handling depend on. These can be set on a running session.
+REQUIRED_SETTINGS = {
+    # Stored times carry no zone and mean UTC; hours and dates are only right if the session agrees.
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the next aggregation a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even where that costs the next aggregation a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Multi-stage jobs compile more than the hundred classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def prepare(spark: SparkSession) -> None:
+    """Apply the required settings. The readers call this, so jobs work in any session."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` take precedence over the recommended ones."""
     builder = SparkSession.builder.appName("patronage").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

@@ -117,6 +117,15 @@ TABLES = {
     "category_tree": {"category_id": "bigint", "parent_id": "bigint"},
 }
 
+# CSV headers of the source systems that differ from the column names in more than spelling.
+HEADER_ALIASES = {
+    "retail_lines": {"UnitPrice": "price"},
+    "subscribers": {"customerID": "subscriber_id"},
+    "subscriber_refreshes": {"customerID": "subscriber_id"},
+    "visitor_events": {"timestamp": "event_ms", "event": "event_type"},
+    "item_properties": {"timestamp": "recorded_ms", "property": "property_name", "value": "property_value"},
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and types as the text that Spark's readers take."""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import listed, literal
 from patronage.operators.rules import DataCheckError
+from patronage.session import prepare
 from patronage.sources import files
-from patronage.sources.schemas import TABLES, ddl
+from patronage.sources.schemas import HEADER_ALIASES, TABLES, ddl
 
 # RFC 4180 quoting. An unquoted empty field is null; naming a null marker that no real text equals
 # keeps Spark from also reading the quoted empty text as null.
@@ -30,28 +31,43 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Stored times carry no zone and mean UTC; hours and dates are only right if the session agrees."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], aliases: Mapping[str, str]) -> DataFrame:
+    """Read a CSV file or folder by declared ``types``; an unreadable value or a missing column is an error.
+
+    Headers may come in any order and are matched without regard to case, blanks and underscores,
+    or through ``aliases``. Other columns are ignored.
+    """
+    prepare(spark)
+    known = {_bare(header): column for header, column in {**{column: column for column in types}, **aliases}.items()}
+    headers = spark.read.csv(path, **CSV_READ_OPTIONS).columns
+    columns = [known.get(_bare(header), header) for header in headers]
+    unclear = [column for column in types if columns.count(column) != 1]
+    if unclear:
+        raise DataCheckError(f"{path} must have exactly one header for each of {unclear}")
+    schema = ddl({header: types.get(column, "string") for header, column in zip(headers, columns)})
+    return spark.read.schema(schema).csv(path, **CSV_READ_OPTIONS).toDF(*columns).select(*types)
+
+
+def _bare(header: str) -> str:
+    return header.lower().replace(" ", "").replace("_", "")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
     """Read ``<name>.parquet`` or, failing that, ``<name>.csv`` (a file or a folder) from ``data_dir``.
 
-    CSV headers are always compared with the declared columns. With ``verify``, so are the names and
-    types stored in Parquet, where a missing column would otherwise read as nulls.
+    With ``verify``, the names and types stored in Parquet are compared with the declared ones; a
+    missing column would otherwise read as nulls.
     """
-    use_utc(spark)
+    prepare(spark)
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    reader = spark.read.schema(ddl(TABLES[name]))
     if not files.exists(spark, parquet) and files.exists(spark, csv):
-        return reader.csv(csv, **CSV_READ_OPTIONS)
+        return read_csv(spark, csv, TABLES[name], HEADER_ALIASES.get(name, {}))
     if verify:
         stored = {column: kind.replace("_ntz", "") for column, kind in spark.read.parquet(parquet).dtypes}
         if stored != TABLES[name]:
             differing = sorted(set(stored.items()) ^ set(TABLES[name].items()))
             raise DataCheckError(f"{name} differs from its declared schema in {differing}")
-    return reader.parquet(parquet)
+    return spark.read.schema(ddl(TABLES[name])).parquet(parquet)
 
 
 def read_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -61,7 +77,7 @@ def read_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of table ``name`` that arrive in ``folder``, as a stream of bounded batches."""
-    use_utc(spark)
+    prepare(spark)
     return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

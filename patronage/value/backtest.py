@@ -18,6 +18,14 @@ from patronage.operators.quantiles import exact_percentiles, percentile_values
 from patronage.operators.reshaping import for_every, stack
 from patronage.value.model import SEGMENT_ACTIONS, segment_cutoffs, value_segment
 
+_FUTURE_FIGURES = {
+    "customers": "count(*)",
+    "zero_share": "avg(int(future = 0))",
+    "mean_future": "avg(future)",
+    "max_future": "max(future)",
+    "mean_positive": "avg(if(future > 0, future, NULL))",
+}
+
 
 def forecast_errors(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Absolute, squared and percentage errors, and Spearman's rank correlation. The input should be stored."""
@@ -93,15 +101,15 @@ def value_by_orders(customers: DataFrame) -> DataFrame:
     """The spread of future revenue per number of past invoices, the top 5% pooled. The input should be stored."""
     (cap,) = percentile_values(customers, ["frequency"], [95])["frequency"]
     members = customers.select("future", *named(order_group=f"least(frequency, bigint({literal(cap)}))", log_future="log1p(future)"))
-    figures = members.groupBy("order_group").agg(
-        *named(
-            customers="count(*)",
-            zero_share="avg(int(future = 0))",
-            mean_future="avg(future)",
-            max_future="max(future)",
-            mean_positive="avg(if(future > 0, future, NULL))",
-        )
-    )
+    figures = members.groupBy("order_group").agg(*named(**_FUTURE_FIGURES))
     quartiles = exact_percentiles(members, ["log_future"], [25, 50, 75], ["order_group"], many_groups=True)
     boxes = quartiles.select("order_group", *named(log_q1="percentiles[0]", log_median="percentiles[1]", log_q3="percentiles[2]"))
     return figures.join(boxes, "order_group")
+
+
+def label_shape(customers: DataFrame) -> DataFrame:
+    """Zeros, centre and tail of future revenue among cold-start customers, repeat customers and all."""
+    members = customers.selectExpr("future", "explode(array('all', if(frequency < 2, 'cold_start', 'repeat'))) AS customer_group")
+    figures = members.groupBy("customer_group").agg(*named(**_FUTURE_FIGURES))
+    levels = exact_percentiles(members, ["future"], [50, 99], ["customer_group"])
+    return figures.join(levels.select("customer_group", *named(median_future="percentiles[0]", p99_future="percentiles[1]")), "customer_group")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.sql import named
 from patronage.models.shapley import feature_importance
 from patronage.operators.correlation import correlation_table
+from patronage.operators.paging import page_filter, paged_listings
 from patronage.operators.quantiles import medians
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
 from patronage.retail.periods import OBSERVATION, PREDICTION, Period
 from patronage.sources.tables import read_requests, read_table
-from patronage.value import backtest, features, model, stages
+from patronage.value import backtest, features, model, portfolio, stages
 from patronage.value.features import BEHAVIOUR_FEATURES, VALUE_FEATURES
 from patronage.value.probabilistic import PurchaseModel, probabilistic_value, repeat_histories
 
@@ -98,6 +99,31 @@ def clv_what_if(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return model.answer_what_if(read_requests(spark, data_dir, "value"), typical, explainer, cutoffs)
 
 
+def clv_customer_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the ids typed in 'customer' requests with the customer's value, its likely range and its drivers."""
+    run = Run(spark, data_dir, output_dir)
+    scored, explainer = run.together(stages.scored_customers, stages.explainer)
+    test = model.with_predicted_value(stages.split_table(run).where("split = 'test'"), explainer.model)
+    backtested = test.select("*", *named(clv_segment=model.value_segment("predicted_clv", stages.cutoffs(run))))
+    requests = read_requests(spark, data_dir, "customer")
+    return portfolio.value_cards(requests, scored, stages.feature_table(run), backtested, explainer)
+
+
+def clv_portfolio_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sum up what the customer base is expected to bring, how concentrated that is, and what is slipping away."""
+    run = Run(spark, data_dir, output_dir)
+    return portfolio.headline_figures(stages.scored_customers(run), stages.feature_table(run))
+
+
+def clv_directory_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, listing: str | None = None, page_no: int | None = None
+) -> DataFrame:
+    """Lay out the valued customers on pages of fifty, overall and per value segment."""
+    wanted = page_filter(model.SEGMENT_ACTIONS, listing, page_no)
+    scored = stages.scored_customers(Run(spark, data_dir, output_dir))
+    return paged_listings(scored, "customer_id", "clv_segment", ["predicted_clv"]).where(wanted)
+
+
 def risk_adjusted_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each repeat customer's predicted value into a safe part and a part at risk of lapsing."""
     run = Run(spark, data_dir, output_dir)
@@ -124,6 +150,11 @@ def value_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.segment_portfolio(_spend(spark, data_dir))
 
 
+def value_label_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many zeros and how long a tail next year's revenue has, with and without a repeat purchase."""
+    return backtest.label_shape(_spend(spark, data_dir))
+
+
 def value_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the simplest forecast, that customers repeat last year's spend; a model has to beat this."""
     return backtest.forecast_errors(_spend(spark, data_dir))

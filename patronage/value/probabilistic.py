@@ -1,17 +1,20 @@
 """The BG/NBD purchase model and the Gamma-Gamma spend model.
 
 The formulas follow Fader, Hardie and Lee (2005), "Counting Your Customers the Easy Way" and "RFM and
-CLV". Likelihoods are summed over all customers in Spark; forecasts are plain SQL expressions.
+CLV". Likelihoods are summed over all customers in Spark.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.functions.sql import literal, named
 from patronage.models.newton import RowMean, by_differences, minimise_over_rows
@@ -32,6 +35,16 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(value) for value in values])
 
 
+def _hypergeometric(a: float, b: float, c: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Gauss's series 2F1(a, b; c; z) for 0 <= z < 1, which Spark SQL lacks."""
+    term, total = np.ones_like(z), np.ones_like(z)
+    for k in itertools.count():
+        term = term * z * (a + k) * (b + k) / ((c + k) * (k + 1))
+        total += term
+        if not (np.abs(term) > 1e-15 * np.abs(total)).any():
+            return total
+
+
 def _purchase_likelihood(columns: np.ndarray) -> Callable[..., float]:
     """A batch's summed BG/NBD log-likelihood as a function of the parameters."""
     orders, tenure, age = columns
@@ -101,23 +114,18 @@ class PurchaseModel:
         return cls(*_penalised_fit(rows, count, _purchase_likelihood, [1.0, oldest, 1.0, 1.0]))
 
     def forecast(self, histories: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
-        """Add the parameters, ``expected_purchases`` within ``days`` and ``p_alive``.
+        """Add the parameters, ``p_alive`` and the ``expected_purchases`` within ``days``."""
+        r, alpha, a, b = astuple(self)
+
+        def while_alive(repeat_orders, age_days):
+            # Euler's transformation of the series keeps its terms small, however many orders a customer has.
+            c, z = a + b + (repeat_orders.to_numpy() - 1), days / (alpha + age_days.to_numpy() + days)
+            return pa.array(c / (a - 1) * (1 - (1 - z) ** (a - 1) * _hypergeometric(a + b - r - 1, a - 1, c, z)))
 
-        The hypergeometric series is summed in Euler's transformed form, whose terms stay small
-        however many orders a customer has.
-        """
         gone_odds = "a / (b + (repeat_orders - 1)) * pow((alpha + age_days) / (alpha + tenure_days), r + repeat_orders)"
-        prepared = _with_parameters(histories, self).select(
-            "*", *named(_z=f"{days} / (alpha + age_days + {days})", _c="a + b + (repeat_orders - 1)", p_alive=f"1 / (1 + {gone_odds})")
-        )
-        series = """aggregate(
-            sequence(0, int(least(40 - 35 / ln(_z), 1000000))),
-            named_struct('term', 1D, 'total', 0D),
-            (sum, k) -> named_struct(
-                'term', sum.term * _z * (a + b - r - 1 + k) * (a - 1 + k) / ((_c + k) * (k + 1)), 'total', sum.total + sum.term),
-            sum -> sum.total)"""
-        expected = f"p_alive * _c / (a - 1) * (1 - pow(1 - _z, a - 1) * {series})"
-        return prepared.select("*", *named(expected_purchases=expected)).drop("_z", "_c")
+        customers = _with_parameters(histories, self).select("*", *named(p_alive=f"1 / (1 + {gone_odds})"))
+        expected = F.col("p_alive") * F.arrow_udf(while_alive, "double")("repeat_orders", "age_days")
+        return customers.withColumn("expected_purchases", expected)
 
 
 @dataclass(frozen=True)
