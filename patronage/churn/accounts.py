@@ -14,7 +14,11 @@ SERVICES = ("phone_service", "multiple_lines", *ADD_ONS)
 # The flag column for each level of the three categorical columns.
 LEVELS = {
     "internet_service": {"internet_dsl": "DSL", "internet_fiber": "Fiber optic", "internet_none": "No"},
-    "contract": {"contract_monthly": "Month-to-month", "contract_one_year": "One year", "contract_two_year": "Two year"},
+    "contract": {
+        "contract_monthly": "Month-to-month",
+        "contract_one_year": "One year",
+        "contract_two_year": "Two year",
+    },
     "payment_method": {
         "payment_bank": "Bank transfer (automatic)",
         "payment_card": "Credit card (automatic)",
@@ -23,12 +27,20 @@ LEVELS = {
     },
 }
 
-TENURE_BANDS = {f"{low}-{high}": f"tenure BETWEEN {low} AND {high}" for low, high in zip((0, *range(13, 72, 12)), range(12, 73, 12))}
-TENURE_STAGES = {"New": "tenure BETWEEN 0 AND 12", "Developing": "tenure BETWEEN 13 AND 36", "Loyal": "tenure BETWEEN 37 AND 72"}
+TENURE_BANDS = {
+    f"{low}-{high}": f"tenure BETWEEN {low} AND {high}" for low, high in zip((0, *range(13, 72, 12)), range(12, 73, 12))
+}
+TENURE_STAGES = {
+    "New": "tenure BETWEEN 0 AND 12",
+    "Developing": "tenure BETWEEN 13 AND 36",
+    "Loyal": "tenure BETWEEN 37 AND 72",
+}
 
 # The contract of a raw and of an encoded account; anything but a fixed term counts as monthly.
 CONTRACT_TERM = "if(contract IN ('One year', 'Two year'), contract, 'Month-to-month')"
-ENCODED_CONTRACT_TERM = first_match({"One year": "contract_one_year = 1", "Two year": "contract_two_year = 1"}, "Month-to-month")
+ENCODED_CONTRACT_TERM = first_match(
+    {"One year": "contract_one_year = 1", "Two year": "contract_two_year = 1"}, "Month-to-month"
+)
 
 # An account that has not been billed yet has no total, which means zero.
 _TOTAL_CHARGES = f"""CASE
@@ -59,7 +71,11 @@ _ENCODED = {
     **_yes_flags("phone_service", "multiple_lines", "paperless_billing"),
     "monthly_charges": "monthly_charges",
     "total_charges": "total_charges",
-    **{name: flag(f"{column} = {literal(level)}") for column, levels in LEVELS.items() for name, level in levels.items()},
+    **{
+        name: flag(f"{column} = {literal(level)}")
+        for column, levels in LEVELS.items()
+        for name, level in levels.items()
+    },
     **_yes_flags(*ADD_ONS),
 }
 _DERIVED = {

@@ -42,10 +42,14 @@ def readable_importance(contributions: DataFrame) -> DataFrame:
     """The ranked features, each with a sentence whose direction is measured from the contributions."""
     subject = f"coalesce({lookup('feature', _HIGH_VALUE)}, concat('Having ', replace(feature, '_', ' ')))"
     effect = first_match({"raises": "direction > 0", "lowers": "direction < 0"}, "does not change")
-    return feature_importance(contributions).select("*", *named(reading=f"concat({subject}, ' ', {effect}, ' the predicted risk of leaving.')"))
+    return feature_importance(contributions).select(
+        "*", *named(reading=f"concat({subject}, ' ', {effect}, ' the predicted risk of leaving.')")
+    )
 
 
-def risk_cards(requests: DataFrame, features: DataFrame, model: CalibratedClassifier, explainer: Explainer) -> DataFrame:
+def risk_cards(
+    requests: DataFrame, features: DataFrame, model: CalibratedClassifier, explainer: Explainer
+) -> DataFrame:
     """For each typed id, the account's churn probability, tier, action and the drivers of its score."""
 
     def card(accounts: DataFrame) -> DataFrame:

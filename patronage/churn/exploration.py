@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from patronage.churn.accounts import AMOUNTS, CHURN_FEATURES, CONTRACT_TERM, LEVELS, SERVICES, TENURE_BANDS, TENURE_STAGES, is_yes
+from patronage.churn.accounts import (
+    AMOUNTS,
+    CHURN_FEATURES,
+    CONTRACT_TERM,
+    LEVELS,
+    SERVICES,
+    TENURE_BANDS,
+    TENURE_STAGES,
+    is_yes,
+)
 from patronage.functions.sql import first_match, named
 from patronage.functions.statistics import pearson
 from patronage.operators.quantiles import exact_percentiles
@@ -51,7 +60,13 @@ def amounts_by_outcome(accounts: DataFrame) -> DataFrame:
     numbers = accounts.selectExpr(_CHURNED, *AMOUNTS, f"{_SERVICE_COUNT} AS num_services")
     values = stack(numbers, ["churned"], "measure", "value", {measure: f"double({measure})" for measure in measures})
     figures = values.groupBy("measure", "churned").agg(
-        *named(accounts="count(*)", mean_value="avg(value)", std_value="stddev_samp(value)", min_value="min(value)", max_value="max(value)")
+        *named(
+            accounts="count(*)",
+            mean_value="avg(value)",
+            std_value="stddev_samp(value)",
+            min_value="min(value)",
+            max_value="max(value)",
+        )
     )
     correlations = values.groupBy("measure").agg(*named(churn_correlation=pearson("value", "churned")))
     return (
@@ -63,7 +78,9 @@ def amounts_by_outcome(accounts: DataFrame) -> DataFrame:
 
 def correlations_with_churn(features: DataFrame) -> DataFrame:
     """Every feature's mean among leavers and stayers, and its correlation with leaving."""
-    values = stack(features, ["churn"], "feature", "value", {feature: f"double({feature})" for feature in CHURN_FEATURES})
+    values = stack(
+        features, ["churn"], "feature", "value", {feature: f"double({feature})" for feature in CHURN_FEATURES}
+    )
     return values.groupBy("feature").agg(
         *named(
             churned_mean="avg(if(churn = 1, value, NULL))",

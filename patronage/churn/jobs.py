@@ -98,13 +98,17 @@ def churn_what_if(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Score and explain the accounts sketched in 'churn' requests, filling the gaps with medians."""
     run = Run(spark, data_dir, output_dir)
     typical, explainer = run.together(lambda _: medians(stages.split_table(run), BASE_FEATURES), stages.explainer)
-    return scenarios.answer_what_if(read_requests(spark, data_dir, "churn"), typical, stages.churn_model(run), explainer)
+    return scenarios.answer_what_if(
+        read_requests(spark, data_dir, "churn"), typical, stages.churn_model(run), explainer
+    )
 
 
 def retention_offer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each 'retention' request how the proposed change would move that account's risk."""
     run = Run(spark, data_dir, output_dir)
-    return scenarios.answer_offers(read_requests(spark, data_dir, "retention"), stages.split_table(run), stages.churn_model(run))
+    return scenarios.answer_offers(
+        read_requests(spark, data_dir, "retention"), stages.split_table(run), stages.churn_model(run)
+    )
 
 
 def retention_offer_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +131,11 @@ def subscriber_risk_cards(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def churn_directory_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, listing: str | None = None, page_no: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    listing: str | None = None,
+    page_no: int | None = None,
 ) -> DataFrame:
     """Lay out the scored accounts on pages of fifty, overall and per risk tier, as call lists."""
     wanted = page_filter(TIER_ACTIONS, listing, page_no)
@@ -158,7 +166,9 @@ def churn_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_refresh_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored subscriber table up to date with every extract that has not been merged yet."""
     run = Run(spark, data_dir, output_dir)
-    return refreshes.merge_refreshes(run.read("subscribers"), run.read("subscriber_refreshes"), run.path("churn/current_subscribers"))
+    return refreshes.merge_refreshes(
+        run.read("subscribers"), run.read("subscriber_refreshes"), run.path("churn/current_subscribers")
+    )
 
 
 def subscriber_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     Blanks around an id and the case of its letters are ignored; of several matches the least id wins.
     """
     candidates = _with_normal_id(accounts, "subscriber_id").where(_WELL_FORMED)
-    found = _with_normal_id(requests, "typed_id").join(first_per_group(candidates, ["normal_id"], "subscriber_id"), "normal_id", "left")
+    found = _with_normal_id(requests, "typed_id").join(
+        first_per_group(candidates, ["normal_id"], "subscriber_id"), "normal_id", "left"
+    )
     problems = {"invalid": f"{_WELL_FORMED} IS NOT TRUE", "not_found": "subscriber_id IS NULL"}
     return found.select("*", *named(status=first_match(problems, "ok")))
 
@@ -43,4 +45,6 @@ def look_up_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     ids = _with_normal_id(accounts, "subscriber_id").selectExpr("subscriber_id AS key", "normal_id AS text")
     suggestions = first_containing(fragments, ids).withColumnRenamed("fragment", "normal_id")
     answers = resolve_accounts(requests, accounts).join(suggestions, "normal_id", "left")
-    return answers.selectExpr("request_id", "status", "subscriber_id", "tenure", "monthly_charges", "coalesce(keys, array()) AS suggestions")
+    return answers.selectExpr(
+        "request_id", "status", "subscriber_id", "tenure", "monthly_charges", "coalesce(keys, array()) AS suggestions"
+    )

@@ -29,9 +29,13 @@ def split_subscribers(accounts: DataFrame) -> DataFrame:
     return shuffled_within(accounts, "churn", "subscriber_id").select(*accounts.columns, *named(split=split, fold=fold))
 
 
-def fit_churn_trees(train: DataFrame, churner_weight: float = CHURNER_WEIGHT, boosting: Boosting = Boosting()) -> BoostedTrees:
+def fit_churn_trees(
+    train: DataFrame, churner_weight: float = CHURNER_WEIGHT, boosting: Boosting = Boosting()
+) -> BoostedTrees:
     """The uncalibrated classifier; the weight makes up for churners being the minority."""
-    return BoostedTrees.classifier(train, ["subscriber_id"], CHURN_FEATURES, "churn", f"if(churn = 1, {churner_weight}, 1)", boosting)
+    return BoostedTrees.classifier(
+        train, ["subscriber_id"], CHURN_FEATURES, "churn", f"if(churn = 1, {churner_weight}, 1)", boosting
+    )
 
 
 def fit_churn_model(accounts: DataFrame, boosting: Boosting = Boosting()) -> CalibratedClassifier:
@@ -43,7 +47,9 @@ def fit_churn_model(accounts: DataFrame, boosting: Boosting = Boosting()) -> Cal
 
     def calibrate() -> Calibrator:
         twin = fit_churn_trees(accounts.where("split = 'fit'"), boosting=boosting)
-        return Calibrator.fit(twin.with_probability(accounts.where("split = 'calibration'"), "raw_score"), "raw_score", "churn")
+        return Calibrator.fit(
+            twin.with_probability(accounts.where("split = 'calibration'"), "raw_score"), "raw_score", "churn"
+        )
 
     def learn() -> BoostedTrees:
         return fit_churn_trees(accounts.where("split <> 'test'"), boosting=boosting)

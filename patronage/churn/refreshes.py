@@ -20,7 +20,10 @@ def open_current_table(subscribers: DataFrame, path: str) -> UpsertTable:
     """The stored table of current accounts; on first use it is filled with ``subscribers``."""
     table = UpsertTable(subscribers.sparkSession, path, ddl(CURRENT_COLUMNS), ["subscriber_id"])
     if table.is_new:
-        table.upsert("start", subscribers.selectExpr("*", "date(NULL) AS refresh_date", "'kept' AS origin").select(*CURRENT_COLUMNS))
+        table.upsert(
+            "start",
+            subscribers.selectExpr("*", "date(NULL) AS refresh_date", "'kept' AS origin").select(*CURRENT_COLUMNS),
+        )
     return table
 
 
@@ -53,7 +56,9 @@ def _levels(accounts: DataFrame, *keep: str) -> DataFrame:
 def refresh_drift(subscribers: DataFrame, refreshes: DataFrame) -> DataFrame:
     """How far each refresh has moved from the training snapshot, and what to do about the model."""
     flags = named(is_monthly=flag("contract = 'Month-to-month'"), churned=is_yes("churn"))
-    baselines = measure_baselines(subscribers.select("*", *flags), ["tenure", "monthly_charges"], {"is_monthly": [1.0], "churned": [1.0]})
+    baselines = measure_baselines(
+        subscribers.select("*", *flags), ["tenure", "monthly_charges"], {"is_monthly": [1.0], "churned": [1.0]}
+    )
     watched = {"psi_tenure": "tenure", "psi_charges": "monthly_charges", "psi_contract": "is_monthly"}
     drift = (
         refreshes.select("refresh_date", "subscriber_id", "tenure", "monthly_charges", *flags)
@@ -76,4 +81,6 @@ def refresh_drift(subscribers: DataFrame, refreshes: DataFrame) -> DataFrame:
         "watch": f"{worst} > {PSI_WARNING}",
     }
     combined = drift.join(novelties, "refresh_date", "left").fillna(0, ["new_levels"])
-    return combined.select("refresh_date", "accounts", *watched, "new_levels", "churn_shift", *named(action=first_match(triggers, "none")))
+    return combined.select(
+        "refresh_date", "accounts", *watched, "new_levels", "churn_shift", *named(action=first_match(triggers, "none"))
+    )

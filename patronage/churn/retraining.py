@@ -17,7 +17,8 @@ from patronage.plans.run import Run
 from patronage.scores.metrics import compare_models
 
 DECISION_SCHEMA = (
-    "refresh_date date, retrained boolean, champion_auc double, challenger_auc double, promoted boolean, serving_version int"
+    "refresh_date date, retrained boolean, champion_auc double, challenger_auc double, "
+    "promoted boolean, serving_version int"
 )
 
 
@@ -46,7 +47,9 @@ def _decide(run: Run, date: str, retrain: bool, before: dict) -> dict:
     challenger = _model(run, date) if retrain else None
     if challenger:
         held_out = _split(run, date).where("split = 'test'")
-        scored = challenger.with_probability(_model(run, before["serving_since"]).with_probability(held_out, "old"), "new")
+        scored = challenger.with_probability(
+            _model(run, before["serving_since"]).with_probability(held_out, "old"), "new"
+        )
         contest = compare_models(scored, "churn", {"champion_auc": "old", "challenger_auc": "new"})
         aucs |= dict(contest.select("model_name", "auc").collect())
     promoted = None not in aucs.values() and aucs["challenger_auc"] > aucs["champion_auc"]

@@ -45,11 +45,22 @@ def apply_offer(accounts: DataFrame) -> DataFrame:
     return with_derived_features(accounts.withColumns(assigned(**_AFTER_OFFER)))
 
 
-def answer_what_if(requests: DataFrame, typical: Mapping[str, float], model: CalibratedClassifier, explainer: Explainer) -> DataFrame:
+def answer_what_if(
+    requests: DataFrame, typical: Mapping[str, float], model: CalibratedClassifier, explainer: Explainer
+) -> DataFrame:
     """Score and explain the ``typical`` account as changed by each request."""
-    accounts = requests.select("request_id", "offer", *named(**{feature: literal(typical[feature]) for feature in BASE_FEATURES}))
+    accounts = requests.select(
+        "request_id", "offer", *named(**{feature: literal(typical[feature]) for feature in BASE_FEATURES})
+    )
     scored = explainer.with_drivers(model.with_probability(apply_offer(accounts), "churn_probability"))
-    shown = ("tenure", "monthly_charges", "monthly_per_tenure", "total_charges_gap", "is_month_to_month", "churn_probability")
+    shown = (
+        "tenure",
+        "monthly_charges",
+        "monthly_per_tenure",
+        "total_charges_gap",
+        "is_month_to_month",
+        "churn_probability",
+    )
     return scored.select("request_id", *shown, *named(risk_tier=risk_tier("churn_probability")), "drivers")
 
 
@@ -86,7 +97,9 @@ def rank_offers(
 
     before = model.with_probability(spread(features, "subscriber_id"), "old_probability")
     changes = " OR ".join(f"{feature} <> {changed}" for feature, changed in _AFTER_OFFER.items())
-    proposals = before.selectExpr("*", f"inline({array_of(map(entry, offers))})").select("*", *named(changes_account=changes))
+    proposals = before.selectExpr("*", f"inline({array_of(map(entry, offers))})").select(
+        "*", *named(changes_account=changes)
+    )
     outcomes = model.with_probability(apply_offer(proposals), "new_probability").selectExpr(
         "subscriber_id",
         "offer_name",
@@ -95,4 +108,6 @@ def rank_offers(
         "new_probability",
         f"{ACCOUNT_VALUE} * (old_probability - new_probability) AS revenue_saved",
     )
-    return outcomes.selectExpr("*", "row_number() OVER (PARTITION BY subscriber_id ORDER BY revenue_saved DESC, offer_name) AS offer_rank")
+    return outcomes.selectExpr(
+        "*", "row_number() OVER (PARTITION BY subscriber_id ORDER BY revenue_saved DESC, offer_name) AS offer_rank"
+    )

@@ -19,7 +19,8 @@ WITH states AS (SELECT DISTINCT * FROM subscriber_refreshes UNION ALL BY NAME SE
     FROM shares AS c JOIN shares AS b USING (feature, bin) WHERE b.refresh_date IS NULL
 ), drift AS (
     SELECT refresh_date, sum(term) FILTER (feature = 'tenure') AS psi_tenure,
-           sum(term) FILTER (feature = 'charges') AS psi_charges, sum(term) FILTER (feature = 'contract') AS psi_contract
+           sum(term) FILTER (feature = 'charges') AS psi_charges,
+           sum(term) FILTER (feature = 'contract') AS psi_contract
     FROM terms GROUP BY refresh_date
 ), summary AS (
     SELECT refresh_date, count(*) AS accounts,

@@ -34,7 +34,9 @@ def quarantine(run: Run) -> DataFrame:
 def _checked_clean_accounts(run: Run) -> DataFrame:
     def check(clean: DataFrame) -> None:
         require_columns(clean, CLEAN_COLUMNS)
-        kept, rejected, delivered = side_by_side(run.spark, clean.count, quarantine(run).count, run.read("subscribers").count)
+        kept, rejected, delivered = side_by_side(
+            run.spark, clean.count, quarantine(run).count, run.read("subscribers").count
+        )
         if kept + rejected != delivered:
             raise DataCheckError(f"{kept} clean and {rejected} quarantined accounts are not the {delivered} delivered")
 
@@ -61,7 +63,9 @@ def split_table(run: Run) -> DataFrame:
     """Every valid account's features, label, split and fold."""
 
     def build() -> DataFrame:
-        features = run.stored_or("churn/features", lambda: accounts.churn_feature_table(accounts.clean_accounts(run.read("subscribers"))))
+        features = run.stored_or(
+            "churn/features", lambda: accounts.churn_feature_table(accounts.clean_accounts(run.read("subscribers")))
+        )
         return model.split_subscribers(features)
 
     return run.table("churn/split", build)
@@ -74,13 +78,17 @@ def churn_model(run: Run, reload: bool = False) -> CalibratedClassifier:
 
 def explainer(run: Run) -> Explainer:
     """The churn classifier with its background sample."""
-    return Explainer(churn_model(run).trees, random_rows(split_table(run).where("split <> 'test'"), "subscriber_id", BACKGROUND_ROWS))
+    return Explainer(
+        churn_model(run).trees, random_rows(split_table(run).where("split <> 'test'"), "subscriber_id", BACKGROUND_ROWS)
+    )
 
 
 def logistic_rival(run: Run) -> LogisticModel:
     """A logistic model learned from the same rows as the classifier."""
     train = split_table(run).where("split <> 'test'")
-    return LogisticModel(**run.document("churn/logistic_rival", lambda: asdict(fit_logistic(train, CHURN_FEATURES, "churn"))))
+    return LogisticModel(
+        **run.document("churn/logistic_rival", lambda: asdict(fit_logistic(train, CHURN_FEATURES, "churn")))
+    )
 
 
 def predictions(run: Run) -> DataFrame:
@@ -130,4 +138,6 @@ def scored_accounts(run: Run) -> DataFrame:
 
 def balanced_folds(run: Run) -> DataFrame:
     """The five training sets, evened out with synthetic churners."""
-    return run.table("churn/balanced_folds", lambda: balanced_training_sets(split_table(run)), {"complete": any_null(CHURN_FEATURES)})
+    return run.table(
+        "churn/balanced_folds", lambda: balanced_training_sets(split_table(run)), {"complete": any_null(CHURN_FEATURES)}
+    )

@@ -50,7 +50,9 @@ def weekly_decomposition(weeks: DataFrame, draws: DataFrame) -> DataFrame:
         .agg(*named(**per_channel("max", "contribution")))
     )
     parts = numbered_weeks(weeks).join(channels, ["market_id", "week_index"])
-    return parts.selectExpr("market_id", "date_week", "revenue", f"revenue - ({_ALL_CHANNELS}) AS base_revenue", *CHANNELS)
+    return parts.selectExpr(
+        "market_id", "date_week", "revenue", f"revenue - ({_ALL_CHANNELS}) AS base_revenue", *CHANNELS
+    )
 
 
 def revenue_shares(decomposition: DataFrame) -> DataFrame:
@@ -58,7 +60,14 @@ def revenue_shares(decomposition: DataFrame) -> DataFrame:
     totals = (
         decomposition.selectExpr("*", "explode(array(string(year(date_week)), 'all')) AS period_name")
         .groupBy("market_id", "period_name")
-        .agg(*named(weeks="count(*)", total_revenue="sum(revenue)", mean_revenue="avg(revenue)", **{name: f"sum({name})" for name in CHANNELS}))
+        .agg(
+            *named(
+                weeks="count(*)",
+                total_revenue="sum(revenue)",
+                mean_revenue="avg(revenue)",
+                **{name: f"sum({name})" for name in CHANNELS},
+            )
+        )
     )
     top_channel = f"{literal(CHANNELS)}[{position_of_max(array_of(CHANNELS))}]"
     return totals.select("*", *named(media_share=ratio(_ALL_CHANNELS, "total_revenue"), top_channel=top_channel))
@@ -67,11 +76,21 @@ def revenue_shares(decomposition: DataFrame) -> DataFrame:
 def returns_on_spend(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """Each channel's mean return on spend with its narrowest 94% interval, and the market's best channel."""
     keys = [*CHANNEL_KEY, "total_spend"]
-    earnings = _draw_contributions(channel_histories(weeks), draws).groupBy(*keys, *DRAW_ID).agg(*named(earned="sum(contribution)"))
+    earnings = (
+        _draw_contributions(channel_histories(weeks), draws)
+        .groupBy(*keys, *DRAW_ID)
+        .agg(*named(earned="sum(contribution)"))
+    )
     returns = narrowest_intervals(earnings, keys, "earned", DRAW_ID).select(
-        *keys, *named(total_contribution="mean", **{f"roas_{figure}": ratio(figure, "total_spend") for figure in ("mean", "low", "high")})
+        *keys,
+        *named(
+            total_contribution="mean",
+            **{f"roas_{figure}": ratio(figure, "total_spend") for figure in ("mean", "low", "high")},
+        ),
+    )
+    return returns.selectExpr(
+        "*", "row_number() OVER (PARTITION BY market_id ORDER BY roas_mean DESC, channel) = 1 AS most_efficient"
     )
-    return returns.selectExpr("*", "row_number() OVER (PARTITION BY market_id ORDER BY roas_mean DESC, channel) = 1 AS most_efficient")
 
 
 def planning_parameters(weeks: DataFrame, draws: DataFrame) -> DataFrame:
@@ -81,7 +100,11 @@ def planning_parameters(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     weeks it earns what the draws earn on average.
     """
     histories = channel_histories(weeks)
-    earnings = _draw_contributions(histories, draws).groupBy(*CHANNEL_KEY).agg(*named(mean_contribution="avg(contribution)"))
+    earnings = (
+        _draw_contributions(histories, draws)
+        .groupBy(*CHANNEL_KEY)
+        .agg(*named(mean_contribution="avg(contribution)"))
+    )
     figures = ("max_spend", "mean_spend", "mean_revenue")
     mean_curves = (
         _weekly_saturation(histories.join(mean_parameters(draws), CHANNEL_KEY))

@@ -19,7 +19,11 @@ _STRETCH = 4096
 def decay_profiles(draws: DataFrame) -> DataFrame:
     """Each channel's mean carry-over rate, its narrowest 94% interval and the weights of eight weeks."""
     rates = narrowest_intervals(draws, CHANNEL_KEY, "alpha", DRAW_ID, decimals=9)
-    return rates.select(*CHANNEL_KEY, "draws", *named(alpha_mean="mean", alpha_low="low", alpha_high="high", decay=decay_weights("mean")))
+    return rates.select(
+        *CHANNEL_KEY,
+        "draws",
+        *named(alpha_mean="mean", alpha_low="low", alpha_high="high", decay=decay_weights("mean")),
+    )
 
 
 def convergence(draws: DataFrame) -> DataFrame:
@@ -31,7 +35,9 @@ def convergence(draws: DataFrame) -> DataFrame:
     """
     along_chain = f"OVER (PARTITION BY market_id, channel, chain_no, draw_no div {_STRETCH} ORDER BY draw_no)"
     steps = draws.select("*", *named(**{f"{name}_step": f"{name} - lag({name}) {along_chain}" for name in PARAMETERS}))
-    entries = array_of(f"struct('{name}' AS parameter_name, {name} AS value, {name}_step AS step)" for name in PARAMETERS)
+    entries = array_of(
+        f"struct('{name}' AS parameter_name, {name} AS value, {name}_step AS step)" for name in PARAMETERS
+    )
     keys = [*CHANNEL_KEY, "parameter_name"]
     chains = (
         steps.selectExpr(*CHANNEL_KEY, "chain_no", f"inline({entries})")
@@ -47,12 +53,13 @@ def convergence(draws: DataFrame) -> DataFrame:
             )
         )
     )
+    pooled_variance = "(1 - count(*) / sum(draws)) * avg(variance) + var_samp(centre)"
     parameters = chains.groupBy(*keys).agg(
         *named(
             chains="count(*)",
             draws="sum(draws)",
             within="avg(variance)",
-            pooled="if(min(draws) > 1 AND bool_or(moves), (1 - count(*) / sum(draws)) * avg(variance) + var_samp(centre), NULL)",
+            pooled=f"if(min(draws) > 1 AND bool_or(moves), {pooled_variance}, NULL)",
             mean_squared_step="try_divide(sum(squared_steps), sum(steps))",
         )
     )

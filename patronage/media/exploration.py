@@ -15,9 +15,13 @@ SERIES = ("revenue", *(f"{channel}_spend" for channel in CHANNELS), "newsletter_
 
 def seasonal_means(weeks: DataFrame) -> DataFrame:
     """Mean revenue and spend per ISO week and per quarter, all years pooled."""
-    periods = stack(weeks, weeks.columns, "grain", "period_no", {"week": "weekofyear(date_week)", "quarter": "quarter(date_week)"})
+    periods = stack(
+        weeks, weeks.columns, "grain", "period_no", {"week": "weekofyear(date_week)", "quarter": "quarter(date_week)"}
+    )
     means = {channel: f"avg({channel}_spend)" for channel in CHANNELS}
-    return periods.groupBy("market_id", "grain", "period_no").agg(*named(weeks="count(*)", mean_revenue="avg(revenue)", **means))
+    return periods.groupBy("market_id", "grain", "period_no").agg(
+        *named(weeks="count(*)", mean_revenue="avg(revenue)", **means)
+    )
 
 
 def spend_trend_lines(weeks: DataFrame) -> DataFrame:
@@ -42,11 +46,17 @@ def split_drift(weeks: DataFrame) -> DataFrame:
     """Every series' distribution in the training and the test weeks, for markets that have both."""
     sides = {"train": f"if({IS_TRAINING}, value, NULL)", "test": f"if({IS_TRAINING}, NULL, value)"}
     aggregates = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
-    figures = {f"{side}_{name}": f"{function}({value})" for side, value in sides.items() for name, function in aggregates.items()}
+    figures = {
+        f"{side}_{name}": f"{function}({value})"
+        for side, value in sides.items()
+        for name, function in aggregates.items()
+    }
     return (
         stack(numbered_weeks(weeks), ["market_id", "week_index"], "series", "value", {name: name for name in SERIES})
         .groupBy("market_id", "series")
         .agg(*named(**figures, has_test=f"bool_or(NOT {IS_TRAINING})"))
         .where("has_test")
-        .selectExpr("market_id", "series", *figures, "try_divide(100 * (test_mean - train_mean), train_mean) AS mean_diff_pct")
+        .selectExpr(
+            "market_id", "series", *figures, "try_divide(100 * (test_mean - train_mean), train_mean) AS mean_diff_pct"
+        )
     )

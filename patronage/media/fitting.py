@@ -69,14 +69,18 @@ def fit_markets(inputs: DataFrame) -> DataFrame:
     return _per_market(inputs, _estimate, ddl(FIT_COLUMNS))
 
 
-def sample_markets(inputs: DataFrame, chains: int = 4, draws: int = 100, warmup: int = 50, seed: int = SEED) -> DataFrame:
+def sample_markets(
+    inputs: DataFrame, chains: int = 4, draws: int = 100, warmup: int = 50, seed: int = SEED
+) -> DataFrame:
     """Posterior draws of every market, in the layout of the draws table that all media reports read."""
 
     def sample(market_id: int, market: MarketPosterior) -> pd.DataFrame:
         with np.errstate(over="ignore", invalid="ignore"):
             points = market.sample(np.random.default_rng([seed, market_id % 2**64]), chains, draws, warmup)
         alpha, lam, beta = channel_parameters(points.reshape(chains * draws, -1))
-        index = pd.MultiIndex.from_product([CHANNELS, range(chains), range(draws)], names=["channel", "chain_no", "draw_no"])
+        index = pd.MultiIndex.from_product(
+            [CHANNELS, range(chains), range(draws)], names=["channel", "chain_no", "draw_no"]
+        )
         values = {"alpha": alpha, "lam": lam, "beta": beta * market.unit * market.used[:, None]}
         return pd.DataFrame({name: numbers.ravel() for name, numbers in values.items()}, index).reset_index()
 
@@ -87,7 +91,9 @@ def forecast(inputs: DataFrame, fits: DataFrame) -> DataFrame:
     """Predicted revenue of every week of the fitted markets, as baseline plus five contributions."""
     parts = inputs.join(fits, "market_id").select("*", *named(baseline=baseline(), **contributions()))
     predicted = " + ".join(["baseline", *CHANNELS])
-    return parts.selectExpr("market_id", "date_week", "split", "revenue", f"{predicted} AS predicted", "baseline", *CHANNELS)
+    return parts.selectExpr(
+        "market_id", "date_week", "split", "revenue", f"{predicted} AS predicted", "baseline", *CHANNELS
+    )
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -48,10 +48,13 @@ def media_mix_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | N
 def media_posterior_sampling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, draws_per_chain: int = 100
 ) -> DataFrame:
-    """Publish four chains of posterior draws per market, in the layout of ``media_draws``, and report their convergence."""
+    """Publish four chains of posterior draws per market, laid out like ``media_draws``, with a convergence report."""
     run = Run(spark, data_dir, output_dir)
     folder = f"media/posterior_{draws_per_chain}"
-    draws = run.table(f"{folder}/media_draws.parquet", lambda: fitting.sample_markets(_model_inputs(spark, data_dir), draws=draws_per_chain))
+    draws = run.table(
+        f"{folder}/media_draws.parquet",
+        lambda: fitting.sample_markets(_model_inputs(spark, data_dir), draws=draws_per_chain),
+    )
     run.report(f"{folder}/convergence", lambda: chains.convergence(draws))
     return draws
 
@@ -89,7 +92,7 @@ def media_weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_revenue_shares(
     spark: SparkSession, data_dir: str, between: tuple[datetime.date, datetime.date] | None = None
 ) -> DataFrame:
-    """Say how much of each market's revenue advertising brings, per year and overall, optionally ``between`` two dates."""
+    """Say how much revenue advertising brings each market, per year and overall, or only ``between`` two dates."""
     weeks = media_weekly_decomposition(spark, data_dir)
     if between:
         weeks = weeks.where("date_week BETWEEN {} AND {}".format(*map(literal, between)))
@@ -129,7 +132,9 @@ def media_budget_lock(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_budget_optimum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the split of each market's budget that earns most, and report what it would gain."""
     run = Run(spark, data_dir, output_dir)
-    budgets = run.table("media/optimal_budgets", lambda: planning.optimal_budgets(_weeks(spark, data_dir), _draws(spark, data_dir)))
+    budgets = run.table(
+        "media/optimal_budgets", lambda: planning.optimal_budgets(_weeks(spark, data_dir), _draws(spark, data_dir))
+    )
     run.report("media/reports/budget_lift", lambda: planning.budget_lift(budgets))
     return budgets
 

@@ -18,9 +18,9 @@ def response_curves(parameters: DataFrame, points: int = 50) -> DataFrame:
     channels = parameters.selectExpr("*", "lam * max_spend AS half_spend").select(
         "*", *named(current_slope=ratio("calibrated_beta * half_spend", "pow(mean_spend + half_spend, 2)"))
     )
-    flattest = "row_number() OVER (PARTITION BY market_id ORDER BY max_spend = 0, current_slope, channel) = 1 AND max_spend > 0"
+    flatness_rank = "row_number() OVER (PARTITION BY market_id ORDER BY max_spend = 0, current_slope, channel)"
     return (
-        channels.select("*", *named(most_saturated=flattest))
+        channels.select("*", *named(most_saturated=f"{flatness_rank} = 1 AND max_spend > 0"))
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
         .selectExpr("*", f"2 * max_spend * point_no / {points - 1} AS spend")
         .select(
@@ -38,7 +38,9 @@ def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
     """Weekly revenue under each requested plan, anchored so that today's spend gives today's revenue."""
     curve = "struct(alpha, lam, max_spend, mean_spend, mean_contribution)"
     curves = {name: f"first({curve}) FILTER (WHERE channel = '{name}')" for name in CHANNELS}
-    markets = parameters.groupBy("market_id").agg(*named(channels="count(*)", mean_revenue="max(mean_revenue)", **curves))
+    markets = parameters.groupBy("market_id").agg(
+        *named(channels="count(*)", mean_revenue="max(mean_revenue)", **curves)
+    )
     complete = " AND ".join(f"spend.{name} >= 0" for name in CHANNELS)
     status = first_match({"invalid": f"({complete}) IS NOT TRUE", "ok": f"channels = {len(CHANNELS)}"}, "not_found")
 
@@ -46,12 +48,16 @@ def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
         return saturation(steady_state(ratio(spend, f"{name}.max_spend"), f"{name}.alpha"), f"{name}.lam")
 
     def channels_between(low: float, high: float) -> str:
-        return f"array_compact({array_of(f'if({name}_level > {low} AND {name}_level <= {high}, {name!r}, NULL)' for name in sorted(CHANNELS))})"
+        names = (f"if({name}_level > {low} AND {name}_level <= {high}, '{name}', NULL)" for name in sorted(CHANNELS))
+        return f"array_compact({array_of(names)})"
 
     plans = requests.join(markets, "market_id", "left").select(
         "*", *named(status=status, **{f"{name}_level": level(name, f"abs(spend.{name})") for name in CHANNELS})
     )
-    earned = {name: f"{name}.mean_contribution * {ratio(f'{name}_level', level(name, f'{name}.mean_spend'))}" for name in CHANNELS}
+    earned = {
+        name: f"{name}.mean_contribution * {ratio(f'{name}_level', level(name, f'{name}.mean_spend'))}"
+        for name in CHANNELS
+    }
     plans = plans.select("*", *named(**{f"{name}_earned": amount for name, amount in earned.items()}))
     delta = " + ".join(f"({name}_earned - {name}.mean_contribution)" for name in CHANNELS)
     answers = {
@@ -61,20 +67,29 @@ def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
         "high_channels": channels_between(HIGH_SATURATION, 1),
         "moderate_channels": channels_between(MODERATE_SATURATION, HIGH_SATURATION),
     }
-    return plans.select("request_id", "status", *named(**{name: f"if(status = 'ok', {answer}, NULL)" for name, answer in answers.items()}))
+    return plans.select(
+        "request_id",
+        "status",
+        *named(**{name: f"if(status = 'ok', {answer}, NULL)" for name, answer in answers.items()}),
+    )
 
 
 def rebalance_plans(requests: DataFrame, weeks: DataFrame) -> DataFrame:
     """For each requested channel spend alone, the plan in which the others absorb the change in proportion."""
-    current = numbered_weeks(weeks).where(IS_TRAINING).groupBy("market_id").agg(*named(**{name: f"avg({name}_spend)" for name in CHANNELS}))
+    current = (
+        numbered_weeks(weeks)
+        .where(IS_TRAINING)
+        .groupBy("market_id")
+        .agg(*named(**{name: f"avg({name}_spend)" for name in CHANNELS}))
+    )
     known = requests.select("request_id", "market_id", "spend").join(current, "market_id")
-    changes = stack(known, ["request_id", *CHANNELS], "changed_channel", "wanted", {name: f"spend.{name}" for name in CHANNELS})
+    changes = stack(
+        known, ["request_id", *CHANNELS], "changed_channel", "wanted", {name: f"spend.{name}" for name in CHANNELS}
+    )
     own = " + ".join(f"if(changed_channel = '{name}', {name}, 0D)" for name in CHANNELS)
     others = " + ".join(f"if(changed_channel = '{name}', 0D, {name})" for name in CHANNELS)
-    plan = {
-        name: f"if(changed_channel = '{name}', wanted, round(greatest(0D, {name} - {ratio(f'delta * {name}', 'others')})))"
-        for name in CHANNELS
-    }
+    absorbing = {name: f"round(greatest(0D, {name} - {ratio(f'delta * {name}', 'others')}))" for name in CHANNELS}
+    plan = {name: f"if(changed_channel = '{name}', wanted, {absorbing[name]})" for name in CHANNELS}
     shifts = changes.where("wanted >= 0").select("*", *named(delta=f"wanted - ({own})", others=others))
     return shifts.select("request_id", "changed_channel", *named(**plan))
 
@@ -94,17 +109,26 @@ def optimal_budgets(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     plans = (
         channel_histories(weeks)
         .join(mean_parameters(draws), CHANNEL_KEY)
-        .select(*CHANNEL_KEY, "beta", *named(current_spend="mean_spend", half_spend="lam * max_spend", pull="sqrt(beta * lam * max_spend)"))
+        .select(
+            *CHANNEL_KEY,
+            "beta",
+            *named(current_spend="mean_spend", half_spend="lam * max_spend", pull="sqrt(beta * lam * max_spend)"),
+        )
         .select("*", *named(group_level=level))
         .select("*", *named(level=f"min(group_level) {market}"))
         .select("*", *named(optimal_spend=optimum))
     )
-    earnings = {f"{plan}_contribution": ratio(f"beta * {plan}_spend", f"{plan}_spend + half_spend") for plan in ("current", "optimal")}
+    earnings = {
+        f"{plan}_contribution": ratio(f"beta * {plan}_spend", f"{plan}_spend + half_spend")
+        for plan in ("current", "optimal")
+    }
     moves = {
         "increase": f"optimal_spend > current_spend * {1 + ACTION_MARGIN}",
         "decrease": f"optimal_spend < current_spend * {1 - ACTION_MARGIN}",
     }
-    return plans.select(*CHANNEL_KEY, "current_spend", "optimal_spend", *named(**earnings, action=first_match(moves, "maintain")))
+    return plans.select(
+        *CHANNEL_KEY, "current_spend", "optimal_spend", *named(**earnings, action=first_match(moves, "maintain"))
+    )
 
 
 def budget_lift(budgets: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def numbered_weeks(weeks: DataFrame) -> DataFrame:
 def design_table(weeks: DataFrame) -> DataFrame:
     """Add the week's number, a trend from 0 to 1, two yearly harmonics and the split."""
     seasons = {
-        f"{wave}_{order}": f"round({wave}({2 * order} * pi() * week_index / 52), 9)" for order in (1, 2) for wave in ("sin", "cos")
+        f"{wave}_{order}": f"round({wave}({2 * order} * pi() * week_index / 52), 9)"
+        for order in (1, 2)
+        for wave in ("sin", "cos")
     }
     trend = "week_index / greatest(max(week_index) OVER (PARTITION BY market_id), 1)"
     return numbered_weeks(weeks).select("*", *named(t=trend, **seasons, split=f"if({IS_TRAINING}, 'train', 'test')"))
@@ -39,11 +41,15 @@ def by_channel(weeks: DataFrame, keep: Sequence[str]) -> DataFrame:
 def with_recent_spend(numbered: DataFrame) -> DataFrame:
     """Add ``<channel>_recent``: the scaled spend of the last eight rows, oldest first, zeros before the start."""
     scaled = {
-        f"{channel}_scaled": ratio(f"{channel}_spend", f"max(if({IS_TRAINING}, {channel}_spend, 0D)) OVER (PARTITION BY market_id)")
+        f"{channel}_scaled": ratio(
+            f"{channel}_spend", f"max(if({IS_TRAINING}, {channel}_spend, 0D)) OVER (PARTITION BY market_id)"
+        )
         for channel in CHANNELS
     }
     recent = {
-        f"{channel}_recent": array_of(f"lag({channel}_scaled, {age}, 0D) {_IN_TIME_ORDER}" for age in reversed(range(LAGS)))
+        f"{channel}_recent": array_of(
+            f"lag({channel}_scaled, {age}, 0D) {_IN_TIME_ORDER}" for age in reversed(range(LAGS))
+        )
         for channel in CHANNELS
     }
     return numbered.select("*", *named(**scaled)).select(*numbered.columns, *named(**recent))
@@ -73,7 +79,9 @@ def mean_parameters(draws: DataFrame) -> DataFrame:
 
 def advertising_pressure(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """Every week's carried-over, saturated and steady-state spend under the channel's mean parameters."""
-    channels = array_of(f"struct('{name}' AS channel, {name}_spend AS spend, {name}_recent AS recent)" for name in CHANNELS)
+    channels = array_of(
+        f"struct('{name}' AS channel, {name}_spend AS spend, {name}_recent AS recent)" for name in CHANNELS
+    )
     spends = with_recent_spend(numbered_weeks(weeks)).selectExpr("market_id", "date_week", f"inline({channels})")
     carried = spends.join(mean_parameters(draws), CHANNEL_KEY).select("*", *named(adstock=adstock("recent", "alpha")))
     effects = named(saturated=saturation("adstock", "lam"), steady_state=steady_state(f"recent[{LAGS - 1}]", "alpha"))

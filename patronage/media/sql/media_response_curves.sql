@@ -2,7 +2,8 @@
 WITH channels AS (
     SELECT *, if(max_spend = 0, 0, calibrated_beta * lam * max_spend / (mean_spend + lam * max_spend) ** 2)
                   AS current_slope,
-           max_spend > 0 AND row_number() OVER (PARTITION BY market_id, max_spend > 0 ORDER BY current_slope, channel) = 1
+           max_spend > 0
+           AND row_number() OVER (PARTITION BY market_id, max_spend > 0 ORDER BY current_slope, channel) = 1
                AS most_saturated
     FROM ${media_results_export}
 )

@@ -1,6 +1,7 @@
 -- Mean return on spend with its narrowest 94% interval.
 WITH returns AS (
-    SELECT market_id, channel, sum(spend) AS spent, sum(amount) AS earned, coalesce(earned / nullif(spent, 0), 0) AS roas,
+    SELECT market_id, channel, sum(spend) AS spent, sum(amount) AS earned,
+           coalesce(earned / nullif(spent, 0), 0) AS roas,
            count(*) OVER (PARTITION BY market_id, channel) * 94 // 100 AS span
     FROM ${draw_contributions} GROUP BY market_id, channel, chain_no, draw_no
 ), intervals AS (

@@ -1,6 +1,7 @@
 -- Every series in the training and the test weeks.
 WITH sides AS (
-    SELECT market_id, series, split, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS low, max(value) AS high
+    SELECT market_id, series, split, avg(value) AS mean, stddev_samp(value) AS std,
+           min(value) AS low, max(value) AS high
     FROM ${media_design_table} UNPIVOT INCLUDE NULLS (value FOR series IN (
         revenue, tv_spend, ooh_spend, print_spend, facebook_spend, search_spend, newsletter_sends, competitor_index))
     GROUP BY ALL

@@ -43,7 +43,9 @@ def _nested_decomposition(decomposition: DataFrame) -> DataFrame:
     totals = ", ".join(f"'{part}', sum({part})" for part in parts)
     shares = ", ".join(f"'{part}', {ratio(f'sum({part})', 'sum(revenue)')}" for part in parts)
     weekly = ordered_list(f"struct(date_week, revenue, {', '.join(parts)})", "date_week")
-    return decomposition.groupBy("market_id").agg(*named(weekly=weekly, totals=f"map({totals})", shares=f"map({shares})"))
+    return decomposition.groupBy("market_id").agg(
+        *named(weekly=weekly, totals=f"map({totals})", shares=f"map({shares})")
+    )
 
 
 def _nested_curves(curves: DataFrame) -> DataFrame:

@@ -35,10 +35,14 @@ def recover_parameters(inputs: DataFrame, seed: int = SEED) -> DataFrame:
     known = named(**{name: literal(values) for name, values in KNOWN_PARAMETERS.items()})
     noise = f"{literal(KNOWN_NOISE)} * {seeded_normal(seed, 'market_id', 'week_index')}"
     revenue = " + ".join([literal(KNOWN_BASE), noise, *contributions().values()])
-    stand_ins = inputs.where(f"market_weeks >= {TRAIN_WEEKS}").select("*", *known).withColumns(assigned(revenue=revenue))
+    stand_ins = (
+        inputs.where(f"market_weeks >= {TRAIN_WEEKS}")
+        .select("*", *known)
+        .withColumns(assigned(revenue=revenue))
+    )
     results = array_of(
-        f"struct('{name}' AS parameter_name, {literal(KNOWN_PARAMETERS[name])}[place] AS true_value, {name}[place] AS estimate, "
-        f"{name}_low[place] AS interval_low, {name}_high[place] AS interval_high)"
+        f"struct('{name}' AS parameter_name, {literal(KNOWN_PARAMETERS[name])}[place] AS true_value, "
+        f"{name}[place] AS estimate, {name}_low[place] AS interval_low, {name}_high[place] AS interval_high)"
         for name in ("alpha", "lam")
     )
     return (
@@ -55,10 +59,16 @@ def _prior_draws(count: int, seed: int) -> str:
     random = np.random.default_rng(seed)
     points = random.normal(posterior.PRIOR_MEAN, posterior.PRIOR_DEVIATION, (count, len(posterior.PRIOR_MEAN)))
     alpha, lam, beta = posterior.channel_parameters(points)
-    coefficients = random.normal(posterior.CONTROL_MEAN, posterior.CONTROL_DEVIATION, (count, len(posterior.CONTROL_MEAN)))
+    coefficients = random.normal(
+        posterior.CONTROL_MEAN, posterior.CONTROL_DEVIATION, (count, len(posterior.CONTROL_MEAN))
+    )
     vectors = {"alpha": alpha.T, "lam": lam.T, "beta": beta.T, "coefficients": coefficients}
     draws = [
-        {"draw_no": number, "noise": np.exp(points[number, -1]), **{name: rows[number].tolist() for name, rows in vectors.items()}}
+        {
+            "draw_no": number,
+            "noise": np.exp(points[number, -1]),
+            **{name: rows[number].tolist() for name, rows in vectors.items()},
+        }
         for number in range(count)
     ]
     fields = ", ".join(f"{name}: array<double>" for name in vectors)
@@ -73,7 +83,10 @@ def check_priors(inputs: DataFrame, draws: int = 200, seed: int = SEED) -> DataF
     times the mean, and hardly ever implies negative revenue.
     """
     reported = "nullif(revenue, 0D)"
-    observed = {f"observed_{name}": f"{function}({reported}) OVER (PARTITION BY market_id)" for name, function in (("low", "min"), ("mean", "avg"), ("high", "max"))}
+    observed = {
+        f"observed_{name}": f"{function}({reported}) OVER (PARTITION BY market_id)"
+        for name, function in (("low", "min"), ("mean", "avg"), ("high", "max"))
+    }
     noise = f"noise * {seeded_normal(seed, 'draw_no', 'week_index')}"
     implied = f"abs(observed_mean) * ({' + '.join([baseline(), *contributions().values(), noise])})"
     series = (
@@ -82,7 +95,15 @@ def check_priors(inputs: DataFrame, draws: int = 200, seed: int = SEED) -> DataF
         .selectExpr("*", f"inline({_prior_draws(draws, seed)})")
         .select("market_id", *observed, "draw_no", *named(implied=implied))
         .groupBy("market_id", *observed, "draw_no")
-        .agg(*named(weeks="count(*)", low="min(implied)", mean="avg(implied)", high="max(implied)", negative="avg(int(implied < 0))"))
+        .agg(
+            *named(
+                weeks="count(*)",
+                low="min(implied)",
+                mean="avg(implied)",
+                high="max(implied)",
+                negative="avg(int(implied < 0))",
+            )
+        )
     )
     markets = series.groupBy("market_id", "weeks", *observed).agg(
         *named(

@@ -34,7 +34,11 @@ class Solution(NamedTuple):
 
 
 def minimise(
-    derivatives: Derivatives, start: np.ndarray, longest_step: float = np.inf, tolerance: float = 1e-9, max_passes: int = 200
+    derivatives: Derivatives,
+    start: np.ndarray,
+    longest_step: float = np.inf,
+    tolerance: float = 1e-9,
+    max_passes: int = 200,
 ) -> Solution:
     """Descend a smooth objective until a step promises to gain less than ``tolerance``."""
     best, lowest, step = np.asarray(start, dtype=float), np.inf, 0.0
@@ -87,7 +91,11 @@ def _sum_over_rows(rows: DataFrame, terms: Terms) -> np.ndarray:
 
 
 def minimise_over_rows(
-    rows: DataFrame, count: int, objective: Callable[[RowMean], Derivatives], start: np.ndarray, longest_step: float = np.inf
+    rows: DataFrame,
+    count: int,
+    objective: Callable[[RowMean], Derivatives],
+    start: np.ndarray,
+    longest_step: float = np.inf,
 ) -> np.ndarray:
     """The minimum of an objective built on means over all ``count`` numeric ``rows``, which should be stored.
 

@@ -101,11 +101,16 @@ class Explainer:
                     parts[feature] += by_bit_set[met]
             order = by_name[np.argsort(-np.abs(parts[by_name].T), axis=1, kind="stable")]
             starts = pa.array(np.arange(len(values) + 1, dtype=np.int32) * width)
-            lists = [pa.ListArray.from_arrays(starts, flat.ravel()) for flat in (order, np.take_along_axis(parts.T, order, 1))]
+            lists = [
+                pa.ListArray.from_arrays(starts, flat.ravel())
+                for flat in (order, np.take_along_axis(parts.T, order, 1))
+            ]
             return pa.StructArray.from_arrays(lists, ["feature", "contribution"])
 
         ranked = F.arrow_udf(explain, "feature array<int>, contribution array<double>")
-        return frame.select("*", *named(_values=feature_array(self.model.features))).withColumn("_ranked", ranked("_values"))
+        return frame.select("*", *named(_values=feature_array(self.model.features))).withColumn(
+            "_ranked", ranked("_values")
+        )
 
     def contributions(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per input row and feature, ranked by falling absolute contribution, ties by name."""
@@ -141,4 +146,6 @@ def feature_importance(contributions: DataFrame) -> DataFrame:
         *named(importance="avg(abs(contribution))", direction=pearson("feature_value", "contribution"))
     )
     ranking = sizes.select(*named(ranking=ordered_list("struct(feature, importance, direction)", "-importance")))
-    return ranking.selectExpr("posexplode(ranking) AS (place, entry)").selectExpr("place + 1 AS importance_rank", "entry.*")
+    return ranking.selectExpr("posexplode(ranking) AS (place, entry)").selectExpr(
+        "place + 1 AS importance_rank", "entry.*"
+    )

@@ -17,14 +17,19 @@ _NEWEST = "max(struct(recorded_ms, property_value))"
 
 def latest_properties(changes: DataFrame) -> DataFrame:
     """The newest value of every property of every item, and how many times it was recorded."""
-    moments = changes.groupBy("item_id", "property_name", "recorded_ms").agg(*named(property_value="max(property_value)"))
+    moments = changes.groupBy("item_id", "property_name", "recorded_ms").agg(
+        *named(property_value="max(property_value)")
+    )
     newest = moments.groupBy("item_id", "property_name").agg(*named(newest=_NEWEST, versions="count(*)"))
     return newest.select("item_id", "property_name", "newest.property_value", "newest.recorded_ms", "versions")
 
 
 def item_snapshot(changes: DataFrame) -> DataFrame:
     """Each item's newest category, availability and price, unparsed. ``changes`` may be a stream."""
-    values = {column: f"({_NEWEST} FILTER (WHERE property_name = '{name}')).property_value" for column, name in PROPERTY_NAMES.items()}
+    values = {
+        column: f"({_NEWEST} FILTER (WHERE property_name = '{name}')).property_value"
+        for column, name in PROPERTY_NAMES.items()
+    }
     relevant = changes.where(f"property_name IN ({listed(PROPERTY_NAMES.values())})")
     return relevant.groupBy("item_id").agg(*named(**values, updated_ms="max(recorded_ms)"))
 

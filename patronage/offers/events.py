@@ -10,7 +10,11 @@ from patronage.functions.calendar import DAY_MS
 from patronage.functions.sql import named
 
 IS_VIEW, IS_CART, IS_PURCHASE = (f"event_type = '{kind}'" for kind in ("view", "addtocart", "transaction"))
-EVENT_COUNTS = {"views": f"count_if({IS_VIEW})", "carts": f"count_if({IS_CART})", "purchases": f"count_if({IS_PURCHASE})"}
+EVENT_COUNTS = {
+    "views": f"count_if({IS_VIEW})",
+    "carts": f"count_if({IS_CART})",
+    "purchases": f"count_if({IS_PURCHASE})",
+}
 SUMMED_COUNTS = {name: f"sum({name})" for name in EVENT_COUNTS}
 PAIR = ["visitor_id", "item_id"]
 
@@ -56,7 +60,11 @@ def pair_activity(events: DataFrame) -> DataFrame:
         f"last_{name}_ms": f"max(if({kind}, event_ms, NULL))"
         for name, kind in (("view", IS_VIEW), ("cart", IS_CART), ("purchase", IS_PURCHASE))
     }
-    return events.distinct().groupBy(*PAIR).agg(*named(**EVENT_COUNTS, first_ms="min(event_ms)", last_ms="max(event_ms)", **latest))
+    return (
+        events.distinct()
+        .groupBy(*PAIR)
+        .agg(*named(**EVENT_COUNTS, first_ms="min(event_ms)", last_ms="max(event_ms)", **latest))
+    )
 
 
 def implicit_feedback(activity: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how much, how recently and how deeply every visitor browses and buys."""
-    return features.describe_visitors(_log(spark, data_dir), features.category_tastes(_categorised_activity(spark, data_dir)))
+    return features.describe_visitors(
+        _log(spark, data_dir), features.category_tastes(_categorised_activity(spark, data_dir))
+    )
 
 
 def item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +104,9 @@ def offer_explanations(spark: SparkSession, data_dir: str, output_dir: str | Non
     return explained.select("visitor_id", "offer_rank", "item_id", "category_id", "confidence", "offer_type", "drivers")
 
 
-def offers_for_profiles(spark: SparkSession, data_dir: str, profiles: DataFrame, output_dir: str | None = None) -> DataFrame:
+def offers_for_profiles(
+    spark: SparkSession, data_dir: str, profiles: DataFrame, output_dir: str | None = None
+) -> DataFrame:
     """Recommend five items for each described visitor; ``recommend_for_profiles`` lists the columns."""
     run = Run(spark, data_dir, output_dir)
     shop = run.together(stages.visitors, stages.items, stages.tastes, stages.factors, stages.ranker, stages.bestsellers)
@@ -113,17 +117,23 @@ def bestseller_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     """Grade the policy of showing everyone the same five bestsellers; personal offers have to beat this."""
     log = _log(spark, data_dir)
     calendar = ShopCalendar.of(log)
-    items = popularity.bestsellers(log.where(calendar.days(HISTORY_DAYS - BESTSELLER_DAYS + 1, HISTORY_DAYS)), OFFER_COUNT)
+    items = popularity.bestsellers(
+        log.where(calendar.days(HISTORY_DAYS - BESTSELLER_DAYS + 1, HISTORY_DAYS)), OFFER_COUNT
+    )
     known = log.where(calendar.days(1, HISTORY_DAYS)).select("visitor_id").distinct()
     purchases = events.purchased_pairs(log.where(calendar.days(HISTORY_DAYS + 1, HISTORY_DAYS + OUTCOME_DAYS)))
-    return evaluation.mean_grades(evaluation.grade_lists(known.select("*", *named(top_items=popularity.item_list(items))), purchases))
+    return evaluation.mean_grades(
+        evaluation.grade_lists(known.select("*", *named(top_items=popularity.item_list(items))), purchases)
+    )
 
 
 def bestseller_offer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every visitor whether each current bestseller would be a repeat, a discovery or a step up."""
     log = _log(spark, data_dir)
     items, attributes = side_by_side(
-        spark, lambda: popularity.bestsellers(events.last_days(log, BESTSELLER_DAYS)), lambda: materialize(_catalog(spark, data_dir))
+        spark,
+        lambda: popularity.bestsellers(events.last_days(log, BESTSELLER_DAYS)),
+        lambda: materialize(_catalog(spark, data_dir)),
     )
     return badges.badge_common_offers(events.pair_activity(log), attributes, items)
 

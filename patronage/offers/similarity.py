@@ -27,9 +27,15 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
     """Up to ``count`` partners per item by falling similarity (at nine decimals), ties to the smaller id."""
     picks = materialize(events.where(f"NOT {IS_VIEW}").select(*PAIR).distinct())
     baskets = picks.groupBy("visitor_id").agg(*named(basket="count(*)")).where(f"basket > {large_basket}")
-    largest = [row.visitor_id for row in baskets.orderBy(F.desc("basket"), "visitor_id").limit(_SIGNATURE_BITS).collect()]
-    picks = picks.selectExpr("*", f"int(nullif(array_position(cast({literal(largest)} AS array<bigint>), visitor_id), 0)) AS bit")
-    items = picks.groupBy("item_id").agg(*named(audience="count(*)", signature="coalesce(bit_or(shiftleft(1L, bit)), 0L)"))
+    largest = [
+        row.visitor_id for row in baskets.orderBy(F.desc("basket"), "visitor_id").limit(_SIGNATURE_BITS).collect()
+    ]
+    picks = picks.selectExpr(
+        "*", f"int(nullif(array_position(cast({literal(largest)} AS array<bigint>), visitor_id), 0)) AS bit"
+    )
+    items = picks.groupBy("item_id").agg(
+        *named(audience="count(*)", signature="coalesce(bit_or(shiftleft(1L, bit)), 0L)")
+    )
     members = materialize(
         picks.join(items, "item_id")
         .join(baskets, "visitor_id", "left")
@@ -37,7 +43,9 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
     )
 
     alike = members.where("bit IS NOT NULL").selectExpr("*", "signature & (shiftleft(1L, bit) - 1) AS larger_baskets")
-    proposed = top_per_group(alike, ["visitor_id", "larger_baskets"], "audience, item_id", count + 1).select(*members.columns)
+    proposed = top_per_group(alike, ["visitor_id", "larger_baskets"], "audience, item_id", count + 1).select(
+        *members.columns
+    )
     partners = members.where("bit IS NULL").union(proposed).selectExpr(
         "visitor_id",
         "explode(sequence(0, parts - 1)) AS part",
@@ -59,5 +67,7 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
         )
         .selectExpr("*", "shared_visitors / sqrt(audiences) AS similarity")
     )
-    best = top_per_group(overlaps, ["item_id"], "floor(similarity * 1e9 + 0.5) DESC, similar_item_id", count, "similar_rank")
+    best = top_per_group(
+        overlaps, ["item_id"], "floor(similarity * 1e9 + 0.5) DESC, similar_item_id", count, "similar_rank"
+    )
     return best.select("item_id", "similar_rank", "similar_item_id", "shared_visitors", "similarity")

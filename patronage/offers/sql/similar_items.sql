@@ -8,6 +8,7 @@ WITH picks AS (
     FROM picks AS a JOIN picks AS b USING (visitor_id) WHERE a.item_id <> b.item_id GROUP BY a.item_id, b.item_id
 )
 SELECT item_id,
-       row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id)::INT AS similar_rank,
+       row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id)::INT
+           AS similar_rank,
        similar_item_id, shared_visitors, similarity
 FROM pairs QUALIFY similar_rank <= 5

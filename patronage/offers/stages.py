@@ -59,7 +59,9 @@ def known_items(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
 
 def category_paths(run: Run) -> DataFrame:
     """Every category's place in the tree."""
-    return run.table("offers/category_paths", lambda: catalog.rooted_paths(catalog.category_lineages(run.read("category_tree"))))
+    return run.table(
+        "offers/category_paths", lambda: catalog.rooted_paths(catalog.category_lineages(run.read("category_tree")))
+    )
 
 
 def activity(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
@@ -83,7 +85,9 @@ def tastes(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
 
 def visitors(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
     """The visitors' features."""
-    return run.table(f"offers/day_{day}/visitors", lambda: features.describe_visitors(_events(run, 1, day), tastes(run, day)))
+    return run.table(
+        f"offers/day_{day}/visitors", lambda: features.describe_visitors(_events(run, 1, day), tastes(run, day))
+    )
 
 
 def items(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
@@ -122,7 +126,9 @@ def ranker(run: Run) -> Ranker:
     """The purchase ranker."""
 
     def fit() -> Ranker:
-        earlier = run.together(_training_candidates, *(partial(stage, day=RANKER_DAY) for stage in (visitors, items, tastes)))
+        earlier = run.together(
+            _training_candidates, *(partial(stage, day=RANKER_DAY) for stage in (visitors, items, tastes))
+        )
         return Ranker.fit(describe_candidates(*earlier), _training_outcomes(run))
 
     return run.model("offers/ranker", Ranker, fit)
@@ -131,7 +137,9 @@ def ranker(run: Run) -> Ranker:
 def bestsellers(run: Run) -> list[int]:
     """The bestsellers of the last thirty days of history."""
     first_day = HISTORY_DAYS - popularity.BESTSELLER_DAYS + 1
-    return run.document("offers/bestsellers", lambda: {"items": popularity.bestsellers(_events(run, first_day, HISTORY_DAYS))})["items"]
+    return run.document(
+        "offers/bestsellers", lambda: {"items": popularity.bestsellers(_events(run, first_day, HISTORY_DAYS))}
+    )["items"]
 
 
 def described_candidates(run: Run) -> DataFrame:

@@ -11,9 +11,14 @@ from patronage.operators.ordering import with_rank
 
 
 def narrowest_intervals(
-    samples: DataFrame, by: Sequence[str], value: str, ids: Sequence[str], percent: int = 94, decimals: int | None = None
+    samples: DataFrame,
+    by: Sequence[str],
+    value: str,
+    ids: Sequence[str],
+    percent: int = 94,
+    decimals: int | None = None,
 ) -> DataFrame:
-    """Per group: its ``draws``, their ``mean``, and the closest two, ``low`` and ``high``, that span ``percent`` of them.
+    """Per group: ``draws``, their ``mean``, and the closest two (``low``, ``high``) that span ``percent`` of them.
 
     Of equally narrow intervals (at ``decimals``, if given) the lowest wins. ``ids`` identify a row
     within its group. The two ends of each candidate meet by their rank, so no task needs a whole group.
@@ -23,7 +28,9 @@ def narrowest_intervals(
     ranked = with_rank(samples.select(*by, value, *ids), [value, *ids], by, many_groups=True)
     span = f"(group_size * {percent} div 100)"
     is_low, is_high = f"rank <= group_size - {span}", f"rank > {span}"
-    ends = ranked.groupBy(*by, *named(candidate=f"CASE WHEN {is_low} THEN rank WHEN {is_high} THEN rank - {span} END")).agg(
+    ends = ranked.groupBy(
+        *by, *named(candidate=f"CASE WHEN {is_low} THEN rank WHEN {is_high} THEN rank - {span} END")
+    ).agg(
         *named(draws="count(*)", total=f"sum({value})", low=f"min({value})", high=f"max({value})")
     )
     width = "high - low" if decimals is None else f"round(high - low, {decimals})"

@@ -12,7 +12,9 @@ from patronage.operators.ordering import with_rank
 EVERYONE = "all"
 
 
-def paged_listings(frame: DataFrame, key: str, segment: str, details: Sequence[str] = (), page_size: int = 50) -> DataFrame:
+def paged_listings(
+    frame: DataFrame, key: str, segment: str, details: Sequence[str] = (), page_size: int = 50
+) -> DataFrame:
     """Place every key on a page of the listing 'all' and of its segment's listing, in key order."""
     entries = frame.selectExpr(f"explode(array({literal(EVERYONE)}, {segment})) AS listing", key, *details)
     return with_rank(entries, [key], ["listing"]).select(

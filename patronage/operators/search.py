@@ -17,7 +17,9 @@ def first_containing(fragments: DataFrame, texts: DataFrame, count: int = 50) ->
     asked for, and these are joined by equality. The work is linear in the number of texts.
     """
     wanted = materialize(fragments.select("fragment").dropna().distinct())
-    lengths, characters = wanted.selectExpr("collect_set(length(fragment))", "coalesce(sum(length(fragment)), 0)").first()
+    lengths, characters = wanted.selectExpr(
+        "collect_set(length(fragment))", "coalesce(sum(length(fragment)), 0)"
+    ).first()
     pieces = (
         spread(texts, "key")
         .selectExpr("key", "text", "length(text) AS size", f"explode(cast({literal(lengths)} AS array<int>)) AS length")

@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame
 from patronage.functions.calendar import month_number, month_start, whole_days
 from patronage.functions.sql import array_of, named
 
-# Two events of one date are less than a day apart. So among a customer's events only the first of
-# each date can follow a gap of whole days, and the window needs one row per date, not per event.
-GAP_BEFORE_DAY = whole_days("lag(latest) OVER (PARTITION BY customer_id ORDER BY day)", "earliest")
+
+def gap_before_day(first_event: str, last_event: str) -> str:
+    """Window over one row per customer and ``day``: whole days from the previous date's last event to this one's first.
+
+    Two events of one date are less than a day apart, so these are the only gaps that can exceed 0,
+    and no window over a customer's single events is needed.
+    """
+    return whole_days(f"lag({last_event}) OVER (PARTITION BY customer_id ORDER BY day)", first_event)
 
 
 def retention_by_cohort(purchases: DataFrame) -> DataFrame:
@@ -26,7 +31,8 @@ def retention_by_cohort(purchases: DataFrame) -> DataFrame:
     )
     # From here on the data is one entry per pair of calendar months.
     triangle = cohorts.selectExpr(
-        "collect_list(struct(cohort, active)) AS cohorts", "array_distinct(flatten(collect_list(map_keys(active)))) AS indices"
+        "collect_list(struct(cohort, active)) AS cohorts",
+        "array_distinct(flatten(collect_list(map_keys(active)))) AS indices",
     )
     cells = triangle.selectExpr("inline(cohorts)", "indices").selectExpr("*", "explode(indices) AS month_index")
     return cells.select(
@@ -46,7 +52,7 @@ def reactivation(purchases: DataFrame, pauses: Sequence[int] = (30, 60, 90)) ->
         *named(lines="count(*)", earliest="min(invoice_date)", latest="max(invoice_date)")
     )
     customers = (
-        days.selectExpr("customer_id", "lines", f"{GAP_BEFORE_DAY} AS gap")
+        days.selectExpr("customer_id", "lines", f"{gap_before_day('earliest', 'latest')} AS gap")
         .groupBy("customer_id")
         .agg(*named(gaps="sum(lines) - 1", **{f"over_{pause}": f"count_if(gap >= {pause})" for pause in pauses}))
     )

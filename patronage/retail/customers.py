@@ -109,6 +109,8 @@ def estimated_spend_cutoffs(purchases: DataFrame, percents: Sequence[int] = (10,
         *named(spend=to_cents(f"sum({millionths('quantity * price')})"))
     )
     shares = literal([percent / 100 for percent in percents])
-    years = spends.groupBy("purchase_year").agg(*named(customers="count(*)", cutoffs=f"percentile_approx(spend, {shares}, 10000)"))
+    years = spends.groupBy("purchase_year").agg(
+        *named(customers="count(*)", cutoffs=f"percentile_approx(spend, {shares}, 10000)")
+    )
     cutoffs = years.selectExpr("*", "posexplode(cutoffs) AS (place, cutoff)")
     return cutoffs.selectExpr("purchase_year", f"{literal(percents)}[place] AS pct", "customers", "cutoff")

@@ -94,7 +94,9 @@ def leading_countries(lines: DataFrame, count: int = 15) -> DataFrame:
 
 def time_distribution(lines: DataFrame) -> DataFrame:
     """Lines per hour and per weekday, and how many customers favour each."""
-    weekly_slots = lines.groupBy("customer_id", *named(hour="hour(invoice_date)", weekday="weekday(invoice_date)")).count()
+    weekly_slots = lines.groupBy(
+        "customer_id", *named(hour="hour(invoice_date)", weekday="weekday(invoice_date)")
+    ).count()
     slots = stack(weekly_slots, ["customer_id", "count"], "dimension", "slot", {"hour": "hour", "weekday": "weekday"})
     preference = "row_number() OVER (PARTITION BY customer_id, dimension ORDER BY lines DESC, slot) AS preference"
     totals = (
@@ -126,5 +128,7 @@ def estimated_reach(lines: DataFrame) -> DataFrame:
         )
     )
     periods = monthly.selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period_name")
-    estimates = {name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_SIZE}))" for name in ("customers", "products")}
+    estimates = {
+        name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_SIZE}))" for name in ("customers", "products")
+    }
     return periods.groupBy("country", "period_name").agg(*named(line_count="sum(lines)", **estimates))

@@ -65,7 +65,8 @@ def contact_curve(
     """Churners reached and net value when contacting the highest-scored 1% to 100% of cases."""
     ranked = with_rank(cases.select("case_id", "score", "outcome"), [F.desc("score"), "case_id"])
     contacted, reached = _total("s.churners + s.others", "s.step <= rate"), _total("s.churners", "s.step <= rate")
-    points = f"transform(sequence(1, 100), rate -> struct(rate AS rate_pct, {contacted} AS contacted, {reached} AS churners_reached))"
+    point = f"struct(rate AS rate_pct, {contacted} AS contacted, {reached} AS churners_reached)"
+    points = f"transform(sequence(1, 100), rate -> {point})"
     values = f"transform(points, point -> {reached_value} * point.churners_reached - {contact_cost} * point.contacted)"
     curve = (
         _steps(ranked, "(100 * rank + group_size - 1) div group_size")

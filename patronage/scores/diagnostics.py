@@ -86,10 +86,22 @@ def failure_profiles(cases: DataFrame) -> DataFrame:
     middles = (
         exact_percentiles(members, list(measures.values()), [50], ["case_group"])
         .groupBy("case_group")
-        .agg(*named(**{name: f"max(if(measure = '{column}', percentiles[0], NULL))" for name, column in measures.items()}))
+        .agg(
+            *named(
+                **{name: f"max(if(measure = '{column}', percentiles[0], NULL))" for name, column in measures.items()}
+            )
+        )
     )
     return profiles.join(middles, "case_group").select(
-        "case_group", "cases", "mean_score", "median_score", "std_score", "median_tenure", "median_charges", *traits, "tenure_counts"
+        "case_group",
+        "cases",
+        "mean_score",
+        "median_score",
+        "std_score",
+        "median_tenure",
+        "median_charges",
+        *traits,
+        "tenure_counts",
     )
 
 
@@ -99,5 +111,6 @@ def score_histogram(cases: DataFrame, bins: int = 20) -> DataFrame:
     counts = cases.groupBy(*named(churned="outcome", bin_no=f"{place} + 1")).agg(*named(cases="count(*)"))
     cells = [(outcome, number) for outcome in (0, 1) for number in range(1, bins + 1)]
     return for_every(counts, ["churned", "bin_no"], cells, ["cases"]).select(
-        "*", *named(score_up_to=f"bin_no / {bins}", class_share="try_divide(cases, sum(cases) OVER (PARTITION BY churned))")
+        "*",
+        *named(score_up_to=f"bin_no / {bins}", class_share="try_divide(cases, sum(cases) OVER (PARTITION BY churned))"),
     )

@@ -47,7 +47,9 @@ def score_isotonic_calibration(spark: SparkSession, data_dir: str, output_dir: s
     """Learn and save a monotone correction of the scores from known outcomes, and apply it to every case."""
     run = Run(spark, data_dir, output_dir)
     log = run.read("risk_log")
-    calibrator = run.model("scores/calibration", Calibrator, lambda: Calibrator.fit(decided_cases(log), "score", "outcome"))
+    calibrator = run.model(
+        "scores/calibration", Calibrator, lambda: Calibrator.fit(decided_cases(log), "score", "outcome")
+    )
     return calibrator.apply(scored_cases(log).drop("outcome"), "score", "calibrated")
 
 

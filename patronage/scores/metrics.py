@@ -14,11 +14,15 @@ from patronage.operators.ordering import with_running_totals
 from patronage.operators.quantiles import percentile_values
 from patronage.operators.reshaping import for_every, stack
 
-# Aggregates over the rows of a score curve, which has one row per distinct score, highest first.
+# Figures at one point of a score curve, which has one row per distinct score, highest first.
+_PRECISION = "(running_positives / (running_positives + running_negatives))"
+_GAP = "abs(try_divide(running_positives, total_positives) - try_divide(running_negatives, total_negatives))"
+
+# Aggregates over a whole curve.
 _POSITIVES, _NEGATIVES = "double(sum(positives))", "double(sum(negatives))"
 _CASES = "coalesce(sum(positives + negatives), 0)"
 _AUC = f"try_divide(sum(negatives * (running_positives - positives / 2)), {_POSITIVES} * {_NEGATIVES})"
-_KS = "max(abs(try_divide(running_positives, total_positives) - try_divide(running_negatives, total_negatives)))"
+_KS = f"max({_GAP})"
 
 
 def score_curve(cases: DataFrame, by: Sequence[str] = (), many_groups: bool = False) -> DataFrame:
@@ -43,7 +47,9 @@ def auc_by(cases: DataFrame, by: Sequence[str], many_groups: bool = False) -> Da
     )
 
 
-def compare_models(predictions: DataFrame, outcome: str, scores: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def compare_models(
+    predictions: DataFrame, outcome: str, scores: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
     """The AUC of several scores of the same rows, one row per ``model_name``."""
     cases = stack(predictions, [*by, f"{outcome} AS outcome"], "model_name", "score", scores)
     return auc_by(cases, ["model_name", *by])
@@ -68,7 +74,9 @@ def classification_metrics(cases: DataFrame, threshold: float = 0.5, top_percent
         )
     )
     tp, fp, fn, tn = (
-        f"coalesce(sum(if(score {side} {threshold}, {kind}, 0)), 0)" for side in (">=", "<") for kind in ("positives", "negatives")
+        f"coalesce(sum(if(score {side} {threshold}, {kind}, 0)), 0)"
+        for side in (">=", "<")
+        for kind in ("positives", "negatives")
     )
     found = f"if({_NEGATIVES} > 0, {_POSITIVES}, NULL)"
     capture = f"try_divide(sum(top_positives), {found})"
@@ -76,7 +84,7 @@ def classification_metrics(cases: DataFrame, threshold: float = 0.5, top_percent
         *named(
             cases=_CASES,
             auc=_AUC,
-            average_precision=f"try_divide(sum(positives * (running_positives / (running_positives + running_negatives))), {found})",
+            average_precision=f"try_divide(sum(positives * {_PRECISION}), {found})",
             brier=f"try_divide(sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)), {_CASES})",
             ks=_KS,
             tp=tp,
@@ -94,18 +102,19 @@ def classification_metrics(cases: DataFrame, threshold: float = 0.5, top_percent
 
 def class_separation(cases: DataFrame) -> DataFrame:
     """One row: the Kolmogorov-Smirnov gap between the classes, the score where it peaks, and its asymptotic p-value."""
-    gap = "abs(try_divide(running_positives, total_positives) - try_divide(running_negatives, total_negatives))"
     summary = score_curve(cases).agg(
         *named(
             churners="coalesce(sum(positives), 0)",
             retained="coalesce(sum(negatives), 0)",
             ks=_KS,
-            ks_score=f"if({_KS} IS NULL, NULL, max(struct(round({gap}, 12), score)).score)",
+            ks_score=f"if({_KS} IS NULL, NULL, max(struct(round({_GAP}, 12), score)).score)",
         )
     )
     strength = "pow(ks, 2) * try_divide(double(churners) * retained, churners + retained)"
     series = f"aggregate(sequence(1, 100), 0D, (total, k) -> total + 2 * pow(-1, k - 1) * exp(-2 * k * k * {strength}))"
-    return summary.selectExpr("*", f"CASE WHEN {strength} < 0.01 THEN 1D WHEN ks IS NOT NULL THEN least(1D, {series}) END AS p_value")
+    return summary.selectExpr(
+        "*", f"CASE WHEN {strength} < 0.01 THEN 1D WHEN ks IS NOT NULL THEN least(1D, {series}) END AS p_value"
+    )
 
 
 def roc_points(cases: DataFrame, step_percent: int = 10) -> DataFrame:
@@ -141,5 +150,9 @@ def calibration_bins(cases: DataFrame) -> DataFrame:
         return f"(sum(cases * {value}) OVER (PARTITION BY binning) / sum(cases) OVER (PARTITION BY binning))"
 
     return bins.select(
-        "*", *named(lift=f"try_divide(churn_rate, {weighted_mean('churn_rate')})", ece=weighted_mean("abs(mean_score - churn_rate)"))
+        "*",
+        *named(
+            lift=f"try_divide(churn_rate, {weighted_mean('churn_rate')})",
+            ece=weighted_mean("abs(mean_score - churn_rate)"),
+        ),
     )

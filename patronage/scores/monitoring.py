@@ -18,7 +18,9 @@ ALERT_LIMITS = {"mean_score": 0.03, "high_risk_share": 0.05, "brier": 0.02, "chu
 def first_month_baseline(log: DataFrame) -> Baseline:
     """The score distribution in the earliest calendar month that has scored cases."""
     (month_after,) = log.where("score BETWEEN 0 AND 1").selectExpr("last_day(min(scored_at)) + 1").first()
-    return measure_baselines(scored_cases(log.where(f"scored_at < timestamp({literal(month_after)})")), ["score"])["score"]
+    return measure_baselines(
+        scored_cases(log.where(f"scored_at < timestamp({literal(month_after)})")), ["score"]
+    )["score"]
 
 
 def stored_baseline(run: Run) -> Baseline:

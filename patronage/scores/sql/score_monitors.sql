@@ -18,5 +18,6 @@ WITH cases AS (
     SELECT 'churn_rate', date_trunc('month', scored_at)::DATE, avg(churned), avg(score), 0.05 FROM known GROUP BY 2
 )
 SELECT * EXCLUDE (allowed),
-       coalesce(round(if(monitor = 'brier', observed - expected, abs(observed - expected)), 9) > allowed, false) AS alert
+       coalesce(round(if(monitor = 'brier', observed - expected, abs(observed - expected)), 9) > allowed, false)
+           AS alert
 FROM figures

@@ -53,7 +53,11 @@ def funnel_by_segment(segments: DataFrame, sends: DataFrame) -> DataFrame:
     """The funnel of every mailed segment, and its priority: the customers it fails to reach."""
     sums = {count: f"sum({count})" for count in ("sent", "opens", "clicks", "purchases")}
     funnels = _customer_funnels(segments, sends).groupBy("rfm_segment").agg(*named(customers="count(*)", **sums))
-    return funnels.where("sent > 0").select("*", *funnel_rates()).selectExpr("*", "customers * (1 - open_rate) AS priority_score")
+    return (
+        funnels.where("sent > 0")
+        .select("*", *funnel_rates())
+        .selectExpr("*", "customers * (1 - open_rate) AS priority_score")
+    )
 
 
 def segment_summary(segments: DataFrame, sends: DataFrame, case: BusinessCase = BusinessCase()) -> DataFrame:
@@ -127,6 +131,9 @@ def look_up_customers(requests: DataFrame, segments: DataFrame, sends: DataFrame
         "not_found": "rfm_segment IS NULL",
         "insufficient_history": f"NOT {ENOUGH_HISTORY}",
     }
-    card = {name: f"if({ENOUGH_HISTORY}, {name}, NULL)" for name in ("rfm_segment", "recency_days", "frequency", "open_rate")}
+    card = {
+        name: f"if({ENOUGH_HISTORY}, {name}, NULL)"
+        for name in ("rfm_segment", "recency_days", "frequency", "open_rate")
+    }
     answers = requested_customers(requests).join(cards, "customer_id", "left")
     return answers.select("request_id", *named(status=first_match(problems, "ok")), "customer_id", *named(**card))

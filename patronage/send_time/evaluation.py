@@ -20,8 +20,12 @@ def slot_hits(
     test_events: DataFrame, profiles: DataFrame, segments: DataFrame, model: CalibratedClassifier, min_sends: int = 3
 ) -> DataFrame:
     """Whether each customer's best observed slot is among the three recommended to them."""
-    slots = slot_results(test_events, ["customer_id"]).selectExpr("*", "sum(sent) OVER (PARTITION BY customer_id) AS test_sends")
-    truths = first_per_group(slots.where(f"test_sends >= {min_sends}"), ["customer_id"], "opens / sent DESC, send_hour, send_dow")
+    slots = slot_results(test_events, ["customer_id"]).selectExpr(
+        "*", "sum(sent) OVER (PARTITION BY customer_id) AS test_sends"
+    )
+    truths = first_per_group(
+        slots.where(f"test_sends >= {min_sends}"), ["customer_id"], "opens / sent DESC, send_hour, send_dow"
+    )
     customers = (
         truths.selectExpr("customer_id", "test_sends", "send_dow AS truth_dow", "send_hour AS truth_hour")
         .join(profiles, "customer_id")

@@ -86,7 +86,9 @@ def send_time_hit_rate(spark: SparkSession, data_dir: str, output_dir: str | Non
     run = Run(spark, data_dir, output_dir)
     model, segments = run.together(stages.open_model, stages.segments)
     test_events = stages.training_events(run).where("split = 'test'")
-    hits = run.table("send_time/slot_hits", lambda: evaluation.slot_hits(test_events, stages.profiles(run), segments, model))
+    hits = run.table(
+        "send_time/slot_hits", lambda: evaluation.slot_hits(test_events, stages.profiles(run), segments, model)
+    )
     run.report("send_time/reports/hit_rates", lambda: evaluation.hit_rates(hits))
     return hits
 
@@ -138,7 +140,9 @@ def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None
     are kept, so a run after each month's end trains only the new one.
     """
     run = Run(spark, data_dir, output_dir, keep_history=True)
-    return versions.slot_changes(versions.monthly_best_slots(run, _purchases(spark, data_dir), _sends(spark, data_dir), months))
+    return versions.slot_changes(
+        versions.monthly_best_slots(run, _purchases(spark, data_dir), _sends(spark, data_dir), months)
+    )
 
 
 def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

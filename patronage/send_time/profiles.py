@@ -54,7 +54,9 @@ def purchase_rhythms(purchases: DataFrame) -> DataFrame:
         *named(lines="count(*)", amount=f"sum({millionths('quantity * price')})")
     )
     return (
-        visits.selectExpr("*", "weekday(day) AS weekday", "dense_rank() OVER (PARTITION BY customer_id ORDER BY day) AS day_no")
+        visits.selectExpr(
+            "*", "weekday(day) AS weekday", "dense_rank() OVER (PARTITION BY customer_id ORDER BY day) AS day_no"
+        )
         .groupBy("customer_id")
         .agg(
             *named(

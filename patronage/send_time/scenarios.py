@@ -36,12 +36,16 @@ def _typical(profiles: DataFrame, apart_from: Sequence[str], to_whole: Callable[
     return typical
 
 
-def answer_what_if(requests: DataFrame, profiles: DataFrame, model: CalibratedClassifier, explainer: Explainer) -> DataFrame:
+def answer_what_if(
+    requests: DataFrame, profiles: DataFrame, model: CalibratedClassifier, explainer: Explainer
+) -> DataFrame:
     """Heat map, best slots and the drivers of the very best slot for each described shopper."""
     typical = named(**_typical(profiles, list(_REQUESTED), round))
 
     def answer(valid: DataFrame) -> DataFrame:
-        shoppers = valid.select("request_id", *named(**{feature: field for feature, (field, _, _) in _REQUESTED.items()}))
+        shoppers = valid.select(
+            "request_id", *named(**{feature: field for feature, (field, _, _) in _REQUESTED.items()})
+        )
         heatmaps = weekly_heatmaps(shoppers.select("*", *typical), model, "request_id", list(_REQUESTED))
         explained = explainer.with_drivers(at_best_slot(heatmaps.select("*", *typical)))
         return explained.select("request_id", "heatmap", "top_slots", "drivers")
@@ -57,8 +61,12 @@ def sensitivity(
 ) -> DataFrame:
     """Best and mean open probability of a typical established customer, as recency and hour entropy vary."""
     typical = _typical(profiles.where(ENOUGH_HISTORY), ["recency_days", "purchase_hour_entropy"], int)
-    settings = literal_table(profiles.sparkSession, ["recency_days", "entropy_pct"], itertools.product(recencies, entropy_percents))
-    variants = settings.select("*", *named(**typical, purchase_hour_entropy="entropy_pct / 100")).where("frequency IS NOT NULL")
+    settings = literal_table(
+        profiles.sparkSession, ["recency_days", "entropy_pct"], itertools.product(recencies, entropy_percents)
+    )
+    variants = settings.select("*", *named(**typical, purchase_hour_entropy="entropy_pct / 100")).where(
+        "frequency IS NOT NULL"
+    )
     return (
         model.with_probability(slot_grid(variants))
         .groupBy(*settings.columns, *named(base_frequency="frequency", base_modal_hour="modal_purchase_hour"))

@@ -36,10 +36,14 @@ def invalid_sends(log: DataFrame) -> DataFrame:
 def rule_report(log: DataFrame) -> DataFrame:
     """Violations per rule among all rows, repeats included, and whether the open rate is plausible."""
     sends = log.groupBy(*log.columns).agg(*named(copies="count(*)"))
-    violations = {rule: f"if({broken}, copies, 0)" for rule, broken in SEND_RULES.items()} | {"unique_campaign": "copies - 1"}
+    violations = {rule: f"if({broken}, copies, 0)" for rule, broken in SEND_RULES.items()} | {
+        "unique_campaign": "copies - 1"
+    }
     open_rate = "try_divide(sum(if(opened = 1, copies, 0)), sum(if(opened IN (0, 1), copies, 0)))"
     plausible = "coalesce({} BETWEEN {} AND {}, false)".format(open_rate, *PLAUSIBLE_OPEN_RATES)
-    counts = [f"struct('{rule}' AS rule_name, coalesce(sum({rows}), 0) AS bad_rows)" for rule, rows in violations.items()]
+    counts = [
+        f"struct('{rule}' AS rule_name, coalesce(sum({rows}), 0) AS bad_rows)" for rule, rows in violations.items()
+    ]
     counts.append("struct('open_rate' AS rule_name, bigint(NULL) AS bad_rows)")
     rules = sends.select(*named(plausible=plausible, rules=array_of(counts))).selectExpr("plausible", "inline(rules)")
     return rules.selectExpr("rule_name", "bad_rows", "coalesce(bad_rows = 0, plausible) AS passed")
@@ -52,4 +56,8 @@ def funnel_counts() -> list[Column]:
 
 def funnel_rates() -> list[Column]:
     """Each funnel step's share of the step before; 0 where that step is empty."""
-    return named(open_rate=ratio("opens", "sent"), click_rate=ratio("clicks", "opens"), purchase_rate=ratio("purchases", "clicks"))
+    return named(
+        open_rate=ratio("opens", "sent"),
+        click_rate=ratio("clicks", "opens"),
+        purchase_rate=ratio("purchases", "clicks"),
+    )

@@ -30,7 +30,9 @@ def clean_lines(run: Run) -> DataFrame:
     side_by_side(
         run.spark,
         lambda: run.report("send_time/reports/dropped_lines", lambda: DOMESTIC.drop_report(raw, clean.count())),
-        lambda: run.extract("send_time/clean_lines_csv", lambda: clean.orderBy("customer_id", "invoice_date", "invoice", "stock_code")),
+        lambda: run.extract(
+            "send_time/clean_lines_csv", lambda: clean.orderBy("customer_id", "invoice_date", "invoice", "stock_code")
+        ),
     )
     return clean
 
@@ -51,7 +53,9 @@ def profiles(run: Run) -> DataFrame:
     """Every customer's habit profile."""
     return run.table(
         "send_time/profiles",
-        lambda: habit_profiles(run.stored_or("send_time/clean_lines", lambda: DOMESTIC.purchases(run.read("retail_lines")))),
+        lambda: habit_profiles(
+            run.stored_or("send_time/clean_lines", lambda: DOMESTIC.purchases(run.read("retail_lines")))
+        ),
         {"complete": any_null(PROFILE_FEATURES), **range_rules(purchase_hour_entropy=(0, 1))},
         lambda stored: require_columns(stored, ["customer_id", *PROFILE_FEATURES]),
     )
@@ -59,7 +63,9 @@ def profiles(run: Run) -> DataFrame:
 
 def segments(run: Run) -> DataFrame:
     """Every profiled customer's segment."""
-    return run.table("send_time/segments", lambda: segment_customers(profiles(run)), range_rules(r_score=(1, 4), f_score=(1, 4)))
+    return run.table(
+        "send_time/segments", lambda: segment_customers(profiles(run)), range_rules(r_score=(1, 4), f_score=(1, 4))
+    )
 
 
 def slot_grid(run: Run) -> DataFrame:
@@ -81,31 +87,42 @@ def training_events(run: Run) -> DataFrame:
         return slots.training_events(valid, profiles(run))
 
     rules = {"complete": any_null([*slots.MODEL_FEATURES, "opened"]), "binary_label": any_not_binary(["opened"])}
-    return run.table("send_time/training_events", build, rules, lambda events: require_columns(events, slots.EVENT_COLUMNS))
+    return run.table(
+        "send_time/training_events", build, rules, lambda events: require_columns(events, slots.EVENT_COLUMNS)
+    )
 
 
 def open_model(run: Run, reload: bool = False) -> CalibratedClassifier:
     """The calibrated open model."""
-    return run.model("send_time/model", CalibratedClassifier, lambda: model.fit_open_model(training_events(run)), reload)
+    return run.model(
+        "send_time/model", CalibratedClassifier, lambda: model.fit_open_model(training_events(run)), reload
+    )
 
 
 def background(run: Run) -> DataFrame:
     """The sample of training events against which scores are explained."""
     return run.table(
-        "send_time/background", lambda: random_rows(training_events(run).where("split = 'train'"), "campaign_id", BACKGROUND_ROWS)
+        "send_time/background",
+        lambda: random_rows(training_events(run).where("split = 'train'"), "campaign_id", BACKGROUND_ROWS),
     )
 
 
 def clock_baseline(run: Run) -> LogisticModel:
     """A logistic model that knows only the hour and weekday of a send."""
     train = training_events(run).where("split = 'train'")
-    return LogisticModel(**run.document("send_time/clock_baseline", lambda: asdict(fit_logistic(train, ["send_hour", "send_dow"], "opened"))))
+    return LogisticModel(
+        **run.document(
+            "send_time/clock_baseline", lambda: asdict(fit_logistic(train, ["send_hour", "send_dow"], "opened"))
+        )
+    )
 
 
 def validated_predictions(run: Run) -> DataFrame:
     """Scores of the validation and test sends, with the reports on the test sends."""
     events = training_events(run)
-    main, baseline, _ = side_by_side(run.spark, lambda: open_model(run), lambda: clock_baseline(run), lambda: background(run))
+    main, baseline, _ = side_by_side(
+        run.spark, lambda: open_model(run), lambda: clock_baseline(run), lambda: background(run)
+    )
 
     def build() -> DataFrame:
         scored = main.with_scores(events.where("split IN ('validation', 'test')"))
@@ -118,7 +135,9 @@ def validated_predictions(run: Run) -> DataFrame:
     rivals = {"random": seeded_uniform(SEED, "campaign_id"), "logistic": "baseline_score", "main": "probability"}
     side_by_side(
         run.spark,
-        lambda: run.report("send_time/reports/model_comparison", lambda: metrics.compare_models(test, "opened", rivals)),
+        lambda: run.report(
+            "send_time/reports/model_comparison", lambda: metrics.compare_models(test, "opened", rivals)
+        ),
         lambda: run.report("send_time/reports/test_metrics", lambda: metrics.classification_metrics(cases)),
         lambda: run.report("send_time/reports/roc_points", lambda: metrics.roc_points(cases)),
     )

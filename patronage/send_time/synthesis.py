@@ -30,7 +30,9 @@ CAMPAIGN = Period(datetime.date(2009, 12, 1), datetime.date(2011, 12, 31))
 MIN_LINES, SENDS_PER_MONTH, HOUR_SPREAD, BEST_OPEN_RATE, OPEN_NOISE = 5, 2, 3, 0.25, 0.05
 
 # Cumulative chances: of the number of sends in a month (Poisson), and of the send hour given each favourite hour.
-_MONTHLY_SENDS = list(itertools.accumulate(math.exp(-SENDS_PER_MONTH) * SENDS_PER_MONTH**n / math.factorial(n) for n in range(20)))
+_MONTHLY_SENDS = list(
+    itertools.accumulate(math.exp(-SENDS_PER_MONTH) * SENDS_PER_MONTH**n / math.factorial(n) for n in range(20))
+)
 _SEND_HOURS = [
     [(bell.cdf(hour + 0.5) - bell.cdf(0)) / (bell.cdf(23) - bell.cdf(0)) for hour in range(23)]
     for bell in (NormalDist(favourite, HOUR_SPREAD) for favourite in range(24))
@@ -47,7 +49,8 @@ def synthesise_sends(rhythms: DataFrame, campaign: Period = CAMPAIGN, seed: int
         return f"size(filter({cumulative}, level -> level <= {drawn}))"
 
     months = f"{month_number('last_day')} - {month_number('last_day - tenure_days')} + 1"
-    weekdays = "transform(sequence(1, 7), days -> aggregate(slice(by_weekday, 1, days), 0L, (sum, n) -> sum + n) / lines)"
+    lines_so_far = "aggregate(slice(by_weekday, 1, days), 0L, (total, n) -> total + n)"
+    weekdays = f"transform(sequence(1, 7), days -> {lines_so_far} / lines)"
     first_day, span = literal(campaign.first_day), (campaign.last_day - campaign.first_day).days
     lead = f"pmod(send_dow - weekday({first_day}), 7)"
     day = f"{first_day} + int({lead} + 7 * floor({chance('week')} * (({span} - {lead}) div 7 + 1)))"
@@ -58,10 +61,18 @@ def synthesise_sends(rhythms: DataFrame, campaign: Period = CAMPAIGN, seed: int
         .select("customer_id", *named(favourite_hour=position_of_max("by_hour"), weekdays=weekdays, months=months))
         .selectExpr("*", "explode(sequence(1, months)) AS month")
         .select("*", *named(volume=chance("volume", "customer_id, month")))
-        .selectExpr("*", f"posexplode(array_repeat('email', {outcome(literal(_MONTHLY_SENDS), 'volume')})) AS (place, channel)")
+        .selectExpr(
+            "*", f"posexplode(array_repeat('email', {outcome(literal(_MONTHLY_SENDS), 'volume')})) AS (place, channel)"
+        )
         .selectExpr("*", "concat_ws('_', 'camp', customer_id, month, place) AS campaign_id")
         .select("*", *named(hour_lot=chance("hour"), day_lot=chance("weekday")))
-        .select("*", *named(send_hour=outcome(f"{literal(_SEND_HOURS)}[favourite_hour]", "hour_lot"), send_dow=outcome("weekdays", "day_lot")))
+        .select(
+            "*",
+            *named(
+                send_hour=outcome(f"{literal(_SEND_HOURS)}[favourite_hour]", "hour_lot"),
+                send_dow=outcome("weekdays", "day_lot"),
+            ),
+        )
         .select(
             "*",
             *named(
@@ -72,4 +83,6 @@ def synthesise_sends(rhythms: DataFrame, campaign: Period = CAMPAIGN, seed: int
             ),
         )
     )
-    return sends.selectExpr(*(f"cast({column} AS {kind}) AS {column}" for column, kind in TABLES["campaign_sends"].items()))
+    return sends.selectExpr(
+        *(f"cast({column} AS {kind}) AS {column}" for column, kind in TABLES["campaign_sends"].items())
+    )

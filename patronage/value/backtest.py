@@ -46,7 +46,9 @@ def forecast_errors(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def decile_lift(customers: DataFrame, ranked_by: Sequence[str] = ("past", "future")) -> DataFrame:
     """Future revenue, lift and error spread in ten equal-count groups of each ranking."""
-    values = stack(customers, ["customer_id", "past", "future"], "ranked_by", "value", {column: column for column in ranked_by})
+    values = stack(
+        customers, ["customer_id", "past", "future"], "ranked_by", "value", {column: column for column in ranked_by}
+    )
     members = with_rank(values, ["value", "customer_id"], ["ranked_by"]).select(
         "ranked_by", "past", "future", *named(decile=equal_count_bin("rank", "group_size", 10))
     )
@@ -62,12 +64,19 @@ def decile_lift(customers: DataFrame, ranked_by: Sequence[str] = ("past", "futur
     )
     lift = ratio("10 * total_future", "sum(total_future) OVER (PARTITION BY ranked_by)")
     return figures.join(exact_percentiles(members, ["future"], [50], keys), keys).selectExpr(
-        *keys, "customers", "mean_past", "mean_future", "percentiles[0] AS median_future", "total_future", f"{lift} AS lift", "error_std"
+        *keys,
+        "customers",
+        "mean_past",
+        "mean_future",
+        "percentiles[0] AS median_future",
+        "total_future",
+        f"{lift} AS lift",
+        "error_std",
     )
 
 
 def segment_portfolio(customers: DataFrame, top: int = 20) -> DataFrame:
-    """All five value segments by ``past``, with their share of it and their top customers. The input should be stored."""
+    """All five value segments by ``past``, with their shares and top customers. The input should be stored."""
     members = customers.select("*", *named(segment=value_segment("past", segment_cutoffs(customers, "past"))))
     figures = {
         "customers": "count(*)",
@@ -76,13 +85,19 @@ def segment_portfolio(customers: DataFrame, top: int = 20) -> DataFrame:
         "value_share": ratio("sum(past)", "max(all_past)"),
         "mean_recency_days": "avg(recency_days)",
     }
-    sizes = members.withColumn("all_past", customers.selectExpr("sum(past)").scalar()).groupBy("segment").agg(*named(**figures))
+    sizes = (
+        members.withColumn("all_past", customers.selectExpr("sum(past)").scalar())
+        .groupBy("segment")
+        .agg(*named(**figures))
+    )
     leaders = (
         top_per_group(members, ["segment"], "past DESC, customer_id", top)
         .groupBy("segment")
         .agg(*named(top_customers=ordered_list("customer_id", "rank")))
     )
-    summary = for_every(sizes.join(leaders, "segment"), ["segment"], [(name,) for name in SEGMENT_ACTIONS], list(figures))
+    summary = for_every(
+        sizes.join(leaders, "segment"), ["segment"], [(name,) for name in SEGMENT_ACTIONS], list(figures)
+    )
     return summary.selectExpr("segment", *figures, "coalesce(top_customers, array()) AS top_customers")
 
 
@@ -94,22 +109,33 @@ def value_by_scores(customers: DataFrame, scores: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(*named(customers="count(*)", mean_clv="avg(future)", zero_share="avg(int(future = 0))"))
     )
-    return for_every(cells, keys, [(recency, frequency) for recency in range(1, 6) for frequency in range(1, 6)], ["customers"])
+    return for_every(
+        cells, keys, [(recency, frequency) for recency in range(1, 6) for frequency in range(1, 6)], ["customers"]
+    )
 
 
 def value_by_orders(customers: DataFrame) -> DataFrame:
     """The spread of future revenue per number of past invoices, the top 5% pooled. The input should be stored."""
     (cap,) = percentile_values(customers, ["frequency"], [95])["frequency"]
-    members = customers.select("future", *named(order_group=f"least(frequency, bigint({literal(cap)}))", log_future="log1p(future)"))
+    members = customers.select(
+        "future", *named(order_group=f"least(frequency, bigint({literal(cap)}))", log_future="log1p(future)")
+    )
     figures = members.groupBy("order_group").agg(*named(**_FUTURE_FIGURES))
     quartiles = exact_percentiles(members, ["log_future"], [25, 50, 75], ["order_group"], many_groups=True)
-    boxes = quartiles.select("order_group", *named(log_q1="percentiles[0]", log_median="percentiles[1]", log_q3="percentiles[2]"))
+    boxes = quartiles.select(
+        "order_group", *named(log_q1="percentiles[0]", log_median="percentiles[1]", log_q3="percentiles[2]")
+    )
     return figures.join(boxes, "order_group")
 
 
 def label_shape(customers: DataFrame) -> DataFrame:
     """Zeros, centre and tail of future revenue among cold-start customers, repeat customers and all."""
-    members = customers.selectExpr("future", "explode(array('all', if(frequency < 2, 'cold_start', 'repeat'))) AS customer_group")
+    members = customers.selectExpr(
+        "future", "explode(array('all', if(frequency < 2, 'cold_start', 'repeat'))) AS customer_group"
+    )
     figures = members.groupBy("customer_group").agg(*named(**_FUTURE_FIGURES))
     levels = exact_percentiles(members, ["future"], [50, 99], ["customer_group"])
-    return figures.join(levels.select("customer_group", *named(median_future="percentiles[0]", p99_future="percentiles[1]")), "customer_group")
+    return figures.join(
+        levels.select("customer_group", *named(median_future="percentiles[0]", p99_future="percentiles[1]")),
+        "customer_group",
+    )

@@ -10,7 +10,7 @@ from patronage.functions.statistics import equal_count_bin
 from patronage.operators.ordering import with_rank
 from patronage.operators.reshaping import stack
 from patronage.retail.cleaning import HOME_COUNTRY, PAID
-from patronage.retail.cohorts import GAP_BEFORE_DAY
+from patronage.retail.cohorts import gap_before_day
 from patronage.retail.periods import OBSERVATION, PREDICTION, Period, period_name
 
 DAYS_PER_MONTH = 30.44
@@ -56,7 +56,9 @@ def purchases_until(lines: DataFrame, period: Period, *extra_columns: str) -> Da
     return PAID.purchases(lines.where(period.not_over), *extra_columns)
 
 
-def customer_spend(purchases: DataFrame, observation: Period = OBSERVATION, prediction: Period = PREDICTION) -> DataFrame:
+def customer_spend(
+    purchases: DataFrame, observation: Period = OBSERVATION, prediction: Period = PREDICTION
+) -> DataFrame:
     """Each observed customer's recency, invoices (``frequency``) and spend in the ``past`` and ``future`` period."""
     relevant = purchases.where(f"{observation.holds} OR {prediction.holds}")
     invoices = relevant.groupBy("customer_id", *named(observed_invoice=f"if({observation.holds}, invoice, NULL)")).agg(
@@ -75,7 +77,9 @@ def customer_spend(purchases: DataFrame, observation: Period = OBSERVATION, pred
 
 def value_labels(spend: DataFrame) -> DataFrame:
     """The revenue to predict, and a cold-start flag for customers with a single invoice."""
-    return spend.select("customer_id", *named(n_obs_purchases="frequency", clv_12m="future", is_cold_start=flag("frequency < 2")))
+    return spend.select(
+        "customer_id", *named(n_obs_purchases="frequency", clv_12m="future", is_cold_start=flag("frequency < 2"))
+    )
 
 
 def order_patterns(purchases: DataFrame, observation: Period = OBSERVATION) -> DataFrame:
@@ -99,10 +103,18 @@ def order_patterns(purchases: DataFrame, observation: Period = OBSERVATION) -> D
         .groupBy("customer_id", "invoice")
         .agg(*named(**line_counts, earliest="min(invoice_date)", latest="max(invoice_date)"))
         .groupBy("customer_id", *named(day="date(earliest)"))
-        .agg(*named(**sums, invoices="count(*)", largest="max(amount)"))
-        .selectExpr("*", f"{GAP_BEFORE_DAY} AS gap")
+        .agg(*named(**sums, invoices="count(*)", largest="max(amount)", last_placed="max(earliest)"))
+        .selectExpr("*", f"{gap_before_day('earliest', 'last_placed')} AS gap")
         .groupBy("customer_id")
-        .agg(*named(**sums, frequency="sum(invoices)", largest="max(largest)", gaps="sum(gap)", squared_gaps="sum(gap * gap)"))
+        .agg(
+            *named(
+                **sums,
+                frequency="sum(invoices)",
+                largest="max(largest)",
+                gaps="sum(gap)",
+                squared_gaps="sum(gap * gap)",
+            )
+        )
         .selectExpr("*", "datediff(latest, earliest) AS tenure_days")
     )
     gap_variance = ratio("squared_gaps * (frequency - 1) - gaps * gaps", "(frequency - 1D) * (frequency - 2)")
@@ -132,15 +144,23 @@ def order_patterns(purchases: DataFrame, observation: Period = OBSERVATION) -> D
 
 def behaviour_features(purchases: DataFrame, observation: Period = OBSERVATION) -> DataFrame:
     """The eighteen spending, cadence and calendar features of every observed customer."""
-    ranges = purchases.where(observation.holds).groupBy("customer_id").agg(*named(unique_products="count(DISTINCT stock_code)"))
+    ranges = (
+        purchases.where(observation.holds)
+        .groupBy("customer_id")
+        .agg(*named(unique_products="count(DISTINCT stock_code)"))
+    )
     return order_patterns(purchases, observation).join(ranges, "customer_id").select("customer_id", *BEHAVIOUR_FEATURES)
 
 
 def rfm_scores(customers: DataFrame, spend: str) -> DataFrame:
     """Quintile scores of ``recency_days``, ``frequency`` and the ``spend`` column; 5 is best, ties go by id."""
     measures = {"recency": "double(recency_days)", "frequency": "double(frequency)", "monetary": f"round({spend}, 2)"}
-    ranked = with_rank(stack(customers, ["customer_id"], "measure", "value", measures), ["value", "customer_id"], ["measure"])
+    ranked = with_rank(
+        stack(customers, ["customer_id"], "measure", "value", measures), ["value", "customer_id"], ["measure"]
+    )
     quintile = equal_count_bin("rank", "group_size", 5)
-    scores = ranked.selectExpr("customer_id", "measure", f"if(measure = 'recency', 6 - {quintile}, {quintile}) AS score")
+    scores = ranked.selectExpr(
+        "customer_id", "measure", f"if(measure = 'recency', 6 - {quintile}, {quintile}) AS score"
+    )
     single = {f"rfm_{measure}_score": f"max(if(measure = '{measure}', score, NULL))" for measure in measures}
     return scores.groupBy("customer_id").agg(*named(**single, rfm_combined_score="int(sum(score))"))

@@ -116,7 +116,11 @@ def clv_portfolio_figures(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def clv_directory_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, listing: str | None = None, page_no: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    listing: str | None = None,
+    page_no: int | None = None,
 ) -> DataFrame:
     """Lay out the valued customers on pages of fifty, overall and per value segment."""
     wanted = page_filter(model.SEGMENT_ACTIONS, listing, page_no)
@@ -128,7 +132,9 @@ def risk_adjusted_value(spark: SparkSession, data_dir: str, output_dir: str | No
     """Split each repeat customer's predicted value into a safe part and a part at risk of lapsing."""
     run = Run(spark, data_dir, output_dir)
     value_model, lapse_model = run.together(stages.value_model, stages.lapse_model)
-    scored = lapse_model.with_probability(model.with_predicted_value(stages.split_table(run), value_model), "lapse_risk")
+    scored = lapse_model.with_probability(
+        model.with_predicted_value(stages.split_table(run), value_model), "lapse_risk"
+    )
     return scored.select(
         "customer_id",
         *named(lapsed=model.LAPSED),

@@ -29,7 +29,9 @@ def headline_figures(scored: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def value_cards(requests: DataFrame, scored: DataFrame, features: DataFrame, backtested: DataFrame, explainer: Explainer) -> DataFrame:
+def value_cards(
+    requests: DataFrame, scored: DataFrame, features: DataFrame, backtested: DataFrame, explainer: Explainer
+) -> DataFrame:
     """For each typed id, the customer's value with its range, segment, percentile and drivers.
 
     The range is one standard deviation of the errors on the ``backtested`` customers of the same

@@ -150,6 +150,8 @@ class SpendModel:
 
 def probabilistic_value(training: DataFrame, histories: DataFrame, into: str) -> DataFrame:
     """Fit both models on ``training``; add their forecasts to ``histories``, and their product as ``into``."""
-    purchases, spend = side_by_side(training.sparkSession, lambda: PurchaseModel.fit(training), lambda: SpendModel.fit(training))
+    purchases, spend = side_by_side(
+        training.sparkSession, lambda: PurchaseModel.fit(training), lambda: SpendModel.fit(training)
+    )
     forecasts = spend.forecast(purchases.forecast(histories))
     return forecasts.selectExpr("*", f"greatest(0D, expected_order * expected_purchases) AS {into}")

@@ -29,10 +29,14 @@ def clean_lines(run: Run) -> DataFrame:
 
     def check(clean: DataFrame) -> None:
         days = clean.where("period_name <> 'outside'").groupBy(*named(day="date(invoice_date)"))
-        shared = days.agg(*named(shared="min(int(period_name = 'observation')) < max(int(period_name = 'observation'))"))
+        shared = days.agg(
+            *named(shared="min(int(period_name = 'observation')) < max(int(period_name = 'observation'))")
+        )
         require_empty(shared.where("shared"), "a date lies in both periods")
 
-    clean = run.table("value/clean_lines", lambda: features.clean_lines(raw), {**PAID.rules, "revenue": "line_total <= 0"}, check)
+    clean = run.table(
+        "value/clean_lines", lambda: features.clean_lines(raw), {**PAID.rules, "revenue": "line_total <= 0"}, check
+    )
     side_by_side(
         run.spark,
         lambda: run.table("value/observation_lines", lambda: clean.where("period_name = 'observation'")),
@@ -42,7 +46,9 @@ def clean_lines(run: Run) -> DataFrame:
 
 
 def _purchases(run: Run, until: Period, *extra_columns: str) -> DataFrame:
-    return run.stored_or("value/clean_lines", lambda: features.purchases_until(run.read("retail_lines"), until, *extra_columns))
+    return run.stored_or(
+        "value/clean_lines", lambda: features.purchases_until(run.read("retail_lines"), until, *extra_columns)
+    )
 
 
 def labels(run: Run) -> DataFrame:
@@ -63,7 +69,9 @@ def feature_table(run: Run) -> DataFrame:
         return behaviour.join(features.rfm_scores(behaviour, "monetary_total"), "customer_id")
 
     rules = {"complete": any_null(VALUE_FEATURES), **range_rules(**BEHAVIOUR_FEATURES, **SCORE_FEATURES)}
-    return run.table("value/features", build, rules, lambda stored: require_columns(stored, ["customer_id", *VALUE_FEATURES]))
+    return run.table(
+        "value/features", build, rules, lambda stored: require_columns(stored, ["customer_id", *VALUE_FEATURES])
+    )
 
 
 def repeat_customers(run: Run) -> DataFrame:
@@ -129,7 +137,9 @@ def validated_predictions(run: Run) -> DataFrame:
 
     def build() -> DataFrame:
         trees, facts, customers = run.together(value_model, metadata, _with_probabilistic_baseline)
-        scored = model.with_predicted_value(customers, trees).select("*", *named(mean_baseline=literal(facts["train_mean"])))
+        scored = model.with_predicted_value(customers, trees).select(
+            "*", *named(mean_baseline=literal(facts["train_mean"]))
+        )
         return scored.select("customer_id", "clv_12m", "split", *PREDICTORS)
 
     predictions = run.table("value/predictions", build, {"complete": any_null(PREDICTORS)})
@@ -144,7 +154,9 @@ def validated_predictions(run: Run) -> DataFrame:
         return table.withColumnsRenamed({"mean_past": "mean_predicted", "error_std": "prediction_range"})
 
     side_by_side(
-        run.spark, lambda: run.report("value/reports/test_errors", errors), lambda: run.report("value/reports/test_deciles", deciles)
+        run.spark,
+        lambda: run.report("value/reports/test_errors", errors),
+        lambda: run.report("value/reports/test_deciles", deciles),
     )
     return predictions
 
@@ -161,7 +173,9 @@ def portfolio_values(run: Run) -> DataFrame:
 
 def cutoffs(run: Run) -> list[float]:
     """Where the value segments of the portfolio begin."""
-    stored = run.document("value/segment_cutoffs", lambda: {"cutoffs": model.segment_cutoffs(portfolio_values(run), "predicted_clv")})
+    stored = run.document(
+        "value/segment_cutoffs", lambda: {"cutoffs": model.segment_cutoffs(portfolio_values(run), "predicted_clv")}
+    )
     return stored["cutoffs"]
 
 
