@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from patronage.plans.catalog import batch_jobs
 from patronage.session import build_session
+from patronage.sources.versions import Versions
 
 
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
@@ -36,7 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         keeps_stages = "output_dir" in inspect.signature(jobs[name]).parameters
         result = jobs[name](spark, options.data, **({"output_dir": options.output} if keeps_stages else {}))
         if options.output:
-            result.write.parquet(f"{options.output}/results/{name}", "overwrite")
+            results = Versions(spark, f"{options.output}/results/{name}")
+            version = results.reserve()
+            result.write.parquet(results.folder(version))
+            results.publish(version)
+            print(f"{name}: {results.current}")
         else:
             result.show()
 

@@ -36,11 +36,11 @@ TENURE_STAGES = {
     "Loyal": "tenure BETWEEN 37 AND 72",
 }
 
-# The contract of a raw and of an encoded account; anything but a fixed term counts as monthly.
+# The contract of a raw account; anything but a fixed term counts as monthly.
 CONTRACT_TERM = "if(contract IN ('One year', 'Two year'), contract, 'Month-to-month')"
-ENCODED_CONTRACT_TERM = first_match(
-    {"One year": "contract_one_year = 1", "Two year": "contract_two_year = 1"}, "Month-to-month"
-)
+
+# The level that is shown for an encoded account in which no flag of the column is set.
+_DEFAULT_LEVELS = {"internet_service": "No", "contract": "Month-to-month", "payment_method": "Mailed check"}
 
 # An account that has not been billed yet has no total, which means zero.
 _TOTAL_CHARGES = f"""CASE
@@ -59,6 +59,11 @@ def is_yes(column: str) -> str:
     return flag(f"{column} = 'Yes'")
 
 
+def decoded(column: str) -> str:
+    """A categorical column's level, back from its flags."""
+    return first_match({level: f"{name} = 1" for name, level in LEVELS[column].items()}, _DEFAULT_LEVELS[column])
+
+
 def _yes_flags(*columns: str) -> dict[str, str]:
     return {column: is_yes(column) for column in columns}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from patronage.churn.accounts import LEVELS, decoded
 from patronage.churn.lookup import answer_found
 from patronage.functions.sql import first_match, lookup, named
 from patronage.models.calibration import CalibratedClassifier
@@ -50,12 +51,18 @@ def readable_importance(contributions: DataFrame) -> DataFrame:
 def risk_cards(
     requests: DataFrame, features: DataFrame, model: CalibratedClassifier, explainer: Explainer
 ) -> DataFrame:
-    """For each typed id, the account's churn probability, tier, action and the drivers of its score."""
+    """For each typed id, the account's profile, churn probability, tier, action and the drivers of its score."""
 
     def card(accounts: DataFrame) -> DataFrame:
         scored = explainer.with_drivers(model.with_probability(accounts, "churn_probability"))
         tier = risk_tier("churn_probability")
         advice = named(risk_tier=tier, recommended_action=lookup(tier, TIER_ACTIONS))
-        return scored.select("request_id", "status", "subscriber_id", "churn_probability", *advice, "drivers")
+        profile = [
+            "subscriber_id",
+            "tenure",
+            "monthly_charges",
+            *named(**{column: decoded(column) for column in LEVELS}),
+        ]
+        return scored.select("request_id", "status", *profile, "churn_probability", *advice, "drivers")
 
     return answer_found(requests, features, card)

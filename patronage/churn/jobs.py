@@ -178,4 +178,4 @@ def subscriber_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_retrain_on_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a challenger on every drifted extract, and let it serve only if it beats the current model."""
-    return retraining.retrain_on_drift(Run(spark, data_dir, output_dir, keep_history=True))
+    return retraining.retrain_on_drift(Run(spark, data_dir, output_dir, reuse="always"))

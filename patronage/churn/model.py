@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from patronage.churn.accounts import CHURN_FEATURES, ENCODED_CONTRACT_TERM
+from patronage.churn.accounts import CHURN_FEATURES, decoded
 from patronage.functions.sql import first_match, lookup, named
 from patronage.models.boosting import BoostedTrees, Boosting
 from patronage.models.calibration import CalibratedClassifier, Calibrator
@@ -63,7 +63,7 @@ def score_accounts(features: DataFrame, model: CalibratedClassifier) -> DataFram
         "subscriber_id",
         "tenure",
         "monthly_charges",
-        *named(contract=ENCODED_CONTRACT_TERM),
+        *named(contract=decoded("contract")),
         "churn_probability",
         *named(risk_tier=risk_tier("churn_probability")),
     )

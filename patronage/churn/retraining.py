@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -80,11 +81,16 @@ def _drift_triggers(run: Run) -> dict[str, bool]:
 
 
 def retrain_on_drift(run: Run) -> DataFrame:
-    """Decide refresh by refresh which model serves, rescore each refresh, and return the stored decisions."""
+    """Decide refresh by refresh which model serves, rescore each refresh, and return the decisions.
+
+    Each stored decision holds the metrics of its contest and names the model that serves from then
+    on: ``serving_since`` is the refresh it was learned from, or null for the original.
+    """
     triggers, _ = run.together(_drift_triggers, stages.metadata)
     decisions = [{"serving_version": 1, "serving_since": None}]
     for date, retrain in triggers.items():
         decisions.append(run.document(f"churn/decisions/{date}", partial(_decide, run, date, retrain, decisions[-1])))
     run.together(*(partial(_rescore, decision=decision) for decision in decisions[1:]))
-    paths = [run.path(f"churn/decisions/{date}.json") for date in triggers]
-    return run.spark.read.json(paths, DECISION_SCHEMA, multiLine=True).orderBy("refresh_date")
+    return run.spark.range(1).selectExpr(
+        f"inline(from_json({literal(json.dumps(decisions[1:]))}, 'array<struct<{DECISION_SCHEMA}>>'))"
+    )

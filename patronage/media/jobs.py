@@ -76,7 +76,8 @@ def media_prior_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_results_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a model's results as JSON for planning tools; return the per-channel parameters they simulate with."""
-    return stages.export_results(Run(spark, data_dir, output_dir), _weeks(spark, data_dir), _draws(spark, data_dir))
+    run = Run(spark, data_dir, output_dir, reuse="never")
+    return stages.export_results(run, _weeks(spark, data_dir), _draws(spark, data_dir))
 
 
 def media_adstock_saturation(spark: SparkSession, data_dir: str) -> DataFrame:

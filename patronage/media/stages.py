@@ -57,8 +57,8 @@ def export_results(run: Run, weeks: DataFrame, draws: DataFrame, folder: str = "
     """Write the six result files for a set of draws, and return the planning parameters as read back."""
 
     def parameters_and_curves() -> DataFrame:
-        run.report(f"{folder}/parameters", lambda: attribution.planning_parameters(weeks, draws))
-        stored = run.spark.read.json(run.path(f"{folder}/parameters"), PARAMETER_SCHEMA, mode="FAILFAST")
+        written = run.report(f"{folder}/parameters", lambda: attribution.planning_parameters(weeks, draws))
+        stored = run.spark.read.json(written, PARAMETER_SCHEMA, mode="FAILFAST")
         run.report(f"{folder}/response_curves", lambda: _nested_curves(planning.response_curves(stored)))
         return stored
 

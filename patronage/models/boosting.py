@@ -127,7 +127,7 @@ class BoostedTrees:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ensemble and its feature list."""
-        self.ensemble.write().overwrite().save(f"{path}/trees")
+        self.ensemble.save(f"{path}/trees")
         files.write_json(spark, f"{path}/features.json", {"classifier": self.is_classifier, "features": self.features})
 
     @classmethod

@@ -36,7 +36,7 @@ class Calibrator:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the fitted curve."""
-        self.curve.write().session(spark).overwrite().save(f"{path}/calibrator")
+        self.curve.write().session(spark).save(f"{path}/calibrator")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Calibrator:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import TypeVar
+from typing import Literal, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -14,43 +14,54 @@ from patronage.operators.rules import require_no_violations, violation_counters
 from patronage.plans.execution import scratch_folder, side_by_side
 from patronage.sources import files
 from patronage.sources.tables import CSV_WRITE_OPTIONS, read_table
+from patronage.sources.versions import Versions
 
 Model = TypeVar("Model")
 
 
 class Run:
-    """The stages of a job, stored under one output folder.
+    """The stages of a job, each published by version under one output folder.
 
-    A stage counts as finished once it is written and its checks have passed. A later run on the
-    same input and output folders takes finished stages as they are. That is how a job resumes after
-    a stop, and how jobs share a trained model. If the input files have changed, stages are rebuilt,
-    unless the job adds to a record over time and sets ``keep_history``. Without ``output_dir``, the
-    stages go to a new folder inside ``spark.checkpoint.dir``.
+    A stage is finished once it is written and its checks have passed. A later run with the same
+    output folder takes finished stages as they are. That is how a job resumes after a stop, and how
+    jobs share a trained model. ``reuse`` says when: while the input files are the same, 'always'
+    for jobs that add to a record over time, or 'never'. Without ``output_dir``, the stages go to a
+    new folder inside ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_history: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        reuse: Literal["same_input", "always", "never"] = "same_input",
+    ):
         self.spark, self.data_dir = spark, data_dir
         self.output_dir = output_dir or scratch_folder(spark)
-        self._input = files.fingerprint(spark, data_dir) if output_dir else data_dir
-        self._keep_history = keep_history
+        self._input, self._reuse = files.fingerprint(spark, data_dir) if output_dir else data_dir, reuse
+        self._finished: dict[str, Versions] = {}
         self._opened: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
 
-    def together(self, *stages: Callable[[Run], object]) -> list:
-        """Call stage functions side by side; an earlier stage that several of them need is built once."""
-        return side_by_side(self.spark, *(partial(stage, self) for stage in stages))
-
     def read(self, table: str, verify: bool = False) -> DataFrame:
         """An input table."""
         return read_table(self.spark, self.data_dir, table, verify)
 
+    def together(self, *stages: Callable[[Run], object]) -> list:
+        """Call stage functions side by side; an earlier stage that several of them need is built once."""
+        return side_by_side(self.spark, *(partial(stage, self) for stage in stages))
+
     def path(self, stage: str) -> str:
-        """Where a stage is stored."""
+        """The folder that holds a stage's versions."""
         return f"{self.output_dir}/{stage}"
 
     def finished(self, stage: str) -> bool:
-        """Whether a stage has been written from the present input and has passed its checks."""
-        return stage in self._opened or self._receipt(stage) is not None
+        """Whether this run can take a stage as it is."""
+        if stage not in self._finished and self._reuse != "never":
+            versions = Versions(self.spark, self.path(stage))
+            if versions.receipt and (self._reuse == "always" or versions.receipt["input"] == self._input):
+                self._finished[stage] = versions
+        return stage in self._finished
 
     def table(
         self,
@@ -64,18 +75,21 @@ class Run:
         ``rules`` map names to conditions that no row may meet; they are counted while writing, at
         no extra scan. ``check`` is given the stored table and raises if it is unfit.
         """
-        with self._lock(stage):
-            if stage not in self._opened:
-                receipt = self._receipt(stage)
-                if receipt:
-                    stored = self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(self.path(stage))
-                else:
-                    stored = self._write_table(stage, build(), rules)
-                    if check:
-                        check(stored)
-                    self._finish(stage, schema=stored.schema.jsonValue())
-                self._opened[stage] = stored
-            return self._opened[stage]
+
+        def write(folder: str) -> dict:
+            rows, violations = build(), Observation()
+            (rows.observe(violations, *violation_counters(rules)) if rules else rows).write.parquet(folder)
+            if rules:
+                require_no_violations(stage, violations.get)
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(folder))
+            return {"schema": rows.schema.jsonValue()}
+
+        stored = self._finish(stage, write)
+        if stage not in self._opened:
+            schema = StructType.fromJson(stored.receipt["schema"])
+            self._opened[stage] = self.spark.read.schema(schema).parquet(stored.current)
+        return self._opened[stage]
 
     def stored_or(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's table if it is finished; otherwise the same rows, without storing them."""
@@ -83,67 +97,33 @@ class Run:
 
     def model(self, stage: str, kind: type[Model], fit: Callable[[], Model], reload: bool = False) -> Model:
         """A stage that holds a model with ``save`` and ``load``; ``reload`` insists on the saved copy."""
-        with self._lock(stage):
-            if not self.finished(stage):
-                fitted = fit()
-                self._begin(stage)
-                fitted.save(self.spark, self.path(stage))
-                self._finish(stage)
-                self._opened[stage] = fitted
+
+        def write(folder: str) -> None:
+            self._opened[stage] = fit()
+            self._opened[stage].save(self.spark, folder)
+
+        stored = self._finish(stage, write)
         if reload or stage not in self._opened:
-            self._opened[stage] = kind.load(self.spark, self.path(stage))
+            self._opened[stage] = kind.load(self.spark, stored.current)
         return self._opened[stage]
 
-    def report(self, stage: str, build: Callable[[], DataFrame]) -> None:
-        """A stage stored as JSON lines, for people and dashboards."""
-        self._publish(stage, build, "json", {"ignoreNullFields": False})
+    def report(self, stage: str, build: Callable[[], DataFrame]) -> str:
+        """A stage stored as JSON lines, for people and dashboards; returns the folder of the files."""
+        return self._finish(stage, lambda folder: build().write.json(folder, ignoreNullFields=False)).current
 
-    def extract(self, stage: str, build: Callable[[], DataFrame]) -> None:
-        """A stage stored as CSV files, for other systems."""
-        self._publish(stage, build, "csv", CSV_WRITE_OPTIONS)
+    def extract(self, stage: str, build: Callable[[], DataFrame]) -> str:
+        """A stage stored as CSV, for other systems; returns the folder of the files."""
+        return self._finish(stage, lambda folder: build().write.csv(folder, **CSV_WRITE_OPTIONS)).current
 
     def document(self, stage: str, build: Callable[[], dict]) -> dict:
-        """A stage that is one small JSON document, as read back from its file."""
-        path = f"{self.path(stage)}.json"
-        with self._lock(stage):
+        """A stage small enough to be the ``content`` of its own JSON receipt, as read back from there."""
+        return self._finish(stage, lambda _: {"content": build()}).receipt["content"]
+
+    def _finish(self, stage: str, write: Callable[[str], dict | None]) -> Versions:
+        with self._locks.setdefault(stage, threading.Lock()):
             if not self.finished(stage):
-                content = build()
-                self._begin(stage)
-                files.write_json(self.spark, path, content)
-                self._finish(stage)
-        return files.read_json(self.spark, path)
-
-    def _write_table(self, stage: str, rows: DataFrame, rules: Mapping[str, str] | None) -> DataFrame:
-        self._begin(stage)
-        violations = Observation()
-        watched = rows.observe(violations, *violation_counters(rules)) if rules else rows
-        watched.write.mode("overwrite").parquet(self.path(stage))
-        if rules:
-            require_no_violations(stage, violations.get)
-        return self.spark.read.schema(rows.schema).parquet(self.path(stage))
-
-    def _publish(self, stage: str, build: Callable[[], DataFrame], file_format: str, options: Mapping) -> None:
-        if not self.finished(stage):
-            rows = build()
-            self._begin(stage)
-            rows.write.save(self.path(stage), file_format, "overwrite", **options)
-            self._finish(stage)
-
-    def _lock(self, stage: str) -> threading.Lock:
-        return self._locks.setdefault(stage, threading.Lock())
-
-    def _receipt_path(self, stage: str) -> str:
-        return f"{self.output_dir}/_stages/{stage.replace('/', '.')}.json"
-
-    def _receipt(self, stage: str) -> dict | None:
-        receipt = files.read_json(self.spark, self._receipt_path(stage))
-        built_from = receipt["input"] if receipt else None
-        return receipt if built_from == self._input or (built_from and self._keep_history) else None
-
-    def _begin(self, stage: str) -> None:
-        """Withdraw the receipt for an earlier input, whose files are about to be replaced."""
-        if files.exists(self.spark, self._receipt_path(stage)):
-            files.write_json(self.spark, self._receipt_path(stage), {"input": None})
-
-    def _finish(self, stage: str, **details) -> None:
-        files.write_json(self.spark, self._receipt_path(stage), {"input": self._input, **details})
+                versions = Versions(self.spark, self.path(stage))
+                version = versions.reserve()
+                versions.publish(version, input=self._input, **(write(versions.folder(version)) or {}))
+                self._finished[stage] = versions
+        return self._finished[stage]

@@ -13,6 +13,7 @@ from patronage.functions.sql import listed, literal, named
 from patronage.plans.execution import materialize
 from patronage.retail.cleaning import CANCELLED
 from patronage.retail.trends import SALE
+from patronage.sources.versions import replace_partitions
 
 CATEGORY_PREFIX_LENGTH = 2
 
@@ -66,9 +67,7 @@ def rolling_rfm(purchases: DataFrame, span_months: int = 12) -> DataFrame:
 def store_snapshots(snapshots: DataFrame, path: str, month_ends: Sequence[datetime.date] = ()) -> DataFrame:
     """Write one partition per ``as_of`` and return the stored table; ``month_ends`` replaces just those."""
     chosen = snapshots.where(f"as_of IN ({listed(month_ends)})") if month_ends else snapshots
-    writer = chosen.hint("rebalance", "as_of").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="as_of")
-    return snapshots.sparkSession.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+    return replace_partitions(chosen.hint("rebalance", "as_of"), path, "as_of")
 
 
 def order_behaviour(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.sql import literal
 from patronage.functions.text import matches
 from patronage.operators.rules import any_null
-from patronage.sources.schemas import HEADER_ALIASES, TABLES, ddl
+from patronage.sources.schemas import HEADER_ALIASES, TABLES
 from patronage.sources.tables import read_csv
+from patronage.sources.versions import replace_partitions
 
 LINE_TYPES = TABLES["retail_lines"]
 
@@ -41,6 +42,4 @@ def load_extracts(spark: SparkSession, extracts: Mapping[str, str], table_path:
     load publishes nothing, and loading an extract again adds no rows.
     """
     parts = [read_extract(spark, path).selectExpr("*", f"{literal(name)} AS source") for name, path in extracts.items()]
-    writer = reduce(DataFrame.unionByName, parts).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path, mode="overwrite", partitionBy="source")
-    return spark.read.schema(ddl(LINE_TYPES)).parquet(table_path).select(*LINE_TYPES)
+    return replace_partitions(reduce(DataFrame.unionByName, parts), table_path, "source").drop("source")

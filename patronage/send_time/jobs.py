@@ -139,7 +139,7 @@ def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None
     Every version learns from all purchases and sends up to the end of its month. Stored versions
     are kept, so a run after each month's end trains only the new one.
     """
-    run = Run(spark, data_dir, output_dir, keep_history=True)
+    run = Run(spark, data_dir, output_dir, reuse="always")
     return versions.slot_changes(
         versions.monthly_best_slots(run, _purchases(spark, data_dir), _sends(spark, data_dir), months)
     )

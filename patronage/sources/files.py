@@ -34,9 +34,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, document) -> None:
-    """Write one small JSON document."""
+    """Write one small JSON document to a path that is still free."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(bytearray(json.dumps(document, indent=1, default=str), "utf-8"))
     finally:

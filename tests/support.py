@@ -71,15 +71,25 @@ def assert_same_rows(duck, actual, sql):
         assert not mismatches, f"{field.name} differs: {mismatches}"
 
 
+def stage_path(output_dir, stage):
+    """The folder of a stage's newest published version."""
+    return max((Path(output_dir) / stage).glob("v*.json"), key=lambda receipt: int(receipt.stem[1:])).with_suffix("")
+
+
+def read_stage(output_dir, stage):
+    """A stage stored as Parquet."""
+    return pd.read_parquet(stage_path(output_dir, stage))
+
+
 def read_report(output_dir, stage):
     """The rows of a stage stored as JSON lines."""
-    parts = sorted((Path(output_dir) / stage).glob("part-*"))
+    parts = sorted(stage_path(output_dir, stage).glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
 
 def read_document(output_dir, stage):
     """A stage stored as one JSON document."""
-    return json.loads((Path(output_dir) / f"{stage}.json").read_text())
+    return json.loads(stage_path(output_dir, stage).with_suffix(".json").read_text())["content"]
 
 
 def auc(outcomes, scores):

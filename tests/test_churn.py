@@ -22,6 +22,7 @@ from tests.support import (
     read_document,
     read_report,
     read_rows,
+    read_stage,
     write_tables,
 )
 
@@ -81,7 +82,7 @@ def test_invalid_accounts_are_quarantined_with_their_reasons(spark, tmp_path):
         spark, write_tables(tmp_path / "data", subscribers=accounts), f"{tmp_path}/output"
     )
     assert clean.select("subscriber_id", "total_charges").collect() == [("unbilled", 0)]
-    reasons = spark.read.parquet(f"{tmp_path}/output/churn/quarantine").select("subscriber_id", "broken_rules")
+    reasons = spark.read.parquet(f"{tmp_path}/output/churn/quarantine/v1").select("subscriber_id", "broken_rules")
     assert dict(reasons.collect()) == {"blank": ["readable_total"], "twice": ["tenure_range", "positive_charges"]}
 
 
@@ -113,7 +114,7 @@ def test_cross_validation_scores_each_fold_from_the_others(spark, data_dir, outp
 
 def test_oversampling_balances_folds_from_true_neighbours(spark, data_dir, output_dir):
     sets = jobs.churn_oversampling(spark, data_dir, output_dir).toPandas()
-    folds = pd.read_parquet(f"{output_dir}/churn/split").set_index("subscriber_id").fold
+    folds = read_stage(output_dir, "churn/split").set_index("subscriber_id").fold
     assert list(sets.groupby("held_out_fold").churn.mean()) == [0.5] * 5
     assert not sets.duplicated(["held_out_fold", "subscriber_id"]).any()
 
@@ -240,7 +241,7 @@ def test_a_challenger_serves_only_if_it_is_better(spark, data_dir, tmp_path, mon
         (True, False, False, 2),
         (True, False, False, 2),
     ]
-    assert set(pd.read_parquet(f"{folders[1]}/churn/refreshes/2023-04-01/scores").model_version) == {2}
+    assert set(read_stage(folders[1], "churn/refreshes/2023-04-01/scores").model_version) == {2}
 
     monkeypatch.setattr(retraining, "compare_models", lambda *_: pytest.fail("a stored decision was made again"))
     assert jobs.churn_retrain_on_drift(spark, *folders).collect() == decisions

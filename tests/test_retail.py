@@ -1,7 +1,6 @@
 """Loading extracts, the estimated reports and the monthly snapshots."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +10,7 @@ from patronage.retail.cleaning import DOMESTIC, PAID
 from patronage.retail.extracts import load_extracts
 from patronage.retail.trends import estimated_reach
 from patronage.sources.tables import CSV_WRITE_OPTIONS, read_table
-from tests.support import ask, assert_same_rows, connect, read_rows, write_tables
+from tests.support import ask, assert_same_rows, connect, read_rows, stage_path, write_tables
 
 OLD_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 NEW_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -51,7 +50,8 @@ def test_a_faulty_extract_publishes_nothing(spark, tmp_path, good, bad, message)
     load_extracts(spark, {"first": f"{tmp_path}/good.csv"}, f"{tmp_path}/table")
     with pytest.raises(Exception, match=message):
         load_extracts(spark, {"first": f"{tmp_path}/bad.csv", "second": f"{tmp_path}/good.csv"}, f"{tmp_path}/table")
-    assert spark.read.parquet(f"{tmp_path}/table").select("invoice", "customer_id").collect() == [("001", 20001)]
+    table = load_extracts(spark, {"third": f"{tmp_path}/good.csv"}, f"{tmp_path}/table")
+    assert table.select("invoice", "customer_id").collect() == [("001", 20001)] * 2
 
 
 @pytest.mark.parametrize("cleaning", [DOMESTIC, PAID], ids=["domestic", "paid"])
@@ -120,4 +120,4 @@ def test_rerunning_a_month_replaces_only_that_month(spark, tmp_path):
 
     assert run(1.0) == {date(2010, 1, 31): 1, date(2010, 2, 28): 2}
     assert run(5.0, [date(2010, 2, 28)]) == {date(2010, 1, 31): 1, date(2010, 2, 28): 10}
-    assert len(list(Path(tmp_path, "output/retail/rolling_rfm").glob("as_of=*"))) == 2
+    assert len(list(stage_path(tmp_path, "output/retail/rolling_rfm").glob("part=*"))) == 1

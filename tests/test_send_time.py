@@ -1,7 +1,6 @@
 """The open model and everything that is derived from it."""
 
 from datetime import datetime
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,7 +11,17 @@ from patronage.operators.rules import DataCheckError
 from patronage.plans.run import Run
 from patronage.send_time import jobs, stages
 from patronage.send_time.sends import rule_report
-from tests.support import ask, assert_largest_first, auc, connect, read_report, read_rows, write_tables
+from tests.support import (
+    ask,
+    assert_largest_first,
+    auc,
+    connect,
+    read_report,
+    read_rows,
+    read_stage,
+    stage_path,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -75,14 +84,14 @@ def test_a_log_without_later_sends_stops_training(spark, awkward_dir, tmp_path):
 
 def test_valid_and_quarantined_sends_make_up_the_log(spark, awkward_dir, tmp_path):
     valid = jobs.campaign_sends_load(spark, awkward_dir, str(tmp_path)).toPandas()
-    rejected = pd.read_parquet(tmp_path / "send_time/quarantined_sends")
+    rejected = read_stage(tmp_path, "send_time/quarantined_sends")
     everything = ask(connect(awkward_dir), "SELECT DISTINCT campaign_id FROM campaign_sends")
     assert sorted([*valid.campaign_id, *rejected.campaign_id]) == sorted(everything.campaign_id)
     assert rejected.broken_rules.map(len).min() >= 1
 
 
 def test_clean_lines_are_published_in_order(advice, output_dir):
-    parts = sorted(Path(output_dir, "send_time/clean_lines_csv").glob("part-*"))
+    parts = sorted(stage_path(output_dir, "send_time/clean_lines_csv").glob("part-*"))
     lines = pd.concat(pd.read_csv(part, dtype={"invoice": str, "stock_code": str}) for part in parts)
     assert set(lines.customer_id) == set(advice)
     assert lines.set_index(["customer_id", "invoice_date", "invoice", "stock_code"]).index.is_monotonic_increasing
@@ -160,7 +169,7 @@ def test_sensitivity_varies_the_median_established_customer(spark, data_dir, out
 def test_drift_alert_counts_the_slots_that_moved(spark, data_dir, output_dir):
     earlier, later = sorted(jobs.slot_drift_alert(spark, data_dir, output_dir, months=2).collect())
     before, after = (
-        pd.read_parquet(f"{output_dir}/send_time/versions/{row.version_month:%Y-%m}/best_slots")
+        read_stage(output_dir, f"send_time/versions/{row.version_month:%Y-%m}/best_slots")
         for row in (earlier, later)
     )
     both = before.merge(after, on="customer_id")

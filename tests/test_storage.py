@@ -12,6 +12,7 @@ from patronage.plans.execution import materialize, scratch_folder, shared_folder
 from patronage.plans.run import Run
 from patronage.sources.tables import CSV_WRITE_OPTIONS, read_table
 from patronage.sources.upserts import UpsertTable
+from patronage.sources.versions import Versions
 from tests.support import assert_same_rows, connect, write_tables
 
 
@@ -44,10 +45,18 @@ def test_a_stage_that_fails_its_checks_stops_the_run_and_is_not_finished(spark,
 def test_new_input_rebuilds_stages_unless_history_is_kept(spark, folders):
     Run(spark, *folders).table("numbers", lambda: spark.range(3))
     write_tables(folders[0], risk_log=[])
-    assert Run(spark, *folders, keep_history=True).table("numbers", unreachable).count() == 3
+    assert Run(spark, *folders, reuse="always").table("numbers", unreachable).count() == 3
     assert Run(spark, *folders).table("numbers", lambda: spark.range(4)).count() == 4
 
 
+def test_a_failed_rebuild_leaves_the_published_version_alone(spark, folders):
+    Run(spark, *folders).table("numbers", lambda: spark.range(3))
+    again = Run(spark, *folders, reuse="never")
+    with pytest.raises(DataCheckError):
+        again.table("numbers", lambda: spark.range(9), {"large": "id > 5"})
+    assert spark.read.parquet(Versions(spark, again.path("numbers")).current).count() == 3
+
+
 def test_a_stage_wanted_by_several_is_built_once(spark, folders):
     builds = []
 
@@ -91,7 +100,7 @@ def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, tmp_path):
             "second", spark.range(2).selectExpr("id", "if(id = 0, 2L, raise_error('lost')) AS value")
         )
     # A log entry cut off halfway, made up for the test.
-    (tmp_path / "log" / "0000000002.json").write_text('{"version": 2, "li')
+    (tmp_path / "v2.json").write_text('{"version": 2, "li')
     assert sorted(open_table(spark, tmp_path).read().collect()) == [(0, 1), (1, 1)]
     open_table(spark, tmp_path).upsert("second", spark.range(1).selectExpr("id", "2L AS value"))
     assert sorted(open_table(spark, tmp_path).read().collect()) == [(0, 2), (1, 1)]
@@ -119,5 +128,5 @@ def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(batch_jobs())
     main(["run", "risk_tier_summary", "media_design_table", "--data", awkward_dir, "--output", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/results/risk_tier_summary").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/results/risk_tier_summary/v1").count() == 4
     assert Run(spark, awkward_dir, str(tmp_path)).finished("media/design")
