@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.churn import accounts, cross_validation, exploration, lookup, refreshes, retraining, scenarios, stages
-from patronage.churn.accounts import BASE_FEATURES, CHURN_FEATURES
-from patronage.churn.explanations import readable_importance, risk_cards
+from patronage.churn import accounts, exploration, lookup, refreshes, retraining, scenarios, stages
+from patronage.churn.accounts import CHURN_FEATURES
+from patronage.churn.explanations import risk_cards
 from patronage.churn.model import split_subscribers
 from patronage.models.logistic import fit_logistic
 from patronage.operators.paging import page_filter, paged_listings
-from patronage.operators.quantiles import medians
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
 from patronage.scores.cases import TIER_ACTIONS
@@ -31,12 +30,12 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_clean_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the valid accounts as a numeric table, and quarantine the others with the reason."""
-    return stages.clean_accounts(Run(spark, data_dir, output_dir))
+    return Run(spark, data_dir, output_dir).produce(stages.clean_accounts, stages.quarantine)
 
 
 def churn_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the 32 features from which every churn model learns."""
-    return stages.feature_table(Run(spark, data_dir, output_dir))
+    return Run(spark, data_dir, output_dir).produce(stages.feature_table, stages.quarantine)
 
 
 def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +53,8 @@ def churn_train(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def churn_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw accounts to each one's churn probability, risk tier and retention action."""
     run = Run(spark, data_dir, output_dir)
-    stages.feature_table(run)
-    return run.together(stages.scored_accounts, stages.metadata)[0]
+    run.together(stages.feature_table, stages.quarantine)
+    return run.produce(stages.scored_accounts, stages.metadata)
 
 
 def churn_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +71,9 @@ def churn_cross_validation(
 
     With ``oversample``, the main model uses synthetic churners in place of class weights.
     """
-    run = Run(spark, data_dir, output_dir)
-    name = "cross_validation_oversampled" if oversample else "cross_validation"
-    balanced = stages.balanced_folds(run) if oversample else None
-    scores = run.table(f"churn/{name}", lambda: cross_validation.out_of_fold_scores(stages.split_table(run), balanced))
-    run.report(f"churn/reports/{name}", lambda: cross_validation.fold_summary(scores))
-    return scores
+    run, balance = Run(spark, data_dir, output_dir), "oversampled" if oversample else "weighted"
+    stages.fold_report(run, balance=balance)
+    return stages.fold_scores(run, balance=balance)
 
 
 def churn_oversampling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,19 +84,14 @@ def churn_oversampling(spark: SparkSession, data_dir: str, output_dir: str | Non
 def churn_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Break every account's score down by feature, and report in plain words which features matter most."""
     run = Run(spark, data_dir, output_dir)
-    explainer, everyone = stages.explainer(run), stages.split_table(run)
-    test = everyone.where("split = 'test'")
-    run.report("churn/reports/feature_importance", lambda: readable_importance(explainer.contributions(test, [])))
-    return explainer.contributions(spread(everyone, "subscriber_id"), ["subscriber_id"])
+    explainer = run.produce(stages.explainer, stages.importance_report)
+    return explainer.contributions(spread(stages.split_table(run), "subscriber_id"), ["subscriber_id"])
 
 
 def churn_what_if(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and explain the accounts sketched in 'churn' requests, filling the gaps with medians."""
-    run = Run(spark, data_dir, output_dir)
-    typical, explainer = run.together(lambda _: medians(stages.split_table(run), BASE_FEATURES), stages.explainer)
-    return scenarios.answer_what_if(
-        read_requests(spark, data_dir, "churn"), typical, stages.churn_model(run), explainer
-    )
+    fitted = Run(spark, data_dir, output_dir).together(stages.median_account, stages.churn_model, stages.explainer)
+    return scenarios.answer_what_if(read_requests(spark, data_dir, "churn"), *fitted)
 
 
 def retention_offer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +118,7 @@ def subscriber_risk_cards(spark: SparkSession, data_dir: str, output_dir: str |
     """Answer the ids typed in 'subscriber' requests with the account's risk, the action and the reasons."""
     run = Run(spark, data_dir, output_dir)
     requests = read_requests(spark, data_dir, "subscriber").select("request_id", "typed_id")
-    return risk_cards(requests, stages.split_table(run), stages.churn_model(run), stages.explainer(run))
+    return risk_cards(requests, *run.together(stages.split_table, stages.churn_model, stages.explainer))
 
 
 def churn_directory_pages(

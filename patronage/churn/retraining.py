@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import datetime
-import json
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,85 +11,92 @@ from patronage.churn import stages
 from patronage.churn.accounts import churn_feature_table, clean_accounts
 from patronage.churn.model import fit_churn_model, score_accounts, split_subscribers
 from patronage.churn.refreshes import refresh_drift
-from patronage.functions.sql import literal
+from patronage.functions.sql import assigned
 from patronage.models.calibration import CalibratedClassifier
+from patronage.plans import stage
 from patronage.plans.run import Run
 from patronage.scores.metrics import compare_models
 
-DECISION_SCHEMA = (
-    "refresh_date date, retrained boolean, champion_auc double, challenger_auc double, "
-    "promoted boolean, serving_version int"
+
+@dataclass(frozen=True)
+class Decision:
+    """The record of one refresh. ``serving_since`` is the refresh that the serving model learned from, if any."""
+
+    refresh_date: str | None = None
+    retrained: bool = False
+    champion_auc: float | None = None
+    challenger_auc: float | None = None
+    promoted: bool = False
+    serving_version: int = 1
+    serving_since: str | None = None
+
+
+_DECISION_SCHEMA = (
+    "refresh_date string, retrained boolean, champion_auc double, challenger_auc double, "
+    "promoted boolean, serving_version int, serving_since string"
 )
 
 
 def _features(run: Run, date: str) -> DataFrame:
-    refresh = run.read("subscriber_refreshes").where(f"refresh_date = {literal(datetime.date.fromisoformat(date))}")
+    refresh = run.read("subscriber_refreshes").where(f"refresh_date = DATE'{date}'")
     return churn_feature_table(clean_accounts(refresh).distinct())
 
 
-def _split(run: Run, date: str) -> DataFrame:
-    return run.table(f"churn/refreshes/{date}/split", lambda: split_subscribers(_features(run, date)))
+@stage.table("churn/refreshes/{date}/split")
+def split_table(run: Run, date: str) -> DataFrame:
+    """A refresh's valid accounts, with a stratified fifth held out."""
+    return split_subscribers(_features(run, date))
+
+
+@stage.model("churn/refreshes/{date}/model", CalibratedClassifier)
+def challenger(run: Run, date: str) -> CalibratedClassifier:
+    """The model learned from a refresh."""
+    return fit_churn_model(split_table(run, date=date))
+
 
+def _challenger_if_possible(run: Run, date: str) -> CalibratedClassifier | None:
+    return None if split_table(run, date=date).isEmpty() else challenger(run, date=date)
 
-def _model(run: Run, date: str | None) -> CalibratedClassifier | None:
-    """The model learned from a refresh, if that has valid accounts; without a date, the original model."""
-    if date is None:
-        return stages.churn_model(run)
-    stage = f"churn/refreshes/{date}/model"
-    if not run.finished(stage) and _split(run, date).isEmpty():
-        return None
-    return run.model(stage, CalibratedClassifier, lambda: fit_churn_model(_split(run, date)))
 
+def _serving_model(run: Run, decided: Decision) -> CalibratedClassifier:
+    return challenger(run, date=decided.serving_since) if decided.serving_since else stages.churn_model(run)
 
-def _decide(run: Run, date: str, retrain: bool, before: dict) -> dict:
-    """Set a challenger against the serving model on the hold-out of its refresh."""
-    aucs = {"champion_auc": None, "challenger_auc": None}
-    challenger = _model(run, date) if retrain else None
-    if challenger:
-        held_out = _split(run, date).where("split = 'test'")
-        scored = challenger.with_probability(
-            _model(run, before["serving_since"]).with_probability(held_out, "old"), "new"
-        )
-        contest = compare_models(scored, "churn", {"champion_auc": "old", "challenger_auc": "new"})
-        aucs |= dict(contest.select("model_name", "auc").collect())
-    promoted = None not in aucs.values() and aucs["challenger_auc"] > aucs["champion_auc"]
-    return {
-        "refresh_date": date,
-        "retrained": retrain,
-        **aucs,
-        "promoted": promoted,
-        "serving_version": before["serving_version"] + promoted,
-        "serving_since": date if promoted else before["serving_since"],
-    }
 
+@stage.document("churn/refreshes/{date}/decision", Decision)
+def decision(run: Run, date: str, retrain: bool, before: Decision) -> Decision:
+    """Set a challenger against the serving model on the hold-out of its refresh, and record which serves next."""
+    rival, aucs = _challenger_if_possible(run, date) if retrain else None, {}
+    if rival:
+        held_out = split_table(run, date=date).where("split = 'test'")
+        scored = rival.with_probability(_serving_model(run, before).with_probability(held_out, "old"), "new")
+        aucs = dict(compare_models(scored, "churn", {"old": "old", "new": "new"}).select("model_name", "auc").collect())
+    old, new = aucs.get("old"), aucs.get("new")
+    promoted = None not in (old, new) and new > old
+    since = date if promoted else before.serving_since
+    return Decision(date, retrain, old, new, promoted, before.serving_version + promoted, since)
 
-def _rescore(run: Run, decision: dict) -> None:
-    def build() -> DataFrame:
-        scores = score_accounts(_features(run, decision["refresh_date"]), _model(run, decision["serving_since"]))
-        return scores.selectExpr("*", f"{decision['serving_version']} AS model_version")
 
-    run.table(f"churn/refreshes/{decision['refresh_date']}/scores", build)
+@stage.table("churn/refreshes/{decided.refresh_date}/scores")
+def scores(run: Run, decided: Decision) -> DataFrame:
+    """A refresh's accounts under the model that serves after its decision."""
+    scored = score_accounts(_features(run, decided.refresh_date), _serving_model(run, decided))
+    return scored.selectExpr("*", f"{decided.serving_version} AS model_version")
 
 
 def _drift_triggers(run: Run) -> dict[str, bool]:
     """Whether each refresh calls for retraining. Challengers depend on no decision, so they are all trained now."""
     drift = refresh_drift(run.read("subscribers"), run.read("subscriber_refreshes"))
     triggers = dict(sorted(drift.selectExpr("string(refresh_date)", "action = 'retrain'").collect()))
-    run.together(*(partial(_model, date=date) for date, retrain in triggers.items() if retrain))
+    due = [date for date, retrain in triggers.items() if retrain and not decision.finished(run, date=date)]
+    run.together(*(partial(_challenger_if_possible, date=date) for date in due))
     return triggers
 
 
 def retrain_on_drift(run: Run) -> DataFrame:
-    """Decide refresh by refresh which model serves, rescore each refresh, and return the decisions.
-
-    Each stored decision holds the metrics of its contest and names the model that serves from then
-    on: ``serving_since`` is the refresh it was learned from, or null for the original.
-    """
-    triggers, _ = run.together(_drift_triggers, stages.metadata)
-    decisions = [{"serving_version": 1, "serving_since": None}]
-    for date, retrain in triggers.items():
-        decisions.append(run.document(f"churn/decisions/{date}", partial(_decide, run, date, retrain, decisions[-1])))
-    run.together(*(partial(_rescore, decision=decision) for decision in decisions[1:]))
-    return run.spark.range(1).selectExpr(
-        f"inline(from_json({literal(json.dumps(decisions[1:]))}, 'array<struct<{DECISION_SCHEMA}>>'))"
-    )
+    """Decide refresh by refresh which model serves, rescore each refresh, and return the decisions."""
+    decisions: list[Decision] = []
+    for date, retrain in run.produce(_drift_triggers, stages.metadata).items():
+        decisions.append(decision(run, date=date, retrain=retrain, before=decisions[-1] if decisions else Decision()))
+    run.together(*(partial(scores, decided=decided) for decided in decisions))
+    record = run.spark.createDataFrame([astuple(decided) for decided in decisions], _DECISION_SCHEMA)
+    return record.withColumns(assigned(refresh_date="date(refresh_date)")).drop("serving_since")

@@ -1,19 +1,20 @@
-"""The stored stages behind the churn jobs. Each builds the ones before it as needed."""
+"""The stored stages behind the churn jobs."""
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 
-from patronage.churn import accounts, model
-from patronage.churn.accounts import CHURN_FEATURES, CLEAN_COLUMNS
+from patronage.churn import accounts, cross_validation, model
+from patronage.churn.accounts import BASE_FEATURES, CHURN_FEATURES, CLEAN_COLUMNS
+from patronage.churn.explanations import readable_importance
 from patronage.churn.oversampling import balanced_training_sets
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.logistic import LogisticModel, fit_logistic
 from patronage.models.shapley import Explainer
-from patronage.operators.rules import DataCheckError, any_not_binary, any_null, rejected_rows, require_columns
+from patronage.operators.quantiles import medians
+from patronage.operators.rules import DataCheckError, any_not_binary, any_null, range_rules, rejected_rows
 from patronage.operators.splits import random_rows
+from patronage.plans import stage
 from patronage.plans.execution import side_by_side
 from patronage.plans.run import Run
 from patronage.scores import decisions, metrics
@@ -22,122 +23,138 @@ from patronage.scores.cases import as_cases
 BACKGROUND_ROWS = 200
 
 
-def _is_no_probability(column: str) -> dict[str, str]:
-    return {f"{column}_range": f"({column} BETWEEN 0 AND 1) IS NOT TRUE"}
-
-
+@stage.table("churn/quarantine")
 def quarantine(run: Run) -> DataFrame:
     """The invalid accounts, with the rules they break."""
-    return run.table("churn/quarantine", lambda: rejected_rows(run.read("subscribers"), accounts.ACCOUNT_RULES))
-
+    return rejected_rows(run.read("subscribers"), accounts.ACCOUNT_RULES)
 
-def _checked_clean_accounts(run: Run) -> DataFrame:
-    def check(clean: DataFrame) -> None:
-        require_columns(clean, CLEAN_COLUMNS)
-        kept, rejected, delivered = side_by_side(
-            run.spark, clean.count, quarantine(run).count, run.read("subscribers").count
-        )
-        if kept + rejected != delivered:
-            raise DataCheckError(f"{kept} clean and {rejected} quarantined accounts are not the {delivered} delivered")
 
-    rules = {"complete": any_null(CLEAN_COLUMNS), "binary_flags": any_not_binary(accounts.ENCODED_FLAGS)}
-    return run.table("churn/clean", lambda: accounts.clean_accounts(run.read("subscribers", verify=True)), rules, check)
+def _no_account_is_lost(run: Run, clean: DataFrame) -> None:
+    tables = (clean, quarantine(run), run.read("subscribers"))
+    kept, rejected, delivered = side_by_side(run.spark, *(table.count for table in tables))
+    if kept + rejected != delivered:
+        raise DataCheckError(f"{kept} clean and {rejected} quarantined accounts are not the {delivered} delivered")
 
 
+@stage.table(
+    "churn/clean",
+    rules={"complete": any_null(CLEAN_COLUMNS), "binary_flags": any_not_binary(accounts.ENCODED_FLAGS)},
+    columns=CLEAN_COLUMNS,
+    check=_no_account_is_lost,
+)
 def clean_accounts(run: Run) -> DataFrame:
-    """The valid accounts, encoded; the others go to quarantine."""
-    return run.together(_checked_clean_accounts, quarantine)[0]
+    """The valid accounts, encoded."""
+    return accounts.clean_accounts(run.read("subscribers", verify=True))
 
 
+@stage.table(
+    "churn/features", rules={"complete": any_null(CHURN_FEATURES)}, columns=["subscriber_id", *CHURN_FEATURES, "churn"]
+)
 def feature_table(run: Run) -> DataFrame:
     """The features of the stored clean accounts."""
-    return run.table(
-        "churn/features",
-        lambda: accounts.churn_feature_table(clean_accounts(run)),
-        {"complete": any_null(CHURN_FEATURES)},
-        lambda stored: require_columns(stored, ["subscriber_id", *CHURN_FEATURES, "churn"]),
-    )
+    return accounts.churn_feature_table(clean_accounts(run))
 
 
+@stage.table("churn/split")
 def split_table(run: Run) -> DataFrame:
-    """Every valid account's features, label, split and fold."""
+    """Every valid account's features, label, split and fold; the features are used if stored, but not stored for it."""
+    if feature_table.finished(run):
+        return model.split_subscribers(feature_table(run))
+    return model.split_subscribers(accounts.churn_feature_table(accounts.clean_accounts(run.read("subscribers"))))
+
+
+def _training_rows(run: Run) -> DataFrame:
+    return split_table(run).where("split <> 'test'")
 
-    def build() -> DataFrame:
-        features = run.stored_or(
-            "churn/features", lambda: accounts.churn_feature_table(accounts.clean_accounts(run.read("subscribers")))
-        )
-        return model.split_subscribers(features)
 
-    return run.table("churn/split", build)
+@stage.document("churn/median_account")
+def median_account(run: Run) -> dict:
+    """The median of each encoded feature."""
+    return medians(split_table(run), BASE_FEATURES)
 
 
-def churn_model(run: Run, reload: bool = False) -> CalibratedClassifier:
+@stage.model("churn/model", CalibratedClassifier)
+def churn_model(run: Run) -> CalibratedClassifier:
     """The calibrated churn classifier."""
-    return run.model("churn/model", CalibratedClassifier, lambda: model.fit_churn_model(split_table(run)), reload)
+    return model.fit_churn_model(split_table(run))
+
+
+@stage.table("churn/background")
+def background(run: Run) -> DataFrame:
+    """The sample of training rows against which scores are explained."""
+    return random_rows(_training_rows(run), ["subscriber_id"], BACKGROUND_ROWS)
 
 
 def explainer(run: Run) -> Explainer:
     """The churn classifier with its background sample."""
-    return Explainer(
-        churn_model(run).trees, random_rows(split_table(run).where("split <> 'test'"), "subscriber_id", BACKGROUND_ROWS)
-    )
+    classifier, sample = run.together(churn_model, background)
+    return Explainer(classifier.trees, sample)
 
 
+@stage.report("churn/reports/feature_importance")
+def importance_report(run: Run) -> DataFrame:
+    """The features by their mean absolute contribution among the test rows, each with a plain reading."""
+    return readable_importance(explainer(run).contributions(split_table(run).where("split = 'test'"), []))
+
+
+@stage.document("churn/logistic_rival", LogisticModel)
 def logistic_rival(run: Run) -> LogisticModel:
     """A logistic model learned from the same rows as the classifier."""
-    train = split_table(run).where("split <> 'test'")
-    return LogisticModel(
-        **run.document("churn/logistic_rival", lambda: asdict(fit_logistic(train, CHURN_FEATURES, "churn")))
-    )
+    return fit_logistic(_training_rows(run), CHURN_FEATURES, "churn")
 
 
+@stage.table("churn/predictions", rules={"complete": "probability IS NULL", **range_rules(probability=(0, 1))})
 def predictions(run: Run) -> DataFrame:
     """The classifier's and its rival's scores for every account."""
-
-    def build() -> DataFrame:
-        main, rival = run.together(churn_model, logistic_rival)
-        columns = ("subscriber_id", "churn", "split", "raw_score", "probability")
-        return main.with_scores(split_table(run)).selectExpr(*columns, f"{rival.probability()} AS rival_score")
-
-    return run.table("churn/predictions", build, _is_no_probability("probability"))
+    main, rival = run.together(churn_model, logistic_rival)
+    columns = ("subscriber_id", "churn", "split", "raw_score", "probability")
+    return main.with_scores(split_table(run)).selectExpr(*columns, f"{rival.probability()} AS rival_score")
 
 
+@stage.document("churn/metadata")
 def metadata(run: Run) -> dict:
     """The validation report: features, row counts, test metrics, and the cheapest threshold with its saving."""
-
-    def build() -> dict:
-        test = predictions(run).where("split = 'test'")
-        cases = as_cases(test, "subscriber_id", "probability", "churn")
-        rivals = {"constant": "0.5D", "logistic": "rival_score", "main": "probability"}
-        sizes, aucs, quality, cheapest = side_by_side(
-            run.spark,
-            predictions(run).groupBy("split").count().collect,
-            lambda: metrics.compare_models(test, "churn", rivals).select("model_name", "auc").collect(),
-            lambda: metrics.classification_metrics(cases).first(),
-            decisions.threshold_costs(cases, decisions.COST_PAIRS[:1]).where("is_best").first,
-        )
-        return {
-            "features": CHURN_FEATURES,
-            "rows": dict(sizes),
-            "test_auc": dict(aucs),
-            "test_metrics": quality.asDict(),
-            "threshold": cheapest.asDict(),
-        }
-
-    return run.document("churn/metadata", build)
-
-
+    test = predictions(run).where("split = 'test'")
+    cases = as_cases(test, "subscriber_id", "probability", "churn")
+    rivals = {"constant": "0.5D", "logistic": "rival_score", "main": "probability"}
+    sizes, aucs, quality, cheapest = side_by_side(
+        run.spark,
+        lambda: predictions(run).groupBy("split").count().collect(),
+        lambda: metrics.compare_models(test, "churn", rivals).select("model_name", "auc").collect(),
+        lambda: metrics.classification_metrics(cases).first(),
+        lambda: decisions.threshold_costs(cases, decisions.COST_PAIRS[:1]).where("is_best").first(),
+    )
+    return {
+        "features": CHURN_FEATURES,
+        "rows": dict(sizes),
+        "test_auc": dict(aucs),
+        "test_metrics": quality.asDict(),
+        "threshold": cheapest.asDict(),
+    }
+
+
+@stage.table(
+    "churn/scored_accounts", rules={"complete": "churn_probability IS NULL", **range_rules(churn_probability=(0, 1))}
+)
 def scored_accounts(run: Run) -> DataFrame:
     """Every account's probability, tier and action, from the saved copy of the model."""
-    return run.table(
-        "churn/scored_accounts",
-        lambda: model.score_accounts(split_table(run), churn_model(run, reload=True)),
-        _is_no_probability("churn_probability"),
-    )
+    return model.score_accounts(split_table(run), churn_model.saved(run))
 
 
+@stage.table("churn/balanced_folds", rules={"complete": any_null(CHURN_FEATURES)})
 def balanced_folds(run: Run) -> DataFrame:
     """The five training sets, evened out with synthetic churners."""
-    return run.table(
-        "churn/balanced_folds", lambda: balanced_training_sets(split_table(run)), {"complete": any_null(CHURN_FEATURES)}
-    )
+    return balanced_training_sets(split_table(run))
+
+
+@stage.table("churn/cross_validation_{balance}")
+def fold_scores(run: Run, balance: str) -> DataFrame:
+    """Out-of-fold scores, with the main model's classes 'weighted' or 'oversampled'."""
+    balanced = balanced_folds(run) if balance == "oversampled" else None
+    return cross_validation.out_of_fold_scores(split_table(run), balanced)
+
+
+@stage.report("churn/reports/cross_validation_{balance}")
+def fold_report(run: Run, balance: str) -> DataFrame:
+    """Every model's AUC per fold."""
+    return cross_validation.fold_summary(fold_scores(run, balance=balance))

@@ -36,13 +36,7 @@ def media_design_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def media_mix_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit every market on its first three years, predict all its weeks by channel, and grade the held-out ones."""
-    run = Run(spark, data_dir, output_dir)
-    forecasts = stages.forecasts(run)
-    run.together(
-        lambda _: run.report("media/reports/short_markets", lambda: fitting.short_markets(stages.design(run))),
-        lambda _: run.report("media/reports/test_errors", lambda: fitting.forecast_errors(forecasts)),
-    )
-    return forecasts
+    return Run(spark, data_dir, output_dir).produce(stages.forecasts, stages.short_markets_report, stages.errors_report)
 
 
 def media_posterior_sampling(
@@ -50,13 +44,8 @@ def media_posterior_sampling(
 ) -> DataFrame:
     """Publish four chains of posterior draws per market, laid out like ``media_draws``, with a convergence report."""
     run = Run(spark, data_dir, output_dir)
-    folder = f"media/posterior_{draws_per_chain}"
-    draws = run.table(
-        f"{folder}/media_draws.parquet",
-        lambda: fitting.sample_markets(_model_inputs(spark, data_dir), draws=draws_per_chain),
-    )
-    run.report(f"{folder}/convergence", lambda: chains.convergence(draws))
-    return draws
+    stages.convergence_report(run, per_chain=draws_per_chain)
+    return stages.posterior_draws(run, per_chain=draws_per_chain)
 
 
 def media_posterior_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,8 +65,7 @@ def media_prior_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_results_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a model's results as JSON for planning tools; return the per-channel parameters they simulate with."""
-    run = Run(spark, data_dir, output_dir, reuse="never")
-    return stages.export_results(run, _weeks(spark, data_dir), _draws(spark, data_dir))
+    return Run(spark, data_dir, output_dir, reuse="never").produce(stages.exported_parameters, *stages.WITH_PARAMETERS)
 
 
 def media_adstock_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +120,7 @@ def media_budget_lock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_budget_optimum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the split of each market's budget that earns most, and report what it would gain."""
-    run = Run(spark, data_dir, output_dir)
-    budgets = run.table(
-        "media/optimal_budgets", lambda: planning.optimal_budgets(_weeks(spark, data_dir), _draws(spark, data_dir))
-    )
-    run.report("media/reports/budget_lift", lambda: planning.budget_lift(budgets))
-    return budgets
+    return Run(spark, data_dir, output_dir).produce(stages.optimal_budgets, stages.lift_report)
 
 
 def media_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:

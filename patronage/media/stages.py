@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import named, ratio
 from patronage.media import attribution, chains, fitting, planning, series
 from patronage.media.response import CHANNELS
 from patronage.operators.ordering import ordered_list
-from patronage.operators.rules import any_null, range_rules
-from patronage.plans.execution import side_by_side
+from patronage.operators.rules import range_rules
+from patronage.plans import stage
 from patronage.plans.run import Run
 
 PARAMETER_SCHEMA = (
@@ -20,53 +18,112 @@ PARAMETER_SCHEMA = (
 )
 
 
+def _weeks_and_draws(run: Run) -> tuple[DataFrame, DataFrame]:
+    return run.read("media_weeks"), run.read("media_draws")
+
+
+@stage.table("media/design", rules=range_rules(**{f"{channel}_spend": (0, None) for channel in CHANNELS}))
 def design(run: Run) -> DataFrame:
     """Every market's weeks with trend, seasons and split."""
-    rules = range_rules(**{f"{channel}_spend": (0, None) for channel in CHANNELS})
-    return run.table("media/design", lambda: series.design_table(run.read("media_weeks")), rules)
+    return series.design_table(run.read("media_weeks"))
 
 
+@stage.report("media/reports/short_markets")
+def short_markets_report(run: Run) -> DataFrame:
+    """The markets that are too short to fit and validate."""
+    return fitting.short_markets(design(run))
+
+
+@stage.table("media/fits")
 def fits(run: Run) -> DataFrame:
-    """Parameters and fit diagnostics of every market that has test weeks."""
-    inputs = fitting.model_inputs(design(run))
-    return run.table("media/fits", lambda: fitting.fit_markets(inputs.where(f"market_weeks > {series.TRAIN_WEEKS}")))
+    """Parameters and fit diagnostics of every other market."""
+    return fitting.fit_markets(fitting.model_inputs(design(run)).where(f"market_weeks > {series.TRAIN_WEEKS}"))
 
 
+@stage.table(
+    "media/forecasts", rules={"complete": "predicted IS NULL", **range_rules(**dict.fromkeys(CHANNELS, (0, None)))}
+)
 def forecasts(run: Run) -> DataFrame:
     """Every fitted market's weekly predictions by channel."""
-    rules = {"complete": any_null(["predicted"]), **range_rules(**dict.fromkeys(CHANNELS, (0, None)))}
-    return run.table("media/forecasts", lambda: fitting.forecast(fitting.model_inputs(design(run)), fits(run)), rules)
+    return fitting.forecast(fitting.model_inputs(design(run)), fits(run))
+
+
+@stage.report("media/reports/test_errors")
+def errors_report(run: Run) -> DataFrame:
+    """Every fitted market's errors on its test weeks."""
+    return fitting.forecast_errors(forecasts(run))
+
+
+@stage.table("media/posterior_{per_chain}/draws")
+def posterior_draws(run: Run, per_chain: int) -> DataFrame:
+    """Every market's posterior draws."""
+    return fitting.sample_markets(fitting.model_inputs(series.design_table(run.read("media_weeks"))), draws=per_chain)
+
+
+@stage.report("media/posterior_{per_chain}/convergence")
+def convergence_report(run: Run, per_chain: int) -> DataFrame:
+    """Whether the chains of those draws can be trusted."""
+    return chains.convergence(posterior_draws(run, per_chain=per_chain))
 
 
-def _nested_decomposition(decomposition: DataFrame) -> DataFrame:
+@stage.table("media/optimal_budgets", rules=range_rules(optimal_spend=(0, None)))
+def optimal_budgets(run: Run) -> DataFrame:
+    """The best split of every market's budget."""
+    return planning.optimal_budgets(*_weeks_and_draws(run))
+
+
+@stage.report("media/reports/budget_lift")
+def lift_report(run: Run) -> DataFrame:
+    """What every market gains from it."""
+    return planning.budget_lift(optimal_budgets(run))
+
+
+@stage.report("media/results/parameters")
+def parameters_file(run: Run) -> DataFrame:
+    """The planning parameters of every channel."""
+    return attribution.planning_parameters(*_weeks_and_draws(run))
+
+
+def exported_parameters(run: Run) -> DataFrame:
+    """The planning parameters as read back from their file."""
+    return run.spark.read.json(parameters_file(run), PARAMETER_SCHEMA, mode="FAILFAST")
+
+
+@stage.report("media/results/decomposition")
+def decomposition_file(run: Run) -> DataFrame:
+    """Per market, the list of decomposed training weeks, with totals and shares."""
     parts = ("base_revenue", *CHANNELS)
     totals = ", ".join(f"'{part}', sum({part})" for part in parts)
     shares = ", ".join(f"'{part}', {ratio(f'sum({part})', 'sum(revenue)')}" for part in parts)
     weekly = ordered_list(f"struct(date_week, revenue, {', '.join(parts)})", "date_week")
-    return decomposition.groupBy("market_id").agg(
-        *named(weekly=weekly, totals=f"map({totals})", shares=f"map({shares})")
-    )
+    markets = attribution.weekly_decomposition(*_weeks_and_draws(run)).groupBy("market_id")
+    return markets.agg(*named(weekly=weekly, totals=f"map({totals})", shares=f"map({shares})"))
+
+
+@stage.report("media/results/returns_on_spend")
+def returns_file(run: Run) -> DataFrame:
+    """Every channel's return on spend with its interval."""
+    return attribution.returns_on_spend(*_weeks_and_draws(run))
+
+
+@stage.report("media/results/response_curves")
+def curves_file(run: Run) -> DataFrame:
+    """Every channel's response curve as a list of points."""
+    points = planning.response_curves(exported_parameters(run))
+    channels = points.groupBy(*series.CHANNEL_KEY, "current_slope", "most_saturated")
+    return channels.agg(*named(curve=ordered_list("struct(spend, contribution)", "point_no")))
 
 
-def _nested_curves(curves: DataFrame) -> DataFrame:
-    points = ordered_list("struct(spend, contribution)", "point_no")
-    return curves.groupBy(*series.CHANNEL_KEY, "current_slope", "most_saturated").agg(*named(curve=points))
+@stage.report("media/results/decay")
+def decay_file(run: Run) -> DataFrame:
+    """Every channel's decay weights."""
+    return chains.decay_profiles(run.read("media_draws"))
 
 
-def export_results(run: Run, weeks: DataFrame, draws: DataFrame, folder: str = "media/results") -> DataFrame:
-    """Write the six result files for a set of draws, and return the planning parameters as read back."""
+@stage.report("media/results/optimal_allocation")
+def allocation_file(run: Run) -> DataFrame:
+    """The optimal budgets."""
+    return optimal_budgets(run)
 
-    def parameters_and_curves() -> DataFrame:
-        written = run.report(f"{folder}/parameters", lambda: attribution.planning_parameters(weeks, draws))
-        stored = run.spark.read.json(written, PARAMETER_SCHEMA, mode="FAILFAST")
-        run.report(f"{folder}/response_curves", lambda: _nested_curves(planning.response_curves(stored)))
-        return stored
 
-    others = {
-        "decomposition": lambda: _nested_decomposition(attribution.weekly_decomposition(weeks, draws)),
-        "returns_on_spend": lambda: attribution.returns_on_spend(weeks, draws),
-        "decay": lambda: chains.decay_profiles(draws),
-        "optimal_allocation": lambda: planning.optimal_budgets(weeks, draws),
-    }
-    writers = [partial(run.report, f"{folder}/{name}", build) for name, build in others.items()]
-    return side_by_side(run.spark, parameters_and_curves, *writers)[0]
+WITH_PARAMETERS = (decomposition_file, returns_file, curves_file, decay_file, allocation_file)

@@ -6,6 +6,8 @@ given the same folder share the trained models.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import named
@@ -17,8 +19,6 @@ from patronage.plans.execution import materialize, side_by_side
 from patronage.plans.run import Run
 from patronage.sources.tables import read_table
 
-FEEDBACK_DAYS = 90
-
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visitor_events")
@@ -38,17 +38,12 @@ def _categorised_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_interaction_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the last ninety days as weighted feedback, leaving out visitors who merely passed by."""
-
-    def build() -> DataFrame:
-        return events.implicit_feedback(events.pair_activity(events.last_days(_log(spark, data_dir), FEEDBACK_DAYS)))
-
-    return Run(spark, data_dir, output_dir).table("offers/recent_interactions", build)
+    return stages.recent_interactions(Run(spark, data_dir, output_dir))
 
 
 def item_latest_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the present value of every item property, from a change log in any number of files."""
-    run = Run(spark, data_dir, output_dir)
-    return run.table("offers/latest_properties", lambda: catalog.latest_properties(run.read("item_properties")))
+    return stages.latest_properties(Run(spark, data_dir, output_dir))
 
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +60,7 @@ def visitor_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every item's demand, category and availability, also as JSON metadata."""
-    run = Run(spark, data_dir, output_dir)
-
-    def build() -> DataFrame:
-        log, changes = run.read("visitor_events"), run.read("item_properties")
-        return features.describe_items(log, events.pair_activity(log), changes, category_paths(spark, data_dir))
-
-    items = run.table("offers/current_items", build)
-    run.report("offers/current_item_metadata", lambda: items)
-    return items
+    return Run(spark, data_dir, output_dir).produce(stages.current_items, stages.current_item_metadata)
 
 
 def visitor_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,18 +75,21 @@ def offer_candidates(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def next_offer_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw shop logs to five personal offers per visitor, or bestsellers for newcomers."""
-    return Run(spark, data_dir, output_dir).together(stages.recommendations, stages.grades, stages.item_metadata)[0]
+    run = Run(spark, data_dir, output_dir)
+    return run.produce(stages.recommendations, stages.evaluation_report, stages.item_metadata)
 
 
 def offer_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grade each later buyer's top five with and without re-ranking, to see what the ranker adds."""
-    return stages.grades(Run(spark, data_dir, output_dir)).where("model_name <> 'bestsellers'")
+    grades = Run(spark, data_dir, output_dir).produce(stages.grades, stages.evaluation_report)
+    return grades.where("model_name <> 'bestsellers'")
 
 
 def offer_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say of every personal offer what kind of suggestion it is and which features spoke for it."""
     run = Run(spark, data_dir, output_dir)
-    offers = badges.badge_personal_offers(stages.ranked_offers(run), stages.activity(run), stages.known_items(run))
+    items = catalog.item_catalog(stages.property_changes(run, HISTORY_DAYS))
+    offers = badges.badge_personal_offers(stages.ranked_offers(run), stages.activity(run, day=HISTORY_DAYS), items)
     explained = stages.ranker(run).with_reasons(offers, stages.described_candidates(run))
     return explained.select("visitor_id", "offer_rank", "item_id", "category_id", "confidence", "offer_type", "drivers")
 
@@ -108,9 +98,9 @@ def offers_for_profiles(
     spark: SparkSession, data_dir: str, profiles: DataFrame, output_dir: str | None = None
 ) -> DataFrame:
     """Recommend five items for each described visitor; ``recommend_for_profiles`` lists the columns."""
-    run = Run(spark, data_dir, output_dir)
-    shop = run.together(stages.visitors, stages.items, stages.tastes, stages.factors, stages.ranker, stages.bestsellers)
-    return personas.recommend_for_profiles(profiles, *shop)
+    run, factors = Run(spark, data_dir, output_dir), partial(stages.factors.saved, day=HISTORY_DAYS)
+    fitted = run.together(stages.shop_features, factors, stages.ranker, stages.bestsellers)
+    return personas.recommend_for_profiles(profiles, *fitted)
 
 
 def bestseller_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

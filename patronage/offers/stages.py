@@ -1,8 +1,8 @@
-"""The stored stages behind the offer jobs. Each builds the ones before it as needed.
+"""The stored stages behind the offer jobs.
 
 Most stages describe the shop as it was at the end of a ``day``. Offers are made as of the last day
-of history. The ranker learns from the same stages as of fifteen days earlier and from the purchases
-in between, so it is trained on candidates that had not seen their labels.
+of history. The ranker learns from the same stages as of fifteen days earlier and from what visitors
+did in between, so it is trained on candidates that had not seen their labels.
 """
 
 from __future__ import annotations
@@ -11,170 +11,174 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from patronage.offers import catalog, evaluation, features, popularity
-from patronage.offers.events import (
-    HISTORY_DAYS,
-    IS_COLD_START,
-    IS_VIEW,
-    OUTCOME_DAYS,
-    ShopCalendar,
-    implicit_feedback,
-    pair_activity,
-    purchased_pairs,
-)
+from patronage.offers import catalog, evaluation, events, features, popularity
+from patronage.offers.events import HISTORY_DAYS, IS_COLD_START, IS_VIEW, OUTCOME_DAYS, ShopCalendar
 from patronage.offers.factors import Factors
-from patronage.offers.ranker import Ranker, describe_candidates, offer_lists
+from patronage.offers.ranker import Ranker, ShopFeatures, offer_lists
 from patronage.offers.retrieval import best_unseen_items
 from patronage.operators.rules import range_rules
+from patronage.plans import stage
 from patronage.plans.execution import spread
 from patronage.plans.run import Run
 
 RANKER_DAY = HISTORY_DAYS - OUTCOME_DAYS
+RECENT_DAYS = 90
 
 
-def _calendar(run: Run) -> ShopCalendar:
-    return ShopCalendar(**run.document("offers/calendar", lambda: vars(ShopCalendar.of(run.read("visitor_events")))))
+@stage.table("offers/recent_interactions")
+def recent_interactions(run: Run) -> DataFrame:
+    """The weighted interactions of the log's last ninety days."""
+    return events.implicit_feedback(events.pair_activity(events.last_days(run.read("visitor_events"), RECENT_DAYS)))
 
 
-def _events(run: Run, first_day: int, last_day: int) -> DataFrame:
-    return run.read("visitor_events").where(_calendar(run).days(first_day, last_day))
+@stage.table("offers/latest_properties")
+def latest_properties(run: Run) -> DataFrame:
+    """The present value of every item property."""
+    return catalog.latest_properties(run.read("item_properties"))
 
 
-def _changes(run: Run, day: int) -> DataFrame:
-    return run.read("item_properties").where(f"recorded_ms < {_calendar(run).end_of(day)}")
+@stage.table("offers/category_paths")
+def category_paths(run: Run) -> DataFrame:
+    """Every category's place in the tree."""
+    return catalog.rooted_paths(catalog.category_lineages(run.read("category_tree")))
 
 
-def _events_after(run: Run, day: int) -> DataFrame:
-    return _events(run, day + 1, day + OUTCOME_DAYS)
+@stage.table("offers/current_items")
+def current_items(run: Run) -> DataFrame:
+    """The items' features over the whole log."""
+    log = run.read("visitor_events")
+    return features.describe_items(log, events.pair_activity(log), run.read("item_properties"), category_paths(run))
 
 
-def _training_outcomes(run: Run) -> DataFrame:
-    return pair_activity(_events_after(run, RANKER_DAY).where(f"NOT {IS_VIEW}"))
+@stage.report("offers/current_item_metadata")
+def current_item_metadata(run: Run) -> DataFrame:
+    """The same as JSON."""
+    return current_items(run)
 
 
-def known_items(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
-    """The items' attributes as recorded up to the day."""
-    return catalog.item_catalog(_changes(run, day))
+@stage.document("offers/calendar", ShopCalendar)
+def calendar(run: Run) -> ShopCalendar:
+    """Where the log's first day begins."""
+    return ShopCalendar.of(run.read("visitor_events"))
 
 
-def category_paths(run: Run) -> DataFrame:
-    """Every category's place in the tree."""
-    return run.table(
-        "offers/category_paths", lambda: catalog.rooted_paths(catalog.category_lineages(run.read("category_tree")))
-    )
+def _events(run: Run, first_day: int, last_day: int) -> DataFrame:
+    return run.read("visitor_events").where(calendar(run).days(first_day, last_day))
+
 
+def property_changes(run: Run, day: int) -> DataFrame:
+    """The item change log up to the day."""
+    return run.read("item_properties").where(f"recorded_ms < {calendar(run).end_of(day)}")
 
-def activity(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
+
+@stage.table("offers/day_{day}/activity")
+def activity(run: Run, day: int) -> DataFrame:
     """What each visitor has done with each item."""
-    return run.table(f"offers/day_{day}/activity", lambda: pair_activity(_events(run, 1, day)))
+    return events.pair_activity(_events(run, 1, day))
 
 
-def feedback(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
+@stage.table("offers/day_{day}/interactions")
+def feedback(run: Run, day: int) -> DataFrame:
     """The active visitors' weighted interactions."""
-    return run.table(f"offers/day_{day}/interactions", lambda: implicit_feedback(activity(run, day)))
+    return events.implicit_feedback(activity(run, day=day))
 
 
-def tastes(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
+@stage.table("offers/day_{day}/tastes")
+def tastes(run: Run, day: int) -> DataFrame:
     """What each visitor has done in each category."""
+    known_items = catalog.item_catalog(property_changes(run, day))
+    return features.category_tastes(features.with_category(activity(run, day=day), known_items))
 
-    def build() -> DataFrame:
-        return features.category_tastes(features.with_category(activity(run, day), known_items(run, day)))
-
-    return run.table(f"offers/day_{day}/tastes", build)
 
-
-def visitors(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
+@stage.table("offers/day_{day}/visitors")
+def visitors(run: Run, day: int) -> DataFrame:
     """The visitors' features."""
-    return run.table(
-        f"offers/day_{day}/visitors", lambda: features.describe_visitors(_events(run, 1, day), tastes(run, day))
-    )
+    return features.describe_visitors(_events(run, 1, day), tastes(run, day=day))
 
 
-def items(run: Run, day: int = HISTORY_DAYS) -> DataFrame:
+@stage.table("offers/day_{day}/items")
+def items(run: Run, day: int) -> DataFrame:
     """The items' features."""
+    paths = category_paths(run)
+    return features.describe_items(_events(run, 1, day), activity(run, day=day), property_changes(run, day), paths)
+
+
+@stage.report("offers/item_metadata")
+def item_metadata(run: Run) -> DataFrame:
+    """The features of the items on offer, for whatever displays them."""
+    return items(run, day=HISTORY_DAYS)
 
-    def build() -> DataFrame:
-        paths = category_paths(run)
-        return features.describe_items(_events(run, 1, day), activity(run, day), _changes(run, day), paths)
 
-    return run.table(f"offers/day_{day}/items", build)
+def shop_features(run: Run, day: int = HISTORY_DAYS) -> ShopFeatures:
+    """The three feature tables of a day."""
+    return ShopFeatures(*run.together(*(partial(table, day=day) for table in (visitors, items, tastes))))
 
 
-def factors(run: Run, day: int = HISTORY_DAYS) -> Factors:
-    """The factor model, read back from storage so that nothing depends on the fit's long lineage."""
-    return run.model(f"offers/day_{day}/factors", Factors, lambda: Factors.fit(feedback(run, day)), reload=True)
+@stage.model("offers/day_{day}/factors", Factors)
+def factors(run: Run, day: int) -> Factors:
+    """The factor model. Users take the saved copy, so that nothing depends on the fit's long lineage."""
+    return Factors.fit(feedback(run, day=day))
 
 
+@stage.table("offers/candidates", rules={"finite_affinity": "isnan(affinity - affinity)"})
 def candidates(run: Run) -> DataFrame:
     """Every active visitor's fifty best unseen items."""
+    model = factors.saved(run, day=HISTORY_DAYS)
+    return best_unseen_items(model.visitors, model.items, feedback(run, day=HISTORY_DAYS))
 
-    def build() -> DataFrame:
-        model = factors(run)
-        return best_unseen_items(model.visitors, model.items, feedback(run))
 
-    return run.table("offers/candidates", build, {"finite_affinity": "isnan(affinity - affinity)"})
+def _training_outcomes(run: Run) -> DataFrame:
+    return events.pair_activity(_events(run, RANKER_DAY + 1, HISTORY_DAYS).where(f"NOT {IS_VIEW}"))
 
 
 def _training_candidates(run: Run) -> DataFrame:
     """The earlier candidates of those who went on to cart or buy; other visitors' lists hold no order to learn."""
-    model = factors(run, RANKER_DAY)
+    model = factors.saved(run, day=RANKER_DAY)
     buyers = model.visitors.join(_training_outcomes(run).select("visitor_id").distinct(), "visitor_id")
-    return best_unseen_items(buyers, model.items, feedback(run, RANKER_DAY))
+    return best_unseen_items(buyers, model.items, feedback(run, day=RANKER_DAY))
 
 
+@stage.model("offers/ranker", Ranker)
 def ranker(run: Run) -> Ranker:
     """The purchase ranker."""
-
-    def fit() -> Ranker:
-        earlier = run.together(
-            _training_candidates, *(partial(stage, day=RANKER_DAY) for stage in (visitors, items, tastes))
-        )
-        return Ranker.fit(describe_candidates(*earlier), _training_outcomes(run))
-
-    return run.model("offers/ranker", Ranker, fit)
+    shortlists, shop = run.together(_training_candidates, partial(shop_features, day=RANKER_DAY))
+    return Ranker.fit(shop.describe(shortlists), _training_outcomes(run))
 
 
+@stage.document("offers/bestsellers")
 def bestsellers(run: Run) -> list[int]:
     """The bestsellers of the last thirty days of history."""
-    first_day = HISTORY_DAYS - popularity.BESTSELLER_DAYS + 1
-    return run.document(
-        "offers/bestsellers", lambda: {"items": popularity.bestsellers(_events(run, first_day, HISTORY_DAYS))}
-    )["items"]
+    return popularity.bestsellers(_events(run, HISTORY_DAYS - popularity.BESTSELLER_DAYS + 1, HISTORY_DAYS))
 
 
 def described_candidates(run: Run) -> DataFrame:
     """The candidates, with the ranker's features, of every visitor who is not cold-start."""
-    shortlists, people, *others = run.together(candidates, visitors, items, tastes)
-    return describe_candidates(shortlists, people.where(f"NOT ({IS_COLD_START})"), *others)
+    shortlists, shop = run.together(candidates, shop_features)
+    return shop.describe(shortlists).where(f"NOT ({IS_COLD_START})")
 
 
+@stage.table("offers/ranked_offers", rules=range_rules(confidence=(0, 1)))
 def ranked_offers(run: Run) -> DataFrame:
     """Every visitor's five best candidates, with their features."""
-
-    def build() -> DataFrame:
-        model, described = run.together(ranker, described_candidates)
-        return model.best(spread(described, "visitor_id"))
-
-    return run.table("offers/ranked_offers", build, range_rules(confidence=(0, 1)))
+    model, described = run.together(ranker, described_candidates)
+    return model.best(spread(described, "visitor_id"))
 
 
+@stage.table("offers/recommendations")
 def recommendations(run: Run) -> DataFrame:
     """Every visitor's offers or bestsellers."""
-    return run.table("offers/recommendations", lambda: offer_lists(*run.together(visitors, ranked_offers, bestsellers)))
-
-
-def item_metadata(run: Run) -> None:
-    """The items' features as JSON, for whatever displays the offers."""
-    run.report("offers/item_metadata", lambda: items(run))
+    return offer_lists(*run.together(partial(visitors, day=HISTORY_DAYS), ranked_offers, bestsellers))
 
 
+@stage.table("offers/grades")
 def grades(run: Run) -> DataFrame:
-    """The three competing lists graded per later buyer, with a report of the means."""
+    """The re-ranked list and both baselines, graded per visitor who bought after the history."""
+    lists = evaluation.competing_lists(recommendations(run), candidates(run), bestsellers(run))
+    purchases = events.purchased_pairs(_events(run, HISTORY_DAYS + 1, HISTORY_DAYS + OUTCOME_DAYS))
+    return evaluation.grade_lists(lists, purchases)
 
-    def build() -> DataFrame:
-        lists = evaluation.competing_lists(recommendations(run), candidates(run), bestsellers(run))
-        return evaluation.grade_lists(lists, purchased_pairs(_events_after(run, HISTORY_DAYS)))
 
-    graded = run.table("offers/grades", build)
-    run.report("offers/reports/evaluation", lambda: evaluation.mean_grades(graded, ["model_name"]))
-    return graded
+@stage.report("offers/reports/evaluation")
+def evaluation_report(run: Run) -> DataFrame:
+    """The mean grades of the three lists."""
+    return evaluation.mean_grades(grades(run), ["model_name"])

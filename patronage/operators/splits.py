@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import first_match, literal, named
@@ -45,7 +47,7 @@ def split_by_time(frame: DataFrame, time: str, train_months: int, total_months:
     return frame.select("*", *named(split=split))
 
 
-def random_rows(frame: DataFrame, key: str, count: int, seed: int = SEED) -> DataFrame:
+def random_rows(frame: DataFrame, keys: Sequence[str], count: int, seed: int = SEED) -> DataFrame:
     """A seeded random sample of ``count`` rows, or all rows if there are fewer."""
-    drawn = frame.selectExpr("*", f"xxhash64({seed}, 'sample', {key}) AS _lot")
+    drawn = frame.selectExpr("*", f"xxhash64({seed}, 'sample', {', '.join(keys)}) AS _lot")
     return drawn.orderBy("_lot").limit(count).drop("_lot")

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_CONCURRENT_ACTIONS = 8
+_CONCURRENT_ACTIONS = 12
 _folder_lock = threading.Lock()
 
 

@@ -3,30 +3,25 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
-from typing import Literal, TypeVar
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators.rules import require_no_violations, violation_counters
 from patronage.plans.execution import scratch_folder, side_by_side
 from patronage.sources import files
-from patronage.sources.tables import CSV_WRITE_OPTIONS, read_table
+from patronage.sources.tables import read_table
 from patronage.sources.versions import Versions
 
-Model = TypeVar("Model")
-
 
 class Run:
-    """The stages of a job, each published by version under one output folder.
+    """The context in which stages (see :mod:`patronage.plans.stage`) are built and stored.
 
-    A stage is finished once it is written and its checks have passed. A later run with the same
-    output folder takes finished stages as they are. That is how a job resumes after a stop, and how
-    jobs share a trained model. ``reuse`` says when: while the input files are the same, 'always'
-    for jobs that add to a record over time, or 'never'. Without ``output_dir``, the stages go to a
-    new folder inside ``spark.checkpoint.dir``.
+    A later run with the same output folder takes finished stages as they are. That is how a job
+    resumes after a stop, and how jobs share a trained model. ``reuse`` says when: while the input
+    files are the same, 'always' for jobs that add to a record over time, or 'never'. Without
+    ``output_dir``, the stages go to a new folder inside ``spark.checkpoint.dir``.
     """
 
     def __init__(
@@ -36,94 +31,41 @@ class Run:
         output_dir: str | None = None,
         reuse: Literal["same_input", "always", "never"] = "same_input",
     ):
-        self.spark, self.data_dir = spark, data_dir
+        self.spark, self.data_dir, self.reuse = spark, data_dir, reuse
         self.output_dir = output_dir or scratch_folder(spark)
-        self._input, self._reuse = files.fingerprint(spark, data_dir) if output_dir else data_dir, reuse
-        self._finished: dict[str, Versions] = {}
-        self._opened: dict[str, object] = {}
+        self.input_fingerprint = files.fingerprint(spark, data_dir) if output_dir else data_dir
+        self._results: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     def read(self, table: str, verify: bool = False) -> DataFrame:
         """An input table."""
         return read_table(self.spark, self.data_dir, table, verify)
 
-    def together(self, *stages: Callable[[Run], object]) -> list:
-        """Call stage functions side by side; an earlier stage that several of them need is built once."""
-        return side_by_side(self.spark, *(partial(stage, self) for stage in stages))
-
-    def path(self, stage: str) -> str:
-        """The folder that holds a stage's versions."""
-        return f"{self.output_dir}/{stage}"
-
-    def finished(self, stage: str) -> bool:
-        """Whether this run can take a stage as it is."""
-        if stage not in self._finished and self._reuse != "never":
-            versions = Versions(self.spark, self.path(stage))
-            if versions.receipt and (self._reuse == "always" or versions.receipt["input"] == self._input):
-                self._finished[stage] = versions
-        return stage in self._finished
-
-    def table(
-        self,
-        stage: str,
-        build: Callable[[], DataFrame],
-        rules: Mapping[str, str] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """A stage stored as Parquet.
-
-        ``rules`` map names to conditions that no row may meet; they are counted while writing, at
-        no extra scan. ``check`` is given the stored table and raises if it is unfit.
-        """
-
-        def write(folder: str) -> dict:
-            rows, violations = build(), Observation()
-            (rows.observe(violations, *violation_counters(rules)) if rules else rows).write.parquet(folder)
-            if rules:
-                require_no_violations(stage, violations.get)
-            if check:
-                check(self.spark.read.schema(rows.schema).parquet(folder))
-            return {"schema": rows.schema.jsonValue()}
+    def path(self, name: str) -> str:
+        """The folder that holds the versions of an output."""
+        return f"{self.output_dir}/{name}"
 
-        stored = self._finish(stage, write)
-        if stage not in self._opened:
-            schema = StructType.fromJson(stored.receipt["schema"])
-            self._opened[stage] = self.spark.read.schema(schema).parquet(stored.current)
-        return self._opened[stage]
-
-    def stored_or(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stage's table if it is finished; otherwise the same rows, without storing them."""
-        return self.table(stage, build) if self.finished(stage) else build()
-
-    def model(self, stage: str, kind: type[Model], fit: Callable[[], Model], reload: bool = False) -> Model:
-        """A stage that holds a model with ``save`` and ``load``; ``reload`` insists on the saved copy."""
-
-        def write(folder: str) -> None:
-            self._opened[stage] = fit()
-            self._opened[stage].save(self.spark, folder)
-
-        stored = self._finish(stage, write)
-        if reload or stage not in self._opened:
-            self._opened[stage] = kind.load(self.spark, stored.current)
-        return self._opened[stage]
-
-    def report(self, stage: str, build: Callable[[], DataFrame]) -> str:
-        """A stage stored as JSON lines, for people and dashboards; returns the folder of the files."""
-        return self._finish(stage, lambda folder: build().write.json(folder, ignoreNullFields=False)).current
-
-    def extract(self, stage: str, build: Callable[[], DataFrame]) -> str:
-        """A stage stored as CSV, for other systems; returns the folder of the files."""
-        return self._finish(stage, lambda folder: build().write.csv(folder, **CSV_WRITE_OPTIONS)).current
-
-    def document(self, stage: str, build: Callable[[], dict]) -> dict:
-        """A stage small enough to be the ``content`` of its own JSON receipt, as read back from there."""
-        return self._finish(stage, lambda _: {"content": build()}).receipt["content"]
+    def together(self, *stages: Callable[[Run], Any]) -> list:
+        """The results of several stages, built side by side; an earlier stage that they share is built once."""
+        return side_by_side(self.spark, *(partial(stage, self) for stage in stages))
 
-    def _finish(self, stage: str, write: Callable[[str], dict | None]) -> Versions:
-        with self._locks.setdefault(stage, threading.Lock()):
-            if not self.finished(stage):
-                versions = Versions(self.spark, self.path(stage))
-                version = versions.reserve()
-                versions.publish(version, input=self._input, **(write(versions.folder(version)) or {}))
-                self._finished[stage] = versions
-        return self._finished[stage]
+    def produce(self, result: Callable[[Run], Any], *also: Callable[[Run], Any]) -> Any:
+        """The result of one stage, once it and the ones that go with it are finished."""
+        return self.together(result, *also)[0]
+
+    def accepts(self, versions: Versions) -> bool:
+        """Whether the current version of a stage, left by an earlier run, can be taken as it is."""
+        if not versions.receipt or self.reuse == "never":
+            return False
+        return self.reuse == "always" or versions.receipt["input"] == self.input_fingerprint
+
+    def has(self, name: str) -> bool:
+        """Whether the stage of this name is finished."""
+        return name in self._results or self.accepts(Versions(self.spark, self.path(name)))
+
+    def once(self, name: str, obtain: Callable[[], Any]) -> Any:
+        """The run's result of this name; of several threads that ask, the first obtains it and the others wait."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = obtain()
+            return self._results[name]

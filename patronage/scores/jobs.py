@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.models.calibration import Calibrator
 from patronage.plans.execution import materialize
 from patronage.plans.run import Run
-from patronage.scores import decisions, diagnostics, metrics, monitoring
+from patronage.scores import decisions, diagnostics, metrics, monitoring, stages
 from patronage.scores.cases import decided_cases, scored_cases
 from patronage.sources.tables import read_table
 
@@ -45,12 +44,8 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_isotonic_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save a monotone correction of the scores from known outcomes, and apply it to every case."""
-    run = Run(spark, data_dir, output_dir)
-    log = run.read("risk_log")
-    calibrator = run.model(
-        "scores/calibration", Calibrator, lambda: Calibrator.fit(decided_cases(log), "score", "outcome")
-    )
-    return calibrator.apply(scored_cases(log).drop("outcome"), "score", "calibrated")
+    calibrator = stages.calibrator(Run(spark, data_dir, output_dir))
+    return calibrator.apply(scored_cases(_log(spark, data_dir)).drop("outcome"), "score", "calibrated")
 
 
 def cost_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +83,7 @@ def score_stability_index(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the first month's score distribution and rate every month's drift from it."""
     run = Run(spark, data_dir, output_dir)
     cases = scored_cases(run.read("risk_log"), "scored_at")
-    return monitoring.drift_by_period(cases, monitoring.stored_baseline(run), "month").drop("mean_score")
+    return monitoring.drift_by_period(cases, stages.baseline(run), "month").drop("mean_score")
 
 
 def score_monitors(spark: SparkSession, data_dir: str) -> DataFrame:

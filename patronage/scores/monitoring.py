@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, literal, lookup, named
 from patronage.operators.drift import Baseline, drift_status, measure_baselines
-from patronage.plans.run import Run
 from patronage.scores.cases import TIER_LIMITS, scored_cases
 
 # How far each monitored figure may stray from what is expected.
@@ -23,11 +20,6 @@ def first_month_baseline(log: DataFrame) -> Baseline:
     )["score"]
 
 
-def stored_baseline(run: Run) -> Baseline:
-    """The baseline of the run's audit log, written as JSON and read back."""
-    return Baseline(**run.document("scores/baseline", lambda: asdict(first_month_baseline(run.read("risk_log")))))
-
-
 def drift_by_period(cases: DataFrame, baseline: Baseline, unit: str) -> DataFrame:
     """Cases, mean score, PSI and status per 'week' or 'month'. ``cases`` may be a stream."""
     periods = cases.groupBy(*named(**{f"{unit}_start": f"trunc(scored_at, '{unit}')"})).agg(

@@ -8,13 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.sql import named
-from patronage.models.shapley import Explainer
 from patronage.operators.paging import page_filter, paged_listings
 from patronage.plans.run import Run
 from patronage.retail.cleaning import DOMESTIC
 from patronage.send_time import engagement, evaluation, scenarios, stages, versions
-from patronage.send_time.model import at_best_slot, weekly_heatmaps
+from patronage.send_time.model import explain_best_slots
 from patronage.send_time.profiles import SEGMENTS, purchase_rhythms, recency_and_frequency, segment_customers
 from patronage.send_time.sends import rule_report, valid_sends
 from patronage.send_time.synthesis import synthesise_sends
@@ -31,7 +29,7 @@ def _sends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_sends_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the sends that can be trusted, quarantine the rest and report which rules were broken."""
-    return stages.published_sends(Run(spark, data_dir, output_dir))
+    return Run(spark, data_dir, output_dir).produce(stages.valid_sends, *stages.WITH_VALID_SENDS)
 
 
 def campaign_sends_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +44,7 @@ def campaign_sends_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_time_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish known domestic customers' product purchases, the basis of their habit profiles."""
-    return stages.clean_lines(Run(spark, data_dir, output_dir))
+    return Run(spark, data_dir, output_dir).produce(stages.clean_lines, *stages.WITH_CLEAN_LINES)
 
 
 def send_time_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,66 +69,48 @@ def send_time_training_events(spark: SparkSession, data_dir: str, output_dir: st
 
 def send_time_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, calibrate and save the open model; return its scores on later sends next to a clock-only baseline."""
-    return stages.validated_predictions(Run(spark, data_dir, output_dir))
+    return Run(spark, data_dir, output_dir).produce(stages.predictions, *stages.WITH_MODEL)
 
 
 def send_time_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw lines and sends to a weekly heat map and three recommended slots for every customer."""
     run = Run(spark, data_dir, output_dir)
-    run.together(stages.clean_lines, stages.published_sends)
-    return run.together(stages.recommendations, stages.validated_predictions)[0]
+    run.together(stages.clean_lines, stages.valid_sends)
+    return run.produce(stages.recommendations, *stages.WITH_CLEAN_LINES, *stages.WITH_VALID_SENDS, *stages.WITH_MODEL)
 
 
 def send_time_hit_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each customer whether the slot that worked best in the test period was recommended."""
-    run = Run(spark, data_dir, output_dir)
-    model, segments = run.together(stages.open_model, stages.segments)
-    test_events = stages.training_events(run).where("split = 'test'")
-    hits = run.table(
-        "send_time/slot_hits", lambda: evaluation.slot_hits(test_events, stages.profiles(run), segments, model)
-    )
-    run.report("send_time/reports/hit_rates", lambda: evaluation.hit_rates(hits))
-    return hits
+    return Run(spark, data_dir, output_dir).produce(stages.slot_hits, stages.hit_rate_report)
 
 
 def send_time_ranking_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell how many of each customer's opens are among their three and five highest-scored sends."""
-    run = Run(spark, data_dir, output_dir)
-    scored = stages.open_model(run).with_probability(stages.training_events(run))
-    quality = run.table("send_time/ranking_quality", lambda: evaluation.ranking_quality(scored))
-    means = named(mean_precision="avg(precision_at_k)", mean_recall="avg(recall_at_k)")
-    run.report("send_time/reports/ranking_quality", lambda: quality.groupBy("k").agg(*means))
-    return quality
+    return Run(spark, data_dir, output_dir).produce(stages.ranking_quality, stages.ranking_report)
 
 
 def send_policy_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the log under one-size, per-segment and personal timing, to see what personalisation adds."""
     run = Run(spark, data_dir, output_dir)
-    model, segments = run.together(stages.open_model, stages.segments)
-    return evaluation.compare_policies(model.with_probability(stages.training_events(run)), segments)
+    return evaluation.compare_policies(*run.together(stages.scored_events, stages.segments))
 
 
 def send_time_what_if(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recommend and explain send slots for the shoppers described in 'send_time' requests."""
-    run = Run(spark, data_dir, output_dir)
-    model, background = run.together(stages.open_model, stages.background)
-    requests = read_requests(spark, data_dir, "send_time")
-    return scenarios.answer_what_if(requests, stages.profiles(run), model, Explainer(model.trees, background))
+    fitted = Run(spark, data_dir, output_dir).together(stages.median_profile, stages.open_model, stages.explainer)
+    return scenarios.answer_what_if(read_requests(spark, data_dir, "send_time"), *fitted)
 
 
 def send_time_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every customer's best slot with the five features that weigh most in its score."""
     run = Run(spark, data_dir, output_dir)
-    model, background = run.together(stages.open_model, stages.background)
-    advice = weekly_heatmaps(stages.profiles(run), model, "customer_id").join(stages.profiles(run), "customer_id")
-    explained = Explainer(model.trees, background).with_drivers(at_best_slot(advice))
-    return explained.select("customer_id", "send_dow", "send_hour", "probability", "drivers")
+    return explain_best_slots(*run.together(stages.profiles, stages.open_model, stages.explainer))
 
 
 def send_time_sensitivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Probe the open model by varying a typical customer's recency and regularity."""
     run = Run(spark, data_dir, output_dir)
-    return scenarios.sensitivity(stages.profiles(run), stages.open_model(run))
+    return scenarios.sensitivity(spark, *run.together(stages.median_established_profile, stages.open_model))
 
 
 def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None, months: int = 3) -> DataFrame:
@@ -140,9 +120,7 @@ def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None
     are kept, so a run after each month's end trains only the new one.
     """
     run = Run(spark, data_dir, output_dir, reuse="always")
-    return versions.slot_changes(
-        versions.monthly_best_slots(run, _purchases(spark, data_dir), _sends(spark, data_dir), months)
-    )
+    return versions.slot_changes(versions.monthly_best_slots(run, months))
 
 
 def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import literal, named
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.shapley import Explainer
-from patronage.operators.quantiles import medians
 from patronage.operators.requests import answer_valid
 from patronage.send_time.model import at_best_slot, weekly_heatmaps
-from patronage.send_time.profiles import ENOUGH_HISTORY, PROFILE_FEATURES
+from patronage.send_time.profiles import PROFILE_FEATURES
 from patronage.send_time.slots import slot_grid
 from patronage.sources.tables import literal_table
 
@@ -26,21 +25,23 @@ _REQUESTED = {
 }
 
 
-def _typical(profiles: DataFrame, apart_from: Sequence[str], to_whole: Callable[[float], int]) -> dict[str, str]:
-    """The median of the other profile features, as typed literals."""
-    middles = medians(profiles, [feature for feature in PROFILE_FEATURES if feature not in apart_from])
+def _typical(
+    medians: Mapping[str, float], apart_from: Collection[str], to_whole: Callable[[float], int]
+) -> dict[str, str]:
+    """The medians of the other profile features, as literals of the features' own types."""
     typical = {}
-    for feature, middle in middles.items():
-        kind = PROFILE_FEATURES[feature]
-        typical[feature] = f"{kind}({literal(middle if middle is None or kind == 'double' else to_whole(middle))})"
+    for feature, kind in PROFILE_FEATURES.items():
+        median = medians[feature]
+        if feature not in apart_from:
+            typical[feature] = f"{kind}({literal(median if median is None or kind == 'double' else to_whole(median))})"
     return typical
 
 
 def answer_what_if(
-    requests: DataFrame, profiles: DataFrame, model: CalibratedClassifier, explainer: Explainer
+    requests: DataFrame, medians: Mapping[str, float], model: CalibratedClassifier, explainer: Explainer
 ) -> DataFrame:
     """Heat map, best slots and the drivers of the very best slot for each described shopper."""
-    typical = named(**_typical(profiles, list(_REQUESTED), round))
+    typical = named(**_typical(medians, _REQUESTED, round))
 
     def answer(valid: DataFrame) -> DataFrame:
         shoppers = valid.select(
@@ -54,15 +55,16 @@ def answer_what_if(
 
 
 def sensitivity(
-    profiles: DataFrame,
+    spark: SparkSession,
+    medians: Mapping[str, float],
     model: CalibratedClassifier,
     recencies: Sequence[int] = (10, 30, 60, 120, 240),
     entropy_percents: Sequence[int] = (10, 30, 50, 70, 90),
 ) -> DataFrame:
-    """Best and mean open probability of a typical established customer, as recency and hour entropy vary."""
-    typical = _typical(profiles.where(ENOUGH_HISTORY), ["recency_days", "purchase_hour_entropy"], int)
+    """Best and mean open probability of the median customer, as recency and hour entropy vary."""
+    typical = _typical(medians, ["recency_days", "purchase_hour_entropy"], int)
     settings = literal_table(
-        profiles.sparkSession, ["recency_days", "entropy_pct"], itertools.product(recencies, entropy_percents)
+        spark, ["recency_days", "entropy_pct"], itertools.product(recencies, entropy_percents)
     )
     variants = settings.select("*", *named(**typical, purchase_hour_entropy="entropy_pct / 100")).where(
         "frequency IS NOT NULL"

@@ -1,153 +1,213 @@
-"""The stored stages behind the send-time jobs. Each builds the ones before it as needed."""
+"""The stored stages behind the send-time jobs."""
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import named
 from patronage.functions.statistics import seeded_uniform
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.logistic import LogisticModel, fit_logistic
-from patronage.operators.rules import any_not_binary, any_null, range_rules, require_columns, require_rows_per_key
+from patronage.models.shapley import Explainer
+from patronage.operators.quantiles import medians
+from patronage.operators.rules import any_not_binary, any_null, range_rules, require_rows_per_key
 from patronage.operators.splits import SEED, random_rows
-from patronage.plans.execution import side_by_side, spread
+from patronage.plans import stage
+from patronage.plans.execution import spread
 from patronage.plans.run import Run
 from patronage.retail.cleaning import DOMESTIC
 from patronage.scores import metrics
 from patronage.scores.cases import as_cases
-from patronage.send_time import model, sends, slots
-from patronage.send_time.profiles import PROFILE_FEATURES, habit_profiles, segment_customers
+from patronage.send_time import evaluation, model, sends, slots
+from patronage.send_time.profiles import ENOUGH_HISTORY, PROFILE_FEATURES, habit_profiles, segment_customers
+from patronage.send_time.slots import MODEL_FEATURES
 
 BACKGROUND_ROWS = 500
 
 
+@stage.table("send_time/clean_lines", rules=DOMESTIC.rules)
 def clean_lines(run: Run) -> DataFrame:
-    """Domestic purchase lines, with a report of what was dropped and an ordered CSV copy."""
-    raw = run.read("retail_lines")
-    clean = run.table("send_time/clean_lines", lambda: DOMESTIC.clean(raw), DOMESTIC.rules)
-    side_by_side(
-        run.spark,
-        lambda: run.report("send_time/reports/dropped_lines", lambda: DOMESTIC.drop_report(raw, clean.count())),
-        lambda: run.extract(
-            "send_time/clean_lines_csv", lambda: clean.orderBy("customer_id", "invoice_date", "invoice", "stock_code")
-        ),
-    )
-    return clean
-
-
-def published_sends(run: Run) -> DataFrame:
-    """The valid sends; the others go to quarantine, and the violations into a report."""
-    log = run.read("campaign_sends", verify=True)
-    valid, *_ = side_by_side(
-        run.spark,
-        lambda: run.table("send_time/sends", lambda: sends.valid_sends(log), sends.SEND_RULES),
-        lambda: run.table("send_time/quarantined_sends", lambda: sends.invalid_sends(log)),
-        lambda: run.report("send_time/reports/send_rules", lambda: sends.rule_report(log)),
-    )
-    return valid
+    """The domestic purchase lines."""
+    return DOMESTIC.clean(run.read("retail_lines"))
+
+
+@stage.report("send_time/reports/dropped_lines")
+def dropped_lines_report(run: Run) -> DataFrame:
+    """How many lines each cleaning rule dropped."""
+    return DOMESTIC.drop_report(run.read("retail_lines"), clean_lines(run).count())
+
+
+@stage.extract("send_time/clean_lines_csv")
+def clean_lines_extract(run: Run) -> DataFrame:
+    """The clean lines in a fixed order."""
+    return clean_lines(run).orderBy("customer_id", "invoice_date", "invoice", "stock_code")
+
+
+@stage.table("send_time/sends", rules=sends.SEND_RULES)
+def valid_sends(run: Run) -> DataFrame:
+    """The sends that keep every rule."""
+    return sends.valid_sends(run.read("campaign_sends", verify=True))
+
+
+@stage.table("send_time/quarantined_sends")
+def quarantined_sends(run: Run) -> DataFrame:
+    """The other sends, with the rules they break."""
+    return sends.invalid_sends(run.read("campaign_sends"))
+
+
+@stage.report("send_time/reports/send_rules")
+def send_rules_report(run: Run) -> DataFrame:
+    """Violations per rule, and whether the open rate is plausible."""
+    return sends.rule_report(run.read("campaign_sends"))
 
 
+@stage.table(
+    "send_time/profiles",
+    rules={"complete": any_null(PROFILE_FEATURES), **range_rules(purchase_hour_entropy=(0, 1))},
+    columns=["customer_id", *PROFILE_FEATURES],
+)
 def profiles(run: Run) -> DataFrame:
-    """Every customer's habit profile."""
-    return run.table(
-        "send_time/profiles",
-        lambda: habit_profiles(
-            run.stored_or("send_time/clean_lines", lambda: DOMESTIC.purchases(run.read("retail_lines")))
-        ),
-        {"complete": any_null(PROFILE_FEATURES), **range_rules(purchase_hour_entropy=(0, 1))},
-        lambda stored: require_columns(stored, ["customer_id", *PROFILE_FEATURES]),
-    )
+    """Every customer's habit profile; the clean lines are used if stored, but not stored for it."""
+    stored = clean_lines.finished(run)
+    return habit_profiles(clean_lines(run) if stored else DOMESTIC.purchases(run.read("retail_lines")))
 
 
+@stage.table("send_time/segments", rules=range_rules(r_score=(1, 4), f_score=(1, 4)))
 def segments(run: Run) -> DataFrame:
     """Every profiled customer's segment."""
-    return run.table(
-        "send_time/segments", lambda: segment_customers(profiles(run)), range_rules(r_score=(1, 4), f_score=(1, 4))
-    )
+    return segment_customers(profiles(run))
 
 
-def slot_grid(run: Run) -> DataFrame:
-    """Every profile at every weekly slot."""
+@stage.document("send_time/median_profile")
+def median_profile(run: Run) -> dict:
+    """The median of each profile feature."""
+    return medians(profiles(run), list(PROFILE_FEATURES))
+
 
-    def check(grid: DataFrame) -> None:
-        require_columns(grid, ["customer_id", *slots.MODEL_FEATURES])
-        require_rows_per_key(grid, "customer_id", slots.SLOTS)
+@stage.document("send_time/median_established_profile")
+def median_established_profile(run: Run) -> dict:
+    """The same among customers with enough history."""
+    return medians(profiles(run).where(ENOUGH_HISTORY), list(PROFILE_FEATURES))
 
-    rules = {"complete": any_null(slots.MODEL_FEATURES)}
-    return run.table("send_time/slot_grid", lambda: slots.slot_grid(spread(profiles(run), "customer_id")), rules, check)
+
+@stage.table(
+    "send_time/slot_grid",
+    rules={"complete": any_null(MODEL_FEATURES)},
+    columns=["customer_id", *MODEL_FEATURES],
+    check=lambda _, grid: require_rows_per_key(grid, "customer_id", slots.SLOTS),
+)
+def slot_grid(run: Run) -> DataFrame:
+    """Every profile at every weekly slot."""
+    return slots.slot_grid(spread(profiles(run), "customer_id"))
 
 
+@stage.table(
+    "send_time/training_events",
+    rules={"complete": any_null([*MODEL_FEATURES, "opened"]), "binary_label": any_not_binary(["opened"])},
+    columns=slots.EVENT_COLUMNS,
+)
 def training_events(run: Run) -> DataFrame:
     """Sends with features, label and split. The column check keeps clicks and purchases from leaking in."""
+    return slots.training_events(*run.together(valid_sends, profiles))
 
-    def build() -> DataFrame:
-        valid = run.stored_or("send_time/sends", lambda: sends.valid_sends(run.read("campaign_sends")))
-        return slots.training_events(valid, profiles(run))
 
-    rules = {"complete": any_null([*slots.MODEL_FEATURES, "opened"]), "binary_label": any_not_binary(["opened"])}
-    return run.table(
-        "send_time/training_events", build, rules, lambda events: require_columns(events, slots.EVENT_COLUMNS)
-    )
+def _train_events(run: Run) -> DataFrame:
+    return training_events(run).where("split = 'train'")
 
 
-def open_model(run: Run, reload: bool = False) -> CalibratedClassifier:
+@stage.model("send_time/model", CalibratedClassifier)
+def open_model(run: Run) -> CalibratedClassifier:
     """The calibrated open model."""
-    return run.model(
-        "send_time/model", CalibratedClassifier, lambda: model.fit_open_model(training_events(run)), reload
-    )
+    return model.fit_open_model(training_events(run))
 
 
+@stage.table("send_time/background")
 def background(run: Run) -> DataFrame:
     """The sample of training events against which scores are explained."""
-    return run.table(
-        "send_time/background",
-        lambda: random_rows(training_events(run).where("split = 'train'"), "campaign_id", BACKGROUND_ROWS),
-    )
+    return random_rows(_train_events(run), ["campaign_id"], BACKGROUND_ROWS)
+
+
+def explainer(run: Run) -> Explainer:
+    """The open model with its background sample."""
+    classifier, sample = run.together(open_model, background)
+    return Explainer(classifier.trees, sample)
 
 
+@stage.document("send_time/clock_baseline", LogisticModel)
 def clock_baseline(run: Run) -> LogisticModel:
     """A logistic model that knows only the hour and weekday of a send."""
-    train = training_events(run).where("split = 'train'")
-    return LogisticModel(
-        **run.document(
-            "send_time/clock_baseline", lambda: asdict(fit_logistic(train, ["send_hour", "send_dow"], "opened"))
-        )
-    )
-
-
-def validated_predictions(run: Run) -> DataFrame:
-    """Scores of the validation and test sends, with the reports on the test sends."""
-    events = training_events(run)
-    main, baseline, _ = side_by_side(
-        run.spark, lambda: open_model(run), lambda: clock_baseline(run), lambda: background(run)
-    )
-
-    def build() -> DataFrame:
-        scored = main.with_scores(events.where("split IN ('validation', 'test')"))
-        columns = ["campaign_id", "customer_id", "split", "opened", "raw_score", "probability"]
-        return scored.select(*columns, *named(baseline_score=baseline.probability()))
-
-    predictions = run.table("send_time/predictions", build, range_rules(probability=(0, 1)))
-    test = predictions.where("split = 'test'")
-    cases = as_cases(test, "campaign_id", "probability", "opened")
-    rivals = {"random": seeded_uniform(SEED, "campaign_id"), "logistic": "baseline_score", "main": "probability"}
-    side_by_side(
-        run.spark,
-        lambda: run.report(
-            "send_time/reports/model_comparison", lambda: metrics.compare_models(test, "opened", rivals)
-        ),
-        lambda: run.report("send_time/reports/test_metrics", lambda: metrics.classification_metrics(cases)),
-        lambda: run.report("send_time/reports/roc_points", lambda: metrics.roc_points(cases)),
-    )
-    return predictions
+    return fit_logistic(_train_events(run), ["send_hour", "send_dow"], "opened")
+
+
+@stage.table("send_time/predictions", rules=range_rules(probability=(0, 1)))
+def predictions(run: Run) -> DataFrame:
+    """Both models' scores of the validation and test sends."""
+    main, baseline = run.together(open_model, clock_baseline)
+    scored = main.with_scores(training_events(run).where("split IN ('validation', 'test')"))
+    columns = ["campaign_id", "customer_id", "split", "opened", "raw_score", "probability"]
+    return scored.select(*columns, *named(baseline_score=baseline.probability()))
 
 
+def _test_cases(run: Run) -> DataFrame:
+    return as_cases(predictions(run).where("split = 'test'"), "campaign_id", "probability", "opened", "baseline_score")
+
+
+@stage.report("send_time/reports/model_comparison")
+def comparison_report(run: Run) -> DataFrame:
+    """The test AUC of a random score, the clock baseline and the open model."""
+    rivals = {"random": seeded_uniform(SEED, "case_id"), "logistic": "baseline_score", "main": "score"}
+    return metrics.compare_models(_test_cases(run), "outcome", rivals)
+
+
+@stage.report("send_time/reports/test_metrics")
+def metrics_report(run: Run) -> DataFrame:
+    """The open model's Brier score, confusion counts and ranking metrics."""
+    return metrics.classification_metrics(_test_cases(run))
+
+
+@stage.report("send_time/reports/roc_points")
+def roc_report(run: Run) -> DataFrame:
+    """Eleven points of its ROC curve."""
+    return metrics.roc_points(_test_cases(run))
+
+
+@stage.table("send_time/recommendations", rules={"whole_week": "size(heatmap) <> 7 OR size(top_slots) <> 3"})
 def recommendations(run: Run) -> DataFrame:
     """Every customer's heat map and best slots, scored with the saved copy of the model."""
-    return run.table(
-        "send_time/recommendations",
-        lambda: model.recommend_slots(profiles(run), segments(run), open_model(run, reload=True)),
-        {"seven_days": "size(heatmap) <> 7", "three_slots": "size(top_slots) <> 3"},
-    )
+    return model.recommend_slots(*run.together(profiles, segments, open_model.saved))
+
+
+@stage.table("send_time/slot_hits")
+def slot_hits(run: Run) -> DataFrame:
+    """Each customer's best test slot beside the recommended ones."""
+    test_events = training_events(run).where("split = 'test'")
+    return evaluation.slot_hits(test_events, *run.together(profiles, segments, open_model))
+
+
+@stage.report("send_time/reports/hit_rates")
+def hit_rate_report(run: Run) -> DataFrame:
+    """The hit rate overall and per segment."""
+    return evaluation.hit_rates(slot_hits(run))
+
+
+def scored_events(run: Run) -> DataFrame:
+    """All training events, whatever their split, with the model's ``probability``."""
+    return open_model(run).with_probability(training_events(run))
+
+
+@stage.table("send_time/ranking_quality")
+def ranking_quality(run: Run) -> DataFrame:
+    """Precision and recall among each customer's highest-scored sends."""
+    return evaluation.ranking_quality(scored_events(run))
+
+
+@stage.report("send_time/reports/ranking_quality")
+def ranking_report(run: Run) -> DataFrame:
+    """Their means over the customers."""
+    means = named(mean_precision="avg(precision_at_k)", mean_recall="avg(recall_at_k)")
+    return ranking_quality(run).groupBy("k").agg(*means)
+
+
+WITH_CLEAN_LINES = (dropped_lines_report, clean_lines_extract)
+WITH_VALID_SENDS = (quarantined_sends, send_rules_report)
+WITH_MODEL = (background, comparison_report, metrics_report, roc_report)

@@ -8,11 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.sql import named
-from patronage.models.shapley import feature_importance
 from patronage.operators.correlation import correlation_table
 from patronage.operators.paging import page_filter, paged_listings
-from patronage.operators.quantiles import medians
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
 from patronage.retail.periods import OBSERVATION, PREDICTION, Period
@@ -35,7 +32,7 @@ def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish known customers' paid product lines, marked as observation year, prediction year or neither."""
-    return stages.clean_lines(Run(spark, data_dir, output_dir))
+    return Run(spark, data_dir, output_dir).produce(stages.clean_lines, *stages.WITH_CLEAN_LINES)
 
 
 def clv_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,9 +42,8 @@ def clv_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def clv_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the feature and training tables; return each customer's eighteen behaviour features."""
-    run = Run(spark, data_dir, output_dir)
-    stages.training_table(run)
-    return stages.feature_table(run).select("customer_id", *BEHAVIOUR_FEATURES)
+    table = Run(spark, data_dir, output_dir).produce(stages.feature_table, stages.training_table)
+    return table.select("customer_id", *BEHAVIOUR_FEATURES)
 
 
 def clv_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +53,14 @@ def clv_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the value model; return its predictions next to a flat and a probabilistic baseline."""
-    return stages.validated_predictions(Run(spark, data_dir, output_dir))
+    return Run(spark, data_dir, output_dir).produce(stages.predictions, *stages.WITH_MODEL)
 
 
 def clv_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw invoice lines to every customer's predicted value, value segment and percentile."""
     run = Run(spark, data_dir, output_dir)
     stages.clean_lines(run)
-    return run.together(stages.scored_customers, stages.validated_predictions, stages.training_table)[0]
+    return run.produce(stages.scored_customers, stages.segments_report, *stages.WITH_CLEAN_LINES, *stages.WITH_MODEL)
 
 
 def clv_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,29 +80,21 @@ def clv_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def clv_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Break every customer's prediction down by feature, and report which features matter most overall."""
     run = Run(spark, data_dir, output_dir)
-    explainer = stages.explainer(run)
-    test = stages.split_table(run).where("split = 'test'")
-    run.report("value/reports/feature_importance", lambda: feature_importance(explainer.contributions(test, [])))
+    explainer = run.produce(stages.explainer, stages.importance_report)
     return explainer.contributions(spread(stages.feature_table(run), "customer_id"), ["customer_id"])
 
 
 def clv_what_if(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Value, segment and explain the shoppers described in 'value' requests."""
-    run = Run(spark, data_dir, output_dir)
-    typical, explainer, cutoffs = run.together(
-        lambda _: medians(stages.feature_table(run), VALUE_FEATURES), stages.explainer, stages.cutoffs
-    )
-    return model.answer_what_if(read_requests(spark, data_dir, "value"), typical, explainer, cutoffs)
+    fitted = Run(spark, data_dir, output_dir).together(stages.median_features, stages.explainer, stages.cutoffs)
+    return model.answer_what_if(read_requests(spark, data_dir, "value"), *fitted)
 
 
 def clv_customer_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the ids typed in 'customer' requests with the customer's value, its likely range and its drivers."""
     run = Run(spark, data_dir, output_dir)
-    scored, explainer = run.together(stages.scored_customers, stages.explainer)
-    test = model.with_predicted_value(stages.split_table(run).where("split = 'test'"), explainer.model)
-    backtested = test.select("*", *named(clv_segment=model.value_segment("predicted_clv", stages.cutoffs(run))))
-    requests = read_requests(spark, data_dir, "customer")
-    return portfolio.value_cards(requests, scored, stages.feature_table(run), backtested, explainer)
+    known = run.together(stages.scored_customers, stages.feature_table, stages.backtested_customers, stages.explainer)
+    return portfolio.value_cards(read_requests(spark, data_dir, "customer"), *known)
 
 
 def clv_portfolio_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,23 +119,13 @@ def clv_directory_pages(
 def risk_adjusted_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each repeat customer's predicted value into a safe part and a part at risk of lapsing."""
     run = Run(spark, data_dir, output_dir)
-    value_model, lapse_model = run.together(stages.value_model, stages.lapse_model)
-    scored = lapse_model.with_probability(
-        model.with_predicted_value(stages.split_table(run), value_model), "lapse_risk"
-    )
-    return scored.select(
-        "customer_id",
-        *named(lapsed=model.LAPSED),
-        "split",
-        "predicted_clv",
-        "lapse_risk",
-        *named(adjusted_value="predicted_clv * (1 - lapse_risk)", value_at_risk="predicted_clv * lapse_risk"),
-    )
+    return model.adjust_for_risk(*run.together(stages.training_table, stages.value_model, stages.lapse_model))
 
 
 def clv_feature_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which value features move together, and with the label, among repeat customers."""
-    customers = stages.repeat_customers(Run(spark, data_dir, output_dir))
+    described, labelled = Run(spark, data_dir, output_dir).together(stages.feature_table, stages.labels)
+    customers = described.join(labelled.where("is_cold_start = 0"), "customer_id")
     return correlation_table(spread(customers, "customer_id"), [*VALUE_FEATURES, "clv_12m"])
 
 

@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sql import first_match, named, ratio
+from patronage.functions.sql import first_match, lookup, named, ratio
 from patronage.models.shapley import Explainer
 from patronage.operators.ordering import with_rank
 from patronage.operators.requests import requested_customers
+from patronage.operators.reshaping import for_every
+from patronage.value.model import SEGMENT_ACTIONS
 
 QUIET_DAYS = 90
 
 
+def segment_actions(scored: DataFrame) -> DataFrame:
+    """Size and predicted value of all five segments, with the action recommended for each."""
+    figures = {"customers": "count(*)", "mean_value": "avg(predicted_clv)", "total_value": "sum(predicted_clv)"}
+    segments = scored.groupBy("clv_segment").agg(*named(**figures))
+    listed = for_every(segments, ["clv_segment"], [(name,) for name in SEGMENT_ACTIONS], list(figures))
+    return listed.select("*", *named(recommended_action=lookup("clv_segment", SEGMENT_ACTIONS)))
+
+
 def headline_figures(scored: DataFrame, features: DataFrame) -> DataFrame:
     """One row: total predicted value, the top tenth's share, and the valuable customers who have gone quiet."""
     customers = scored.join(features.select("customer_id", "recency_days"), "customer_id")

@@ -1,21 +1,22 @@
-"""The stored stages behind the customer value jobs. Each builds the ones before it as needed."""
+"""The stored stages behind the customer value jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from patronage.functions.sql import literal, lookup, named
+from patronage.functions.sql import literal, named
 from patronage.models.boosting import BoostedTrees
-from patronage.models.shapley import Explainer
+from patronage.models.shapley import Explainer, feature_importance
 from patronage.operators.quantiles import medians
-from patronage.operators.reshaping import for_every, stack
-from patronage.operators.rules import any_null, range_rules, require_columns, require_empty, require_rows_per_key
+from patronage.operators.reshaping import stack
+from patronage.operators.rules import any_null, range_rules, require_empty, require_rows_per_key
 from patronage.operators.splits import random_rows
-from patronage.plans.execution import materialize, side_by_side
+from patronage.plans import stage
+from patronage.plans.execution import materialize
 from patronage.plans.run import Run
 from patronage.retail.cleaning import PAID
 from patronage.retail.periods import OBSERVATION, PREDICTION, Period
-from patronage.value import backtest, features, model
+from patronage.value import backtest, features, model, portfolio
 from patronage.value.features import BEHAVIOUR_FEATURES, SCORE_FEATURES, VALUE_FEATURES
 from patronage.value.probabilistic import probabilistic_value, repeat_histories
 
@@ -23,178 +24,196 @@ BACKGROUND_ROWS = 500
 PREDICTORS = ("predicted_clv", "mean_baseline", "probabilistic_baseline")
 
 
+def _periods_share_no_date(_: Run, lines: DataFrame) -> None:
+    days = lines.groupBy(*named(day="date(invoice_date)")).agg(
+        *named(shared="bool_or(period_name = 'observation') AND bool_or(period_name = 'prediction')")
+    )
+    require_empty(days.where("shared"), "a date lies in both periods")
+
+
+@stage.table("value/clean_lines", rules={**PAID.rules, "no_revenue": "line_total <= 0"}, check=_periods_share_no_date)
 def clean_lines(run: Run) -> DataFrame:
-    """Paid lines with their period; the observation lines are also stored by themselves."""
-    raw = run.read("retail_lines")
+    """The paid lines with their period."""
+    return features.clean_lines(run.read("retail_lines"))
 
-    def check(clean: DataFrame) -> None:
-        days = clean.where("period_name <> 'outside'").groupBy(*named(day="date(invoice_date)"))
-        shared = days.agg(
-            *named(shared="min(int(period_name = 'observation')) < max(int(period_name = 'observation'))")
-        )
-        require_empty(shared.where("shared"), "a date lies in both periods")
 
-    clean = run.table(
-        "value/clean_lines", lambda: features.clean_lines(raw), {**PAID.rules, "revenue": "line_total <= 0"}, check
-    )
-    side_by_side(
-        run.spark,
-        lambda: run.table("value/observation_lines", lambda: clean.where("period_name = 'observation'")),
-        lambda: run.report("value/reports/dropped_lines", lambda: PAID.drop_report(raw, clean.count())),
-    )
-    return clean
+@stage.table("value/observation_lines")
+def observation_lines(run: Run) -> DataFrame:
+    """Those of the observation year."""
+    return clean_lines(run).where("period_name = 'observation'")
+
+
+@stage.report("value/reports/dropped_lines")
+def dropped_lines_report(run: Run) -> DataFrame:
+    """How many lines each cleaning rule dropped."""
+    return PAID.drop_report(run.read("retail_lines"), clean_lines(run).count())
 
 
 def _purchases(run: Run, until: Period, *extra_columns: str) -> DataFrame:
-    return run.stored_or(
-        "value/clean_lines", lambda: features.purchases_until(run.read("retail_lines"), until, *extra_columns)
-    )
+    if clean_lines.finished(run):
+        return clean_lines(run)
+    return features.purchases_until(run.read("retail_lines"), until, *extra_columns)
 
 
+@stage.table(
+    "value/labels",
+    rules={"label_range": "clv_12m IS NULL OR clv_12m < 0", "cold_start": "is_cold_start <> int(n_obs_purchases < 2)"},
+    check=lambda _, stored: require_rows_per_key(stored, "customer_id"),
+)
 def labels(run: Run) -> DataFrame:
     """Every observed customer's label and cold-start flag."""
-    return run.table(
-        "value/labels",
-        lambda: features.value_labels(features.customer_spend(_purchases(run, PREDICTION))),
-        {"label_range": "clv_12m IS NULL OR clv_12m < 0", "cold_start": "is_cold_start <> int(n_obs_purchases < 2)"},
-        lambda stored: require_rows_per_key(stored, "customer_id"),
-    )
+    return features.value_labels(features.customer_spend(_purchases(run, PREDICTION)))
 
 
+@stage.table(
+    "value/features",
+    rules={"complete": any_null(VALUE_FEATURES), **range_rules(**BEHAVIOUR_FEATURES, **SCORE_FEATURES)},
+    columns=["customer_id", *VALUE_FEATURES],
+)
 def feature_table(run: Run) -> DataFrame:
     """Every observed customer's 22 features."""
+    behaviour = materialize(features.behaviour_features(_purchases(run, OBSERVATION, "country")))
+    return behaviour.join(features.rfm_scores(behaviour, "monetary_total"), "customer_id")
 
-    def build() -> DataFrame:
-        behaviour = materialize(features.behaviour_features(_purchases(run, OBSERVATION, "country")))
-        return behaviour.join(features.rfm_scores(behaviour, "monetary_total"), "customer_id")
 
-    rules = {"complete": any_null(VALUE_FEATURES), **range_rules(**BEHAVIOUR_FEATURES, **SCORE_FEATURES)}
-    return run.table(
-        "value/features", build, rules, lambda stored: require_columns(stored, ["customer_id", *VALUE_FEATURES])
-    )
+@stage.document("value/median_features")
+def median_features(run: Run) -> dict:
+    """The median of each feature."""
+    return medians(feature_table(run), VALUE_FEATURES)
 
 
-def repeat_customers(run: Run) -> DataFrame:
-    """Features and label of the customers who are not cold-start."""
-    described, labelled = run.together(feature_table, labels)
-    return described.join(labelled.where("is_cold_start = 0").select("customer_id", "clv_12m"), "customer_id")
+def _repeat_labels(run: Run) -> DataFrame:
+    return labels(run).where("is_cold_start = 0").select("customer_id", "clv_12m")
 
 
-def training_table(run: Run) -> DataFrame:
-    """The repeat customers as a table of their own."""
-    return run.table("value/training", lambda: repeat_customers(run), {"no_cold_start": "frequency < 2"})
+def _split_labels(run: Run) -> DataFrame:
+    return model.split_customers(_repeat_labels(run))
 
 
-def split_table(run: Run) -> DataFrame:
-    """The repeat customers, each marked 'train' or 'test'."""
-    return run.table("value/split", lambda: model.split_customers(repeat_customers(run)))
+@stage.table("value/training", rules={"no_cold_start": "frequency < 2"})
+def training_table(run: Run) -> DataFrame:
+    """Features and label of the repeat customers, each marked 'train' or 'test'."""
+    described, labelled = run.together(feature_table, _split_labels)
+    return described.join(labelled, "customer_id")
 
 
-def train_rows(run: Run) -> DataFrame:
-    """The customers that models may learn from."""
-    return split_table(run).where("split = 'train'")
+def _rows_of(run: Run, split: str) -> DataFrame:
+    return training_table(run).where(f"split = {literal(split)}")
 
 
-def value_model(run: Run, reload: bool = False) -> BoostedTrees:
+@stage.model("value/model", BoostedTrees)
+def value_model(run: Run) -> BoostedTrees:
     """The boosted value model."""
-    return run.model("value/model", BoostedTrees, lambda: model.fit_value_model(train_rows(run)), reload)
+    return model.fit_value_model(_rows_of(run, "train"))
 
 
+@stage.model("value/lapse_model", BoostedTrees)
 def lapse_model(run: Run) -> BoostedTrees:
     """The classifier of customers who will not return."""
-    return run.model("value/lapse_model", BoostedTrees, lambda: model.fit_lapse_model(train_rows(run)))
+    return model.fit_lapse_model(_rows_of(run, "train"))
+
+
+@stage.table("value/background")
+def background(run: Run) -> DataFrame:
+    """The sample of training rows against which values are explained."""
+    return random_rows(_rows_of(run, "train"), ["customer_id"], BACKGROUND_ROWS)
 
 
 def explainer(run: Run) -> Explainer:
     """The value model with its background sample."""
-    return Explainer(value_model(run), random_rows(train_rows(run), "customer_id", BACKGROUND_ROWS))
+    return Explainer(*run.together(value_model, background))
 
 
+@stage.document("value/metadata")
 def metadata(run: Run) -> dict:
     """Features, split sizes, and the mean and median label of the training rows."""
-
-    def build() -> dict:
-        sizes = split_table(run).agg(
-            *named(
-                train_rows="count_if(split = 'train')",
-                test_rows="count_if(split = 'test')",
-                train_mean="avg(if(split = 'train', clv_12m, NULL))",
-            )
+    sizes = training_table(run).agg(
+        *named(
+            train_rows="count_if(split = 'train')",
+            test_rows="count_if(split = 'test')",
+            train_mean="avg(if(split = 'train', clv_12m, NULL))",
         )
-        median = medians(train_rows(run), ["clv_12m"])["clv_12m"]
-        return {"features": VALUE_FEATURES, **sizes.first().asDict(), "train_median": median}
-
-    return run.document("value/metadata", build)
+    )
+    median = medians(_rows_of(run, "train"), ["clv_12m"])["clv_12m"]
+    return {"features": VALUE_FEATURES, **sizes.first().asDict(), "train_median": median}
 
 
 def _with_probabilistic_baseline(run: Run) -> DataFrame:
-    histories = repeat_histories(split_table(run))
+    histories = repeat_histories(training_table(run))
     return probabilistic_value(histories.where("split = 'train'"), histories, "probabilistic_baseline")
 
 
-def validated_predictions(run: Run) -> DataFrame:
-    """The model's and both baselines' values for all repeat customers, with the reports on the test rows."""
+@stage.table("value/predictions", rules={"complete": any_null(PREDICTORS)})
+def predictions(run: Run) -> DataFrame:
+    """The model's and both baselines' values for all repeat customers."""
+    trees, facts, customers = run.together(value_model, metadata, _with_probabilistic_baseline)
+    scored = model.with_predicted_value(customers, trees).select(
+        "*", *named(mean_baseline=literal(facts["train_mean"]))
+    )
+    return scored.select("customer_id", "clv_12m", "split", *PREDICTORS)
 
-    def build() -> DataFrame:
-        trees, facts, customers = run.together(value_model, metadata, _with_probabilistic_baseline)
-        scored = model.with_predicted_value(customers, trees).select(
-            "*", *named(mean_baseline=literal(facts["train_mean"]))
-        )
-        return scored.select("customer_id", "clv_12m", "split", *PREDICTORS)
 
-    predictions = run.table("value/predictions", build, {"complete": any_null(PREDICTORS)})
-    test = predictions.where("split = 'test'").withColumnRenamed("clv_12m", "future")
+def _test_predictions(run: Run) -> DataFrame:
+    return predictions(run).where("split = 'test'").withColumnRenamed("clv_12m", "future")
 
-    def errors() -> DataFrame:
-        forecasts = stack(test, ["future"], "predictor", "past", {name: name for name in PREDICTORS})
-        return backtest.forecast_errors(forecasts, ["predictor"])
 
-    def deciles() -> DataFrame:
-        table = backtest.decile_lift(test.withColumnRenamed("predicted_clv", "past"), ["past"]).drop("ranked_by")
-        return table.withColumnsRenamed({"mean_past": "mean_predicted", "error_std": "prediction_range"})
+@stage.report("value/reports/test_errors")
+def errors_report(run: Run) -> DataFrame:
+    """The errors and rank correlation of all three predictors on the test rows."""
+    forecasts = stack(_test_predictions(run), ["future"], "predictor", "past", {name: name for name in PREDICTORS})
+    return backtest.forecast_errors(forecasts, ["predictor"])
 
-    side_by_side(
-        run.spark,
-        lambda: run.report("value/reports/test_errors", errors),
-        lambda: run.report("value/reports/test_deciles", deciles),
-    )
-    return predictions
 
+@stage.report("value/reports/test_deciles")
+def deciles_report(run: Run) -> DataFrame:
+    """The lift of each decile of predicted value, with the deviation of its errors as the prediction range."""
+    deciles = backtest.decile_lift(_test_predictions(run).withColumnRenamed("predicted_clv", "past"), ["past"])
+    names = {"mean_past": "mean_predicted", "error_std": "prediction_range"}
+    return deciles.drop("ranked_by").withColumnsRenamed(names)
 
-def portfolio_values(run: Run) -> DataFrame:
-    """Every observed customer's value, from the saved copy of the model."""
 
-    def build() -> DataFrame:
-        trees, facts = side_by_side(run.spark, lambda: value_model(run, reload=True), lambda: metadata(run))
-        return model.predict_portfolio(feature_table(run), labels(run), trees, facts["train_median"])
+@stage.report("value/reports/feature_importance")
+def importance_report(run: Run) -> DataFrame:
+    """The features by their mean absolute contribution among the test rows."""
+    return feature_importance(explainer(run).contributions(_rows_of(run, "test"), []))
 
-    return run.table("value/portfolio_values", build, {"value_range": "predicted_clv IS NULL OR predicted_clv < 0"})
+
+@stage.table("value/portfolio_values", rules={"value_range": "predicted_clv IS NULL OR predicted_clv < 0"})
+def portfolio_values(run: Run) -> DataFrame:
+    """Every observed customer's value, from the saved copy of the model."""
+    trees, facts = run.together(value_model.saved, metadata)
+    return model.predict_portfolio(feature_table(run), labels(run), trees, facts["train_median"])
 
 
+@stage.document("value/segment_cutoffs")
 def cutoffs(run: Run) -> list[float]:
     """Where the value segments of the portfolio begin."""
-    stored = run.document(
-        "value/segment_cutoffs", lambda: {"cutoffs": model.segment_cutoffs(portfolio_values(run), "predicted_clv")}
-    )
-    return stored["cutoffs"]
+    return model.segment_cutoffs(portfolio_values(run), "predicted_clv")
+
 
+def _percentile_ranks(run: Run) -> DataFrame:
+    return model.percentile_ranks(portfolio_values(run))
 
+
+@stage.table("value/scored_customers", rules=range_rules(percentile_rank=(0, 100)))
 def scored_customers(run: Run) -> DataFrame:
-    """Every customer's value, segment and percentile, with a summary per segment."""
+    """Every customer's value, segment and percentile."""
+    values, limits, ranks = run.together(portfolio_values, cutoffs, _percentile_ranks)
+    segment = named(clv_segment=model.value_segment("predicted_clv", limits))
+    return values.join(ranks, "predicted_clv").select(*values.columns, *segment, "percentile_rank")
+
+
+@stage.report("value/reports/segments")
+def segments_report(run: Run) -> DataFrame:
+    """The five segments with the action for each."""
+    return portfolio.segment_actions(scored_customers(run))
 
-    def build() -> DataFrame:
-        values = portfolio_values(run)
-        limits, ranks = side_by_side(run.spark, lambda: cutoffs(run), lambda: model.percentile_ranks(values))
-        segment = named(clv_segment=model.value_segment("predicted_clv", limits))
-        return values.join(ranks, "predicted_clv").select(*values.columns, *segment, "percentile_rank")
 
-    scored = run.table("value/scored_customers", build, range_rules(percentile_rank=(0, 100)))
+def backtested_customers(run: Run) -> DataFrame:
+    """The test rows with their predicted value and its segment."""
+    test = model.with_predicted_value(_rows_of(run, "test"), value_model(run))
+    return test.select("*", *named(clv_segment=model.value_segment("predicted_clv", cutoffs(run))))
 
-    def summary() -> DataFrame:
-        figures = {"customers": "count(*)", "mean_value": "avg(predicted_clv)", "total_value": "sum(predicted_clv)"}
-        segments = scored.groupBy("clv_segment").agg(*named(**figures))
-        listed = for_every(segments, ["clv_segment"], [(name,) for name in model.SEGMENT_ACTIONS], list(figures))
-        return listed.select("*", *named(recommended_action=lookup("clv_segment", model.SEGMENT_ACTIONS)))
 
-    run.report("value/reports/segments", summary)
-    return scored
+WITH_CLEAN_LINES = (observation_lines, dropped_lines_report)
+WITH_MODEL = (errors_report, deciles_report)

@@ -104,7 +104,7 @@ def test_cross_validation_scores_each_fold_from_the_others(spark, data_dir, outp
     for fold, held_out in folds:
         assert held_out.tree_score.nunique() <= 8
         np.testing.assert_allclose(held_out.naive_score, scores.dropna().query(f"fold != {fold}").churn.mean())
-    reported = {row["model_name"]: row for row in read_report(output_dir, "churn/reports/cross_validation")}
+    reported = {row["model_name"]: row for row in read_report(output_dir, "churn/reports/cross_validation_weighted")}
     for model, least in (("naive", 0.5), ("tree", 0.68), ("logistic", 0.73), ("main", 0.73)):
         assert reported[model]["fold_aucs"] == pytest.approx(
             [auc(rows.churn, rows[f"{model}_score"]) for _, rows in folds]

@@ -7,6 +7,7 @@ import pytest
 
 from patronage.__main__ import main
 from patronage.operators.rules import DataCheckError
+from patronage.plans import stage
 from patronage.plans.catalog import batch_jobs
 from patronage.plans.execution import materialize, scratch_folder, shared_folder
 from patronage.plans.run import Run
@@ -16,55 +17,53 @@ from patronage.sources.versions import Versions
 from tests.support import assert_same_rows, connect, write_tables
 
 
-def unreachable():
-    raise AssertionError("a finished stage was built again")
-
-
 @pytest.fixture
 def folders(tmp_path):
     return write_tables(tmp_path / "data", category_tree=[{"category_id": 1}]), str(tmp_path / "output")
 
 
+def numbers(count):
+    """A table stage under a fixed name, whose rows show which build made them."""
+    return stage.table("numbers", rules={"large": "id > 5", "negative": "id < 0"})(lambda run: run.spark.range(count))
+
+
 def test_finished_stages_are_reused(spark, folders):
-    first = Run(spark, *folders)
-    first.table("numbers", lambda: spark.range(3))
-    first.report("summary", lambda: spark.range(1))
-    first.document("facts", lambda: {"answer": 42})
-    second = Run(spark, *folders)
-    second.report("summary", unreachable)
-    assert second.table("numbers", unreachable).count() == 3
-    assert second.document("facts", unreachable) == {"answer": 42}
+    builds = []
+
+    @stage.document("facts/{year}")
+    def facts(run, year):
+        builds.append(year)
+        return {"rows": numbers(3)(run).count()}
+
+    assert [facts(Run(spark, *folders), year=year) for year in (2010, 2011, 2010)] == [{"rows": 3}] * 3
+    assert builds == [2010, 2011]
+    assert numbers(4)(Run(spark, *folders)).count() == 3
 
 
 def test_a_stage_that_fails_its_checks_stops_the_run_and_is_not_finished(spark, folders):
-    with pytest.raises(DataCheckError, match="'small': 2"):
-        Run(spark, *folders).table("numbers", lambda: spark.range(5), {"small": "id < 2", "fine": "id > 9"})
-    assert Run(spark, *folders).table("numbers", lambda: spark.range(2, 5), {"small": "id < 2"}).count() == 3
+    with pytest.raises(DataCheckError, match="{'large': 2}"):
+        numbers(8)(Run(spark, *folders))
+    assert numbers(3)(Run(spark, *folders)).count() == 3
 
 
 def test_new_input_rebuilds_stages_unless_history_is_kept(spark, folders):
-    Run(spark, *folders).table("numbers", lambda: spark.range(3))
+    numbers(3)(Run(spark, *folders))
     write_tables(folders[0], risk_log=[])
-    assert Run(spark, *folders, reuse="always").table("numbers", unreachable).count() == 3
-    assert Run(spark, *folders).table("numbers", lambda: spark.range(4)).count() == 4
+    assert numbers(4)(Run(spark, *folders, reuse="always")).count() == 3
+    assert numbers(4)(Run(spark, *folders)).count() == 4
 
 
 def test_a_failed_rebuild_leaves_the_published_version_alone(spark, folders):
-    Run(spark, *folders).table("numbers", lambda: spark.range(3))
+    numbers(3)(Run(spark, *folders))
     again = Run(spark, *folders, reuse="never")
     with pytest.raises(DataCheckError):
-        again.table("numbers", lambda: spark.range(9), {"large": "id > 5"})
+        numbers(9)(again)
     assert spark.read.parquet(Versions(spark, again.path("numbers")).current).count() == 3
 
 
 def test_a_stage_wanted_by_several_is_built_once(spark, folders):
-    builds = []
-
-    def numbers(run):
-        return run.table("numbers", lambda: builds.append(1) or spark.range(3))
-
-    Run(spark, *folders).together(numbers, numbers, numbers)
-    assert builds == [1]
+    tables = Run(spark, *folders, reuse="never").together(numbers(1), numbers(2), numbers(3))
+    assert len({table.count() for table in tables}) == 1
 
 
 def test_scratch_data_lives_in_the_configured_folder(spark):
@@ -129,4 +128,4 @@ def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(batch_jobs())
     main(["run", "risk_tier_summary", "media_design_table", "--data", awkward_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/results/risk_tier_summary/v1").count() == 4
-    assert Run(spark, awkward_dir, str(tmp_path)).finished("media/design")
+    assert Run(spark, awkward_dir, str(tmp_path)).has("media/design")
