@@ -8,7 +8,8 @@ from patronage.churn.accounts import CHURN_FEATURES, decoded
 from patronage.functions.sql import first_match, lookup, named
 from patronage.models.boosting import BoostedTrees, Boosting
 from patronage.models.calibration import CalibratedClassifier, Calibrator
-from patronage.operators.splits import share_of, shuffled_within
+from patronage.operators.ordering import with_random_rank
+from patronage.operators.splits import SEED, share_of
 from patronage.plans.execution import side_by_side
 from patronage.scores.cases import TIER_ACTIONS, risk_tier
 
@@ -26,7 +27,9 @@ def split_subscribers(accounts: DataFrame) -> DataFrame:
     calibration = share_of(f"group_size - {test}", 20)
     split = first_match({"test": f"rank <= {test}", "calibration": f"rank <= {test} + {calibration}"}, "fit")
     fold = f"if(rank > {test}, int(rank % {len(FOLDS)}) + 1, NULL)"
-    return shuffled_within(accounts, "churn", "subscriber_id").select(*accounts.columns, *named(split=split, fold=fold))
+    return with_random_rank(accounts, "subscriber_id", "churn", SEED).select(
+        *accounts.columns, *named(split=split, fold=fold)
+    )
 
 
 def fit_churn_trees(

@@ -34,7 +34,8 @@ CONTROL_MEAN, CONTROL_DEVIATION = np.array(list(CONTROL_PRIORS.values())).T
 
 _AGES = np.arange(LAGS)[::-1]
 _LEAST_VARIANCE = 1e-8
-_LEAPS, _TARGET_ACCEPTANCE = 6, 0.8
+# Three leaps of the tuned length are about a quarter period of a normal posterior, which decorrelates draws best.
+_LEAPS, _TARGET_ACCEPTANCE = 3, 0.8
 
 
 def channel_parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import array_of, assigned, named
 from patronage.functions.statistics import sigmoid
+from patronage.models.trees import Split, read_trees, sum_as_sql
 from patronage.operators.rules import DataCheckError
 from patronage.operators.splits import SEED
-from patronage.plans.execution import shared_folder
+from patronage.plans.execution import materialize
 from patronage.sources import files
 
 VECTOR = "features"
 _ROWS_PER_TASK = 500_000
+_LOG_ODDS_PER_MARGIN = 2.0
+# Larger ensembles would take Spark too long to plan and compile as SQL.
+_MOST_INLINED_NODES = 640
 
 
 @dataclass(frozen=True)
@@ -43,9 +48,14 @@ class Boosting:
         }
 
 
+def _as_number(feature: str) -> str:
+    """A feature as a double that is never null, which spares generated code a test at every node."""
+    return f"coalesce(double({feature}), double('NaN'))"
+
+
 def feature_array(features: Sequence[str]) -> str:
     """The feature columns as one array of doubles."""
-    return array_of(f"double({feature})" for feature in features)
+    return array_of(map(_as_number, features))
 
 
 def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -66,7 +76,7 @@ def training_rows(
         raise DataCheckError("there are no rows to train on")
     tasks = max(min(count // 10_000 + 1, 8), count // _ROWS_PER_TASK)
     rows = frame.select(*keys, *features, *named(label=f"double({label})", weight=f"double({weight})"))
-    laid_out = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    laid_out = materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys).drop(*keys))
     return with_vector(laid_out, features).select(VECTOR, "label", "weight")
 
 
@@ -88,7 +98,6 @@ class BoostedTrees:
         boosting: Boosting = Boosting(),
     ) -> BoostedTrees:
         """Learn the log-odds of a 0/1 ``label``; the label and the rows' ``weight`` are SQL expressions."""
-        shared_folder(frame.sparkSession)
         rows = training_rows(frame, keys, features, label, weight)
         return cls(GBTClassifier(weightCol="weight", **boosting.params()).fit(rows), features)
 
@@ -97,7 +106,6 @@ class BoostedTrees:
         cls, frame: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, boosting: Boosting = Boosting()
     ) -> BoostedTrees:
         """Learn a numeric ``label`` by least squares."""
-        shared_folder(frame.sparkSession)
         return cls(GBTRegressor(**boosting.params()).fit(training_rows(frame, keys, features, label)), features)
 
     @property
@@ -105,15 +113,25 @@ class BoostedTrees:
         """Whether the output is log-odds."""
         return isinstance(self.ensemble, GBTClassificationModel)
 
-    @property
-    def output_scale(self) -> float:
-        """The output per unit of the weighted tree sum; Spark's classifier learns half the log-odds."""
-        return 2.0 if self.is_classifier else 1.0
+    @cached_property
+    def roots(self) -> list[Split | float]:
+        """The trees, whose outputs add up to the model's."""
+        return read_trees(self.ensemble, _LOG_ODDS_PER_MARGIN if self.is_classifier else 1.0)
 
     def with_output(self, frame: DataFrame, into: str) -> DataFrame:
-        """Add the model's output: log-odds for a classifier, the predicted label otherwise."""
+        """Add the model's output: log-odds for a classifier, the predicted label otherwise.
+
+        A small ensemble is evaluated as a SQL expression, several times faster than by Spark ML,
+        which builds two vectors per row.
+        """
+        if self.ensemble.totalNumNodes <= _MOST_INLINED_NODES:
+            inputs = {f"_input_{place}": _as_number(feature) for place, feature in enumerate(self.features)}
+            numbers = frame.selectExpr("*", *(f"{number} AS {name}" for name, number in inputs.items()))
+            return numbers.selectExpr(*frame.columns, f"{sum_as_sql(self.roots, list(inputs))} AS {into}")
         scored = self.ensemble.transform(with_vector(frame, self.features), self._output_columns(into)).drop(VECTOR)
-        return scored.withColumn(into, vector_to_array(into)[1] * self.output_scale) if self.is_classifier else scored
+        return scored.withColumn(
+            into, vector_to_array(into)[1] * _LOG_ODDS_PER_MARGIN
+        ) if self.is_classifier else scored
 
     def with_probability(self, frame: DataFrame, into: str) -> DataFrame:
         """Add a classifier's uncalibrated probability."""

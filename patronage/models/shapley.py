@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -22,30 +21,13 @@ from pyspark.sql import functions as F
 from patronage.functions.sql import array_of, literal, named
 from patronage.functions.statistics import pearson
 from patronage.models.boosting import BoostedTrees, feature_array
+from patronage.models.trees import Box, leaves
 from patronage.operators.ordering import ordered_list
 
 MAX_BACKGROUND_ROWS = 10_000
 MAX_DEPTH = 8
 REPORTED_DRIVERS = 5
 DRIVERS_TYPE = "array<struct<feature: string, feature_value: double, contribution: double>>"
-_BRANCH = re.compile(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
-
-Box = dict[int, tuple[float, float]]
-
-
-def _leaves(model: BoostedTrees) -> Iterator[tuple[Box, float]]:
-    """Every leaf's share of the output, with the interval (low, high] of each feature on its path."""
-    weights = iter(model.ensemble.treeWeights)
-    for line in model.ensemble.toDebugString.splitlines()[1:]:
-        text, indent = line.strip(), len(line) - len(line.lstrip())
-        if text.startswith("Tree"):
-            weight, boxes = next(weights) * model.output_scale, {}
-        elif branch := _BRANCH.fullmatch(text):
-            box, feature, cut = boxes.get(indent, {}), int(branch[1]), float(branch[3])
-            low, high = box.get(feature, (-math.inf, math.inf))
-            boxes[indent + 1] = {**box, feature: (low, min(high, cut)) if branch[2] == "<=" else (max(low, cut), high)}
-        else:
-            yield boxes.get(indent, {}), weight * float(text.removeprefix("Predict: "))
 
 
 def _conditions_met(box: Box, columns: np.ndarray) -> np.ndarray:
@@ -82,7 +64,7 @@ class Explainer:
             raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be tabulated")
         columns = np.array(sample, dtype=float).T
         self.model, self.base_value, self._tables = model, 0.0, []
-        for box, value in _leaves(model):
+        for box, value in itertools.chain.from_iterable(map(leaves, model.roots)):
             shares = np.bincount(_conditions_met(box, columns), minlength=1 << len(box)) / len(sample)
             self.base_value += value * float(shares[-1])
             self._tables.append((box, value * np.einsum("b,obc->co", shares, _unit_values(len(box)))))

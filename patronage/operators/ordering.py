@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.sql import named
-from patronage.plans.execution import materialize
+from patronage.plans.execution import materialize, parallelism
 
 Order = Sequence[Column | str]
 _PIECE = ["_group", "_slice"]
@@ -75,6 +75,21 @@ def with_running_totals(
     )
 
 
+def with_random_rank(frame: DataFrame, key: str, stratum: str, seed: int) -> DataFrame:
+    """Add ``rank`` and ``group_size`` in a seeded random order of each of a few non-null strata.
+
+    The order is that of a hash of the unique ``key``. Hashes are evenly spread, so their leading
+    bits make the slices, with no sampling and no checkpoint; the input is read twice instead.
+    """
+    bits = (4 * parallelism(frame.sparkSession)).bit_length()
+    lot = f"xxhash64({seed}, {key})"
+    rows = frame.select("*", *named(_group=stratum, _slice=f"shiftright({lot}, {64 - bits})"))
+    pieces = rows.groupBy(*_PIECE).agg(*named(_rows="count(*)"))
+    offsets = pieces.select(*_PIECE, *named(_shift=_before("_rows"), group_size=_overall("_rows")))
+    local = rows.selectExpr("*", f"row_number() OVER (PARTITION BY _group, _slice ORDER BY {lot}, {key}) AS _row")
+    return local.join(F.broadcast(offsets), _PIECE).selectExpr(*frame.columns, "_row + _shift AS rank", "group_size")
+
+
 def top_per_group(frame: DataFrame, by: Sequence[str], order: str, count: int, rank: str = "rank") -> DataFrame:
     """The first ``count`` rows of every group by the SQL ``order``, numbered from 1.
 

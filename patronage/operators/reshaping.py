@@ -22,5 +22,5 @@ def for_every(summary: DataFrame, keys: Sequence[str], labels: Iterable[Sequence
 
     ``summary`` must be aggregated to at most one row per label, which bounds its broadcast.
     """
-    wanted = literal_table(summary.sparkSession, keys, labels).coalesce(1)
+    wanted = literal_table(summary.sparkSession, keys, labels)
     return wanted.join(F.broadcast(summary), list(keys), "left").fillna(0, list(zeros))

@@ -7,17 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import first_match, literal, named
-from patronage.operators.ordering import with_rank
+from patronage.operators.ordering import with_random_rank
 
 SEED = 42
 
 
-def shuffled_within(frame: DataFrame, stratum: str, key: str, seed: int = SEED) -> DataFrame:
-    """Add each row's ``rank`` in a seeded random order of its stratum, and the ``group_size``."""
-    drawn = frame.selectExpr("*", f"xxhash64({seed}, {key}) AS _lot")
-    return with_rank(drawn, ["_lot", key], [stratum]).drop("_lot")
-
-
 def share_of(size: str, percent: int) -> str:
     """That percentage of a row count, rounded half up."""
     return f"((({size}) * {percent} + 50) div 100)"
@@ -26,7 +20,7 @@ def share_of(size: str, percent: int) -> str:
 def stratified_holdout(frame: DataFrame, stratum: str, key: str, percent: int = 20, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for exactly ``percent`` of every stratum, otherwise 'train'."""
     split = f"if(rank <= {share_of('group_size', percent)}, 'test', 'train')"
-    return shuffled_within(frame, stratum, key, seed).selectExpr(*frame.columns, f"{split} AS split")
+    return with_random_rank(frame, key, stratum, seed).selectExpr(*frame.columns, f"{split} AS split")
 
 
 def split_by_time(frame: DataFrame, time: str, train_months: int, total_months: int) -> DataFrame:

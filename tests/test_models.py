@@ -58,6 +58,12 @@ def test_contributions_equal_shapley_values_over_all_coalitions(spark, rows, tre
     assert feature_importance(found).collect()[-1][:3] == (4, "constant", 0)
 
 
+def test_inlined_trees_equal_spark_ml(spark, rows, trees, monkeypatch):
+    inlined = outputs(spark, trees, rows)
+    monkeypatch.setattr("patronage.models.boosting._MOST_INLINED_NODES", 0)
+    np.testing.assert_allclose(inlined, outputs(spark, trees, rows), atol=1e-12)
+
+
 def test_a_saved_model_scores_alike(spark, rows, trees, tmp_path):
     trees.save(spark, str(tmp_path))
     assert (
