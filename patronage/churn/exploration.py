@@ -16,7 +16,7 @@ from patronage.churn.accounts import (
 )
 from patronage.functions.sql import first_match, named
 from patronage.functions.statistics import pearson
-from patronage.operators.quantiles import exact_percentiles
+from patronage.operators.quantiles import percentiles_by
 from patronage.operators.reshaping import for_every, stack
 
 _CHURNED = f"{is_yes('churn')} AS churned"
@@ -70,7 +70,7 @@ def amounts_by_outcome(accounts: DataFrame) -> DataFrame:
     )
     correlations = values.groupBy("measure").agg(*named(churn_correlation=pearson("value", "churned")))
     return (
-        figures.join(exact_percentiles(numbers, measures, [50], ["churned"]), ["measure", "churned"])
+        figures.join(percentiles_by(numbers, ["churned"], measures, [50]), ["measure", "churned"])
         .join(correlations, "measure")
         .selectExpr(*figures.columns[:4], "percentiles[0] AS median_value", *figures.columns[4:], "churn_correlation")
     )

@@ -12,6 +12,7 @@ from patronage.churn.accounts import churn_feature_table, clean_accounts
 from patronage.churn.model import fit_churn_model, score_accounts, split_subscribers
 from patronage.churn.refreshes import refresh_drift
 from patronage.functions.sql import assigned
+from patronage.models.boosting import Boosting
 from patronage.models.calibration import CalibratedClassifier
 from patronage.plans import stage
 from patronage.plans.run import Run
@@ -51,7 +52,7 @@ def split_table(run: Run, date: str) -> DataFrame:
 @stage.model("churn/refreshes/{date}/model", CalibratedClassifier)
 def challenger(run: Run, date: str) -> CalibratedClassifier:
     """The model learned from a refresh."""
-    return fit_churn_model(split_table(run, date=date))
+    return fit_churn_model(split_table(run, date=date), Boosting.configured(run.setting))
 
 
 def _challenger_if_possible(run: Run, date: str) -> CalibratedClassifier | None:

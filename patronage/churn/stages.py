@@ -8,6 +8,7 @@ from patronage.churn import accounts, cross_validation, model
 from patronage.churn.accounts import BASE_FEATURES, CHURN_FEATURES, CLEAN_COLUMNS
 from patronage.churn.explanations import readable_importance
 from patronage.churn.oversampling import balanced_training_sets
+from patronage.models.boosting import Boosting
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.logistic import LogisticModel, fit_logistic
 from patronage.models.shapley import Explainer
@@ -76,7 +77,7 @@ def median_account(run: Run) -> dict:
 @stage.model("churn/model", CalibratedClassifier)
 def churn_model(run: Run) -> CalibratedClassifier:
     """The calibrated churn classifier."""
-    return model.fit_churn_model(split_table(run))
+    return model.fit_churn_model(split_table(run), Boosting.configured(run.setting))
 
 
 @stage.table("churn/background")
@@ -151,7 +152,7 @@ def balanced_folds(run: Run) -> DataFrame:
 def fold_scores(run: Run, balance: str) -> DataFrame:
     """Out-of-fold scores, with the main model's classes 'weighted' or 'oversampled'."""
     balanced = balanced_folds(run) if balance == "oversampled" else None
-    return cross_validation.out_of_fold_scores(split_table(run), balanced)
+    return cross_validation.out_of_fold_scores(split_table(run), balanced, Boosting.configured(run.setting))
 
 
 @stage.report("churn/reports/cross_validation_{balance}")

@@ -27,28 +27,28 @@ def _weekly_saturation(curves: DataFrame) -> DataFrame:
     )
 
 
-def _draw_contributions(histories: DataFrame, draws: DataFrame) -> DataFrame:
-    """Every draw's ``contribution`` in every training week.
+def draw_contributions(weeks: DataFrame, draws: DataFrame) -> DataFrame:
+    """Every draw's ``contribution`` in every training week, to be aggregated at once.
 
     The join is salted: draws are cut into blocks of at most 1,024, and a channel's history is copied
     to each of its blocks, so that a channel with very many draws is shared out between tasks.
     """
     block = [*CHANNEL_KEY, "chain_block", "draw_block"]
     blocked = draws.select("*", *named(chain_block="chain_no div 8", draw_block="draw_no div 128"))
-    copies = blocked.select(*block).distinct().join(histories, CHANNEL_KEY)
+    copies = blocked.select(*block).distinct().join(channel_histories(weeks), CHANNEL_KEY)
     curves = spread(blocked, *block).join(spread(copies, *block), block)
     return _weekly_saturation(curves).selectExpr("*", "beta * saturated AS contribution")
 
 
-def weekly_decomposition(weeks: DataFrame, draws: DataFrame) -> DataFrame:
-    """Each training week's revenue as five channel contributions plus the base that remains."""
-    channels = (
-        _draw_contributions(channel_histories(weeks), draws)
-        .groupBy(*CHANNEL_KEY, "week_index")
-        .agg(*named(contribution="avg(contribution)"))
-        .groupBy("market_id", "week_index")
-        .agg(*named(**per_channel("max", "contribution")))
-    )
+def weekly_contributions(weeks: DataFrame, draws: DataFrame) -> DataFrame:
+    """Each channel's ``contribution`` in every training week, averaged over its draws."""
+    by_week = draw_contributions(weeks, draws).groupBy(*CHANNEL_KEY, "week_index")
+    return by_week.agg(*named(contribution="avg(contribution)"))
+
+
+def weekly_decomposition(weeks: DataFrame, contributions: DataFrame) -> DataFrame:
+    """Each training week's revenue as the five weekly contributions plus the base that remains."""
+    channels = contributions.groupBy("market_id", "week_index").agg(*named(**per_channel("max", "contribution")))
     parts = numbered_weeks(weeks).join(channels, ["market_id", "week_index"])
     return parts.selectExpr(
         "market_id", "date_week", "revenue", f"revenue - ({_ALL_CHANNELS}) AS base_revenue", *CHANNELS
@@ -77,7 +77,7 @@ def returns_on_spend(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """Each channel's mean return on spend with its narrowest 94% interval, and the market's best channel."""
     keys = [*CHANNEL_KEY, "total_spend"]
     earnings = (
-        _draw_contributions(channel_histories(weeks), draws)
+        draw_contributions(weeks, draws)
         .groupBy(*keys, *DRAW_ID)
         .agg(*named(earned="sum(contribution)"))
     )
@@ -93,21 +93,16 @@ def returns_on_spend(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     )
 
 
-def planning_parameters(weeks: DataFrame, draws: DataFrame) -> DataFrame:
+def planning_parameters(weeks: DataFrame, draws: DataFrame, contributions: DataFrame) -> DataFrame:
     """One curve per channel that stands in for all its draws.
 
     It has the mean ``alpha`` and ``lam``, and its height is calibrated so that over the training
-    weeks it earns what the draws earn on average.
+    weeks it earns the mean of the ``contributions``, which may be per draw or per week.
     """
-    histories = channel_histories(weeks)
-    earnings = (
-        _draw_contributions(histories, draws)
-        .groupBy(*CHANNEL_KEY)
-        .agg(*named(mean_contribution="avg(contribution)"))
-    )
+    earnings = contributions.groupBy(*CHANNEL_KEY).agg(*named(mean_contribution="avg(contribution)"))
     figures = ("max_spend", "mean_spend", "mean_revenue")
     mean_curves = (
-        _weekly_saturation(histories.join(mean_parameters(draws), CHANNEL_KEY))
+        _weekly_saturation(channel_histories(weeks).join(mean_parameters(draws), CHANNEL_KEY))
         .groupBy(*CHANNEL_KEY, "alpha", "lam", *figures)
         .agg(*named(mean_saturation="avg(saturated)"))
     )

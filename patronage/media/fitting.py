@@ -70,7 +70,7 @@ def fit_markets(inputs: DataFrame) -> DataFrame:
 
 
 def sample_markets(
-    inputs: DataFrame, chains: int = 4, draws: int = 100, warmup: int = 50, seed: int = SEED
+    inputs: DataFrame, draws: int, chains: int = 4, warmup: int = 50, seed: int = SEED
 ) -> DataFrame:
     """Posterior draws of every market, in the layout of the draws table that all media reports read."""
 

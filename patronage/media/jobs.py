@@ -26,7 +26,8 @@ def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.planning_parameters(_weeks(spark, data_dir), _draws(spark, data_dir))
+    weeks, draws = _weeks(spark, data_dir), _draws(spark, data_dir)
+    return attribution.planning_parameters(weeks, draws, attribution.draw_contributions(weeks, draws))
 
 
 def media_design_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,13 +40,9 @@ def media_mix_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | N
     return Run(spark, data_dir, output_dir).produce(stages.forecasts, stages.short_markets_report, stages.errors_report)
 
 
-def media_posterior_sampling(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, draws_per_chain: int = 100
-) -> DataFrame:
+def media_posterior_sampling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish four chains of posterior draws per market, laid out like ``media_draws``, with a convergence report."""
-    run = Run(spark, data_dir, output_dir)
-    stages.convergence_report(run, per_chain=draws_per_chain)
-    return stages.posterior_draws(run, per_chain=draws_per_chain)
+    return Run(spark, data_dir, output_dir).produce(stages.posterior_draws, stages.convergence_report)
 
 
 def media_posterior_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +72,8 @@ def media_adstock_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each training week's revenue to the five channels and the base."""
-    return attribution.weekly_decomposition(_weeks(spark, data_dir), _draws(spark, data_dir))
+    weeks = _weeks(spark, data_dir)
+    return attribution.weekly_decomposition(weeks, attribution.weekly_contributions(weeks, _draws(spark, data_dir)))
 
 
 def media_revenue_shares(

@@ -54,16 +54,17 @@ def errors_report(run: Run) -> DataFrame:
     return fitting.forecast_errors(forecasts(run))
 
 
-@stage.table("media/posterior_{per_chain}/draws")
-def posterior_draws(run: Run, per_chain: int) -> DataFrame:
+@stage.table("media/posterior/draws")
+def posterior_draws(run: Run) -> DataFrame:
     """Every market's posterior draws."""
-    return fitting.sample_markets(fitting.model_inputs(series.design_table(run.read("media_weeks"))), draws=per_chain)
+    inputs = fitting.model_inputs(series.design_table(run.read("media_weeks")))
+    return fitting.sample_markets(inputs, run.setting("posterior.draws"))
 
 
-@stage.report("media/posterior_{per_chain}/convergence")
-def convergence_report(run: Run, per_chain: int) -> DataFrame:
+@stage.report("media/posterior/convergence")
+def convergence_report(run: Run) -> DataFrame:
     """Whether the chains of those draws can be trusted."""
-    return chains.convergence(posterior_draws(run, per_chain=per_chain))
+    return chains.convergence(posterior_draws(run))
 
 
 @stage.table("media/optimal_budgets", rules=range_rules(optimal_spend=(0, None)))
@@ -78,10 +79,16 @@ def lift_report(run: Run) -> DataFrame:
     return planning.budget_lift(optimal_budgets(run))
 
 
+@stage.table("media/weekly_contributions", rules=range_rules(contribution=(0, None)))
+def contributions(run: Run) -> DataFrame:
+    """Every channel's weekly contribution, averaged over its draws."""
+    return attribution.weekly_contributions(*_weeks_and_draws(run))
+
+
 @stage.report("media/results/parameters")
 def parameters_file(run: Run) -> DataFrame:
     """The planning parameters of every channel."""
-    return attribution.planning_parameters(*_weeks_and_draws(run))
+    return attribution.planning_parameters(*_weeks_and_draws(run), contributions(run))
 
 
 def exported_parameters(run: Run) -> DataFrame:
@@ -96,7 +103,7 @@ def decomposition_file(run: Run) -> DataFrame:
     totals = ", ".join(f"'{part}', sum({part})" for part in parts)
     shares = ", ".join(f"'{part}', {ratio(f'sum({part})', 'sum(revenue)')}" for part in parts)
     weekly = ordered_list(f"struct(date_week, revenue, {', '.join(parts)})", "date_week")
-    markets = attribution.weekly_decomposition(*_weeks_and_draws(run)).groupBy("market_id")
+    markets = attribution.weekly_decomposition(run.read("media_weeks"), contributions(run)).groupBy("market_id")
     return markets.agg(*named(weekly=weekly, totals=f"map({totals})", shares=f"map({shares})"))
 
 

@@ -18,6 +18,7 @@ from patronage.models.trees import Split, read_trees, sum_as_sql
 from patronage.operators.rules import DataCheckError
 from patronage.operators.splits import SEED
 from patronage.plans.execution import materialize
+from patronage.settings import DEFAULTS, Settings
 from patronage.sources import files
 
 VECTOR = "features"
@@ -29,20 +30,28 @@ _MOST_INLINED_NODES = 640
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of an ensemble. Training takes ``trees * depth`` passes over the cached rows."""
+    """The size of an ensemble. Training takes ``trees * depth`` passes over the cached rows.
 
-    trees: int = 16
-    depth: int = 3
-    learning_rate: float = 0.3
+    The learning rate is ``total_step`` divided among the trees, so a larger ensemble learns more finely.
+    """
+
+    trees: int = DEFAULTS["boosting.trees"]
+    depth: int = DEFAULTS["boosting.depth"]
+    total_step: float = 4.8
     min_leaf_rows: int = 20
     seed: int = SEED
 
+    @classmethod
+    def configured(cls, settings: Settings) -> Boosting:
+        """The size that the settings ask for."""
+        return cls(settings("boosting.trees"), settings("boosting.depth"))
+
     def params(self) -> dict:
         """The same settings under Spark ML's names."""
         return {
             "maxIter": self.trees,
             "maxDepth": self.depth,
-            "stepSize": self.learning_rate,
+            "stepSize": min(1.0, self.total_step / self.trees),
             "minInstancesPerNode": self.min_leaf_rows,
             "seed": self.seed,
         }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,14 @@ class Calibrator:
         levels = frame.groupBy(*named(features=score)).agg(*named(label=f"avg({outcome})", weight="double(count(*))"))
         return cls(IsotonicRegression(weightCol="weight").fit(levels))
 
+    @cached_property
+    def is_empty(self) -> bool:
+        """Whether there was nothing to learn from."""
+        return not len(self.curve.boundaries)
+
     def apply(self, frame: DataFrame, score: str, into: str) -> DataFrame:
-        """Add the calibrated score; it is null if there was nothing to learn from."""
-        if not len(self.curve.boundaries):
+        """Add the calibrated score; an empty calibrator gives null."""
+        if self.is_empty:
             return frame.select("*", *named(**{into: "double(NULL)"}))
         mapped = self.curve.transform(frame, {self.curve.featuresCol: score, self.curve.predictionCol: into})
         return mapped.withColumns(assigned(**{into: f"greatest(0D, least(1D, {into}))"}))
@@ -51,13 +57,16 @@ class CalibratedClassifier:
     trees: BoostedTrees
     calibrator: Calibrator
 
-    def with_scores(self, frame: DataFrame) -> DataFrame:
-        """Add ``raw_score`` and the calibrated ``probability``."""
-        return self.calibrator.apply(self.trees.with_probability(frame, "raw_score"), "raw_score", "probability")
+    def with_scores(self, frame: DataFrame, raw: str = "raw_score", into: str = "probability") -> DataFrame:
+        """Add the raw score and the calibrated probability; without any calibration rows, they are the same."""
+        scored = self.trees.with_probability(frame, raw)
+        return scored.withColumn(into, scored[raw]) if self.calibrator.is_empty else self.calibrator.apply(
+            scored, raw, into
+        )
 
     def with_probability(self, frame: DataFrame, into: str = "probability") -> DataFrame:
         """Add only the calibrated probability."""
-        return self.calibrator.apply(self.trees.with_probability(frame, "_raw"), "_raw", into).drop("_raw")
+        return self.with_scores(frame, "_raw", into).drop("_raw")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees, their feature list and the calibrator."""

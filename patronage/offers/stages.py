@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from patronage.models.boosting import Boosting
 from patronage.offers import catalog, evaluation, events, features, popularity
 from patronage.offers.events import HISTORY_DAYS, IS_COLD_START, IS_VIEW, OUTCOME_DAYS, ShopCalendar
 from patronage.offers.factors import Factors
@@ -117,7 +118,7 @@ def shop_features(run: Run, day: int = HISTORY_DAYS) -> ShopFeatures:
 @stage.model("offers/day_{day}/factors", Factors)
 def factors(run: Run, day: int) -> Factors:
     """The factor model. Users take the saved copy, so that nothing depends on the fit's long lineage."""
-    return Factors.fit(feedback(run, day=day))
+    return Factors.fit(feedback(run, day=day), run.setting("factors.iterations"))
 
 
 @stage.table("offers/candidates", rules={"finite_affinity": "isnan(affinity - affinity)"})
@@ -142,7 +143,7 @@ def _training_candidates(run: Run) -> DataFrame:
 def ranker(run: Run) -> Ranker:
     """The purchase ranker."""
     shortlists, shop = run.together(_training_candidates, partial(shop_features, day=RANKER_DAY))
-    return Ranker.fit(shop.describe(shortlists), _training_outcomes(run))
+    return Ranker.fit(shop.describe(shortlists), _training_outcomes(run), Boosting.configured(run.setting))
 
 
 @stage.document("offers/bestsellers")

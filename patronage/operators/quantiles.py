@@ -1,21 +1,28 @@
 """Exact, linearly interpolated percentiles of columns with any number of distinct values.
 
 Spark's own ``percentile`` gathers all distinct values of a group in the memory of one task; it is
-only used where the calendar or a flag bounds them. Here equal values are counted first, and the
-wanted positions are read off a distributed running total. Positions are worked out in whole
-numbers, so a percentile that falls on a row is exactly that row's value.
+only used where the calendar or a constant bounds them. Positions are worked out in whole numbers
+here, so a percentile that falls on a row is exactly that row's value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from patronage.functions.sql import array_of, named
+from patronage.functions.sql import array_of, literal, named
 from patronage.operators.ordering import with_running_totals
 from patronage.operators.reshaping import stack
 
+_BINS_PER_DOUBLING, _BINS_PER_RANGE = 32, 1024
+
+
+def _values(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    values = stack(frame, by, "measure", "value", {column: f"double({column})" for column in columns})
+    return values.where("value IS NOT NULL AND NOT isnan(value)")
+
 
 def _interpolated(percent: int) -> str:
     hundredths = f"(total_weight - 1) * {percent}"
@@ -24,21 +31,82 @@ def _interpolated(percent: int) -> str:
     return f"{lower} + ({upper} - {lower}) * ((max(total_weight) - 1) * {percent} % 100 / 100)"
 
 
-def exact_percentiles(
-    frame: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = (), many_groups: bool = False
+def percentiles_by(
+    frame: DataFrame, by: Sequence[str], columns: Sequence[str], percents: Sequence[int], many_groups: bool = False
 ) -> DataFrame:
-    """One row per group and ``measure`` (a column's name) with its ``percentiles``; nulls are ignored."""
+    """One row per group and ``measure`` (a column's name) with its ``percentiles``; nulls are ignored.
+
+    Equal values are counted first, and the wanted positions are read off a distributed running total.
+    """
     groups = [*by, "measure"]
-    values = stack(frame, by, "measure", "value", {column: f"double({column})" for column in columns})
-    counts = values.where("value IS NOT NULL").groupBy(*groups, "value").agg(*named(weight="count(*)"))
+    counts = _values(frame, columns, by).groupBy(*groups, "value").agg(*named(weight="count(*)"))
     running = with_running_totals(counts, ["value"], ["weight"], groups, many_groups)
     return running.groupBy(*groups).agg(*named(percentiles=array_of(map(_interpolated, percents))))
 
 
+class _Range(NamedTuple):
+    """The values of a column at the sorted positions ``first`` to ``last``; they run from ``low`` to ``high``."""
+
+    column: str
+    first: int
+    last: int
+    low: float
+    high: float
+
+    def value_at(self, position: int) -> float | None:
+        """The value at one of the positions, if the ends tell it."""
+        if position == self.last:
+            return self.high
+        return self.low if position == self.first or self.low == self.high else None
+
+
+def _histogram(values: DataFrame, bins: Mapping[str, str]) -> list[_Range]:
+    """The non-empty bins as ranges. ``bins`` are the grouping expressions, among them the parent range's ``start``."""
+    counts = values.groupBy("measure", *named(**bins)).agg(*named(low="min(value)", high="max(value)", size="count(*)"))
+    ranges, taken = [], {}
+    for column, start, low, high, size in sorted(counts.select("measure", "start", "low", "high", "size").collect()):
+        first = taken.get((column, start), start)
+        taken[column, start] = first + size
+        ranges.append(_Range(column, first, first + size - 1, low, high))
+    return ranges
+
+
+def _subdivide(frame: DataFrame, ranges: Sequence[_Range]) -> list[_Range]:
+    inside = {f"(measure = '{r.column}' AND value BETWEEN {literal(r.low)} AND {literal(r.high)})": r for r in ranges}
+    starts = " ".join(f"WHEN {test} THEN {r.first}L" for test, r in inside.items())
+    shares = " ".join(
+        f"WHEN {test} THEN (value - {literal(r.low)}) / {literal(r.high - r.low)}" for test, r in inside.items()
+    )
+    values = _values(frame, sorted({r.column for r in ranges})).where(" OR ".join(inside))
+    return _histogram(values, {"start": f"CASE {starts} END", "bin": f"floor({_BINS_PER_RANGE} * CASE {shares} END)"})
+
+
 def percentile_values(frame: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> dict[str, list]:
-    """The percentiles of whole columns as Python numbers; ``None`` for a column without values."""
-    found = dict(exact_percentiles(frame, columns, percents).collect())
-    return {column: found.get(column, [None] * len(percents)) for column in columns}
+    """The percentiles of whole columns as Python numbers; ``None`` for a column without values.
+
+    No row is shuffled. A logarithmic histogram shows which bins hold the wanted positions, and each
+    further pass cuts only those bins a thousand times finer. That takes two to four passes over the
+    input, which should be stored.
+    """
+    magnitude = f"floor({_BINS_PER_DOUBLING} * log2(abs(value)))"
+    ranges = _histogram(_values(frame, columns), {"start": "0L", "sign": "signum(value)", "bin": magnitude})
+    hundredths = {r.column: [r.last * percent for percent in percents] for r in ranges}
+    wanted = {(column, (at + up) // 100) for column, places in hundredths.items() for at in places for up in (0, 99)}
+    found = {}
+    while wanted:
+        holders = {
+            (column, at): r for r in ranges for column, at in wanted if column == r.column and r.first <= at <= r.last
+        }
+        found |= {(column, at): r.value_at(at) for (column, at), r in holders.items()}
+        wanted = {place for place in wanted if found[place] is None}
+        ranges = _subdivide(frame, sorted({holders[place] for place in wanted})) if wanted else []
+
+    def interpolate(column: str, at: int) -> float:
+        lower, upper = found[column, at // 100], found[column, (at + 99) // 100]
+        return lower + (upper - lower) * (at % 100 / 100)
+
+    known = {column: [interpolate(column, at) for at in places] for column, places in hundredths.items()}
+    return {column: known.get(column, [None] * len(percents)) for column in columns}
 
 
 def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

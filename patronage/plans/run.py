@@ -9,9 +9,10 @@ from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage import settings
 from patronage.plans.execution import scratch_folder, side_by_side
 from patronage.sources import files
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_table, table_path
 from patronage.sources.versions import Versions
 
 
@@ -19,9 +20,9 @@ class Run:
     """The context in which stages (see :mod:`patronage.plans.stage`) are built and stored.
 
     A later run with the same output folder takes finished stages as they are. That is how a job
-    resumes after a stop, and how jobs share a trained model. ``reuse`` says when: while the input
-    files are the same, 'always' for jobs that add to a record over time, or 'never'. Without
-    ``output_dir``, the stages go to a new folder inside ``spark.checkpoint.dir``.
+    resumes after a stop, and how jobs share a trained model. ``reuse`` says when: while the tables and
+    settings they were built from are the same, 'always' for jobs that add to a record over time, or
+    'never'. Without ``output_dir``, the stages go to a new folder inside ``spark.checkpoint.dir``.
     """
 
     def __init__(
@@ -33,14 +34,20 @@ class Run:
     ):
         self.spark, self.data_dir, self.reuse = spark, data_dir, reuse
         self.output_dir = output_dir or scratch_folder(spark)
-        self.input_fingerprint = files.fingerprint(spark, data_dir) if output_dir else data_dir
+        self.inputs: dict[str, str] = {}
         self._results: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     def read(self, table: str, verify: bool = False) -> DataFrame:
-        """An input table."""
+        """An input table. Stages finished from now on count as depending on it."""
+        self.inputs[table] = self._fingerprint(table)
         return read_table(self.spark, self.data_dir, table, verify)
 
+    def setting(self, name: str) -> Any:
+        """One of the library's settings. Stages finished from now on count as depending on it."""
+        self.inputs[name] = self._fingerprint(name)
+        return settings.setting(self.spark, name)
+
     def path(self, name: str) -> str:
         """The folder that holds the versions of an output."""
         return f"{self.output_dir}/{name}"
@@ -57,7 +64,11 @@ class Run:
         """Whether the current version of a stage, left by an earlier run, can be taken as it is."""
         if not versions.receipt or self.reuse == "never":
             return False
-        return self.reuse == "always" or versions.receipt["input"] == self.input_fingerprint
+        built_from = versions.receipt["inputs"]
+        unchanged = all(self._fingerprint(name) == then for name, then in built_from.items())
+        if unchanged:
+            self.inputs |= built_from
+        return unchanged or self.reuse == "always"
 
     def has(self, name: str) -> bool:
         """Whether the stage of this name is finished."""
@@ -69,3 +80,11 @@ class Run:
             if name not in self._results:
                 self._results[name] = obtain()
             return self._results[name]
+
+    def _fingerprint(self, name: str) -> str:
+        def measure() -> str:
+            if name in settings.DEFAULTS:
+                return str(settings.setting(self.spark, name))
+            return files.fingerprint(self.spark, table_path(self.spark, self.data_dir, name))
+
+        return self.once(f"fingerprint of {name}", measure)

@@ -44,7 +44,8 @@ class Stage(ABC):
             if run.accepts(versions):
                 return self.open(run, versions)
             built, version = self.build(run, **arguments), versions.reserve()
-            versions.publish(version, input=run.input_fingerprint, **self.write(run, built, versions.folder(version)))
+            details = self.write(run, built, versions.folder(version))
+            versions.publish(version, inputs=dict(run.inputs), **details)
             return self.open(run, versions, built)
 
         return run.once(name, obtain)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.plans.run import Run
 from patronage.retail import cohorts, customers, quality, trends
 from patronage.retail.cleaning import DOMESTIC, PAID
-from patronage.retail.periods import OBSERVATION
+from patronage.retail.periods import Period
+from patronage.settings import settings_of
 from patronage.sources.tables import read_table
 
 
@@ -65,7 +66,8 @@ def purchase_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how each customer orders and cancels in the observation year, before any cleaning."""
-    return customers.order_behaviour(_lines(spark, data_dir).where(OBSERVATION.holds))
+    observation = Period.named("observation", settings_of(spark))
+    return customers.order_behaviour(_lines(spark, data_dir).where(observation.holds))
 
 
 def rolling_customer_rfm(

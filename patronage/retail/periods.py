@@ -6,6 +6,7 @@ import datetime
 from dataclasses import dataclass
 
 from patronage.functions.sql import first_match, literal
+from patronage.settings import Settings
 
 
 @dataclass(frozen=True)
@@ -15,6 +16,11 @@ class Period:
     first_day: datetime.date
     last_day: datetime.date
 
+    @classmethod
+    def named(cls, name: str, settings: Settings) -> Period:
+        """The configured 'observation' or 'prediction' period."""
+        return cls(settings(f"{name}.firstDay"), settings(f"{name}.lastDay"))
+
     @property
     def not_over(self) -> str:
         """The condition that a line is dated no later than the last day, in a form that reaches the file scan."""
@@ -30,10 +36,14 @@ class Period:
         return f"datediff({literal(self.last_day)}, {time})"
 
 
-OBSERVATION = Period(datetime.date(2009, 12, 1), datetime.date(2010, 11, 30))
-PREDICTION = Period(datetime.date(2010, 12, 1), datetime.date(2011, 12, 9))
+def value_periods(settings: Settings) -> tuple[Period, Period]:
+    """Both configured periods; labels would leak into the features if they overlapped."""
+    observation, prediction = Period.named("observation", settings), Period.named("prediction", settings)
+    if not observation.first_day <= observation.last_day < prediction.first_day <= prediction.last_day:
+        raise ValueError(f"the prediction period must follow the observation period: {observation}, {prediction}")
+    return observation, prediction
 
 
-def period_name(observation: Period = OBSERVATION, prediction: Period = PREDICTION) -> str:
+def period_name(observation: Period, prediction: Period) -> str:
     """'observation', 'prediction' or 'outside' for a line."""
     return first_match({"observation": observation.holds, "prediction": prediction.holds}, "outside")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.money import millionths, to_cents
 from patronage.functions.sql import literal, named, ratio
-from patronage.operators.quantiles import exact_percentiles
+from patronage.operators.quantiles import percentile_values
 from patronage.retail.cleaning import CANCELLED
 
 ISSUES = {
@@ -48,6 +48,7 @@ def column_profile(frame: DataFrame, numeric: Sequence[str]) -> DataFrame:
     Each column is scanned by itself. In a columnar file that reads no more than one scan of all
     columns, and the distinct values shuffle as single narrow keys.
     """
+    quartiles = percentile_values(frame, numeric, [25, 50, 75])
 
     def profile(column: str) -> DataFrame:
         figures = named(
@@ -61,12 +62,9 @@ def column_profile(frame: DataFrame, numeric: Sequence[str]) -> DataFrame:
                 mean_value=f"avg({column})",
                 std_value=f"stddev_samp({column})",
                 min_value=f"double(min({column}))",
+                **{f"q{number}": f"double({literal(value)})" for number, value in enumerate(quartiles[column], 1)},
                 max_value=f"double(max({column}))",
             )
         return frame.select(*figures)
 
-    profiles = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(profile, frame.columns))
-    quartiles = exact_percentiles(frame, numeric, [25, 50, 75]).select(
-        *named(column_name="measure", q1="percentiles[0]", q2="percentiles[1]", q3="percentiles[2]")
-    )
-    return profiles.join(quartiles, "column_name", "left").select(*profiles.columns[:-1], "q1", "q2", "q3", "max_value")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(profile, frame.columns))

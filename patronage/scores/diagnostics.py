@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from patronage.churn.accounts import CONTRACT_TERM, TENURE_BANDS
 from patronage.functions.sql import array_of, flag, literal, lookup, named
 from patronage.functions.statistics import edges_passed
-from patronage.operators.quantiles import exact_percentiles, percentile_values
+from patronage.operators.quantiles import percentile_values, percentiles_by
 from patronage.operators.reshaping import for_every, stack
 from patronage.scores.cases import TIER_ACTIONS, risk_tier
 from patronage.scores.metrics import auc_by
@@ -39,7 +39,7 @@ def tier_summary(cases: DataFrame) -> DataFrame:
 
 
 def typical_cases(cases: DataFrame) -> DataFrame:
-    """The case nearest the 95th, the middle and the 5th score percentile. Reads ``cases`` twice."""
+    """The case nearest the 95th, the middle and the 5th score percentile. The input should be stored."""
     p5, p45, p55, p95 = (value or 0.0 for value in percentile_values(cases, ["score"], [5, 45, 55, 95])["score"])
     members = {
         "high": f"score >= {literal(p95)}",
@@ -84,7 +84,7 @@ def failure_profiles(cases: DataFrame) -> DataFrame:
     )
     measures = {"median_score": "score", "median_tenure": "tenure", "median_charges": "monthly_charges"}
     middles = (
-        exact_percentiles(members, list(measures.values()), [50], ["case_group"])
+        percentiles_by(members, ["case_group"], list(measures.values()), [50])
         .groupBy("case_group")
         .agg(
             *named(

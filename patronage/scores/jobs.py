@@ -65,7 +65,7 @@ def risk_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a high-, a medium- and a low-risk case to walk stakeholders through."""
-    return diagnostics.typical_cases(scored_cases(_log(spark, data_dir)))
+    return diagnostics.typical_cases(materialize(scored_cases(_log(spark, data_dir))))
 
 
 def score_slice_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def roc_points(cases: DataFrame, step_percent: int = 10) -> DataFrame:
 
 
 def calibration_bins(cases: DataFrame) -> DataFrame:
-    """Predicted against observed rates in ten equal-width and up to ten equal-count bins. Reads ``cases`` twice."""
+    """Predicted against observed rates in ten equal-width and up to ten equal-count bins of stored cases."""
     lowest, *deciles = percentile_values(cases, ["score"], (0, *DECILES))["score"]
     binnings = {
         "uniform": edges_passed("score", [percent / 100 for percent in DECILES], inclusive=False),

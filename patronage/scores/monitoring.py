@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, literal, lookup, named
 from patronage.operators.drift import Baseline, drift_status, measure_baselines
+from patronage.plans.execution import materialize
 from patronage.scores.cases import TIER_LIMITS, scored_cases
 
 # How far each monitored figure may stray from what is expected.
@@ -15,9 +16,8 @@ ALERT_LIMITS = {"mean_score": 0.03, "high_risk_share": 0.05, "brier": 0.02, "chu
 def first_month_baseline(log: DataFrame) -> Baseline:
     """The score distribution in the earliest calendar month that has scored cases."""
     (month_after,) = log.where("score BETWEEN 0 AND 1").selectExpr("last_day(min(scored_at)) + 1").first()
-    return measure_baselines(
-        scored_cases(log.where(f"scored_at < timestamp({literal(month_after)})")), ["score"]
-    )["score"]
+    cases = scored_cases(log.where(f"scored_at < timestamp({literal(month_after)})"))
+    return measure_baselines(materialize(cases.select("score")), ["score"])["score"]
 
 
 def drift_by_period(cases: DataFrame, baseline: Baseline, unit: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql import first_match, literal, named
-from patronage.operators.ordering import first_per_group, with_running_totals
+from patronage.operators.ordering import first_per_group
+from patronage.operators.quantiles import medians
 from patronage.operators.requests import requested_customers
 from patronage.plans.execution import materialize
 from patronage.send_time.profiles import ENOUGH_HISTORY
@@ -96,17 +97,10 @@ def fallback_slots(segments: DataFrame, sends: DataFrame) -> DataFrame:
     return slots.select("customer_id", "rfm_segment", *SLOT, "slot_sends", "slot_open_rate")
 
 
-def _lower_median_time(sends: DataFrame) -> int | None:
-    """In microseconds. No send lies between this and the median, so both split the log alike."""
-    moments = sends.groupBy(*named(moment="unix_micros(send_datetime)")).agg(*named(sent="count(*)"))
-    reached = with_running_totals(moments, ["moment"], ["sent"]).where("2 * running_sent >= total_sent")
-    return reached.selectExpr("min(moment)").first()[0]
-
-
 def best_slot_stability(sends: DataFrame) -> DataFrame:
     """Each customer's best slot in the early and late half of the log, and the share for whom they agree."""
-    sends = materialize(sends.select("customer_id", "send_datetime", *SLOT, "opened"))
-    halves = sends.selectExpr("*", f"unix_micros(send_datetime) <= {literal(_lower_median_time(sends))} AS is_early")
+    sends = materialize(sends.selectExpr("customer_id", "unix_micros(send_datetime) AS moment", *SLOT, "opened"))
+    halves = sends.selectExpr("*", f"moment <= {literal(medians(sends, ['moment'])['moment'])} AS is_early")
     slots = slot_results(halves, ["customer_id", "is_early"]).repartition("customer_id")
     choices = {
         f"{half}_{part}": f"max(if({condition}, send_{part}, NULL))"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.sql import named
 from patronage.functions.statistics import seeded_uniform
+from patronage.models.boosting import Boosting
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.logistic import LogisticModel, fit_logistic
 from patronage.models.shapley import Explainer
@@ -118,7 +119,7 @@ def _train_events(run: Run) -> DataFrame:
 @stage.model("send_time/model", CalibratedClassifier)
 def open_model(run: Run) -> CalibratedClassifier:
     """The calibrated open model."""
-    return model.fit_open_model(training_events(run))
+    return model.fit_open_model(training_events(run), boosting=Boosting.configured(run.setting))
 
 
 @stage.table("send_time/background")

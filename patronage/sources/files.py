@@ -27,10 +27,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when files below the path are added, dropped or change their size."""
+    """A text that changes when a file, or the files in a folder, are added, dropped or replaced."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return f"{file_system.makeQualified(location).toString()}:{summary.getFileCount()}:{summary.getLength()}"
+    status, summary = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    facts = (status.getPath().toString(), status.getModificationTime(), summary.getFileCount(), summary.getLength())
+    return " ".join(map(str, facts))
 
 
 def write_json(spark: SparkSession, path: str, document) -> None:

@@ -52,22 +52,30 @@ def _bare(header: str) -> str:
     return header.lower().replace(" ", "").replace("_", "")
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<name>.parquet`` or, failing that, ``<name>.csv`` in ``data_dir``; either may be a file or a folder."""
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
-    """Read ``<name>.parquet`` or, failing that, ``<name>.csv`` (a file or a folder) from ``data_dir``.
+    """Read an input table from ``data_dir``.
 
     With ``verify``, the names and types stored in Parquet are compared with the declared ones; a
     missing column would otherwise read as nulls.
     """
     prepare(spark)
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if not files.exists(spark, parquet) and files.exists(spark, csv):
-        return read_csv(spark, csv, TABLES[name], HEADER_ALIASES.get(name, {}))
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, TABLES[name], HEADER_ALIASES.get(name, {}))
     if verify:
-        stored = {column: kind.replace("_ntz", "") for column, kind in spark.read.parquet(parquet).dtypes}
+        stored = {column: kind.replace("_ntz", "") for column, kind in spark.read.parquet(path).dtypes}
         if stored != TABLES[name]:
             differing = sorted(set(stored.items()) ^ set(TABLES[name].items()))
             raise DataCheckError(f"{name} differs from its declared schema in {differing}")
-    return spark.read.schema(ddl(TABLES[name])).parquet(parquet)
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -14,7 +14,7 @@ from patronage.functions.sql import literal, named, ratio
 from patronage.functions.statistics import equal_count_bin, pearson
 from patronage.operators.correlation import with_mean_ranks
 from patronage.operators.ordering import ordered_list, top_per_group, with_rank
-from patronage.operators.quantiles import exact_percentiles, percentile_values
+from patronage.operators.quantiles import percentile_values, percentiles_by
 from patronage.operators.reshaping import for_every, stack
 from patronage.value.model import SEGMENT_ACTIONS, segment_cutoffs, value_segment
 
@@ -63,7 +63,7 @@ def decile_lift(customers: DataFrame, ranked_by: Sequence[str] = ("past", "futur
         )
     )
     lift = ratio("10 * total_future", "sum(total_future) OVER (PARTITION BY ranked_by)")
-    return figures.join(exact_percentiles(members, ["future"], [50], keys), keys).selectExpr(
+    return figures.join(percentiles_by(members, keys, ["future"], [50]), keys).selectExpr(
         *keys,
         "customers",
         "mean_past",
@@ -121,7 +121,7 @@ def value_by_orders(customers: DataFrame) -> DataFrame:
         "future", *named(order_group=f"least(frequency, bigint({literal(cap)}))", log_future="log1p(future)")
     )
     figures = members.groupBy("order_group").agg(*named(**_FUTURE_FIGURES))
-    quartiles = exact_percentiles(members, ["log_future"], [25, 50, 75], ["order_group"], many_groups=True)
+    quartiles = percentiles_by(members, ["order_group"], ["log_future"], [25, 50, 75], many_groups=True)
     boxes = quartiles.select(
         "order_group", *named(log_q1="percentiles[0]", log_median="percentiles[1]", log_q3="percentiles[2]")
     )
@@ -134,7 +134,7 @@ def label_shape(customers: DataFrame) -> DataFrame:
         "future", "explode(array('all', if(frequency < 2, 'cold_start', 'repeat'))) AS customer_group"
     )
     figures = members.groupBy("customer_group").agg(*named(**_FUTURE_FIGURES))
-    levels = exact_percentiles(members, ["future"], [50, 99], ["customer_group"])
+    levels = percentiles_by(members, ["customer_group"], ["future"], [50, 99])
     return figures.join(
         levels.select("customer_group", *named(median_future="percentiles[0]", p99_future="percentiles[1]")),
         "customer_group",

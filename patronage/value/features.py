@@ -11,7 +11,7 @@ from patronage.operators.ordering import with_rank
 from patronage.operators.reshaping import stack
 from patronage.retail.cleaning import HOME_COUNTRY, PAID
 from patronage.retail.cohorts import gap_before_day
-from patronage.retail.periods import OBSERVATION, PREDICTION, Period, period_name
+from patronage.retail.periods import Period, period_name
 
 DAYS_PER_MONTH = 30.44
 _AMOUNT = f"sum({millionths('quantity * price')})"
@@ -46,9 +46,10 @@ SCORE_FEATURES = {
 VALUE_FEATURES = (*BEHAVIOUR_FEATURES, *SCORE_FEATURES)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, observation: Period, prediction: Period) -> DataFrame:
     """Paid product lines of all countries, with their total and the period they belong to."""
-    return PAID.clean(lines).select("*", *named(line_total="quantity * price", period_name=period_name()))
+    added = named(line_total="quantity * price", period_name=period_name(observation, prediction))
+    return PAID.clean(lines).select("*", *added)
 
 
 def purchases_until(lines: DataFrame, period: Period, *extra_columns: str) -> DataFrame:
@@ -57,7 +58,7 @@ def purchases_until(lines: DataFrame, period: Period, *extra_columns: str) -> Da
 
 
 def customer_spend(
-    purchases: DataFrame, observation: Period = OBSERVATION, prediction: Period = PREDICTION
+    purchases: DataFrame, observation: Period, prediction: Period
 ) -> DataFrame:
     """Each observed customer's recency, invoices (``frequency``) and spend in the ``past`` and ``future`` period."""
     relevant = purchases.where(f"{observation.holds} OR {prediction.holds}")
@@ -82,7 +83,7 @@ def value_labels(spend: DataFrame) -> DataFrame:
     )
 
 
-def order_patterns(purchases: DataFrame, observation: Period = OBSERVATION) -> DataFrame:
+def order_patterns(purchases: DataFrame, observation: Period) -> DataFrame:
     """All behaviour features but ``unique_products``.
 
     Lines are reduced to invoices and invoices to days before any window, so no task sees more than
@@ -142,7 +143,7 @@ def order_patterns(purchases: DataFrame, observation: Period = OBSERVATION) -> D
     )
 
 
-def behaviour_features(purchases: DataFrame, observation: Period = OBSERVATION) -> DataFrame:
+def behaviour_features(purchases: DataFrame, observation: Period) -> DataFrame:
     """The eighteen spending, cadence and calendar features of every observed customer."""
     ranges = (
         purchases.where(observation.holds)

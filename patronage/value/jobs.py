@@ -12,21 +12,25 @@ from patronage.operators.correlation import correlation_table
 from patronage.operators.paging import page_filter, paged_listings
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
-from patronage.retail.periods import OBSERVATION, PREDICTION, Period
+from patronage.retail.periods import Period, value_periods
+from patronage.settings import settings_of
 from patronage.sources.tables import read_requests, read_table
 from patronage.value import backtest, features, model, portfolio, stages
 from patronage.value.features import BEHAVIOUR_FEATURES, VALUE_FEATURES
 from patronage.value.probabilistic import PurchaseModel, probabilistic_value, repeat_histories
 
 
-def _spend(spark: SparkSession, data_dir: str, until: Period = PREDICTION) -> DataFrame:
-    purchases = features.purchases_until(read_table(spark, data_dir, "retail_lines"), until)
-    return materialize(features.customer_spend(purchases))
+def _spend(spark: SparkSession, data_dir: str, with_future: bool = True) -> DataFrame:
+    observation, prediction = value_periods(settings_of(spark))
+    lines = read_table(spark, data_dir, "retail_lines")
+    purchases = features.purchases_until(lines, prediction if with_future else observation)
+    return materialize(features.customer_spend(purchases, observation, prediction))
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    purchases = features.purchases_until(read_table(spark, data_dir, "retail_lines"), OBSERVATION, "country")
-    histories = repeat_histories(features.order_patterns(purchases))
+    observation = Period.named("observation", settings_of(spark))
+    purchases = features.purchases_until(read_table(spark, data_dir, "retail_lines"), observation, "country")
+    histories = repeat_histories(features.order_patterns(purchases, observation))
     return materialize(histories.select("customer_id", "repeat_orders", "tenure_days", "age_days", "mean_order"))
 
 
@@ -48,7 +52,7 @@ def clv_features(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def clv_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every observed customer from 1 to 5 on recency, frequency and spend."""
-    return features.rfm_scores(_spend(spark, data_dir, OBSERVATION), "past")
+    return features.rfm_scores(_spend(spark, data_dir, with_future=False), "past")
 
 
 def clv_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import literal, named
-from patronage.models.boosting import BoostedTrees
+from patronage.models.boosting import BoostedTrees, Boosting
 from patronage.models.shapley import Explainer, feature_importance
 from patronage.operators.quantiles import medians
 from patronage.operators.reshaping import stack
@@ -15,7 +15,7 @@ from patronage.plans import stage
 from patronage.plans.execution import materialize
 from patronage.plans.run import Run
 from patronage.retail.cleaning import PAID
-from patronage.retail.periods import OBSERVATION, PREDICTION, Period
+from patronage.retail.periods import Period, value_periods
 from patronage.value import backtest, features, model, portfolio
 from patronage.value.features import BEHAVIOUR_FEATURES, SCORE_FEATURES, VALUE_FEATURES
 from patronage.value.probabilistic import probabilistic_value, repeat_histories
@@ -34,7 +34,7 @@ def _periods_share_no_date(_: Run, lines: DataFrame) -> None:
 @stage.table("value/clean_lines", rules={**PAID.rules, "no_revenue": "line_total <= 0"}, check=_periods_share_no_date)
 def clean_lines(run: Run) -> DataFrame:
     """The paid lines with their period."""
-    return features.clean_lines(run.read("retail_lines"))
+    return features.clean_lines(run.read("retail_lines"), *value_periods(run.setting))
 
 
 @stage.table("value/observation_lines")
@@ -62,7 +62,8 @@ def _purchases(run: Run, until: Period, *extra_columns: str) -> DataFrame:
 )
 def labels(run: Run) -> DataFrame:
     """Every observed customer's label and cold-start flag."""
-    return features.value_labels(features.customer_spend(_purchases(run, PREDICTION)))
+    observation, prediction = value_periods(run.setting)
+    return features.value_labels(features.customer_spend(_purchases(run, prediction), observation, prediction))
 
 
 @stage.table(
@@ -72,7 +73,8 @@ def labels(run: Run) -> DataFrame:
 )
 def feature_table(run: Run) -> DataFrame:
     """Every observed customer's 22 features."""
-    behaviour = materialize(features.behaviour_features(_purchases(run, OBSERVATION, "country")))
+    observation = Period.named("observation", run.setting)
+    behaviour = materialize(features.behaviour_features(_purchases(run, observation, "country"), observation))
     return behaviour.join(features.rfm_scores(behaviour, "monetary_total"), "customer_id")
 
 
@@ -104,13 +106,13 @@ def _rows_of(run: Run, split: str) -> DataFrame:
 @stage.model("value/model", BoostedTrees)
 def value_model(run: Run) -> BoostedTrees:
     """The boosted value model."""
-    return model.fit_value_model(_rows_of(run, "train"))
+    return model.fit_value_model(_rows_of(run, "train"), Boosting.configured(run.setting))
 
 
 @stage.model("value/lapse_model", BoostedTrees)
 def lapse_model(run: Run) -> BoostedTrees:
     """The classifier of customers who will not return."""
-    return model.fit_lapse_model(_rows_of(run, "train"))
+    return model.fit_lapse_model(_rows_of(run, "train"), Boosting.configured(run.setting))
 
 
 @stage.table("value/background")

@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.churn import jobs, refreshes, retraining
+from patronage.churn import jobs, refreshes, retraining, stages
 from patronage.churn.accounts import CHURN_FEATURES
 from patronage.churn.scenarios import apply_offer
+from patronage.plans.run import Run
 from patronage.scores.cases import TIER_ACTIONS
 from patronage.sources.schemas import TABLES
 from patronage.sources.tables import read_table
@@ -112,6 +113,11 @@ def test_cross_validation_scores_each_fold_from_the_others(spark, data_dir, outp
         assert reported[model]["mean_auc"] >= least
 
 
+def test_oversampling_can_stand_in_for_class_weights(spark, data_dir, output_dir):
+    scores = jobs.churn_cross_validation(spark, data_dir, output_dir, oversample=True).toPandas().dropna()
+    assert auc(scores.churn, scores.main_score) >= 0.73
+
+
 def test_oversampling_balances_folds_from_true_neighbours(spark, data_dir, output_dir):
     sets = jobs.churn_oversampling(spark, data_dir, output_dir).toPandas()
     folds = read_stage(output_dir, "churn/split").set_index("subscriber_id").fold
@@ -245,3 +251,13 @@ def test_a_challenger_serves_only_if_it_is_better(spark, data_dir, tmp_path, mon
 
     monkeypatch.setattr(retraining, "compare_models", lambda *_: pytest.fail("a stored decision was made again"))
     assert jobs.churn_retrain_on_drift(spark, *folders).collect() == decisions
+
+
+def test_a_handful_of_accounts_trains_a_model_of_the_configured_size(spark, data_dir, duck, tmp_path):
+    valid = set(ask(duck, "FROM ${valid_subscribers}").subscriber_id)
+    accounts = [row for row in read_rows(data_dir, "subscribers") if row["subscriber_id"] in valid][:3]
+    session = spark.newSession()
+    session.conf.set("spark.patronage.boosting.trees", "2")
+    folders = write_tables(tmp_path / "data", subscribers=accounts), f"{tmp_path}/output"
+    assert jobs.churn_end_to_end(session, *folders).where("churn_probability BETWEEN 0 AND 1").count() == 3
+    assert stages.churn_model(Run(session, *folders)).trees.ensemble.getNumTrees == 2

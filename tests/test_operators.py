@@ -18,7 +18,7 @@ from patronage.operators.hierarchy import resolve_ancestors
 from patronage.operators.intervals import narrowest_intervals
 from patronage.operators.ordering import top_per_group, with_rank, with_running_totals
 from patronage.operators.paging import page_filter
-from patronage.operators.quantiles import exact_percentiles, percentile_values
+from patronage.operators.quantiles import percentile_values, percentiles_by
 from patronage.operators.search import first_containing
 from patronage.operators.splits import split_by_time, stratified_holdout
 
@@ -72,15 +72,30 @@ def test_top_rows_are_limited_before_the_shuffle(spark, skewed):
     assert {row.id for row in top.collect()} == set(expected.id)
 
 
-def test_percentiles_equal_numpy(spark, skewed):
+def test_group_percentiles_equal_numpy(spark, skewed):
     percents = [0, 1, 25, 50, 73, 99, 100]
-    found = exact_percentiles(spark.createDataFrame(skewed), ["x", "amount"], percents, ["team"]).collect()
+    found = percentiles_by(spark.createDataFrame(skewed), ["team"], ["x", "amount"], percents).collect()
     assert len(found) == 8
     for row in found:
         expected = np.percentile(skewed[skewed.team == row.team][row.measure], percents)
         np.testing.assert_allclose(row.percentiles, expected, atol=1e-12)
 
 
+def test_column_percentiles_equal_numpy_however_the_values_crowd(spark, skewed):
+    rng, size = np.random.default_rng(2), len(skewed)
+    columns = skewed[["x", "amount"]].assign(
+        wide=rng.choice([-1, 1], size) * 10.0 ** rng.uniform(-300, 300, size),
+        crowded=np.where(rng.random(size) < 0.98, 1e15 + rng.integers(0, 500, size), 1.01e15),
+        nested=1 + 0.5 ** rng.uniform(0, 52, size),
+        gappy=np.where(rng.random(size) < 0.3, np.nan, rng.choice([-0.0, 0.0, -2.5], size)),
+    )
+    percents = [0, 1, 25, 50, 73, 99, 100]
+    for column, found in percentile_values(spark.createDataFrame(columns), list(columns), percents).items():
+        np.testing.assert_allclose(
+            found, np.nanpercentile(columns[column], percents), rtol=1e-11 if column == "wide" else 1e-15, atol=1e-13
+        )
+
+
 def test_a_percentile_on_a_row_is_exactly_its_value(spark):
     frame = spark.range(11).selectExpr("id / 10 AS x", "double(NULL) AS nothing")
     assert percentile_values(frame, ["x", "nothing"], [30, 70]) == {"x": [0.3, 0.7], "nothing": [None, None]}

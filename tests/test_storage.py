@@ -24,7 +24,12 @@ def folders(tmp_path):
 
 def numbers(count):
     """A table stage under a fixed name, whose rows show which build made them."""
-    return stage.table("numbers", rules={"large": "id > 5", "negative": "id < 0"})(lambda run: run.spark.range(count))
+
+    @stage.table("numbers", rules={"large": "id > 5", "negative": "id < 0"})
+    def table(run):
+        return run.read("category_tree").limit(1).selectExpr(f"explode(sequence(0, {count - 1})) AS id")
+
+    return table
 
 
 def test_finished_stages_are_reused(spark, folders):
@@ -46,13 +51,25 @@ def test_a_stage_that_fails_its_checks_stops_the_run_and_is_not_finished(spark,
     assert numbers(3)(Run(spark, *folders)).count() == 3
 
 
-def test_new_input_rebuilds_stages_unless_history_is_kept(spark, folders):
+def test_changed_input_rebuilds_stages_unless_history_is_kept(spark, folders):
     numbers(3)(Run(spark, *folders))
     write_tables(folders[0], risk_log=[])
+    assert numbers(4)(Run(spark, *folders)).count() == 3
+    write_tables(folders[0], category_tree=[{"category_id": 2}])
     assert numbers(4)(Run(spark, *folders, reuse="always")).count() == 3
     assert numbers(4)(Run(spark, *folders)).count() == 4
 
 
+def test_a_stage_inherits_the_inputs_of_the_stored_stages_it_reads(spark, folders):
+    def size(count):
+        return stage.document("size")(lambda run: numbers(count)(run).count())
+
+    numbers(3)(Run(spark, *folders))
+    assert size(4)(Run(spark, *folders)) == 3
+    write_tables(folders[0], category_tree=[{"category_id": 2}])
+    assert size(4)(Run(spark, *folders)) == 4
+
+
 def test_a_failed_rebuild_leaves_the_published_version_alone(spark, folders):
     numbers(3)(Run(spark, *folders))
     again = Run(spark, *folders, reuse="never")

@@ -161,3 +161,18 @@ def test_expected_purchases_equal_a_simulation(spark, orders, tenure, age):
     assert forecast.expected_purchases / forecast.p_alive == pytest.approx(
         np.mean(-np.expm1(-rate * leaving * 365) / leaving), rel=0.01
     )
+
+
+def test_settings_move_the_periods_and_rebuild_what_used_them(spark, data_dir, duck, tmp_path):
+    session = spark.newSession()
+    jobs.clv_labels(session, data_dir, str(tmp_path))
+    session.conf.set("spark.patronage.prediction.lastDay", "2010-12-31")
+    december = """
+        SELECT sum(line_total) AS revenue FROM ${clv_clean_lines} JOIN ${clv_labels} USING (customer_id)
+        WHERE strftime(invoice_date, '%Y-%m') = '2010-12'"""
+    labels = jobs.clv_labels(session, data_dir, str(tmp_path)).toPandas()
+    assert labels.clv_12m.sum() == pytest.approx(ask(duck, december).revenue[0])
+
+    session.conf.set("spark.patronage.observation.lastDay", "2010-12-01")
+    with pytest.raises(ValueError, match="must follow"):
+        jobs.clv_labels(session, data_dir, str(tmp_path))
