@@ -10,6 +10,7 @@ from patronage.functions.sql import first_match, named
 from patronage.functions.text import ascii_upper, matches
 from patronage.operators.ordering import first_per_group
 from patronage.operators.search import first_containing
+from patronage.operators.skew import look_up
 from patronage.plans.execution import materialize
 
 _WELL_FORMED = matches("normal_id", "[0-9]{4}-[A-Z0-9]{5}")
@@ -25,9 +26,8 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     Blanks around an id and the case of its letters are ignored; of several matches the least id wins.
     """
     candidates = _with_normal_id(accounts, "subscriber_id").where(_WELL_FORMED)
-    found = _with_normal_id(requests, "typed_id").join(
-        first_per_group(candidates, ["normal_id"], "subscriber_id"), "normal_id", "left"
-    )
+    preferred = first_per_group(candidates, ["normal_id"], "subscriber_id")
+    found = look_up(_with_normal_id(requests, "typed_id"), preferred, "normal_id", "left")
     problems = {"invalid": f"{_WELL_FORMED} IS NOT TRUE", "not_found": "subscriber_id IS NULL"}
     return found.select("*", *named(status=first_match(problems, "ok")))
 
@@ -44,7 +44,7 @@ def look_up_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     fragments = _with_normal_id(requests, "typed_id").where(f"NOT {_WELL_FORMED}").selectExpr("normal_id AS fragment")
     ids = _with_normal_id(accounts, "subscriber_id").selectExpr("subscriber_id AS key", "normal_id AS text")
     suggestions = first_containing(fragments, ids).withColumnRenamed("fragment", "normal_id")
-    answers = resolve_accounts(requests, accounts).join(suggestions, "normal_id", "left")
+    answers = look_up(resolve_accounts(requests, accounts), suggestions, "normal_id", "left")
     return answers.selectExpr(
         "request_id", "status", "subscriber_id", "tenure", "monthly_charges", "coalesce(keys, array()) AS suggestions"
     )

@@ -9,6 +9,7 @@ from patronage.functions.statistics import position_of_max
 from patronage.media.response import CHANNELS, adstock, per_channel, saturation
 from patronage.media.series import CHANNEL_KEY, channel_histories, mean_parameters, numbered_weeks
 from patronage.operators.intervals import narrowest_intervals
+from patronage.operators.skew import look_up
 from patronage.plans.execution import spread
 
 DRAW_ID = ["chain_no", "draw_no"]
@@ -35,7 +36,7 @@ def draw_contributions(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """
     block = [*CHANNEL_KEY, "chain_block", "draw_block"]
     blocked = draws.select("*", *named(chain_block="chain_no div 8", draw_block="draw_no div 128"))
-    copies = blocked.select(*block).distinct().join(channel_histories(weeks), CHANNEL_KEY)
+    copies = look_up(blocked.select(*block).distinct(), channel_histories(weeks), CHANNEL_KEY)
     curves = spread(blocked, *block).join(spread(copies, *block), block)
     return _weekly_saturation(curves).selectExpr("*", "beta * saturated AS contribution")
 

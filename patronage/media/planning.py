@@ -8,6 +8,7 @@ from patronage.functions.sql import array_of, first_match, named, ratio
 from patronage.media.response import CHANNELS, saturation, steady_state
 from patronage.media.series import CHANNEL_KEY, IS_TRAINING, channel_histories, mean_parameters, numbered_weeks
 from patronage.operators.reshaping import stack
+from patronage.operators.skew import look_up
 
 HIGH_SATURATION, MODERATE_SATURATION = 0.8, 0.6
 ACTION_MARGIN = 0.05
@@ -51,7 +52,7 @@ def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
         names = (f"if({name}_level > {low} AND {name}_level <= {high}, '{name}', NULL)" for name in sorted(CHANNELS))
         return f"array_compact({array_of(names)})"
 
-    plans = requests.join(markets, "market_id", "left").select(
+    plans = look_up(requests, markets, "market_id", "left").select(
         "*", *named(status=status, **{f"{name}_level": level(name, f"abs(spend.{name})") for name in CHANNELS})
     )
     earned = {
@@ -82,7 +83,7 @@ def rebalance_plans(requests: DataFrame, weeks: DataFrame) -> DataFrame:
         .groupBy("market_id")
         .agg(*named(**{name: f"avg({name}_spend)" for name in CHANNELS}))
     )
-    known = requests.select("request_id", "market_id", "spend").join(current, "market_id")
+    known = look_up(requests, current, "market_id")
     changes = stack(
         known, ["request_id", *CHANNELS], "changed_channel", "wanted", {name: f"spend.{name}" for name in CHANNELS}
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import assigned, named
 from patronage.models.boosting import BoostedTrees
-from patronage.plans.execution import side_by_side
+from patronage.plans.execution import materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Calibrator:
     def fit(cls, frame: DataFrame, score: str, outcome: str) -> Calibrator:
         """Fit on one weighted row per distinct score; Spark ML pools them range by range in parallel."""
         levels = frame.groupBy(*named(features=score)).agg(*named(label=f"avg({outcome})", weight="double(count(*))"))
-        return cls(IsotonicRegression(weightCol="weight").fit(levels))
+        return cls(IsotonicRegression(weightCol="weight").fit(materialize(levels)))
 
     @cached_property
     def is_empty(self) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from patronage.functions.calendar import DAY_MS
 from patronage.functions.sql import named
+from patronage.operators.skew import look_up
 
 IS_VIEW, IS_CART, IS_PURCHASE = (f"event_type = '{kind}'" for kind in ("view", "addtocart", "transaction"))
 EVENT_COUNTS = {
@@ -70,7 +71,7 @@ def pair_activity(events: DataFrame) -> DataFrame:
 def implicit_feedback(activity: DataFrame) -> DataFrame:
     """The weighted activity of visitors with five views or any cart or purchase. Reads ``activity`` twice."""
     active = activity.groupBy("visitor_id").agg(*named(**SUMMED_COUNTS)).where("views >= 5 OR carts + purchases > 0")
-    return activity.join(active.select("visitor_id"), "visitor_id", "left_semi").select(
+    return look_up(activity, active.select("visitor_id"), "visitor_id", "left_semi").select(
         *PAIR, *EVENT_COUNTS, *named(weight="views + 2 * carts + 3 * purchases", last_seen="timestamp_millis(last_ms)")
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from patronage.functions.sql import literal, named
 from patronage.offers.events import IS_VIEW, PAIR
 from patronage.operators.ordering import top_per_group
+from patronage.operators.skew import look_up
 from patronage.plans.execution import materialize, spread
 
 _SIGNATURE_BITS = 62
@@ -37,9 +38,9 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
         *named(audience="count(*)", signature="coalesce(bit_or(shiftleft(1L, bit)), 0L)")
     )
     members = materialize(
-        picks.join(items, "item_id")
-        .join(baskets, "visitor_id", "left")
-        .selectExpr("* EXCEPT (basket)", f"coalesce(basket div {large_basket}, 0) + 1 AS parts")
+        look_up(look_up(picks, items, "item_id"), baskets, "visitor_id", "left").selectExpr(
+            "* EXCEPT (basket)", f"coalesce(basket div {large_basket}, 0) + 1 AS parts"
+        )
     )
 
     alike = members.where("bit IS NOT NULL").selectExpr("*", "signature & (shiftleft(1L, bit) - 1) AS larger_baskets")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import first_match, literal, named
+from patronage.functions.statistics import seeded_uniform
 from patronage.operators.ordering import with_random_rank
 
 SEED = 42
@@ -42,6 +43,11 @@ def split_by_time(frame: DataFrame, time: str, train_months: int, total_months:
 
 
 def random_rows(frame: DataFrame, keys: Sequence[str], count: int, seed: int = SEED) -> DataFrame:
-    """A seeded random sample of ``count`` rows, or all rows if there are fewer."""
-    drawn = frame.selectExpr("*", f"xxhash64({seed}, 'sample', {', '.join(keys)}) AS _lot")
-    return drawn.orderBy("_lot").limit(count).drop("_lot")
+    """A seeded random sample of ``count`` rows, or all rows if there are fewer.
+
+    Only rows whose lot could plausibly be among the lowest take part, so the final task receives a
+    few times ``count`` rows in all, rather than ``count`` from every partition.
+    """
+    cutoff = (3 * count + 100) / max(frame.count(), 1)
+    drawn = frame.select("*", *named(_lot=seeded_uniform(seed, "'sample'", *keys)))
+    return drawn.where(f"_lot <= {literal(cutoff)}").orderBy("_lot").limit(count).drop("_lot")

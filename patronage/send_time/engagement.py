@@ -16,6 +16,7 @@ from patronage.functions.sql import first_match, literal, named
 from patronage.operators.ordering import first_per_group
 from patronage.operators.quantiles import medians
 from patronage.operators.requests import requested_customers
+from patronage.operators.skew import look_up
 from patronage.plans.execution import materialize
 from patronage.send_time.profiles import ENOUGH_HISTORY
 from patronage.send_time.sends import funnel_counts, funnel_rates
@@ -129,5 +130,5 @@ def look_up_customers(requests: DataFrame, segments: DataFrame, sends: DataFrame
         name: f"if({ENOUGH_HISTORY}, {name}, NULL)"
         for name in ("rfm_segment", "recency_days", "frequency", "open_rate")
     }
-    answers = requested_customers(requests).join(cards, "customer_id", "left")
+    answers = look_up(requested_customers(requests), cards, "customer_id", "left")
     return answers.select("request_id", *named(status=first_match(problems, "ok")), "customer_id", *named(**card))

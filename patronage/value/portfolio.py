@@ -10,6 +10,7 @@ from patronage.models.shapley import Explainer
 from patronage.operators.ordering import with_rank
 from patronage.operators.requests import requested_customers
 from patronage.operators.reshaping import for_every
+from patronage.operators.skew import look_up
 from patronage.value.model import SEGMENT_ACTIONS
 
 QUIET_DAYS = 90
@@ -57,4 +58,4 @@ def value_cards(
         *named(drivers="if(is_cold_start = 0, drivers, NULL)"),
     )
     status = first_match({"invalid": "customer_id IS NULL", "not_found": "predicted_clv IS NULL"}, "ok")
-    return asked.join(cards, "customer_id", "left").select("request_id", *named(status=status), *cards.columns)
+    return look_up(asked, cards, "customer_id", "left").select("request_id", *named(status=status), *cards.columns)

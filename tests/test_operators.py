@@ -20,7 +20,7 @@ from patronage.operators.ordering import top_per_group, with_rank, with_running_
 from patronage.operators.paging import page_filter
 from patronage.operators.quantiles import percentile_values, percentiles_by
 from patronage.operators.search import first_containing
-from patronage.operators.splits import split_by_time, stratified_holdout
+from patronage.operators.splits import random_rows, split_by_time, stratified_holdout
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -160,6 +160,14 @@ def test_holdout_is_exact_and_ignores_row_order(spark, skewed):
     )
 
 
+def test_random_rows_are_fixed_by_their_keys(spark):
+    def sample(rows, partitions):
+        return random_rows(spark.range(rows, numPartitions=partitions), ["id"], 40).collect()
+
+    assert sample(50_000, 1) == sample(50_000, 9)
+    assert [len(sample(rows, 3)) for rows in (0, 7, 50_000)] == [0, 7, 40]
+
+
 def test_time_split_caps_the_day_and_keeps_the_midpoint_in_validation(spark):
     expected = {
         datetime(2020, 1, 31, 9): "train",
