@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from patronage.functions.sql import array_of, literal, named, ratio
 from patronage.functions.statistics import position_of_max
 from patronage.media.response import CHANNELS, adstock, per_channel, saturation
-from patronage.media.series import CHANNEL_KEY, channel_histories, mean_parameters, numbered_weeks
+from patronage.media.series import CHANNEL_KEY, channel_histories, mean_parameters, training_weeks
 from patronage.operators.intervals import narrowest_intervals
 from patronage.operators.skew import look_up
 from patronage.plans.execution import spread
@@ -50,7 +50,7 @@ def weekly_contributions(weeks: DataFrame, draws: DataFrame) -> DataFrame:
 def weekly_decomposition(weeks: DataFrame, contributions: DataFrame) -> DataFrame:
     """Each training week's revenue as the five weekly contributions plus the base that remains."""
     channels = contributions.groupBy("market_id", "week_index").agg(*named(**per_channel("max", "contribution")))
-    parts = numbered_weeks(weeks).join(channels, ["market_id", "week_index"])
+    parts = training_weeks(weeks).join(channels, ["market_id", "week_index"])
     return parts.selectExpr(
         "market_id", "date_week", "revenue", f"revenue - ({_ALL_CHANNELS}) AS base_revenue", *CHANNELS
     )

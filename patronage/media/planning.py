@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, first_match, named, ratio
 from patronage.media.response import CHANNELS, saturation, steady_state
-from patronage.media.series import CHANNEL_KEY, IS_TRAINING, channel_histories, mean_parameters, numbered_weeks
+from patronage.media.series import CHANNEL_KEY, channel_histories, mean_parameters, training_weeks
 from patronage.operators.reshaping import stack
 from patronage.operators.skew import look_up
 
@@ -78,8 +78,7 @@ def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
 def rebalance_plans(requests: DataFrame, weeks: DataFrame) -> DataFrame:
     """For each requested channel spend alone, the plan in which the others absorb the change in proportion."""
     current = (
-        numbered_weeks(weeks)
-        .where(IS_TRAINING)
+        training_weeks(weeks)
         .groupBy("market_id")
         .agg(*named(**{name: f"avg({name}_spend)" for name in CHANNELS}))
     )

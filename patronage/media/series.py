@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, named, ratio
 from patronage.media.response import CHANNELS, LAGS, adstock, saturation, steady_state
-from patronage.operators.ordering import ordered_list
+from patronage.operators.ordering import ordered_list, top_per_group
 from patronage.operators.reshaping import stack
 
 TRAIN_WEEKS = 156
@@ -22,6 +22,12 @@ def numbered_weeks(weeks: DataFrame) -> DataFrame:
     return weeks.selectExpr("*", f"row_number() {_IN_TIME_ORDER} - 1 AS week_index")
 
 
+def training_weeks(weeks: DataFrame) -> DataFrame:
+    """Only each market's first 156 rows, numbered; later rows are dropped before the shuffle already."""
+    first = top_per_group(weeks, ["market_id"], "date_week", TRAIN_WEEKS)
+    return first.selectExpr(*weeks.columns, "rank - 1 AS week_index")
+
+
 def design_table(weeks: DataFrame) -> DataFrame:
     """Add the week's number, a trend from 0 to 1, two yearly harmonics and the split."""
     seasons = {
@@ -57,7 +63,7 @@ def with_recent_spend(numbered: DataFrame) -> DataFrame:
 
 def channel_histories(weeks: DataFrame) -> DataFrame:
     """Per market and channel, figures of the training weeks; ``scaled`` is their spend after seven leading zeros."""
-    training = by_channel(numbered_weeks(weeks).where(IS_TRAINING), ["week_index", "revenue"])
+    training = by_channel(training_weeks(weeks), ["week_index", "revenue"])
     histories = training.groupBy(*CHANNEL_KEY).agg(
         *named(
             weeks="int(count(*))",

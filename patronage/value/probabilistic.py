@@ -6,7 +6,6 @@ CLV". Likelihoods are summed over all customers in Spark.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
@@ -23,6 +22,11 @@ from patronage.plans.execution import side_by_side
 PENALTY = 0.01
 HORIZON_DAYS = 365
 
+# If many customers placed all their orders on one day, the likelihood grows without limit as
+# parameters approach zero. A wall at this logarithm keeps such a fit finite and touches no other.
+_LOWEST_LOG_SIZE = -12.0
+_MOST_SERIES_TERMS = 50_000
+
 
 def repeat_histories(customers: DataFrame) -> DataFrame:
     """The customers with two or more invoices, with the figures that both models read."""
@@ -37,12 +41,15 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
 
 def _hypergeometric(a: float, b: float, c: np.ndarray, z: np.ndarray) -> np.ndarray:
     """Gauss's series 2F1(a, b; c; z) for 0 <= z < 1, which Spark SQL lacks."""
-    term, total = np.ones_like(z), np.ones_like(z)
-    for k in itertools.count():
-        term = term * z * (a + k) * (b + k) / ((c + k) * (k + 1))
-        total += term
-        if not (np.abs(term) > 1e-15 * np.abs(total)).any():
-            return total
+    total, term, unsettled = np.ones_like(z), np.ones_like(z), np.arange(len(z))
+    for k in range(_MOST_SERIES_TERMS):
+        term = term * z[unsettled] * (a + k) * (b + k) / ((c[unsettled] + k) * (k + 1))
+        total[unsettled] += term
+        moving = np.abs(term) > 1e-15 * np.abs(total[unsettled])
+        term, unsettled = term[moving], unsettled[moving]
+        if not len(unsettled):
+            break
+    return total
 
 
 def _purchase_likelihood(columns: np.ndarray) -> Callable[..., float]:
@@ -84,7 +91,8 @@ def _penalised_fit(rows: DataFrame, count: int, likelihood: Callable, units: lis
                 total = likelihood(columns)
                 return np.array([total(*parameters) for parameters in sizes * units])
 
-            return PENALTY * (sizes**2).sum(axis=1) - mean(terms)
+            wall = np.minimum(log_sizes - _LOWEST_LOG_SIZE, 0) ** 4
+            return (PENALTY * sizes**2 + wall).sum(axis=1) - mean(terms)
 
         return by_differences(losses)
 

@@ -8,7 +8,7 @@ import pytest
 from patronage.value import jobs
 from patronage.value.features import VALUE_FEATURES
 from patronage.value.model import SEGMENT_ACTIONS
-from patronage.value.probabilistic import PurchaseModel
+from patronage.value.probabilistic import PurchaseModel, probabilistic_value
 from tests.support import ask, assert_additive, assert_largest_first, auc, read_document, read_report
 
 log_gamma = np.vectorize(math.lgamma)
@@ -149,6 +149,18 @@ def test_spend_model_minimises_its_penalised_likelihood(spark, data_dir):
     assert (fitted.predicted_clv >= 0).all()
 
 
+@pytest.mark.parametrize("tenure", ["0", "if(id % 20 = 0, 30, 0)"])
+def test_customers_who_ordered_on_a_single_day_do_not_break_the_fit(spark, tenure):
+    histories = spark.range(2000).selectExpr(
+        "id % 7 + 1 AS repeat_orders",
+        f"{tenure} AS tenure_days",
+        "tenure_days + id % 3 * 100 AS age_days",
+        "1D AS mean_order",
+    )
+    values = probabilistic_value(histories, histories, "value").toPandas()
+    assert np.isfinite(values).all(axis=None) and (values[["r", "alpha", "a", "b"]] > 0).all(axis=None)
+
+
 @pytest.mark.parametrize("orders, tenure, age", [(1, 0, 0), (4, 100, 160), (200_000, 364, 364)])
 def test_expected_purchases_equal_a_simulation(spark, orders, tenure, age):
     model = PurchaseModel(r=1.7, alpha=80.0, a=0.6, b=2.0)
