@@ -1,50 +1,6 @@
-"""The command line: ``python -m patronage list`` and ``python -m patronage run JOB ...``."""
-
-from __future__ import annotations
-
-import argparse
-import inspect
-from collections.abc import Sequence
-
-from patronage.plans.catalog import batch_jobs
-from patronage.session import build_session
-from patronage.sources.versions import Versions
-
-
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="patronage", description="Customer and media analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name the jobs and say what they are for")
-    run = commands.add_parser("run", help="run jobs one after the other")
-    run.add_argument("jobs", nargs="+", choices=job_names, metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--output", help="the folder for stages and results; without it, the first rows are shown")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = batch_jobs()
-    options = _parser(list(jobs)).parse_args(arguments)
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    spark = build_session(options.master)
-    for name in options.jobs:
-        keeps_stages = "output_dir" in inspect.signature(jobs[name]).parameters
-        result = jobs[name](spark, options.data, **({"output_dir": options.output} if keeps_stages else {}))
-        if options.output:
-            results = Versions(spark, f"{options.output}/results/{name}")
-            version = results.reserve()
-            result.write.parquet(results.folder(version))
-            results.publish(version)
-            print(f"{name}: {results.current}")
-        else:
-            result.show()
+"""Starts the command line, for ``python -m patronage`` and for ``spark-submit``."""
 
+from patronage.cli import main
 
 if __name__ == "__main__":
     main()

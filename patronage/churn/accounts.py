@@ -103,10 +103,13 @@ def valid_accounts(subscribers: DataFrame) -> DataFrame:
     return subscribers.where(keeps_all(ACCOUNT_RULES)).withColumns(assigned(total_charges=_TOTAL_CHARGES))
 
 
-def clean_accounts(subscribers: DataFrame) -> DataFrame:
-    """The valid accounts as numbers. Text compares exactly, so an unlisted level sets no flag."""
-    gender = flag("gender = 'Male'")
-    return valid_accounts(subscribers).select("subscriber_id", *named(gender=gender, **_ENCODED, churn=is_yes("churn")))
+def clean_accounts(subscribers: DataFrame, *keep: str) -> DataFrame:
+    """The valid accounts as numbers, with the ``keep`` columns as they are.
+
+    Text compares exactly, so an unlisted level sets no flag.
+    """
+    encoded = named(gender=flag("gender = 'Male'"), **_ENCODED, churn=is_yes("churn"))
+    return valid_accounts(subscribers).select("subscriber_id", *encoded, *keep)
 
 
 def with_derived_features(accounts: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from patronage.churn.accounts import LEVELS, decoded
@@ -48,21 +51,20 @@ def readable_importance(contributions: DataFrame) -> DataFrame:
     )
 
 
-def risk_cards(
-    requests: DataFrame, features: DataFrame, model: CalibratedClassifier, explainer: Explainer
+def account_cards(
+    accounts: DataFrame, model: CalibratedClassifier, explainer: Explainer, keep: Sequence[str]
 ) -> DataFrame:
-    """For each typed id, the account's profile, churn probability, tier, action and the drivers of its score."""
+    """After the ``keep`` columns, each account's profile, churn probability, tier, action and drivers."""
+    scored = explainer.with_drivers(model.with_probability(accounts, "churn_probability"))
+    profile = ["subscriber_id", "tenure", "monthly_charges", *named(**{column: decoded(column) for column in LEVELS})]
+    tier = risk_tier("churn_probability")
+    advice = named(risk_tier=tier, recommended_action=lookup(tier, TIER_ACTIONS))
+    return scored.select(*keep, *profile, "churn_probability", *advice, "drivers")
 
-    def card(accounts: DataFrame) -> DataFrame:
-        scored = explainer.with_drivers(model.with_probability(accounts, "churn_probability"))
-        tier = risk_tier("churn_probability")
-        advice = named(risk_tier=tier, recommended_action=lookup(tier, TIER_ACTIONS))
-        profile = [
-            "subscriber_id",
-            "tenure",
-            "monthly_charges",
-            *named(**{column: decoded(column) for column in LEVELS}),
-        ]
-        return scored.select("request_id", "status", *profile, "churn_probability", *advice, "drivers")
 
-    return answer_found(requests, features, card)
+def risk_cards(
+    requests: DataFrame, features: DataFrame, model: CalibratedClassifier, explainer: Explainer
+) -> DataFrame:
+    """For each typed id, its status and the card of the account."""
+    cards = partial(account_cards, model=model, explainer=explainer, keep=["request_id", "status"])
+    return answer_found(requests, features, cards)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.churn import accounts, exploration, lookup, refreshes, retraining, scenarios, stages
+from patronage.churn import accounts, exploration, lookup, refreshes, retraining, review, scenarios, stages
 from patronage.churn.accounts import CHURN_FEATURES
 from patronage.churn.explanations import risk_cards
 from patronage.churn.model import split_subscribers
@@ -17,6 +17,7 @@ from patronage.operators.paging import page_filter, paged_listings
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
 from patronage.scores.cases import TIER_ACTIONS
+from patronage.scores.diagnostics import tier_summary
 from patronage.sources.tables import read_requests, read_table
 
 
@@ -57,6 +58,29 @@ def churn_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.produce(stages.scored_accounts, stages.metadata)
 
 
+def churn_model_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Examine the churn model on held-out accounts before it goes live; return its quality per slice.
+
+    Reports on calibration, class separation, its worst errors and campaign value are published too.
+    """
+    return Run(spark, data_dir, output_dir).produce(review.slice_quality, *review.WITH_SLICES)
+
+
+def churn_tier_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Size the churn model's four risk tiers and the monthly charges at stake in each."""
+    return tier_summary(review.cases(Run(spark, data_dir, output_dir))).withColumnRenamed("cases", "accounts")
+
+
+def churn_case_studies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Explain the scores of a typical high-, medium- and low-risk account, to show how the model reasons."""
+    return review.case_studies(Run(spark, data_dir, output_dir))
+
+
+def churn_score_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every refresh with the first churn model, to see how it ages: drift, calibration and error."""
+    return review.refresh_monitors(Run(spark, data_dir, output_dir))
+
+
 def churn_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account with a plain logistic model, the yardstick for anything more elaborate."""
     features = materialize(_features(spark, data_dir))

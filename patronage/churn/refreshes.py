@@ -40,11 +40,17 @@ def merge_batch(table: UpsertTable, name: str, batch: DataFrame) -> None:
 
 
 def merge_refreshes(subscribers: DataFrame, refreshes: DataFrame, path: str) -> DataFrame:
-    """Apply every refresh date not yet in the table at ``path``, and return its accounts."""
+    """Apply every extract not yet in the table at ``path``, and return its accounts.
+
+    A batch is named by its date and a checksum of its accounts, so an extract whose last rows
+    arrive after it was merged is merged again.
+    """
     table = open_current_table(subscribers, path)
-    for (date,) in sorted(refreshes.select("refresh_date").distinct().collect()):
-        if not table.has(str(date)):
-            merge_batch(table, str(date), refreshes.where(f"refresh_date = {literal(date)}"))
+    extracts = refreshes.groupBy("refresh_date").agg(*named(checksum="bit_xor(DISTINCT xxhash64(subscriber_id))"))
+    for date, checksum in sorted(extracts.collect()):
+        name = f"{date} {checksum}"
+        if not table.has(name):
+            merge_batch(table, name, refreshes.where(f"refresh_date = {literal(date)}"))
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, literal, named, ratio
 from patronage.functions.statistics import position_of_max
-from patronage.media.response import CHANNELS, adstock, per_channel, saturation
+from patronage.media.response import CHANNELS, LAGS, decayed_mean, per_channel, saturation
 from patronage.media.series import CHANNEL_KEY, channel_histories, mean_parameters, training_weeks
 from patronage.operators.intervals import narrowest_intervals
 from patronage.operators.skew import look_up
@@ -15,21 +15,39 @@ from patronage.plans.execution import spread
 DRAW_ID = ["chain_no", "draw_no"]
 _ALL_CHANNELS = " + ".join(CHANNELS)
 
+# Weeks are worked out a quarter at a time, which spares twelve of thirteen look-ups in the aggregate that follows.
+_QUARTER_WEEKS = 13
+_SATURATIONS = [f"saturated_{week}" for week in range(_QUARTER_WEEKS)]
+_QUARTER_SATURATION = f"({' + '.join(_SATURATIONS)})"
 
-def _weekly_saturation(curves: DataFrame) -> DataFrame:
-    """Each row of a history with ``alpha`` and ``lam`` at its 156 or fewer weeks, with how ``saturated`` they are.
 
-    These rows exist only inside generated code, on their way into a partial aggregate.
+def _by_quarter(curves: DataFrame) -> DataFrame:
+    """Cut each history with an ``alpha`` and a ``lam`` into quarters, with the saturation of every week as a column.
+
+    A quarter is named by its ``first_week``; weeks beyond the history have saturation 0. These rows
+    exist only inside generated code, on their way into a partial aggregate.
     """
+    spends = {
+        f"spend_{place}": f"coalesce(get(scaled, first_week + {place}), 0D)"
+        for place in range(_QUARTER_WEEKS + LAGS - 1)
+    }
+    pressures = {
+        f"pressure_{week}": decayed_mean(list(spends)[week : week + LAGS], "decay") for week in range(_QUARTER_WEEKS)
+    }
+    saturations = {
+        name: f"if({week} < weeks_left, {saturation(pressure, 'lam')}, 0D)"
+        for week, (name, pressure) in enumerate(zip(_SATURATIONS, pressures))
+    }
     return (
-        curves.selectExpr("*", "explode(sequence(0, weeks - 1)) AS week_index")
-        .select("*", *named(pressure=adstock("scaled", "alpha", "week_index")))
-        .select("*", *named(saturated=saturation("pressure", "lam")))
+        curves.selectExpr("*", f"explode(sequence(0, weeks - 1, {_QUARTER_WEEKS})) AS first_week")
+        .select("*", *named(**spends, decay="coalesce(alpha, 0D)", weeks_left="weeks - first_week"))
+        .select("*", *named(**pressures))
+        .select(*curves.columns, "first_week", *named(**saturations))
     )
 
 
-def draw_contributions(weeks: DataFrame, draws: DataFrame) -> DataFrame:
-    """Every draw's ``contribution`` in every training week, to be aggregated at once.
+def _draw_quarters(weeks: DataFrame, draws: DataFrame) -> DataFrame:
+    """Every draw at every quarter of its channel's training weeks, to be aggregated at once.
 
     The join is salted: draws are cut into blocks of at most 1,024, and a channel's history is copied
     to each of its blocks, so that a channel with very many draws is shared out between tasks.
@@ -37,14 +55,19 @@ def draw_contributions(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     block = [*CHANNEL_KEY, "chain_block", "draw_block"]
     blocked = draws.select("*", *named(chain_block="chain_no div 8", draw_block="draw_no div 128"))
     copies = look_up(blocked.select(*block).distinct(), channel_histories(weeks), CHANNEL_KEY)
-    curves = spread(blocked, *block).join(spread(copies, *block), block)
-    return _weekly_saturation(curves).selectExpr("*", "beta * saturated AS contribution")
+    return _by_quarter(spread(blocked, *block).join(spread(copies, *block), block))
 
 
 def weekly_contributions(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """Each channel's ``contribution`` in every training week, averaged over its draws."""
-    by_week = draw_contributions(weeks, draws).groupBy(*CHANNEL_KEY, "week_index")
-    return by_week.agg(*named(contribution="avg(contribution)"))
+    return (
+        _draw_quarters(weeks, draws)
+        .groupBy(*CHANNEL_KEY, "weeks", "first_week")
+        .agg(*named(contributions=array_of(f"sum(beta * {saturated}) / count(*)" for saturated in _SATURATIONS)))
+        .selectExpr("*", "posexplode(contributions) AS (week, contribution)")
+        .where("first_week + week < weeks")
+        .selectExpr(*CHANNEL_KEY, "first_week + week AS week_index", "contribution")
+    )
 
 
 def weekly_decomposition(weeks: DataFrame, contributions: DataFrame) -> DataFrame:
@@ -77,11 +100,8 @@ def revenue_shares(decomposition: DataFrame) -> DataFrame:
 def returns_on_spend(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """Each channel's mean return on spend with its narrowest 94% interval, and the market's best channel."""
     keys = [*CHANNEL_KEY, "total_spend"]
-    earnings = (
-        draw_contributions(weeks, draws)
-        .groupBy(*keys, *DRAW_ID)
-        .agg(*named(earned="sum(contribution)"))
-    )
+    by_draw = _draw_quarters(weeks, draws).groupBy(*keys, *DRAW_ID)
+    earnings = by_draw.agg(*named(earned=f"sum(beta * {_QUARTER_SATURATION})"))
     returns = narrowest_intervals(earnings, keys, "earned", DRAW_ID).select(
         *keys,
         *named(
@@ -98,14 +118,14 @@ def planning_parameters(weeks: DataFrame, draws: DataFrame, contributions: DataF
     """One curve per channel that stands in for all its draws.
 
     It has the mean ``alpha`` and ``lam``, and its height is calibrated so that over the training
-    weeks it earns the mean of the ``contributions``, which may be per draw or per week.
+    weeks it earns the mean of the weekly ``contributions``.
     """
     earnings = contributions.groupBy(*CHANNEL_KEY).agg(*named(mean_contribution="avg(contribution)"))
     figures = ("max_spend", "mean_spend", "mean_revenue")
     mean_curves = (
-        _weekly_saturation(channel_histories(weeks).join(mean_parameters(draws), CHANNEL_KEY))
+        _by_quarter(channel_histories(weeks).join(mean_parameters(draws), CHANNEL_KEY))
         .groupBy(*CHANNEL_KEY, "alpha", "lam", *figures)
-        .agg(*named(mean_saturation="avg(saturated)"))
+        .agg(*named(mean_saturation=f"sum({_QUARTER_SATURATION}) / max(weeks)"))
     )
     calibrated = named(calibrated_beta=ratio("mean_contribution", "mean_saturation"))
     return mean_curves.join(earnings, CHANNEL_KEY).select(

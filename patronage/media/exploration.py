@@ -13,6 +13,27 @@ from patronage.operators.reshaping import stack
 SERIES = ("revenue", *(f"{channel}_spend" for channel in CHANNELS), "newsletter_sends", "competitor_index")
 
 
+def series_profile(weeks: DataFrame) -> DataFrame:
+    """Gaps, zeros and the distribution of every series of every market, whose values the calendar bounds."""
+    quartiles = "percentile(value, array(0.25, 0.5, 0.75))"
+    return (
+        stack(weeks, ["market_id"], "series", "value", {name: name for name in SERIES})
+        .groupBy("market_id", "series")
+        .agg(
+            *named(
+                weeks="count(*)",
+                null_weeks="count(*) - count(value)",
+                zero_weeks="count_if(value = 0)",
+                mean_value="avg(value)",
+                std_value="stddev_samp(value)",
+                min_value="min(value)",
+                **{f"q{place + 1}": f"{quartiles}[{place}]" for place in range(3)},
+                max_value="max(value)",
+            )
+        )
+    )
+
+
 def seasonal_means(weeks: DataFrame) -> DataFrame:
     """Mean revenue and spend per ISO week and per quarter, all years pooled."""
     periods = stack(

@@ -27,7 +27,7 @@ def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks, draws = _weeks(spark, data_dir), _draws(spark, data_dir)
-    return attribution.planning_parameters(weeks, draws, attribution.draw_contributions(weeks, draws))
+    return attribution.planning_parameters(weeks, draws, attribution.weekly_contributions(weeks, draws))
 
 
 def media_design_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,6 +121,11 @@ def media_budget_optimum(spark: SparkSession, data_dir: str, output_dir: str | N
     return Run(spark, data_dir, output_dir).produce(stages.optimal_budgets, stages.lift_report)
 
 
+def media_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each market's weekly series, to spot gaps and channels that vary too little to be measured."""
+    return exploration.series_profile(_weeks(spark, data_dir))
+
+
 def media_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the yearly rhythm of each market's revenue and spend."""
     return exploration.seasonal_means(_weeks(spark, data_dir))

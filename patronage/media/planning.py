@@ -132,8 +132,18 @@ def optimal_budgets(weeks: DataFrame, draws: DataFrame) -> DataFrame:
 
 
 def budget_lift(budgets: DataFrame) -> DataFrame:
-    """What each market gains per week from its optimal split; the percentage is of its present media earnings."""
+    """What each market gains per week from its optimal split; the percentage is of its present media earnings.
+
+    ``square_root_lift`` is a cross-check that does not rely on the curves' shape: it lets each
+    channel's present earnings grow with the square root of its spend.
+    """
     lift = "sum(optimal_contribution - current_contribution)"
+    growth = "coalesce(sqrt(try_divide(optimal_spend, current_spend)), 1D)"
     return budgets.groupBy("market_id").agg(
-        *named(budget="sum(current_spend)", lift=lift, lift_pct=ratio(f"100 * {lift}", "sum(current_contribution)"))
+        *named(
+            budget="sum(current_spend)",
+            lift=lift,
+            lift_pct=ratio(f"100 * {lift}", "sum(current_contribution)"),
+            square_root_lift=f"sum(current_contribution * ({growth} - 1))",
+        )
     )

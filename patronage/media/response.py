@@ -14,10 +14,14 @@ def _polynomial(coefficients: Sequence[str], alpha: str) -> str:
     return reduce(lambda rest, coefficient: f"({coefficient} + {alpha} * {rest})", reversed(coefficients))
 
 
-def adstock(spends: str, alpha: str, oldest: str = "0") -> str:
-    """The mean of eight weeks of an array in time order, from position ``oldest``, weighted ``alpha`` ** age."""
-    by_age = [f"{spends}[{oldest} + {LAGS - 1 - age}]" for age in range(LAGS)]
-    return f"({_polynomial(by_age, alpha)} / {_polynomial(['1D'] * LAGS, alpha)})"
+def decayed_mean(spends: Sequence[str], alpha: str) -> str:
+    """The mean of eight weekly spends, given oldest first, weighted ``alpha`` ** age."""
+    return f"({_polynomial(spends[::-1], alpha)} / {_polynomial(['1D'] * LAGS, alpha)})"
+
+
+def adstock(recent: str, alpha: str) -> str:
+    """The :func:`decayed_mean` of an array that holds the last eight weeks."""
+    return decayed_mean([f"{recent}[{place}]" for place in range(LAGS)], alpha)
 
 
 def decay_weights(alpha: str) -> str:

@@ -37,6 +37,8 @@ class Boosting:
 
     trees: int = DEFAULTS["boosting.trees"]
     depth: int = DEFAULTS["boosting.depth"]
+    row_share: float = DEFAULTS["boosting.rowShare"]
+    feature_share: float = DEFAULTS["boosting.featureShare"]
     total_step: float = 4.8
     min_leaf_rows: int = 20
     seed: int = SEED
@@ -44,7 +46,7 @@ class Boosting:
     @classmethod
     def configured(cls, settings: Settings) -> Boosting:
         """The size that the settings ask for."""
-        return cls(settings("boosting.trees"), settings("boosting.depth"))
+        return cls(*(settings(f"boosting.{name}") for name in ("trees", "depth", "rowShare", "featureShare")))
 
     def params(self) -> dict:
         """The same settings under Spark ML's names."""
@@ -52,6 +54,8 @@ class Boosting:
             "maxIter": self.trees,
             "maxDepth": self.depth,
             "stepSize": min(1.0, self.total_step / self.trees),
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": "all" if self.feature_share == 1 else str(self.feature_share),
             "minInstancesPerNode": self.min_leaf_rows,
             "seed": self.seed,
         }
@@ -138,9 +142,9 @@ class BoostedTrees:
             numbers = frame.selectExpr("*", *(f"{number} AS {name}" for name, number in inputs.items()))
             return numbers.selectExpr(*frame.columns, f"{sum_as_sql(self.roots, list(inputs))} AS {into}")
         scored = self.ensemble.transform(with_vector(frame, self.features), self._output_columns(into)).drop(VECTOR)
-        return scored.withColumn(
-            into, vector_to_array(into)[1] * _LOG_ODDS_PER_MARGIN
-        ) if self.is_classifier else scored
+        if not self.is_classifier:
+            return scored
+        return scored.withColumn(into, vector_to_array(into)[1] * _LOG_ODDS_PER_MARGIN)
 
     def with_probability(self, frame: DataFrame, into: str) -> DataFrame:
         """Add a classifier's uncalibrated probability."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import named
 from patronage.offers import badges, catalog, evaluation, events, features, personas, popularity, similarity, stages
+from patronage.offers.cards import offer_variety
 from patronage.offers.events import HISTORY_DAYS, OUTCOME_DAYS, ShopCalendar
 from patronage.offers.popularity import BESTSELLER_DAYS
 from patronage.offers.ranker import OFFER_COUNT
@@ -94,6 +95,17 @@ def offer_explanations(spark: SparkSession, data_dir: str, output_dir: str | Non
     return explained.select("visitor_id", "offer_rank", "item_id", "category_id", "confidence", "offer_type", "drivers")
 
 
+def visitor_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish a card per visitor for the service desk: behaviour, weekly activity and current offers."""
+    return stages.visitor_cards(Run(spark, data_dir, output_dir))
+
+
+def offer_variety_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check that the offers neither collapse onto a few items, nor stay in known categories, nor are sold out."""
+    run = Run(spark, data_dir, output_dir)
+    return offer_variety(stages.ranked_offers(run), stages.visitors(run, day=HISTORY_DAYS))
+
+
 def offers_for_profiles(
     spark: SparkSession, data_dir: str, profiles: DataFrame, output_dir: str | None = None
 ) -> DataFrame:
@@ -128,6 +140,16 @@ def bestseller_offer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return badges.badge_common_offers(events.pair_activity(log), attributes, items)
 
 
+def popular_items(
+    spark: SparkSession, data_dir: str, category_id: int | None = None, in_stock_only: bool = False
+) -> DataFrame:
+    """List the twenty best-selling items with conversion, stock and price, optionally of one category or in stock."""
+    conditions = ["is_available"] if in_stock_only else []
+    if category_id is not None:
+        conditions.append(f"category_id = {category_id:d}")
+    return popularity.top_sellers(_log(spark, data_dir), _catalog(spark, data_dir), " AND ".join(conditions) or "true")
+
+
 def item_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the range into stars, hidden gems, browsers' picks and dead stock, and rank it by sales."""
     return popularity.quadrants(_log(spark, data_dir))

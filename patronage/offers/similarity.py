@@ -1,13 +1,17 @@
 """Each item's most similar items, by the cosine of the audiences that carted or bought them.
 
-Overlaps are counted through the visitors that two items share. For a reseller or a bot whose basket
-holds much of the range, that would take the square of the basket. So the largest baskets are not
-paired up. Each becomes one bit of an item's *signature*, and their share of an overlap is a bit count.
-
-They only have to propose partners. Take a partner at the smallest large basket it shares with the
-item. All items there that lie in the same even larger baskets overlap with the item at least as
-much, so only the few with the smallest audiences can be among the best. The result stays exact,
-and the largest basket costs a handful of pairs per item.
+Overlaps are counted through the visitors that two items share. Pairing up everything in a basket
+would take its square, which a reseller or a bot makes hopeless. Instead a basket *proposes* only the
+items that could be somebody's best partners, and the result stays exact:
+
+- Each of the largest baskets becomes one bit of an item's *signature*, so their share of an overlap
+  is a bit count and needs no pairs. Take a partner at the smallest of them that it shares with the
+  item. All items there that lie in the same even larger baskets overlap with the item at least as
+  much, so only the few with the smallest audiences can be among the best.
+- In any other basket, items with one signature that lie in no further basket have the very same
+  audience. Again only the first few can be among the best.
+
+What remains are the items that several ordinary baskets hold, whose overlaps have to be counted.
 """
 
 from __future__ import annotations
@@ -24,40 +28,46 @@ from patronage.plans.execution import materialize, spread
 _SIGNATURE_BITS = 62
 
 
-def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 256) -> DataFrame:
-    """Up to ``count`` partners per item by falling similarity (at nine decimals), ties to the smaller id."""
+def _basket_members(events: DataFrame, large_basket: int) -> DataFrame:
+    """Every visitor's items, with the item's ``audience`` and ``signature`` and the basket's ``bit`` and ``parts``."""
     picks = materialize(events.where(f"NOT {IS_VIEW}").select(*PAIR).distinct())
-    baskets = picks.groupBy("visitor_id").agg(*named(basket="count(*)")).where(f"basket > {large_basket}")
-    largest = [
-        row.visitor_id for row in baskets.orderBy(F.desc("basket"), "visitor_id").limit(_SIGNATURE_BITS).collect()
-    ]
-    picks = picks.selectExpr(
-        "*", f"int(nullif(array_position(cast({literal(largest)} AS array<bigint>), visitor_id), 0)) AS bit"
-    )
+    large = picks.groupBy("visitor_id").agg(*named(basket="count(*)")).where(f"basket > {large_basket}")
+    largest = [row.visitor_id for row in large.orderBy(F.desc("basket"), "visitor_id").limit(_SIGNATURE_BITS).collect()]
+    bit = f"int(nullif(array_position(cast({literal(largest)} AS array<bigint>), visitor_id), 0)) - 1"
+    picks = picks.select("*", *named(bit=bit))
     items = picks.groupBy("item_id").agg(
         *named(audience="count(*)", signature="coalesce(bit_or(shiftleft(1L, bit)), 0L)")
     )
-    members = materialize(
-        look_up(look_up(picks, items, "item_id"), baskets, "visitor_id", "left").selectExpr(
-            "* EXCEPT (basket)", f"coalesce(basket div {large_basket}, 0) + 1 AS parts"
-        )
-    )
+    members = look_up(look_up(picks, items, "item_id"), large, "visitor_id", "left")
+    return materialize(members.selectExpr("* EXCEPT (basket)", f"coalesce(basket div {large_basket}, 0) + 1 AS parts"))
 
-    alike = members.where("bit IS NOT NULL").selectExpr("*", "signature & (shiftleft(1L, bit) - 1) AS larger_baskets")
-    proposed = top_per_group(alike, ["visitor_id", "larger_baskets"], "audience, item_id", count + 1).select(
-        *members.columns
-    )
-    partners = members.where("bit IS NULL").union(proposed).selectExpr(
+
+def _proposals(members: DataFrame, count: int) -> DataFrame:
+    """The members that can be among another's ``count`` best partners; one extra stands in for the item itself."""
+    has_peers = "bit IS NOT NULL OR audience - bit_count(signature) = 1"
+    larger_baskets = f"signature & (shiftleft(1L, coalesce(bit, {_SIGNATURE_BITS})) - 1)"
+    peers = members.where(has_peers).select("*", *named(larger_baskets=larger_baskets))
+    leaders = top_per_group(peers, ["visitor_id", "larger_baskets"], "audience, item_id", count + 1)
+    return members.where(f"NOT ({has_peers})").union(leaders.select(*members.columns))
+
+
+def _overlaps(members: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The shared visitors and similarity of every item with the partners proposed to it.
+
+    A large basket is salted into parts, each of which meets all of the basket's proposals.
+    """
+    part = ["visitor_id", "part"]
+    items = members.selectExpr("*", "pmod(xxhash64(item_id), parts) AS part")
+    partners = proposals.selectExpr(
         "visitor_id",
         "explode(sequence(0, parts - 1)) AS part",
         "item_id AS similar_item_id",
         "audience AS other_audience",
         "signature AS other_signature",
     )
-    # A large basket is salted into parts, each of which meets all of its proposed partners.
-    salted = spread(members.selectExpr("*", "pmod(xxhash64(item_id), parts) AS part"), "visitor_id", "part")
-    overlaps = (
-        salted.join(spread(partners, "visitor_id", "part"), ["visitor_id", "part"])
+    return (
+        spread(items, *part)
+        .join(spread(partners, *part), part)
         .where("item_id <> similar_item_id")
         .groupBy("item_id", "similar_item_id")
         .agg(
@@ -68,7 +78,11 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
         )
         .selectExpr("*", "shared_visitors / sqrt(audiences) AS similarity")
     )
-    best = top_per_group(
-        overlaps, ["item_id"], "floor(similarity * 1e9 + 0.5) DESC, similar_item_id", count, "similar_rank"
-    )
+
+
+def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 256) -> DataFrame:
+    """Up to ``count`` partners per item by falling similarity (at nine decimals), ties to the smaller id."""
+    members = _basket_members(events, large_basket)
+    order = "floor(similarity * 1e9 + 0.5) DESC, similar_item_id"
+    best = top_per_group(_overlaps(members, _proposals(members, count)), ["item_id"], order, count, "similar_rank")
     return best.select("item_id", "similar_rank", "similar_item_id", "shared_visitors", "similarity")

@@ -12,14 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from patronage.models.boosting import Boosting
-from patronage.offers import catalog, evaluation, events, features, popularity
+from patronage.offers import cards, catalog, evaluation, events, features, popularity
 from patronage.offers.events import HISTORY_DAYS, IS_COLD_START, IS_VIEW, OUTCOME_DAYS, ShopCalendar
 from patronage.offers.factors import Factors
 from patronage.offers.ranker import Ranker, ShopFeatures, offer_lists
 from patronage.offers.retrieval import best_unseen_items
 from patronage.operators.rules import range_rules
 from patronage.plans import stage
-from patronage.plans.execution import spread
 from patronage.plans.run import Run
 
 RANKER_DAY = HISTORY_DAYS - OUTCOME_DAYS
@@ -162,7 +161,7 @@ def described_candidates(run: Run) -> DataFrame:
 def ranked_offers(run: Run) -> DataFrame:
     """Every visitor's five best candidates, with their features."""
     model, described = run.together(ranker, described_candidates)
-    return model.best(spread(described, "visitor_id"))
+    return model.best(described)
 
 
 @stage.table("offers/recommendations")
@@ -171,6 +170,14 @@ def recommendations(run: Run) -> DataFrame:
     return offer_lists(*run.together(partial(visitors, day=HISTORY_DAYS), ranked_offers, bestsellers))
 
 
+@stage.table("offers/visitor_cards")
+def visitor_cards(run: Run) -> DataFrame:
+    """The recommendations together with all that is known of each visitor."""
+    lists = recommendations(run)
+    weekly = cards.weekly_activity(_events(run, 1, HISTORY_DAYS), calendar(run))
+    return cards.visitor_cards(visitors(run, day=HISTORY_DAYS), weekly, lists)
+
+
 @stage.table("offers/grades")
 def grades(run: Run) -> DataFrame:
     """The re-ranked list and both baselines, graded per visitor who bought after the history."""

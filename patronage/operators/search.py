@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import literal, named
+from patronage.operators.skew import broadcast_if_small, look_up
 from patronage.plans.execution import materialize, spread
 
-_BROADCAST_CHARACTERS = 1_000_000
-
 
 def first_containing(fragments: DataFrame, texts: DataFrame, count: int = 50) -> DataFrame:
     """For each ``fragment`` that occurs, the first ``count`` ``keys`` of the rows whose ``text`` contains it.
@@ -17,9 +16,7 @@ def first_containing(fragments: DataFrame, texts: DataFrame, count: int = 50) ->
     asked for, and these are joined by equality. The work is linear in the number of texts.
     """
     wanted = materialize(fragments.select("fragment").dropna().distinct())
-    lengths, characters = wanted.selectExpr(
-        "collect_set(length(fragment))", "coalesce(sum(length(fragment)), 0)"
-    ).first()
+    (lengths,) = wanted.selectExpr("collect_set(length(fragment))").first()
     pieces = (
         spread(texts, "key")
         .selectExpr("key", "text", "length(text) AS size", f"explode(cast({literal(lengths)} AS array<int>)) AS length")
@@ -27,7 +24,7 @@ def first_containing(fragments: DataFrame, texts: DataFrame, count: int = 50) ->
         .selectExpr("*", "explode(sequence(1, if(length = 0, 1, size - length + 1))) AS start")
         .selectExpr("key", "substring(text, start, length) AS fragment")
     )
-    hits = pieces.join(wanted.hint("broadcast" if characters <= _BROADCAST_CHARACTERS else "merge"), "fragment")
+    hits = look_up(pieces, broadcast_if_small(wanted), "fragment")
     # A fragment can occur twice in a text. As with row numbers, Spark applies this limit before the shuffle too.
     numbered = hits.selectExpr("*", "dense_rank() OVER (PARTITION BY fragment ORDER BY key) AS place")
     return numbered.where(f"place <= {count}").groupBy("fragment").agg(*named(keys="sort_array(collect_set(key))"))

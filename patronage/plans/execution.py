@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,18 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+@contextmanager
+def described_as(spark: SparkSession, description: str) -> Iterator[None]:
+    """Name this thread's Spark jobs, so that the event log tells which stage they belong to."""
+    context = spark.sparkContext
+    before = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    finally:
+        context.setJobDescription(before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

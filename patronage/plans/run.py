@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import threading
 from collections.abc import Callable
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage import settings
 from patronage.plans.execution import scratch_folder, side_by_side
+from patronage.session import prepare
 from patronage.sources import files
 from patronage.sources.tables import read_table, table_path
 from patronage.sources.versions import Versions
@@ -23,6 +25,9 @@ class Run:
     resumes after a stop, and how jobs share a trained model. ``reuse`` says when: while the tables and
     settings they were built from are the same, 'always' for jobs that add to a record over time, or
     'never'. Without ``output_dir``, the stages go to a new folder inside ``spark.checkpoint.dir``.
+
+    Each stage is handed a view of the run whose ``inputs`` collect just the tables and settings that
+    this stage uses, itself or through earlier stages.
     """
 
     def __init__(
@@ -32,19 +37,20 @@ class Run:
         output_dir: str | None = None,
         reuse: Literal["same_input", "always", "never"] = "same_input",
     ):
+        prepare(spark)
         self.spark, self.data_dir, self.reuse = spark, data_dir, reuse
         self.output_dir = output_dir or scratch_folder(spark)
         self.inputs: dict[str, str] = {}
-        self._results: dict[str, Any] = {}
+        self._results: dict[str, tuple[Any, dict[str, str]]] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     def read(self, table: str, verify: bool = False) -> DataFrame:
-        """An input table. Stages finished from now on count as depending on it."""
+        """An input table, on which the calling stage then depends."""
         self.inputs[table] = self._fingerprint(table)
         return read_table(self.spark, self.data_dir, table, verify)
 
     def setting(self, name: str) -> Any:
-        """One of the library's settings. Stages finished from now on count as depending on it."""
+        """One of the library's settings, on which the calling stage then depends."""
         self.inputs[name] = self._fingerprint(name)
         return settings.setting(self.spark, name)
 
@@ -64,25 +70,29 @@ class Run:
         """Whether the current version of a stage, left by an earlier run, can be taken as it is."""
         if not versions.receipt or self.reuse == "never":
             return False
-        built_from = versions.receipt["inputs"]
-        unchanged = all(self._fingerprint(name) == then for name, then in built_from.items())
-        if unchanged:
-            self.inputs |= built_from
-        return unchanged or self.reuse == "always"
+        built_from = versions.receipt["inputs"].items()
+        return self.reuse == "always" or all(self._fingerprint(name) == then for name, then in built_from)
 
     def has(self, name: str) -> bool:
         """Whether the stage of this name is finished."""
         return name in self._results or self.accepts(Versions(self.spark, self.path(name)))
 
-    def once(self, name: str, obtain: Callable[[], Any]) -> Any:
-        """The run's result of this name; of several threads that ask, the first obtains it and the others wait."""
+    def once(self, name: str, obtain: Callable[[Run], Any]) -> Any:
+        """The run's result of this name; of several threads that ask, the first obtains it and the others wait.
+
+        Whoever asks inherits the inputs that obtaining it has used.
+        """
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._results:
-                self._results[name] = obtain()
-            return self._results[name]
+                view = copy.copy(self)
+                view.inputs = {}
+                self._results[name] = obtain(view), view.inputs
+        result, inputs = self._results[name]
+        self.inputs.update(inputs)
+        return result
 
     def _fingerprint(self, name: str) -> str:
-        def measure() -> str:
+        def measure(_: Run) -> str:
             if name in settings.DEFAULTS:
                 return str(settings.setting(self.spark, name))
             return files.fingerprint(self.spark, table_path(self.spark, self.data_dir, name))

@@ -13,6 +13,8 @@ placeholders for the function's keyword arguments, as in ``"offers/day_{day}/act
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -22,11 +24,15 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
+from patronage.functions.sql import named
 from patronage.operators.rules import require_columns, require_no_violations, violation_counters
+from patronage.plans.execution import described_as
 from patronage.plans.run import Run
 from patronage.sources.tables import CSV_WRITE_OPTIONS
 from patronage.sources.versions import Versions
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Stage(ABC):
@@ -38,17 +44,21 @@ class Stage(ABC):
     def __call__(self, run: Run, **arguments) -> Any:
         """The stage's result, built only if the run does not have it yet."""
         name = self.name.format(**arguments)
-
-        def obtain() -> Any:
-            versions = Versions(run.spark, run.path(name))
-            if run.accepts(versions):
-                return self.open(run, versions)
-            built, version = self.build(run, **arguments), versions.reserve()
+        return run.once(name, partial(self._obtain, name=name, arguments=arguments))
+
+    def _obtain(self, run: Run, name: str, arguments: dict) -> Any:
+        versions = Versions(run.spark, run.path(name))
+        if run.accepts(versions):
+            logger.info("%s: taking over version %d", name, versions.receipt["version"])
+            run.inputs.update(versions.receipt["inputs"])
+            return self.open(run, versions)
+        started = time.monotonic()
+        built, version = self.build(run, **arguments), versions.reserve()
+        with described_as(run.spark, name):
             details = self.write(run, built, versions.folder(version))
-            versions.publish(version, inputs=dict(run.inputs), **details)
-            return self.open(run, versions, built)
-
-        return run.once(name, obtain)
+        versions.publish(version, inputs=run.inputs, **details)
+        logger.info("%s: published version %d after %.1f s", name, version, time.monotonic() - started)
+        return self.open(run, versions, built)
 
     def finished(self, run: Run, **arguments) -> bool:
         """Whether the run can have the result without building it."""
@@ -65,20 +75,21 @@ class Stage(ABC):
 
 @dataclass
 class _Table(Stage):
-    rules: Mapping[str, str] | None
+    rules: Mapping[str, str]
     columns: Sequence[str] | None
     check: Callable[[Run, DataFrame], None] | None
 
     def write(self, run: Run, built: DataFrame, folder: str) -> dict:
         if self.columns:
             require_columns(built, self.columns)
-        violations = Observation()
-        (built.observe(violations, *violation_counters(self.rules)) if self.rules else built).write.parquet(folder)
-        if self.rules:
-            require_no_violations(folder, violations.get)
+        observation = Observation()
+        built.observe(observation, *named(_rows="count(*)"), *violation_counters(self.rules)).write.parquet(folder)
+        counts = observation.get
+        rows = counts.pop("_rows", 0)
+        require_no_violations(folder, counts)
         if self.check:
             self.check(run, run.spark.read.schema(built.schema).parquet(folder))
-        return {"schema": built.schema.jsonValue()}
+        return {"rows": rows, "schema": built.schema.jsonValue()}
 
     def open(self, run: Run, versions: Versions, built: Any = None) -> DataFrame:
         return run.spark.read.schema(StructType.fromJson(versions.receipt["schema"])).parquet(versions.current)
@@ -139,7 +150,7 @@ def table(
     ``rules`` map names to conditions that no row may meet; they are counted while writing, at no
     extra scan. ``columns`` are the exact columns. ``check`` is given the stored table and may raise.
     """
-    return partial(_Table, name, rules=rules, columns=columns, check=check)
+    return partial(_Table, name, rules=rules or {}, columns=columns, check=check)
 
 
 def report(name: str) -> Callable[[Callable], Stage]:

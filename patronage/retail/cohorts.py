@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from patronage.functions.calendar import month_number, month_start, whole_days
-from patronage.functions.sql import array_of, named
+from patronage.functions.money import millionths, to_cents
+from patronage.functions.sql import array_of, named, ratio
+from patronage.retail.periods import Period
 
 
 def gap_before_day(first_event: str, last_event: str) -> str:
@@ -62,3 +64,32 @@ def reactivation(purchases: DataFrame, pauses: Sequence[int] = (30, 60, 90)) ->
         for pause in pauses
     )
     return customers.selectExpr(f"{totals} AS totals").selectExpr("inline(totals)")
+
+
+def period_overlap(purchases: DataFrame, observation: Period, prediction: Period) -> DataFrame:
+    """Customers and revenue of those who bought in both periods, only in the first, and only in the second."""
+    amount = millionths("quantity * price")
+    customers = (
+        purchases.where(f"{observation.holds} OR {prediction.holds}")
+        .groupBy("customer_id")
+        .agg(
+            *named(
+                past=f"sum({amount}) FILTER (WHERE {observation.holds})",
+                future=f"sum({amount}) FILTER (WHERE {prediction.holds})",
+            )
+        )
+    )
+
+    def totals(group: str, member: str) -> str:
+        past, future = (f"sum({period}) FILTER (WHERE {member})" for period in ("past", "future"))
+        return (
+            f"struct('{group}' AS customer_group, count_if({member}) AS customers, {to_cents(past)} AS past_revenue, "
+            f"{to_cents(future)} AS future_revenue, {ratio(future, 'sum(future)')} AS future_share)"
+        )
+
+    groups = [
+        totals("retained", "past IS NOT NULL AND future IS NOT NULL"),
+        totals("lapsed", "future IS NULL"),
+        totals("new", "past IS NULL"),
+    ]
+    return customers.select(*named(groups=array_of(groups))).selectExpr("inline(groups)")

@@ -14,6 +14,10 @@ from patronage.operators.reshaping import for_every, stack
 from patronage.scores.cases import TIER_ACTIONS, risk_tier
 from patronage.scores.metrics import auc_by
 
+# The columns by which cases are sliced, and all that describe the account behind a case.
+SLICE_DIMENSIONS = ("contract", "internet_service", "senior_citizen")
+CASE_TRAITS = (*SLICE_DIMENSIONS, "payment_method", "tenure", "monthly_charges")
+
 CASE_GROUPS = {
     "missed": "outcome = 1 AND score < 0.3",
     "false_alarm": "outcome = 0 AND score > 0.7",

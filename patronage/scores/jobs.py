@@ -8,10 +8,9 @@ from patronage.plans.execution import materialize
 from patronage.plans.run import Run
 from patronage.scores import decisions, diagnostics, metrics, monitoring, stages
 from patronage.scores.cases import decided_cases, scored_cases
+from patronage.scores.diagnostics import CASE_TRAITS, SLICE_DIMENSIONS
 from patronage.sources.tables import read_table
 
-SLICE_DIMENSIONS = ("contract", "internet_service", "senior_citizen")
-
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "risk_log")
@@ -75,8 +74,8 @@ def score_slice_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_failure_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the accounts that the scorer gets badly wrong, next to the accounts at large."""
-    details = (*SLICE_DIMENSIONS, "payment_method", "tenure", "monthly_charges")
-    return diagnostics.failure_profiles(materialize(decided_cases(_log(spark, data_dir), *details).drop("case_id")))
+    cases = decided_cases(_log(spark, data_dir), *CASE_TRAITS)
+    return diagnostics.failure_profiles(materialize(cases.drop("case_id")))
 
 
 def score_stability_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

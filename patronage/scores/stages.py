@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 from patronage.models.calibration import Calibrator
 from patronage.operators.drift import Baseline
 from patronage.plans import stage
 from patronage.plans.run import Run
 from patronage.scores.cases import decided_cases
 from patronage.scores.monitoring import first_month_baseline
+from patronage.sources.versions import Versions
 
 
 @stage.document("scores/baseline", Baseline)
@@ -16,6 +19,14 @@ def baseline(run: Run) -> Baseline:
     return first_month_baseline(run.read("risk_log"))
 
 
+def stored_baseline(spark: SparkSession, output_dir: str) -> Baseline:
+    """The baseline that an earlier run has published, for readers that do not have the whole log."""
+    receipt = Versions(spark, f"{output_dir}/{baseline.name}").receipt
+    if not receipt:
+        raise FileNotFoundError(f"{output_dir} holds no score baseline; run score_stability_index first")
+    return Baseline(**receipt["content"])
+
+
 @stage.model("scores/calibration", Calibrator)
 def calibrator(run: Run) -> Calibrator:
     """The monotone correction of the log's scores."""

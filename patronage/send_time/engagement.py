@@ -6,6 +6,7 @@ skew the join.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,10 +17,12 @@ from patronage.functions.sql import first_match, literal, named
 from patronage.operators.ordering import first_per_group
 from patronage.operators.quantiles import medians
 from patronage.operators.requests import requested_customers
+from patronage.operators.reshaping import for_every
 from patronage.operators.skew import look_up
 from patronage.plans.execution import materialize
 from patronage.send_time.profiles import ENOUGH_HISTORY
 from patronage.send_time.sends import funnel_counts, funnel_rates
+from patronage.send_time.slots import INDUSTRY_OPEN_RATES
 
 SLOT = ("send_dow", "send_hour")
 
@@ -51,6 +54,13 @@ def slot_results(sends: DataFrame, by: Sequence[str]) -> DataFrame:
     return sends.groupBy(*by, *slot).agg(*named(sent="count(*)", opens="sum(opened)"))
 
 
+def open_rates_by_slot(sends: DataFrame) -> DataFrame:
+    """All 168 slots with their observed open rate, null if never used, beside the rate typical of that hour."""
+    slots = for_every(slot_results(sends, []), SLOT, itertools.product(range(7), range(24)), ["sent", "opens"])
+    rates = named(open_rate="try_divide(opens, sent)", industry_open_rate=f"{literal(INDUSTRY_OPEN_RATES)}[send_hour]")
+    return slots.select("*", *rates)
+
+
 def funnel_by_segment(segments: DataFrame, sends: DataFrame) -> DataFrame:
     """The funnel of every mailed segment, and its priority: the customers it fails to reach."""
     sums = {count: f"sum({count})" for count in ("sent", "opens", "clicks", "purchases")}

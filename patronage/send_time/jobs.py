@@ -89,6 +89,16 @@ def send_time_ranking_quality(spark: SparkSession, data_dir: str, output_dir: st
     return Run(spark, data_dir, output_dir).produce(stages.ranking_quality, stages.ranking_report)
 
 
+def send_time_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check on sends that the open model has never seen whether its probabilities can be taken at face value."""
+    return stages.calibration(Run(spark, data_dir, output_dir))
+
+
+def send_time_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the open model's features by how much they move its scores, and say in which direction."""
+    return stages.importance(Run(spark, data_dir, output_dir))
+
+
 def send_policy_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the log under one-size, per-segment and personal timing, to see what personalisation adds."""
     run = Run(spark, data_dir, output_dir)
@@ -123,6 +133,11 @@ def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None
     return versions.slot_changes(versions.monthly_best_slots(run, months))
 
 
+def send_slot_open_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the week by observed open rate, and show which slots have hardly been tried."""
+    return engagement.open_rates_by_slot(_sends(spark, data_dir))
+
+
 def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each segment from send to purchase, and rank where better timing has most to gain."""
     return engagement.funnel_by_segment(rfm_segments(spark, data_dir), _sends(spark, data_dir))

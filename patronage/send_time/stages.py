@@ -9,7 +9,7 @@ from patronage.functions.statistics import seeded_uniform
 from patronage.models.boosting import Boosting
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.logistic import LogisticModel, fit_logistic
-from patronage.models.shapley import Explainer
+from patronage.models.shapley import Explainer, feature_importance
 from patronage.operators.quantiles import medians
 from patronage.operators.rules import any_not_binary, any_null, range_rules, require_rows_per_key
 from patronage.operators.splits import SEED, random_rows
@@ -116,6 +116,10 @@ def _train_events(run: Run) -> DataFrame:
     return training_events(run).where("split = 'train'")
 
 
+def _test_events(run: Run) -> DataFrame:
+    return training_events(run).where("split = 'test'")
+
+
 @stage.model("send_time/model", CalibratedClassifier)
 def open_model(run: Run) -> CalibratedClassifier:
     """The calibrated open model."""
@@ -172,6 +176,18 @@ def roc_report(run: Run) -> DataFrame:
     return metrics.roc_points(_test_cases(run))
 
 
+@stage.table("send_time/calibration")
+def calibration(run: Run) -> DataFrame:
+    """Predicted against observed open rates on the test sends."""
+    return metrics.calibration_bins(_test_cases(run)).withColumnsRenamed({"cases": "sends", "churn_rate": "open_rate"})
+
+
+@stage.table("send_time/feature_importance")
+def importance(run: Run) -> DataFrame:
+    """The features by their mean absolute contribution among the test sends."""
+    return feature_importance(explainer(run).contributions(_test_events(run), []))
+
+
 @stage.table("send_time/recommendations", rules={"whole_week": "size(heatmap) <> 7 OR size(top_slots) <> 3"})
 def recommendations(run: Run) -> DataFrame:
     """Every customer's heat map and best slots, scored with the saved copy of the model."""
@@ -181,8 +197,7 @@ def recommendations(run: Run) -> DataFrame:
 @stage.table("send_time/slot_hits")
 def slot_hits(run: Run) -> DataFrame:
     """Each customer's best test slot beside the recommended ones."""
-    test_events = training_events(run).where("split = 'test'")
-    return evaluation.slot_hits(test_events, *run.together(profiles, segments, open_model))
+    return evaluation.slot_hits(_test_events(run), *run.together(profiles, segments, open_model))
 
 
 @stage.report("send_time/reports/hit_rates")

@@ -26,7 +26,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply the required settings. The readers call this, so jobs work in any session."""
+    """Apply the required settings. Runs and readers call this, so jobs work in any session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
 

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+PREFIX = "spark.patronage."
 DEFAULTS = {
     # The days, ends included, on which customers are observed and for which their value is predicted.
     "observation.firstDay": datetime.date(2009, 12, 1),
@@ -17,22 +18,37 @@ DEFAULTS = {
     # The size of every boosted ensemble; each level of each tree is one pass over the training rows.
     "boosting.trees": 16,
     "boosting.depth": 3,
+    # The shares of the rows that each tree sees, and of the features that each split may choose from.
+    "boosting.rowShare": 1.0,
+    "boosting.featureShare": 1.0,
     # Alternations of the offer factor model.
     "factors.iterations": 6,
     # Kept draws in each of the four chains of the media model.
     "posterior.draws": 100,
 }
 
+Value = int | float | datetime.date
 # Looks up a setting by its name.
-Settings = Callable[[str], int | datetime.date]
+Settings = Callable[[str], Value]
 
 
-def setting(spark: SparkSession, name: str) -> int | datetime.date:
+def parse(name: str, text: str) -> Value:
+    """A setting's value from its text; an unknown name or an unusable value is refused."""
+    if name not in DEFAULTS:
+        raise ValueError(f"unknown setting {name!r}; choose from {list(DEFAULTS)}")
+    kind = type(DEFAULTS[name])
+    if kind is datetime.date:
+        return datetime.date.fromisoformat(text)
+    value = kind(text)
+    if not value > 0 or (kind is float and value > 1):
+        raise ValueError(f"{name} cannot be {text}")
+    return value
+
+
+def setting(spark: SparkSession, name: str) -> Value:
     """A setting's value in this session."""
-    default, given = DEFAULTS[name], spark.conf.get(f"spark.patronage.{name}", None)
-    if given is None:
-        return default
-    return datetime.date.fromisoformat(given) if isinstance(default, datetime.date) else int(given)
+    given = spark.conf.get(PREFIX + name, None)
+    return DEFAULTS[name] if given is None else parse(name, given)
 
 
 def settings_of(spark: SparkSession) -> Settings:

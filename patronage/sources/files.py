@@ -18,12 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _entries(spark: SparkSession, path: str) -> list:
+    file_system, location = _locate(spark, path)
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, path))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders inside a folder."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, path) if entry.isDirectory())
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -11,6 +11,7 @@ from patronage.operators.rules import DataCheckError
 from patronage.session import prepare
 from patronage.sources import files
 from patronage.sources.schemas import HEADER_ALIASES, TABLES, ddl
+from patronage.sources.versions import read_partitions
 
 # RFC 4180 quoting. An unquoted empty field is null; naming a null marker that no real text equals
 # keeps Spark from also reading the quoted empty text as null.
@@ -53,11 +54,15 @@ def _bare(header: str) -> str:
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """``<name>.parquet`` or, failing that, ``<name>.csv`` in ``data_dir``; either may be a file or a folder."""
-    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
-        if files.exists(spark, path):
+    """Where a table lies in ``data_dir``.
+
+    That is the first of ``<name>.parquet`` and ``<name>.csv``, each a file or a folder, and ``<name>``,
+    a table loaded from extracts.
+    """
+    for suffix in (".parquet", ".csv", ""):
+        if files.exists(spark, path := f"{data_dir}/{name}{suffix}"):
             return path
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    raise FileNotFoundError(f"{data_dir} holds none of {name}.parquet, {name}.csv and {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
@@ -70,6 +75,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     path = table_path(spark, data_dir, name)
     if path.endswith(".csv"):
         return read_csv(spark, path, TABLES[name], HEADER_ALIASES.get(name, {}))
+    if not path.endswith(".parquet"):
+        return read_partitions(spark, path, ddl(TABLES[name]))
     if verify:
         stored = {column: kind.replace("_ntz", "") for column, kind in spark.read.parquet(path).dtypes}
         if stored != TABLES[name]:

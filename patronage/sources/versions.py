@@ -7,24 +7,28 @@ before. There must be one writer at a time. Old versions are left to the owner's
 
 from __future__ import annotations
 
+import datetime
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from patronage.sources import files
 
+_VERSION_NAME = re.compile(r"v(\d+)(\.json)?")
+
 
 class Versions:
     """The versions below one path; ``receipt`` is that of the newest published one, or ``None``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        names = (re.fullmatch(r"v(\d+)(\.json)?", name) for name in files.children(spark, path))
+        names = map(_VERSION_NAME.fullmatch, files.children(spark, path))
         numbers = sorted({int(name[1]) for name in names if name}, reverse=True)
+        receipts = (files.read_json(spark, f"{path}/v{number}.json") for number in numbers)
         self._last = numbers[0] if numbers else 0
-        self.receipt = next(
-            filter(None, (files.read_json(spark, f"{path}/v{number}.json") for number in numbers)), None
-        )
+        self.receipt = next(filter(None, receipts), None)
 
     @property
     def current(self) -> str:
@@ -44,10 +48,22 @@ class Versions:
 
     def publish(self, version: int, **details) -> None:
         """Make a written version the current one."""
-        files.write_json(self.spark, f"{self.folder(version)}.json", {"version": version, **details})
+        now = datetime.datetime.now(datetime.UTC).isoformat(timespec="seconds")
+        files.write_json(self.spark, f"{self.folder(version)}.json", {"version": version, "published": now, **details})
         self.receipt = files.read_json(self.spark, f"{self.folder(version)}.json")
 
 
+def published_below(spark: SparkSession, folder: str) -> Iterator[Versions]:
+    """Everything with a current version anywhere below a folder, in the order of its paths."""
+    versions = Versions(spark, folder)
+    if versions.receipt:
+        yield versions
+        return
+    for name in files.subfolders(spark, folder):
+        if not _VERSION_NAME.fullmatch(name):
+            yield from published_below(spark, f"{folder}/{name}")
+
+
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
     """Swap in, all at once, the partitions that ``rows`` bring, keep the others, and return the whole table.
 
@@ -60,5 +76,13 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
     written = [name for name in files.children(spark, versions.folder(version)) if name.startswith("part=")]
     partitions = (versions.receipt["partitions"] if versions.receipt else {}) | dict.fromkeys(written, version)
     versions.publish(version, partitions=partitions)
-    folders = [f"{versions.folder(source)}/{name}" for name, source in partitions.items()]
-    return spark.read.schema(rows.schema).parquet(*folders, recursiveFileLookup=True)
+    return read_partitions(spark, path, rows.schema)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The current partitions of a table written by :func:`replace_partitions`."""
+    versions = Versions(spark, path)
+    if not versions.receipt:
+        raise FileNotFoundError(f"nothing has been published under {path}")
+    folders = [f"{versions.folder(version)}/{name}" for name, version in versions.receipt["partitions"].items()]
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.correlation import correlation_table
+from patronage.operators.histograms import clipped_histograms
 from patronage.operators.paging import page_filter, paged_listings
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
+from patronage.retail.cohorts import period_overlap
 from patronage.retail.periods import Period, value_periods
 from patronage.settings import settings_of
 from patronage.sources.tables import read_requests, read_table
@@ -138,6 +140,20 @@ def value_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.segment_portfolio(_spend(spark, data_dir))
 
 
+def value_period_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of next year's revenue comes from newcomers, whom no value model can foresee."""
+    observation, prediction = value_periods(settings_of(spark))
+    purchases = features.purchases_until(read_table(spark, data_dir, "retail_lines"), prediction)
+    return period_overlap(purchases, observation, prediction)
+
+
+def value_rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate the observed customers' recency, frequency and spend for plotting, with the top percent clipped."""
+    customers = _spend(spark, data_dir, with_future=False).withColumnRenamed("past", "monetary_total")
+    histograms = clipped_histograms(customers, ["recency_days", "frequency", "monetary_total"])
+    return histograms.withColumnRenamed("count", "customers")
+
+
 def value_label_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many zeros and how long a tail next year's revenue has, with and without a repeat purchase."""
     return backtest.label_shape(_spend(spark, data_dir))

@@ -24,6 +24,7 @@ from tests.support import (
     read_report,
     read_rows,
     read_stage,
+    stage_path,
     write_tables,
 )
 
@@ -210,6 +211,49 @@ def test_cards_and_call_lists_show_the_published_risk(spark, data_dir, output_di
     assert list(page.subscriber_id) == sorted(published[published.risk_tier == "High Risk"].index)[:50]
 
 
+def test_review_grades_only_held_out_accounts(spark, data_dir, output_dir, published, trained):
+    test = trained[trained.split == "test"].join(published.contract)
+    slices = jobs.churn_model_review(spark, data_dir, output_dir).where("dimension = 'contract'").collect()
+    expected = {contract: auc(rows.churn, rows.probability) for contract, rows in test.groupby("contract")}
+    assert {row.slice: row.auc for row in slices} == pytest.approx(expected)
+    groups = {row["case_group"]: row["cases"] for row in read_report(output_dir, "churn/reports/failure_profiles")}
+    assert (groups["all"], groups["churned"]) == (len(test), test.churn.sum())
+    assert len(read_report(output_dir, "churn/reports/contact_curve")) == 100
+
+
+def test_tiers_and_case_studies_follow_the_published_risk(spark, data_dir, output_dir, published):
+    tiers = jobs.churn_tier_summary(spark, data_dir, output_dir).select("risk_tier", "charges_at_risk").collect()
+    assert dict(tiers) == pytest.approx(published.groupby("risk_tier").monthly_charges.sum().to_dict())
+    studies = jobs.churn_case_studies(spark, data_dir, output_dir).orderBy("churn_probability").collect()
+    assert [study.band for study in studies] == ["low", "medium", "high"]
+    for study in studies:
+        assert study.churn_probability == published.churn_probability[study.subscriber_id]
+        assert_largest_first(study.drivers)
+
+
+def test_scores_drift_only_when_the_accounts_do(spark, data_dir, tmp_path):
+    accounts = read_rows(data_dir, "subscribers")[:1000]
+    # Extracts made up for the test: the same accounts delivered twice, and later all on a two-year contract.
+    unchanged = [{**row, "refresh_date": date(2023, 4, 1)} for row in accounts] * 2
+    bound = [{**row, "refresh_date": date(2023, 7, 1), "contract": "Two year"} for row in accounts]
+    data, output = tmp_path / "data", f"{tmp_path}/output"
+    jobs.churn_score_drift(spark, write_tables(data, subscribers=accounts, subscriber_refreshes=unchanged), output)
+    monitors = jobs.churn_score_drift(spark, write_tables(data, subscriber_refreshes=unchanged + bound), output)
+    first, second = sorted(monitors.collect())
+    assert (first.psi, first.status, second.status) == (0, "ok", "retrain")
+    assert first.accounts == second.accounts and second.mean_probability < first.mean_probability
+    assert stage_path(output, "churn/model").name == "v1"
+
+
+def test_late_rows_of_a_merged_extract_are_merged_too(spark, awkward_dir, tmp_path, monkeypatch):
+    subscribers, extracts = (read_table(spark, awkward_dir, name) for name in ("subscribers", "subscriber_refreshes"))
+    refreshes.merge_refreshes(subscribers, extracts.where("tenure < 30"), str(tmp_path))
+    merged = refreshes.merge_refreshes(subscribers, extracts, str(tmp_path))
+    assert_same_rows(connect(awkward_dir), merged.toArrow(), "FROM ${subscriber_refresh_merge}")
+    monkeypatch.setattr(refreshes, "merge_batch", lambda *_: pytest.fail("an extract was merged again"))
+    refreshes.merge_refreshes(subscribers, extracts.union(extracts), str(tmp_path))
+
+
 def test_merge_ignores_batch_order_and_repeats(spark, awkward_dir, tmp_path):
     subscribers, extracts = (read_table(spark, awkward_dir, name) for name in ("subscribers", "subscriber_refreshes"))
     table = refreshes.open_current_table(subscribers, str(tmp_path))

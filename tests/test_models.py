@@ -132,3 +132,12 @@ def test_newton_follows_a_curved_valley():
     valley = by_differences(lambda points: (1 - points[:, 0]) ** 2 + 10 * (points[:, 1] - points[:, 0] ** 2) ** 2)
     point, converged = minimise(valley, np.array([-1.2, 2.0]), longest_step=1.0)
     assert converged and list(point) == pytest.approx([1, 1], abs=1e-5)
+
+
+def test_subsampled_trees_do_not_depend_on_the_order_of_the_rows(spark, rows):
+    boosting = Boosting(trees=3, row_share=0.8, feature_share=0.8)
+    first, second = (
+        BoostedTrees.classifier(spark.createDataFrame(order), ["id"], FEATURES, "label", boosting=boosting)
+        for order in (rows, rows[::-1])
+    )
+    assert first.roots == second.roots and first.ensemble.getSubsamplingRate() == 0.8

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -76,6 +77,49 @@ def test_a_basket_of_the_whole_range_is_not_paired_up(spark):
     assert most_similar_items(log).selectExpr("count(*)", "max(similar_item_id)").first() == (1_000_000, 5)
 
 
+def test_hundreds_of_large_baskets_are_not_paired_up(spark):
+    log = spark.range(400_000).selectExpr("id div 2000 AS visitor_id", "id AS item_id", "'addtocart' AS event_type")
+    assert most_similar_items(log).selectExpr("count(*)", "max(similar_item_id % 2000)").first() == (2_000_000, 5)
+
+
+def test_similar_items_stay_exact_with_a_long_tail(spark, tmp_path):
+    rng = random.Random(1)
+    baskets = [rng.sample(range(3000), size) for size in (2500, 1500, *[40] * 90)]
+    rows = [
+        {"event_ms": 0, "visitor_id": visitor, "event_type": "transaction", "item_id": item}
+        for visitor, items in enumerate(baskets)
+        for item in items
+    ]
+    data_dir = write_tables(tmp_path, visitor_events=rows)
+    assert_same_rows(connect(data_dir), jobs.similar_items(spark, data_dir).toArrow(), "FROM ${similar_items}")
+
+
+def test_popular_items_can_be_narrowed_to_a_category_in_stock(spark, data_dir, duck):
+    items = ask(duck, "FROM ${item_features} WHERE purchases > 0 AND is_available ORDER BY purchases DESC, item_id")
+    category = int(items.category_id.mode()[0])
+    found = jobs.popular_items(spark, data_dir, category, in_stock_only=True).orderBy("sales_rank").collect()
+    assert [row.item_id for row in found] == list(items[items.category_id == category].item_id[:20])
+
+
+def test_cards_show_each_visitors_weeks_and_offers(spark, data_dir, output_dir, recommendations, events):
+    history = events[events.day_no <= 120]
+    weeks = history.groupby(["visitor_id", (history.day_no - 1) // 7]).size().unstack(fill_value=0)
+    cards = jobs.visitor_cards(spark, data_dir, output_dir).collect()
+    assert len(cards) == len(recommendations)
+    for card in cards:
+        assert card.weekly_events == list(weeks.loc[card.visitor_id])
+        assert card.offers == recommendations[card.visitor_id].offers
+
+
+def test_variety_counts_the_published_offers(spark, data_dir, output_dir, recommendations):
+    offered = Counter(offer.item_id for row in recommendations.values() for offer in row.offers)
+    tags = {row.behaviour_tag: row for row in jobs.offer_variety_summary(spark, data_dir, output_dir).collect()}
+    overall = tags.pop("all")
+    assert overall.visitors == sum(row.visitors for row in tags.values()) == offered.total() / 5
+    assert (overall.offered_items, overall.top_item_share) == (len(offered), max(offered.values()) / offered.total())
+    assert 0 < overall.discovery_share < 1 and 0 < overall.in_stock_share <= 1
+
+
 def test_candidates_are_unseen_and_foresee_later_interest(candidates, events):
     history = events[events.day_no <= 120]
     totals = history.groupby("visitor_id").is_view.agg(["sum", "all"])

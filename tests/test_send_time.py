@@ -197,3 +197,19 @@ def test_synthetic_sends_keep_the_rules_and_follow_habits(spark, data_dir, duck)
 def test_one_directory_page_can_be_requested(spark, data_dir):
     page = jobs.customer_directory_pages(spark, data_dir, "Loyal", 2)
     assert sorted(row.place for row in page.collect()) == list(range(1, 51))
+
+
+def test_calibration_is_measured_on_the_test_sends(spark, data_dir, output_dir, scored_events):
+    test = scored_events[scored_events.split == "test"]
+    bins = test.groupby(np.searchsorted(np.arange(1, 10) / 10, test.probability))
+    error = (bins.probability.sum() - bins.opened.sum()).abs().sum() / len(test)
+    found = jobs.send_time_calibration(spark, data_dir, output_dir).where("binning = 'uniform'").toPandas()
+    assert list(found.sort_values("bin_no").sends) == list(bins.size())
+    np.testing.assert_allclose(found.ece, error)
+
+
+def test_distance_from_the_favourite_hour_lowers_the_score(spark, data_dir, output_dir, advice):
+    ranking = jobs.send_time_feature_importance(spark, data_dir, output_dir).toPandas().set_index("feature")
+    assert ranking.sort_values("importance_rank").importance.is_monotonic_decreasing and len(ranking) == 20
+    assert ranking.direction["hour_delta_from_modal"] < 0 and ranking.importance_rank["hour_delta_from_modal"] <= 3
+    assert ranking.importance["country_uk"] == 0

@@ -4,7 +4,8 @@ import pytest
 
 from patronage.churn.lookup import resolve_accounts
 from patronage.offers import catalog, events, features
-from patronage.operators.skew import look_up, thin_out_copies
+from patronage.offers.sessions import visitor_sessions
+from patronage.operators.skew import broadcast_if_small, look_up, thin_out_copies
 from patronage.send_time.engagement import look_up_customers
 
 ROWS = 30_000
@@ -25,9 +26,27 @@ def numbers(session, *columns):
     return session.range(ROWS, numPartitions=6).selectExpr(*columns)
 
 
-def assert_split(result):
-    assert len(result.toArrow()) == ROWS
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+def executed_plan(result, rows=ROWS):
+    assert len(result.toArrow()) == rows
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_split(result, rows=ROWS):
+    assert "skew=true" in executed_plan(result, rows)
+
+
+@pytest.mark.parametrize("width, is_broadcast", [(5, True), (50, False)])
+def test_keys_are_broadcast_by_their_size_in_bytes(cluster, width, is_broadcast):
+    keys = numbers(cluster, f"lpad(id, {width}, '0') AS key")
+    joined = keys.join(broadcast_if_small(keys, limit=40 * ROWS), "key")
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+
+
+def test_crawler_that_fills_one_half_hour(cluster):
+    log = numbers(cluster, f"{HOT_KEY} AS visitor_id", "id AS event_ms", "xxhash64(id) AS item_id")
+    second_visit = log.where("visitor_id % 100 = 2").selectExpr("visitor_id", "event_ms + 1800000", "item_id")
+    sessions = visitor_sessions(log.union(second_visit).selectExpr("*", "'view' AS event_type"))
+    assert_split(sessions, rows=ROWS * 2 // 3)
 
 
 def test_look_up_in_a_fresh_aggregate(cluster):

@@ -19,7 +19,9 @@ FIXED_ROWS = {
     "purchase_time_distribution": 31,
     "purchase_reactivation": 3,
     "campaign_sends_checks": 10,
+    "send_slot_open_rates": 168,
     "value_segment_summary": 5,
+    "value_period_overlap": 3,
     "value_backtest_metrics": 1,
     "rfm_value_grid": 25,
     "churn_contract_internet_grid": 3,

@@ -1,14 +1,12 @@
-"""Stages, stored tables, CSV input and the command line."""
+"""Stages, stored tables and CSV input."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from patronage.__main__ import main
 from patronage.operators.rules import DataCheckError
 from patronage.plans import stage
-from patronage.plans.catalog import batch_jobs
 from patronage.plans.execution import materialize, scratch_folder, shared_folder
 from patronage.plans.run import Run
 from patronage.sources.tables import CSV_WRITE_OPTIONS, read_table
@@ -70,6 +68,18 @@ def test_a_stage_inherits_the_inputs_of_the_stored_stages_it_reads(spark, folder
     assert size(4)(Run(spark, *folders)) == 4
 
 
+def test_a_stage_does_not_depend_on_what_only_its_caller_reads(spark, folders):
+    @stage.document("comparison")
+    def comparison(run):
+        return [run.read("risk_log").count(), numbers(3)(run).count()]
+
+    write_tables(folders[0], risk_log=[])
+    assert comparison(Run(spark, *folders)) == [0, 3]
+    write_tables(folders[0], risk_log=[{"case_id": 1}])
+    assert numbers(4)(Run(spark, *folders)).count() == 3
+    assert comparison(Run(spark, *folders)) == [1, 3]
+
+
 def test_a_failed_rebuild_leaves_the_published_version_alone(spark, folders):
     numbers(3)(Run(spark, *folders))
     again = Run(spark, *folders, reuse="never")
@@ -138,11 +148,3 @@ def test_a_table_with_other_columns_is_refused(spark, tmp_path):
     spark.range(1).toDF("category_id").write.parquet(f"{tmp_path}/category_tree.parquet")
     with pytest.raises(DataCheckError, match="parent_id"):
         read_table(spark, str(tmp_path), "category_tree", verify=True)
-
-
-def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
-    main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(batch_jobs())
-    main(["run", "risk_tier_summary", "media_design_table", "--data", awkward_dir, "--output", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/results/risk_tier_summary/v1").count() == 4
-    assert Run(spark, awkward_dir, str(tmp_path)).has("media/design")
