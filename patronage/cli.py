@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from patronage import settings
-from patronage.plans.catalog import batch_jobs
+from patronage.plans.catalog import SUBJECTS, batch_jobs
+from patronage.plans.reporting import validation_report
 from patronage.retail.extracts import load_extracts
 from patronage.session import build_session
 from patronage.sources.tables import read_stream
@@ -64,6 +65,10 @@ def _status(options: argparse.Namespace) -> None:
         print(f"{name:45} v{receipt['version']:<4} {receipt.get('published', '')} {size}".rstrip())
 
 
+def _report(options: argparse.Namespace) -> None:
+    print(validation_report(_session(options), options.output, options.subject))
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, _, value = text.partition("=")
     if not (name and value):
@@ -111,6 +116,11 @@ def _parser() -> argparse.ArgumentParser:
     status = commands.add_parser("status", parents=[on_spark], help="list what an output folder holds")
     status.add_argument("--output", required=True)
     status.set_defaults(command=_status)
+
+    report = commands.add_parser("report", parents=[on_spark], help="print a subject's reports as Markdown")
+    report.add_argument("subject", choices=SUBJECTS)
+    report.add_argument("--output", required=True, help="the folder in which the subject's jobs have published")
+    report.set_defaults(command=_report)
     return parser
 
 

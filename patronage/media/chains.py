@@ -13,6 +13,7 @@ from patronage.operators.intervals import narrowest_intervals
 
 PARAMETERS = ("alpha", "lam", "beta")
 RHAT_LIMIT, ESS_LIMIT = 1.05, 100
+_PARAMETER_KEY = [*CHANNEL_KEY, "parameter_name"]
 _STRETCH = 4096
 
 
@@ -26,22 +27,18 @@ def decay_profiles(draws: DataFrame) -> DataFrame:
     )
 
 
-def convergence(draws: DataFrame) -> DataFrame:
-    """Gelman and Rubin's R-hat and an effective sample size for every parameter.
+def _chain_moments(draws: DataFrame) -> DataFrame:
+    """Per parameter and chain: its centre, its variance and the squared steps between consecutive draws.
 
-    The size is that of a first-order autoregression whose correlation is estimated from the squared
-    steps between consecutive draws, relative to the variance pooled over all chains. Steps are taken
-    inside stretches of 4,096 draws, so that a very long chain is shared between tasks.
+    Steps are taken inside stretches of 4,096 draws, so that a very long chain is shared between tasks.
     """
     along_chain = f"OVER (PARTITION BY market_id, channel, chain_no, draw_no div {_STRETCH} ORDER BY draw_no)"
-    steps = draws.select("*", *named(**{f"{name}_step": f"{name} - lag({name}) {along_chain}" for name in PARAMETERS}))
-    entries = array_of(
-        f"struct('{name}' AS parameter_name, {name} AS value, {name}_step AS step)" for name in PARAMETERS
-    )
-    keys = [*CHANNEL_KEY, "parameter_name"]
-    chains = (
-        steps.selectExpr(*CHANNEL_KEY, "chain_no", f"inline({entries})")
-        .groupBy(*keys, "chain_no")
+    steps = named(**{f"{name}_step": f"{name} - lag({name}) {along_chain}" for name in PARAMETERS})
+    entries = (f"struct('{name}' AS parameter_name, {name} AS value, {name}_step AS step)" for name in PARAMETERS)
+    return (
+        draws.select("*", *steps)
+        .selectExpr(*CHANNEL_KEY, "chain_no", f"inline({array_of(entries)})")
+        .groupBy(*_PARAMETER_KEY, "chain_no")
         .agg(
             *named(
                 draws="count(*)",
@@ -53,19 +50,26 @@ def convergence(draws: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def convergence(draws: DataFrame) -> DataFrame:
+    """Gelman and Rubin's R-hat and an effective sample size for every parameter.
+
+    The size is that of a first-order autoregression whose correlation is estimated from the squared
+    steps between consecutive draws, relative to the variance pooled over all chains.
+    """
     pooled_variance = "(1 - count(*) / sum(draws)) * avg(variance) + var_samp(centre)"
-    parameters = chains.groupBy(*keys).agg(
-        *named(
-            chains="count(*)",
-            draws="sum(draws)",
-            within="avg(variance)",
-            pooled=f"if(min(draws) > 1 AND bool_or(moves), {pooled_variance}, NULL)",
-            mean_squared_step="try_divide(sum(squared_steps), sum(steps))",
-        )
+    moments = named(
+        chains="count(*)",
+        draws="sum(draws)",
+        within="avg(variance)",
+        pooled=f"if(min(draws) > 1 AND bool_or(moves), {pooled_variance}, NULL)",
+        mean_squared_step="try_divide(sum(squared_steps), sum(steps))",
     )
+    parameters = _chain_moments(draws).groupBy(*_PARAMETER_KEY).agg(*moments)
     correlation = "greatest(0D, 1 - try_divide(mean_squared_step, 2 * pooled))"
     return parameters.selectExpr(
-        *keys,
+        *_PARAMETER_KEY,
         "chains",
         "draws",
         "sqrt(try_divide(pooled, within)) AS rhat",

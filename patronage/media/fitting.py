@@ -69,9 +69,7 @@ def fit_markets(inputs: DataFrame) -> DataFrame:
     return _per_market(inputs, _estimate, ddl(FIT_COLUMNS))
 
 
-def sample_markets(
-    inputs: DataFrame, draws: int, chains: int = 4, warmup: int = 50, seed: int = SEED
-) -> DataFrame:
+def sample_markets(inputs: DataFrame, draws: int, chains: int = 4, warmup: int = 50, seed: int = SEED) -> DataFrame:
     """Posterior draws of every market, in the layout of the draws table that all media reports read."""
 
     def sample(market_id: int, market: MarketPosterior) -> pd.DataFrame:

@@ -35,43 +35,46 @@ def response_curves(parameters: DataFrame, points: int = 50) -> DataFrame:
     )
 
 
-def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Weekly revenue under each requested plan, anchored so that today's spend gives today's revenue."""
+def _market_curves(parameters: DataFrame) -> DataFrame:
+    """One row per market, with each channel's parameters as a struct under the channel's name."""
     curve = "struct(alpha, lam, max_spend, mean_spend, mean_contribution)"
     curves = {name: f"first({curve}) FILTER (WHERE channel = '{name}')" for name in CHANNELS}
-    markets = parameters.groupBy("market_id").agg(
-        *named(channels="count(*)", mean_revenue="max(mean_revenue)", **curves)
-    )
-    complete = " AND ".join(f"spend.{name} >= 0" for name in CHANNELS)
-    status = first_match({"invalid": f"({complete}) IS NOT TRUE", "ok": f"channels = {len(CHANNELS)}"}, "not_found")
+    return parameters.groupBy("market_id").agg(*named(channels="count(*)", mean_revenue="max(mean_revenue)", **curves))
 
-    def level(name: str, spend: str) -> str:
-        return saturation(steady_state(ratio(spend, f"{name}.max_spend"), f"{name}.alpha"), f"{name}.lam")
 
-    def channels_between(low: float, high: float) -> str:
-        names = (f"if({name}_level > {low} AND {name}_level <= {high}, '{name}', NULL)" for name in sorted(CHANNELS))
-        return f"array_compact({array_of(names)})"
+def _level(channel: str, spend: str) -> str:
+    """The saturation that a channel of :func:`_market_curves` reaches under a lasting weekly spend."""
+    return saturation(steady_state(ratio(spend, f"{channel}.max_spend"), f"{channel}.alpha"), f"{channel}.lam")
 
-    plans = look_up(requests, markets, "market_id", "left").select(
-        "*", *named(status=status, **{f"{name}_level": level(name, f"abs(spend.{name})") for name in CHANNELS})
-    )
-    earned = {
-        name: f"{name}.mean_contribution * {ratio(f'{name}_level', level(name, f'{name}.mean_spend'))}"
+
+def _channels_at_level(above: float, up_to: float) -> str:
+    names = (f"if({name}_level > {above} AND {name}_level <= {up_to}, '{name}', NULL)" for name in sorted(CHANNELS))
+    return f"array_compact({array_of(names)})"
+
+
+def simulate_plans(requests: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Weekly revenue under each requested plan, anchored so that today's spend gives today's revenue."""
+    complete = " AND ".join(f"spend.{name} >= 0" for name in CHANNELS)
+    status = first_match({"invalid": f"({complete}) IS NOT TRUE", "ok": f"channels = {len(CHANNELS)}"}, "not_found")
+    levels = {f"{name}_level": _level(name, f"abs(spend.{name})") for name in CHANNELS}
+    earnings = {
+        f"{name}_earned": f"{name}.mean_contribution * " + ratio(f"{name}_level", _level(name, f"{name}.mean_spend"))
         for name in CHANNELS
     }
-    plans = plans.select("*", *named(**{f"{name}_earned": amount for name, amount in earned.items()}))
     delta = " + ".join(f"({name}_earned - {name}.mean_contribution)" for name in CHANNELS)
     answers = {
         **{name: f"{name}_earned" for name in CHANNELS},
         "revenue_delta": delta,
         "predicted_revenue": f"mean_revenue + {delta}",
-        "high_channels": channels_between(HIGH_SATURATION, 1),
-        "moderate_channels": channels_between(MODERATE_SATURATION, HIGH_SATURATION),
+        "high_channels": _channels_at_level(HIGH_SATURATION, 1),
+        "moderate_channels": _channels_at_level(MODERATE_SATURATION, HIGH_SATURATION),
     }
-    return plans.select(
-        "request_id",
-        "status",
-        *named(**{name: f"if(status = 'ok', {answer}, NULL)" for name, answer in answers.items()}),
+    if_ok = {name: f"if(status = 'ok', {answer}, NULL)" for name, answer in answers.items()}
+    return (
+        look_up(requests, _market_curves(parameters), "market_id", "left")
+        .select("*", *named(status=status, **levels))
+        .select("*", *named(**earnings))
+        .select("request_id", "status", *named(**if_ok))
     )
 
 

@@ -68,9 +68,8 @@ class MarketPosterior:
         pressure_slope = ((1 - alpha) * weights * (_AGES - (weights @ _AGES)[:, :, None])) @ self.spend
         room = beta / (pressure + lam)
         effect, marginal = room * pressure, room * room * (lam / beta)
-        return self.target - effect.sum(axis=0), np.concatenate(
-            [marginal * pressure_slope, -marginal * pressure, effect]
-        )
+        slopes = np.concatenate([marginal * pressure_slope, -marginal * pressure, effect])
+        return self.target - effect.sum(axis=0), slopes
 
     def _weigh(self, rows: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Multiply weekly rows by the inverse covariance of noise and controls."""
@@ -84,18 +83,13 @@ class MarketPosterior:
         weighed, eigenvalues = self._weigh(residuals, noise), self.control_variance + noise
         free = len(self.target) - len(self.control_variance)
         surprise = (points - PRIOR_MEAN) / PRIOR_DEVIATION
-        value = (
-            (residuals * weighed)
-            .sum(1) + free * np.log(noise[:, 0]) + np.log(eigenvalues)
-            .sum(1) + (surprise**2)
-            .sum(1)
-        )
+        misfit = (residuals * weighed).sum(1)
+        log_determinant = free * np.log(noise[:, 0]) + np.log(eigenvalues).sum(1)
+        noise_slope = free / noise[:, 0] + (1 / eigenvalues).sum(1) - (weighed**2).sum(1)
         gradient = surprise / PRIOR_DEVIATION
         gradient[:, :-1] -= np.einsum("kpw,pw->pk", slopes, weighed)
-        gradient[:, -1] += (noise[:, 0] - _LEAST_VARIANCE) * (
-            free / noise[:, 0] + (1 / eigenvalues).sum(1) - (weighed**2).sum(1)
-        )
-        return value / 2, gradient
+        gradient[:, -1] += (noise[:, 0] - _LEAST_VARIANCE) * noise_slope
+        return (misfit + log_determinant + (surprise**2).sum(1)) / 2, gradient
 
     def curvature(self, point: np.ndarray) -> np.ndarray:
         """The Fisher information plus the priors' precision."""

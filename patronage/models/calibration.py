@@ -60,9 +60,9 @@ class CalibratedClassifier:
     def with_scores(self, frame: DataFrame, raw: str = "raw_score", into: str = "probability") -> DataFrame:
         """Add the raw score and the calibrated probability; without any calibration rows, they are the same."""
         scored = self.trees.with_probability(frame, raw)
-        return scored.withColumn(into, scored[raw]) if self.calibrator.is_empty else self.calibrator.apply(
-            scored, raw, into
-        )
+        if self.calibrator.is_empty:
+            return scored.withColumn(into, scored[raw])
+        return self.calibrator.apply(scored, raw, into)
 
     def with_probability(self, frame: DataFrame, into: str = "probability") -> DataFrame:
         """Add only the calibrated probability."""

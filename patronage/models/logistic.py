@@ -61,12 +61,13 @@ def fit_logistic(frame: DataFrame, features: Sequence[str], label: str) -> Logis
 
     def derivatives(mean: RowMean, point: np.ndarray):
         loss, gradient, hessian = np.split(mean(partial(_log_loss_terms, point, scale)), [1, 1 + len(point)])
-        return loss[0] + penalty @ point**2 / 2, gradient + penalty * point, hessian.reshape(len(point), -1) + np.diag(
-            penalty
+        return (
+            loss[0] + penalty @ point**2 / 2,
+            gradient + penalty * point,
+            hessian.reshape(len(point), -1) + np.diag(penalty),
         )
 
     start = np.concatenate([[math.log(rate / (1 - rate))], np.zeros(len(features))])
-    best = minimise_over_rows(
-        frame.select(label, *features), count, lambda mean: partial(derivatives, mean), start, 10.0
-    )
+    rows = frame.select(label, *features)
+    best = minimise_over_rows(rows, count, lambda mean: partial(derivatives, mean), start, longest_step=10.0)
     return LogisticModel(float(best[0]), dict(zip(features, (best[1:] / scale).tolist())))

@@ -90,9 +90,8 @@ class Explainer:
             return pa.StructArray.from_arrays(lists, ["feature", "contribution"])
 
         ranked = F.arrow_udf(explain, "feature array<int>, contribution array<double>")
-        return frame.select("*", *named(_values=feature_array(self.model.features))).withColumn(
-            "_ranked", ranked("_values")
-        )
+        with_values = frame.select("*", *named(_values=feature_array(self.model.features)))
+        return with_values.withColumn("_ranked", ranked("_values"))
 
     def contributions(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per input row and feature, ranked by falling absolute contribution, ties by name."""

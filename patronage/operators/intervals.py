@@ -28,9 +28,8 @@ def narrowest_intervals(
     ranked = with_rank(samples.select(*by, value, *ids), [value, *ids], by, many_groups=True)
     span = f"(group_size * {percent} div 100)"
     is_low, is_high = f"rank <= group_size - {span}", f"rank > {span}"
-    ends = ranked.groupBy(
-        *by, *named(candidate=f"CASE WHEN {is_low} THEN rank WHEN {is_high} THEN rank - {span} END")
-    ).agg(
+    candidate = f"CASE WHEN {is_low} THEN rank WHEN {is_high} THEN rank - {span} END"
+    ends = ranked.groupBy(*by, *named(candidate=candidate)).agg(
         *named(draws="count(*)", total=f"sum({value})", low=f"min({value})", high=f"max({value})")
     )
     width = "high - low" if decimals is None else f"round(high - low, {decimals})"

@@ -20,6 +20,5 @@ def answer_valid(
     """One row per request: 'ok' with its answer if every field is within its limits, else 'invalid' with nulls."""
     valid = " AND ".join(f"{field} BETWEEN {low} AND {high}" for field, low, high in limits)
     refused = requests.where(f"({valid}) IS NOT TRUE").selectExpr("request_id", "'invalid' AS status")
-    return refused.unionByName(
-        answer(requests.where(valid)).selectExpr("*", "'ok' AS status"), allowMissingColumns=True
-    )
+    answered = answer(requests.where(valid)).selectExpr("*", "'ok' AS status")
+    return refused.unionByName(answered, allowMissingColumns=True)

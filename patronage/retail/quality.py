@@ -24,9 +24,8 @@ ISSUES = {
 
 def issue_summary(lines: DataFrame) -> DataFrame:
     """The lines and the signed revenue that each issue touches; a line can have several."""
-    affected = {issue: f"if({condition}, copies, 0)" for issue, condition in ISSUES.items()} | {
-        "duplicate": "copies - 1"
-    }
+    affected = {issue: f"if({condition}, copies, 0)" for issue, condition in ISSUES.items()}
+    affected["duplicate"] = "copies - 1"
     distinct_lines = lines.groupBy(*lines.columns).agg(*named(copies="count(*)"))
     totals = ", ".join(
         f"struct({literal(issue)} AS issue, coalesce(sum({rows}), 0) AS line_count, "

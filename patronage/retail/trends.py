@@ -23,13 +23,8 @@ def _in_each_period(monthly: DataFrame) -> DataFrame:
     return monthly.selectExpr("*", f"explode({_PERIODS.format('month')}) AS period_name")
 
 
-def period_trends(lines: DataFrame) -> DataFrame:
-    """Lines, cancellations, revenue, customers and countries per month, per year and overall.
-
-    Everything is reduced to months before it is repeated for the longer periods.
-    """
-    lines = lines.select("*", *named(month=_MONTH, hour="hour(invoice_date)"))
-    monthly_hours = lines.groupBy("month", "hour").agg(
+def _period_volumes(lines: DataFrame) -> DataFrame:
+    monthly_hours = lines.groupBy("month", *named(hour="hour(invoice_date)")).agg(
         *named(
             lines="count(*)",
             cancelled=f"count_if({CANCELLED})",
@@ -38,7 +33,7 @@ def period_trends(lines: DataFrame) -> DataFrame:
             latest="max(invoice_date)",
         )
     )
-    volumes = (
+    return (
         _in_each_period(monthly_hours)
         .repartition("period_name")
         .selectExpr("*", "sum(lines) OVER (PARTITION BY period_name, hour) AS lines_in_hour")
@@ -55,22 +50,38 @@ def period_trends(lines: DataFrame) -> DataFrame:
             )
         )
     )
-    customer_months = lines.where("customer_id IS NOT NULL").select("customer_id", "month").distinct()
-    customers = (
-        _in_each_period(customer_months.selectExpr("*", "month = min(month) OVER (PARTITION BY customer_id) AS is_new"))
+
+
+def _period_customers(lines: DataFrame) -> DataFrame:
+    months = lines.where("customer_id IS NOT NULL").select("customer_id", "month").distinct()
+    return (
+        _in_each_period(months.selectExpr("*", "month = min(month) OVER (PARTITION BY customer_id) AS is_new"))
         .groupBy("customer_id", "period_name")
         .agg(*named(is_new="bool_or(is_new)"))
         .groupBy("period_name")
         .agg(*named(customers="count(*)", new_customers="count_if(is_new)"))
     )
-    countries = (
-        _in_each_period(lines.select("month", "country").distinct())
-        .groupBy("period_name")
-        .agg(*named(countries="count(DISTINCT country)"))
-    )
-    combined = volumes.join(countries, "period_name").join(customers, "period_name", "left")
-    return combined.fillna(0, ["customers", "new_customers"]).select(
-        *volumes.columns[:5], "customers", "new_customers", "countries", *volumes.columns[5:]
+
+
+def _period_countries(lines: DataFrame) -> DataFrame:
+    periods = _in_each_period(lines.select("month", "country").distinct())
+    return periods.groupBy("period_name").agg(*named(countries="count(DISTINCT country)"))
+
+
+def period_trends(lines: DataFrame) -> DataFrame:
+    """Lines, cancellations, revenue, customers and countries per month, per year and overall.
+
+    Everything is reduced to months before it is repeated for the longer periods.
+    """
+    lines = lines.select("*", *named(month=_MONTH))
+    volume = ("line_count", "cancelled_lines", "cancel_rate", "revenue")
+    reach = ("customers", "new_customers", "countries")
+    return (
+        _period_volumes(lines)
+        .join(_period_countries(lines), "period_name")
+        .join(_period_customers(lines), "period_name", "left")
+        .fillna(0, reach)
+        .select("period_name", *volume, *reach, "first_date", "last_date", "peak_hour")
     )
 
 

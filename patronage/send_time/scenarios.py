@@ -63,12 +63,9 @@ def sensitivity(
 ) -> DataFrame:
     """Best and mean open probability of the median customer, as recency and hour entropy vary."""
     typical = _typical(medians, ["recency_days", "purchase_hour_entropy"], int)
-    settings = literal_table(
-        spark, ["recency_days", "entropy_pct"], itertools.product(recencies, entropy_percents)
-    )
-    variants = settings.select("*", *named(**typical, purchase_hour_entropy="entropy_pct / 100")).where(
-        "frequency IS NOT NULL"
-    )
+    settings = literal_table(spark, ["recency_days", "entropy_pct"], itertools.product(recencies, entropy_percents))
+    profile = named(**typical, purchase_hour_entropy="entropy_pct / 100")
+    variants = settings.select("*", *profile).where("frequency IS NOT NULL")
     return (
         model.with_probability(slot_grid(variants))
         .groupBy(*settings.columns, *named(base_frequency="frequency", base_modal_hour="modal_purchase_hour"))

@@ -36,9 +36,8 @@ def invalid_sends(log: DataFrame) -> DataFrame:
 def rule_report(log: DataFrame) -> DataFrame:
     """Violations per rule among all rows, repeats included, and whether the open rate is plausible."""
     sends = log.groupBy(*log.columns).agg(*named(copies="count(*)"))
-    violations = {rule: f"if({broken}, copies, 0)" for rule, broken in SEND_RULES.items()} | {
-        "unique_campaign": "copies - 1"
-    }
+    violations = {rule: f"if({broken}, copies, 0)" for rule, broken in SEND_RULES.items()}
+    violations["unique_campaign"] = "copies - 1"
     open_rate = "try_divide(sum(if(opened = 1, copies, 0)), sum(if(opened IN (0, 1), copies, 0)))"
     plausible = "coalesce({} BETWEEN {} AND {}, false)".format(open_rate, *PLAUSIBLE_OPEN_RATES)
     counts = [

@@ -39,50 +39,57 @@ _SEND_HOURS = [
 ]
 
 
-def synthesise_sends(rhythms: DataFrame, campaign: Period = CAMPAIGN, seed: int = SEED) -> DataFrame:
-    """A send log in the layout of ``campaign_sends``, from customers' purchase rhythms."""
+def _chance(seed: int, purpose: str, key: str = "campaign_id") -> str:
+    return seeded_uniform(seed, key, literal(purpose))
+
 
-    def chance(purpose: str, key: str = "campaign_id") -> str:
-        return seeded_uniform(seed, key, literal(purpose))
+def _drawn(cumulative_chances: str, lot: str) -> str:
+    """The outcome, from 0, on which a uniform lot falls."""
+    return f"size(filter({cumulative_chances}, level -> level <= {lot}))"
 
-    def outcome(cumulative: str, drawn: str) -> str:
-        return f"size(filter({cumulative}, level -> level <= {drawn}))"
 
+def _mailings(rhythms: DataFrame, seed: int) -> DataFrame:
+    """One row per send, with its customer's ``favourite_hour`` and the cumulative shares of their ``weekdays``."""
     months = f"{month_number('last_day')} - {month_number('last_day - tenure_days')} + 1"
     lines_so_far = "aggregate(slice(by_weekday, 1, days), 0L, (total, n) -> total + n)"
     weekdays = f"transform(sequence(1, 7), days -> {lines_so_far} / lines)"
-    first_day, span = literal(campaign.first_day), (campaign.last_day - campaign.first_day).days
-    lead = f"pmod(send_dow - weekday({first_day}), 7)"
-    day = f"{first_day} + int({lead} + 7 * floor({chance('week')} * (({span} - {lead}) div 7 + 1)))"
-    closeness = "greatest(0.4, least(1, 1 - 0.06 * (abs(send_hour - favourite_hour) - 2)))"
-    open_rate = f"{BEST_OPEN_RATE} * {closeness} + {OPEN_NOISE} * {seeded_normal(seed, 'campaign_id')}"
-    sends = (
+    monthly_sends = _drawn(literal(_MONTHLY_SENDS), "volume_lot")
+    return (
         spread(rhythms.where(f"lines >= {MIN_LINES}"), "customer_id")
         .select("customer_id", *named(favourite_hour=position_of_max("by_hour"), weekdays=weekdays, months=months))
         .selectExpr("*", "explode(sequence(1, months)) AS month")
-        .select("*", *named(volume=chance("volume", "customer_id, month")))
-        .selectExpr(
-            "*", f"posexplode(array_repeat('email', {outcome(literal(_MONTHLY_SENDS), 'volume')})) AS (place, channel)"
-        )
+        .select("*", *named(volume_lot=_chance(seed, "volume", "customer_id, month")))
+        .selectExpr("*", f"posexplode(array_repeat('email', {monthly_sends})) AS (place, channel)")
         .selectExpr("*", "concat_ws('_', 'camp', customer_id, month, place) AS campaign_id")
-        .select("*", *named(hour_lot=chance("hour"), day_lot=chance("weekday")))
-        .select(
-            "*",
-            *named(
-                send_hour=outcome(f"{literal(_SEND_HOURS)}[favourite_hour]", "hour_lot"),
-                send_dow=outcome("weekdays", "day_lot"),
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                send_datetime=f"timestampadd(HOUR, send_hour, timestamp({day}))",
-                opened=f"{chance('open')} < {open_rate}",
-                clicked=f"opened AND {chance('click')} < {BusinessCase.click_rate}",
-                purchased=f"clicked AND {chance('purchase')} < {BusinessCase.purchase_rate}",
-            ),
-        )
     )
-    return sends.selectExpr(
-        *(f"cast({column} AS {kind}) AS {column}" for column, kind in TABLES["campaign_sends"].items())
+
+
+def _with_times(mailings: DataFrame, campaign: Period, seed: int) -> DataFrame:
+    """Draw each send's hour and weekday by the customer's habits, and its week evenly from the campaign."""
+    first_day, span = literal(campaign.first_day), (campaign.last_day - campaign.first_day).days
+    lead = f"pmod(send_dow - weekday({first_day}), 7)"
+    day = f"{first_day} + int({lead} + 7 * floor({_chance(seed, 'week')} * (({span} - {lead}) div 7 + 1)))"
+    hour = _drawn(f"{literal(_SEND_HOURS)}[favourite_hour]", "hour_lot")
+    return (
+        mailings.select("*", *named(hour_lot=_chance(seed, "hour"), day_lot=_chance(seed, "weekday")))
+        .select("*", *named(send_hour=hour, send_dow=_drawn("weekdays", "day_lot")))
+        .select("*", *named(send_datetime=f"timestampadd(HOUR, send_hour, timestamp({day}))"))
+    )
+
+
+def _with_responses(sends: DataFrame, seed: int) -> DataFrame:
+    """Draw whether each send is opened, clicked and followed by a purchase."""
+    closeness = "greatest(0.4, least(1, 1 - 0.06 * (abs(send_hour - favourite_hour) - 2)))"
+    open_rate = f"{BEST_OPEN_RATE} * {closeness} + {OPEN_NOISE} * {seeded_normal(seed, 'campaign_id')}"
+    responses = named(
+        opened=f"{_chance(seed, 'open')} < {open_rate}",
+        clicked=f"opened AND {_chance(seed, 'click')} < {BusinessCase.click_rate}",
+        purchased=f"clicked AND {_chance(seed, 'purchase')} < {BusinessCase.purchase_rate}",
     )
+    return sends.select("*", *responses)
+
+
+def synthesise_sends(rhythms: DataFrame, campaign: Period = CAMPAIGN, seed: int = SEED) -> DataFrame:
+    """A send log in the layout of ``campaign_sends``, from customers' purchase rhythms."""
+    sends = _with_responses(_with_times(_mailings(rhythms, seed), campaign, seed), seed)
+    return sends.select(*(sends[column].cast(kind) for column, kind in TABLES["campaign_sends"].items()))

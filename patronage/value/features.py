@@ -57,9 +57,7 @@ def purchases_until(lines: DataFrame, period: Period, *extra_columns: str) -> Da
     return PAID.purchases(lines.where(period.not_over), *extra_columns)
 
 
-def customer_spend(
-    purchases: DataFrame, observation: Period, prediction: Period
-) -> DataFrame:
+def customer_spend(purchases: DataFrame, observation: Period, prediction: Period) -> DataFrame:
     """Each observed customer's recency, invoices (``frequency``) and spend in the ``past`` and ``future`` period."""
     relevant = purchases.where(f"{observation.holds} OR {prediction.holds}")
     invoices = relevant.groupBy("customer_id", *named(observed_invoice=f"if({observation.holds}, invoice, NULL)")).agg(
@@ -83,11 +81,11 @@ def value_labels(spend: DataFrame) -> DataFrame:
     )
 
 
-def order_patterns(purchases: DataFrame, observation: Period) -> DataFrame:
-    """All behaviour features but ``unique_products``.
+def _order_totals(purchases: DataFrame) -> DataFrame:
+    """Each customer's sums over their lines, over their invoices and over the gaps between those.
 
-    Lines are reduced to invoices and invoices to days before any window, so no task sees more than
-    a year's dates of one customer.
+    Lines are reduced to invoices and invoices to days before any window, so no task sees more of a
+    customer than one row per date.
     """
     line_counts = {
         "lines": "count(*)",
@@ -99,9 +97,8 @@ def order_patterns(purchases: DataFrame, observation: Period) -> DataFrame:
         "in_evenings": "count_if(hour(invoice_date) >= 17)",
     }
     sums = {name: f"sum({name})" for name in line_counts} | {"earliest": "min(earliest)", "latest": "max(latest)"}
-    customers = (
-        purchases.where(observation.holds)
-        .groupBy("customer_id", "invoice")
+    return (
+        purchases.groupBy("customer_id", "invoice")
         .agg(*named(**line_counts, earliest="min(invoice_date)", latest="max(invoice_date)"))
         .groupBy("customer_id", *named(day="date(earliest)"))
         .agg(*named(**sums, invoices="count(*)", largest="max(amount)", last_placed="max(earliest)"))
@@ -118,6 +115,11 @@ def order_patterns(purchases: DataFrame, observation: Period) -> DataFrame:
         )
         .selectExpr("*", "datediff(latest, earliest) AS tenure_days")
     )
+
+
+def order_patterns(purchases: DataFrame, observation: Period) -> DataFrame:
+    """All behaviour features but ``unique_products``."""
+    customers = _order_totals(purchases.where(observation.holds))
     gap_variance = ratio("squared_gaps * (frequency - 1) - gaps * gaps", "(frequency - 1D) * (frequency - 2)")
     return customers.select(
         "customer_id",

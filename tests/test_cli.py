@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from patronage.cli import main
+from patronage.plans import stage
 from patronage.plans.catalog import batch_jobs
 from patronage.plans.run import Run
 from patronage.retail.jobs import retail_country_ranking
@@ -67,3 +68,15 @@ def test_a_stream_of_scores_needs_its_stored_baseline(spark, awkward_dir, tmp_pa
     main(catch_up)
     weeks = ask(connect(awkward_dir), "SELECT DISTINCT date_trunc('week', scored_at) FROM ${scored_cases}")
     assert f"score_drift holds {len(weeks)} rows" in capsys.readouterr().out
+
+
+def test_reports_are_printed_as_markdown(spark, tmp_path, capsys):
+    run = Run(spark, str(tmp_path), str(tmp_path))
+    stage.document("churn/metadata")(lambda _: {"features": ["a", "b"], "test_auc": {"main": 0.81234}})(run)
+    stage.report("churn/reports/per_slice")(lambda _: spark.range(101).selectExpr("id", "'a|b' AS slice"))(run)
+    main(["report", "churn", "--output", str(tmp_path)])
+    lines = capsys.readouterr().out.splitlines()
+    assert {"| features | a, b |", "| test_auc.main | 0.8123 |", "## Per slice", "| 99 | a\\|b |"} <= set(lines)
+    assert lines[-1].startswith("These are the first 100 rows")
+    with pytest.raises(FileNotFoundError, match="no reports"):
+        main(["report", "value", "--output", str(tmp_path)])

@@ -208,9 +208,8 @@ def test_nothing_after_the_history_moves_the_offers(spark, awkward_dir, tmp_path
 
 def test_without_any_purchase_the_factors_decide(spark, awkward_dir, tmp_path):
     views = [row for row in read_rows(awkward_dir, "visitor_events") if row["event_type"] == "view"]
-    folders = write_tables(
-        tmp_path / "data", visitor_events=views, item_properties=[], category_tree=[]
-    ), f"{tmp_path}/output"
+    data_dir = write_tables(tmp_path / "data", visitor_events=views, item_properties=[], category_tree=[])
+    folders = data_dir, f"{tmp_path}/output"
     offers = jobs.next_offer_end_to_end(spark, *folders).selectExpr("visitor_id", "explode(offers.item_id)")
     leaders = jobs.offer_candidates(spark, *folders).where("candidate_rank <= 5").select("visitor_id", "item_id")
     assert set(offers.collect()) == set(leaders.collect()) != set()

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from patronage.operators.rules import DataCheckError
@@ -119,6 +120,15 @@ def test_upserts_survive_replay_compaction_and_reopening(spark, tmp_path):
     assert table.read(spark.range(1, 2)).collect() == [(1, 1)]
 
 
+def test_compaction_does_not_rewrite_the_whole_table_each_time(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    for batch in range(9):
+        table.upsert(f"b{batch}", spark.range(batch, batch + 1, numPartitions=1).selectExpr("id", "id AS value"))
+    assert sorted(table.read().collect()) == [(batch, batch) for batch in range(9)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("v*/*.parquet")) == 9 + 3 * 8
+
+
 def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     open_table(spark, tmp_path).upsert("first", spark.range(2).selectExpr("id", "1L AS value"))
     with pytest.raises(Exception, match="lost"):
