@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from patronage.functions.sql import literal, named
 from patronage.llm.arrays import encode_words, in_portions, offsets_of
 from patronage.llm.corpus import bounded_sample, valid_texts
+from patronage.llm.descent import descend, sigmoid
 from patronage.plans.execution import materialize
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…"
-# Terms count their repeats up to here; a second insult says more than a twentieth.
-_SATURATION = 3
+# In texts much longer than this a term counts by its density, since they meet any word by chance.
+_TYPICAL_WORDS = 200
 _CANDIDATES_PER_TERM = 64
-_STANDARD_ERRORS = 2.0
+_RIDGE = 0.02
 
 
 def _words(strings: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
@@ -74,111 +75,106 @@ def _document_frequencies(docs: DataFrame, terms: pa.Array | None = None) -> Dat
 
 
 def _features(strings: pa.Array, terms: pa.Array) -> pa.RecordBatch:
-    """Each text as a sparse row over the terms, and the logarithm of its length."""
+    """Each text as a sparse row over the terms."""
     _, words, rows, columns, counts = _count_terms(strings, terms)
     offsets = offsets_of(np.bincount(rows, minlength=len(strings))).astype(np.int32)
     return pa.record_batch(
         {
-            "size": np.log1p(words),
             "columns": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, np.minimum(counts, _SATURATION).astype(np.int8)),
+            "values": pa.ListArray.from_arrays(offsets, counts / (1 + words[rows] / _TYPICAL_WORDS)),
         }
     )
 
 
 class _Design:
-    """Rows of features as a sparse matrix. Its first two columns are the intercept and the size."""
+    """Rows of features as a sparse matrix. The first of its weights is the intercept."""
 
     def __init__(self, features: pa.RecordBatch | pa.Table):
-        self.size = features["size"].to_numpy()
-        self._rows = np.repeat(np.arange(len(features)), pc.list_value_length(features["columns"]).to_numpy())
-        self._columns, self._counts = (pc.list_flatten(features[name]).to_numpy() for name in ("columns", "counts"))
+        self.size = len(features)
+        self._rows = np.repeat(np.arange(self.size), pc.list_value_length(features["columns"]).to_numpy())
+        self._columns, self._values = (pc.list_flatten(features[name]).to_numpy() for name in ("columns", "values"))
 
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
-        of_terms = np.bincount(self._rows, weights[2:][self._columns] * self._counts, len(self.size))
-        return weights[0] + weights[1] * self.size + of_terms
+        return weights[0] + np.bincount(self._rows, weights[1:][self._columns] * self._values, self.size)
 
     def mean_gradient(self, slopes: np.ndarray, terms: int) -> np.ndarray:
-        of_terms = np.bincount(self._columns, slopes[self._rows] * self._counts, terms)
-        return np.concatenate([[slopes.sum(), slopes @ self.size], of_terms]) / len(self.size)
+        return np.append(slopes.sum(), np.bincount(self._columns, slopes[self._rows] * self._values, terms)) / self.size
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+def _minimise_risk(toxic: _Design, unlabelled: _Design, terms: int, prior: float) -> np.ndarray:
+    """Descend the non-negative risk with logistic loss. Terms can only speak for toxicity, never against it."""
+    penalty = np.append(0.0, np.full(terms, _RIDGE * prior / toxic.size))
 
-
-def _minimise_risk(toxic: _Design, unlabelled: _Design, terms: int, prior: float, steps: int = 300) -> np.ndarray:
-    """Adam on the non-negative risk with logistic loss. Terms can only speak for toxicity, never against it."""
-    weights = np.concatenate([[np.log(prior / (1 - prior)), 0.0], np.zeros(terms)])
-    penalty = np.concatenate([[0.0, 1.0], np.full(terms, 0.05)]) * prior / len(toxic.size)
-    momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
+    def gradient(weights: np.ndarray) -> np.ndarray:
         of_toxic, of_all = toxic.log_odds(weights), unlabelled.log_odds(weights)
         clean_risk = np.logaddexp(0, of_all).mean() - prior * np.logaddexp(0, of_toxic).mean()
-        clean_gradient = unlabelled.mean_gradient(_sigmoid(of_all), terms)
-        clean_gradient -= prior * toxic.mean_gradient(_sigmoid(of_toxic), terms)
-        if clean_risk >= 0:
-            gradient = clean_gradient - prior * toxic.mean_gradient(_sigmoid(-of_toxic), terms)
-        else:
+        clean_slope = unlabelled.mean_gradient(sigmoid(of_all), terms)
+        clean_slope -= prior * toxic.mean_gradient(sigmoid(of_toxic), terms)
+        if clean_risk < 0:
             # No true risk is negative: the model has begun to memorise its examples, and is walked back.
-            gradient = -clean_gradient
-        gradient += penalty * weights
-        momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
-        weights -= 0.2 * (1 - step / (steps + 1)) * direction
-        weights[2:] = np.maximum(weights[2:], 0)
-    return weights
+            return penalty * weights - clean_slope
+        return penalty * weights + clean_slope - prior * toxic.mean_gradient(sigmoid(-of_toxic), terms)
+
+    start = np.append(np.log(prior / (1 - prior)), np.zeros(terms))
+    return descend(gradient, start, steps=300, floor=np.append(-np.inf, np.zeros(terms)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds: the intercept, a weight on the logarithm of the word count, and one per term (``stem*`` or word)."""
+    """Log-odds of toxicity: an intercept, and a weight per term, which is a word or a ``stem*``."""
 
     intercept: float
-    size_weight: float
     term_weights: dict[str, float]
 
 
-def _choose_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_terms: int) -> pa.Array:
+def _choose_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_terms: int, min_precision: float) -> pa.Array:
     """The terms that are most surely over-represented in toxic text, by their counts in the whole corpus."""
     in_toxic = _document_frequencies(toxic).where("docs > 1 AND term != ''").withColumnRenamed("docs", "hits")
     candidates = materialize(in_toxic.orderBy(F.desc("hits"), "term").limit(_CANDIDATES_PER_TERM * max_terms))
     in_corpus = _document_frequencies(corpus, candidates.toArrow()["term"].combine_chunks().cast(pa.string()))
-    # The share of toxic documents among those with the term, from a low estimate of its hits.
-    surely = f"pow(greatest(sqrt(hits) - {_STANDARD_ERRORS / 2}, 0), 2)"
-    lift = f"{surely} / docs * {literal(corpus.count() / toxic.count())}"
-    telling = candidates.join(in_corpus, "term").where(f"{lift} > {literal(min(1.5, (1 + 1 / prior) / 2))}")
+    per_hit = f"{literal(corpus.count() / toxic.count())} / greatest(docs, 1)"
+    # How much more common the term is in toxic text, with its hits taken two standard errors low.
+    lift = f"pow(sqrt(hits) - 1, 2) * {per_hit}"
+    precision = f"{literal(prior)} * hits * {per_hit}"
+    telling = candidates.join(in_corpus, "term", "left").where(
+        f"{lift} > {literal(1.5 - prior / 2)} AND {precision} >= {literal(min_precision)}"
+    )
     chosen = telling.orderBy(F.expr(f"hits * ln({lift})").desc(), "term").limit(max_terms)
     return chosen.toArrow()["term"].combine_chunks().cast(pa.string())
 
 
 def train_toxicity(
-    confirmed: DataFrame, corpus: DataFrame, prior: float, max_examples: int = 50_000, max_terms: int = 4096
+    confirmed: DataFrame,
+    corpus: DataFrame,
+    prior: float,
+    max_examples: int = 50_000,
+    max_terms: int = 4096,
+    min_precision: float = 0.6,
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic documents and an unlabelled ``corpus``, of which the share ``prior`` is toxic.
 
-    Terms are chosen by their counts in all of ``corpus``. Their weights are fitted on at most
+    Up to ``max_terms`` terms are chosen by their counts in all of ``corpus``, among those whose documents are
+    estimated to be toxic at a rate of ``min_precision`` or more. Their weights are fitted on at most
     ``max_examples`` documents of each kind, drawn by a hash of ``doc_id``; a repeated id counts once.
     Without confirmed documents or without a corpus, the model gives every text the prior.
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     toxic = materialize(bounded_sample(valid_texts(confirmed), "doc_id", max_examples))
     if toxic.isEmpty() or corpus.isEmpty():
-        return ToxicityModel(float(np.log(prior / (1 - prior))), 0.0, {})
-    terms = _choose_terms(toxic, valid_texts(corpus), prior, max_terms)
+        return ToxicityModel(float(np.log(prior / (1 - prior))), {})
+    terms = _choose_terms(toxic, valid_texts(corpus), prior, max_terms, min_precision)
+
+    def featurize(batches):
+        for portion in in_portions(batches, "text"):
+            yield _features(portion["text"], terms).append_column("doc_id", portion["doc_id"])
 
     def design(docs: DataFrame) -> _Design:
-        rows = docs.select("text").mapInArrow(
-            lambda batches: (_features(portion["text"], terms) for portion in in_portions(batches, "text")),
-            "size double, columns array<int>, counts array<tinyint>",
-        )
-        return _Design(rows.toArrow())
+        rows = docs.mapInArrow(featurize, "columns array<int>, values array<double>, doc_id long")
+        return _Design(rows.toArrow().sort_by("doc_id"))
 
     unlabelled = bounded_sample(valid_texts(corpus), "doc_id", max_examples)
-    intercept, size_weight, *weights = _minimise_risk(design(toxic), design(unlabelled), len(terms), prior).tolist()
-    return ToxicityModel(
-        intercept, size_weight, {term: weight for term, weight in zip(terms.to_pylist(), weights) if weight > 0}
-    )
+    intercept, *weights = _minimise_risk(design(toxic), design(unlabelled), len(terms), prior).tolist()
+    return ToxicityModel(intercept, {term: weight for term, weight in zip(terms.to_pylist(), weights) if weight > 0})
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -188,12 +184,12 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     by the intercept. Other columns pass through, one named ``column`` is replaced, and no rows give none.
     """
     terms = pa.array(list(model.term_weights), pa.string())
-    weights = np.array([model.intercept, model.size_weight, *model.term_weights.values()])
+    weights = np.array([model.intercept, *model.term_weights.values()])
 
     @F.arrow_udf("double")
     def chance(strings: pa.Array) -> pa.Array:
         portions = in_portions([pa.record_batch({"text": strings})], "text")
         log_odds = [_Design(_features(portion["text"], terms)).log_odds(weights) for portion in portions]
-        return pa.array(_sigmoid(np.concatenate([[], *log_odds])))
+        return pa.array(sigmoid(np.concatenate([[], *log_odds])))
 
     return docs.withColumn(column, chance(F.expr("make_valid_utf8(coalesce(text, ''))")))

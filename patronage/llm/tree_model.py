@@ -12,14 +12,12 @@ from functools import cached_property
 
 import numpy as np
 
+from patronage.llm.descent import descend, sigmoid
+
 # Believed weights of "only the parent is content" and "only the child is", for elements and for runs of text.
 EDGE_PRIORS = np.array([[-0.5, -0.5], [-2.0, -2.0]])
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 @dataclass(frozen=True)
 class Trees:
     """The nodes of any number of trees. ``kinds`` picks the edge weights of a node; roots have depth 0."""
@@ -43,11 +41,11 @@ class Trees:
         for level in reversed(self._levels):
             upward = np.logaddexp(only_parent[level], below[level]) - np.logaddexp(0, below[level] + only_child[level])
             np.add.at(below, self.parents[level], upward)
-        content, both = _sigmoid(below), np.zeros_like(below)
+        content, both = sigmoid(below), np.zeros_like(below)
         for level in self._levels:
             above = content[self.parents[level]]
-            both[level] = above * _sigmoid(below[level] - only_parent[level])
-            content[level] = both[level] + (1 - above) * _sigmoid(below[level] + only_child[level])
+            both[level] = above * sigmoid(below[level] - only_parent[level])
+            content[level] = both[level] + (1 - above) * sigmoid(below[level] + only_child[level])
         return content, both
 
     def statistics(self, content: np.ndarray, both: np.ndarray) -> np.ndarray:
@@ -57,13 +55,11 @@ class Trees:
         return np.concatenate([content @ self.features, (edges @ disagreements).ravel()])
 
 
-def fit_weights(trees: Trees, labels: np.ndarray, prior: np.ndarray, firmness: float, steps: int = 120) -> np.ndarray:
-    """The weights of highest posterior, under a normal prior whose precision is ``firmness`` per node, by Adam."""
+def fit_weights(trees: Trees, labels: np.ndarray, prior: np.ndarray, firmness: float) -> np.ndarray:
+    """The weights of highest posterior, under a normal prior whose precision is ``firmness`` per node."""
     observed = trees.statistics(labels, labels * labels[trees.parents])
-    weights, momentum, scale = prior.copy(), 0.0, 0.0
-    for step in range(1, steps + 1):
-        gradient = (trees.statistics(*trees.marginals(weights)) - observed) / len(labels) + firmness * (weights - prior)
-        momentum, scale = 0.8 * momentum + 0.2 * gradient, 0.99 * scale + 0.01 * gradient**2
-        direction = momentum / (1 - 0.8**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
-        weights -= 0.2 * (1 - step / (steps + 1)) * direction
-    return weights
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return (trees.statistics(*trees.marginals(weights)) - observed) / len(labels) + firmness * (weights - prior)
+
+    return descend(gradient, prior, steps=120)
