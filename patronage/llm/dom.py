@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     " login signup subscribe newsletter comment comments reply replies discussion".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
+_CUT_OFF_MARKUP = re.compile("<[A-Za-z!/?]")
 _UNSHOWN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -103,6 +105,10 @@ class _TreeBuilder(HTMLParser):
             while self._close_one() != tag:
                 pass
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read ``<![...>`` as a comment, where the base class would raise an error."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if not self._hidden_by and (self._run or not data.isspace()):
             self._run.append(data)
@@ -112,8 +118,9 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> list[Node]:
     """The nodes of a page. Texts have their character references decoded and their white space collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder.feed(_ABSURD_REFERENCE.sub("\ufffd", html))
+    if not _CUT_OFF_MARKUP.match(builder.rawdata):
+        builder.close()
     builder.end_run()
     nodes = builder.nodes
     for node in reversed(nodes[1:]):
