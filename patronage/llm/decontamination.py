@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import array_of, literal, named
 from patronage.llm.corpus import texts, with_ids
+from patronage.operators.ordering import first_per_group
 from patronage.operators.skew import BROADCAST_BYTES, broadcast_if_small
 from patronage.plans.execution import materialize
 
@@ -124,15 +125,16 @@ def _placements(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     return placed.selectExpr("doc_id", "version", "item", "start - skipped AS start")
 
 
-def _shingles(size: str) -> str:
-    """The distinct runs of ``size`` successive ``words``."""
+def _shingles(shingle_words: int) -> str:
+    """A row for each distinct ``shingle`` of the ``words``, which is never longer than the ``item``."""
+    size = f"least(item.size, {shingle_words})"
     run = f"array_join(transform(sequence(nth, nth + {size} - 1), at -> get(words, at)), ' ')"
-    return f"array_distinct(transform(sequence(0, greatest(size(words) - {size}, 0)), nth -> {run}))"
+    return f"explode(array_distinct(transform(sequence(0, greatest(size(words) - {size}, 0)), nth -> {run}))) AS shingle"
 
 
 def _shingle_shares(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each shingle's ``share`` of its item's weight. Wording that many items have in common weighs little."""
-    shingles = items.selectExpr("item", f"explode({_shingles(f'least(item.size, {shingle_words})')}) AS shingle")
+    shingles = items.selectExpr("item", _shingles(shingle_words))
     rarity = materialize(shingles.groupBy("shingle").agg(*named(weight=f"ln(1 + {items.count()} / count(*))")))
     return shingles.join(rarity, "shingle").selectExpr(
         "item", "shingle", "weight / sum(weight) OVER (PARTITION BY item) AS share"
@@ -144,6 +146,20 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return texts(docs).where("doc_id IS NOT NULL").select("doc_id", *named(version="hash(text)", words=_WORDS))
 
 
+def _passages(docs: DataFrame, placements: DataFrame) -> DataFrame:
+    """The ``words`` at each placement, with a margin on both sides for words that were put in or left out."""
+    document = ["doc_id", "version"]
+    places = materialize(placements.groupBy(*document).agg(*named(places="collect_set(struct(item, start))")))
+    suspects = _with_words(with_ids(docs, places.select("doc_id"))).join(places, document)
+    first, end = "greatest(start - int(item.size / 8), 0)", "start + item.size + int(item.size / 8)"
+    passage = named(
+        verbatim="xxhash64(slice(words, greatest(start, 0) + 1, item.size)) = item.digest",
+        words=f"slice(words, {first} + 1, {end} - {first})",
+    )
+    placed = suspects.selectExpr(*document, "words", "inline(places)")
+    return placed.select(*document, "item", "start", *passage).distinct()
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5, radius: int = 9
 ) -> DataFrame:
@@ -151,7 +167,7 @@ def find_leaks(
 
     Words are runs of letters and digits, in lower case. The similarity is the share of the item's shingles,
     weighted by their rarity in the benchmark, that the passage has; it must reach ``threshold``. An item
-    shorter than a shingle is one shingle. Of several passages the most similar is given, then the first.
+    shorter than a shingle is one shingle. Of several passages the best match is given, then the first.
     Copies with the same words are always found, and edited ones if some window stays within ``radius`` bits.
 
     Null and wordless texts, on either side, match nothing, and documents without an id are not searched.
@@ -160,20 +176,15 @@ def find_leaks(
     worded = benchmark.select("item_id", *named(words=_WORDS)).where("size(words) > 0").distinct()
     item = "named_struct('id', item_id, 'digest', xxhash64(words), 'size', size(words))"
     items = materialize(worded.select("words", *named(item=item)))
-    placements = _placements(_with_words(docs), items, radius)
-    places = materialize(placements.groupBy("doc_id", "version").agg(*named(places="collect_set(struct(item, start))")))
-
-    suspects = _with_words(with_ids(docs, places.select("doc_id"))).join(places, ["doc_id", "version"])
-    # The passage has a margin on both sides for words that were put in or left out.
-    first, end = "greatest(start - int(item.size / 8), 0)", "start + item.size + int(item.size / 8)"
-    passages = suspects.selectExpr("doc_id", "version", "words", "inline(places)").selectExpr(
-        "doc_id", "version", "item", "start", f"slice(words, {first} + 1, {end} - {first}) AS words"
-    )
-    shingles = passages.distinct().withColumn(
-        "shingle", F.expr(f"explode({_shingles(f'least(item.size, {shingle_words})')})")
+    passages = _passages(docs, _placements(_with_words(docs), items, radius))
+    shares = broadcast_if_small(materialize(_shingle_shares(items, shingle_words)))
+    scored = (
+        passages.selectExpr("*", _shingles(shingle_words))
+        .join(shares, ["item", "shingle"])
+        .groupBy("doc_id", "version", "item", "start", "verbatim")
+        .agg(*named(similarity="round(sum(share), 9)"))
+        .where(f"similarity >= {literal(threshold)}")
     )
-    shared = shingles.join(broadcast_if_small(materialize(_shingle_shares(items, shingle_words))), ["item", "shingle"])
-    scored = shared.groupBy("doc_id", "version", "item", "start").agg(*named(similarity="round(sum(share), 9)"))
-    best = named(best="max(struct(similarity, -greatest(start, 0) AS earliness, item.size))")
-    leaks = scored.where(f"similarity >= {literal(threshold)}").groupBy("doc_id", *named(item_id="item.id")).agg(*best)
-    return leaks.selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS first_word", "best.size AS n_words")
+    leaks = scored.select("*", *named(item_id="item.id", first_word="greatest(start, 0)", n_words="item.size"))
+    best = first_per_group(leaks, ["doc_id", "item_id"], "similarity DESC, verbatim DESC, first_word, n_words")
+    return best.select("doc_id", "item_id", "similarity", "first_word", "n_words")
