@@ -54,7 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, st
     alone = rows.where(f"length = {capacity}").selectExpr("piece", "row AS sequence_id", "0L AS offset")
     shards = max(1, -(-partial // shard_pieces))
     dealt = rows.where(f"length < {capacity}").withColumn("shard", F.expr(f"pmod(xxhash64(row), {shards})"))
-    packed = dealt.groupBy("shard").applyInArrow(pack_shard, alone.schema.toNullable())
+    packed = dealt.groupBy("shard").applyInArrow(pack_shard, alone.schema)
     return alone.union(packed).select("piece.*", *_ADDED)
 
 
