@@ -14,61 +14,68 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import array_of, assigned, named
 from patronage.functions.statistics import sigmoid
-from patronage.models.trees import Split, read_trees, sum_as_sql
+from patronage.models.trees import Split, read_trees
 from patronage.operators.rules import DataCheckError
 from patronage.operators.splits import SEED
-from patronage.plans.execution import materialize
+from patronage.plans.execution import materialize, scratch_folder
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources import files
 
 VECTOR = "features"
 _ROWS_PER_TASK = 500_000
 _LOG_ODDS_PER_MARGIN = 2.0
-# Larger ensembles would take Spark too long to plan and compile as SQL.
-_MOST_INLINED_NODES = 640
+_HELD_BACK_EVERY = 8
+_FEWEST_ROWS_TO_HOLD_BACK = 200
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of an ensemble. Training takes ``trees * depth`` passes over the cached rows.
+    """How an ensemble grows. Training takes ``depth`` passes over the cached rows for each tree.
 
-    The learning rate is ``total_step`` divided among the trees, so a larger ensemble learns more finely.
+    An eighth of the rows is held back, and trees are added while each lowers the loss there by the share
+    ``tolerance``, up to ``trees``. With a tolerance of ``None``, all trees are grown on all rows.
     """
 
     trees: int = DEFAULTS["boosting.trees"]
     depth: int = DEFAULTS["boosting.depth"]
+    rate: float = DEFAULTS["boosting.rate"]
+    tolerance: float | None = DEFAULTS["boosting.tolerance"]
     row_share: float = DEFAULTS["boosting.rowShare"]
     feature_share: float = DEFAULTS["boosting.featureShare"]
-    total_step: float = 4.8
     min_leaf_rows: int = 20
     seed: int = SEED
 
     @classmethod
     def configured(cls, settings: Settings) -> Boosting:
-        """The size that the settings ask for."""
-        return cls(*(settings(f"boosting.{name}") for name in ("trees", "depth", "rowShare", "featureShare")))
+        """What the settings ask for."""
+        names = ("trees", "depth", "rate", "tolerance", "rowShare", "featureShare")
+        return cls(*(settings(f"boosting.{name}") for name in names))
 
     def params(self) -> dict:
         """The same settings under Spark ML's names."""
         return {
             "maxIter": self.trees,
             "maxDepth": self.depth,
-            "stepSize": min(1.0, self.total_step / self.trees),
+            "stepSize": self.rate,
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": "all" if self.feature_share == 1 else str(self.feature_share),
             "minInstancesPerNode": self.min_leaf_rows,
             "seed": self.seed,
         }
 
-
-def _as_number(feature: str) -> str:
-    """A feature as a double that is never null, which spares generated code a test at every node."""
-    return f"coalesce(double({feature}), double('NaN'))"
+    def fit(self, learner: type[GBTClassifier | GBTRegressor], rows: DataFrame):
+        """Grow an ensemble on :func:`training_rows`. Rows too few to spare any are their own check."""
+        if self.tolerance is None:
+            return learner(weightCol="weight", **self.params()).fit(rows)
+        if rows.count() < _FEWEST_ROWS_TO_HOLD_BACK:
+            rows = rows.withColumn("held_back", F.explode(F.lit([False, True])))
+        stopping = {"validationIndicatorCol": "held_back", "validationTol": self.tolerance}
+        return learner(weightCol="weight", **self.params(), **stopping).fit(rows)
 
 
 def feature_array(features: Sequence[str]) -> str:
-    """The feature columns as one array of doubles."""
-    return array_of(map(_as_number, features))
+    """The feature columns as one array of doubles, with NaN for null."""
+    return array_of(f"coalesce(double({feature}), double('NaN'))" for feature in features)
 
 
 def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -79,7 +86,7 @@ def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 def training_rows(
     frame: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, weight: str = "1D"
 ) -> DataFrame:
-    """Vectors, labels and weights, laid out by their unique ``keys`` and their number alone.
+    """Vectors, labels, weights and ``held_back`` marks, laid out by their unique ``keys`` and their number alone.
 
     Tree learners pick split candidates from a per-partition sample. With this layout, the same rows
     give the same model, however the input was divided and whatever the size of the cluster.
@@ -88,9 +95,11 @@ def training_rows(
     if not count:
         raise DataCheckError("there are no rows to train on")
     tasks = max(min(count // 10_000 + 1, 8), count // _ROWS_PER_TASK)
-    rows = frame.select(*keys, *features, *named(label=f"double({label})", weight=f"double({weight})"))
+    held_back = f"pmod(xxhash64('held back', {', '.join(keys)}), {_HELD_BACK_EVERY}) = 0"
+    marks = named(label=f"double({label})", weight=f"double({weight})", held_back=held_back)
+    rows = frame.select(*keys, *features, *marks)
     laid_out = materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys).drop(*keys))
-    return with_vector(laid_out, features).select(VECTOR, "label", "weight")
+    return with_vector(laid_out, features).select(VECTOR, "label", "weight", "held_back")
 
 
 @dataclass(frozen=True)
@@ -111,15 +120,14 @@ class BoostedTrees:
         boosting: Boosting = Boosting(),
     ) -> BoostedTrees:
         """Learn the log-odds of a 0/1 ``label``; the label and the rows' ``weight`` are SQL expressions."""
-        rows = training_rows(frame, keys, features, label, weight)
-        return cls(GBTClassifier(weightCol="weight", **boosting.params()).fit(rows), features)
+        return cls(boosting.fit(GBTClassifier, training_rows(frame, keys, features, label, weight)), features)
 
     @classmethod
     def regressor(
         cls, frame: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, boosting: Boosting = Boosting()
     ) -> BoostedTrees:
         """Learn a numeric ``label`` by least squares."""
-        return cls(GBTRegressor(**boosting.params()).fit(training_rows(frame, keys, features, label)), features)
+        return cls(boosting.fit(GBTRegressor, training_rows(frame, keys, features, label)), features)
 
     @property
     def is_classifier(self) -> bool:
@@ -129,18 +137,13 @@ class BoostedTrees:
     @cached_property
     def roots(self) -> list[Split | float]:
         """The trees, whose outputs add up to the model's."""
-        return read_trees(self.ensemble, _LOG_ODDS_PER_MARGIN if self.is_classifier else 1.0)
+        spark = SparkSession.active()
+        self.ensemble.save(path := scratch_folder(spark))
+        scale = _LOG_ODDS_PER_MARGIN if self.is_classifier else 1.0
+        return read_trees(spark, path, [scale * weight for weight in self.ensemble.treeWeights])
 
     def with_output(self, frame: DataFrame, into: str) -> DataFrame:
-        """Add the model's output: log-odds for a classifier, the predicted label otherwise.
-
-        A small ensemble is evaluated as a SQL expression, several times faster than by Spark ML,
-        which builds two vectors per row.
-        """
-        if self.ensemble.totalNumNodes <= _MOST_INLINED_NODES:
-            inputs = {f"_input_{place}": _as_number(feature) for place, feature in enumerate(self.features)}
-            numbers = frame.selectExpr("*", *(f"{number} AS {name}" for name, number in inputs.items()))
-            return numbers.selectExpr(*frame.columns, f"{sum_as_sql(self.roots, list(inputs))} AS {into}")
+        """Add the model's output: log-odds for a classifier, the predicted label otherwise."""
         scored = self.ensemble.transform(with_vector(frame, self.features), self._output_columns(into)).drop(VECTOR)
         if not self.is_classifier:
             return scored

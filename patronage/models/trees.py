@@ -1,16 +1,12 @@
-"""The structure of a fitted Spark ML ensemble, as needed to explain it and to write it as SQL."""
+"""The structure of a fitted Spark ML ensemble, as needed to explain it."""
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import GBTRegressionModel
-
-from patronage.functions.sql import literal
+from pyspark.sql import SparkSession
 
 # For each feature number on the path to a leaf, the interval (low, high] that leads there.
 Box = dict[int, tuple[float, float]]
@@ -25,34 +21,18 @@ class Split(NamedTuple):
     above: Split | float
 
 
-def read_trees(ensemble: GBTClassificationModel | GBTRegressionModel, scale: float) -> list[Split | float]:
-    """The trees, from Spark's printed form, with their leaves multiplied by the tree's weight and ``scale``."""
-    lines = (line.strip() for line in ensemble.toDebugString.splitlines()[1:])
-    nodes = (line for line in lines if not line.startswith(("Tree", "Else")))
-
-    def read(weight: float) -> Split | float:
-        line = next(nodes)
-        if test := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line):
-            return Split(int(test[1]), float(test[2]), read(weight), read(weight))
-        return weight * float(line.removeprefix("Predict: "))
-
-    return [read(weight * scale) for weight in ensemble.treeWeights]
-
-
-def _as_sql(node: Split | float, features: Sequence[str]) -> str:
-    if not isinstance(node, Split):
-        return literal(node)
-    test = f"{features[node.feature]} <= {literal(node.threshold)}"
-    return f"if({test}, {_as_sql(node.at_most, features)}, {_as_sql(node.above, features)})"
-
+def read_trees(spark: SparkSession, path: str, weights: Sequence[float]) -> list[Split | float]:
+    """The trees in the node table of a saved ensemble, with the leaves of each multiplied by its weight."""
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{path}/data").collect()}
 
-def sum_as_sql(roots: Sequence[Split | float], features: Sequence[str]) -> str:
-    """The sum of the trees, as nested conditions on the feature columns.
+    def read(tree: int, number: int) -> Split | float:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return weights[tree] * node.prediction
+        (threshold,) = node.split.leftCategoriesOrThreshold
+        return Split(node.split.featureIndex, threshold, read(tree, node.leftChild), read(tree, node.rightChild))
 
-    Each tree is written twice, because Spark evaluates a repeated expression once, in a method of
-    its own. All trees in one method would be too long for the JVM to compile, and run far slower.
-    """
-    return " + ".join("least({0}, {0})".format(_as_sql(root, features)) for root in roots)
+    return [read(tree, 0) for tree in range(len(weights))]
 
 
 def leaves(node: Split | float, box: Box | None = None) -> Iterator[tuple[Box, float]]:

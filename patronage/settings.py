@@ -15,19 +15,27 @@ DEFAULTS = {
     "observation.lastDay": datetime.date(2010, 11, 30),
     "prediction.firstDay": datetime.date(2010, 12, 1),
     "prediction.lastDay": datetime.date(2011, 12, 9),
-    # The size of every boosted ensemble; each level of each tree is one pass over the training rows.
-    "boosting.trees": 16,
+    # The most trees of a boosted ensemble, their depth and the learning rate. Each level of each tree is one pass.
+    # Spark ML gives the first tree full weight, so deeper trees overfit from the start.
+    "boosting.trees": 300,
     "boosting.depth": 3,
+    "boosting.rate": 0.15,
+    # Boosting ends sooner at a tree that lowers the loss on held-back rows by less than this share.
+    "boosting.tolerance": 0.00001,
     # The shares of the rows that each tree sees, and of the features that each split may choose from.
     "boosting.rowShare": 1.0,
     "boosting.featureShare": 1.0,
     # Alternations of the offer factor model.
-    "factors.iterations": 6,
-    # Kept draws in each of the four chains of the media model.
-    "posterior.draws": 100,
+    "factors.iterations": 50,
+    # The share of each visitor's exact candidates that retrieval must find; below 1 it searches an index.
+    "retrieval.recall": 1.0,
+    # The tables whose CSV values may hold line breaks. Such a file cannot be split between tasks.
+    "csv.freeTextTables": "retail_lines,item_properties",
+    # The four chains of a media model are lengthened until they agree, up to this many draws each.
+    "posterior.draws": 4000,
 }
 
-Value = int | float | datetime.date
+Value = int | float | str | datetime.date
 # Looks up a setting by its name.
 Settings = Callable[[str], Value]
 
@@ -37,6 +45,8 @@ def parse(name: str, text: str) -> Value:
     if name not in DEFAULTS:
         raise ValueError(f"unknown setting {name!r}; choose from {list(DEFAULTS)}")
     kind = type(DEFAULTS[name])
+    if kind is str:
+        return text
     if kind is datetime.date:
         return datetime.date.fromisoformat(text)
     value = kind(text)

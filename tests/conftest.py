@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests train dozens of models, so theirs are smaller than the defaults.
+        "spark.patronage.boosting.trees": "12",
+        "spark.patronage.boosting.rate": "0.3",
+        "spark.patronage.factors.iterations": "6",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*,2]", settings)

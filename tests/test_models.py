@@ -16,7 +16,7 @@ from patronage.operators.rules import DataCheckError
 from tests.support import assert_additive
 
 FEATURES = ["a", "b", "c", "constant"]
-SMALL = Boosting(trees=3, depth=4, min_leaf_rows=5)
+SMALL = Boosting(trees=3, depth=4, rate=1.0, tolerance=None, min_leaf_rows=5)
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +58,23 @@ def test_contributions_equal_shapley_values_over_all_coalitions(spark, rows, tre
     assert feature_importance(found).collect()[-1][:3] == (4, "constant", 0)
 
 
-def test_inlined_trees_equal_spark_ml(spark, rows, trees, monkeypatch):
-    inlined = outputs(spark, trees, rows)
-    monkeypatch.setattr("patronage.models.boosting._MOST_INLINED_NODES", 0)
-    np.testing.assert_allclose(inlined, outputs(spark, trees, rows), atol=1e-12)
+def test_trees_read_from_the_node_table_equal_spark_ml(spark, rows, trees):
+    def walk(node, values):
+        while isinstance(node, tuple):
+            node = node.at_most if values[node.feature] <= node.threshold else node.above
+        return node
+
+    walked = [sum(walk(root, values) for root in trees.roots) for values in rows[list(FEATURES)].to_numpy()]
+    np.testing.assert_allclose(walked, outputs(spark, trees, rows), atol=1e-12)
+
+
+def test_boosting_goes_on_while_held_back_rows_gain_and_stops_on_noise(spark):
+    frame = spark.range(3000).selectExpr("id", "id % 30 AS x", "pow(x, 2) AS curve", "hash(id) % 2 AS noise")
+    on_curve, on_noise = (
+        BoostedTrees.regressor(frame, ["id"], ["x"], label, Boosting(trees=12, depth=1)).ensemble.getNumTrees
+        for label in ("curve", "noise")
+    )
+    assert on_curve == 12 and on_noise < 6
 
 
 def test_a_saved_model_scores_alike(spark, rows, trees, tmp_path):
