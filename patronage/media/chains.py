@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, named
-from patronage.functions.statistics import varies
 from patronage.media.attribution import DRAW_ID
 from patronage.media.response import decay_weights
 from patronage.media.series import CHANNEL_KEY
@@ -30,23 +30,44 @@ def decay_profiles(draws: DataFrame) -> DataFrame:
 def _chain_moments(draws: DataFrame) -> DataFrame:
     """Per parameter and chain: its centre, its variance and the squared steps between consecutive draws.
 
-    Steps are taken inside stretches of 4,096 draws, so that a very long chain is shared between tasks.
+    A very long chain is shared between tasks in stretches of 4,096 draws, whose moments are then pooled;
+    each adds the step from the last draw of the stretch before.
     """
-    along_chain = f"OVER (PARTITION BY market_id, channel, chain_no, draw_no div {_STRETCH} ORDER BY draw_no)"
-    steps = named(**{f"{name}_step": f"{name} - lag({name}) {along_chain}" for name in PARAMETERS})
+    along_stretch = "OVER (PARTITION BY market_id, channel, chain_no, stretch ORDER BY draw_no)"
+    steps = named(**{f"{name}_step": f"{name} - lag({name}) {along_stretch}" for name in PARAMETERS})
     entries = (f"struct('{name}' AS parameter_name, {name} AS value, {name}_step AS step)" for name in PARAMETERS)
+    stretches = (
+        draws.selectExpr("*", f"draw_no div {_STRETCH} AS stretch")
+        .select("*", *steps)
+        .selectExpr(*CHANNEL_KEY, "chain_no", "stretch", "draw_no", f"inline({array_of(entries)})")
+        .groupBy(*_PARAMETER_KEY, "chain_no", "stretch")
+        .agg(
+            *named(
+                size="count(*)",
+                mean="avg(value)",
+                spread="var_pop(value)",
+                opening="min_by(value, draw_no)",
+                closing="max_by(value, draw_no)",
+                inner_steps="coalesce(sum(step * step), 0)",
+            )
+        )
+    )
+    chain = f"PARTITION BY {', '.join(_PARAMETER_KEY)}, chain_no"
+    linked = named(
+        centre=f"sum(size * mean) OVER ({chain}) / sum(size) OVER ({chain})",
+        all_steps=f"inner_steps + coalesce(pow(opening - lag(closing) OVER ({chain} ORDER BY stretch), 2), 0)",
+    )
     return (
-        draws.select("*", *steps)
-        .selectExpr(*CHANNEL_KEY, "chain_no", f"inline({array_of(entries)})")
+        stretches.select("*", *linked)
         .groupBy(*_PARAMETER_KEY, "chain_no")
         .agg(
             *named(
-                draws="count(*)",
-                centre="avg(value)",
-                variance="var_samp(value)",
-                moves=varies("value"),
-                steps="count(step)",
-                squared_steps="sum(step * step)",
+                draws="sum(size)",
+                centre="max(centre)",
+                variance="try_divide(sum(size * (spread + pow(mean - centre, 2))), sum(size) - 1)",
+                moves="sum(all_steps) > 0",
+                steps="sum(size) - 1",
+                squared_steps="sum(all_steps)",
             )
         )
     )
@@ -77,3 +98,18 @@ def convergence(draws: DataFrame) -> DataFrame:
         f"if(rhat IS NULL, NULL, greatest(1D, draws * (1 - {correlation}) / (1 + {correlation}))) AS ess",
         f"coalesce(ess > {ESS_LIMIT}, true) AS ess_ok",
     )
+
+
+def converged_markets(draws: DataFrame) -> DataFrame:
+    """Whether each market has ``converged``: every parameter is within both limits."""
+    return convergence(draws).groupBy("market_id").agg(*named(converged="bool_and(rhat_ok AND ess_ok)"))
+
+
+def chains_agree(values: np.ndarray) -> bool:
+    """Whether values by parameter, chain and draw pass :func:`convergence` with a margin of two: when to stop."""
+    _, chains, draws = values.shape
+    within = values.var(axis=2, ddof=1).mean(axis=1)
+    pooled = (1 - 1 / draws) * within + values.mean(axis=2).var(axis=1, ddof=1)
+    correlation = np.maximum(0, 1 - (np.diff(values) ** 2).mean(axis=(1, 2)) / (2 * pooled))
+    sizes = chains * draws * (1 - correlation) / (1 + correlation)
+    return bool(np.all(np.sqrt(pooled / within) < (1 + RHAT_LIMIT) / 2) and np.all(sizes > 2 * ESS_LIMIT))

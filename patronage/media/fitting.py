@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, named, ratio
+from patronage.media.chains import chains_agree
 from patronage.media.posterior import CONTROL_PRIORS, MarketPosterior, channel_parameters
 from patronage.media.response import CHANNELS, adstock, saturation
 from patronage.media.series import IS_TRAINING, TRAIN_WEEKS, with_recent_spend
@@ -69,12 +70,21 @@ def fit_markets(inputs: DataFrame) -> DataFrame:
     return _per_market(inputs, _estimate, ddl(FIT_COLUMNS))
 
 
-def sample_markets(inputs: DataFrame, draws: int, chains: int = 4, warmup: int = 50, seed: int = SEED) -> DataFrame:
-    """Posterior draws of every market, in the layout of the draws table that all media reports read."""
+def _have_converged(points: np.ndarray) -> bool:
+    chains, draws, _ = points.shape
+    return chains_agree(np.reshape(channel_parameters(points.reshape(chains * draws, -1)), (-1, chains, draws)))
+
+
+def sample_markets(
+    inputs: DataFrame, most_draws: int, chains: int = 4, warmup: int = 250, seed: int = SEED
+) -> DataFrame:
+    """Posterior draws of every market until its chains agree, in the layout that all media reports read."""
 
     def sample(market_id: int, market: MarketPosterior) -> pd.DataFrame:
+        random = np.random.default_rng([seed, market_id % 2**64])
         with np.errstate(over="ignore", invalid="ignore"):
-            points = market.sample(np.random.default_rng([seed, market_id % 2**64]), chains, draws, warmup)
+            points = market.sample(random, chains, most_draws, warmup, _have_converged)
+        draws = points.shape[1]
         alpha, lam, beta = channel_parameters(points.reshape(chains * draws, -1))
         index = pd.MultiIndex.from_product(
             [CHANNELS, range(chains), range(draws)], names=["channel", "chain_no", "draw_no"]

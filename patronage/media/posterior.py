@@ -8,6 +8,7 @@ holds what remains: logit(alpha), log(lam) and log(beta) of each channel, then t
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ _AGES = np.arange(LAGS)[::-1]
 _LEAST_VARIANCE = 1e-8
 # Three leaps of the tuned length are about a quarter period of a normal posterior, which decorrelates draws best.
 _LEAPS, _TARGET_ACCEPTANCE = 3, 0.8
+_DRAWS_BETWEEN_CHECKS = 250
 
 
 def channel_parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,16 +47,17 @@ def channel_parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 class MarketPosterior:
-    """The posterior given a market's training weeks. Weeks without revenue are taken as gaps in reporting."""
+    """The posterior given a market's training weeks. Without revenue in any of them there is no unit to measure
+    in, and the priors stand.
+    """
 
     def __init__(self, weeks: pd.DataFrame):
         weeks = weeks.sort_values("week_index")
-        reported = weeks["revenue"].to_numpy() != 0
         spend = np.array([np.stack(weeks[f"{channel}_recent"]) for channel in CHANNELS])
-        revenue = weeks["revenue"].to_numpy()[reported]
-        self.used, self.spend = spend.any(axis=(1, 2)), np.ascontiguousarray(spend[:, reported].transpose(0, 2, 1))
-        self.controls = np.stack(weeks["controls"])[reported]
-        self.unit = float(np.abs(revenue).mean()) if reported.any() else 0.0
+        self.unit = float(weeks["revenue"].abs().mean())
+        fitted = slice(len(weeks) if self.unit else 0)
+        self.used, self.spend = spend.any(axis=(1, 2)), np.ascontiguousarray(spend[:, fitted].transpose(0, 2, 1))
+        self.controls, revenue = np.stack(weeks["controls"])[fitted], weeks["revenue"].to_numpy()[fitted]
         self.target = revenue / (self.unit or 1.0) - self.controls @ CONTROL_MEAN
         self.basis, singular_values, _ = np.linalg.svd(self.controls * CONTROL_DEVIATION, full_matrices=False)
         self.control_variance = singular_values**2
@@ -113,8 +116,15 @@ class MarketPosterior:
         weighed = self._weigh(self._media(point[None])[0], _noise_variance(point[None]))[0]
         return (CONTROL_MEAN + CONTROL_DEVIATION**2 * (weighed @ self.controls)) * self.unit
 
-    def sample(self, random: np.random.Generator, chains: int, draws: int, warmup: int) -> np.ndarray:
-        """Points by chain and draw, from Hamiltonian Monte Carlo in the geometry of the mode."""
+    def sample(
+        self,
+        random: np.random.Generator,
+        chains: int,
+        draws: int,
+        warmup: int,
+        suffice: Callable[[np.ndarray], bool] = lambda _: False,
+    ) -> np.ndarray:
+        """Up to ``draws`` points per chain, or until they ``suffice``, by Hamiltonian Monte Carlo around the mode."""
         mode = self.mode().point
         shape = np.linalg.cholesky(np.linalg.inv(self.curvature(mode)))
         points = mode + random.standard_normal((chains, len(mode))) @ shape.T
@@ -134,6 +144,8 @@ class MarketPosterior:
                 stride *= math.exp((chance.mean() - _TARGET_ACCEPTANCE) / math.sqrt(iteration + 1))
             else:
                 kept.append(points.copy())
+                if len(kept) % _DRAWS_BETWEEN_CHECKS == 0 and suffice(np.stack(kept, axis=1)):
+                    break
         return np.stack(kept, axis=1)
 
 
