@@ -13,6 +13,7 @@ from patronage.churn.accounts import CHURN_FEATURES
 from patronage.churn.explanations import risk_cards
 from patronage.churn.model import split_subscribers
 from patronage.models.logistic import fit_logistic
+from patronage.operators.correlation import correlation_table
 from patronage.operators.paging import page_filter, paged_listings
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
@@ -132,6 +133,12 @@ def retention_offer_ranking(spark: SparkSession, data_dir: str, output_dir: str
     return scenarios.rank_offers(stages.split_table(run), stages.churn_model(run))
 
 
+def retention_service_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find, for every account, which add-on or way of billing would lower its risk most."""
+    run = Run(spark, data_dir, output_dir)
+    return scenarios.rank_offers(stages.split_table(run), stages.churn_model(run), scenarios.SERVICE_OFFERS)
+
+
 def subscriber_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the ids typed in 'subscriber' requests, with suggestions for incomplete ones."""
     requests = read_requests(spark, data_dir, "subscriber")
@@ -163,6 +170,11 @@ def churn_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.correlations_with_churn(_features(spark, data_dir))
 
 
+def churn_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every two churn features and the label, to show which of them say the same."""
+    return correlation_table(_features(spark, data_dir), [*CHURN_FEATURES, "churn"])
+
+
 def churn_rate_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which contracts, products, payment methods, tenures and bundles lose most accounts."""
     return exploration.churn_by_slice(_subscribers(spark, data_dir))
@@ -193,4 +205,9 @@ def subscriber_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_retrain_on_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a challenger on every drifted extract, and let it serve only if it beats the current model."""
-    return retraining.retrain_on_drift(Run(spark, data_dir, output_dir, reuse="always"))
+    return retraining.retrain_on_drift(Run(spark, data_dir, output_dir))
+
+
+def churn_recalibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refit the first model's calibrator on each extract whose churn rate has shifted; adopt it if it does better."""
+    return retraining.recalibrate_on_shift(Run(spark, data_dir, output_dir))

@@ -14,6 +14,7 @@ from patronage.sources.upserts import UpsertTable
 
 CURRENT_COLUMNS = {"subscriber_id": "string", "refresh_date": "date", "origin": "string", **TABLES["subscribers"]}
 CHURN_SHIFT_LIMIT = 0.05
+CHURN_HAS_SHIFTED = f"round(abs(churn_shift), 12) > {CHURN_SHIFT_LIMIT}"
 
 
 def open_current_table(subscribers: DataFrame, path: str) -> UpsertTable:
@@ -83,7 +84,7 @@ def refresh_drift(subscribers: DataFrame, refreshes: DataFrame) -> DataFrame:
     worst = f"greatest({', '.join(watched)})"
     triggers = {
         "retrain": f"{worst} > {PSI_RETRAIN} OR new_levels > 0",
-        "recalibrate": f"round(abs(churn_shift), 12) > {CHURN_SHIFT_LIMIT}",
+        "recalibrate": CHURN_HAS_SHIFTED,
         "watch": f"{worst} > {PSI_WARNING}",
     }
     combined = drift.join(novelties, "refresh_date", "left").fillna(0, ["new_levels"])

@@ -1,8 +1,12 @@
-"""Champion and challenger: retraining the churn model when a refresh has drifted."""
+"""Champion and challenger: retraining the churn model when a refresh has drifted.
+
+A decision depends on the refreshes up to its own. Rows that come late therefore reopen their refresh and
+the decisions after it, and all others stand.
+"""
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +14,10 @@ from pyspark.sql import DataFrame
 from patronage.churn import stages
 from patronage.churn.accounts import churn_feature_table, clean_accounts
 from patronage.churn.model import fit_churn_model, score_accounts, split_subscribers
-from patronage.churn.refreshes import refresh_drift
+from patronage.churn.refreshes import CHURN_HAS_SHIFTED, refresh_drift
 from patronage.functions.sql import assigned
 from patronage.models.boosting import Boosting
-from patronage.models.calibration import CalibratedClassifier
+from patronage.models.calibration import CalibratedClassifier, Calibrator
 from patronage.plans import stage
 from patronage.plans.run import Run
 from patronage.scores.metrics import compare_models
@@ -38,9 +42,18 @@ _DECISION_SCHEMA = (
 )
 
 
+def _refreshes(run: Run, last: str, **since: str) -> DataFrame:
+    return run.read_periods("subscriber_refreshes", "refresh_date", last, **since)
+
+
 def _features(run: Run, date: str) -> DataFrame:
-    refresh = run.read("subscriber_refreshes").where(f"refresh_date = DATE'{date}'")
-    return churn_feature_table(clean_accounts(refresh).distinct())
+    return churn_feature_table(clean_accounts(_refreshes(run, date, first=date)).distinct())
+
+
+def _depend_on_history(run: Run, date: str) -> None:
+    """Declare what the drift triggers and earlier decisions, which reach a stage as arguments, were made from."""
+    stages.churn_model(run)
+    _refreshes(run, date)
 
 
 @stage.table("churn/refreshes/{date}/split")
@@ -66,6 +79,7 @@ def _serving_model(run: Run, decided: Decision) -> CalibratedClassifier:
 @stage.document("churn/refreshes/{date}/decision", Decision)
 def decision(run: Run, date: str, retrain: bool, before: Decision) -> Decision:
     """Set a challenger against the serving model on the hold-out of its refresh, and record which serves next."""
+    _depend_on_history(run, date)
     rival, aucs = _challenger_if_possible(run, date) if retrain else None, {}
     if rival:
         held_out = split_table(run, date=date).where("split = 'test'")
@@ -80,6 +94,7 @@ def decision(run: Run, date: str, retrain: bool, before: Decision) -> Decision:
 @stage.table("churn/refreshes/{decided.refresh_date}/scores")
 def scores(run: Run, decided: Decision) -> DataFrame:
     """A refresh's accounts under the model that serves after its decision."""
+    _depend_on_history(run, decided.refresh_date)
     scored = score_accounts(_features(run, decided.refresh_date), _serving_model(run, decided))
     return scored.selectExpr("*", f"{decided.serving_version} AS model_version")
 
@@ -101,3 +116,49 @@ def retrain_on_drift(run: Run) -> DataFrame:
     run.together(*(partial(scores, decided=decided) for decided in decisions))
     record = run.spark.createDataFrame([astuple(decided) for decided in decisions], _DECISION_SCHEMA)
     return record.withColumns(assigned(refresh_date="date(refresh_date)")).drop("serving_since")
+
+
+@stage.model("churn/refreshes/{date}/recalibrated_model", CalibratedClassifier)
+def recalibrated_model(run: Run, date: str) -> CalibratedClassifier:
+    """The first model's trees with a calibrator learned from a refresh, less its hold-out."""
+    first = stages.churn_model(run)
+    scored = first.trees.with_probability(split_table(run, date=date).where("split <> 'test'"), "raw_score")
+    return replace(first, calibrator=Calibrator.fit(scored, "raw_score", "churn"))
+
+
+@stage.document("churn/refreshes/{date}/recalibration")
+def recalibration(run: Run, date: str) -> dict:
+    """The churn rate of a refresh's hold-out, and the mean probability and Brier score there before and after."""
+    held_out = split_table(run, date=date).where("split = 'test'")
+    before = stages.churn_model(run).with_probability(held_out, "before")
+    scored = recalibrated_model(run, date=date).with_probability(before, "after")
+    figures = ["avg(churn) AS churn_rate"]
+    for when in ("before", "after"):
+        figures += [f"avg({when}) AS expected_{when}", f"avg(pow({when} - churn, 2)) AS brier_{when}"]
+    judged = scored.selectExpr(*figures).selectExpr("*", "(brier_after < brier_before) IS TRUE AS adopted")
+    return judged.first().asDict()
+
+
+@stage.table("churn/refreshes/{date}/recalibrated_scores")
+def recalibrated_scores(run: Run, date: str) -> DataFrame:
+    """A refresh's accounts under its recalibrated model."""
+    return score_accounts(_features(run, date), recalibrated_model(run, date=date))
+
+
+def _recalibrate(run: Run, date: str, due: bool) -> dict:
+    record = recalibration(run, date=date) if due else {"adopted": False}
+    if record["adopted"]:
+        recalibrated_scores(run, date=date)
+    return {"refresh_date": date, "recalibrated": due, **record}
+
+
+def recalibrate_on_shift(run: Run) -> DataFrame:
+    """One row per refresh: whether its churn rate called for a new calibrator, how that did, and if it was adopted."""
+    drift = refresh_drift(run.read("subscribers"), run.read("subscriber_refreshes"))
+    triggers = sorted(drift.selectExpr("string(refresh_date)", f"({CHURN_HAS_SHIFTED}) IS TRUE").collect())
+    records = run.together(*(partial(_recalibrate, date=date, due=due) for date, due in triggers))
+    schema = (
+        "refresh_date string, recalibrated boolean, churn_rate double, expected_before double, "
+        "expected_after double, brier_before double, brier_after double, adopted boolean"
+    )
+    return run.spark.createDataFrame(records, schema).withColumns(assigned(refresh_date="date(refresh_date)"))

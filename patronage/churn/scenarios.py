@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from patronage.churn.accounts import BASE_FEATURES, LEVELS, with_derived_features
+from patronage.churn.accounts import ADD_ONS, BASE_FEATURES, LEVELS, with_derived_features
 from patronage.churn.lookup import answer_found
 from patronage.functions.sql import array_of, assigned, flag, literal, named
 from patronage.models.calibration import CalibratedClassifier
@@ -15,8 +15,6 @@ from patronage.plans.execution import spread
 from patronage.scores.cases import risk_tier
 from patronage.scores.decisions import ACCOUNT_VALUE
 
-_NUMBER_FIELDS = ("tenure", "monthly_charges", "tech_support", "online_security")
-
 # The standing retention offers, as SQL values for the offer fields that each one sets.
 STANDARD_OFFERS = {
     "one_year": {"contract": "'One year'"},
@@ -25,24 +23,39 @@ STANDARD_OFFERS = {
     "tech_support": {"tech_support": "1"},
     "online_security": {"online_security": "1"},
 }
-
-_AFTER_OFFER = {
-    **{field: f"coalesce(offer.{field}, {field})" for field in _NUMBER_FIELDS},
-    "tenure": "if(offer.tenure >= 0, offer.tenure, tenure)",
-    **{
-        name: f"if(offer.{field} IS NULL, {name}, {flag(f'lower(offer.{field}) = {literal(level.lower())}')})"
-        for field, levels in LEVELS.items()
-        for name, level in levels.items()
-    },
+# Every add-on and way of billing that an account could take up.
+SERVICE_OFFERS = {
+    **{add_on: {add_on: "1"} for add_on in ADD_ONS},
+    "paper_bill": {"paperless_billing": "0"},
+    "automatic_payment": {"payment_method": "'Bank transfer (automatic)'"},
 }
 
 
+def _after_offer(fields: Iterable[str]) -> dict[str, str]:
+    """The features that an ``offer`` with these fields can change, with their new values."""
+    changed = {}
+    for field in fields:
+        if field in LEVELS:
+            for name, level in LEVELS[field].items():
+                chosen = flag(f"lower(offer.{field}) = {literal(level.lower())}")
+                changed[name] = f"if(offer.{field} IS NULL, {name}, {chosen})"
+        elif field == "tenure":
+            changed[field] = "if(offer.tenure >= 0, offer.tenure, tenure)"
+        elif field in BASE_FEATURES:
+            changed[field] = f"coalesce(offer.{field}, {field})"
+        else:
+            raise ValueError(f"an offer cannot set {field!r}")
+    return changed
+
+
 def apply_offer(accounts: DataFrame) -> DataFrame:
     """Overwrite features with the non-null fields of the ``offer`` column, and derive the others anew.
 
-    A label replaces all flags of its group, whatever its case; a negative tenure is ignored.
+    A field may be any encoded feature, or the label of a categorical column. A label replaces all flags of
+    its group, whatever its case; a negative tenure is ignored.
     """
-    return with_derived_features(accounts.withColumns(assigned(**_AFTER_OFFER)))
+    changed = _after_offer(accounts.schema["offer"].dataType.names)
+    return with_derived_features(accounts.withColumns(assigned(**changed)))
 
 
 def answer_what_if(
@@ -90,13 +103,14 @@ def rank_offers(
     features: DataFrame, model: CalibratedClassifier, offers: Mapping[str, Mapping[str, str]] = STANDARD_OFFERS
 ) -> DataFrame:
     """Try every offer on every account, and rank each account's offers by the revenue they are expected to save."""
+    offered = sorted({field for offer in offers.values() for field in offer})
 
     def entry(name: str) -> str:
-        fields = ", ".join(f"{offers[name].get(field, 'NULL')} AS {field}" for field in (*LEVELS, *_NUMBER_FIELDS))
+        fields = ", ".join(f"{offers[name].get(field, 'NULL')} AS {field}" for field in offered)
         return f"struct({literal(name)} AS offer_name, struct({fields}) AS offer)"
 
     before = model.with_probability(spread(features, "subscriber_id"), "old_probability")
-    changes = " OR ".join(f"{feature} <> {changed}" for feature, changed in _AFTER_OFFER.items())
+    changes = " OR ".join(f"{feature} <> {changed}" for feature, changed in _after_offer(offered).items())
     proposals = before.selectExpr("*", f"inline({array_of(map(entry, offers))})").select(
         "*", *named(changes_account=changes)
     )

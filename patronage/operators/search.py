@@ -28,3 +28,11 @@ def first_containing(fragments: DataFrame, texts: DataFrame, count: int = 50) ->
     # A fragment can occur twice in a text. As with row numbers, Spark applies this limit before the shuffle too.
     numbered = hits.selectExpr("*", "dense_rank() OVER (PARTITION BY fragment ORDER BY key) AS place")
     return numbered.where(f"place <= {count}").groupBy("fragment").agg(*named(keys="sort_array(collect_set(key))"))
+
+
+def suggest_ids(requests: DataFrame, known: DataFrame, count: int = 10) -> DataFrame:
+    """Per request, as ``suggestions``, the smallest numbers in ``known`` whose digits contain its trimmed ``typed_id``."""
+    typed = requests.selectExpr("request_id", "nullif(trim(typed_id), '') AS fragment")
+    ids = known.toDF("key").dropna().distinct().selectExpr("key", "string(key) AS text")
+    answers = look_up(typed, first_containing(typed, ids, count), "fragment", "left")
+    return answers.selectExpr("request_id", "coalesce(keys, array()) AS suggestions")

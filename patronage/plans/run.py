@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import json
 import threading
 from collections.abc import Callable
 from functools import partial
@@ -11,6 +12,7 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage import settings
+from patronage.functions.sql import literal, named
 from patronage.plans.execution import scratch_folder, side_by_side
 from patronage.session import prepare
 from patronage.sources import files
@@ -23,8 +25,8 @@ class Run:
 
     A later run with the same output folder takes finished stages as they are. That is how a job
     resumes after a stop, and how jobs share a trained model. ``reuse`` says when: while the tables and
-    settings they were built from are the same, 'always' for jobs that add to a record over time, or
-    'never'. Without ``output_dir``, the stages go to a new folder inside ``spark.checkpoint.dir``.
+    settings they were built from are the same, 'always', or 'never'.
+    Without ``output_dir``, the stages go to a new folder inside ``spark.checkpoint.dir``.
 
     Each stage is handed a view of the run whose ``inputs`` collect just the tables and settings that
     this stage uses, itself or through earlier stages.
@@ -49,6 +51,17 @@ class Run:
         self.inputs[table] = self._fingerprint(table)
         return read_table(self.spark, self.data_dir, table, verify)
 
+    def read_periods(self, table: str, period: str, last: str, first: str = "0001-01-01") -> DataFrame:
+        """The rows whose ``period``, a SQL expression for a date, lies from ``first`` to ``last``.
+
+        The calling stage depends on a checksum of just these rows. So it outlasts rows for other periods, and
+        is built again when one of its own comes late.
+        """
+        name = json.dumps([table, period, first, last])
+        self.inputs[name] = self._fingerprint(name)
+        rows = read_table(self.spark, self.data_dir, table)
+        return rows.where(f"{period} BETWEEN DATE{literal(first)} AND DATE{literal(last)}")
+
     def setting(self, name: str) -> Any:
         """One of the library's settings, on which the calling stage then depends."""
         self.inputs[name] = self._fingerprint(name)
@@ -91,8 +104,18 @@ class Run:
         self.inputs.update(inputs)
         return result
 
+    def _checksum(self, table: str, period: str, first: str, last: str) -> str:
+        def measure(_: Run) -> list:
+            periods = read_table(self.spark, self.data_dir, table).groupBy(*named(period=f"string({period})"))
+            return periods.agg(*named(checksum="sum(cast(xxhash64(*) AS decimal(28)))")).dropna().collect()
+
+        checksums = self.once(f"checksums of {table} by {period}", measure)
+        return str(sum(int(checksum) for date, checksum in checksums if first <= date <= last))
+
     def _fingerprint(self, name: str) -> str:
         def measure(_: Run) -> str:
+            if name.startswith("["):
+                return self._checksum(*json.loads(name))
             if name in settings.DEFAULTS:
                 return str(settings.setting(self.spark, name))
             return files.fingerprint(self.spark, table_path(self.spark, self.data_dir, name))

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.paging import page_filter, paged_listings
+from patronage.operators.search import suggest_ids
 from patronage.plans.run import Run
 from patronage.retail.cleaning import DOMESTIC
 from patronage.send_time import engagement, evaluation, scenarios, stages, versions
 from patronage.send_time.model import explain_best_slots
-from patronage.send_time.profiles import SEGMENTS, purchase_rhythms, recency_and_frequency, segment_customers
+from patronage.send_time.profiles import SEGMENTS, recency_and_frequency, segment_customers
 from patronage.send_time.sends import rule_report, valid_sends
-from patronage.send_time.synthesis import synthesise_sends
 from patronage.sources.tables import read_requests, read_table
 
 
@@ -37,11 +37,6 @@ def campaign_sends_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_report(read_table(spark, data_dir, "campaign_sends", verify=True))
 
 
-def campaign_sends_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a plausible send log from purchase habits, to try the send-time jobs before real sends exist."""
-    return synthesise_sends(purchase_rhythms(_purchases(spark, data_dir)))
-
-
 def send_time_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish known domestic customers' product purchases, the basis of their habit profiles."""
     return Run(spark, data_dir, output_dir).produce(stages.clean_lines, *stages.WITH_CLEAN_LINES)
@@ -123,14 +118,13 @@ def send_time_sensitivity(spark: SparkSession, data_dir: str, output_dir: str |
     return scenarios.sensitivity(spark, *run.together(stages.median_established_profile, stages.open_model))
 
 
-def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None, months: int = 3) -> DataFrame:
-    """Retrain the open model as of each of the latest ``months``; alert where over a fifth of best slots moved.
+def slot_drift_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the open model as of every month; alert where over a fifth of the best slots moved.
 
-    Every version learns from all purchases and sends up to the end of its month. Stored versions
-    are kept, so a run after each month's end trains only the new one.
+    Every version learns from all purchases and sends up to the end of its month. A later run trains only
+    the months that are new or that late rows have changed.
     """
-    run = Run(spark, data_dir, output_dir, reuse="always")
-    return versions.slot_changes(versions.monthly_best_slots(run, months))
+    return versions.slot_changes(versions.monthly_best_slots(Run(spark, data_dir, output_dir)))
 
 
 def send_slot_open_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +152,12 @@ def slot_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.best_slot_stability(_sends(spark, data_dir))
 
 
+def customer_id_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest, for each 'customer' request, the ten smallest customer ids that contain what was typed."""
+    customers = read_table(spark, data_dir, "retail_lines").select("customer_id")
+    return suggest_ids(read_requests(spark, data_dir, "customer"), customers)
+
+
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the ids typed in 'customer' requests to profile cards, or say why that is not possible."""
     requests = read_requests(spark, data_dir, "customer")

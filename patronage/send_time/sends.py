@@ -22,7 +22,7 @@ SEND_RULES = {
 
 
 def valid_sends(log: DataFrame) -> DataFrame:
-    """Every send that keeps all rules, once. ``log`` may be a stream."""
+    """Every send that keeps all rules, once."""
     # Without the one text column, the repeats are removed by hash aggregation rather than by sorting.
     kept = log.where(keeps_all(SEND_RULES)).drop("channel")
     return kept.dropDuplicates(["campaign_id"]).selectExpr("*", "'email' AS channel")

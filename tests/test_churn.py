@@ -1,6 +1,7 @@
 """The churn model, retention scenarios and the life of the subscriber table."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from patronage.churn import jobs, refreshes, retraining, stages
 from patronage.churn.accounts import CHURN_FEATURES
-from patronage.churn.scenarios import apply_offer
+from patronage.churn.scenarios import SERVICE_OFFERS, apply_offer, rank_offers
 from patronage.plans.run import Run
 from patronage.scores.cases import TIER_ACTIONS
 from patronage.sources.schemas import TABLES
@@ -305,3 +306,51 @@ def test_a_handful_of_accounts_trains_a_model_of_the_configured_size(spark, data
     folders = write_tables(tmp_path / "data", subscribers=accounts), f"{tmp_path}/output"
     assert jobs.churn_end_to_end(session, *folders).where("churn_probability BETWEEN 0 AND 1").count() == 3
     assert stages.churn_model(Run(session, *folders)).trees.ensemble.getNumTrees == 2
+
+
+def test_late_rows_reopen_their_refresh_and_the_later_decisions_only(spark, data_dir, tmp_path):
+    accounts = read_rows(data_dir, "subscribers")[:500]
+    session = spark.newSession()
+    session.conf.set("spark.patronage.boosting.trees", "1")
+
+    def extract(month):
+        return [{**row, "refresh_date": date(2023, month, 1)} for row in accounts]
+
+    def retrained(extracts):
+        folder = write_tables(tmp_path / "data", subscriber_refreshes=extracts)
+        return [row.retrained for row in jobs.churn_retrain_on_drift(session, folder, f"{tmp_path}/output").collect()]
+
+    def versions(*months):
+        return [stage_path(tmp_path / "output", f"churn/refreshes/2023-0{month}-01/decision").name for month in months]
+
+    write_tables(tmp_path / "data", subscribers=accounts)
+    extracts = [*extract(2), *extract(4), *extract(6)]
+    assert retrained(extracts) == [False, False, False]
+    # Late accounts with a new payment method, made up for the test.
+    late = [{**row, "subscriber_id": f"late {n}", "payment_method": "Voucher"} for n, row in enumerate(extract(4)[:50])]
+    assert retrained(extracts + late) == [False, True, False] and versions(2, 4, 6) == ["v1", "v2", "v2"]
+    assert read_stage(tmp_path / "output", "churn/refreshes/2023-04-01/scores").subscriber_id.str.startswith("late").any()
+    assert retrained(extracts + late + extract(5)) == [False, True, False, False] and versions(4, 6) == ["v2", "v3"]
+
+
+def test_a_shifted_churn_rate_gets_a_new_calibrator(spark, data_dir, tmp_path):
+    accounts = read_rows(data_dir, "subscribers")[:500]
+    # Extracts made up for the test: one unchanged, and one in which everybody leaves.
+    extracts = [{**row, "refresh_date": date(2023, 2, 1)} for row in accounts]
+    extracts += [{**row, "refresh_date": date(2023, 3, 1), "churn": "Yes"} for row in accounts]
+    folder = write_tables(tmp_path / "data", subscribers=accounts, subscriber_refreshes=extracts)
+    same, shifted = jobs.churn_recalibration(spark, folder, f"{tmp_path}/output").collect()
+    assert (same.recalibrated, same.brier_after, same.adopted) == (False, None, False)
+    assert (shifted.recalibrated, shifted.expected_after, shifted.brier_after, shifted.adopted) == (True, 1, 0, True)
+    assert set(read_stage(tmp_path / "output", "churn/refreshes/2023-03-01/recalibrated_scores").churn_probability) == {1}
+
+
+def test_any_add_on_or_way_of_billing_can_be_offered(spark):
+    features = (f"{int(name in ('paperless_billing', 'streaming_tv'))} AS {name}" for name in CHURN_FEATURES)
+    risk = "0.5D - 0.2 * online_backup + 0.1 * paperless_billing - 0.01 * num_services"
+    model = SimpleNamespace(with_probability=lambda accounts, into: accounts.selectExpr("*", f"{risk} AS {into}"))
+    ranked = rank_offers(spark.range(1).selectExpr("id AS subscriber_id", *features), model, SERVICE_OFFERS)
+    found = {row.offer_name: (row.offer_rank, row.changes_account, row.new_probability) for row in ranked.collect()}
+    assert found["online_backup"] == (1, True, pytest.approx(0.38))
+    assert found["paper_bill"] == (2, True, pytest.approx(0.49))
+    assert found["streaming_tv"] == (8, False, pytest.approx(0.59))

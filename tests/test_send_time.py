@@ -1,6 +1,7 @@
 """The open model and everything that is derived from it."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -9,8 +10,9 @@ import pytest
 from patronage.functions.calendar import DAY_NAMES
 from patronage.operators.rules import DataCheckError
 from patronage.plans.run import Run
-from patronage.send_time import jobs, stages
-from patronage.send_time.sends import rule_report
+from patronage.send_time import jobs, scenarios, stages
+from patronage.send_time.profiles import PROFILE_FEATURES
+from patronage.sources.tables import read_table
 from tests.support import (
     ask,
     assert_largest_first,
@@ -166,32 +168,60 @@ def test_sensitivity_varies_the_median_established_customer(spark, data_dir, out
     assert set(grid.base_modal_hour) == {int(established.modal_purchase_hour.median())}
 
 
-def test_drift_alert_counts_the_slots_that_moved(spark, data_dir, output_dir):
-    earlier, later = sorted(jobs.slot_drift_alert(spark, data_dir, output_dir, months=2).collect())
-    before, after = (
-        read_stage(output_dir, f"send_time/versions/{row.version_month:%Y-%m}/best_slots")
-        for row in (earlier, later)
-    )
-    both = before.merge(after, on="customer_id")
-    moved = (both.send_dow_x != both.send_dow_y) | (both.send_hour_x != both.send_hour_y)
-    assert (earlier.changed_share, earlier.alert) == (None, False)
-    assert (later.compared_customers, later.changed_customers, later.alert) == (
-        len(both),
-        moved.sum(),
-        moved.mean() > 0.2,
+def known_model(formula):
+    """Stands in for the open model and its explainer, so that expected values can be worked out by hand."""
+    return SimpleNamespace(
+        with_probability=lambda slots: slots.selectExpr("*", f"double({formula}) AS probability"),
+        with_drivers=lambda slots: slots.selectExpr("*", "NULL AS drivers"),
     )
 
 
-def test_synthetic_sends_keep_the_rules_and_follow_habits(spark, data_dir, duck):
-    log = jobs.campaign_sends_synthesis(spark, data_dir)
-    assert all(row.passed for row in rule_report(log).collect())
-    sends = log.toPandas().merge(ask(duck, "FROM ${send_time_profiles}"))
-    assert (sends.send_datetime.dt.weekday == sends.send_dow).all() and (
-        sends.send_datetime.dt.hour == sends.send_hour
-    ).all()
-    assert sends.send_datetime.between("2009-12-01", "2012-01-01", inclusive="left").all()
-    distance = (sends.send_hour - sends.modal_purchase_hour).abs()
-    assert distance.mean() < 3 and sends.opened[distance <= 2].mean() > sends.opened[distance >= 5].mean()
+def test_the_requested_profile_reaches_the_model(spark, tmp_path):
+    shopper = {"recency_days": 30.0, "frequency": 4, "modal_hour": 15, "purchase_hour_entropy": 0.5}
+    folder = write_tables(tmp_path, scoring_requests=[{"request_id": 1, "shopper": shopper}])
+    model = known_model("recency_days / 100 + frequency / 100 + purchase_hour_entropy / 100 - hour_delta_from_modal / 50")
+    requests, medians = read_table(spark, folder, "scoring_requests"), dict.fromkeys(PROFILE_FEATURES, 1.0)
+    answer = scenarios.answer_what_if(requests, medians, model, model).first()
+    assert answer.top_slots == [(day, 15, pytest.approx(0.345)) for day in range(3)]
+    assert answer.heatmap[6][12] == pytest.approx(0.285)
+
+
+def test_sensitivity_passes_each_recency_and_entropy_to_the_model(spark):
+    model = known_model("(recency_days / 1000 + purchase_hour_entropy / 10) * int(send_hour < 6)")
+    grid = scenarios.sensitivity(spark, dict.fromkeys(PROFILE_FEATURES, 1.0), model)
+    cell = grid.where("recency_days = 120 AND entropy_pct = 70").first()
+    assert (cell.best_probability, cell.mean_probability) == pytest.approx((0.19, 0.19 / 4))
+
+
+def test_drift_alert_is_quiet_while_habits_last_and_sees_a_month_that_is_completed_later(spark, tmp_path):
+    def sends(month, days, opened_at):
+        return [
+            {
+                **{"campaign_id": f"{customer} {month} {day} {hour}", "customer_id": customer, "channel": "email"},
+                **{"send_datetime": datetime(2010, month, day, hour), "send_hour": hour, "send_dow": 0},
+                **{"opened": int(hour == opened_at), "clicked": 0, "purchased": 0},
+            }
+            for customer in range(1, 31)
+            for day in days
+            for hour in (6, 18)
+        ]
+
+    def alerts(name, log, output):
+        line = {"invoice": "1", "stock_code": "1", "quantity": 1, "price": 1.0, "country": "United Kingdom"}
+        lines = [{**line, "customer_id": customer, "invoice_date": datetime(2010, 1, 1, 12)} for customer in range(1, 31)]
+        folder = write_tables(tmp_path / name, retail_lines=lines, campaign_sends=log)
+        found = jobs.slot_drift_alert(session, folder, f"{tmp_path}/{output}")
+        return [(row.version_month.month, row.changed_customers, row.alert) for row in sorted(found.collect())]
+
+    session = spark.newSession()
+    session.conf.set("spark.patronage.boosting.trees", "1")
+    # A log made up for the test: everybody opens in the evening, until the rest of May says otherwise.
+    steady = [send for month in range(1, 6) for send in sends(month, [1], opened_at=18)]
+    assert alerts("early", steady, "kept") == [(4, 0, None), (5, 0, False)]
+    whole = steady + sends(5, range(2, 12), opened_at=6)
+    assert alerts("late", whole, "kept") == [(4, 0, None), (5, 30, True)]
+    versions = [stage_path(tmp_path / "kept", f"send_time/versions/2010-0{month}/model").name for month in (4, 5)]
+    assert versions == ["v1", "v2"]
 
 
 def test_one_directory_page_can_be_requested(spark, data_dir):
