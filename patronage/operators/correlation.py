@@ -10,6 +10,7 @@ from patronage.functions.sql import array_of, literal, named
 from patronage.functions.statistics import pearson
 from patronage.operators.ordering import with_running_totals
 from patronage.operators.reshaping import stack
+from patronage.operators.skew import look_up
 
 
 def correlation_table(frame: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -39,5 +40,5 @@ def with_mean_ranks(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
         ranks = running.where(f"measure = {literal(column)}").selectExpr(
             *by, f"value AS {column}", f"running_ties - (ties - 1) / 2 AS {column}_rank"
         )
-        frame = frame.join(ranks, [*by, column])
+        frame = look_up(frame, ranks, [*by, column])
     return frame

@@ -23,15 +23,26 @@ class Baseline:
     shares: list[float]
 
     def psi(self, value: str) -> str:
-        """Aggregate: the PSI of a group's values against this baseline. It also works on streams."""
+        """Aggregate: the PSI of a group's values against this baseline."""
+        return self.psi_of_counts(self.counts(value))
+
+    def counts(self, value: str) -> list[str]:
+        """Aggregates that can be added up over batches: all rows, and those that reach each edge."""
+        return _reaching(value, self.edges)
+
+    def psi_of_counts(self, counts: Sequence[str]) -> str:
+        """The PSI, given those :meth:`counts`."""
         term = f"(now - before) * ln((now + {_SMOOTHING}) / (before + {_SMOOTHING}))"
-        terms = f"zip_with({_bin_shares(value, self.edges)}, {literal(self.shares)}, (now, before) -> {term})"
+        terms = f"zip_with({_bin_shares(counts)}, {literal(self.shares)}, (now, before) -> {term})"
         return f"aggregate({terms}, 0D, (total, term) -> total + term)"
 
 
-def _bin_shares(value: str, edges: Sequence[float]) -> str:
-    reaching = ["count(*)", *(f"sum({flag(f'{value} >= {literal(edge)}')})" for edge in edges), "0"]
-    return array_of(f"try_divide({lower} - {upper}, count(*))" for lower, upper in zip(reaching, reaching[1:]))
+def _reaching(value: str, edges: Sequence[float]) -> list[str]:
+    return ["count(*)", *(f"sum({flag(f'{value} >= {literal(edge)}')})" for edge in edges)]
+
+
+def _bin_shares(counts: Sequence[str]) -> str:
+    return array_of(f"try_divide({lower} - {upper}, {counts[0]})" for lower, upper in zip(counts, [*counts[1:], "0"]))
 
 
 def measure_baselines(
@@ -39,7 +50,8 @@ def measure_baselines(
 ) -> dict[str, Baseline]:
     """A baseline per column: ``numeric`` ones are cut at their exact deciles, the others at ``fixed_edges``."""
     edges = {**percentile_values(frame, numeric, DECILES), **(fixed_edges or {})}
-    shares = frame.selectExpr(*(f"{_bin_shares(column, cuts)} AS {column}" for column, cuts in edges.items())).first()
+    binned = (f"{_bin_shares(_reaching(column, cuts))} AS {column}" for column, cuts in edges.items())
+    shares = frame.selectExpr(*binned).first()
     return {column: Baseline(cuts, shares[column]) for column, cuts in edges.items()}
 
 

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from patronage.functions.sql import first_match, named
 from patronage.functions.text import parse_id
+from patronage.operators.skew import look_up
 
 
 def requested_customers(requests: DataFrame) -> DataFrame:
@@ -14,6 +16,14 @@ def requested_customers(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("request_id", f"nullif({parse_id('trim(typed_id)')}, 0) AS customer_id")
 
 
+def answer_by_id(requests: DataFrame, cards: DataFrame, key: str) -> DataFrame:
+    """One row per request: 'ok' with the card whose ``key`` was typed, 'not_found', or 'invalid' if that is no number."""
+    asked = requests.selectExpr("request_id", f"{parse_id('trim(typed_id)')} AS {key}")
+    status = first_match({"invalid": f"{key} IS NULL", "not_found": "_known IS NULL"}, "ok")
+    answers = look_up(asked, cards.selectExpr("*", "true AS _known"), key, "left")
+    return answers.select("request_id", *named(status=status), *cards.columns)
+
+
 def answer_valid(
     requests: DataFrame, limits: Iterable[tuple[str, float, float]], answer: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patronage.functions.sql import assigned
+from patronage.functions.sql import named
 
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 24
@@ -25,21 +24,18 @@ def look_up(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: st
     """Join rows among which one key may be hot with a table that has just been aggregated by that key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and it would
-    join such a table where it lies. Recomputing the key costs the small side one more shuffle and
-    makes the split possible. A side that turns out small enough is broadcast as usual.
+    join such a table where it lies. Rebalancing costs the small side one more shuffle and makes the
+    split possible. A side that turns out small enough is broadcast as usual.
     """
-    keys = [on] if isinstance(on, str) else on
-    return facts.join(dimension.withColumns(assigned(**{key: f"least({key}, {key})" for key in keys})), keys, how)
+    return facts.join(dimension.hint("rebalance"), on, how)
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows within each Arrow batch, without a shuffle.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it; for the update output mode.
 
-    On a stream, Spark's de-duplication has no partial step and sends all copies of a row to one task.
+    A stream's ``distinct`` sends all copies of a row to one task, whereas an aggregation combines them first.
+    All rows of a batch get one time, which stays the same if the batch is replayed.
     """
-
-    def thin_out(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema)
+    stamped = rows.selectExpr("*", "current_timestamp() AS _batch_time")
+    arrivals = stamped.groupBy(*rows.columns).agg(*named(_is_new="min(_batch_time) = max(_batch_time)"))
+    return arrivals.where("_is_new").drop("_is_new")

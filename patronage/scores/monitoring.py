@@ -21,7 +21,7 @@ def first_month_baseline(log: DataFrame) -> Baseline:
 
 
 def drift_by_period(cases: DataFrame, baseline: Baseline, unit: str) -> DataFrame:
-    """Cases, mean score, PSI and status per 'week' or 'month'. ``cases`` may be a stream."""
+    """Cases, mean score, PSI and status per 'week' or 'month'."""
     periods = cases.groupBy(*named(**{f"{unit}_start": f"trunc(scored_at, '{unit}')"})).agg(
         *named(cases="count(*)", mean_score="avg(score)", psi=baseline.psi("score"))
     )

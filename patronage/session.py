@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+_TIME_ZONE = "spark.sql.session.timeZone"
+_NAMES_OF_UTC = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
+
 # What results and skew handling depend on. These can be set on a running session.
 REQUIRED_SETTINGS = {
     # Stored times carry no zone and mean UTC; hours and dates are only right if the session agrees.
-    "spark.sql.session.timeZone": "UTC",
+    _TIME_ZONE: "UTC",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -32,8 +38,15 @@ RECOMMENDED_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply the required settings. Runs and readers call this, so jobs work in any session."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings. Runs and readers call this, so jobs work in any session.
+
+    A session that is in UTC under any name keeps its zone. Changing another is logged as a warning.
+    """
+    zone = spark.conf.get(_TIME_ZONE)
+    if zone not in _NAMES_OF_UTC:
+        logger.warning("switching the session from %s to UTC; pass spark.newSession() to keep yours as it is", zone)
+        zone = "UTC"
+    for name, value in {**REQUIRED_SETTINGS, _TIME_ZONE: zone}.items():
         spark.conf.set(name, value)
 
 

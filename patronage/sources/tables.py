@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.sql import listed, literal
 from patronage.operators.rules import DataCheckError
 from patronage.session import prepare
+from patronage.settings import setting
 from patronage.sources import files
 from patronage.sources.schemas import HEADER_ALIASES, TABLES, ddl
 from patronage.sources.versions import read_partitions
@@ -18,7 +19,6 @@ from patronage.sources.versions import read_partitions
 CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "nullValue": "\ufffenull\ufffe",
     "enforceSchema": False,
     "mode": "FAILFAST",
@@ -32,21 +32,25 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], aliases: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], aliases: Mapping[str, str], line_breaks: bool = True
+) -> DataFrame:
     """Read a CSV file or folder by declared ``types``; an unreadable value or a missing column is an error.
 
     Headers may come in any order and are matched without regard to case, blanks and underscores,
-    or through ``aliases``. Other columns are ignored.
+    or through ``aliases``. Other columns are ignored. Unless values may hold ``line_breaks``, a large file is
+    read by many tasks.
     """
     prepare(spark)
+    options = {**CSV_READ_OPTIONS, "multiLine": line_breaks}
     known = {_bare(header): column for header, column in {**{column: column for column in types}, **aliases}.items()}
-    headers = spark.read.csv(path, **CSV_READ_OPTIONS).columns
+    headers = spark.read.csv(path, **options).columns
     columns = [known.get(_bare(header), header) for header in headers]
     unclear = [column for column in types if columns.count(column) != 1]
     if unclear:
         raise DataCheckError(f"{path} must have exactly one header for each of {unclear}")
     schema = ddl({header: types.get(column, "string") for header, column in zip(headers, columns)})
-    return spark.read.schema(schema).csv(path, **CSV_READ_OPTIONS).toDF(*columns).select(*types)
+    return spark.read.schema(schema).csv(path, **options).toDF(*columns).select(*types)
 
 
 def _bare(header: str) -> str:
@@ -74,7 +78,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     prepare(spark)
     path = table_path(spark, data_dir, name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, TABLES[name], HEADER_ALIASES.get(name, {}))
+        line_breaks = name in setting(spark, "csv.freeTextTables").split(",")
+        return read_csv(spark, path, TABLES[name], HEADER_ALIASES.get(name, {}), line_breaks)
     if not path.endswith(".parquet"):
         return read_partitions(spark, path, ddl(TABLES[name]))
     if verify:

@@ -5,7 +5,8 @@ import pytest
 from patronage.churn.lookup import resolve_accounts
 from patronage.offers import catalog, events, features
 from patronage.offers.sessions import visitor_sessions
-from patronage.operators.skew import broadcast_if_small, look_up, thin_out_copies
+from patronage.operators.correlation import with_mean_ranks
+from patronage.operators.skew import broadcast_if_small, look_up
 from patronage.send_time.engagement import look_up_customers
 
 ROWS = 30_000
@@ -83,8 +84,5 @@ def test_account_that_everyone_asks_for(cluster):
     assert_split(resolve_accounts(requests, numbers(cluster, "format_string('0000-%05d', id) AS subscriber_id")))
 
 
-def test_copies_are_thinned_out_and_no_row_is_lost(cluster):
-    rows = numbers(cluster, f"nullif({HOT_KEY}, 1) AS key", f"timestamp_seconds({HOT_KEY}) AS time")
-    thinned = thin_out_copies(rows).collect()
-    assert set(thinned) == set(rows.collect())
-    assert sum(row.key is None for row in thinned) <= 6
+def test_value_that_a_third_of_the_rows_share(cluster):
+    assert_split(with_mean_ranks(numbers(cluster, "xxhash64(id) AS customer_id", f"{HOT_KEY} AS spend"), ["spend"]))

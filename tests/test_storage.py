@@ -126,7 +126,7 @@ def test_compaction_does_not_rewrite_the_whole_table_each_time(spark, tmp_path):
         table.upsert(f"b{batch}", spark.range(batch, batch + 1, numPartitions=1).selectExpr("id", "id AS value"))
     assert sorted(table.read().collect()) == [(batch, batch) for batch in range(9)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("v*/*.parquet")) == 9 + 3 * 8
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("v*/*/*.parquet")) == 9 + 3 * 8
 
 
 def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -146,7 +146,10 @@ def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 def test_tables_round_trip_through_csv_parts(spark, awkward_dir, tmp_path, name):
     rows = read_table(spark, awkward_dir, name)
     rows.select(*reversed(rows.columns)).repartition(2).write.csv(f"{tmp_path}/{name}.csv", **CSV_WRITE_OPTIONS)
-    assert_same_rows(connect(awkward_dir), read_table(spark, str(tmp_path), name).toArrow(), f"FROM {name}")
+    session = spark.newSession()
+    # Some of the awkward subscriber ids hold line breaks.
+    session.conf.set("spark.patronage.csv.freeTextTables", "subscribers,item_properties")
+    assert_same_rows(connect(awkward_dir), read_table(session, str(tmp_path), name).toArrow(), f"FROM {name}")
 
 
 def test_csv_headers_of_source_systems_are_understood(spark, tmp_path):
@@ -158,3 +161,12 @@ def test_a_table_with_other_columns_is_refused(spark, tmp_path):
     spark.range(1).toDF("category_id").write.parquet(f"{tmp_path}/category_tree.parquet")
     with pytest.raises(DataCheckError, match="parent_id"):
         read_table(spark, str(tmp_path), "category_tree", verify=True)
+
+
+def test_a_large_csv_without_free_text_is_read_by_several_tasks(spark, data_dir, tmp_path):
+    sends = read_table(spark, data_dir, "campaign_sends")
+    sends.coalesce(1).write.csv(f"{tmp_path}/campaign_sends.csv", **CSV_WRITE_OPTIONS)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    read = read_table(session, str(tmp_path), "campaign_sends")
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 3 and read.count() == sends.count()
