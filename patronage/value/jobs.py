@@ -109,6 +109,12 @@ def clv_portfolio_figures(spark: SparkSession, data_dir: str, output_dir: str |
     return portfolio.headline_figures(stages.scored_customers(run), stages.feature_table(run))
 
 
+def clv_portfolio_explorer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set every customer's recency and frequency against predicted value and segment, ranked for top lists."""
+    run = Run(spark, data_dir, output_dir)
+    return portfolio.explorer_rows(stages.scored_customers(run), stages.feature_table(run))
+
+
 def clv_directory_pages(
     spark: SparkSession,
     data_dir: str,

@@ -40,6 +40,14 @@ def headline_figures(scored: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def explorer_rows(scored: DataFrame, features: DataFrame) -> DataFrame:
+    """Every customer's recency, frequency and spend beside the predicted value, its segment and its rank from 1."""
+    past = features.select("customer_id", "recency_days", "frequency", "monetary_total")
+    customers = past.join(scored.select("customer_id", "predicted_clv", "clv_segment"), "customer_id")
+    ranked = with_rank(customers, [F.desc("predicted_clv"), "customer_id"])
+    return ranked.selectExpr(*customers.columns, "rank AS value_rank")
+
+
 def value_cards(
     requests: DataFrame, scored: DataFrame, features: DataFrame, backtested: DataFrame, explainer: Explainer
 ) -> DataFrame:

@@ -6,6 +6,8 @@ CLV". Likelihoods are summed over all customers in Spark.
 
 from __future__ import annotations
 
+import itertools
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
@@ -17,15 +19,17 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import literal, named
 from patronage.models.newton import RowMean, by_differences, minimise_over_rows
-from patronage.plans.execution import side_by_side
+from patronage.plans.execution import materialize, side_by_side
+
+logger = logging.getLogger(__name__)
 
 PENALTY = 0.01
 HORIZON_DAYS = 365
 
 # If many customers placed all their orders on one day, the likelihood grows without limit as
-# parameters approach zero. A wall at this logarithm keeps such a fit finite and touches no other.
+# parameters approach zero. A wall at this logarithm keeps such a fit finite, with a warning, and touches no other.
 _LOWEST_LOG_SIZE = -12.0
-_MOST_SERIES_TERMS = 50_000
+_SERIES_PRECISION = 1e-10
 
 
 def repeat_histories(customers: DataFrame) -> DataFrame:
@@ -40,29 +44,32 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
 
 
 def _hypergeometric(a: float, b: float, c: np.ndarray, z: np.ndarray) -> np.ndarray:
-    """Gauss's series 2F1(a, b; c; z) for 0 <= z < 1, which Spark SQL lacks."""
+    """Gauss's series 2F1(a, b; c; z) for 0 <= z < 1, which Spark SQL lacks, summed until each value has settled.
+
+    Close to z = 1 the terms fall only like a power of their number, so that many times a term bounds the rest.
+    """
     total, term, unsettled = np.ones_like(z), np.ones_like(z), np.arange(len(z))
-    for k in range(_MOST_SERIES_TERMS):
+    for k in itertools.count():
         term = term * z[unsettled] * (a + k) * (b + k) / ((c[unsettled] + k) * (k + 1))
         total[unsettled] += term
-        moving = np.abs(term) > 1e-15 * np.abs(total[unsettled])
+        moving = (k + 1) * np.abs(term) > _SERIES_PRECISION * np.abs(total[unsettled])
         term, unsettled = term[moving], unsettled[moving]
         if not len(unsettled):
-            break
-    return total
+            return total
 
 
 def _purchase_likelihood(columns: np.ndarray) -> Callable[..., float]:
     """A batch's summed BG/NBD log-likelihood as a function of the parameters."""
-    orders, tenure, age = columns
-    levels, customers = np.unique(orders, return_counts=True)
+    orders, tenure, age, weight = columns
+    levels, level = np.unique(orders, return_inverse=True)
+    customers = np.bincount(level, weight)
 
     def total(r: float, alpha: float, a: float, b: float) -> float:
         common = r * math.log(alpha) + math.lgamma(a + b) - math.lgamma(r) - math.lgamma(b)
         by_orders = common + _log_gamma(r + levels) + _log_gamma(b + levels) - _log_gamma(a + b + levels)
         still_active = -(r + orders) * np.log(alpha + age)
         dropped_out = np.log(a / (b + (orders - 1))) - (r + orders) * np.log(alpha + tenure)
-        return customers @ by_orders + np.logaddexp(still_active, dropped_out).sum()
+        return customers @ by_orders + weight @ np.logaddexp(still_active, dropped_out)
 
     return total
 
@@ -98,7 +105,10 @@ def _penalised_fit(rows: DataFrame, count: int, likelihood: Callable, units: lis
 
     if not count:
         return units
-    return (np.exp(minimise_over_rows(rows, count, objective, np.zeros(len(units)), longest_step=1.0)) * units).tolist()
+    log_sizes = minimise_over_rows(rows, count, objective, np.zeros(len(units)), longest_step=1.0)
+    if log_sizes.min() < _LOWEST_LOG_SIZE:
+        logger.warning("the histories drive a parameter to zero; it is held just above, and forecasts are unreliable")
+    return (np.exp(log_sizes) * units).tolist()
 
 
 def _with_parameters(histories: DataFrame, model) -> DataFrame:
@@ -118,8 +128,11 @@ class PurchaseModel:
     def fit(cls, histories: DataFrame) -> PurchaseModel:
         """Fit on stored repeat histories. ``alpha`` is penalised relative to the greatest customer age."""
         count, oldest = histories.selectExpr("count(*)", "double(greatest(max(age_days), 1))").first()
-        rows = histories.select("repeat_orders", "tenure_days", "age_days")
-        return cls(*_penalised_fit(rows, count, _purchase_likelihood, [1.0, oldest, 1.0, 1.0]))
+        # Equal histories are one weighted row, so the passes do not grow with the number of customers.
+        distinct = materialize(histories.groupBy("repeat_orders", "tenure_days", "age_days").count())
+        kinds = distinct.count()
+        rows = distinct.withColumn("count", F.col("count") * (kinds / max(count, 1)))
+        return cls(*_penalised_fit(rows, kinds, _purchase_likelihood, [1.0, oldest, 1.0, 1.0]))
 
     def forecast(self, histories: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
         """Add the parameters, ``p_alive`` and the ``expected_purchases`` within ``days``."""

@@ -10,6 +10,7 @@ from patronage.models.shapley import Explainer, feature_importance
 from patronage.operators.quantiles import medians
 from patronage.operators.reshaping import stack
 from patronage.operators.rules import any_null, range_rules, require_empty, require_rows_per_key
+from patronage.operators.skew import look_up
 from patronage.operators.splits import random_rows
 from patronage.plans import stage
 from patronage.plans.execution import materialize
@@ -202,7 +203,7 @@ def scored_customers(run: Run) -> DataFrame:
     """Every customer's value, segment and percentile."""
     values, limits, ranks = run.together(portfolio_values, cutoffs, _percentile_ranks)
     segment = named(clv_segment=model.value_segment("predicted_clv", limits))
-    return values.join(ranks, "predicted_clv").select(*values.columns, *segment, "percentile_rank")
+    return look_up(values, ranks, "predicted_clv").select(*values.columns, *segment, "percentile_rank")
 
 
 @stage.report("value/reports/segments")

@@ -8,6 +8,7 @@ import pytest
 from patronage.value import jobs
 from patronage.value.features import VALUE_FEATURES
 from patronage.value.model import SEGMENT_ACTIONS
+from patronage.value.portfolio import explorer_rows
 from patronage.value.probabilistic import PurchaseModel, probabilistic_value
 from tests.support import ask, assert_additive, assert_largest_first, auc, read_document, read_report
 
@@ -133,6 +134,8 @@ def test_purchase_model_minimises_its_penalised_likelihood(spark, data_dir):
         return 0.01 * (r**2 + (alpha / age.max()) ** 2 + a**2 + b**2) - likelihood.mean()
 
     assert_minimum(objective, fitted[["r", "alpha", "a", "b"]].to_numpy()[0])
+    odds = fitted.a / (fitted.b + x - 1) * ((fitted.alpha + age) / (fitted.alpha + tenure)) ** (fitted.r + x)
+    np.testing.assert_allclose(fitted.p_alive, 1 / (1 + odds))
     assert fitted.p_alive.between(0, 1).all() and (fitted.expected_purchases >= 0).all()
 
 
@@ -146,7 +149,24 @@ def test_spend_model_minimises_its_penalised_likelihood(spark, data_dir):
         return 0.01 * (p**2 + q**2 + v**2) - likelihood.mean()
 
     assert_minimum(objective, fitted[["p", "q", "v"]].to_numpy()[0])
-    assert (fitted.predicted_clv >= 0).all()
+    population = fitted.p * fitted.v / (fitted.q - 1)
+    trust = fitted.p * x / (fitted.p * x + fitted.q - 1)
+    np.testing.assert_allclose(fitted.expected_order, trust * mean + (1 - trust) * population)
+    both = fitted.merge(jobs.clv_purchase_model(spark, data_dir).toPandas(), on="customer_id")
+    np.testing.assert_allclose(both.predicted_clv, (both.expected_order * both.expected_purchases).clip(0))
+
+
+def test_chance_of_being_active_by_hand(spark):
+    history = spark.range(1).selectExpr("2 AS repeat_orders", "10 AS tenure_days", "30 AS age_days")
+    # The odds of having left are 2 / (3 + 2 - 1) * (40 / 20) ** (1 + 2) = 4.
+    assert PurchaseModel(r=1.0, alpha=10.0, a=2.0, b=3.0).forecast(history).first().p_alive == pytest.approx(0.2)
+
+
+def test_explorer_ranks_by_predicted_value(spark):
+    scored = spark.sql("VALUES (1, 5D, 'a'), (2, 9D, 'b'), (3, 5D, 'a')").toDF("customer_id", "predicted_clv", "clv_segment")
+    past = spark.range(1, 4).selectExpr("id AS customer_id", "10 * id AS recency_days", "id AS frequency", "7 AS monetary_total")
+    expected = [(1, 10, 1, 7, 5.0, "a", 2), (2, 20, 2, 7, 9.0, "b", 1), (3, 30, 3, 7, 5.0, "a", 3)]
+    assert sorted(explorer_rows(scored, past).collect()) == expected
 
 
 @pytest.mark.parametrize("tenure", ["0", "if(id % 20 = 0, 30, 0)"])
