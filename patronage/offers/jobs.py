@@ -16,9 +16,11 @@ from patronage.offers.cards import offer_variety
 from patronage.offers.events import HISTORY_DAYS, OUTCOME_DAYS, ShopCalendar
 from patronage.offers.popularity import BESTSELLER_DAYS
 from patronage.offers.ranker import OFFER_COUNT
+from patronage.operators.requests import answer_by_id
+from patronage.operators.search import suggest_ids
 from patronage.plans.execution import materialize, side_by_side
 from patronage.plans.run import Run
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_requests, read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,24 @@ def visitor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def visitor_id_search(spark: SparkSession, data_dir: str, request_kind: str = "customer") -> DataFrame:
+    """Suggest, for each request that types a number, the ten smallest visitor ids that contain it."""
+    return suggest_ids(read_requests(spark, data_dir, request_kind), _log(spark, data_dir).select("visitor_id"))
+
+
+def visitor_lookup(spark: SparkSession, data_dir: str, request_kind: str = "customer") -> DataFrame:
+    """Answer each typed id with the behaviour of the shop visitor who has it, or say why that is not possible."""
+    return answer_by_id(read_requests(spark, data_dir, request_kind), visitor_features(spark, data_dir), "visitor_id")
+
+
+def item_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, request_kind: str = "customer"
+) -> DataFrame:
+    """Answer each typed id with the demand, category and stock of the item that has it."""
+    items = stages.current_items(Run(spark, data_dir, output_dir))
+    return answer_by_id(read_requests(spark, data_dir, request_kind), items, "item_id")
+
+
 def item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every item's demand, category and availability, also as JSON metadata."""
     return Run(spark, data_dir, output_dir).produce(stages.current_items, stages.current_item_metadata)
@@ -74,6 +94,13 @@ def offer_candidates(spark: SparkSession, data_dir: str, output_dir: str | None
     return stages.candidates(Run(spark, data_dir, output_dir))
 
 
+def indexed_offer_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = 0.95
+) -> DataFrame:
+    """Propose fifty unseen items per active visitor from an index, with about ``recall`` of the exact ones."""
+    return stages.indexed_candidates(Run(spark, data_dir, output_dir), recall=recall)
+
+
 def next_offer_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw shop logs to five personal offers per visitor, or bestsellers for newcomers."""
     run = Run(spark, data_dir, output_dir)
@@ -141,13 +168,17 @@ def bestseller_offer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_items(
-    spark: SparkSession, data_dir: str, category_id: int | None = None, in_stock_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    category_id: int | None = None,
+    in_stock_only: bool = False,
+    min_purchases: int = 1,
 ) -> DataFrame:
     """List the twenty best-selling items with conversion, stock and price, optionally of one category or in stock."""
-    conditions = ["is_available"] if in_stock_only else []
+    conditions = [f"purchases >= {min_purchases:d}", *(["is_available"] if in_stock_only else [])]
     if category_id is not None:
         conditions.append(f"category_id = {category_id:d}")
-    return popularity.top_sellers(_log(spark, data_dir), _catalog(spark, data_dir), " AND ".join(conditions) or "true")
+    return popularity.top_sellers(_log(spark, data_dir), _catalog(spark, data_dir), " AND ".join(conditions))
 
 
 def item_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,21 @@
 """Each item's most similar items, by the cosine of the audiences that carted or bought them.
 
-Overlaps are counted through the visitors that two items share. Pairing up everything in a basket
-would take its square, which a reseller or a bot makes hopeless. Instead a basket *proposes* only the
-items that could be somebody's best partners, and the result stays exact:
-
-- Each of the largest baskets becomes one bit of an item's *signature*, so their share of an overlap
-  is a bit count and needs no pairs. Take a partner at the smallest of them that it shares with the
-  item. All items there that lie in the same even larger baskets overlap with the item at least as
-  much, so only the few with the smallest audiences can be among the best.
-- In any other basket, items with one signature that lie in no further basket have the very same
-  audience. Again only the first few can be among the best.
-
-What remains are the items that several ordinary baskets hold, whose overlaps have to be counted.
+Overlaps are counted through the visitors that two items share. An ordinary basket is simply paired up.
+A large one would take its square, which resellers and bots make hopeless, so those are handled in bulk
+and the result stays exact:
+
+- Equal large baskets count as one, with a weight.
+- Items that lie in the very same large baskets form a *family*, and overlaps there are counted between
+  families.
+- All items of a family rank the partners that they meet only in large baskets alike, so the few that could be
+  among the best are chosen once for the family.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronage.functions.sql import literal, named
 from patronage.offers.events import IS_VIEW, PAIR
@@ -25,64 +23,84 @@ from patronage.operators.ordering import top_per_group
 from patronage.operators.skew import look_up
 from patronage.plans.execution import materialize, spread
 
-_SIGNATURE_BITS = 62
+_PARTNERS = ["item_id", "similar_item_id"]
 
 
-def _basket_members(events: DataFrame, large_basket: int) -> DataFrame:
-    """Every visitor's items, with the item's ``audience`` and ``signature`` and the basket's ``bit`` and ``parts``."""
-    picks = materialize(events.where(f"NOT {IS_VIEW}").select(*PAIR).distinct())
-    large = picks.groupBy("visitor_id").agg(*named(basket="count(*)")).where(f"basket > {large_basket}")
-    largest = [row.visitor_id for row in large.orderBy(F.desc("basket"), "visitor_id").limit(_SIGNATURE_BITS).collect()]
-    bit = f"int(nullif(array_position(cast({literal(largest)} AS array<bigint>), visitor_id), 0)) - 1"
-    picks = picks.select("*", *named(bit=bit))
-    items = picks.groupBy("item_id").agg(
-        *named(audience="count(*)", signature="coalesce(bit_or(shiftleft(1L, bit)), 0L)")
-    )
-    members = look_up(look_up(picks, items, "item_id"), large, "visitor_id", "left")
-    return materialize(members.selectExpr("* EXCEPT (basket)", f"coalesce(basket div {large_basket}, 0) + 1 AS parts"))
-
-
-def _proposals(members: DataFrame, count: int) -> DataFrame:
-    """The members that can be among another's ``count`` best partners; one extra stands in for the item itself."""
-    has_peers = "bit IS NOT NULL OR audience - bit_count(signature) = 1"
-    larger_baskets = f"signature & (shiftleft(1L, coalesce(bit, {_SIGNATURE_BITS})) - 1)"
-    peers = members.where(has_peers).select("*", *named(larger_baskets=larger_baskets))
-    leaders = top_per_group(peers, ["visitor_id", "larger_baskets"], "audience, item_id", count + 1)
-    return members.where(f"NOT ({has_peers})").union(leaders.select(*members.columns))
-
-
-def _overlaps(members: DataFrame, proposals: DataFrame) -> DataFrame:
-    """The shared visitors and similarity of every item with the partners proposed to it.
-
-    A large basket is salted into parts, each of which meets all of the basket's proposals.
-    """
-    part = ["visitor_id", "part"]
-    items = members.selectExpr("*", "pmod(xxhash64(item_id), parts) AS part")
-    partners = proposals.selectExpr(
-        "visitor_id",
-        "explode(sequence(0, parts - 1)) AS part",
-        "item_id AS similar_item_id",
-        "audience AS other_audience",
-        "signature AS other_signature",
-    )
+def _set_digest(member: str) -> str:
+    """Aggregate: 128 bits that name a set of distinct members, without gathering them."""
+    return f"struct(bit_xor(xxhash64({member})) AS low, bit_xor(xxhash64(1, {member})) AS high)"
+
+
+def _pair_up(members: DataFrame, partners: DataFrame, salt: str, part_size: int) -> DataFrame:
+    """Join within each ``visitor_id``. A basket of ``size`` is salted into parts, each of which meets all partners."""
+    part, last = ["visitor_id", "part"], f"(size - 1) div {part_size}"
+    left = members.selectExpr("* EXCEPT (size)", f"pmod(xxhash64({salt}), {last} + 1) AS part")
+    right = partners.selectExpr("* EXCEPT (size)", f"explode(sequence(0, {last})) AS part")
+    return spread(left, *part).join(spread(right, *part), part)
+
+
+def _families(large_picks: DataFrame) -> DataFrame:
+    """Every item of a large basket, with its ``family``: the smallest item that lies in the same ones."""
+    signed = materialize(large_picks.groupBy("item_id", "audience").agg(*named(baskets=_set_digest("visitor_id"))))
+    eldest = signed.groupBy("baskets").agg(*named(family="min(item_id)"))
+    return materialize(look_up(signed, eldest, "baskets").drop("baskets"))
+
+
+def family_meetings(large_picks: DataFrame, families: DataFrame, part_size: int) -> DataFrame:
+    """A row for each distinct large basket and each two families in it, with the basket's ``weight``."""
+    held = materialize(large_picks.join(families.where("item_id = family"), "item_id").select("visitor_id", "family"))
+    baskets = held.groupBy("visitor_id").agg(*named(content=_set_digest("family"), size="count(*)"))
+    distinct = baskets.groupBy("content", "size").agg(*named(visitor_id="min(visitor_id)", weight="count(*)"))
+    members = materialize(look_up(held, distinct.drop("content"), "visitor_id"))
+    return _pair_up(members, members.selectExpr("visitor_id", "size", "family AS other_family"), "family", part_size)
+
+
+def _contenders(partners: DataFrame, by: str, count: int, margin: float) -> DataFrame:
+    """The partners whose ``appeal`` is among the ``count`` highest, or within ``margin`` and so could tie with those."""
+    firsts = materialize(top_per_group(partners, [by, "appeal"], "similar_item_id", count).drop("rank"))
+    bars = top_per_group(firsts, [by], "appeal DESC", count).groupBy(by).agg(*named(bar="min(appeal)"))
+    return look_up(firsts, bars, by).where(f"appeal >= bar - {literal(margin)}").drop("appeal", "bar")
+
+
+def _with_large_baskets(overlaps: DataFrame, large_picks: DataFrame, count: int, part_size: int) -> DataFrame:
+    """Add what large baskets contribute to the ordinary ``overlaps``, and the partners that only they bring."""
+    families = _families(large_picks)
+    meetings = family_meetings(large_picks, families, part_size)
+    between = materialize(meetings.groupBy("family", "other_family").agg(*named(in_large="sum(weight)")))
+    # Appeal is similarity times the root of the item's own audience; closer appeals may round to one similarity.
+    margin = 2e-9 * math.sqrt(families.selectExpr("max(audience)").first()[0])
+    others = families.selectExpr("item_id AS similar_item_id", "audience AS other_audience", "family AS other_family")
+    # One more than is asked for stands in for the item itself.
+    leaders = _contenders(others.select("*", *named(appeal="pow(other_audience, -0.5)")), "other_family", count + 1, margin)
+    offered = between.join(materialize(leaders), "other_family")
+    shortlists = _contenders(offered.select("*", *named(appeal="in_large / sqrt(other_audience)")), "family", count + 1, margin)
+    proposed = families.join(materialize(shortlists), "family").selectExpr(*overlaps.columns[:-1], "0L")
     return (
-        spread(items, *part)
-        .join(spread(partners, *part), part)
-        .where("item_id <> similar_item_id")
-        .groupBy("item_id", "similar_item_id")
-        .agg(
-            *named(
-                shared_visitors="count_if(bit IS NULL) + max(bit_count(signature & other_signature))",
-                audiences="max(double(audience) * other_audience)",
-            )
-        )
-        .selectExpr("*", "shared_visitors / sqrt(audiences) AS similarity")
+        overlaps.union(proposed)
+        .groupBy(*overlaps.columns[:-1])
+        .agg(*named(in_ordinary="sum(shared_visitors)"))
+        .join(families.drop("audience"), "item_id", "left")
+        .join(others.drop("other_audience"), "similar_item_id", "left")
+        .join(between, ["family", "other_family"], "left")
+        .selectExpr(*overlaps.columns[:-1], "in_ordinary + coalesce(in_large, 0) AS shared_visitors")
     )
 
 
 def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 256) -> DataFrame:
     """Up to ``count`` partners per item by falling similarity (at nine decimals), ties to the smaller id."""
-    members = _basket_members(events, large_basket)
+    picks = materialize(events.where(f"NOT {IS_VIEW}").select(*PAIR).distinct())
+    sized = look_up(picks, picks.groupBy("visitor_id").agg(*named(size="count(*)")), "visitor_id")
+    picks = materialize(look_up(sized, picks.groupBy("item_id").agg(*named(audience="count(*)")), "item_id"))
+    ordinary, large = picks.where(f"size <= {large_basket}"), picks.where(f"size > {large_basket}")
+
+    partners = ordinary.selectExpr("visitor_id", "size", "item_id AS similar_item_id", "audience AS other_audience")
+    pairs = _pair_up(ordinary, partners, "item_id", large_basket)
+    overlaps = pairs.groupBy(*_PARTNERS, "audience", "other_audience").agg(*named(shared_visitors="count(*)"))
+    if not large.isEmpty():
+        overlaps = _with_large_baskets(overlaps, large, count, large_basket)
+
+    similarity = named(similarity="shared_visitors / sqrt(double(audience) * other_audience)")
+    scored = overlaps.where("item_id <> similar_item_id").select("*", *similarity)
     order = "floor(similarity * 1e9 + 0.5) DESC, similar_item_id"
-    best = top_per_group(_overlaps(members, _proposals(members, count)), ["item_id"], order, count, "similar_rank")
+    best = top_per_group(scored, ["item_id"], order, count, "similar_rank")
     return best.select("item_id", "similar_rank", "similar_item_id", "shared_visitors", "similarity")

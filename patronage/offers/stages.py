@@ -15,8 +15,8 @@ from patronage.models.boosting import Boosting
 from patronage.offers import cards, catalog, evaluation, events, features, popularity
 from patronage.offers.events import HISTORY_DAYS, IS_COLD_START, IS_VIEW, OUTCOME_DAYS, ShopCalendar
 from patronage.offers.factors import Factors
+from patronage.offers.item_index import likely_best_unseen_items
 from patronage.offers.ranker import Ranker, ShopFeatures, offer_lists
-from patronage.offers.retrieval import best_unseen_items
 from patronage.operators.rules import range_rules
 from patronage.plans import stage
 from patronage.plans.run import Run
@@ -120,28 +120,31 @@ def factors(run: Run, day: int) -> Factors:
     return Factors.fit(feedback(run, day=day), run.setting("factors.iterations"))
 
 
+def _shortlists(run: Run, day: int, recall: float | None = None) -> DataFrame:
+    model, seen = factors.saved(run, day=day), feedback(run, day=day)
+    return likely_best_unseen_items(model.visitors, model.items, seen, recall or run.setting("retrieval.recall"))
+
+
 @stage.table("offers/candidates", rules={"finite_affinity": "isnan(affinity - affinity)"})
 def candidates(run: Run) -> DataFrame:
     """Every active visitor's fifty best unseen items."""
-    model = factors.saved(run, day=HISTORY_DAYS)
-    return best_unseen_items(model.visitors, model.items, feedback(run, day=HISTORY_DAYS))
+    return _shortlists(run, HISTORY_DAYS)
 
 
-def _training_outcomes(run: Run) -> DataFrame:
-    return events.pair_activity(_events(run, RANKER_DAY + 1, HISTORY_DAYS).where(f"NOT {IS_VIEW}"))
+@stage.table("offers/indexed_candidates/{recall}")
+def indexed_candidates(run: Run, recall: float) -> DataFrame:
+    """The same from the item index, at a given recall."""
+    return _shortlists(run, HISTORY_DAYS, recall)
 
 
-def _training_candidates(run: Run) -> DataFrame:
-    """The earlier candidates of those who went on to cart or buy; other visitors' lists hold no order to learn."""
-    model = factors.saved(run, day=RANKER_DAY)
-    buyers = model.visitors.join(_training_outcomes(run).select("visitor_id").distinct(), "visitor_id")
-    return best_unseen_items(buyers, model.items, feedback(run, day=RANKER_DAY))
+def _training_outcomes(run: Run) -> DataFrame:
+    return events.pair_activity(_events(run, RANKER_DAY + 1, HISTORY_DAYS).where(f"NOT {IS_VIEW}"))
 
 
 @stage.model("offers/ranker", Ranker)
 def ranker(run: Run) -> Ranker:
     """The purchase ranker."""
-    shortlists, shop = run.together(_training_candidates, partial(shop_features, day=RANKER_DAY))
+    shortlists, shop = run.together(partial(_shortlists, day=RANKER_DAY), partial(shop_features, day=RANKER_DAY))
     return Ranker.fit(shop.describe(shortlists), _training_outcomes(run), Boosting.configured(run.setting))
 
 
@@ -178,15 +181,20 @@ def visitor_cards(run: Run) -> DataFrame:
     return cards.visitor_cards(visitors(run, day=HISTORY_DAYS), weekly, lists)
 
 
+def _later_purchases(run: Run) -> DataFrame:
+    return events.purchased_pairs(_events(run, HISTORY_DAYS + 1, HISTORY_DAYS + OUTCOME_DAYS))
+
+
 @stage.table("offers/grades")
 def grades(run: Run) -> DataFrame:
     """The re-ranked list and both baselines, graded per visitor who bought after the history."""
     lists = evaluation.competing_lists(recommendations(run), candidates(run), bestsellers(run))
-    purchases = events.purchased_pairs(_events(run, HISTORY_DAYS + 1, HISTORY_DAYS + OUTCOME_DAYS))
-    return evaluation.grade_lists(lists, purchases)
+    return evaluation.grade_lists(lists, _later_purchases(run))
 
 
 @stage.report("offers/reports/evaluation")
 def evaluation_report(run: Run) -> DataFrame:
-    """The mean grades of the three lists."""
-    return evaluation.mean_grades(grades(run), ["model_name"])
+    """The mean grades of the three lists, and of bestsellers that keep to the same rule as the offers."""
+    unseen = evaluation.unseen_bestsellers(recommendations(run), feedback(run, day=HISTORY_DAYS), bestsellers(run))
+    graded = grades(run).unionByName(evaluation.grade_lists(unseen, _later_purchases(run)))
+    return evaluation.mean_grades(graded, ["model_name"])

@@ -5,12 +5,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patronage.functions.calendar import DAY_MS
-from patronage.offers import jobs
+from patronage.models.boosting import Boosting
+from patronage.offers import evaluation, jobs, similarity
+from patronage.offers.item_index import likely_best_unseen_items, plan_search
+from patronage.offers.ranker import RANKER_FEATURES, Ranker, offer_lists
 from patronage.offers.retrieval import best_unseen_items
 from patronage.offers.similarity import most_similar_items
+from patronage.operators.requests import answer_by_id
+from patronage.operators.search import suggest_ids
 from patronage.sources.tables import read_table
 from tests.awkward import FIRST_DAY_MS
 from tests.support import ask, assert_largest_first, assert_same_rows, connect, read_report, read_rows, write_tables
@@ -99,6 +105,8 @@ def test_popular_items_can_be_narrowed_to_a_category_in_stock(spark, data_dir, d
     category = int(items.category_id.mode()[0])
     found = jobs.popular_items(spark, data_dir, category, in_stock_only=True).orderBy("sales_rank").collect()
     assert [row.item_id for row in found] == list(items[items.category_id == category].item_id[:20])
+    floor = int(items.purchases[2])
+    assert jobs.popular_items(spark, data_dir, None, True, floor).count() == (items.purchases >= floor).sum()
 
 
 def test_cards_show_each_visitors_weeks_and_offers(spark, data_dir, output_dir, recommendations, events):
@@ -163,6 +171,7 @@ def test_grades_equal_their_definitions(spark, data_dir, output_dir, recommendat
             sum(gains) / sum(1 / math.log2(place + 2) for place in range(min(5, len(truth))))
         )
     assert {row["model_name"] for row in read_report(output_dir, "offers/reports/evaluation")} == {
+        "unseen_bestsellers",
         "factors",
         "reranked",
         "bestsellers",
@@ -213,3 +222,84 @@ def test_without_any_purchase_the_factors_decide(spark, awkward_dir, tmp_path):
     offers = jobs.next_offer_end_to_end(spark, *folders).selectExpr("visitor_id", "explode(offers.item_id)")
     leaders = jobs.offer_candidates(spark, *folders).where("candidate_rank <= 5").select("visitor_id", "item_id")
     assert set(offers.collect()) == set(leaders.collect()) != set()
+
+
+def test_hundreds_of_large_overlapping_baskets_meet_as_families(spark, monkeypatch):
+    meetings, counted = similarity.family_meetings, []
+
+    def count_meetings(*arguments):
+        counted.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(similarity, "family_meetings", count_meetings)
+    # 300 baskets of 1,000 items, each starting at one of ten places 100 apart: 300 million pairs of items.
+    item = "100 * (id div 1000 % 10) + id % 1000 AS item_id"
+    log = spark.range(300_000).selectExpr("id div 1000 AS visitor_id", item, "'addtocart' AS event_type")
+    found = most_similar_items(log).toPandas()
+    assert len(found) == 1900 * 5 and (found.similarity == 1).all() and counted == [10 * 10 * 10]
+    assert (found.item_id // 100 == found.similar_item_id // 100).all() and (found.similar_item_id % 100).max() == 5
+
+
+def test_similarities_that_tie_at_nine_decimals_go_to_the_smaller_id(spark):
+    # Item 0 shares one visitor, who has a large basket, with items 1 to 3; their audiences differ by one.
+    audiences = {0: 250_000, 1: 250_002, 2: 250_001, 3: 250_000}
+    sizes = spark.createDataFrame(pa.table({"item_id": list(audiences), "size": list(audiences.values())}))
+    members = sizes.selectExpr("item_id", "explode(sequence(0, size - 1)) AS number")
+    log = members.selectExpr("item_id", "if(number = 0, 0, 4 * number + item_id) AS visitor_id", "'addtocart' AS event_type")
+    assert most_similar_items(log, count=1, large_basket=2).where("item_id = 0").first().similar_item_id == 1
+
+
+def test_the_index_reaches_its_recall_and_scores_a_smaller_share_of_a_larger_shop(spark):
+    rng = np.random.default_rng(0)
+    tastes = rng.normal(size=(60, 16))
+
+    def factors(key, count):
+        vectors = tastes[rng.integers(0, 60, count)] + 0.4 * rng.normal(size=(count, 16))
+        return spark.createDataFrame(pa.table({key: range(count), "factors": list(vectors.astype(np.float32))}))
+
+    def share_scored(items):
+        asking, filed = plan_search(visitors, items, seen, 0.9, 10)
+        return asking.select("block").join(filed, "block").count() / (1500 * items.count())
+
+    visitors, few, many = factors("visitor_id", 1500), factors("item_id", 300), factors("item_id", 6000)
+    seen = spark.range(1500).selectExpr("id AS visitor_id", "id AS item_id")
+    exact, likely = (pairs(likely_best_unseen_items(visitors, many, seen, recall, 10).toPandas()) for recall in (1, 0.9))
+    assert len(exact & likely) >= 0.89 * len(exact)
+    assert share_scored(many) < share_scored(few) / 2
+
+
+def test_the_ranker_beats_the_factors_and_unseen_bestsellers_and_gives_purchase_chances(spark):
+    # A shop made up for the test: visitors buy what is in stock and in their category, the sooner the higher it ranks.
+    known = {
+        "candidate_rank": "int(id % 20) + 1",
+        "affinity": "1 / candidate_rank",
+        "item_is_available": "pmod(hash(item_id), 2)",
+        "category_match": "int(pmod(hash(id, 1), 4) = 0)",
+    }
+    features = [f"{value} AS {name}" for name, value in {**known, **dict.fromkeys(set(RANKER_FEATURES) - set(known), 0)}.items()]
+    shop = spark.range(24_000).selectExpr("id div 20 AS visitor_id", "(id + visitor_id) % 60 AS item_id", *features)
+    bought = shop.where("pmod(hash(visitor_id, item_id), 100) < item_is_available * category_match * (40 - candidate_rank)")
+    ranker = Ranker.fit(shop.where("visitor_id < 800"), bought.selectExpr("visitor_id", "item_id", "1 AS purchases"), Boosting(trees=4))
+
+    later = shop.where("visitor_id >= 800")
+    visitors = later.selectExpr("visitor_id", "9 AS views", "0 AS carts", "0 AS purchases").distinct()
+    sellers = [row.item_id for row in bought.groupBy("item_id").count().orderBy("count", ascending=False).take(20)]
+    advice = offer_lists(visitors, ranker.best(later), sellers).cache()
+    lists = evaluation.competing_lists(advice, later, sellers).union(evaluation.unseen_bestsellers(advice, later.limit(0), sellers))
+    grades = evaluation.mean_grades(evaluation.grade_lists(lists, bought.select("visitor_id", "item_id")), ["model_name"])
+    ndcg = dict(grades.select("model_name", "ndcg_at_5").collect())
+    assert ndcg["reranked"] > 1.5 * max(ndcg["factors"], ndcg["unseen_bestsellers"])
+    (expected,) = ranker.with_confidence(later).selectExpr("sum(confidence)").first()
+    assert expected == pytest.approx(bought.where("visitor_id >= 800").count(), rel=0.15)
+
+
+def test_typed_ids_are_answered_and_completed(spark):
+    requests = spark.sql("VALUES (1, ' 12 '), (2, '7'), (3, 'x'), (4, NULL), (5, '')").toDF("request_id", "typed_id")
+    cards = spark.sql("VALUES (12L, 3), (112L, 4), (9121L, 5), (21L, 6)").toDF("visitor_id", "views")
+    assert sorted(answer_by_id(requests, cards, "visitor_id").collect())[:3] == [
+        (1, "ok", 12, 3),
+        (2, "not_found", 7, None),
+        (3, "invalid", None, None),
+    ]
+    suggested = suggest_ids(requests, cards.select("visitor_id"), count=2)
+    assert dict(suggested.collect()) == {1: [12, 112], 2: [], 3: [], 4: [], 5: []}
