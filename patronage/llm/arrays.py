@@ -9,16 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 2 * 2**20
 
 
 def in_portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches with about 4 MB of ``column``, which bounds a task's working memory."""
+    """The rows again, in batches with about 2 MB of ``column``, which bounds a task's working memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _PORTION_BYTES, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -69,9 +69,11 @@ class _Encoder:
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings laid end to end, and their offsets."""
-        encodings = self._tokenizer.encode_batch_fast(strings.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-        return ids, offsets_of([len(encoding) for encoding in encodings])
+        ids = [np.zeros(0, "<u4")]
+        for text in strings.cast(pa.string()).to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, "<u4"))
+        return np.concatenate(ids), np.cumsum(list(map(len, ids)))
 
 
 class _WordEncoder(_Encoder):
@@ -98,7 +100,10 @@ class _WordEncoder(_Encoder):
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
             # The frequent words are among those that came first.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The look-up goes from the many known words to the few asked for, which keeps its hash table small.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._learn(words.take(new))
