@@ -29,6 +29,8 @@ _FURNITURE_WORDS = frozenset(
     " alert dialog modal popup copyright ad ads advert adverts advertisement sponsor sponsored promo form search"
     " login signup subscribe newsletter comment comments reply replies discussion".split()
 )
+# Classes such as "has-sidebar" or "tag-social" describe an element, and do not say what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|show|hide|is|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 _CUT_OFF_MARKUP = re.compile("<[A-Za-z!/?]")
@@ -55,7 +57,8 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes, self._open, self._open_tags = [Node(0, 0, "body")], [0], Counter()
-        self._run, self._link_chars, self._in_link, self._hidden_by = [], 0, False, None
+        self._run, self._link_chars = [], 0
+        self._in_link, self._after_break, self._hidden_by = False, False, None
 
     def end_run(self):
         if text := " ".join("".join(self._run).split()):
@@ -74,16 +77,17 @@ class _TreeBuilder(HTMLParser):
             return
         if tag in _INVISIBLE:
             self._hidden_by = tag
-        elif tag == "br":
-            self._run.append(" ")
-        elif tag == "hr":
+        elif tag == "hr" or (tag == "br" and self._after_break):
             self.end_run()
+        elif tag == "br":
+            self.handle_data(" ")
+            self._after_break = True
         else:
             self._open_element(tag, dict(attrs))
 
     def _open_element(self, tag: str, attributes: dict):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
+        words = {tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
         unshown = "hidden" in attributes or _UNSHOWN_STYLE.search(attributes.get("style") or "")
         furniture = bool(unshown or words & _FURNITURE_WORDS)
         if tag not in _INLINE or (furniture and not self._run):
@@ -113,6 +117,7 @@ class _TreeBuilder(HTMLParser):
         if not self._hidden_by and (self._run or not data.isspace()):
             self._run.append(data)
             self._link_chars += self._in_link * len(data)
+            self._after_break &= data.isspace()
 
 
 def parse(html: str) -> list[Node]:
@@ -126,7 +131,7 @@ def parse(html: str) -> list[Node]:
     for node in reversed(nodes[1:]):
         nodes[node.parent].chars += node.chars
         nodes[node.parent].link_chars += node.link_chars
-    _pardon_wrappers(nodes)
+    _review_furniture(nodes)
     return nodes
 
 
@@ -146,12 +151,13 @@ def _around(nodes: list[Node], marked: list[bool]) -> list[bool]:
     return marked
 
 
-def _pardon_wrappers(nodes: list[Node]) -> None:
-    """A ``has-sidebar`` or a form around the headline and most of the page's prose is no furniture."""
+def _review_furniture(nodes: list[Node]) -> None:
+    """What wraps the headline and most of the prose is no furniture, whatever its name. A list of links is."""
     prose = nodes[0].chars - nodes[0].link_chars
     for node, holds_core in zip(nodes, _around(nodes, [node.tag in ("h1", "main") for node in nodes])):
         if holds_core and node.tag not in ("header", "nav", "aside", "footer", "h1"):
             node.furniture &= 2 * (node.chars - node.link_chars) <= prose
+        node.furniture |= node.tag in ("ul", "ol") and node.link_chars > 0.9 * node.chars
 
 
 def marked_parts(nodes: list[Node]) -> tuple[list[bool], list[bool]]:

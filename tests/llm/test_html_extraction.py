@@ -64,7 +64,7 @@ def test_articles_are_found_in_layouts_that_training_never_saw(spark, model):
 
 def test_labelled_pages_overturn_the_priors(spark):
     def directory(seed):
-        html, text = page(LAYOUTS[4], seed)
+        html, text = page("<div><p><a href=a>Home</a><p><a href=b>About us</a></div><div>{article}</div>", seed)
         return html, f"Home\n\nAbout us\n\n{text}"
 
     labelled = spark.createDataFrame([*map(directory, range(10)), ("<p>unlabelled", None)], "html string, text string")
@@ -76,7 +76,8 @@ def test_labelled_pages_overturn_the_priors(spark):
 def test_references_white_space_and_odd_rows(spark, model):
     long = prose(100_000, 0)
     cases = [
-        (1, "<article><p> a&amp;lt;&#x41;&nbsp;\n <b>b</b>c<br>d<p><a href=x>e</a> f g h</article>", "a&lt;A bc d\n\ne f g h"),
+        (1, "<article><p> a&amp;lt;&#x41;&nbsp;\n <b>b</b>c<br>d<p><a href=x>e</a> f", "a&lt;A bc d\n\ne f"),
+        (1, "<div class='post has-comments'>one<br>two<br> <br>three</div>", "one two\n\nthree"),
         (2, f"<article>{'<div>' * 3000}{long}", long),
         (3, "</div></p>just text", "just text"),
         (4, "<title>Only a title</title><!-- and a comment", ""),
