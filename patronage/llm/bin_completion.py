@@ -90,6 +90,9 @@ class _Stock:
         for waste in range(min(room, most_waste) + 1):
             total = room - waste
             for parts in range(-(-total // longest), total // shortest + 1):
+                self.steps -= 1
+                if self.steps < 0:
+                    break
                 for filling in self._subsets(total, parts, longest):
                     if not self._is_dominated(filling, waste):
                         yield (longest, *filling)
