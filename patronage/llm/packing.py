@@ -11,7 +11,7 @@ from patronage.llm.arrays import offsets_of
 from patronage.llm.bin_completion import complete_bins
 from patronage.operators.ordering import ordered_list
 from patronage.operators.rules import DataCheckError
-from patronage.plans.execution import materialize
+from patronage.plans.execution import materialize, parallelism
 
 _ADDED = ("sequence_id", "offset")
 
@@ -53,8 +53,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, st
 
     alone = rows.where(f"length = {capacity}").selectExpr("piece", "row AS sequence_id", "0L AS offset")
     shards = max(1, -(-partial // shard_pieces))
-    dealt = rows.where(f"length < {capacity}").withColumn("shard", F.expr(f"pmod(xxhash64(row), {shards})"))
-    packed = dealt.groupBy("shard").applyInArrow(pack_shard, alone.schema)
+    dealt = rows.where(f"length < {capacity}").withColumn("shard", F.expr(f"int(pmod(xxhash64(row), {shards}))"))
+    evenly = dealt.repartitionById(min(shards, parallelism(pieces.sparkSession)), "shard")
+    packed = evenly.groupBy("shard").applyInArrow(pack_shard, alone.schema)
     return alone.union(packed).select("piece.*", *_ADDED)
 
 
