@@ -46,7 +46,7 @@ def media_posterior_sampling(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def media_posterior_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each channel's return on spend with its interval, from this library's own fit, and whether that converged."""
+    """Give each channel's return on spend with its interval from this library's own fit, and if that converged."""
     draws = media_posterior_sampling(spark, data_dir, output_dir)
     returns = attribution.returns_on_spend(_weeks(spark, data_dir), draws)
     return returns.join(chains.converged_markets(draws), "market_id")

@@ -104,7 +104,11 @@ def minimise_over_rows(
     """
     sample = _as_array(rows.sample(min(1.0, _WARM_START_ROWS / count), SEED).limit(2 * _WARM_START_ROWS).toArrow())
     guess = minimise(objective(lambda terms: terms(sample) / sample.shape[1]), start, longest_step)
-    solution = minimise(objective(lambda terms: _sum_over_rows(rows, terms) / count), guess.point, longest_step)
+    numbers = rows.persist()
+    try:
+        solution = minimise(objective(lambda terms: _sum_over_rows(numbers, terms) / count), guess.point, longest_step)
+    finally:
+        numbers.unpersist()
     if not solution.converged:
         raise RuntimeError("the fit did not converge")
     return solution.point

@@ -23,7 +23,7 @@ from patronage.operators.ordering import top_per_group
 from patronage.operators.skew import look_up
 from patronage.plans.execution import materialize, spread
 
-_PARTNERS = ["item_id", "similar_item_id"]
+_PARTNERS = ["item_id", "similar_item_id", "audience", "other_audience"]
 
 
 def _set_digest(member: str) -> str:
@@ -55,11 +55,12 @@ def family_meetings(large_picks: DataFrame, families: DataFrame, part_size: int)
     return _pair_up(members, members.selectExpr("visitor_id", "size", "family AS other_family"), "family", part_size)
 
 
-def _contenders(partners: DataFrame, by: str, count: int, margin: float) -> DataFrame:
-    """The partners whose ``appeal`` is among the ``count`` highest, or within ``margin`` and so could tie with those."""
-    firsts = materialize(top_per_group(partners, [by, "appeal"], "similar_item_id", count).drop("rank"))
+def _contenders(partners: DataFrame, by: str, appeal: str, count: int, margin: float) -> DataFrame:
+    """The partners whose ``appeal`` is among the ``count`` highest, or within ``margin`` and so could tie."""
+    rated = partners.select("*", *named(appeal=appeal))
+    firsts = materialize(top_per_group(rated, [by, "appeal"], "similar_item_id", count).drop("rank"))
     bars = top_per_group(firsts, [by], "appeal DESC", count).groupBy(by).agg(*named(bar="min(appeal)"))
-    return look_up(firsts, bars, by).where(f"appeal >= bar - {literal(margin)}").drop("appeal", "bar")
+    return materialize(look_up(firsts, bars, by).where(f"appeal >= bar - {literal(margin)}").drop("appeal", "bar"))
 
 
 def _with_large_baskets(overlaps: DataFrame, large_picks: DataFrame, count: int, part_size: int) -> DataFrame:
@@ -71,18 +72,18 @@ def _with_large_baskets(overlaps: DataFrame, large_picks: DataFrame, count: int,
     margin = 2e-9 * math.sqrt(families.selectExpr("max(audience)").first()[0])
     others = families.selectExpr("item_id AS similar_item_id", "audience AS other_audience", "family AS other_family")
     # One more than is asked for stands in for the item itself.
-    leaders = _contenders(others.select("*", *named(appeal="pow(other_audience, -0.5)")), "other_family", count + 1, margin)
-    offered = between.join(materialize(leaders), "other_family")
-    shortlists = _contenders(offered.select("*", *named(appeal="in_large / sqrt(other_audience)")), "family", count + 1, margin)
-    proposed = families.join(materialize(shortlists), "family").selectExpr(*overlaps.columns[:-1], "0L")
+    leaders = _contenders(others, "other_family", "1 / sqrt(other_audience)", count + 1, margin)
+    offered = between.join(leaders, "other_family")
+    shortlists = _contenders(offered, "family", "in_large / sqrt(other_audience)", count + 1, margin)
+    proposed = families.join(shortlists, "family").selectExpr(*_PARTNERS, "0L AS shared_visitors")
     return (
         overlaps.union(proposed)
-        .groupBy(*overlaps.columns[:-1])
+        .groupBy(*_PARTNERS)
         .agg(*named(in_ordinary="sum(shared_visitors)"))
         .join(families.drop("audience"), "item_id", "left")
         .join(others.drop("other_audience"), "similar_item_id", "left")
         .join(between, ["family", "other_family"], "left")
-        .selectExpr(*overlaps.columns[:-1], "in_ordinary + coalesce(in_large, 0) AS shared_visitors")
+        .selectExpr(*_PARTNERS, "in_ordinary + coalesce(in_large, 0) AS shared_visitors")
     )
 
 
@@ -95,7 +96,7 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
 
     partners = ordinary.selectExpr("visitor_id", "size", "item_id AS similar_item_id", "audience AS other_audience")
     pairs = _pair_up(ordinary, partners, "item_id", large_basket)
-    overlaps = pairs.groupBy(*_PARTNERS, "audience", "other_audience").agg(*named(shared_visitors="count(*)"))
+    overlaps = pairs.groupBy(*_PARTNERS).agg(*named(shared_visitors="count(*)"))
     if not large.isEmpty():
         overlaps = _with_large_baskets(overlaps, large, count, large_basket)
 

@@ -17,7 +17,7 @@ def requested_customers(requests: DataFrame) -> DataFrame:
 
 
 def answer_by_id(requests: DataFrame, cards: DataFrame, key: str) -> DataFrame:
-    """One row per request: 'ok' with the card whose ``key`` was typed, 'not_found', or 'invalid' if that is no number."""
+    """One row per request: 'ok' with the card whose ``key`` was typed, 'not_found', or 'invalid' for no number."""
     asked = requests.selectExpr("request_id", f"{parse_id('trim(typed_id)')} AS {key}")
     status = first_match({"invalid": f"{key} IS NULL", "not_found": "_known IS NULL"}, "ok")
     answers = look_up(asked, cards.selectExpr("*", "true AS _known"), key, "left")

@@ -31,7 +31,7 @@ def first_containing(fragments: DataFrame, texts: DataFrame, count: int = 50) ->
 
 
 def suggest_ids(requests: DataFrame, known: DataFrame, count: int = 10) -> DataFrame:
-    """Per request, as ``suggestions``, the smallest numbers in ``known`` whose digits contain its trimmed ``typed_id``."""
+    """Per request, as ``suggestions``, the smallest numbers in ``known`` that contain its trimmed ``typed_id``."""
     typed = requests.selectExpr("request_id", "nullif(trim(typed_id), '') AS fragment")
     ids = known.toDF("key").dropna().distinct().selectExpr("key", "string(key) AS text")
     answers = look_up(typed, first_containing(typed, ids, count), "fragment", "left")

@@ -24,19 +24,22 @@ def stratified_holdout(frame: DataFrame, stratum: str, key: str, percent: int =
     return with_random_rank(frame, key, stratum, seed).selectExpr(*frame.columns, f"{split} AS split")
 
 
-def split_by_time(frame: DataFrame, time: str, train_months: int, total_months: int) -> DataFrame:
+def split_by_time(
+    frame: DataFrame, time: str, train_months: int, total_months: int, times: DataFrame | None = None
+) -> DataFrame:
     """Add ``split`` by calendar months since the earliest row.
 
     The first ``train_months`` are 'train', and rows from ``total_months`` on are 'unused'. The rows
     between are 'validation' up to the midpoint of their own time span and 'test' after it. The
-    input is read three times, so it should be stored.
+    limits take two passes over ``times``, a stored table of just the rows' times, or else over the input.
     """
-    train_end, end = frame.selectExpr(
+    times = frame if times is None else times
+    train_end, end = times.selectExpr(
         *(f"unix_micros(min({time}) + INTERVAL {months} MONTHS)" for months in (train_months, total_months))
     ).first()
     moment = f"unix_micros({time})"
     early, late = f"{moment} < {literal(train_end)}", f"{moment} >= {literal(end)}"
-    between = frame.where(f"NOT ({early} OR {late})")
+    between = times.where(f"NOT ({early} OR {late})")
     (midpoint,) = between.selectExpr(f"min({moment}) + (max({moment}) - min({moment})) div 2").first()
     split = first_match({"train": early, "unused": late, "validation": f"{moment} <= {literal(midpoint)}"}, "test")
     return frame.select("*", *named(split=split))

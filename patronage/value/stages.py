@@ -50,10 +50,16 @@ def dropped_lines_report(run: Run) -> DataFrame:
     return PAID.drop_report(run.read("retail_lines"), clean_lines(run).count())
 
 
-def _purchases(run: Run, until: Period, *extra_columns: str) -> DataFrame:
+def _purchases(run: Run) -> DataFrame:
+    """The stored clean lines, or else one narrow copy of them that labels and features share."""
     if clean_lines.finished(run):
         return clean_lines(run)
-    return features.purchases_until(run.read("retail_lines"), until, *extra_columns)
+
+    def clean(view: Run) -> DataFrame:
+        until = Period.named("prediction", view.setting)
+        return materialize(features.purchases_until(view.read("retail_lines"), until, "country"))
+
+    return run.once("value/purchases", clean)
 
 
 @stage.table(
@@ -64,7 +70,7 @@ def _purchases(run: Run, until: Period, *extra_columns: str) -> DataFrame:
 def labels(run: Run) -> DataFrame:
     """Every observed customer's label and cold-start flag."""
     observation, prediction = value_periods(run.setting)
-    return features.value_labels(features.customer_spend(_purchases(run, prediction), observation, prediction))
+    return features.value_labels(features.customer_spend(_purchases(run), observation, prediction))
 
 
 @stage.table(
@@ -75,7 +81,7 @@ def labels(run: Run) -> DataFrame:
 def feature_table(run: Run) -> DataFrame:
     """Every observed customer's 22 features."""
     observation = Period.named("observation", run.setting)
-    behaviour = materialize(features.behaviour_features(_purchases(run, observation, "country"), observation))
+    behaviour = materialize(features.behaviour_features(_purchases(run), observation))
     return behaviour.join(features.rfm_scores(behaviour, "monetary_total"), "customer_id")
 
 

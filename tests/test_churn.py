@@ -329,7 +329,8 @@ def test_late_rows_reopen_their_refresh_and_the_later_decisions_only(spark, data
     # Late accounts with a new payment method, made up for the test.
     late = [{**row, "subscriber_id": f"late {n}", "payment_method": "Voucher"} for n, row in enumerate(extract(4)[:50])]
     assert retrained(extracts + late) == [False, True, False] and versions(2, 4, 6) == ["v1", "v2", "v2"]
-    assert read_stage(tmp_path / "output", "churn/refreshes/2023-04-01/scores").subscriber_id.str.startswith("late").any()
+    scored = read_stage(tmp_path / "output", "churn/refreshes/2023-04-01/scores")
+    assert scored.subscriber_id.str.startswith("late").any()
     assert retrained(extracts + late + extract(5)) == [False, True, False, False] and versions(4, 6) == ["v2", "v3"]
 
 
@@ -342,7 +343,8 @@ def test_a_shifted_churn_rate_gets_a_new_calibrator(spark, data_dir, tmp_path):
     same, shifted = jobs.churn_recalibration(spark, folder, f"{tmp_path}/output").collect()
     assert (same.recalibrated, same.brier_after, same.adopted) == (False, None, False)
     assert (shifted.recalibrated, shifted.expected_after, shifted.brier_after, shifted.adopted) == (True, 1, 0, True)
-    assert set(read_stage(tmp_path / "output", "churn/refreshes/2023-03-01/recalibrated_scores").churn_probability) == {1}
+    scored = read_stage(tmp_path / "output", "churn/refreshes/2023-03-01/recalibrated_scores")
+    assert set(scored.churn_probability) == {1}
 
 
 def test_any_add_on_or_way_of_billing_can_be_offered(spark):

@@ -245,7 +245,8 @@ def test_similarities_that_tie_at_nine_decimals_go_to_the_smaller_id(spark):
     audiences = {0: 250_000, 1: 250_002, 2: 250_001, 3: 250_000}
     sizes = spark.createDataFrame(pa.table({"item_id": list(audiences), "size": list(audiences.values())}))
     members = sizes.selectExpr("item_id", "explode(sequence(0, size - 1)) AS number")
-    log = members.selectExpr("item_id", "if(number = 0, 0, 4 * number + item_id) AS visitor_id", "'addtocart' AS event_type")
+    visitor = "if(number = 0, 0, 4 * number + item_id) AS visitor_id"
+    log = members.selectExpr("item_id", visitor, "'addtocart' AS event_type")
     assert most_similar_items(log, count=1, large_basket=2).where("item_id = 0").first().similar_item_id == 1
 
 
@@ -276,17 +277,20 @@ def test_the_ranker_beats_the_factors_and_unseen_bestsellers_and_gives_purchase_
         "item_is_available": "pmod(hash(item_id), 2)",
         "category_match": "int(pmod(hash(id, 1), 4) = 0)",
     }
-    features = [f"{value} AS {name}" for name, value in {**known, **dict.fromkeys(set(RANKER_FEATURES) - set(known), 0)}.items()]
+    values = known | {name: 0 for name in RANKER_FEATURES if name not in known}
+    features = [f"{value} AS {name}" for name, value in values.items()]
     shop = spark.range(24_000).selectExpr("id div 20 AS visitor_id", "(id + visitor_id) % 60 AS item_id", *features)
-    bought = shop.where("pmod(hash(visitor_id, item_id), 100) < item_is_available * category_match * (40 - candidate_rank)")
-    ranker = Ranker.fit(shop.where("visitor_id < 800"), bought.selectExpr("visitor_id", "item_id", "1 AS purchases"), Boosting(trees=4))
+    percent = "item_is_available * category_match * (40 - candidate_rank)"
+    bought = shop.where(f"pmod(hash(visitor_id, item_id), 100) < {percent}").select("visitor_id", "item_id")
+    ranker = Ranker.fit(shop.where("visitor_id < 800"), bought.selectExpr("*", "1 AS purchases"), Boosting(trees=4))
 
     later = shop.where("visitor_id >= 800")
     visitors = later.selectExpr("visitor_id", "9 AS views", "0 AS carts", "0 AS purchases").distinct()
     sellers = [row.item_id for row in bought.groupBy("item_id").count().orderBy("count", ascending=False).take(20)]
     advice = offer_lists(visitors, ranker.best(later), sellers).cache()
-    lists = evaluation.competing_lists(advice, later, sellers).union(evaluation.unseen_bestsellers(advice, later.limit(0), sellers))
-    grades = evaluation.mean_grades(evaluation.grade_lists(lists, bought.select("visitor_id", "item_id")), ["model_name"])
+    unseen = evaluation.unseen_bestsellers(advice, later.limit(0), sellers)
+    lists = evaluation.competing_lists(advice, later, sellers).union(unseen)
+    grades = evaluation.mean_grades(evaluation.grade_lists(lists, bought), ["model_name"])
     ndcg = dict(grades.select("model_name", "ndcg_at_5").collect())
     assert ndcg["reranked"] > 1.5 * max(ndcg["factors"], ndcg["unseen_bestsellers"])
     (expected,) = ranker.with_confidence(later).selectExpr("sum(confidence)").first()

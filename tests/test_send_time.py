@@ -179,7 +179,7 @@ def known_model(formula):
 def test_the_requested_profile_reaches_the_model(spark, tmp_path):
     shopper = {"recency_days": 30.0, "frequency": 4, "modal_hour": 15, "purchase_hour_entropy": 0.5}
     folder = write_tables(tmp_path, scoring_requests=[{"request_id": 1, "shopper": shopper}])
-    model = known_model("recency_days / 100 + frequency / 100 + purchase_hour_entropy / 100 - hour_delta_from_modal / 50")
+    model = known_model("(recency_days + frequency + purchase_hour_entropy) / 100 - hour_delta_from_modal / 50")
     requests, medians = read_table(spark, folder, "scoring_requests"), dict.fromkeys(PROFILE_FEATURES, 1.0)
     answer = scenarios.answer_what_if(requests, medians, model, model).first()
     assert answer.top_slots == [(day, 15, pytest.approx(0.345)) for day in range(3)]
@@ -208,7 +208,7 @@ def test_drift_alert_is_quiet_while_habits_last_and_sees_a_month_that_is_complet
 
     def alerts(name, log, output):
         line = {"invoice": "1", "stock_code": "1", "quantity": 1, "price": 1.0, "country": "United Kingdom"}
-        lines = [{**line, "customer_id": customer, "invoice_date": datetime(2010, 1, 1, 12)} for customer in range(1, 31)]
+        lines = [{**line, "customer_id": n, "invoice_date": datetime(2010, 1, 1, 12)} for n in range(1, 31)]
         folder = write_tables(tmp_path / name, retail_lines=lines, campaign_sends=log)
         found = jobs.slot_drift_alert(session, folder, f"{tmp_path}/{output}")
         return [(row.version_month.month, row.changed_customers, row.alert) for row in sorted(found.collect())]

@@ -163,8 +163,10 @@ def test_chance_of_being_active_by_hand(spark):
 
 
 def test_explorer_ranks_by_predicted_value(spark):
-    scored = spark.sql("VALUES (1, 5D, 'a'), (2, 9D, 'b'), (3, 5D, 'a')").toDF("customer_id", "predicted_clv", "clv_segment")
-    past = spark.range(1, 4).selectExpr("id AS customer_id", "10 * id AS recency_days", "id AS frequency", "7 AS monetary_total")
+    values = spark.sql("VALUES (1, 5D, 'a'), (2, 9D, 'b'), (3, 5D, 'a')")
+    scored = values.toDF("customer_id", "predicted_clv", "clv_segment")
+    habits = spark.sql("VALUES (1, 10, 1, 7), (2, 20, 2, 7), (3, 30, 3, 7)")
+    past = habits.toDF("customer_id", "recency_days", "frequency", "monetary_total")
     expected = [(1, 10, 1, 7, 5.0, "a", 2), (2, 20, 2, 7, 9.0, "b", 1), (3, 30, 3, 7, 5.0, "a", 3)]
     assert sorted(explorer_rows(scored, past).collect()) == expected
 
