@@ -66,23 +66,20 @@ def _lines(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each distinct line's first ``place``, its ``segments``, and its ``probes`` beyond those."""
+    """Each distinct line's first ``place`` and its ``keys``: its own segments, then its other probes."""
     nearby = array_of(_segment_width(f"size + {more}", max_edits) for more in range(-max_edits, max_edits + 1))
     lines = _lines(docs, min_length).select(
         "*", *named(width=_segment_width("size", max_edits), widths=f"array_distinct({nearby})")
     )
-    keyed = lines.withColumn("segments", F.expr(_segments(max_edits))).select(
-        "place",
-        "segments",
-        *named(probes=f"array_except({_probes(max_edits)}, segments)", low="xxhash64(line)", high="xxhash64(1, line)"),
-    )
-    return keyed.groupBy("low", "high").agg(*named(first="min(struct(place, segments, probes))")).select("first.*")
+    # Lines are taken as equal if the 64-bit hashes of the whole and of every segment are.
+    keyed = lines.groupBy(*named(whole="xxhash64(line)", keys=f"array_union({_segments(max_edits)}, {_probes(max_edits)})"))
+    return keyed.agg(*named(place="min(place)")).drop("whole")
 
 
-def _suspects(docs: DataFrame, distinct: DataFrame, crowd: int) -> DataFrame:
+def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     """The lines that share a ``key`` with another, once per such key, now with their text."""
-    keys = distinct.selectExpr("place", "size(segments) AS own", "posexplode(concat(segments, probes)) AS (nth, key)")
-    keys = keys.selectExpr("key", "place", "nth < own AS indexed")
+    keys = distinct.selectExpr("place", "posexplode(keys) AS (nth, key)")
+    keys = keys.selectExpr("key", "place", f"nth <= {max_edits} AS indexed")
     counts = keys.groupBy("key").agg(*named(holders="count(*)", indexed="any(indexed)"))
     shared = materialize(counts.where("indexed AND holders > 1").selectExpr("key", f"holders > {crowd} AS crowded"))
     wanted = keys.join(broadcast_if_small(shared), "key").selectExpr("place.*", "key", "indexed", "crowded")
@@ -132,7 +129,7 @@ def remove_repeated_lines(
     if min_length <= max_edits:
         raise ValueError("min_length must exceed max_edits, or any two short lines would be near")
     distinct = materialize(_distinct_lines(docs, max_edits, min_length))
-    suspects = materialize(_split_crowds(_suspects(docs, distinct, crowd), max_edits))
+    suspects = materialize(_split_crowds(_suspects(docs, distinct, max_edits, crowd), max_edits))
     firsts = distinct.join(_near_repeats(suspects, max_edits), "place", "left_anti").select("place.*")
     staying = firsts.groupBy("doc_id", "version").agg(*named(staying="collect_list(position)"))
 
@@ -145,4 +142,4 @@ def remove_repeated_lines(
         .withField("text", F.expr("array_join(transform(kept, nth -> lines[nth]), '\\n')"))
         .withField(f"`{column}`", F.expr("coalesce(size(lines) - size(kept), 0)"))
     )
-    return split.select("doc", "lines", *named(kept=kept)).select(F.inline(F.array(cleaned)))
+    return split.select("doc", "lines", *named(kept=kept)).select(cleaned.alias("doc")).select("doc.*")
