@@ -5,8 +5,8 @@ from __future__ import annotations
 MOST_EDITS = 30
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once."""
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once wherever Spark moves the expression."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
@@ -27,14 +27,14 @@ def _banded_distance(rows: str, columns: str, limit: int) -> str:
     band, above = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
     surplus = f"(size({rows}) - size({columns}))"
     equal = " | ".join(f"if(get({rows}, j + {t - limit}) = {columns}[j], {1 << t}L, 0L)" for t in range(2 * limit + 1))
-    level = _let("equal", equal, f"((((equal & v.up) + v.up) ^ v.up) | equal | v.down) & {band}L")
+    level = let("equal", equal, f"((((equal & v.up) + v.up) ^ v.up) | equal | v.down) & {band}L")
     rises, shifted = "(v.down | ~(level | v.up))", "shiftright(level, 1)"
     advanced = (
         f"named_struct('up', ((v.up & level) | ~({shifted} | {rises})) & {band}L, 'down', {shifted} & {rises},"
         f" 'edits', v.edits + 1 - getbit(level, {limit} + {surplus}))"
     )
     start = f"named_struct('up', {band - above}L, 'down', {above}L, 'edits', abs({surplus}))"
-    step = f"if(v.edits > {limit} OR j = size({columns}), v, {_let('level', level, advanced)})"
+    step = f"if(v.edits > {limit} OR j = size({columns}), v, {let('level', level, advanced)})"
     return f"aggregate(sequence(0, size({columns})), {start}, (v, j) -> {step}).edits"
 
 
@@ -49,8 +49,8 @@ def within_edits(first: str, second: str, limit: int) -> str:
     def core(text: str) -> str:
         return f"array_remove(split(substr({text}, head + 1, length({text}) - head - tail), ''), '')"
 
-    distance = _let("xs", core(first), _let("ys", core(second), _banded_distance("xs", "ys", limit)))
-    distance = _let("tail", _longest_common("right", first, second, "shorter - head"), distance)
-    distance = _let("head", _longest_common("left", first, second, "shorter"), distance)
-    distance = _let("shorter", f"least(length({first}), length({second}))", distance)
+    distance = let("xs", core(first), let("ys", core(second), _banded_distance("xs", "ys", limit)))
+    distance = let("tail", _longest_common("right", first, second, "shorter - head"), distance)
+    distance = let("head", _longest_common("left", first, second, "shorter"), distance)
+    distance = let("shorter", f"least(length({first}), length({second}))", distance)
     return f"if(abs(length({first}) - length({second})) > {limit}, false, {distance} <= {limit})"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import array_of, named
 from patronage.llm.corpus import texts, with_ids
-from patronage.llm.edit_distance import within_edits
+from patronage.llm.edit_distance import let, within_edits
 from patronage.operators.skew import broadcast_if_small
 from patronage.plans.execution import materialize
 
@@ -72,8 +72,8 @@ def _distinct_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFra
         "*", *named(width=_segment_width("size", max_edits), widths=f"array_distinct({nearby})")
     )
     # Lines are taken as equal if the 64-bit hashes of the whole and of every segment are.
-    keyed = lines.groupBy(*named(whole="xxhash64(line)", keys=f"array_union({_segments(max_edits)}, {_probes(max_edits)})"))
-    return keyed.agg(*named(place="min(place)")).drop("whole")
+    keys = f"array_union({_segments(max_edits)}, {_probes(max_edits)})"
+    return lines.groupBy(*named(whole="xxhash64(line)", keys=keys)).agg(*named(place="min(place)")).drop("whole")
 
 
 def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int, crowd: int) -> DataFrame:
@@ -89,7 +89,8 @@ def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int, crowd: int)
     sources = with_ids(texts(docs), wanted.select("doc_id")).withColumn("version", F.expr(_VERSION))
     split = sources.join(wanted, ["doc_id", "version"]).selectExpr("doc_id", "version", "wanted", f"{_LINES} AS lines")
     found = split.selectExpr("doc_id", "version", "lines", "inline(wanted)")
-    return found.select("key", "indexed", "crowded", *named(place="struct(doc_id, version, position)", line="get(lines, position)"))
+    line = named(place="struct(doc_id, version, position)", line="get(lines, position)")
+    return found.select("key", "indexed", "crowded", *line)
 
 
 def _split_crowds(suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -101,7 +102,7 @@ def _split_crowds(suspects: DataFrame, max_edits: int) -> DataFrame:
     classes = 2 * max_edits + 1
     finer = array_of(f"xxhash64(key, {nth}, filter(codes, code -> code % {classes} = {nth}))" for nth in range(classes))
     codes = "transform(split(line, ''), letter -> ascii(letter))"
-    keys = f"if(crowded, transform(array({codes}), codes -> {finer})[0], array(key))"
+    keys = f"if(crowded, {let('codes', codes, finer)}, array(key))"
     return suspects.selectExpr("place", "line", "length(line) AS size", "indexed", f"explode({keys}) AS key")
 
 
@@ -113,6 +114,15 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     return suspects.join(index, near, "left_semi").select("place")
 
 
+def _cleaned(min_length: int) -> str:
+    """The ``text`` of a ``doc`` with just its ``staying`` and exempt lines, and how many were ``removed``."""
+    exempt = f"filter(sequence(0, size(lines) - 1), nth -> doc_id IS NULL OR length(lines[nth]) < {min_length})"
+    text = "if(doc.text IS NULL, NULL, array_join(transform(kept, nth -> lines[nth]), '\\n'))"
+    result = f"named_struct('text', {text}, 'removed', size(lines) - size(kept))"
+    kept = f"sort_array(concat({exempt}, coalesce(staying, array())))"
+    return let("lines", "split(coalesce(doc.text, ''), '\\n')", let("kept", kept, result))
+
+
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 2, min_length: int = 20, crowd: int = 64, column: str = "lines_removed"
 ) -> DataFrame:
@@ -134,12 +144,6 @@ def remove_repeated_lines(
     staying = firsts.groupBy("doc_id", "version").agg(*named(staying="collect_list(position)"))
 
     rows = docs.select(F.struct("*").alias("doc"), *named(doc_id="bigint(doc_id)", version=_VERSION))
-    split = rows.join(staying, ["doc_id", "version"], "left").select("*", *named(lines="split(doc.text, '\\n')"))
-    exempt = f"filter(sequence(0, size(lines) - 1), nth -> doc_id IS NULL OR length(lines[nth]) < {min_length})"
-    kept = f"if(lines IS NULL, NULL, sort_array(concat({exempt}, coalesce(staying, array()))))"
-    cleaned = (
-        F.col("doc")
-        .withField("text", F.expr("array_join(transform(kept, nth -> lines[nth]), '\\n')"))
-        .withField(f"`{column}`", F.expr("coalesce(size(lines) - size(kept), 0)"))
-    )
-    return split.select("doc", "lines", *named(kept=kept)).select(cleaned.alias("doc")).select("doc.*")
+    cleaned = rows.join(staying, ["doc_id", "version"], "left").select("doc", *named(new=_cleaned(min_length)))
+    doc = F.col("doc").withField("text", F.col("new.text")).withField(f"`{column}`", F.col("new.removed"))
+    return cleaned.select(doc.alias("doc")).select("doc.*")
