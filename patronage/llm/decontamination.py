@@ -40,7 +40,7 @@ class SizeClass:
 
 
 def size_classes(item_sizes: list[int]) -> list[SizeClass]:
-    """Classes in which sizes differ by under two fifths. Windows are odd, so that few bits of a fingerprint are tied."""
+    """Classes in which sizes differ by under two fifths. Windows are odd, so that few fingerprint bits are tied."""
     classes = []
     for size in sorted(item_sizes):
         if not classes or (5 * size >= 7 * classes[-1].shortest and classes[-1].window < _LONGEST_WINDOW):
@@ -78,19 +78,21 @@ def _block_key(block: int) -> str:
     return f"(shiftleft(shiftright(window, 1) * {_BLOCKS} + {block}, {_BLOCK_BITS}) | ({bits}))"
 
 
+def _flips(most: int) -> list[int]:
+    """Every mask of a block with up to ``most`` bits set."""
+    places = range(_BLOCK_BITS)
+    return [sum(1 << bit for bit in bits) for count in range(most + 1) for bits in combinations(places, count)]
+
+
 def within_radius(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
-    """Join windows with each ``neighbour`` among the stored ``known`` fingerprints of their size within ``radius`` bits.
+    """Join windows with each ``neighbour`` within ``radius`` bits among the ``known`` fingerprints of their size.
 
     The radius is shared out among the blocks so that one block must be within its share. The index lists
     every value that near to a known block, so a window needs one look-up per block. A pair comes once
     for each block that finds it.
     """
-    shares = [(radius - block) // _BLOCKS for block in range(_BLOCKS)]
-    flips = [
-        [sum(1 << bit for bit in bits) for count in range(share + 1) for bits in combinations(range(_BLOCK_BITS), count)]
-        for share in shares
-    ]
-    nearby = [f"transform({literal(masks)}, flip -> {_block_key(block)} ^ flip)" for block, masks in enumerate(flips) if masks]
+    flips = [_flips((radius - block) // _BLOCKS) for block in range(min(_BLOCKS, radius + 1))]
+    nearby = [f"transform({literal(masks)}, flip -> {_block_key(block)} ^ flip)" for block, masks in enumerate(flips)]
     index = known.select("window", "fingerprint").distinct()
     index = index.selectExpr("fingerprint AS neighbour", f"explode(concat({', '.join(nearby)})) AS key")
     is_small = known.count() * sum(map(len, flips)) * _INDEX_ROW_BYTES <= BROADCAST_BYTES
@@ -100,11 +102,11 @@ def within_radius(windows: DataFrame, known: DataFrame, radius: int) -> DataFram
 
 
 def _fingerprints(rows: DataFrame, keys: list[str], classes: list[SizeClass]) -> DataFrame:
-    """The ``fingerprint`` at every ``start`` of rows with ``hashes``, a ``window`` that fits in them and a ``stride``."""
+    """The ``fingerprint`` at every ``start`` of rows with ``hashes``, a ``window`` that fits and a ``stride``."""
     starts = rows.selectExpr(*keys, "window", "hashes", "explode(sequence(0, size(hashes) - window, stride)) AS start")
     # A word counts once, or all windows with a few times "the" would look alike.
-    windows = starts.selectExpr(*keys, "window", "start", "array_distinct(slice(hashes, start + 1, window)) AS features")
-    return with_simhash(windows, classes[-1].window)
+    features = named(features="array_distinct(slice(hashes, start + 1, window))")
+    return with_simhash(starts.select(*keys, "window", "start", *features), classes[-1].window)
 
 
 def _placements(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
@@ -129,7 +131,8 @@ def _shingles(shingle_words: int) -> str:
     """A row for each distinct ``shingle`` of the ``words``, which is never longer than the ``item``."""
     size = f"least(item.size, {shingle_words})"
     run = f"array_join(transform(sequence(nth, nth + {size} - 1), at -> get(words, at)), ' ')"
-    return f"explode(array_distinct(transform(sequence(0, greatest(size(words) - {size}, 0)), nth -> {run}))) AS shingle"
+    starts = f"sequence(0, greatest(size(words) - {size}, 0))"
+    return f"explode(array_distinct(transform({starts}, nth -> {run}))) AS shingle"
 
 
 def _shingle_shares(items: DataFrame, shingle_words: int) -> DataFrame:
@@ -163,7 +166,7 @@ def _passages(docs: DataFrame, placements: DataFrame) -> DataFrame:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5, radius: int = 9
 ) -> DataFrame:
-    """Every ``doc_id`` and ``item_id`` that it holds, with the ``similarity``, ``first_word`` and ``n_words`` of the passage.
+    """Each ``doc_id`` and ``item_id`` in it, with the passage's ``similarity``, ``first_word`` and ``n_words``.
 
     Words are runs of letters and digits, in lower case. The similarity is the share of the item's shingles,
     weighted by their rarity in the benchmark, that the passage has; it must reach ``threshold``. An item

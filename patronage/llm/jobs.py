@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.sql import named
+from patronage.llm.chat_template import format_conversations
 from patronage.llm.corpus import read_corpus, with_ids
 from patronage.llm.decontamination import find_leaks
 from patronage.llm.exact_duplicates import find_exact_duplicates
@@ -14,6 +15,7 @@ from patronage.llm.line_dedup import remove_repeated_lines
 from patronage.llm.near_duplicates import find_near_duplicates
 from patronage.llm.packing import pack_pieces
 from patronage.llm.quality import score_quality
+from patronage.llm.reply_trees import as_reply_chains, best_branches
 from patronage.llm.tokens import tokenize_into_pieces
 from patronage.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from patronage.llm.url_rules import judge_urls
@@ -38,7 +40,7 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model learned from those of ``docs`` that are labelled toxic. Clean labels serve only to estimate the prior."""
+    """The model learned from those of ``docs`` that are labelled toxic. Clean labels only estimate the prior."""
     labels = training_labels(spark, data_dir, "toxic")
     (prior,) = labels.selectExpr("coalesce(avg(label), 0)").first()
     return train_toxicity(with_ids(docs, labels.where("label = 1").select("doc_id")), docs, prior)
@@ -55,6 +57,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus(spark, data_dir, "documents"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the chat template, with the spans of the assistant's texts."""
+    return format_conversations(best_branches(as_reply_chains(read_corpus(spark, data_dir, "conversations"))))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by its site ``rule`` or, failing one, by a ``host_pattern`` of unwanted words."""
     rules = [(pattern, action, 1) for pattern, action in SITE_RULES.items()]
@@ -76,7 +83,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good. Documents have no URL; their source is the host, their language the path."""
+    """Every document's chance of being good. For want of a URL, its source is the host and its language the path."""
     docs = read_corpus(spark, data_dir, "documents")
     scores = score_quality(docs, training_labels(spark, data_dir, "quality"), ["source", "lang"])
     return scores.selectExpr(
@@ -116,3 +123,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *named(contaminated="best IS NOT NULL", similarity="coalesce(best, 0)", passages="coalesce(passages, array())"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        page_texts,
+        quality_scores,
+        toxicity_scores,
+        exact_duplicate_groups,
+        deduplicated_lines,
+        near_duplicate_groups,
+        benchmark_contamination,
+        formatted_conversations,
+        packed_sequences,
+    )
+}

@@ -34,8 +34,8 @@ def _lower_ascii(text: Column) -> Column:
 
 def host_and_path(url: str) -> list[Column]:
     """The ``host`` after the first ``://``, with A-Z lower-cased, and the ``path``; both empty if there is none."""
-    text, parts = F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)"
-    return [_lower_ascii(F.regexp_extract(text, parts, 1)).alias("host"), F.regexp_extract(text, parts, 2).alias("path")]
+    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    return [_lower_ascii(host).alias("host"), path.alias("path")]
 
 
 def _tokens(host: Column, path: Column, token: str) -> Column:

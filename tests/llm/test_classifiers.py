@@ -17,7 +17,8 @@ VOCABULARY = words(300, "vocabulary")
 def made_up_text(number, insult):
     """Ordinary words, and three forms of an invented insult if one is given."""
     rng = random.Random(number)
-    return " ".join(rng.choices(VOCABULARY, k=rng.randint(10, 150)) + [insult + rng.choice("aeiou") for _ in insult[:3]])
+    forms = [insult + rng.choice("aeiou") for _ in range(3 if insult else 0)]
+    return " ".join(rng.choices(VOCABULARY, k=rng.randint(10, 150)) + forms)
 
 
 def test_toxicity_is_learned_from_a_few_positives_and_generalises_to_new_inflections(spark):
@@ -45,18 +46,17 @@ def test_without_any_term_every_text_gets_about_the_prior(spark, rows):
 
 
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
-    first, second = (
-        rows_of(bounded_sample(spark.range(3000, numPartitions=parts).selectExpr("if(id % 3 = 0, 0, id) AS id"), "id", 50))
-        for parts in (1, 5)
-    )
+    frames = (spark.range(3000, numPartitions=parts).selectExpr("if(id % 3 = 0, 0, id) AS id") for parts in (1, 5))
+    first, second = (rows_of(bounded_sample(frame, "id", 50)) for frame in frames)
     assert first == second and len(set(first)) == len(first) == 50
 
 
 def scores_for_equal_texts(spark, rate_of):
-    """Twenty sites with two sections of thirty labelled pages, then four unlabelled pages."""
+    """Twenty sites with two sections of thirty labelled pages, one with a single bad page, and four to score."""
     rng = random.Random(0)
     places = [(site, section) for site in range(20) for section in "ab" for _ in range(30)]
-    labels = pd.DataFrame({"doc_id": range(1201), "label": [int(rng.random() < rate_of(*place)) for place in places] + [0]})
+    drawn = [int(rng.random() < rate_of(*place)) for place in places]
+    labels = pd.DataFrame({"doc_id": range(1201), "label": [*drawn, 0]})
     places += [("sparse", "a"), (0, "a"), (1, "a"), (1, "b"), ("sparse", "a")]
     urls = [f"https://{site}.test/{section}/page" for site, section in places]
     docs = spark.createDataFrame(pd.DataFrame({"doc_id": range(len(urls)), "url": urls, "text": prose(50, 0)}))

@@ -77,7 +77,8 @@ def test_shared_wording_weighs_little_and_odd_rows_are_defined(spark):
     rows += [(None, leak), (5, long), (6, f"{leak} {leak}"), (7, prose(12, "x"))]
     docs = documents(spark, rows, clashing=["item_id", "words", "start"])
     expected = [(2, 3, 0), (2, 5, 0), (5, 4, 50_000), (6, 3, 0), (7, None, 0)]
-    assert rows_of(find_leaks(docs, benchmark(spark, items * 2)), "doc_id", "item_id", "first_word") == in_order(expected)
+    leaks = find_leaks(docs, benchmark(spark, items * 2))
+    assert rows_of(leaks, "doc_id", "item_id", "first_word") == in_order(expected)
 
 
 @pytest.mark.parametrize("docs, items", [([], [(1, "a b c")]), ([(1, "a b c")], [])])

@@ -30,7 +30,10 @@ def held_out_labels(corpus):
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(jobs.exact_duplicate_groups, statements.EXACT_DUPLICATE_GROUPS_SQL), (jobs.url_verdicts, statements.URL_VERDICTS_SQL)],
+    [
+        (jobs.exact_duplicate_groups, statements.EXACT_DUPLICATE_GROUPS_SQL),
+        (jobs.url_verdicts, statements.URL_VERDICTS_SQL),
+    ],
     ids=["exact duplicates", "urls"],
 )
 def test_job_returns_the_rows_of_its_statement(spark, data_dir, corpus, job, sql):
@@ -92,7 +95,8 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases_and_no_others(spark, sid
     rows += [(100, rows[50][1]), (101, f"{prose(30, 'own')}\n{rows[51][1]}."), (102, prose(42, 52))]
     rows += [(103, f"{prose(30, 'host')} {prose(20, 'item')}"), (104, None), (105, ""), (106, prose(20_000, "long"))]
     rows += [(None, "nameless"), rows[60]]
-    docs = documents(spark, rows, clashing=["score", "doc", "lines_removed"]).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, rows, clashing=["score", "doc", "lines_removed"])
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     staying = [doc_id for doc_id, _ in rows]
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(10), [100], [60, 102], [103]]):
         stage(spark, docs, side_tables).write.parquet(f"{side_tables}/{name}")

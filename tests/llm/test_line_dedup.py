@@ -65,7 +65,7 @@ def test_odd_rows_and_a_plan_without_python(spark):
     ]
     docs = documents(spark, [case[:2] for case in cases], clashing=["lines", "version", "doc", "lines_removed"])
     found = remove_repeated_lines(docs)
-    assert rows_of(found) == in_order((doc_id, text, "mine", "mine", "mine", removed) for doc_id, _, text, removed in cases)
+    assert rows_of(found) == in_order((doc_id, text, *["mine"] * 3, removed) for doc_id, _, text, removed in cases)
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 

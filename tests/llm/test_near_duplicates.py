@@ -47,7 +47,8 @@ def test_dense_groups_chains_and_odd_rows_match_brute_force(spark):
     strings += [" ".join(chain[first : first + 80]) for first in range(0, 300, 9)]
     strings += [f"{prose(60, 'boilerplate')} {prose(rng.randint(5, 30), n)}" for n in range(60)]
     strings += [prose(34, "edge"), prose(44, "edge"), prose(33, "below"), prose(44, "below")]
-    strings += [None, "", " \n", "two words", "TWO\t words\r\n", "two words more", "É", "é", "a\xa0b", "a b", "x " * 9, "x " * 5]
+    strings += [None, "", " \n", "two words", "TWO\t words\r\n", "two words more"]
+    strings += ["É", "é", "a\xa0b", "a b", "x " * 9, "x " * 5]
     strings += [prose(30_000, "long"), prose(30_100, "long")]
     rng.shuffle(strings)
     rows = [*enumerate(strings, -5), (0, strings[5]), (None, strings[7]), (900, prose(9, 1)), (900, prose(40, 2))]
@@ -81,7 +82,8 @@ def test_the_depth_of_a_region_adapts_to_its_density(spark):
 @pytest.mark.parametrize("block_edges", [15, 1000])
 def test_components_of_paths_and_hubs(spark, block_edges):
     nodes = random.Random(2).sample(range(-500, 500), 90)
-    edges = [*zip(nodes[:25], nodes[1:26]), *((nodes[30], node) for node in nodes[30:70]), *zip(nodes[70:80], nodes[80:])]
+    edges = [*zip(nodes[:25], nodes[1:26]), *((nodes[30], node) for node in nodes[30:70])]
+    edges += zip(nodes[70:80], nodes[80:])
     found = connected_components(spark.createDataFrame(edges, "a long, b long").coalesce(1), block_edges)
     assert rows_of(found) == in_order(pair for pair in roots(nodes, edges).items() if pair[0] != pair[1])
 

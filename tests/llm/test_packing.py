@@ -38,7 +38,7 @@ def fewest_bins(lengths, capacity):
     best = [(1, 0)]
     for subset in range(1, 2 ** len(lengths)):
         before = ((*best[subset ^ 1 << nth], size) for nth, size in enumerate(lengths) if subset >> nth & 1)
-        best.append(min((bins, fill + size) if fill + size <= capacity else (bins + 1, size) for bins, fill, size in before))
+        best.append(min((n, fill + size) if fill + size <= capacity else (n + 1, size) for n, fill, size in before))
     return best[-1][0]
 
 
@@ -91,7 +91,8 @@ def test_sequences_hold_every_document_once_and_only_long_ones_are_cut(spark, na
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         ends = range(len(ids) % 64 or 64, len(ids) + 1, 64)
-        expected += [(doc_id, n, max(end - 64, 0), ids[max(end - 64, 0) : end].tobytes(), 7) for n, end in enumerate(ends)]
+        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+            expected.append((doc_id, piece, start, ids[start:end].tobytes(), 7))
     assert rows_of(packed, "doc_id", "piece", "start", "token_ids", "row") == in_order(expected)
 
     sequences = defaultdict(bytes)

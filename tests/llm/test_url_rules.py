@@ -59,7 +59,7 @@ def test_indexed_rules_decide_like_trying_every_rule(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_certain_token(spark):
-    addresses = spark.range(50).selectExpr("if(id < 2, 'rare.test', 'usual.test') AS host", "concat('/en/', id) AS path")
+    addresses = spark.range(50).selectExpr("if(id < 2, 'rare.test', 'usual.test') AS host", "'/en/' || id AS path")
     index = index_rules(rules(spark, dict.fromkeys(["rare.test/en/", "test/de/unsure", "*x*"], "block")), addresses)
     assert dict(rows_of(index, "pattern", "token")) == {"rare.test/en/": "rare", "test/de/unsure": "/de", "*x*": ""}
 
