@@ -209,5 +209,5 @@ def churn_retrain_on_drift(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def churn_recalibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refit the first model's calibrator on each extract whose churn rate has shifted; adopt it if it does better."""
+    """Refit the first model's calibrator on each extract; adopt it where churn has shifted and it does better."""
     return retraining.recalibrate_on_shift(Run(spark, data_dir, output_dir))

@@ -135,7 +135,7 @@ def recalibration(run: Run, date: str) -> dict:
     figures = ["avg(churn) AS churn_rate"]
     for when in ("before", "after"):
         figures += [f"avg({when}) AS expected_{when}", f"avg(pow({when} - churn, 2)) AS brier_{when}"]
-    judged = scored.selectExpr(*figures).selectExpr("*", "(brier_after < brier_before) IS TRUE AS adopted")
+    judged = scored.selectExpr(*figures).selectExpr("*", "(brier_after < brier_before) IS TRUE AS is_better")
     return judged.first().asDict()
 
 
@@ -146,19 +146,20 @@ def recalibrated_scores(run: Run, date: str) -> DataFrame:
 
 
 def _recalibrate(run: Run, date: str, due: bool) -> dict:
-    record = recalibration(run, date=date) if due else {"adopted": False}
-    if record["adopted"]:
+    record = recalibration(run, date=date)
+    adopted = due and record["is_better"]
+    if adopted:
         recalibrated_scores(run, date=date)
-    return {"refresh_date": date, "recalibrated": due, **record}
+    return {"refresh_date": date, "triggered": due, **record, "adopted": adopted}
 
 
 def recalibrate_on_shift(run: Run) -> DataFrame:
-    """One row per refresh: whether its churn rate called for a new calibrator, how that did, and if it was adopted."""
+    """Try a new calibrator on every refresh; it is adopted where the churn rate has shifted and it does better."""
     drift = refresh_drift(run.read("subscribers"), run.read("subscriber_refreshes"))
     triggers = sorted(drift.selectExpr("string(refresh_date)", f"({CHURN_HAS_SHIFTED}) IS TRUE").collect())
     records = run.together(*(partial(_recalibrate, date=date, due=due) for date, due in triggers))
     schema = (
-        "refresh_date string, recalibrated boolean, churn_rate double, expected_before double, "
+        "refresh_date string, triggered boolean, churn_rate double, expected_before double, "
         "expected_after double, brier_before double, brier_after double, adopted boolean"
     )
     return run.spark.createDataFrame(records, schema).withColumns(assigned(refresh_date="date(refresh_date)"))

@@ -341,8 +341,8 @@ def test_a_shifted_churn_rate_gets_a_new_calibrator(spark, data_dir, tmp_path):
     extracts += [{**row, "refresh_date": date(2023, 3, 1), "churn": "Yes"} for row in accounts]
     folder = write_tables(tmp_path / "data", subscribers=accounts, subscriber_refreshes=extracts)
     same, shifted = jobs.churn_recalibration(spark, folder, f"{tmp_path}/output").collect()
-    assert (same.recalibrated, same.brier_after, same.adopted) == (False, None, False)
-    assert (shifted.recalibrated, shifted.expected_after, shifted.brier_after, shifted.adopted) == (True, 1, 0, True)
+    assert (same.triggered, same.adopted) == (False, False)
+    assert (shifted.triggered, shifted.expected_after, shifted.brier_after, shifted.adopted) == (True, 1, 0, True)
     scored = read_stage(tmp_path / "output", "churn/refreshes/2023-03-01/recalibrated_scores")
     assert set(scored.churn_probability) == {1}
 
