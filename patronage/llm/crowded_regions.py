@@ -29,9 +29,8 @@ def meeting_points(sets: DataFrame, percent: int) -> DataFrame:
 
     Each comes with its ``hub``: of the documents that have it, the one with the most to spare.
     """
-    entries = sets.selectExpr(
-        "doc_id", "hash(shingles) AS version", "size(shingles) AS size", "explode(shingles) AS shingle"
-    )
+    measured = sets.select("*", *named(version="hash(shingles)", size="size(shingles)"))
+    entries = measured.selectExpr("doc_id", "version", "size", "explode(shingles) AS shingle")
     # Counts and hubs are stored, because Spark splits a hot key only in a join of two plain shuffles.
     repeated = materialize(entries.groupBy("shingle").count().where("count > 1"))
     remaining = "row_number() OVER (PARTITION BY doc_id, version ORDER BY count DESC, shingle) AS remaining"
