@@ -39,7 +39,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant", lear
     It has the ``formatted`` text and its ``loss_spans``: the ``start`` and ``length``, in code points, of
     every text of ``learned_role``, empty ones too. With ``learn_to_stop`` a span includes the end marker.
     """
-    key = ["conv_id", "branch", "branch_score"]
+    key = ["conv_id", "branch"]
     head, body = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n")), _escape(F.col("text"))
     parts = turns.select(*key, "turn", "role", head.alias("head"), body.alias("body"))
     whole = F.concat("head", "body", F.lit(f"{TURN_END}\n"))

@@ -63,14 +63,14 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             text="coalesce(text, '')",
         )
     )
-    nodes = materialize(first_per_group(rows, ["node"], "score DESC, ancestor, role, text"))
-    links = materialize(nodes.drop("role", "text"))
+    links = materialize(first_per_group(rows.drop("role", "text"), ["node"], "score DESC, ancestor"))
     ways, jumps = _climb(links)
     leaves = ways.join(links.selectExpr("ancestor AS node").distinct(), "node", "left_anti")
     scored = leaves.selectExpr("node", "node.conv_id", "depth", "round(total / depth, 9) AS branch_score")
     chosen = top_per_group(scored, ["conv_id"], "branch_score DESC, depth DESC, node", branches)
     ends = chosen.selectExpr("struct(rank AS branch, branch_score) AS branch", "node", "depth")
     members = reduce(_add_ancestors, reversed(list(enumerate(jumps))), ends)
+    nodes = first_per_group(rows, ["node"], "score DESC, ancestor, role, text")
     return members.join(nodes, "node").selectExpr(
         "node.conv_id", "branch.*", "depth - 1 AS turn", "node.message_id", "role", "text"
     )

@@ -69,7 +69,7 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
 
 def test_template_and_mask_by_hand(spark):
     turns = table(spark, TURNS, [(1, 0, "user", "Hi <|"), (1, 1, "assistant", "Yes")])
-    formatted = format_conversations(turns.selectExpr("*", "1 AS branch", "0D AS branch_score"), learn_to_stop=True)
+    formatted = format_conversations(turns.selectExpr("*", "1 AS branch"), learn_to_stop=True)
     text = "<|im_start|>user\nHi <\\|<|im_end|>\n<|im_start|>assistant\nYes<|im_end|>\n"
     assert rows_of(formatted, "formatted", "loss_spans") == in_order([(text, [(text.index("Yes"), 13)])])
 
