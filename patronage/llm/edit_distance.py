@@ -10,7 +10,7 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _longest_common(end: str, first: str, second: str, most: str) -> str:
+def longest_common(end: str, first: str, second: str, most: str) -> str:
     """How many characters, up to ``most``, the strings share at their ``left`` or ``right`` end, by binary search."""
     longer = "known + shiftleft(1, power)"
     holds = f"{longer} <= {most} AND {end}({first}, {longer}) = {end}({second}, {longer})"
@@ -50,7 +50,13 @@ def within_edits(first: str, second: str, limit: int) -> str:
         return f"array_remove(split(substr({text}, head + 1, length({text}) - head - tail), ''), '')"
 
     distance = let("xs", core(first), let("ys", core(second), _banded_distance("xs", "ys", limit)))
-    distance = let("tail", _longest_common("right", first, second, "shorter - head"), distance)
-    distance = let("head", _longest_common("left", first, second, "shorter"), distance)
+    distance = let("tail", longest_common("right", first, second, "shorter - head"), distance)
+    distance = let("head", longest_common("left", first, second, "shorter"), distance)
     distance = let("shorter", f"least(length({first}), length({second}))", distance)
     return f"if(abs(length({first}) - length({second})) > {limit}, false, {distance} <= {limit})"
+
+
+def bigram_parities(text: str) -> str:
+    """64 bits, each flipped by some pairs of successive characters. One edit flips at most four of them."""
+    bigrams = f"regexp_extract_all({text}, '(?s)(?=(..)).', 1)"
+    return f"aggregate({bigrams}, 0L, (bits, bigram) -> bits ^ shiftleft(1L, hash(bigram) & 63))"

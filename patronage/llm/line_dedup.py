@@ -1,10 +1,8 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Near copies are found by a segment-partition join (Pass-Join; Li et al., 2011). A line is indexed by one
-segment more than the edits allowed, so any line that near has one of them unchanged and almost in place.
-Every line probes the indexes of the lengths it could match with the substrings at those places.
-
-Only hashes travel until a line is known to share a segment with another. It is all Spark SQL.
+Near copies are found by a segment-partition join (see :mod:`~patronage.llm.segment_index`) and verified by
+a banded bit-parallel edit distance. Only hashes travel until a line is known to share a segment with
+another. It is all Spark SQL.
 """
 
 from __future__ import annotations
@@ -12,106 +10,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sql import array_of, named
+from patronage.functions.sql import named
 from patronage.llm.corpus import texts, with_ids
-from patronage.llm.edit_distance import let, within_edits
+from patronage.llm.edit_distance import bigram_parities, let, within_edits
+from patronage.llm.segment_index import SegmentIndex
 from patronage.operators.skew import broadcast_if_small
 from patronage.plans.execution import materialize
 
+MIN_LENGTH = 20
+
 _LINES = "split(text, '\\n')"
 # Tells apart different texts that come under one id.
 _VERSION = "hash(text)"
+_DOCUMENT = ["doc_id", "version"]
+_PLACE = "struct(doc_id, version, position) AS place"
 
 
-def _segment_width(length: str, max_edits: int) -> str:
-    """Lines of similar length share a width, so most lines probe one index and not one per length."""
-    even = f"int(({length}) div {max_edits + 1})"
-    return f"if({even} < 16, {even}, {even} & -8)"
-
-
-def _substring_key(width: str, segment: int, shift: int, max_edits: int) -> str:
-    """The key of a segment's place, moved inward by ``shift``. Places are counted from the nearer end of the line."""
-    if 2 * segment <= max_edits:
-        start = f"{segment} * {width} + {shift} + 1"
-    else:
-        start = f"-({max_edits - segment + 1} * {width} + {shift})"
-    return f"xxhash64({width}, {segment}, substr(line, {start}, {width}))"
-
-
-def _segments(max_edits: int) -> str:
-    return array_of(_substring_key("width", segment, 0, max_edits) for segment in range(max_edits + 1))
-
-
-def _probes(max_edits: int) -> str:
-    """The keys under which a line that is near enough must be indexed.
-
-    Some segment is intact with at most as many edits on either side as there are segments on that side,
-    and only those edits can have moved it.
-    """
-    keys = [
-        _substring_key("w", segment, shift, max_edits)
-        for segment in range(max_edits + 1)
-        for reach in [min(segment, max_edits - segment)]
-        for shift in range(-reach, reach + 1)
-    ]
-    return f"flatten(transform(widths, w -> {array_of(keys)}))"
-
-
-def _lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """Every ``line`` that is long enough to count, with its ``size`` and its ``place`` in the corpus."""
+def _distinct_lines(docs: DataFrame, index: SegmentIndex, min_length: int) -> DataFrame:
+    """The first ``place`` and the ``keys`` of each distinct line that is long enough to count."""
     rows = texts(docs).where("doc_id IS NOT NULL").selectExpr("doc_id", f"{_VERSION} AS version", "text")
-    lines = rows.selectExpr("doc_id", "version", f"posexplode({_LINES}) AS (position, line)")
-    placed = lines.select("line", *named(size="length(line)", place="struct(doc_id, version, position)"))
-    return placed.where(f"size >= {min_length}")
-
-
-def _distinct_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each distinct line's first ``place`` and its ``keys``: its own segments, then its other probes."""
-    nearby = array_of(_segment_width(f"size + {more}", max_edits) for more in range(-max_edits, max_edits + 1))
-    lines = _lines(docs, min_length).select(
-        "*", *named(width=_segment_width("size", max_edits), widths=f"array_distinct({nearby})")
-    )
+    lines = rows.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (position, rest)", "0L AS parent")
+    keyed = index.with_keys(lines.where(f"length(rest) >= {min_length}"))
     # Lines are taken as equal if the 64-bit hashes of the whole and of every segment are.
-    keys = f"array_union({_segments(max_edits)}, {_probes(max_edits)})"
-    return lines.groupBy(*named(whole="xxhash64(line)", keys=keys)).agg(*named(place="min(place)")).drop("whole")
+    equal = keyed.selectExpr(_PLACE, "keys", "xxhash64(rest) AS whole").groupBy("whole", "keys")
+    return equal.agg(*named(place="min(place)")).drop("whole")
 
 
-def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """The lines that share a ``key`` with another, once per such key, now with their text."""
+def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+    """The lines that share a key with another: ``place``, those ``keys``, the ``line`` and its ``parities``."""
     keys = distinct.selectExpr("place", "posexplode(keys) AS (nth, key)")
-    keys = keys.selectExpr("key", "place", f"nth <= {max_edits} AS indexed")
-    counts = keys.groupBy("key").agg(*named(holders="count(*)", indexed="any(indexed)"))
-    shared = materialize(counts.where("indexed AND holders > 1").selectExpr("key", f"holders > {crowd} AS crowded"))
-    wanted = keys.join(broadcast_if_small(shared), "key").selectExpr("place.*", "key", "indexed", "crowded")
-    wanted = materialize(
-        wanted.groupBy("doc_id", "version").agg(*named(wanted="collect_list(struct(position, key, indexed, crowded))"))
-    )
+    counts = keys.groupBy("key").agg(*named(holders="count(*)", indexed=f"any(nth <= {max_edits})"))
+    shared = materialize(counts.where("indexed AND holders > 1").select("key"))
+    lines = keys.join(broadcast_if_small(shared), "key").groupBy("place").agg(*named(keys="collect_list(key)"))
+    by_document = lines.select("place.*", "keys").groupBy(*_DOCUMENT)
+    wanted = materialize(by_document.agg(*named(wanted="collect_list(struct(position, keys))")))
     sources = with_ids(texts(docs), wanted.select("doc_id")).withColumn("version", F.expr(_VERSION))
-    split = sources.join(wanted, ["doc_id", "version"]).selectExpr("doc_id", "version", "wanted", f"{_LINES} AS lines")
-    found = split.selectExpr("doc_id", "version", "lines", "inline(wanted)")
-    line = named(place="struct(doc_id, version, position)", line="get(lines, position)")
-    return found.select("key", "indexed", "crowded", *line)
-
-
-def _split_crowds(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Give the lines under a crowded key finer keys, without parting any two that are near.
-
-    The alphabet is divided into classes. An edit touches at most two of them, so near lines agree on
-    the characters of at least one class, in order. Lines made from one template mostly agree on none.
-    """
-    classes = 2 * max_edits + 1
-    finer = array_of(f"xxhash64(key, {nth}, filter(codes, code -> code % {classes} = {nth}))" for nth in range(classes))
-    codes = "transform(split(line, ''), letter -> ascii(letter))"
-    keys = f"if(crowded, {let('codes', codes, finer)}, array(key))"
-    return suspects.selectExpr("place", "line", "length(line) AS size", "indexed", f"explode({keys}) AS key")
+    return (
+        sources.join(wanted, _DOCUMENT)
+        .selectExpr(*_DOCUMENT, "wanted", f"{_LINES} AS lines")
+        .selectExpr(*_DOCUMENT, "lines", "inline(wanted)")
+        .selectExpr(_PLACE, "keys", "get(lines, position) AS line")
+        .selectExpr("*", f"{bigram_parities('line')} AS parities")
+    )
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(suspects: DataFrame, index: SegmentIndex) -> DataFrame:
     """The ``place`` of every line with an earlier one that is near. The join stops at the first, and forms no pairs."""
-    index = suspects.where("indexed").select(*named(segment="key", earlier="place", other="line", other_size="size"))
-    plausible = f"earlier < place AND abs(size - other_size) <= {max_edits}"
-    near = F.expr(f"key = segment AND if({plausible}, {within_edits('line', 'other', max_edits)}, false)")
-    return suspects.join(index, near, "left_semi").select("place")
+    whole = suspects.select("*", *named(length="length(line)", parent="0L", indexed="true", rest="line"))
+    probes = index.split_crowds(index.entries(whole).where("array_contains(keys, key)").drop("keys"))
+    others = probes.where("indexed").toDF(*(f"other_{name}" for name in probes.columns))
+    plausible = (
+        f"bit_count(parities ^ other_parities) <= {4 * index.max_edits}"
+        f" AND abs(length - other_length) <= {index.max_edits} AND other_place < place"
+    )
+    near = f"key = other_key AND if({plausible}, {within_edits('line', 'other_line', index.max_edits)}, false)"
+    return probes.join(others, F.expr(near), "left_semi").select("place")
 
 
 def _cleaned(min_length: int) -> str:
@@ -124,7 +77,7 @@ def _cleaned(min_length: int) -> str:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, crowd: int = 64, column: str = "lines_removed"
+    docs: DataFrame, max_edits: int = 2, min_length: int = MIN_LENGTH, crowd: int = 512, column: str = "lines_removed"
 ) -> DataFrame:
     """Drop from ``text`` every line within ``max_edits`` of an earlier one, and count them in ``column``.
 
@@ -138,12 +91,13 @@ def remove_repeated_lines(
     """
     if min_length <= max_edits:
         raise ValueError("min_length must exceed max_edits, or any two short lines would be near")
-    distinct = materialize(_distinct_lines(docs, max_edits, min_length))
-    suspects = materialize(_split_crowds(_suspects(docs, distinct, max_edits, crowd), max_edits))
-    firsts = distinct.join(_near_repeats(suspects, max_edits), "place", "left_anti").select("place.*")
-    staying = firsts.groupBy("doc_id", "version").agg(*named(staying="collect_list(position)"))
+    index = SegmentIndex(max_edits, crowd)
+    distinct = materialize(_distinct_lines(docs, index, min_length))
+    suspects = materialize(_suspects(docs, distinct, max_edits))
+    firsts = distinct.join(_near_repeats(suspects, index), "place", "left_anti").select("place.*")
+    staying = firsts.groupBy(*_DOCUMENT).agg(*named(staying="collect_list(position)"))
 
     rows = docs.select(F.struct("*").alias("doc"), *named(doc_id="bigint(doc_id)", version=_VERSION))
-    cleaned = rows.join(staying, ["doc_id", "version"], "left").select("doc", *named(new=_cleaned(min_length)))
+    cleaned = rows.join(staying, _DOCUMENT, "left").select("doc", *named(new=_cleaned(min_length)))
     doc = F.col("doc").withField("text", F.col("new.text")).withField(f"`{column}`", F.col("new.removed"))
     return cleaned.select(doc.alias("doc")).select("doc.*")

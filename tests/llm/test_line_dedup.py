@@ -1,6 +1,8 @@
 """The bit-parallel distance and the segment join agree with plain dynamic programming over all pairs."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pandas as pd
 import pytest
@@ -34,7 +36,7 @@ def test_banded_distance_equals_levenshtein(spark, limit):
     assert set(rows_of(judged)) == {(True, True), (False, False)}
 
 
-@pytest.mark.parametrize("max_edits, crowd", [(1, 64), (2, 2), (3, 64)])
+@pytest.mark.parametrize("max_edits, crowd", [(1, 512), (2, 2), (3, 12)])
 def test_removed_lines_match_brute_force(spark, max_edits, crowd):
     rng, alphabet = random.Random(max_edits), "abcdefg é語"
     bases = ["".join(rng.choices(alphabet, k=size)) for size in (2, 5, 8, 12, 31, 32, 47, 48, 63, 64, 71, 72, 96, 200)]
@@ -75,5 +77,18 @@ def test_lines_from_one_template_are_not_all_compared(spark):
     assert found.where("lines_removed = doc_id % 2").count() == 20_000
 
 
+def test_templates_with_a_short_field_match_a_search_of_their_deletions(spark):
+    rng, earlier, rows, expected = random.Random(0), defaultdict(list), [], set()
+    for doc_id in range(30_000):
+        number, ending = f"{rng.randrange(10**9):09}", ("is on its way to you.", "was refunded in full.")[doc_id % 2]
+        rows.append((doc_id, f"Thank you for shopping with us. Your order with the number {number} {ending}"))
+        shortened = {(ending, *digits) for digits in combinations(number, 7)}
+        if any(is_within(number, other, 2) for key in shortened for other in earlier[key]):
+            expected.add((doc_id,))
+        for key in shortened:
+            earlier[key].append(number)
+    assert set(rows_of(remove_repeated_lines(documents(spark, rows)).where("lines_removed = 1"), "doc_id")) == expected
+
+
 def test_no_rows_give_none(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
