@@ -101,3 +101,14 @@ def remove_repeated_lines(
     cleaned = rows.join(staying, _DOCUMENT, "left").select("doc", *named(new=_cleaned(min_length)))
     doc = F.col("doc").withField("text", F.col("new.text")).withField(f"`{column}`", F.col("new.removed"))
     return cleaned.select(doc.alias("doc")).select("doc.*")
+
+
+def remnants(passages: DataFrame, min_length: int = MIN_LENGTH, min_words: int = 13) -> DataFrame:
+    """What is left of each ``text`` that several documents quote in mid-line, once its inner lines are removed.
+
+    Texts that lose nothing are left out, as are remnants of under ``min_words``, which could occur by chance.
+    """
+    stays = f"nth IN (0, size(lines) - 1) OR length(line) < {min_length}"
+    left = F.expr(let("lines", _LINES, f"array_join(filter(lines, (line, nth) -> {stays}), '\\n')"))
+    shortened = passages.where(left != F.col("text")).withColumn("text", left)
+    return shortened.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words)

@@ -14,6 +14,8 @@ from tests.llm.support import documents, in_order, prose, rows_of
 from tests.llm.test_near_duplicates import by_all_pairs
 from tests.support import assert_same_rows, auc
 
+ITEM = "\n".join(prose(10, part) for part in ("question", "choices", "answer"))
+
 
 @pytest.fixture(scope="module")
 def corpus(data_dir):
@@ -85,7 +87,7 @@ def test_toxicity_is_right_on_held_out_labels_and_never_reads_them(spark, data_d
 def side_tables(tmp_path):
     """Labels that call the first ten of a hundred documents toxic, and one benchmark item."""
     pd.DataFrame({"doc_id": range(100), "toxic": [1] * 10 + [0] * 90}).to_parquet(tmp_path / "labels.parquet")
-    pd.DataFrame({"item_id": [1], "text": [prose(20, "item")]}).to_parquet(tmp_path / "benchmark.parquet")
+    pd.DataFrame({"item_id": [1], "text": [ITEM]}).to_parquet(tmp_path / "benchmark.parquet")
     return str(tmp_path)
 
 
@@ -93,12 +95,12 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases_and_no_others(spark, sid
     # The insult is made up for the test.
     rows = [(n, prose(40, n) + " zorgl" * 3 * (n < 10)) for n in range(100)]
     rows += [(100, rows[50][1]), (101, f"{prose(30, 'own')}\n{rows[51][1]}."), (102, prose(42, 52))]
-    rows += [(103, f"{prose(30, 'host')} {prose(20, 'item')}"), (104, None), (105, ""), (106, prose(20_000, "long"))]
-    rows += [(None, "nameless"), rows[60]]
+    rows += [(103, f"{prose(30, 'host')} {ITEM} end"), (104, None), (105, ""), (106, prose(20_000, "long"))]
+    rows += [(107, f"{prose(9, 'before')} {ITEM} {prose(9, 'after')}"), (None, "nameless"), rows[60]]
     docs = documents(spark, rows, clashing=["score", "doc", "lines_removed"])
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     staying = [doc_id for doc_id, _ in rows]
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(10), [100], [60, 102], [103]]):
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(10), [100], [60, 102], [103, 107]]):
         stage(spark, docs, side_tables).write.parquet(f"{side_tables}/{name}")
         kept = spark.read.parquet(f"{side_tables}/{name}")
         for doc_id in dropped:
