@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronage.functions.sql import array_of, literal, named
 from patronage.llm.corpus import texts, with_ids

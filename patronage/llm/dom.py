@@ -1,8 +1,7 @@
-"""A page as a tree of block elements whose leaves are runs of text, and the features of its nodes."""
+"""A page as a tree of block elements whose leaves are runs of text."""
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -17,7 +16,6 @@ _INLINE = frozenset(
 )
 # Tags without content, and those that only frame the page.
 _NO_NODE = frozenset("area base col embed img input link meta param source track wbr html head body".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
@@ -46,10 +44,16 @@ class Node:
     tag: str
     article: bool = False
     furniture: bool = False
+    classes: str = ""
     text: str = ""
     chars: int = 0
     link_chars: int = 0
 
+    @property
+    def prose(self) -> int:
+        """The characters outside links."""
+        return self.chars - self.link_chars
+
 
 class _TreeBuilder(HTMLParser):
     """Tolerates unclosed and stray tags. Nodes are listed in page order, so parents come before their children."""
@@ -94,7 +98,8 @@ class _TreeBuilder(HTMLParser):
             self.end_run()
             while tag not in _INLINE and self.nodes[self._open[-1]].tag in ("p", *_CLOSES.get(tag, ())):
                 self._close_one()
-            self.nodes.append(Node(self._open[-1], len(self._open), tag, bool(words & _ARTICLE_WORDS), furniture))
+            marks = bool(words & _ARTICLE_WORDS), furniture, attributes.get("class") or ""
+            self.nodes.append(Node(self._open[-1], len(self._open), tag, *marks))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
         self._in_link |= tag == "a" and "href" in attributes
@@ -135,14 +140,6 @@ def parse(html: str) -> list[Node]:
     return nodes
 
 
-def _within(nodes: list[Node], marked: list[bool]) -> list[bool]:
-    """Whether each node is marked or lies in one that is."""
-    marked = list(marked)
-    for place, node in enumerate(nodes):
-        marked[place] |= marked[node.parent]
-    return marked
-
-
 def _around(nodes: list[Node], marked: list[bool]) -> list[bool]:
     """Whether each node is marked or holds one that is."""
     marked = list(marked)
@@ -153,83 +150,7 @@ def _around(nodes: list[Node], marked: list[bool]) -> list[bool]:
 
 def _review_furniture(nodes: list[Node]) -> None:
     """What wraps the headline and most of the prose is no furniture, whatever its name. A list of links is."""
-    prose = nodes[0].chars - nodes[0].link_chars
     for node, holds_core in zip(nodes, _around(nodes, [node.tag in ("h1", "main") for node in nodes])):
         if holds_core and node.tag not in ("header", "nav", "aside", "footer", "h1"):
-            node.furniture &= 2 * (node.chars - node.link_chars) <= prose
+            node.furniture &= 2 * node.prose <= nodes[0].prose
         node.furniture |= node.tag in ("ul", "ol") and node.link_chars > 0.9 * node.chars
-
-
-def marked_parts(nodes: list[Node]) -> tuple[list[bool], list[bool]]:
-    """Whether the page's own markup puts each node in its article, and whether in furniture.
-
-    Only the plainest marking that the page has counts: ``article``, else ``main``, else classes and ids.
-    """
-    in_furniture = _within(nodes, [node.furniture for node in nodes])
-    for tags in (("article",), ("main",), None):
-        marks = [
-            node.article and not hidden and node.chars > 0 and (tags is None or node.tag in tags)
-            for node, hidden in zip(nodes, in_furniture)
-        ]
-        if any(marks):
-            break
-    return _within(nodes, marks), in_furniture
-
-
-def _core(nodes: list[Node], in_furniture: list[bool]) -> list[bool]:
-    """Whether each node lies in the element whose own paragraphs hold the most prose, a headline counting for much."""
-    prose = [0.0] * len(nodes)
-    headline, paragraphs_since = None, 0
-    for place, node in enumerate(nodes):
-        if node.text and not in_furniture[place] and 2 * node.link_chars < node.chars:
-            block = nodes[node.parent]
-            if block.tag == "h1" and headline is None:
-                headline = node.parent
-                continue
-            holder = node.parent if block.chars > node.chars else block.parent
-            paragraphs_since += headline is not None
-            prose[holder] += node.chars - node.link_chars + (paragraphs_since == 1) * min(8 * node.chars, 1000)
-    best = max(range(len(nodes)), key=prose.__getitem__)
-    return _within(nodes, [place in (best, headline) for place in range(len(nodes))])
-
-
-# What each feature is believed to add to the log-odds of content, before any labelled page is seen.
-FEATURE_PRIORS = {
-    "element": -1.0,
-    "run": -1.0,
-    "in_article": 4.0,
-    "beside_article": -4.0,
-    "in_furniture": -14.0,
-    "in_core": 3.5,
-    "link_share": -3.5,
-    "log_length": 0.0,
-    "paragraph": 0.5,
-    "heading": 0.0,
-    "list_item": 0.0,
-    "copyright_sign": -2.0,
-}
-
-
-def features(nodes: list[Node], use_markup: bool = True) -> list[tuple]:
-    """A row of the ``FEATURE_PRIORS`` per node; without ``use_markup``, as if no element said what it is for."""
-    in_article, in_furniture = marked_parts(nodes) if use_markup else ([False] * len(nodes),) * 2
-    has_article, rows = any(in_article), []
-    for node, article, furniture, core in zip(nodes, in_article, in_furniture, _core(nodes, in_furniture)):
-        block = node.tag or nodes[node.parent].tag
-        rows.append(
-            (
-                bool(node.tag),
-                not node.tag,
-                article,
-                has_article and not article and not core,
-                furniture,
-                core and (article or not has_article or block == "h1"),
-                node.link_chars / max(node.chars, 1),
-                math.log1p(len(node.text)) / 5,
-                block == "p",
-                block in _HEADINGS,
-                block == "li",
-                "©" in node.text,
-            )
-        )
-    return rows

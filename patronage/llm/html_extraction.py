@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from patronage.functions.sql import array_of, named
 from patronage.llm.arrays import in_portions, offsets_of
 from patronage.llm.corpus import bounded_sample
-from patronage.llm.dom import FEATURE_PRIORS, Node, features, marked_parts, parse
+from patronage.llm.dom import Node, parse
+from patronage.llm.page_features import FEATURE_PRIORS, features, marked_parts
 from patronage.llm.tree_model import EDGE_PRIORS, Trees, fit_weights
 
 BLOCK_SEPARATOR = "\n\n"

@@ -7,7 +7,6 @@ import os
 import re
 import string
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np

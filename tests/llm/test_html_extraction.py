@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.llm.dom import features, parse
+from patronage.llm.dom import parse
 from patronage.llm.html_extraction import ContentModel, self_labelled_pages, train_content_model, with_main_text
+from patronage.llm.page_features import features
 from patronage.llm.tree_model import Trees
 from tests.llm.support import documents, in_order, prose, rows_of
 
@@ -21,6 +22,8 @@ LAYOUTS = [
     "<form id=page><div>{links}</div><div class=x1>{article}</div><div><p>&copy; {short}</div></form>",
     "<table><tr><td>{links}<td>{article}<td><p>{short}</table>",
     "<div><div>{article}</div><div><div><p>{short}</p></div><div><p>{short}</p></div></div></div>",
+    "<div>{links}</div>{article}<div><div><b>Ann</b><p>{long}</p></div><div><b>Bo</b><p>{long}</p></div></div>",
+    "<div class=a1>{article}</div><div><article><p>{short}</article><article><a href=b>{short}</a></article></div>",
     "<article>{article}<aside><p>{long}</aside><form><label>Mail</label><input></form><div hidden>{short}</div>"
     "<div class=share>{links}</div><script>let a = '</p>{short}'</script></article><div><p>{long}</p></div>",
 ]
