@@ -18,7 +18,8 @@ def table(spark, columns, rows):
 
 
 def messages(spark, rows):
-    return table(spark, MESSAGES, rows).selectExpr("*", "'user' AS role", "string(NULL) AS text", "0 AS node", "0 AS turn")
+    further = "'user' AS role", "string(NULL) AS text", "0 AS node", "0 AS turn"
+    return table(spark, MESSAGES, rows).selectExpr("*", *further)
 
 
 def paths_of(branches):
@@ -50,16 +51,18 @@ def test_cycles_orphans_repeats_and_nulls(spark):
 
 
 def test_hostile_texts_and_roles_survive_the_round_trip(spark):
-    rng, pieces = random.Random(1), [TURN_START, TURN_END, "<", "|", "\\", "<\\|", "\n", "\r", "%0A", "$1", "🙂", "assistant"]
+    rng = random.Random(1)
+    pieces = [TURN_START, TURN_END, "<", "|", "\\", "<\\|", "\n", "\r", "%0A", "$1", "🙂", "assistant"]
 
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randint(0, 6)))
 
     rows = [(n // 4, n % 4, rng.choice(["user", "assistant", hostile()]), hostile()) for n in range(400)]
-    rows += [(None, 1, "assistant", None), (None, 1, "user", "a"), (None, 1, "user", "a"), (None, None, None, "é" * 300_000)]
+    rows += [(None, 1, "assistant", None), (None, 1, "user", "a"), (None, 1, "user", "a")]
+    rows += [(None, None, None, "é" * 300_000)]
     formatted = format_conversations(best_branches(as_reply_chains(table(spark, TURNS, rng.sample(rows, len(rows))))))
-    read = formatted.select("conv_id", "formatted", read_turns("formatted"), read_learned_texts("formatted", "loss_spans"))
-    results = read.collect()
+    read_back = read_turns("formatted"), read_learned_texts("formatted", "loss_spans")
+    results = formatted.select("conv_id", "formatted", *read_back).collect()
     assert len(results) == 101
     for conv_id, text, turns, learned in results:
         given = [(role or "", said or "") for conv, _, role, said in rows if conv == conv_id]
