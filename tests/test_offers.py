@@ -264,7 +264,8 @@ def test_the_index_reaches_its_recall_and_scores_a_smaller_share_of_a_larger_sho
 
     visitors, few, many = factors("visitor_id", 1500), factors("item_id", 300), factors("item_id", 6000)
     seen = spark.range(1500).selectExpr("id AS visitor_id", "id AS item_id")
-    exact, likely = (pairs(likely_best_unseen_items(visitors, many, seen, recall, 10).toPandas()) for recall in (1, 0.9))
+    found = (likely_best_unseen_items(visitors, many, seen, recall, 10).toPandas() for recall in (1, 0.9))
+    exact, likely = map(pairs, found)
     assert len(exact & likely) >= 0.89 * len(exact)
     assert share_scored(many) < share_scored(few) / 2
 
