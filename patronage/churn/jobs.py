@@ -47,9 +47,8 @@ def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, calibrate and save the churn model; return its scores with the threshold that costs least."""
-    run = Run(spark, data_dir, output_dir)
-    threshold = stages.metadata(run)["threshold"]["threshold_pct"]
-    return stages.predictions(run).drop("rival_score").selectExpr("*", f"{threshold} AS threshold_pct")
+    scores, report = Run(spark, data_dir, output_dir).together(stages.predictions, stages.metadata)
+    return scores.selectExpr("*", f"{report['threshold']['threshold_pct']} AS threshold_pct")
 
 
 def churn_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

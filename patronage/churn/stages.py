@@ -106,21 +106,28 @@ def logistic_rival(run: Run) -> LogisticModel:
 
 @stage.table("churn/predictions", rules={"complete": "probability IS NULL", **range_rules(probability=(0, 1))})
 def predictions(run: Run) -> DataFrame:
-    """The classifier's and its rival's scores for every account."""
+    """The classifier's scores for every account."""
+    scored = churn_model(run).with_scores(split_table(run))
+    return scored.select("subscriber_id", "churn", "split", "raw_score", "probability")
+
+
+@stage.table("churn/held_out_predictions")
+def held_out_predictions(run: Run) -> DataFrame:
+    """The classifier's and its rival's scores for the test accounts."""
     main, rival = run.together(churn_model, logistic_rival)
-    columns = ("subscriber_id", "churn", "split", "raw_score", "probability")
-    return main.with_scores(split_table(run)).selectExpr(*columns, f"{rival.probability()} AS rival_score")
+    scored = main.with_probability(split_table(run).where("split = 'test'"))
+    return scored.selectExpr("subscriber_id", "churn", "probability", f"{rival.probability()} AS rival_score")
 
 
 @stage.document("churn/metadata")
 def metadata(run: Run) -> dict:
     """The validation report: features, row counts, test metrics, and the cheapest threshold with its saving."""
-    test = predictions(run).where("split = 'test'")
+    test = held_out_predictions(run)
     cases = as_cases(test, "subscriber_id", "probability", "churn")
     rivals = {"constant": "0.5D", "logistic": "rival_score", "main": "probability"}
     sizes, aucs, quality, cheapest = side_by_side(
         run.spark,
-        lambda: predictions(run).groupBy("split").count().collect(),
+        lambda: split_table(run).groupBy("split").count().collect(),
         lambda: metrics.compare_models(test, "churn", rivals).select("model_name", "auc").collect(),
         lambda: metrics.classification_metrics(cases).first(),
         lambda: decisions.threshold_costs(cases, decisions.COST_PAIRS[:1]).where("is_best").first(),
