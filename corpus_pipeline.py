@@ -24,24 +24,27 @@ from patronage.plans.execution import materialize, scratch_folder
 from patronage.session import build_session
 
 
-def _beside_whole_row(docs: DataFrame) -> DataFrame:
-    """The id and text, and the whole row as ``doc``, where no added column can clash with one of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The id and text, with the rest of the row as ``doc``, where no added column can clash with one of its own."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
+
+
+def _put_back(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not."""
-    scored = with_toxicity(_beside_whole_row(docs), toxicity_model(spark, docs, sf_dir))
-    return scored.where("score < 0.5").select("doc.*")
+    return _put_back(with_toxicity(_set_aside(docs), toxicity_model(spark, docs, sf_dir)).where("score < 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that repeat an earlier one, and the documents of which that leaves only white space."""
-    cleaned = remove_repeated_lines(_beside_whole_row(docs)).where(r"lines_removed = 0 OR text RLIKE '\\S'")
-    doc = F.col("doc").withField("text", F.col("text"))
+    cleaned = remove_repeated_lines(_set_aside(docs)).where(r"text RLIKE '\\S' OR lines_removed = 0")
     if "n_chars" in docs.columns:
-        doc = doc.withField("n_chars", F.expr("if(lines_removed = 0, doc.n_chars, length(text))"))
-    return cleaned.select(doc.alias("doc")).select("doc.*")
+        n_chars = F.expr("if(lines_removed = 0, doc.n_chars, length(text))")
+        cleaned = cleaned.withColumn("doc", F.col("doc").withField("n_chars", n_chars))
+    return _put_back(cleaned)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
