@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronage.llm.corpus import read_corpus, without_ids
 from patronage.llm.decontamination import find_leaks
 from patronage.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS, toxicity_model
-from patronage.llm.line_dedup import remove_repeated_lines
+from patronage.llm.line_dedup import remnants, remove_repeated_lines
 from patronage.llm.near_duplicates import drop_near_duplicates
 from patronage.llm.packing import assemble_sequences, pack_pieces
 from patronage.llm.tokens import tokenize_into_pieces
@@ -53,8 +53,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    return without_ids(docs, materialize(find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")).select("doc_id")))
+    """Drop the documents that hold an item of the benchmark, or what removing repeated lines has left of one."""
+    items = read_corpus(spark, sf_dir, "benchmark")
+    return without_ids(docs, materialize(find_leaks(docs, items.union(remnants(items))).select("doc_id")))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
