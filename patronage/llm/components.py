@@ -11,8 +11,8 @@ from patronage.functions.sql import named
 from patronage.plans.execution import materialize
 
 
-def _contract(block: pa.Table) -> pa.Table:
-    """A block of edges as stars that connect the same nodes."""
+def as_stars(block: pa.Table) -> pa.Table:
+    """A block of edges ``a`` and ``b`` as stars that connect the same nodes."""
     nodes, ends = np.unique([block["a"].to_numpy(), block["b"].to_numpy()], return_inverse=True)
     ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, block_edges: int = 1_000_000) -> Data
     """
     blocks = edges.count() // block_edges + 1
     dealt = edges.toDF("a", "b").withColumn("block", F.expr(f"pmod(xxhash64(a, b), {blocks})"))
-    stars = materialize(dealt.groupBy("block").applyInArrow(_contract, "node long, root long"))
+    stars = materialize(dealt.groupBy("block").applyInArrow(as_stars, "node long, root long"))
     while not _are_stars(stars):
         stars = _small_star(_large_star(stars))
     return stars

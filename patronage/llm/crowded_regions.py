@@ -3,16 +3,27 @@
 It is a prefix filter with positions (Xiao et al., 2008). With shingles ordered from rare to common, two
 documents share no more than either has ``remaining`` from their first common shingle on. Documents that
 share only boilerplate have too little remaining, and never meet. Near copies do meet, all at the same
-shingles, so they are first tied to the hub of each; only those that stay apart from it are paired further.
+shingles, so they are first tied to the hub of each. The strays, which stay apart from their hub, are then
+compared with the others around it in bounded tiles, and a tile returns only links that join components.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import itertools
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from patronage.functions.sql import named
-from patronage.plans.execution import materialize
+from patronage.llm.components import as_stars, connected_components
+from patronage.llm.shingles import link_matrix
+from patronage.plans.execution import materialize, spread
+
+_TILE = ["hub", "stray_part", "part"]
+# A document of more shingles than this takes the room of several in a tile.
+_USUAL_SHINGLES = 512
 
 
 def _enough(remaining: str, sizes: str, percent: int) -> str:
@@ -20,10 +31,6 @@ def _enough(remaining: str, sizes: str, percent: int) -> str:
     return f"{100 + percent}L * {remaining} >= {percent}L * ({sizes})"
 
 
-def _ordered(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    return pairs.selectExpr(f"least({first}, {second}) AS a", f"greatest({first}, {second}) AS b").distinct()
-
-
 def meeting_points(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles that could be the first that a document shares with a linked one.
 
@@ -48,17 +55,54 @@ def hub_pairs(points: DataFrame) -> DataFrame:
     """Each document with the hubs of its first and its last meeting point."""
     ends = "array(max_by(hub, struct(remaining, hub)), min_by(hub, struct(remaining, hub)))"
     hubs = points.where("hub != doc_id").groupBy("doc_id").agg(*named(hubs=ends))
-    return _ordered(hubs.selectExpr("doc_id", "explode(hubs) AS hub"), "doc_id", "hub")
+    pairs = hubs.selectExpr("doc_id", "explode(hubs) AS hub")
+    return pairs.selectExpr("least(doc_id, hub) AS a", "greatest(doc_id, hub) AS b")
 
 
-def open_pairs(points: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All pairs that could still join two of the ``components``. One of such a pair is outside the hub's."""
-    labelled = materialize(
-        points.join(components.toDF("doc_id", "root"), "doc_id", "left")
+def _with_roots(members: DataFrame, components: DataFrame) -> DataFrame:
+    own, of_hub = "coalesce(root, doc_id)", "coalesce(hub_root, hub)"
+    return (
+        members.join(components.toDF("doc_id", "root"), "doc_id", "left")
         .join(components.toDF("hub", "hub_root"), "hub", "left")
-        .select("shingle", "doc_id", "size", "remaining", *named(
-            root="coalesce(root, doc_id)", stray="coalesce(root, doc_id) != coalesce(hub_root, hub)"))
+        .select(*members.columns, *named(root=own, stray=f"{own} != {of_hub}"))
     )
-    could_link = _enough("least(x.remaining, y.remaining)", "x.size + y.size", percent)
-    meet = F.expr(f"x.shingle = y.shingle AND x.root != y.root AND {could_link}")
-    return _ordered(labelled.where("stray").alias("x").join(labelled.alias("y"), meet), "x.doc_id", "y.doc_id")
+
+
+def _compare_in_tiles(members: DataFrame, percent: int, trial: int | None) -> DataFrame:
+    """Links between the roots of each hub's strays and of all its members, or in a ``trial`` of a tile's worth."""
+
+    def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
+        rows, columns = np.nonzero(link_matrix(strays["shingles"], others["shingles"], percent))
+        return as_stars(pa.table({"a": strays["root"].take(rows), "b": others["root"].take(columns)}))
+
+    def tiled(rows: DataFrame, stray_part: str, part: str) -> GroupedData:
+        dealt = rows.selectExpr("hub", stray_part, part, "root", "shingles").toDF(*_TILE, "root", "shingles")
+        return spread(dealt, *_TILE).groupBy(*_TILE)
+
+    as_stray, as_member = f"pmod(xxhash64({trial or 0}, doc_id), stray_parts)", "pmod(xxhash64(doc_id), parts)"
+    if trial is None:
+        strays = tiled(members.where("stray"), as_stray, "explode(sequence(0, parts - 1))")
+        others = tiled(members, "explode(sequence(0, stray_parts - 1))", as_member)
+    else:
+        strays, others = tiled(members.where("stray"), as_stray, as_stray), tiled(members, as_member, as_member)
+    return strays.cogroup(others).applyInArrow(compare, "node long, root long")
+
+
+def complete_links(points: DataFrame, edges: DataFrame, sets: DataFrame, percent: int, tile_docs: int) -> DataFrame:
+    """Edges that connect what the stored ``edges`` do, and all linked documents that meet at one of the ``points``.
+
+    While strays fill more than a tile, each is tried against one tile of others, for as long as that halves
+    their number. Those that are left then meet everyone around their hubs, so no link is lost.
+    """
+    members, before = points.select("hub", "doc_id", "size").distinct(), math.inf
+    room = f"greatest(size / {_USUAL_SHINGLES}, 1) / {tile_docs}"
+    sizes = named(strays="count_if(stray)", stray_parts=f"ceil(sum(int(stray) * {room}))", parts=f"ceil(sum({room}))")
+    for trial in itertools.count():
+        components = connected_components(edges)
+        rooted = materialize(_with_roots(members, components))
+        hubs = materialize(rooted.groupBy("hub").agg(*sizes).where("strays > 0"))
+        (strays,) = hubs.where("stray_parts > 1").selectExpr("coalesce(sum(strays), 0)").first()
+        unsettled = rooted.join(hubs, "hub").join(sets, "doc_id")
+        if not 0 < strays < before / 2:
+            return components.union(_compare_in_tiles(unsettled, percent, None))
+        edges, before = materialize(components.union(_compare_in_tiles(unsettled, percent, trial))), strays

@@ -8,32 +8,30 @@ from pyspark.sql import functions as F
 from patronage.functions.sql import named
 from patronage.llm.components import connected_components
 from patronage.llm.corpus import with_ids
-from patronage.llm.crowded_regions import hub_pairs, meeting_points, open_pairs
+from patronage.llm.crowded_regions import complete_links, hub_pairs, meeting_points
 from patronage.llm.lsh_forest import Forest
 from patronage.llm.shingles import confirm_links, with_shingles
 from patronage.operators.ordering import first_per_group
 from patronage.plans.execution import materialize
 
 
-def _links(docs: DataFrame, originals: DataFrame, percent: int, shingle_words: int, forest: Forest) -> DataFrame:
+def _links(docs: DataFrame, neighbours: DataFrame, percent: int, shingle_words: int, tile_docs: int) -> DataFrame:
     """Edges that connect exactly the linked documents, without listing every link of a large group."""
-    neighbours = materialize(forest.neighbours(originals))
     involved = materialize(neighbours.selectExpr("explode(array(a, b)) AS doc_id").distinct())
     sets = materialize(with_shingles(with_ids(docs, involved).select("doc_id", "text").distinct(), shingle_words))
     points = meeting_points(with_ids(sets, neighbours.where("a = b").selectExpr("a AS doc_id")), percent)
     candidates = materialize(neighbours.where("a < b").union(hub_pairs(points)).distinct())
-    groups = connected_components(materialize(confirm_links(candidates, sets, percent)))
-    return groups.union(confirm_links(materialize(open_pairs(points, groups, percent)), sets, percent))
+    return complete_links(points, materialize(confirm_links(candidates, sets, percent)), sets, percent, tile_docs)
 
 
 def find_near_duplicates(
-    docs: DataFrame, percent: int = 75, shingle_words: int = 5, forest: Forest = Forest()
+    docs: DataFrame, percent: int = 75, shingle_words: int = 5, forest: Forest = Forest(), tile_docs: int = 1024
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, the smallest id it is linked to as ``component_id``, and ``kept``.
 
     Documents are linked if their sets of word shingles share at least ``percent`` of their union, and through
     chains of such links. No link is false; :class:`Forest` gives the chance of missing one. Equal sets enter
-    the forest once.
+    the forest once. ``tile_docs`` bounds a task of the exact check in crowded regions, and changes no result.
 
     A text with fewer words than a shingle is one shingle. A null or wordless one has none and is linked with
     nothing, nor is a row without an id, which is kept. Rows with the same id belong to one component and get
@@ -44,9 +42,9 @@ def find_near_duplicates(
     equal = linkable.groupBy("digest").agg(*named(original="min(doc_id)", last="max(doc_id)"))
     copies = linkable.join(materialize(equal.where("original < last")), "digest").where("doc_id > original")
     one_of_each = named(doc_id="min(doc_id)", stems="first(stems)", paths="first(paths)")
-    originals = linkable.groupBy("digest").agg(*one_of_each)
+    neighbours = materialize(forest.neighbours(linkable.groupBy("digest").agg(*one_of_each)))
 
-    edges = _links(docs, originals, percent, shingle_words, forest).union(copies.select("doc_id", "original"))
+    edges = _links(docs, neighbours, percent, shingle_words, tile_docs).union(copies.select("doc_id", "original"))
     components = connected_components(materialize(edges.distinct())).toDF("doc_id", "root")
     return signatures.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", *named(component_id="coalesce(root, doc_id)", kept="root IS NULL")

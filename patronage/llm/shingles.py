@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from patronage.llm.arrays import encode_words, in_portions, offsets_of
+from patronage.llm.arrays import encode_words, in_portions, offsets_of, ranges
 from patronage.llm.corpus import texts
 
+_COLUMNS_AT_ONCE = 2048
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,3 +60,25 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = "bigint(size(array_intersect(of_a, of_b)))"
     return both.where(f"{100 + percent} * {shared} >= {percent}L * (size(of_a) + size(of_b))").select("a", "b")
+
+
+def link_matrix(first: pa.ChunkedArray, second: pa.ChunkedArray, percent: int) -> np.ndarray:
+    """The same test for each of some sets with each of some others, by a matrix product over their common shingles."""
+    sizes = [pc.list_value_length(sets).to_numpy().astype(np.int64) for sets in (first, second)]
+    sides = []
+    for sets, size in zip((first, second), sizes):
+        shingles = pc.list_flatten(sets).to_numpy()
+        order = np.argsort(shingles)
+        sides.append((shingles[order], np.repeat(np.arange(len(sets)), size)[order], len(sets)))
+
+    def incidence(columns: np.ndarray, shingles: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+        starts, ends = (np.searchsorted(shingles, columns, side) for side in ("left", "right"))
+        matrix = np.zeros((count, len(columns)), np.float32)
+        matrix[rows[ranges(starts, ends - starts)], np.repeat(np.arange(len(columns)), ends - starts)] = 1
+        return matrix
+
+    common, shared = np.intersect1d(sides[0][0], sides[1][0]), np.zeros((len(first), len(second)))
+    for start in range(0, len(common), _COLUMNS_AT_ONCE):
+        of_first, of_second = (incidence(common[start : start + _COLUMNS_AT_ONCE], *side) for side in sides)
+        shared += of_first @ of_second.T
+    return (100 + percent) * shared >= percent * np.add.outer(*sizes)

@@ -57,6 +57,12 @@ def test_dense_groups_chains_and_odd_rows_match_brute_force(spark):
     assert rows_of(find_near_duplicates(docs)) == by_all_pairs(rows)
 
 
+def test_variants_of_a_missing_original_are_settled_in_tiles(spark):
+    rng, base = random.Random(3), words(100, "base")
+    rows = [(n, edited(base, rng.randint(2, 3), rng)) for n in range(500)]
+    assert rows_of(find_near_duplicates(documents(spark, rows), tile_docs=64)) == by_all_pairs(rows)
+
+
 def test_a_large_group_is_not_paired_up(spark, monkeypatch):
     rng, base, compared = random.Random(1), words(150, "base"), []
     confirm = near_duplicates.confirm_links
