@@ -41,17 +41,21 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant", lear
     """
     key = ["conv_id", "branch"]
     head, body = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n")), _escape(F.col("text"))
-    parts = turns.select(*key, "turn", "role", head.alias("head"), body.alias("body"))
-    whole = F.concat("head", "body", F.lit(f"{TURN_END}\n"))
+    parts = turns.select(
+        *key,
+        "turn",
+        F.concat(head, body, F.lit(f"{TURN_END}\n")).alias("whole"),
+        F.when(F.col("role") == learned_role, F.length(head)).alias("skipped"),
+    )
     earlier = Window.partitionBy(*key).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    unlearned_end = len("\n" if learn_to_stop else f"{TURN_END}\n")
     span = F.struct(
-        (F.coalesce(F.sum(F.length(whole)).over(earlier), F.lit(0)) + F.length("head")).alias("start"),
-        (F.length("body") + learn_to_stop * len(TURN_END)).alias("length"),
-    )
-    placed = parts.select(*key, "turn", whole.alias("whole"), F.when(F.col("role") == learned_role, span).alias("span"))
-    return placed.groupBy(*key).agg(
-        *named(formatted=f"array_join({ordered_list('whole', 'turn')}, '')", loss_spans="sort_array(collect_list(span))")
+        (F.coalesce(F.sum(F.length("whole")).over(earlier), F.lit(0)) + F.col("skipped")).alias("start"),
+        (F.length("whole") - F.col("skipped") - unlearned_end).alias("length"),
     )
+    placed = parts.withColumn("span", F.when(F.isnotnull("skipped"), span))
+    formatted = f"array_join({ordered_list('whole', 'turn')}, '')"
+    return placed.groupBy(*key).agg(*named(formatted=formatted, loss_spans="sort_array(collect_list(span))"))
 
 
 def read_turns(formatted: str) -> Column:
@@ -73,8 +77,6 @@ def read_learned_texts(formatted: str, loss_spans: str) -> Column:
     # Spark's substring walks the text from its start for every span; Python's slices do not.
     @F.pandas_udf("array<string>")
     def cut_out(texts: pd.Series, masks: pd.Series) -> pd.Series:
-        return pd.Series(
-            [[text[span["start"] : span["start"] + span["length"]] for span in mask] for text, mask in zip(texts, masks)]
-        )
+        return texts.combine(masks, lambda text, mask: [text[at["start"] : at["start"] + at["length"]] for at in mask])
 
     return F.transform(cut_out(formatted, loss_spans), _unescape)

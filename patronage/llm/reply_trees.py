@@ -16,9 +16,10 @@ from patronage.operators.ordering import first_per_group, top_per_group
 from patronage.plans.execution import materialize
 
 
-def _key(message: str) -> str:
+def _key(messages: DataFrame, message: str) -> str:
     """Structs are equal even where a field is null, so a null ``conv_id`` names a tree like any other."""
-    return f"if({message} IS NULL, NULL, named_struct('conv_id', conv_id, 'message_id', {message}))"
+    kind = messages.select("conv_id", "message_id").schema.simpleString()
+    return f"if({message} IS NULL, NULL, cast(struct(conv_id, {message}) AS {kind}))"
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -56,8 +57,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     rows = messages.where("message_id IS NOT NULL").select(
         *named(
-            node=_key("message_id"),
-            ancestor=_key("parent_id"),
+            node=_key(messages, "message_id"),
+            ancestor=_key(messages, "parent_id"),
             score="nanvl(coalesce(double(score), 0D), 0D)",
             role="coalesce(role, '')",
             text="coalesce(text, '')",
