@@ -24,6 +24,7 @@ from patronage.plans.execution import materialize, spread
 _TILE = ["hub", "stray_part", "part"]
 # A document of more shingles than this takes the room of several in a tile.
 _USUAL_SHINGLES = 512
+_NARROWEST_TILE = 64
 
 
 def _enough(remaining: str, sizes: str, percent: int) -> str:
@@ -95,8 +96,13 @@ def complete_links(points: DataFrame, edges: DataFrame, sets: DataFrame, percent
     their number. Those that are left then meet everyone around their hubs, so no link is lost.
     """
     members, before = points.select("hub", "doc_id", "size").distinct(), math.inf
-    room = f"greatest(size / {_USUAL_SHINGLES}, 1) / {tile_docs}"
-    sizes = named(strays="count_if(stray)", stray_parts=f"ceil(sum(int(stray) * {room}))", parts=f"ceil(sum({room}))")
+    room = f"greatest(size / {_USUAL_SHINGLES}, 1)"
+    of_strays = f"sum(int(stray) * {room})"
+    # Tiles are about square, so a few strays spread their hub's members over many tasks and add little to them.
+    side = f"least(greatest({of_strays}, {_NARROWEST_TILE}), {tile_docs})"
+    sizes = named(
+        strays="count_if(stray)", stray_parts=f"ceil({of_strays} / {tile_docs})", parts=f"ceil(sum({room}) / {side})"
+    )
     for trial in itertools.count():
         components = connected_components(edges)
         rooted = materialize(_with_roots(members, components))
