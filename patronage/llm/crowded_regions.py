@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, GroupedData
 from patronage.functions.sql import named
 from patronage.llm.components import as_stars, connected_components
 from patronage.llm.shingles import link_matrix
-from patronage.plans.execution import materialize, spread
+from patronage.plans.execution import materialize, parallelism
 
-_TILE = ["hub", "stray_part", "part"]
 # A document of more shingles than this takes the room of several in a tile.
 _USUAL_SHINGLES = 512
 _NARROWEST_TILE = 64
@@ -77,8 +76,11 @@ def _compare_in_tiles(members: DataFrame, percent: int, trial: int | None) -> Da
         return as_stars(pa.table({"a": strays["root"].take(rows), "b": others["root"].take(columns)}))
 
     def tiled(rows: DataFrame, stray_part: str, part: str) -> GroupedData:
-        dealt = rows.selectExpr("hub", stray_part, part, "root", "shingles").toDF(*_TILE, "root", "shingles")
-        return spread(dealt, *_TILE).groupBy(*_TILE)
+        dealt = rows.select("*", *named(stray_part=stray_part, part=part))
+        # A hub's tiles are numbered in turn and so go to different tasks. Tiles with one number are simply merged.
+        tile = f"int(pmod(hash(hub) + stray_part * parts + part, {2**31}))"
+        numbered = dealt.selectExpr(tile, "root", "shingles").toDF("tile", "root", "shingles")
+        return numbered.repartitionById(parallelism(rows.sparkSession), "tile").groupBy("tile")
 
     as_stray, as_member = f"pmod(xxhash64({trial or 0}, doc_id), stray_parts)", "pmod(xxhash64(doc_id), parts)"
     if trial is None:
