@@ -10,14 +10,19 @@ BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 24
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """About how much memory a stored table of keys would take as a broadcast, from a pass over all its rows."""
+    widths = [f"coalesce(octet_length(string({column})), 0)" for column in frame.columns]
+    (size,) = frame.selectExpr(f"coalesce(sum({' + '.join(widths)} + {_ROW_OVERHEAD_BYTES}), 0)").first()
+    return size
+
+
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """The distinct rows of a stored table of keys, marked for a broadcast if they measure at most ``limit`` bytes.
 
     That spares the other side of the join its shuffle. A larger table is marked for a sort-merge join.
     """
-    widths = [f"coalesce(octet_length(string({column})), 0)" for column in frame.columns]
-    (size,) = frame.selectExpr(f"coalesce(sum({' + '.join(widths)} + {_ROW_OVERHEAD_BYTES}), 0)").first()
-    return frame.distinct().hint("broadcast" if size <= limit else "merge")
+    return frame.distinct().hint("broadcast" if measured_bytes(frame) <= limit else "merge")
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
