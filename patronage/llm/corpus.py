@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators.skew import broadcast_if_small
+from patronage.llm.sieve import with_keys, without_keys
 
 _LOTS = 2**62
 
@@ -26,12 +26,12 @@ def valid_texts(docs: DataFrame) -> DataFrame:
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents named by a stored table of ``doc_id``. Their texts are shuffled only if the ids are many."""
-    return docs.join(broadcast_if_small(ids), "doc_id", "left_semi").select(docs["*"])
+    return with_keys(docs, ids.select("doc_id"))
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that a stored table of ``doc_id`` does not name, those without an id included."""
-    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs["*"])
+    return without_keys(docs, ids.select("doc_id"))
 
 
 def bounded_sample(frame: DataFrame, key: str, size: int) -> DataFrame:

@@ -14,7 +14,7 @@ from patronage.functions.sql import named
 from patronage.llm.corpus import texts, with_ids
 from patronage.llm.edit_distance import bigram_parities, let, within_edits
 from patronage.llm.segment_index import SegmentIndex
-from patronage.operators.skew import broadcast_if_small
+from patronage.llm.sieve import with_keys
 from patronage.plans.execution import materialize
 
 MIN_LENGTH = 20
@@ -41,7 +41,7 @@ def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame
     keys = distinct.selectExpr("place", "posexplode(keys) AS (nth, key)")
     counts = keys.groupBy("key").agg(*named(holders="count(*)", indexed=f"any(nth <= {max_edits})"))
     shared = materialize(counts.where("indexed AND holders > 1").select("key"))
-    lines = keys.join(broadcast_if_small(shared), "key").groupBy("place").agg(*named(keys="collect_list(key)"))
+    lines = with_keys(keys.drop("nth"), shared).groupBy("place").agg(*named(keys="collect_list(key)"))
     by_document = lines.select("place.*", "keys").groupBy(*_DOCUMENT)
     wanted = materialize(by_document.agg(*named(wanted="collect_list(struct(position, keys))")))
     sources = with_ids(texts(docs), wanted.select("doc_id")).withColumn("version", F.expr(_VERSION))
