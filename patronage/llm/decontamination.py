@@ -7,6 +7,9 @@ document, one of the document's windows covers exactly the words of one of them.
 Fingerprints are looked up by multi-index hashing (Norouzi et al., 2012), which finds every one within
 a Hamming radius. A match places the item in the document, and the passage of the item's size at that
 place is compared with it by weighted shingles. It is all Spark SQL.
+
+The index of a large benchmark cannot be broadcast, so windows have to travel to it. Documents that could not
+pass the comparison anywhere are then left out first, which changes no result.
 """
 
 from __future__ import annotations
@@ -18,9 +21,10 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.sql import array_of, literal, named
 from patronage.llm.corpus import texts, with_ids
+from patronage.llm.sieve import with_keys
 from patronage.operators.ordering import first_per_group
 from patronage.operators.skew import BROADCAST_BYTES, broadcast_if_small
-from patronage.plans.execution import materialize
+from patronage.plans.execution import materialize, spread
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 _HASHES = "transform(words, word -> xxhash64(word))"
@@ -83,6 +87,15 @@ def _flips(most: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for count in range(most + 1) for bits in combinations(places, count)]
 
 
+def _block_flips(radius: int) -> list[list[int]]:
+    """The masks within each block's share of the radius."""
+    return [_flips((radius - block) // _BLOCKS) for block in range(min(_BLOCKS, radius + 1))]
+
+
+def _index_is_small(known: DataFrame, radius: int) -> bool:
+    return known.count() * sum(map(len, _block_flips(radius))) * _INDEX_ROW_BYTES <= BROADCAST_BYTES
+
+
 def within_radius(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
     """Join windows with each ``neighbour`` within ``radius`` bits among the ``known`` fingerprints of their size.
 
@@ -90,13 +103,12 @@ def within_radius(windows: DataFrame, known: DataFrame, radius: int) -> DataFram
     every value that near to a known block, so a window needs one look-up per block. A pair comes once
     for each block that finds it.
     """
-    flips = [_flips((radius - block) // _BLOCKS) for block in range(min(_BLOCKS, radius + 1))]
+    flips = _block_flips(radius)
     nearby = [f"transform({literal(masks)}, flip -> {_block_key(block)} ^ flip)" for block, masks in enumerate(flips)]
-    index = known.select("window", "fingerprint").distinct()
+    index = spread(known.select("window", "fingerprint"), "fingerprint").distinct()
     index = index.selectExpr("fingerprint AS neighbour", f"explode(concat({', '.join(nearby)})) AS key")
-    is_small = known.count() * sum(map(len, flips)) * _INDEX_ROW_BYTES <= BROADCAST_BYTES
     probes = windows.selectExpr("*", f"explode({array_of(map(_block_key, range(_BLOCKS)))}) AS key")
-    matches = probes.join(index.hint("broadcast" if is_small else "merge"), "key")
+    matches = probes.join(index.hint("broadcast" if _index_is_small(known, radius) else "merge"), "key")
     return matches.where(f"bit_count(fingerprint ^ neighbour) <= {radius}").drop("key")
 
 
@@ -108,14 +120,17 @@ def _fingerprints(rows: DataFrame, keys: list[str], classes: list[SizeClass]) ->
     return with_simhash(starts.select(*keys, "window", "start", *features), classes[-1].window)
 
 
-def _placements(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Where an ``item`` would ``start`` in a document, going by windows with similar fingerprints."""
+def _item_windows(items: DataFrame) -> tuple[list[SizeClass], DataFrame]:
+    """The items' size classes, and the fingerprint of every window of every item."""
     sizes = items.selectExpr(f"least(size(words), {2 * _LONGEST_WINDOW})").distinct().collect()
     classes = size_classes([size for (size,) in sizes] or [2 * _LONGEST_WINDOW])
     window = " ".join(f"WHEN size(words) >= {each.shortest} THEN {each.window}" for each in reversed(classes))
     sized = items.select("item", *named(hashes=_HASHES, window=f"CASE {window} END", stride="1"))
-    known = materialize(_fingerprints(sized, ["item"], classes))
+    return classes, materialize(_fingerprints(sized, ["item"], classes))
 
+
+def _placements(docs: DataFrame, classes: list[SizeClass], known: DataFrame, radius: int) -> DataFrame:
+    """Where an ``item`` would ``start`` in a document, going by windows with fingerprints near ``known`` ones."""
     plans = array_of(f"named_struct('window', {each.window}, 'stride', {each.stride})" for each in classes)
     hashed = docs.selectExpr("doc_id", "version", f"{_HASHES} AS hashes")
     fitting = hashed.selectExpr("*", f"filter({plans}, plan -> plan.window <= size(hashes)) AS plans")
@@ -148,6 +163,21 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return texts(docs).where("doc_id IS NOT NULL").select("doc_id", *named(version="hash(text)", words=_WORDS))
 
 
+def _able_to_match(docs: DataFrame, shares: DataFrame, threshold: float) -> DataFrame:
+    """The documents with one of some item's weightiest shingles; the others together stay under the threshold."""
+    so_far = "sum(share) OVER (PARTITION BY item ORDER BY share, xxhash64(shingle), shingle) AS so_far"
+    needed = shares.selectExpr("split(shingle, ' ') AS run", so_far).where(f"so_far >= {literal(threshold - 1e-8)}")
+    telling = materialize(needed.select(*named(key="xxhash64(run)", size="size(run)")).distinct())
+    sizes = [size for (size,) in telling.select("size").distinct().collect()] or [1]
+    runs = (
+        _with_words(docs)
+        .selectExpr("doc_id", "words", f"explode({literal(sizes)}) AS size")
+        .selectExpr("*", "explode(sequence(1, greatest(size(words) - size + 1, 1))) AS start")
+        .selectExpr("doc_id", "xxhash64(slice(words, start, size)) AS key")
+    )
+    return with_ids(docs, materialize(with_keys(runs, telling.select("key")).select("doc_id").distinct()))
+
+
 def _passages(docs: DataFrame, placements: DataFrame) -> DataFrame:
     """The ``words`` at each placement, with a margin on both sides for words that were put in or left out."""
     document = ["doc_id", "version"]
@@ -178,11 +208,13 @@ def find_leaks(
     worded = benchmark.select("item_id", *named(words=_WORDS)).where("size(words) > 0").distinct()
     item = "named_struct('id', item_id, 'digest', xxhash64(words), 'size', size(words))"
     items = materialize(worded.select("words", *named(item=item)))
-    passages = _passages(docs, _placements(_with_words(docs), items, radius))
-    shares = broadcast_if_small(materialize(_shingle_shares(items, shingle_words)))
+    shares = materialize(_shingle_shares(items, shingle_words))
+    classes, known = _item_windows(items)
+    searched = docs if _index_is_small(known, radius) else _able_to_match(docs, shares, threshold)
+    passages = _passages(docs, _placements(_with_words(searched), classes, known, radius))
     scored = (
         passages.selectExpr("*", _shingles(shingle_words))
-        .join(shares, ["item", "shingle"])
+        .join(broadcast_if_small(shares), ["item", "shingle"])
         .groupBy("doc_id", "version", "item", "start", "verbatim")
         .agg(*named(similarity="round(sum(share), 9)"))
         .where(f"similarity >= {literal(threshold)}")

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from patronage.llm import decontamination
+from patronage.llm import decontamination, sieve
 from patronage.llm.decontamination import find_leaks, size_classes, with_simhash, within_radius
 from tests.llm.support import documents, in_order, prose, rows_of, words
 
@@ -16,6 +16,12 @@ def benchmark(spark, rows):
     return documents(spark, rows, clashing=["words"]).withColumnRenamed("doc_id", "item_id")
 
 
+def forbid_broadcasts(monkeypatch):
+    """Take the way of a benchmark and a corpus that are too large for them."""
+    for module in (decontamination, sieve):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", -1)
+
+
 def test_every_item_holds_a_window_at_any_alignment():
     classes = size_classes(list(range(1, 300)))
     for size in range(1, 300):
@@ -46,7 +52,7 @@ def test_block_search_finds_every_fingerprint_within_the_radius(spark, monkeypat
     assert set(rows_of(within_radius(*frames, radius), "fingerprint", "neighbour")) == expected
 
 
-def test_copies_are_always_found_edited_ones_mostly_and_nothing_else(spark):
+def test_copies_are_always_found_edited_ones_mostly_and_nothing_else(spark, monkeypatch):
     rng = random.Random(0)
     items = [words(size, f"item {size}") for size in (3, 5, 8, 14, 19, 27, 30, 36, 45, 59, 80, 130, 400)]
     rows, copies, edits = [], {}, set()
@@ -63,13 +69,19 @@ def test_copies_are_always_found_edited_ones_mostly_and_nothing_else(spark):
         else:
             passage.reverse()
         rows.append((doc_id, f"{prose(before, doc_id)} {',\n'.join(passage).upper()}. {prose(doc_id % 7, -doc_id)}"))
-    leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(map(" ".join, items))))
-    found = {row[:2]: row[2:] for row in rows_of(leaks)}
+    tables = documents(spark, rows), benchmark(spark, enumerate(map(" ".join, items)))
+    leaks = rows_of(find_leaks(*tables))
+    found = {row[:2]: row[2:] for row in leaks}
     assert copies.items() <= found.items() and set(found) <= set(copies) | edits
     assert len(edits & set(found)) >= 0.9 * len(edits)
+    forbid_broadcasts(monkeypatch)
+    assert rows_of(find_leaks(*tables)) == leaks
 
 
-def test_shared_wording_weighs_little_and_odd_rows_are_defined(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_shared_wording_weighs_little_and_odd_rows_are_defined(spark, monkeypatch, is_large):
+    if is_large:
+        forbid_broadcasts(monkeypatch)
     preamble = prose(30, "instructions")
     items = [(n, f"{preamble} {prose(8, n)}") for n in range(20)] + [(20, None), (21, "?!"), (None, prose(12, "x"))]
     leak, long = items[3][1], f"{prose(50_000, 'long')} {items[4][1]}"
