@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import named
 from patronage.llm.components import connected_components
-from patronage.llm.corpus import with_ids
+from patronage.llm.corpus import with_ids, without_ids
 from patronage.llm.crowded_regions import complete_links, hub_pairs, meeting_points
 from patronage.llm.lsh_forest import Forest
 from patronage.llm.shingles import confirm_links, with_shingles
@@ -54,10 +54,11 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of every group of :func:`find_near_duplicates`, with all its columns, and the rows without an id.
 
-    If the id that is kept repeats, the row with the longest text stays, and a hash settles ties.
+    If the id that is kept repeats, the row with the longest text stays, and a hash settles ties. Only such
+    rows have to meet, so the other texts that stay are not shuffled.
     """
-    dropped = find_near_duplicates(docs, **options).where("NOT kept")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("doc"))
-    longest_first = "octet_length(doc.text) DESC, xxhash64(doc.text)"
-    staying = first_per_group(rows.join(dropped, "doc_id", "left_anti"), ["doc_id"], longest_first)
-    return staying.select("doc.*").union(docs.where("doc_id IS NULL"))
+    ids = find_near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
+    affected = materialize(ids.where("NOT kept OR count > 1"))
+    rivals = with_ids(docs, affected.where("kept")).select("doc_id", F.struct("*").alias("doc"))
+    longest = first_per_group(rivals, ["doc_id"], "octet_length(doc.text) DESC, xxhash64(doc.text)")
+    return without_ids(docs, affected).union(longest.select("doc.*"))
