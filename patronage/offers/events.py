@@ -68,6 +68,12 @@ def pair_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def merged_activity(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The :func:`pair_activity` of two periods that do not overlap, taken together."""
+    latest = {name: f"max({name})" for name in earlier.columns if name.startswith("last_")}
+    return earlier.unionByName(later).groupBy(*PAIR).agg(*named(**SUMMED_COUNTS, first_ms="min(first_ms)", **latest))
+
+
 def implicit_feedback(activity: DataFrame) -> DataFrame:
     """The weighted activity of visitors with five views or any cart or purchase. Reads ``activity`` twice."""
     active = activity.groupBy("visitor_id").agg(*named(**SUMMED_COUNTS)).where("views >= 5 OR carts + purchases > 0")

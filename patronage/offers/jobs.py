@@ -173,9 +173,12 @@ def popular_items(
     category_id: int | None = None,
     in_stock_only: bool = False,
     min_purchases: int = 1,
+    max_purchases: int | None = None,
 ) -> DataFrame:
     """List the twenty best-selling items with conversion, stock and price, optionally of one category or in stock."""
     conditions = [f"purchases >= {min_purchases:d}", *(["is_available"] if in_stock_only else [])]
+    if max_purchases is not None:
+        conditions.append(f"purchases <= {max_purchases:d}")
     if category_id is not None:
         conditions.append(f"category_id = {category_id:d}")
     return popularity.top_sellers(_log(spark, data_dir), _catalog(spark, data_dir), " AND ".join(conditions))

@@ -73,8 +73,11 @@ def property_changes(run: Run, day: int) -> DataFrame:
 
 @stage.table("offers/day_{day}/activity")
 def activity(run: Run, day: int) -> DataFrame:
-    """What each visitor has done with each item."""
-    return events.pair_activity(_events(run, 1, day))
+    """What each visitor has done with each item. Later days add to the ranker's, so no event is deduplicated twice."""
+    if day <= RANKER_DAY:
+        return events.pair_activity(_events(run, 1, day))
+    since = events.pair_activity(_events(run, RANKER_DAY + 1, day))
+    return events.merged_activity(activity(run, day=RANKER_DAY), since)
 
 
 @stage.table("offers/day_{day}/interactions")

@@ -11,6 +11,7 @@ import pytest
 from patronage.functions.calendar import DAY_MS
 from patronage.models.boosting import Boosting
 from patronage.offers import evaluation, jobs, similarity
+from patronage.offers.events import merged_activity, pair_activity
 from patronage.offers.item_index import likely_best_unseen_items, plan_search
 from patronage.offers.ranker import RANKER_FEATURES, Ranker, offer_lists
 from patronage.offers.retrieval import best_unseen_items
@@ -107,6 +108,16 @@ def test_popular_items_can_be_narrowed_to_a_category_in_stock(spark, data_dir, d
     assert [row.item_id for row in found] == list(items[items.category_id == category].item_id[:20])
     floor = int(items.purchases[2])
     assert jobs.popular_items(spark, data_dir, None, True, floor).count() == (items.purchases >= floor).sum()
+    modest = jobs.popular_items(spark, data_dir, in_stock_only=True, max_purchases=floor).orderBy("sales_rank")
+    assert [row.item_id for row in modest.collect()] == list(items[items.purchases <= floor].item_id[:20])
+
+
+def test_activity_of_two_periods_adds_up_to_that_of_both(spark, awkward_dir):
+    log = read_table(spark, awkward_dir, "visitor_events")
+    earlier, later = (pair_activity(log.where(f"event_ms {side} {FIRST_DAY_MS + 60 * DAY_MS}")) for side in ("<", ">="))
+    merged, at_once = merged_activity(earlier, later), pair_activity(log)
+    assert merged.dtypes == at_once.dtypes and Counter(merged.collect()) == Counter(at_once.collect())
+    assert merged.count() < earlier.count() + later.count()
 
 
 def test_cards_show_each_visitors_weeks_and_offers(spark, data_dir, output_dir, recommendations, events):
