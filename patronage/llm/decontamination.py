@@ -1,15 +1,15 @@
 """Finding benchmark items inside documents, by SimHash fingerprints of item-sized windows.
 
-Items are grouped into size classes, each with a window a little shorter than its items and a stride
-that fits in the difference. All windows of an item are indexed, so wherever a copy of it lies in a
-document, one of the document's windows covers exactly the words of one of them.
+A document is searched only for the items of which it has enough shingles to pass the comparison, which
+changes no result. Items are grouped into size classes, each with a window a little shorter than its items.
+Windows are fingerprinted at every word, in items and documents alike.
 
 Fingerprints are looked up by multi-index hashing (Norouzi et al., 2012), which finds every one within
 a Hamming radius. A match places the item in the document, and the passage of the item's size at that
 place is compared with it by weighted shingles. It is all Spark SQL.
 
-The index of a large benchmark cannot be broadcast, so windows have to travel to it. Documents that could not
-pass the comparison anywhere are then left out first, which changes no result.
+A few edits can move every window out of the radius. So where a document has more of an item than the
+passages found this way, every other passage that could pass is compared as well.
 """
 
 from __future__ import annotations
@@ -31,15 +31,20 @@ _HASHES = "transform(words, word -> xxhash64(word))"
 _LONGEST_WINDOW = 63
 _BLOCKS, _BLOCK_BITS = 4, 16
 _INDEX_ROW_BYTES = 48
+# Sums of the same shares in another order differ by less than this.
+_ROUNDING = 1e-8
+# A passage has this many more words on both sides, for words that were put in or left out.
+_MARGIN = "int(item.size / 8)"
+_DOCUMENT = ["doc_id", "version"]
+_PAIR = [*_DOCUMENT, "item"]
 
 
 @dataclass(frozen=True)
 class SizeClass:
-    """Items of ``shortest`` words or more are sought with windows of ``window`` words, one every ``stride`` words."""
+    """Items of ``shortest`` words or more are sought with windows of ``window`` words."""
 
     shortest: int
     window: int
-    stride: int
 
 
 def size_classes(item_sizes: list[int]) -> list[SizeClass]:
@@ -48,7 +53,7 @@ def size_classes(item_sizes: list[int]) -> list[SizeClass]:
     for size in sorted(item_sizes):
         if not classes or (5 * size >= 7 * classes[-1].shortest and classes[-1].window < _LONGEST_WINDOW):
             window = min((size - size // 4 - 1) | 1, _LONGEST_WINDOW)
-            classes.append(SizeClass(size, window, min(size - window + 1, window)))
+            classes.append(SizeClass(size, window))
     return classes
 
 
@@ -113,8 +118,9 @@ def within_radius(windows: DataFrame, known: DataFrame, radius: int) -> DataFram
 
 
 def _fingerprints(rows: DataFrame, keys: list[str], classes: list[SizeClass]) -> DataFrame:
-    """The ``fingerprint`` at every ``start`` of rows with ``hashes``, a ``window`` that fits and a ``stride``."""
-    starts = rows.selectExpr(*keys, "window", "hashes", "explode(sequence(0, size(hashes) - window, stride)) AS start")
+    """The ``fingerprint`` at every ``start`` of rows with ``hashes`` and a ``window``."""
+    every_word = "explode(sequence(0, greatest(size(hashes) - window, 0))) AS start"
+    starts = rows.selectExpr(*keys, "window", "hashes", every_word)
     # A word counts once, or all windows with a few times "the" would look alike.
     features = named(features="array_distinct(slice(hashes, start + 1, window))")
     return with_simhash(starts.select(*keys, "window", "start", *features), classes[-1].window)
@@ -125,17 +131,19 @@ def _item_windows(items: DataFrame) -> tuple[list[SizeClass], DataFrame]:
     sizes = items.selectExpr(f"least(size(words), {2 * _LONGEST_WINDOW})").distinct().collect()
     classes = size_classes([size for (size,) in sizes] or [2 * _LONGEST_WINDOW])
     window = " ".join(f"WHEN size(words) >= {each.shortest} THEN {each.window}" for each in reversed(classes))
-    sized = items.select("item", *named(hashes=_HASHES, window=f"CASE {window} END", stride="1"))
+    sized = items.select("item", *named(hashes=_HASHES, window=f"CASE {window} END"))
     return classes, materialize(_fingerprints(sized, ["item"], classes))
 
 
-def _placements(docs: DataFrame, classes: list[SizeClass], known: DataFrame, radius: int) -> DataFrame:
+def _placements(
+    docs: DataFrame, candidates: DataFrame, classes: list[SizeClass], known: DataFrame, radius: int
+) -> DataFrame:
     """Where an ``item`` would ``start`` in a document, going by windows with fingerprints near ``known`` ones."""
-    plans = array_of(f"named_struct('window', {each.window}, 'stride', {each.stride})" for each in classes)
-    hashed = docs.selectExpr("doc_id", "version", f"{_HASHES} AS hashes")
-    fitting = hashed.selectExpr("*", f"filter({plans}, plan -> plan.window <= size(hashes)) AS plans")
-    planned = fitting.selectExpr("doc_id", "version", "hashes", "inline_outer(plans)")
-    matches = within_radius(_fingerprints(planned, ["doc_id", "version"], classes), known, radius)
+    sized = candidates.join(broadcast_if_small(known.select("item", "window")), "item")
+    wanted = materialize(sized.select(*_DOCUMENT, "window").distinct())
+    hashed = _with_words(with_ids(docs, wanted)).selectExpr(*_DOCUMENT, f"{_HASHES} AS hashes")
+    planned = hashed.join(broadcast_if_small(wanted), _DOCUMENT)
+    matches = within_radius(_fingerprints(planned, _DOCUMENT, classes), known, radius)
     origins = broadcast_if_small(known.selectExpr("window", "fingerprint AS neighbour", "item", "start AS skipped"))
     placed = matches.join(origins, ["window", "neighbour"])
     return placed.selectExpr("doc_id", "version", "item", "start - skipped AS start")
@@ -163,33 +171,59 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return texts(docs).where("doc_id IS NOT NULL").select("doc_id", *named(version="hash(text)", words=_WORDS))
 
 
-def _able_to_match(docs: DataFrame, shares: DataFrame, threshold: float) -> DataFrame:
-    """The documents with one of some item's weightiest shingles; the others together stay under the threshold."""
-    so_far = "sum(share) OVER (PARTITION BY item ORDER BY share, xxhash64(shingle), shingle) AS so_far"
-    needed = shares.selectExpr("split(shingle, ' ') AS run", so_far).where(f"so_far >= {literal(threshold - 1e-8)}")
-    telling = materialize(needed.select(*named(key="xxhash64(run)", size="size(run)")).distinct())
-    sizes = [size for (size,) in telling.select("size").distinct().collect()] or [1]
-    runs = (
+def _runs(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """The ``key`` of the run of words of each of the ``sizes`` that begins ``at`` each word."""
+    return (
         _with_words(docs)
-        .selectExpr("doc_id", "words", f"explode({literal(sizes)}) AS size")
-        .selectExpr("*", "explode(sequence(1, greatest(size(words) - size + 1, 1))) AS start")
-        .selectExpr("doc_id", "xxhash64(slice(words, start, size)) AS key")
-    )
-    return with_ids(docs, materialize(with_keys(runs, telling.select("key")).select("doc_id").distinct()))
-
-
-def _passages(docs: DataFrame, placements: DataFrame) -> DataFrame:
-    """The ``words`` at each placement, with a margin on both sides for words that were put in or left out."""
-    document = ["doc_id", "version"]
-    places = materialize(placements.groupBy(*document).agg(*named(places="collect_set(struct(item, start))")))
-    suspects = _with_words(with_ids(docs, places.select("doc_id"))).join(places, document)
-    first, end = "greatest(start - int(item.size / 8), 0)", "start + item.size + int(item.size / 8)"
-    passage = named(
-        verbatim="xxhash64(slice(words, greatest(start, 0) + 1, item.size)) = item.digest",
-        words=f"slice(words, {first} + 1, {end} - {first})",
+        .selectExpr("*", f"explode({literal(sizes)}) AS size")
+        .selectExpr("*", "explode(sequence(0, greatest(size(words) - size, 0))) AS at")
+        .selectExpr(*_DOCUMENT, "at", "xxhash64(slice(words, at + 1, size)) AS key")
     )
-    placed = suspects.selectExpr(*document, "words", "inline(places)")
-    return placed.select(*document, "item", "start", *passage).distinct()
+
+
+def _able_to_match(docs: DataFrame, shares: DataFrame, threshold: float) -> DataFrame:
+    """Each document and ``item`` whose ``ceiling``, the similarity of the whole text, reaches the threshold.
+
+    ``anchors`` are the places of the item's weightiest shingles; the others together stay under the threshold.
+    """
+    least = literal(threshold - _ROUNDING)
+    so_far = "sum(share) OVER (PARTITION BY item ORDER BY share, xxhash64(shingle), shingle)"
+    ranked = shares.select("item", "share", *named(run="split(shingle, ' ')", telling=f"{so_far} >= {least}"))
+    keyed = materialize(ranked.select("*", *named(key="xxhash64(run)", size="size(run)")).drop("run"))
+    sizes = [size for (size,) in keyed.select("size").distinct().collect()] or [1]
+    telling = keyed.where("telling").select("key", "item")
+    hits = with_keys(_runs(docs, sizes), telling.select("key")).join(broadcast_if_small(telling), "key")
+    anchored = materialize(hits.groupBy(*_PAIR).agg(*named(anchors="collect_set(at)")))
+    present = with_keys(_runs(with_ids(docs, anchored), sizes).drop("at"), keyed.select("key")).distinct()
+    sought = anchored.select(*_PAIR).join(broadcast_if_small(keyed.select("item", "key", "share")), "item")
+    ceilings = sought.join(present, [*_DOCUMENT, "key"]).groupBy(*_PAIR).agg(*named(ceiling="sum(share)"))
+    return materialize(anchored.join(ceilings.where(f"ceiling >= {least}"), _PAIR))
+
+
+def _remaining_placements(candidates: DataFrame, found: DataFrame) -> DataFrame:
+    """Every ``start`` whose passage has an anchor, unless a passage already ``found`` reaches the ceiling.
+
+    Fingerprints can place such a passage a few words off, so the starts within its margin are tried as well.
+    """
+    reaching = f"similarity >= ceiling - {literal(_ROUNDING)}"
+    settled = found.join(candidates.drop("anchors"), _PAIR).where(reaching)
+    edited = first_per_group(settled, _PAIR, "in_place DESC, start").where("in_place < item.size")
+    nearby = edited.select(*_PAIR, *named(low=f"start - {_MARGIN}", high=f"start + {_MARGIN}"))
+    anchors = candidates.join(settled, _PAIR, "left_anti").selectExpr(*_PAIR, "explode(anchors) AS at")
+    around = anchors.select(*_PAIR, *named(low=f"at + 1 - item.size - {_MARGIN}", high=f"at + {_MARGIN}"))
+    return around.union(nearby).selectExpr(*_PAIR, "explode(sequence(greatest(low, 0), greatest(high, 0))) AS start")
+
+
+def _passages(docs: DataFrame, placements: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``words`` at each placement with their margins, and how many of the item's words are ``in_place``."""
+    places = materialize(placements.groupBy(*_DOCUMENT).agg(*named(places="collect_set(struct(item, start))")))
+    suspects = _with_words(with_ids(docs, places.select("doc_id"))).join(places, _DOCUMENT)
+    first, end = f"greatest(start - {_MARGIN}, 0)", f"start + item.size + {_MARGIN}"
+    placed = suspects.selectExpr(*_DOCUMENT, "words", "inline(places)")
+    passages = placed.select(*_PAIR, "start", *named(words=f"slice(words, {first} + 1, {end} - {first})")).distinct()
+    in_place = named(in_place=f"size(filter(original, (word, nth) -> word = get(words, start - {first} + nth)))")
+    originals = broadcast_if_small(items.withColumnRenamed("words", "original"))
+    return passages.join(originals, "item").select(*_PAIR, "start", "words", *in_place)
 
 
 def find_leaks(
@@ -199,8 +233,8 @@ def find_leaks(
 
     Words are runs of letters and digits, in lower case. The similarity is the share of the item's shingles,
     weighted by their rarity in the benchmark, that the passage has; it must reach ``threshold``. An item
-    shorter than a shingle is one shingle. Of several passages the best match is given, then the first.
-    Copies with the same words are always found, and edited ones if some window stays within ``radius`` bits.
+    shorter than a shingle is one shingle. Every item with such a passage is found, with its best similarity,
+    whatever the ``radius``. Of equal passages compared, that with most words in place is given, then the first.
 
     Null and wordless texts, on either side, match nothing, and documents without an id are not searched.
     Repeated rows count once, further columns are ignored, and an empty table gives no rows.
@@ -210,15 +244,20 @@ def find_leaks(
     items = materialize(worded.select("words", *named(item=item)))
     shares = materialize(_shingle_shares(items, shingle_words))
     classes, known = _item_windows(items)
-    searched = docs if _index_is_small(known, radius) else _able_to_match(docs, shares, threshold)
-    passages = _passages(docs, _placements(_with_words(searched), classes, known, radius))
-    scored = (
-        passages.selectExpr("*", _shingles(shingle_words))
-        .join(broadcast_if_small(shares), ["item", "shingle"])
-        .groupBy("doc_id", "version", "item", "start", "verbatim")
-        .agg(*named(similarity="round(sum(share), 9)"))
-        .where(f"similarity >= {literal(threshold)}")
-    )
+    candidates = _able_to_match(docs, shares, threshold)
+
+    def passing(placements: DataFrame) -> DataFrame:
+        return (
+            _passages(docs, placements, items)
+            .selectExpr("*", _shingles(shingle_words))
+            .join(broadcast_if_small(shares), ["item", "shingle"])
+            .groupBy(*_PAIR, "start", "in_place")
+            .agg(*named(similarity="round(sum(share), 9)"))
+            .where(f"similarity >= {literal(threshold)}")
+        )
+
+    found = materialize(passing(_placements(docs, candidates, classes, known, radius)))
+    scored = found.union(passing(_remaining_placements(candidates, found)))
     leaks = scored.select("*", *named(item_id="item.id", first_word="greatest(start, 0)", n_words="item.size"))
-    best = first_per_group(leaks, ["doc_id", "item_id"], "similarity DESC, verbatim DESC, first_word, n_words")
+    best = first_per_group(leaks, ["doc_id", "item_id"], "similarity DESC, in_place DESC, first_word, n_words")
     return best.select("doc_id", "item_id", "similarity", "first_word", "n_words")

@@ -26,7 +26,7 @@ def test_every_item_holds_a_window_at_any_alignment():
     classes = size_classes(list(range(1, 300)))
     for size in range(1, 300):
         own = [each for each in classes if each.shortest <= size][-1]
-        assert own.window + own.stride - 1 <= size and own.window >= min(size // 2, 63)
+        assert own.window <= size and own.window >= min(size // 2, 63)
 
 
 @pytest.mark.parametrize("longest", [1, 7, 45])
@@ -78,6 +78,37 @@ def test_copies_are_always_found_edited_ones_mostly_and_nothing_else(spark, monk
     assert rows_of(find_leaks(*tables)) == leaks
 
 
+def best_similarity(text, item):
+    """The best share of the item's five-word shingles over every passage, for items that share none."""
+
+    def shingles(run):
+        return {tuple(run[nth : nth + 5]) for nth in range(len(run) - 4)}
+
+    own, margin = shingles(item), len(item) // 8
+    passages = (text[max(start - margin, 0) : start + len(item) + margin] for start in range(len(text)))
+    return max(len(own & shingles(passage)) for passage in passages) / len(own)
+
+
+@pytest.mark.parametrize("radius", [9, 0])
+def test_copies_with_several_edited_words_match_brute_force_at_every_offset(spark, radius):
+    # The items and their corrupted copies are made up for the test.
+    items, cases = [words(size, f"item {size}") for size in (28, 36, 45, 64)], []
+    for item_id, item in enumerate(items):
+        middle = len(item) // 2
+        for removed, added in [(2, 2), (3, 3), (5, 5), (0, 4), (3, 0), (0, 30)]:
+            for offset in range(16):
+                copy = item[:middle] + words(added, f"edit {len(cases)}") + item[middle + removed :]
+                text = words(offset, "before") + copy + words(offset % 5, "after")
+                cases.append((item_id, text, offset if removed == added else None))
+    docs = documents(spark, enumerate(" ".join(text) for _, text, _ in cases))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))), radius=radius).collect()
+    best = {(n, item_id): best_similarity(text, items[item_id]) for n, (item_id, text, _) in enumerate(cases)}
+    expected = {pair: similarity for pair, similarity in best.items() if similarity >= 0.75}
+    assert len(leaks) == len(expected)
+    assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(expected)
+    assert all(cases[leak.doc_id][2] in (None, leak.first_word) for leak in leaks)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_shared_wording_weighs_little_and_odd_rows_are_defined(spark, monkeypatch, is_large):
     if is_large:
