@@ -26,14 +26,25 @@ _DOCUMENT = ["doc_id", "version"]
 _PLACE = "struct(doc_id, version, position) AS place"
 
 
+def _is_spacing(line: str, min_length: int) -> str:
+    """Whether a line is short and blank. Such lines only part paragraphs."""
+    return f"(length({line}) < {min_length} AND {line} NOT RLIKE '(?U)\\\\S')"
+
+
 def _distinct_lines(docs: DataFrame, index: SegmentIndex, min_length: int) -> DataFrame:
-    """The first ``place`` and the ``keys`` of each distinct line that is long enough to count."""
+    """The first ``place`` and the ``keys`` of each distinct line. A short line has no keys, and so no near copies."""
     rows = texts(docs).where("doc_id IS NOT NULL").selectExpr("doc_id", f"{_VERSION} AS version", "text")
     lines = rows.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (position, rest)", "0L AS parent")
-    keyed = index.with_keys(lines.where(f"length(rest) >= {min_length}"))
-    # Lines are taken as equal if the 64-bit hashes of the whole and of every segment are.
-    equal = keyed.selectExpr(_PLACE, "keys", "xxhash64(rest) AS whole").groupBy("whole", "keys")
-    return equal.agg(*named(place="min(place)")).drop("whole")
+    keyed = index.with_keys(lines.where(f"NOT {_is_spacing('rest', min_length)}"))
+    # Long lines are taken as equal if the 64-bit hashes of the whole and of every segment are.
+    is_long = f"length(rest) >= {min_length}"
+    forms = keyed.selectExpr(
+        _PLACE,
+        f"if({is_long}, keys, array()) AS keys",
+        f"if({is_long}, xxhash64(rest), 0L) AS whole",
+        f"if({is_long}, NULL, rest) AS short",
+    )
+    return forms.groupBy("whole", "keys", "short").agg(*named(place="min(place)")).drop("whole", "short")
 
 
 def _suspects(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
@@ -69,7 +80,8 @@ def _near_repeats(suspects: DataFrame, index: SegmentIndex) -> DataFrame:
 
 def _cleaned(min_length: int) -> str:
     """The ``text`` of a ``doc`` with just its ``staying`` and exempt lines, and how many were ``removed``."""
-    exempt = f"filter(sequence(0, size(lines) - 1), nth -> doc_id IS NULL OR length(lines[nth]) < {min_length})"
+    spacing = _is_spacing("lines[nth]", min_length)
+    exempt = f"filter(sequence(0, size(lines) - 1), nth -> doc_id IS NULL OR {spacing})"
     text = "if(doc.text IS NULL, NULL, array_join(transform(kept, nth -> lines[nth]), '\\n'))"
     result = f"named_struct('text', {text}, 'removed', size(lines) - size(kept))"
     kept = f"sort_array(concat({exempt}, coalesce(staying, array())))"
@@ -82,8 +94,9 @@ def remove_repeated_lines(
     """Drop from ``text`` every line within ``max_edits`` of an earlier one, and count them in ``column``.
 
     Lines end at ``\\n`` and are ordered by ``doc_id`` and position; the earlier line may itself be dropped.
-    Lines under ``min_length`` code points, such as headings and closing braces, repeat by chance and always
-    stay. A segment that over ``crowd`` distinct lines share is split further; that changes no result.
+    Lines under ``min_length`` code points are near each other by chance, so they take no part in the match by
+    edits and are dropped if they repeat exactly; blank ones stay. A segment that over ``crowd`` distinct lines
+    share is split further; that changes no result.
 
     Null and empty texts stay as they are, and so do rows without an id, which have no place in the order.
     Rows with equal id and text are one document and get the same result; different texts under one id are
@@ -108,7 +121,7 @@ def remnants(passages: DataFrame, min_length: int = MIN_LENGTH, min_words: int =
 
     Texts that lose nothing are left out, as are remnants of under ``min_words``, which could occur by chance.
     """
-    stays = f"nth IN (0, size(lines) - 1) OR length(line) < {min_length}"
+    stays = f"nth IN (0, size(lines) - 1) OR {_is_spacing('line', min_length)}"
     left = F.expr(let("lines", _LINES, f"array_join(filter(lines, (line, nth) -> {stays}), '\\n')"))
     shortened = passages.where(left != F.col("text")).withColumn("text", left)
     return shortened.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from patronage.llm.edit_distance import within_edits
-from patronage.llm.line_dedup import remove_repeated_lines
+from patronage.llm.line_dedup import remnants, remove_repeated_lines
 from tests.llm.support import documents, in_order, prose, rows_of
 
 
@@ -41,11 +41,14 @@ def test_removed_lines_match_brute_force(spark, max_edits, crowd):
     rng, alphabet = random.Random(max_edits), "abcdefg é語"
     bases = ["".join(rng.choices(alphabet, k=size)) for size in (2, 5, 8, 12, 31, 32, 47, 48, 63, 64, 71, 72, 96, 200)]
     docs = [[mutated(rng.choice(bases), rng.randint(0, 5), rng, alphabet) for _ in range(6)] for _ in range(80)]
-    seen, expected = [], []
+    seen, short, expected = [], set(), []
     for doc_id, lines in enumerate(docs):
         kept = []
         for line in lines:
-            if len(line) < 6 or not any(is_within(line, other, max_edits) for other in seen):
+            if len(line) < 6:
+                kept += [line] * (line not in short or not line.strip())
+                short.add(line)
+            elif not any(is_within(line, other, max_edits) for other in seen):
                 kept.append(line)
             seen += [line] * (len(line) >= 6)
         expected.append((doc_id, "\n".join(kept), len(lines) - len(kept)))
@@ -61,7 +64,7 @@ def test_odd_rows_and_a_plan_without_python(spark):
         (None, line, line, 0),
         (3, f"\n{line}\nshort\n{line}\n", f"\n{line}\nshort\n", 1),
         (3, f"\n{line}\nshort\n{line}\n", f"\n{line}\nshort\n", 1),
-        (4, f"short\n{long}", f"short\n{long}", 0),
+        (4, f"short\n{long}", long, 1),
         (4, f"{line}!", "", 1),
         (5, f"#{long}#\nend", "end", 1),
     ]
@@ -71,6 +74,24 @@ def test_odd_rows_and_a_plan_without_python(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_short_lines_go_if_they_repeat_exactly_and_blank_ones_stay(spark):
+    cases = [
+        (1, "Back to top\n\n \nx\nx\nPage 1", "Back to top\n\n \nx\nPage 1", 1),
+        (2, "Page 2\n\n \nBack to top", "Page 2\n\n ", 1),
+        (3, "Back to top\nPage 2\nx", "", 3),
+    ]
+    found = remove_repeated_lines(documents(spark, [case[:2] for case in cases]))
+    assert rows_of(found) == [(doc_id, text, removed) for doc_id, _, text, removed in cases]
+
+
+def test_a_remnant_is_what_is_left_of_a_quote_with_short_inner_lines(spark):
+    first, last = prose(8, "first"), prose(8, "last")
+    quote = f"{first}\n(a) one\n\n(b) two\n{last}"
+    docs = documents(spark, [(n, f"{prose(5, n)} {quote} {prose(5, -n)}") for n in (1, 2)])
+    assert rows_of(remnants(documents(spark, [(0, quote)])), "text") == [(f"{first}\n\n{last}",)]
+    assert f"{first}\n\n{last}" in remove_repeated_lines(docs).where("doc_id = 2").first().text
+
+
 def test_lines_from_one_template_are_not_all_compared(spark):
     text = "concat(repeat('Your order has been received. ', 4), sha2(string(id div 2), 256), id % 2) AS text"
     found = remove_repeated_lines(spark.range(20_000).selectExpr("id AS doc_id", text))
