@@ -9,7 +9,9 @@ A document's terms are its lower-cased words and their stems, which catch inflec
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from patronage.functions.sql import literal, named
 from patronage.llm.arrays import encode_words, in_portions, offsets_of
 from patronage.llm.corpus import bounded_sample, valid_texts
 from patronage.llm.descent import descend, sigmoid
-from patronage.plans.execution import materialize
+from patronage.operators.skew import BROADCAST_BYTES
+from patronage.plans.execution import materialize, spread
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…"
@@ -101,15 +104,48 @@ class _Design:
         return np.append(slopes.sum(), np.bincount(self._columns, slopes[self._rows] * self._values, terms)) / self.size
 
 
-def _minimise_risk(toxic: _Design, unlabelled: _Design, terms: int, prior: float) -> np.ndarray:
+_Risk = Callable[[np.ndarray], np.ndarray]
+
+
+def _unlabelled_risk(features: DataFrame) -> _Risk:
+    """A function from weights to the mean loss of calling all documents clean, followed by its gradient.
+
+    Equal rows are stored once, with their number. They are fetched if they measure small enough, and
+    otherwise summed per partition at every call; the result is the same.
+    """
+    once = features.groupBy("doc_id").agg(*named(row="min(struct(columns, values))")).select("row.*")
+    rows = materialize(once.groupBy("columns", "values").agg(*named(copies="count(*)")))
+    docs, size = rows.selectExpr("sum(copies)", "sum(24L + 12L * size(columns))").first()
+
+    def part(design: _Design, copies: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        log_odds, shares = design.log_odds(weights), copies / docs
+        slope = design.size * design.mean_gradient(shares * sigmoid(log_odds), len(weights) - 1)
+        return np.append((shares * np.logaddexp(0, log_odds)).sum(), slope)
+
+    if size <= BROADCAST_BYTES:
+        table = rows.selectExpr("*", "xxhash64(columns, values) AS digest").toArrow().sort_by("digest")
+        return partial(part, _Design(table), table["copies"].to_numpy())
+    dealt = materialize(spread(rows, "columns", "values"))
+
+    def risk(weights: np.ndarray) -> np.ndarray:
+        def add_up(batches):
+            parts = (part(_Design(batch), batch["copies"].to_numpy(), weights) for batch in batches)
+            yield pa.record_batch({"sums": [sum(parts, np.zeros(len(weights) + 1))]})
+
+        sums = dealt.mapInArrow(add_up, "sums array<double>").toArrow()["sums"]
+        return pc.list_flatten(sums).to_numpy().reshape(len(sums), -1).sum(axis=0)
+
+    return risk
+
+
+def _minimise_risk(toxic: _Design, unlabelled: _Risk, terms: int, prior: float) -> np.ndarray:
     """Descend the non-negative risk with logistic loss. Terms can only speak for toxicity, never against it."""
     penalty = np.append(0.0, np.full(terms, _RIDGE * prior / toxic.size))
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        of_toxic, of_all = toxic.log_odds(weights), unlabelled.log_odds(weights)
-        clean_risk = np.logaddexp(0, of_all).mean() - prior * np.logaddexp(0, of_toxic).mean()
-        clean_slope = unlabelled.mean_gradient(sigmoid(of_all), terms)
-        clean_slope -= prior * toxic.mean_gradient(sigmoid(of_toxic), terms)
+        of_toxic, of_all = toxic.log_odds(weights), unlabelled(weights)
+        clean_risk = of_all[0] - prior * np.logaddexp(0, of_toxic).mean()
+        clean_slope = of_all[1:] - prior * toxic.mean_gradient(sigmoid(of_toxic), terms)
         if clean_risk < 0:
             # No true risk is negative: the model has begun to memorise its examples, and is walked back.
             return penalty * weights - clean_slope
@@ -154,8 +190,8 @@ def train_toxicity(
     """Learn from ``confirmed`` toxic documents and an unlabelled ``corpus``, of which the share ``prior`` is toxic.
 
     Up to ``max_terms`` terms are chosen by their counts in all of ``corpus``, among those whose documents are
-    estimated to be toxic at a rate of ``min_precision`` or more. Their weights are fitted on at most
-    ``max_examples`` documents of each kind, drawn by a hash of ``doc_id``; a repeated id counts once.
+    estimated to be toxic at a rate of ``min_precision`` or more. Their weights are fitted on all of ``corpus``
+    and at most ``max_examples`` confirmed documents, drawn by a hash of ``doc_id``; a repeated id counts once.
     Without confirmed documents or without a corpus, the model gives every text the prior.
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
@@ -168,12 +204,12 @@ def train_toxicity(
         for portion in in_portions(batches, "text"):
             yield _features(portion["text"], terms).append_column("doc_id", portion["doc_id"])
 
-    def design(docs: DataFrame) -> _Design:
-        rows = docs.mapInArrow(featurize, "columns array<int>, values array<double>, doc_id long")
-        return _Design(rows.toArrow().sort_by("doc_id"))
+    def features(docs: DataFrame) -> DataFrame:
+        return docs.mapInArrow(featurize, "columns array<int>, values array<double>, doc_id long")
 
-    unlabelled = bounded_sample(valid_texts(corpus), "doc_id", max_examples)
-    intercept, *weights = _minimise_risk(design(toxic), design(unlabelled), len(terms), prior).tolist()
+    examples = _Design(features(toxic).toArrow().sort_by("doc_id"))
+    unlabelled = _unlabelled_risk(features(valid_texts(corpus)))
+    intercept, *weights = _minimise_risk(examples, unlabelled, len(terms), prior).tolist()
     return ToxicityModel(intercept, {term: weight for term, weight in zip(terms.to_pylist(), weights) if weight > 0})
 
 

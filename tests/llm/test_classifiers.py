@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from patronage.llm import toxicity
 from patronage.llm.corpus import bounded_sample
 from patronage.llm.quality import score_quality, site_levels
 from patronage.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
@@ -31,6 +32,23 @@ def test_toxicity_is_learned_from_a_few_positives_and_generalises_to_new_inflect
     assert ((scored.score >= 0.5) == (scored.doc_id % 2 == 1)).all()
 
 
+def test_the_bound_on_confirmed_examples_does_not_cut_the_corpus(spark):
+    corpus = documents(spark, [(n, made_up_text(n, "zorgl" * (n % 5 == 0))) for n in range(600)])
+    tight, loose = (train_toxicity(corpus.where("doc_id % 20 = 0"), corpus, 0.2, most) for most in (30, 600))
+    assert tight.term_weights and tight == loose
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**26])
+def test_the_unlabelled_risk_is_the_mean_over_all_documents(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(toxicity, "BROADCAST_BYTES", broadcast_bytes)
+    dense, weights = np.random.default_rng(0).integers(0, 3, (200, 3)) / 2, np.array([-1.0, 0.5, 0.0, 2.0])
+    rows = [(np.flatnonzero(row).tolist(), row[row > 0].tolist(), n) for n, row in enumerate(dense)]
+    features = spark.createDataFrame(rows + rows[:50], "columns array<int>, values array<double>, doc_id long")
+    design = np.column_stack([np.ones(200), dense])
+    expected = [np.log1p(np.exp(design @ weights)).mean(), *(1 / (1 + np.exp(-design @ weights)) @ design / 200)]
+    assert list(toxicity._unlabelled_risk(features)(weights)) == pytest.approx(expected)
+
+
 def test_a_score_by_hand(spark):
     model = ToxicityModel(-3.0, {"zorg*": 2.0, "zorgla": 1.0})
     ((score,),) = rows_of(with_toxicity(documents(spark, [(1, "Zorgla, zorgs zor " + "a " * 197)]), model), "score")
