@@ -54,3 +54,11 @@ def encode_words(word_lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray
     rows = np.repeat(np.arange(len(word_lists)), pc.list_value_length(word_lists).fill_null(0).to_numpy())
     encoded = words.dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy()[filled], rows[filled]
+
+
+def scramble(keys: np.ndarray, seed: int) -> np.ndarray:
+    """Unsigned 64-bit hashes of 64-bit keys, independent for each seed (the SplitMix64 finaliser)."""
+    mixed = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return mixed ^ mixed >> np.uint64(31)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.llm.sieve import with_keys, without_keys
 
+# A word is a stretch without ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 _LOTS = 2**62
 
 

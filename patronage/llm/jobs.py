@@ -12,8 +12,11 @@ from patronage.llm.decontamination import find_leaks
 from patronage.llm.exact_duplicates import find_exact_duplicates
 from patronage.llm.html_extraction import self_labelled_pages, train_content_model, with_main_text
 from patronage.llm.line_dedup import remove_repeated_lines
+from patronage.llm.mixing import draw_mix, measure_documents, mixed_documents, source_targets, weights_in_turn
 from patronage.llm.near_duplicates import find_near_duplicates
 from patronage.llm.packing import pack_pieces
+from patronage.llm.periodic_runs import strongest_run, with_periodic_runs
+from patronage.llm.prefix_trie import build_prefix_trie, with_ending_checksums
 from patronage.llm.quality import score_quality
 from patronage.llm.reply_trees import as_reply_chains, best_branches
 from patronage.llm.tokens import tokenize_into_pieces
@@ -26,6 +29,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 # A fifth of the documents, whose labels no model learns from.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+# The weights that the sources of a mix are given in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 # Sites and sections that are allowed or blocked by name.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -125,6 +130,58 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _mix(docs: DataFrame) -> DataFrame:
+    measured = measure_documents(docs)
+    return draw_mix(measured, source_targets(measured, weights_in_turn(measured, SOURCE_WEIGHTS)))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is taken into a mix of the corpus's own size that repeats none over three times."""
+    mix = _mix(read_corpus(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of :func:`source_mix` themselves, each as often as it is taken."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return mixed_documents(docs, _mix(docs))
+
+
+def prefix_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each named by its smallest member and its depth."""
+    return with_ending_checksums(build_prefix_trie(turns, conv_ids)).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which a conversation begins, with how many do so and the bytes that sharing it would save."""
+    return prefix_report(read_corpus(spark, data_dir, "conversations"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and the strongest, with checksums of all runs and the words kept."""
+    found = with_periodic_runs(docs.select("doc_id", "text")).select("*", *named(best=strongest_run("runs")))
+    listing = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    kept_words = r"trim(regexp_replace(coalesce(collapsed, ''), '\\s{2,}|[\\x09-\\x0D]', ' '))"
+    return found.select(
+        "doc_id",
+        *named(n_runs="bigint(size(runs))"),
+        "best.*",
+        *named(
+            exponent_milli="1000 * best.length div best.period",
+            runs_sha256=f"sha2({listing}, 256)",
+            collapsed_sha256=f"sha2({kept_words}, 256)",
+        ),
+    )
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's stretches of 24 words or more that repeat three times or more, and its text without them."""
+    found = with_periodic_runs(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.selectExpr("doc_id", "collapsed AS text", "runs")
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -136,7 +193,11 @@ JOBS = {
         deduplicated_lines,
         near_duplicate_groups,
         benchmark_contamination,
+        collapsed_runs,
+        source_mix,
+        mixed_corpus,
         formatted_conversations,
+        conversation_prefixes,
         packed_sequences,
     )
 }
