@@ -6,15 +6,33 @@ given the same folder share one trained model.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.churn import accounts, exploration, lookup, refreshes, retraining, review, scenarios, stages
+from patronage.churn import (
+    accounts,
+    exploration,
+    fairness,
+    lookup,
+    refreshes,
+    retraining,
+    review,
+    scenarios,
+    stacking,
+    stages,
+    survival,
+    tuning,
+)
 from patronage.churn.accounts import CHURN_FEATURES
 from patronage.churn.explanations import risk_cards
 from patronage.churn.model import split_subscribers
+from patronage.churn.oversampling import lookalikes
 from patronage.models.logistic import fit_logistic
 from patronage.operators.correlation import correlation_table
 from patronage.operators.paging import page_filter, paged_listings
+from patronage.operators.reshaping import for_every
+from patronage.operators.skew import look_up
 from patronage.plans.execution import materialize, spread
 from patronage.plans.run import Run
 from patronage.scores.cases import TIER_ACTIONS
@@ -100,11 +118,38 @@ def churn_cross_validation(
     return stages.fold_scores(run, balance=balance)
 
 
+def churn_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Race depths, learning rates and tree counts over the training folds, then refit, test and save the winner."""
+    return tuning.tried_scores(Run(spark, data_dir, output_dir))
+
+
+def churn_stacked_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Blend the logistic model and the trees into one probability, and explain it by feature through both."""
+    return Run(spark, data_dir, output_dir).produce(stacking.stacked_scores, stacking.stack_report)
+
+
+def churn_survival_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say when each account is likely to leave: its survival curve, and its risk within one, three and six months."""
+    return Run(spark, data_dir, output_dir).produce(survival.curves, survival.survival_report)
+
+
+def churn_disparate_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Audit predicted churn and retention actions across gender, age and family groups before the model goes live."""
+    return Run(spark, data_dir, output_dir).produce(fairness.audit, fairness.audit_report)
+
+
 def churn_oversampling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish, for each fold, a training set in which synthetic churners even out the classes."""
     return stages.balanced_folds(Run(spark, data_dir, output_dir))
 
 
+def subscriber_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each account's five most similar ones and whether they left, as precedents for a retention call."""
+    clean = materialize(accounts.clean_accounts(_subscribers(spark, data_dir)))
+    pairs, outcomes = lookalikes(clean), clean.selectExpr("subscriber_id AS neighbour_id", "churn AS neighbour_churn")
+    return look_up(pairs, outcomes, "neighbour_id").select(*pairs.columns, "neighbour_churn")
+
+
 def churn_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Break every account's score down by feature, and report in plain words which features matter most."""
     run = Run(spark, data_dir, output_dir)
@@ -138,6 +183,21 @@ def retention_service_ranking(spark: SparkSession, data_dir: str, output_dir: st
     return scenarios.rank_offers(stages.split_table(run), stages.churn_model(run), scenarios.SERVICE_OFFERS)
 
 
+def retention_feature_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Change each editable feature of each account in turn, to show which levers move its risk."""
+    run = Run(spark, data_dir, output_dir)
+    return scenarios.try_every_feature(stages.split_table(run), stages.churn_model(run))
+
+
+def retention_changes(
+    spark: SparkSession, data_dir: str, proposals: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """Score proposals for known accounts, each a ``subscriber_id`` with ``changes``, a map of new feature values."""
+    run = Run(spark, data_dir, output_dir)
+    proposed = look_up(proposals, stages.split_table(run), "subscriber_id")
+    return scenarios.risk_before_and_after(proposed, stages.churn_model(run), "changes").drop("churn", "split", "fold")
+
+
 def subscriber_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the ids typed in 'subscriber' requests, with suggestions for incomplete ones."""
     requests = read_requests(spark, data_dir, "subscriber")
@@ -170,8 +230,11 @@ def churn_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two churn features and the label, to show which of them say the same."""
-    return correlation_table(_features(spark, data_dir), [*CHURN_FEATURES, "churn"])
+    """Correlate every two encoded columns, gender and the label included, to show which of them say the same."""
+    clean = accounts.clean_accounts(_subscribers(spark, data_dir)).drop("subscriber_id")
+    pairs = correlation_table(clean, clean.columns)
+    rounded = pairs.selectExpr("measure_a AS feature_a", "measure_b AS feature_b", "round(correlation, 9) correlation")
+    return for_every(rounded, ["feature_a", "feature_b"], itertools.combinations(sorted(clean.columns), 2), [])
 
 
 def churn_rate_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +260,11 @@ def subscriber_refresh_merge(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def subscriber_trajectories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish how each account's charges, services and contract have moved between extracts, as churn features."""
+    return stages.trajectories(Run(spark, data_dir, output_dir))
+
+
 def subscriber_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every extract whether the churn model needs watching, recalibrating or retraining."""
     return refreshes.refresh_drift(_subscribers(spark, data_dir), read_table(spark, data_dir, "subscriber_refreshes"))
@@ -210,3 +278,8 @@ def churn_retrain_on_drift(spark: SparkSession, data_dir: str, output_dir: str |
 def churn_recalibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the first model's calibrator on each extract; adopt it where churn has shifted and it does better."""
     return retraining.recalibrate_on_shift(Run(spark, data_dir, output_dir))
+
+
+def churn_recalibrate_on_shift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rescore every extract, replacing the calibrator whenever the churn rate has moved by over five points."""
+    return retraining.follow_churn_shifts(Run(spark, data_dir, output_dir))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
 from patronage.churn.accounts import CHURN_FEATURES, decoded
 from patronage.functions.sql import first_match, lookup, named
-from patronage.models.boosting import BoostedTrees, Boosting
+from patronage.models.boosting import BoostedTrees, Boosting, training_rows
 from patronage.models.calibration import CalibratedClassifier, Calibrator
 from patronage.operators.ordering import with_random_rank
 from patronage.operators.splits import SEED, share_of
@@ -32,13 +33,22 @@ def split_subscribers(accounts: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_rows(train: DataFrame, churner_weight: float) -> DataFrame:
+    return training_rows(train, ["subscriber_id"], CHURN_FEATURES, "churn", f"if(churn = 1, {churner_weight}, 1)")
+
+
+def sized_for_churn(train: DataFrame, boosting: Boosting) -> Boosting:
+    """The settings with the number of trees chosen, so that several fits on like rows need only one trial."""
+    if boosting.tolerance is None:
+        return boosting
+    return boosting.sized(GBTClassifier, _weighted_rows(train, CHURNER_WEIGHT))
+
+
 def fit_churn_trees(
     train: DataFrame, churner_weight: float = CHURNER_WEIGHT, boosting: Boosting = Boosting()
 ) -> BoostedTrees:
     """The uncalibrated classifier; the weight makes up for churners being the minority."""
-    return BoostedTrees.classifier(
-        train, ["subscriber_id"], CHURN_FEATURES, "churn", f"if(churn = 1, {churner_weight}, 1)", boosting
-    )
+    return BoostedTrees(boosting.fit(GBTClassifier, _weighted_rows(train, churner_weight)), CHURN_FEATURES)
 
 
 def fit_churn_model(accounts: DataFrame, boosting: Boosting = Boosting()) -> CalibratedClassifier:
@@ -47,6 +57,7 @@ def fit_churn_model(accounts: DataFrame, boosting: Boosting = Boosting()) -> Cal
     A model's scores on its own training rows are overconfident, so the calibrator is learned from a
     twin that has not seen the calibration rows.
     """
+    boosting = sized_for_churn(accounts.where("split <> 'test'"), boosting)
 
     def calibrate() -> Calibrator:
         twin = fit_churn_trees(accounts.where("split = 'fit'"), boosting=boosting)

@@ -20,11 +20,9 @@ CHURN_HAS_SHIFTED = f"round(abs(churn_shift), 12) > {CHURN_SHIFT_LIMIT}"
 def open_current_table(subscribers: DataFrame, path: str) -> UpsertTable:
     """The stored table of current accounts; on first use it is filled with ``subscribers``."""
     table = UpsertTable(subscribers.sparkSession, path, ddl(CURRENT_COLUMNS), ["subscriber_id"])
-    if table.is_new:
-        table.upsert(
-            "start",
-            subscribers.selectExpr("*", "date(NULL) AS refresh_date", "'kept' AS origin").select(*CURRENT_COLUMNS),
-        )
+    if table.progress is None:
+        start = subscribers.selectExpr("*", "date(NULL) AS refresh_date", "'kept' AS origin")
+        table.upsert([], start.select(*CURRENT_COLUMNS))
     return table
 
 
@@ -37,7 +35,7 @@ def merge_batch(table: UpsertTable, name: str, batch: DataFrame) -> None:
         .where("stored_date IS NULL OR refresh_date > stored_date")
         .selectExpr("*", "if(stored_origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin")
     )
-    table.upsert(name, newer.select(*CURRENT_COLUMNS))
+    table.upsert([*table.progress, name], newer.select(*CURRENT_COLUMNS))
 
 
 def merge_refreshes(subscribers: DataFrame, refreshes: DataFrame, path: str) -> DataFrame:
@@ -50,7 +48,7 @@ def merge_refreshes(subscribers: DataFrame, refreshes: DataFrame, path: str) ->
     extracts = refreshes.groupBy("refresh_date").agg(*named(checksum="bit_xor(DISTINCT xxhash64(subscriber_id))"))
     for date, checksum in sorted(extracts.collect()):
         name = f"{date} {checksum}"
-        if not table.has(name):
+        if name not in table.progress:
             merge_batch(table, name, refreshes.where(f"refresh_date = {literal(date)}"))
     return table.read()
 

@@ -7,7 +7,7 @@ the decisions after it, and all others stand.
 from __future__ import annotations
 
 from dataclasses import astuple, dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +15,10 @@ from patronage.churn import stages
 from patronage.churn.accounts import churn_feature_table, clean_accounts
 from patronage.churn.model import fit_churn_model, score_accounts, split_subscribers
 from patronage.churn.refreshes import CHURN_HAS_SHIFTED, refresh_drift
-from patronage.functions.sql import assigned
+from patronage.functions.sql import assigned, literal, named
 from patronage.models.boosting import Boosting
 from patronage.models.calibration import CalibratedClassifier, Calibrator
+from patronage.operators.rules import range_rules
 from patronage.plans import stage
 from patronage.plans.run import Run
 from patronage.scores.metrics import compare_models
@@ -40,6 +41,10 @@ _DECISION_SCHEMA = (
     "refresh_date string, retrained boolean, champion_auc double, challenger_auc double, "
     "promoted boolean, serving_version int, serving_since string"
 )
+_SERVED_SCHEMA = (
+    "refresh_date date, subscriber_id string, churn int, raw_score double, candidate_probability double, "
+    "recalibrated boolean, calibrator_date date, churn_probability double, earlier_probability double"
+)
 
 
 def _refreshes(run: Run, last: str, **since: str) -> DataFrame:
@@ -163,3 +168,58 @@ def recalibrate_on_shift(run: Run) -> DataFrame:
         "expected_after double, brier_before double, brier_after double, adopted boolean"
     )
     return run.spark.createDataFrame(records, schema).withColumns(assigned(refresh_date="date(refresh_date)"))
+
+
+@stage.table("churn/refreshes/{date}/raw_scores")
+def raw_scores(run: Run, date: str) -> DataFrame:
+    """A refresh's valid accounts under the first model's trees."""
+    scored = stages.churn_model(run).trees.with_probability(_features(run, date), "raw_score")
+    return scored.selectExpr(f"DATE'{date}' AS refresh_date", "subscriber_id", "churn", "raw_score")
+
+
+@stage.model("churn/refreshes/{date}/calibrator", Calibrator)
+def candidate_calibrator(run: Run, date: str) -> Calibrator:
+    """The calibrator learned from all of a refresh."""
+    return Calibrator.fit(raw_scores(run, date=date), "raw_score", "churn")
+
+
+def _calibrated(run: Run, scored: DataFrame, since: str | None, into: str) -> DataFrame:
+    """Add the probability under the calibrator of the refresh ``since``, or else under the first model's."""
+    calibrator = candidate_calibrator(run, date=since) if since else stages.churn_model(run).calibrator
+    return scored.withColumn(into, scored.raw_score) if calibrator.is_empty else calibrator.apply(scored, "raw_score", into)
+
+
+@stage.table("churn/refreshes/{date}/served_scores", rules=range_rules(churn_probability=(0, 1)))
+def served_scores(run: Run, date: str, earlier: str | None, serving: str | None) -> DataFrame:
+    """A refresh under its own calibrator, the one that served before it, and the one that serves from then on."""
+    _depend_on_history(run, date)
+    scored = _calibrated(run, raw_scores(run, date=date), date, "candidate_probability")
+    marked = scored.select("*", *named(recalibrated=str(serving == date), calibrator_date=f"date({literal(serving)})"))
+    return _calibrated(run, _calibrated(run, marked, serving, "churn_probability"), earlier, "earlier_probability")
+
+
+def _all_served_scores(run: Run) -> DataFrame:
+    def follow_refreshes(view: Run) -> DataFrame:
+        drift = refresh_drift(view.read("subscribers"), view.read("subscriber_refreshes"))
+        shifted = dict(sorted(drift.selectExpr("string(refresh_date)", CHURN_HAS_SHIFTED).collect()))
+        candidates = view.together(*(partial(candidate_calibrator, date=date) for date in shifted))
+        tables, serving = [], None
+        for (date, due), candidate in zip(shifted.items(), candidates):
+            earlier, serving = serving, date if due and not candidate.is_empty else serving
+            tables.append(partial(served_scores, date=date, earlier=earlier, serving=serving))
+        return reduce(DataFrame.union, view.together(*tables), view.spark.createDataFrame([], _SERVED_SCHEMA).limit(0))
+
+    return run.once("churn/served_scores", follow_refreshes)
+
+
+@stage.report("churn/reports/calibrators")
+def calibrator_report(run: Run) -> DataFrame:
+    """Per refresh, the calibrator that serves, the churn rate, and the Brier scores of the earlier one and its own."""
+    briers = {f"{name}_brier": f"avg(pow({name}_probability - churn, 2))" for name in ("earlier", "candidate")}
+    refreshes = _all_served_scores(run).groupBy("refresh_date", "recalibrated", "calibrator_date")
+    return refreshes.agg(*named(accounts="count(*)", churn_rate="avg(churn)", **briers))
+
+
+def follow_churn_shifts(run: Run) -> DataFrame:
+    """Score every refresh. One whose churn rate has shifted replaces the calibrator, for itself and all later ones."""
+    return run.produce(_all_served_scores, calibrator_report).drop("earlier_probability")

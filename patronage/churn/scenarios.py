@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from patronage.churn.accounts import ADD_ONS, BASE_FEATURES, LEVELS, with_derived_features
 from patronage.churn.lookup import answer_found
-from patronage.functions.sql import array_of, assigned, flag, literal, named
+from patronage.functions.sql import array_of, assigned, first_match, literal, named
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.shapley import Explainer
 from patronage.plans.execution import spread
@@ -29,35 +29,79 @@ SERVICE_OFFERS = {
     "paper_bill": {"paperless_billing": "0"},
     "automatic_payment": {"payment_method": "'Bank transfer (automatic)'"},
 }
+_MOVEMENT = {
+    "probability_delta": "new_probability - old_probability",
+    "old_tier": risk_tier("old_probability"),
+    "new_tier": risk_tier("new_probability"),
+}
 
 
-def _after_offer(fields: Iterable[str]) -> dict[str, str]:
+def _after_offer(fields: Collection[str]) -> dict[str, str]:
     """The features that an ``offer`` with these fields can change, with their new values."""
-    changed = {}
-    for field in fields:
-        if field in LEVELS:
-            for name, level in LEVELS[field].items():
-                chosen = flag(f"lower(offer.{field}) = {literal(level.lower())}")
-                changed[name] = f"if(offer.{field} IS NULL, {name}, {chosen})"
-        elif field == "tenure":
-            changed[field] = "if(offer.tenure >= 0, offer.tenure, tenure)"
-        elif field in BASE_FEATURES:
-            changed[field] = f"coalesce(offer.{field}, {field})"
-        else:
-            raise ValueError(f"an offer cannot set {field!r}")
+    changed = {field: f"coalesce(offer.{field}, {field})" for field in fields if field in BASE_FEATURES}
+    if "tenure" in fields:
+        changed["tenure"] = "if(offer.tenure >= 0, offer.tenure, tenure)"
+    for column, levels in LEVELS.items():
+        raised = {name: f"offer.{name} = 1" for name in levels if name in fields}
+        for name, level in levels.items():
+            if raised:
+                changed[name] = f"coalesce(int({first_match(raised, None)} = '{name}'), {changed.get(name, name)})"
+            if column in fields:
+                chosen = f"int(lower(offer.{column}) = {literal(level.lower())})"
+                changed[name] = f"coalesce({chosen}, {changed.get(name, name)})"
     return changed
 
 
 def apply_offer(accounts: DataFrame) -> DataFrame:
     """Overwrite features with the non-null fields of the ``offer`` column, and derive the others anew.
 
-    A field may be any encoded feature, or the label of a categorical column. A label replaces all flags of
-    its group, whatever its case; a negative tenure is ignored.
+    A field may be any encoded feature, or the label of a categorical column; other fields are ignored. A label, in
+    any case, or a raised flag clears the other flags of its group. A negative tenure is ignored.
     """
     changed = _after_offer(accounts.schema["offer"].dataType.names)
     return with_derived_features(accounts.withColumns(assigned(**changed)))
 
 
+def risk_before_and_after(accounts: DataFrame, model: CalibratedClassifier, changes: str) -> DataFrame:
+    """The accounts as changed by ``changes``, a SQL map from feature names to new values, with both risks and tiers.
+
+    Each row may set any of the encoded features; unknown names and derived features are ignored. The accounts may
+    bring their ``old_probability``.
+    """
+    if "old_probability" not in accounts.columns:
+        accounts = model.with_probability(accounts, "old_probability")
+    offer = ", ".join(f"try_element_at({changes}, '{name}') AS {name}" for name in BASE_FEATURES)
+    changed = apply_offer(accounts.withColumns(assigned(offer=f"struct({offer})")))
+    return model.with_probability(changed, "new_probability").select("*", *named(**_MOVEMENT)).drop("offer")
+
+
+def try_every_feature(features: DataFrame, model: CalibratedClassifier) -> DataFrame:
+    """One row per account and encoded feature, changed alone: a flag flips, a year passes, or a charge falls by 30.
+
+    A flag of a categorical column can only be raised, since lowering it would not say what takes its place.
+    """
+    steps = {name: f"1 - {name}" for name in BASE_FEATURES}
+    steps |= {name: f"nullif(1, {name})" for levels in LEVELS.values() for name in levels}
+    steps |= {name: f"greatest({name} - 30, 0)" for name in ("monthly_charges", "total_charges")}
+    steps["tenure"] = "least(tenure + 12, 72)"
+    trials = array_of(
+        f"struct('{name}' AS feature, double({name}) AS old_value, double({step}) AS new_value)"
+        for name, step in steps.items()
+    )
+    before = model.with_probability(spread(features, "subscriber_id"), "old_probability")
+    tried = before.selectExpr("*", f"inline({trials})").where("new_value IS NOT NULL")
+    return risk_before_and_after(tried, model, "map(feature, new_value)").select(
+        "subscriber_id",
+        "feature",
+        "old_value",
+        "new_value",
+        *named(new_num_services="int(num_services)", new_has_family="has_family", new_total_charges_gap="total_charges_gap"),
+        "old_probability",
+        "new_probability",
+        *_MOVEMENT,
+    )
+
+
 def answer_what_if(
     requests: DataFrame, typical: Mapping[str, float], model: CalibratedClassifier, explainer: Explainer
 ) -> DataFrame:
@@ -89,11 +133,7 @@ def answer_offers(requests: DataFrame, features: DataFrame, model: CalibratedCla
             *named(new_monthly_charges="monthly_charges", new_num_services="num_services"),
             "old_probability",
             "new_probability",
-            *named(
-                probability_delta="new_probability - old_probability",
-                old_tier=risk_tier("old_probability"),
-                new_tier=risk_tier("new_probability"),
-            ),
+            *named(**_MOVEMENT),
         )
 
     return answer_found(requests.select("request_id", "typed_id", "offer"), features, before_and_after)

@@ -8,6 +8,7 @@ from patronage.churn import accounts, cross_validation, model
 from patronage.churn.accounts import BASE_FEATURES, CHURN_FEATURES, CLEAN_COLUMNS
 from patronage.churn.explanations import readable_importance
 from patronage.churn.oversampling import balanced_training_sets
+from patronage.churn.trajectories import account_trajectories
 from patronage.models.boosting import Boosting
 from patronage.models.calibration import CalibratedClassifier
 from patronage.models.logistic import LogisticModel, fit_logistic
@@ -56,6 +57,13 @@ def feature_table(run: Run) -> DataFrame:
     return accounts.churn_feature_table(clean_accounts(run))
 
 
+@stage.table("churn/trajectories")
+def trajectories(run: Run) -> DataFrame:
+    """Every account's changes from extract to extract."""
+    extracts = run.read("subscribers"), run.read("subscriber_refreshes")
+    return account_trajectories(*extracts, run.setting("subscribers.asOf"))
+
+
 @stage.table("churn/split")
 def split_table(run: Run) -> DataFrame:
     """Every valid account's features, label, split and fold; the features are used if stored, but not stored for it."""
@@ -74,10 +82,16 @@ def median_account(run: Run) -> dict:
     return medians(split_table(run), BASE_FEATURES)
 
 
+@stage.document("churn/boosting", Boosting)
+def boosting(run: Run) -> Boosting:
+    """How the churn trees are grown, with their number chosen on the training rows."""
+    return model.sized_for_churn(_training_rows(run), Boosting.configured(run.setting))
+
+
 @stage.model("churn/model", CalibratedClassifier)
 def churn_model(run: Run) -> CalibratedClassifier:
     """The calibrated churn classifier."""
-    return model.fit_churn_model(split_table(run), Boosting.configured(run.setting))
+    return model.fit_churn_model(split_table(run), boosting(run))
 
 
 @stage.table("churn/background")
@@ -159,7 +173,7 @@ def balanced_folds(run: Run) -> DataFrame:
 def fold_scores(run: Run, balance: str) -> DataFrame:
     """Out-of-fold scores, with the main model's classes 'weighted' or 'oversampled'."""
     balanced = balanced_folds(run) if balance == "oversampled" else None
-    return cross_validation.out_of_fold_scores(split_table(run), balanced, Boosting.configured(run.setting))
+    return cross_validation.out_of_fold_scores(split_table(run), balanced, boosting(run))
 
 
 @stage.report("churn/reports/cross_validation_{balance}")

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from patronage.functions.sql import flag, literal
 
+# Numerators and denominators, highest power first, of Wichura's (1988) approximations of the normal quantile.
+_CENTRAL_QUANTILES = (
+    (2509.0809287301227, 33430.575583588128, 67265.770927008701, 45921.953931549871)
+    + (13731.693765509461, 1971.5909503065514, 133.14166789178438, 3.3871328727963666),
+    (5226.4952788528546, 28729.085735721943, 39307.895800092711, 21213.794301586596)
+    + (5394.1960214247511, 687.18700749205791, 42.313330701600911, 1.0),
+)
+_TAIL_QUANTILES = (
+    (7.7454501427834141e-4, 0.022723844989269185, 0.24178072517745061, 1.2704582524523684)
+    + (3.6478483247632046, 5.7694972214606914, 4.6303378461565453, 1.4234371107496836),
+    (1.0507500716444168e-9, 5.4759380849953449e-4, 0.015198666563616457, 0.14810397642748007)
+    + (0.68976733498510000, 1.6763848301838038, 2.0531916266377588, 1.0),
+)
+
 
 def varies(value: str) -> str:
     """Aggregate: whether the value takes more than one value. Unlike a variance, this is exact."""
@@ -51,3 +66,16 @@ def seeded_normal(seed: int, *keys: str) -> str:
     """A standard normal number fixed by the seed and keys (Box-Muller)."""
     radius, angle = seeded_uniform(seed, *keys, "'radius'"), seeded_uniform(seed, *keys, "'angle'")
     return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
+
+
+def _rational(coefficients: tuple[Sequence[float], Sequence[float]], x: str) -> str:
+    top, bottom = (reduce(lambda rest, term: f"({rest} * {x} + {term})", map(literal, side)) for side in coefficients)
+    return f"{top} / {bottom}"
+
+
+def normal_quantile(share: str) -> str:
+    """The standard normal quantile of a column, to double precision for shares at least 1e-11 from 0 and 1."""
+    offset = f"({share} - 0.5D)"
+    centre = _rational(_CENTRAL_QUANTILES, f"(0.180625D - {offset} * {offset})")
+    tail = _rational(_TAIL_QUANTILES, f"(sqrt(-ln(least({share}, 1 - {share}))) - 1.6D)")
+    return f"if(abs({offset}) <= 0.425D, {offset} * {centre}, signum({offset}) * {tail})"

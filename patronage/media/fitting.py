@@ -30,7 +30,7 @@ FIT_COLUMNS = {
 
 def model_inputs(design: DataFrame) -> DataFrame:
     """The design table with the recent spends, the ``controls`` as one array, and the market's number of weeks."""
-    return with_recent_spend(spread(design, "market_id")).select(
+    return with_recent_spend(spread(design, "market_id"), "split = 'train'").select(
         "*", *named(controls=array_of(CONTROL_PRIORS), market_weeks="count(*) OVER (PARTITION BY market_id)")
     )
 

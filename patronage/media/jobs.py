@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import literal
-from patronage.media import attribution, chains, exploration, fitting, planning, series, stages, validation
+from patronage.media import attribution, chains, exploration, fitting, planning, pooling, series, stages, validation
 from patronage.operators.correlation import correlation_table
 from patronage.plans.run import Run
 from patronage.sources.tables import read_requests, read_table
@@ -40,6 +40,11 @@ def media_mix_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | N
     return Run(spark, data_dir, output_dir).produce(stages.forecasts, stages.short_markets_report, stages.errors_report)
 
 
+def media_pooled_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit all markets, however young, in one hierarchical model, and grade each on its held-out weeks."""
+    return Run(spark, data_dir, output_dir).produce(pooling.parameters, pooling.errors_report)
+
+
 def media_posterior_sampling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish four chains of posterior draws per market, laid out like ``media_draws``, with a convergence report."""
     return Run(spark, data_dir, output_dir).produce(stages.posterior_draws, stages.convergence_report)
@@ -108,6 +113,11 @@ def media_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.convergence(_draws(spark, data_dir))
 
 
+def media_rank_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Expose chains that drift, differ in width or miss the tails, and report the markets that they put in doubt."""
+    return Run(spark, data_dir, output_dir).produce(stages.rank_figures, stages.rank_report)
+
+
 def media_spend_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict weekly revenue for the plans in 'spend' requests, and warn of saturated channels."""
     return planning.simulate_plans(read_requests(spark, data_dir, "spend"), _parameters(spark, data_dir))

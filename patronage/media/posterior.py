@@ -51,7 +51,8 @@ class MarketPosterior:
     in, and the priors stand.
     """
 
-    def __init__(self, weeks: pd.DataFrame):
+    def __init__(self, weeks: pd.DataFrame, mean: np.ndarray = PRIOR_MEAN, deviation: np.ndarray = PRIOR_DEVIATION):
+        self.prior_mean, self.prior_deviation = mean, deviation
         weeks = weeks.sort_values("week_index")
         spend = np.array([np.stack(weeks[f"{channel}_recent"]) for channel in CHANNELS])
         self.unit = float(weeks["revenue"].abs().mean())
@@ -85,11 +86,11 @@ class MarketPosterior:
         noise = _noise_variance(points)
         weighed, eigenvalues = self._weigh(residuals, noise), self.control_variance + noise
         free = len(self.target) - len(self.control_variance)
-        surprise = (points - PRIOR_MEAN) / PRIOR_DEVIATION
+        surprise = (points - self.prior_mean) / self.prior_deviation
         misfit = (residuals * weighed).sum(1)
         log_determinant = free * np.log(noise[:, 0]) + np.log(eigenvalues).sum(1)
         noise_slope = free / noise[:, 0] + (1 / eigenvalues).sum(1) - (weighed**2).sum(1)
-        gradient = surprise / PRIOR_DEVIATION
+        gradient = surprise / self.prior_deviation
         gradient[:, :-1] -= np.einsum("kpw,pw->pk", slopes, weighed)
         gradient[:, -1] += (noise[:, 0] - _LEAST_VARIANCE) * noise_slope
         return (misfit + log_determinant + (surprise**2).sum(1)) / 2, gradient
@@ -97,7 +98,7 @@ class MarketPosterior:
     def curvature(self, point: np.ndarray) -> np.ndarray:
         """The Fisher information plus the priors' precision."""
         slopes, noise = self._media(point[None])[1][:, 0], _noise_variance(point[None])
-        matrix = np.diag(PRIOR_DEVIATION**-2.0)
+        matrix = np.diag(self.prior_deviation**-2.0)
         matrix[:-1, :-1] += slopes @ self._weigh(slopes, noise).T
         matrix[-1, -1] += 2 * (len(self.target) - len(self.control_variance))
         return matrix
@@ -109,7 +110,7 @@ class MarketPosterior:
             values, gradients = self.energy(point[None])
             return values[0], gradients[0], self.curvature(point)
 
-        return minimise(derivatives, PRIOR_MEAN, longest_step=1.0, tolerance=1e-5)
+        return minimise(derivatives, self.prior_mean, longest_step=1.0, tolerance=1e-5)
 
     def control_coefficients(self, point: np.ndarray) -> np.ndarray:
         """The controls' expected coefficients at a point, in money."""

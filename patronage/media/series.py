@@ -28,15 +28,16 @@ def training_weeks(weeks: DataFrame) -> DataFrame:
     return first.selectExpr(*weeks.columns, "rank - 1 AS week_index")
 
 
-def design_table(weeks: DataFrame) -> DataFrame:
-    """Add the week's number, a trend from 0 to 1, two yearly harmonics and the split."""
+def design_table(weeks: DataFrame, train_weeks: int | str = TRAIN_WEEKS) -> DataFrame:
+    """Add the week's number, a trend from 0 to 1, two yearly harmonics and the split after ``train_weeks``."""
     seasons = {
         f"{wave}_{order}": f"round({wave}({2 * order} * pi() * week_index / 52), 9)"
         for order in (1, 2)
         for wave in ("sin", "cos")
     }
     trend = "week_index / greatest(max(week_index) OVER (PARTITION BY market_id), 1)"
-    return numbered_weeks(weeks).select("*", *named(t=trend, **seasons, split=f"if({IS_TRAINING}, 'train', 'test')"))
+    split = f"if(week_index < {train_weeks}, 'train', 'test')"
+    return numbered_weeks(weeks).select("*", *named(t=trend, **seasons, split=split))
 
 
 def by_channel(weeks: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -44,11 +45,11 @@ def by_channel(weeks: DataFrame, keep: Sequence[str]) -> DataFrame:
     return stack(weeks, ["market_id", *keep], "channel", "spend", {channel: f"{channel}_spend" for channel in CHANNELS})
 
 
-def with_recent_spend(numbered: DataFrame) -> DataFrame:
+def with_recent_spend(numbered: DataFrame, training: str = IS_TRAINING) -> DataFrame:
     """Add ``<channel>_recent``: the scaled spend of the last eight rows, oldest first, zeros before the start."""
     scaled = {
         f"{channel}_scaled": ratio(
-            f"{channel}_spend", f"max(if({IS_TRAINING}, {channel}_spend, 0D)) OVER (PARTITION BY market_id)"
+            f"{channel}_spend", f"max(if({training}, {channel}_spend, 0D)) OVER (PARTITION BY market_id)"
         )
         for channel in CHANNELS
     }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.sql import named, ratio
 from patronage.media import attribution, chains, fitting, planning, series
+from patronage.media.rank_diagnostics import market_verdicts, rank_diagnostics
 from patronage.media.response import CHANNELS
 from patronage.operators.ordering import ordered_list
 from patronage.operators.rules import range_rules
@@ -67,6 +68,18 @@ def convergence_report(run: Run) -> DataFrame:
     return chains.convergence(posterior_draws(run))
 
 
+@stage.table("media/rank_diagnostics")
+def rank_figures(run: Run) -> DataFrame:
+    """The rank-normalised diagnostics of the given draws."""
+    return rank_diagnostics(run.read("media_draws"))
+
+
+@stage.report("media/reports/rank_diagnostics")
+def rank_report(run: Run) -> DataFrame:
+    """Every market's worst figures, and whether its draws should be doubted."""
+    return market_verdicts(rank_figures(run))
+
+
 @stage.table("media/optimal_budgets", rules=range_rules(optimal_spend=(0, None)))
 def optimal_budgets(run: Run) -> DataFrame:
     """The best split of every market's budget."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import array_of, assigned, named
 from patronage.functions.statistics import sigmoid
+from patronage.models.additive import AdditiveModel
 from patronage.models.trees import Split, read_trees
 from patronage.operators.rules import DataCheckError
 from patronage.operators.splits import SEED
@@ -25,15 +26,15 @@ VECTOR = "features"
 _ROWS_PER_TASK = 500_000
 _LOG_ODDS_PER_MARGIN = 2.0
 _HELD_BACK_EVERY = 8
-_FEWEST_ROWS_TO_HOLD_BACK = 200
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How an ensemble grows. Training takes ``depth`` passes over the cached rows for each tree.
 
-    An eighth of the rows is held back, and trees are added while each lowers the loss there by the share
-    ``tolerance``, up to ``trees``. With a tolerance of ``None``, all trees are grown on all rows.
+    The number of trees, at most ``trees``, is read off a trial ensemble's loss on an eighth of the rows that it has
+    not seen. The trial goes on until its last ``patience`` trees together have lowered that loss by less than the
+    share ``tolerance``. The model itself then learns from all rows. With a tolerance of ``None`` there is no trial.
     """
 
     trees: int = DEFAULTS["boosting.trees"]
@@ -42,13 +43,14 @@ class Boosting:
     tolerance: float | None = DEFAULTS["boosting.tolerance"]
     row_share: float = DEFAULTS["boosting.rowShare"]
     feature_share: float = DEFAULTS["boosting.featureShare"]
+    patience: int = DEFAULTS["boosting.patience"]
     min_leaf_rows: int = 20
     seed: int = SEED
 
     @classmethod
     def configured(cls, settings: Settings) -> Boosting:
         """What the settings ask for."""
-        names = ("trees", "depth", "rate", "tolerance", "rowShare", "featureShare")
+        names = ("trees", "depth", "rate", "tolerance", "rowShare", "featureShare", "patience")
         return cls(*(settings(f"boosting.{name}") for name in names))
 
     def params(self) -> dict:
@@ -63,14 +65,33 @@ class Boosting:
             "seed": self.seed,
         }
 
-    def fit(self, learner: type[GBTClassifier | GBTRegressor], rows: DataFrame):
-        """Grow an ensemble on :func:`training_rows`. Rows too few to spare any are their own check."""
+    def has_levelled_off(self, losses: Sequence[float]) -> bool:
+        """Whether, by the held-back loss after each tree, patience has run out."""
+        return len(losses) > self.patience and min(losses[: -self.patience]) <= min(losses) * (1 + self.tolerance)
+
+    def first_near_best(self, losses: Sequence[float]) -> int:
+        """The position, from 0, of the first loss that is within the tolerance of the lowest."""
+        return next(place for place, loss in enumerate(losses) if loss <= min(losses) * (1 + self.tolerance))
+
+    def sized(self, learner: type[GBTClassifier | GBTRegressor], rows: DataFrame) -> Boosting:
+        """These settings with the number of trees fixed for some :func:`training_rows`."""
         if self.tolerance is None:
-            return learner(weightCol="weight", **self.params()).fit(rows)
-        if rows.count() < _FEWEST_ROWS_TO_HOLD_BACK:
-            rows = rows.withColumn("held_back", F.explode(F.lit([False, True])))
-        stopping = {"validationIndicatorCol": "held_back", "validationTol": self.tolerance}
-        return learner(weightCol="weight", **self.params(), **stopping).fit(rows)
+            return self
+        learning, checking = rows.where("NOT held_back"), rows.where("held_back")
+        if learning.isEmpty() or checking.isEmpty():
+            return replace(self, trees=min(self.trees, self.patience), tolerance=None)
+        # Spark ML cannot continue an ensemble, so a trial that turns out too short is repeated at thrice the length.
+        trial = replace(self, trees=min(self.trees, 4 * self.patience), tolerance=None)
+        loss_name = ["squared"] if learner is GBTRegressor else []
+        while True:
+            losses = list(trial.fit(learner, learning).evaluateEachIteration(checking, *loss_name))
+            if trial.trees == self.trees or self.has_levelled_off(losses):
+                return replace(trial, trees=self.first_near_best(losses) + 1)
+            trial = replace(trial, trees=min(self.trees, 3 * trial.trees))
+
+    def fit(self, learner: type[GBTClassifier | GBTRegressor], rows: DataFrame):
+        """Grow an ensemble on all of some :func:`training_rows`."""
+        return learner(weightCol="weight", **self.sized(learner, rows).params()).fit(rows)
 
 
 def feature_array(features: Sequence[str]) -> str:
@@ -83,23 +104,26 @@ def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return frame.withColumn(VECTOR, array_to_vector(F.expr(feature_array(features))))
 
 
+def laid_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The rows, stored in a layout that their unique ``keys`` and their ``count`` fix, an eighth marked ``held_back``.
+
+    Learners sample and sum by partition. With this layout, the same rows give the same model, however the input
+    was divided and whatever the size of the cluster.
+    """
+    tasks = max(min(count // 10_000 + 1, 8), count // _ROWS_PER_TASK)
+    marked = rows.select("*", *named(held_back=f"pmod(xxhash64('held back', {', '.join(keys)}), {_HELD_BACK_EVERY}) = 0"))
+    return materialize(marked.repartition(tasks, *keys).sortWithinPartitions(*keys))
+
+
 def training_rows(
     frame: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, weight: str = "1D"
 ) -> DataFrame:
-    """Vectors, labels, weights and ``held_back`` marks, laid out by their unique ``keys`` and their number alone.
-
-    Tree learners pick split candidates from a per-partition sample. With this layout, the same rows
-    give the same model, however the input was divided and whatever the size of the cluster.
-    """
+    """Vectors, labels, weights and ``held_back`` marks, :func:`laid_out` by their ``keys``."""
     count = frame.count()
     if not count:
         raise DataCheckError("there are no rows to train on")
-    tasks = max(min(count // 10_000 + 1, 8), count // _ROWS_PER_TASK)
-    held_back = f"pmod(xxhash64('held back', {', '.join(keys)}), {_HELD_BACK_EVERY}) = 0"
-    marks = named(label=f"double({label})", weight=f"double({weight})", held_back=held_back)
-    rows = frame.select(*keys, *features, *marks)
-    laid_out = materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys).drop(*keys))
-    return with_vector(laid_out, features).select(VECTOR, "label", "weight", "held_back")
+    rows = frame.select(*keys, *features, *named(label=f"double({label})", weight=f"double({weight})"))
+    return with_vector(laid_out(rows, keys, count), features).select(VECTOR, "label", "weight", "held_back")
 
 
 @dataclass(frozen=True)
@@ -142,6 +166,11 @@ class BoostedTrees:
         scale = _LOG_ODDS_PER_MARGIN if self.is_classifier else 1.0
         return read_trees(spark, path, [scale * weight for weight in self.ensemble.treeWeights])
 
+    @property
+    def terms(self) -> AdditiveModel:
+        """The same model in the form that can be shortened, weighted and added to others."""
+        return AdditiveModel(self.features, roots=self.roots)
+
     def with_output(self, frame: DataFrame, into: str) -> DataFrame:
         """Add the model's output: log-odds for a classifier, the predicted label otherwise."""
         scored = self.ensemble.transform(with_vector(frame, self.features), self._output_columns(into)).drop(VECTOR)

@@ -1,9 +1,10 @@
-"""Exact Shapley values of boosted trees against a background sample.
+"""Exact Shapley values of boosted trees and linear terms against a background sample.
 
 A leaf is reached by a mix of the explained row and a background row if every feature on its path
 comes from a row that satisfies it. So a leaf's Shapley values depend only on which of its few
 conditions the row meets. They are tabulated once per leaf, averaged over the background; explaining
-a row is then one table look-up per leaf, in a single pass without a shuffle.
+a row is then one table look-up per leaf, in a single pass without a shuffle. A linear term
+contributes its weight times the distance of the value from the background's mean, and values add up over terms.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import array_of, literal, named
 from patronage.functions.statistics import pearson
+from patronage.models.additive import AdditiveModel
 from patronage.models.boosting import BoostedTrees, feature_array
 from patronage.models.trees import Box, leaves
 from patronage.operators.ordering import ordered_list
@@ -56,27 +58,28 @@ def _unit_values(conditions: int) -> np.ndarray:
 class Explainer:
     """Splits a model's outputs into ``base_value`` plus one contribution per feature."""
 
-    def __init__(self, model: BoostedTrees, background: DataFrame):
+    def __init__(self, model: BoostedTrees | AdditiveModel, background: DataFrame):
         sample = background.select(*model.features).limit(MAX_BACKGROUND_ROWS + 1).collect()
         if not 0 < len(sample) <= MAX_BACKGROUND_ROWS:
             raise ValueError(f"the background must have 1 to {MAX_BACKGROUND_ROWS} rows")
-        if model.ensemble.getMaxDepth() > MAX_DEPTH:
-            raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be tabulated")
-        columns = np.array(sample, dtype=float).T
-        self.model, self.base_value, self._tables = model, 0.0, []
-        for box, value in itertools.chain.from_iterable(map(leaves, model.roots)):
+        terms, columns = model.terms if isinstance(model, BoostedTrees) else model, np.array(sample, dtype=float).T
+        self._slopes, self._means = np.array([terms.weights.get(name, 0.0) for name in model.features]), columns.mean(1)
+        self.model, self.base_value, self._tables = model, terms.intercept + float(self._slopes @ self._means), []
+        for box, value in itertools.chain.from_iterable(map(leaves, terms.roots)):
+            if len(box) > MAX_DEPTH:
+                raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be tabulated")
             shares = np.bincount(_conditions_met(box, columns), minlength=1 << len(box)) / len(sample)
             self.base_value += value * float(shares[-1])
             self._tables.append((box, value * np.einsum("b,obc->co", shares, _unit_values(len(box)))))
 
     def _explained(self, frame: DataFrame) -> DataFrame:
         """Add the feature ``_values`` and ``_ranked``: feature numbers and contributions, largest first."""
-        tables, width = self._tables, len(self.model.features)
+        tables, slopes, means, width = self._tables, self._slopes, self._means, len(self.model.features)
         by_name = np.argsort(self.model.features).astype(np.int32)
 
         def explain(values):
             columns = np.ascontiguousarray(values.flatten().to_numpy().reshape(-1, width).T)
-            parts = np.zeros_like(columns)
+            parts = slopes[:, None] * (columns - means[:, None])
             for box, table in tables:
                 met = _conditions_met(box, columns).astype(np.intp)
                 for feature, by_bit_set in zip(box, table):
@@ -108,14 +111,24 @@ class Explainer:
             "model_output",
         )
 
-    def with_drivers(self, frame: DataFrame, count: int = REPORTED_DRIVERS) -> DataFrame:
-        """Add ``drivers``: the features with the largest absolute contributions, largest first."""
-        drivers = array_of(
+    def _drivers(self, count: int) -> str:
+        return array_of(
             f"named_struct('feature', {literal(self.model.features)}[_ranked.feature[{place}]], "
             f"'feature_value', _values[_ranked.feature[{place}]], 'contribution', _ranked.contribution[{place}])"
             for place in range(min(count, len(self.model.features)))
         )
-        return self._explained(frame).selectExpr(*frame.columns, f"{drivers} AS drivers")
+
+    def with_drivers(self, frame: DataFrame, count: int = REPORTED_DRIVERS) -> DataFrame:
+        """Add ``drivers``: the features with the largest absolute contributions, largest first."""
+        return self._explained(frame).selectExpr(*frame.columns, f"{self._drivers(count)} AS drivers")
+
+    def with_contributions(self, frame: DataFrame, drivers: int = 0) -> DataFrame:
+        """Add so many ``drivers``, the ``base_value``, and the ``contributions`` of all features, ordered by name."""
+        entry = f"named_struct('feature', {literal(self.model.features)}[number], 'contribution', part)"
+        listed = f"sort_array(zip_with(_ranked.feature, _ranked.contribution, (number, part) -> {entry}))"
+        largest = named(drivers=self._drivers(drivers)) if drivers else []
+        added = named(base_value=literal(self.base_value), contributions=listed)
+        return self._explained(frame).select(*frame.columns, *largest, *added)
 
 
 def feature_importance(contributions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The structure of a fitted Spark ML ensemble, as needed to explain it."""
+"""The structure of a fitted Spark ML ensemble, as needed to explain, shorten and combine it."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import SparkSession
 
+from patronage.functions.sql import literal
+
 # For each feature number on the path to a leaf, the interval (low, high] that leads there.
 Box = dict[int, tuple[float, float]]
 
@@ -44,3 +47,27 @@ def leaves(node: Split | float, box: Box | None = None) -> Iterator[tuple[Box, f
     low, high = box.get(node.feature, (-math.inf, math.inf))
     yield from leaves(node.at_most, box | {node.feature: (low, min(high, node.threshold))})
     yield from leaves(node.above, box | {node.feature: (max(low, node.threshold), high)})
+
+
+def scaled_tree(node: Sequence | float, factor: float) -> Split | float:
+    """A tree, which may come as nested lists, with its leaves multiplied."""
+    if not isinstance(node, Sequence):
+        return factor * node
+    feature, threshold, at_most, above = node
+    return Split(feature, threshold, scaled_tree(at_most, factor), scaled_tree(above, factor))
+
+
+def as_sql(node: Split | float, features: Sequence[str]) -> str:
+    """A tree's output as a SQL expression."""
+    if not isinstance(node, Split):
+        return literal(node)
+    test = f"{features[node.feature]} <= {literal(node.threshold)}"
+    return f"if({test}, {as_sql(node.at_most, features)}, {as_sql(node.above, features)})"
+
+
+def evaluate(node: Split | float, columns: np.ndarray) -> np.ndarray | float:
+    """A tree's outputs, for one array row per feature."""
+    if not isinstance(node, Split):
+        return node
+    goes_left = columns[node.feature] <= node.threshold
+    return np.where(goes_left, evaluate(node.at_most, columns), evaluate(node.above, columns))

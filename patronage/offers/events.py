@@ -74,10 +74,15 @@ def merged_activity(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return earlier.unionByName(later).groupBy(*PAIR).agg(*named(**SUMMED_COUNTS, first_ms="min(first_ms)", **latest))
 
 
+def active_visitors(activity: DataFrame) -> DataFrame:
+    """The ids of the visitors with five views or any cart or purchase."""
+    totals = activity.groupBy("visitor_id").agg(*named(**SUMMED_COUNTS))
+    return totals.where("views >= 5 OR carts + purchases > 0").select("visitor_id")
+
+
 def implicit_feedback(activity: DataFrame) -> DataFrame:
-    """The weighted activity of visitors with five views or any cart or purchase. Reads ``activity`` twice."""
-    active = activity.groupBy("visitor_id").agg(*named(**SUMMED_COUNTS)).where("views >= 5 OR carts + purchases > 0")
-    return look_up(activity, active.select("visitor_id"), "visitor_id", "left_semi").select(
+    """The weighted activity of the active visitors. Reads ``activity`` twice."""
+    return look_up(activity, active_visitors(activity), "visitor_id", "left_semi").select(
         *PAIR, *EVENT_COUNTS, *named(weight="views + 2 * carts + 3 * purchases", last_seen="timestamp_millis(last_ms)")
     )
 

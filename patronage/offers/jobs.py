@@ -6,6 +6,7 @@ given the same folder share the trained models.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from patronage.functions.sql import named
 from patronage.offers import badges, catalog, evaluation, events, features, personas, popularity, similarity, stages
 from patronage.offers.cards import offer_variety
 from patronage.offers.events import HISTORY_DAYS, OUTCOME_DAYS, ShopCalendar
+from patronage.offers.listings import PURCHASE_RANGES, PurchaseRange, answer_shop_lookups, filter_listings
 from patronage.offers.popularity import BESTSELLER_DAYS
 from patronage.offers.ranker import OFFER_COUNT
 from patronage.operators.requests import answer_by_id
@@ -79,6 +81,21 @@ def item_lookup(
     return answer_by_id(read_requests(spark, data_dir, request_kind), items, "item_id")
 
 
+def visitor_item_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Answer pairs of a visitor and an item with the visitor's summary and offers and the item's figures.
+
+    Without ``requests``, the pairs are those that met in the shop after the history from which the answers come.
+    """
+    run = Run(spark, data_dir, output_dir)
+    if requests is None:
+        later = _log(spark, data_dir).where(f"event_ms >= {stages.calendar(run).end_of(HISTORY_DAYS)}")
+        requests = later.select(*events.PAIR).distinct()
+    shop, *advice = run.together(stages.shop_features, stages.recommendations, stages.bestsellers)
+    return answer_shop_lookups(requests, shop.visitors, shop.items, *advice)
+
+
 def item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every item's demand, category and availability, also as JSON metadata."""
     return Run(spark, data_dir, output_dir).produce(stages.current_items, stages.current_item_metadata)
@@ -101,6 +118,14 @@ def indexed_offer_candidates(
     return stages.indexed_candidates(Run(spark, data_dir, output_dir), recall=recall)
 
 
+def offer_ranker_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the ranker on each visitor's candidates as one list; score and order them all, and explain the top five."""
+    run = Run(spark, data_dir, output_dir)
+    ranked = run.produce(stages.ranked_candidates, stages.ranker_report)
+    added = ["rank_score", "offer_rank", "base_value", "contributions", "bought"]
+    return stages.ranker(run).with_rank_reasons(ranked).select(*stages.candidates(run).columns, *added)
+
+
 def next_offer_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw shop logs to five personal offers per visitor, or bestsellers for newcomers."""
     run = Run(spark, data_dir, output_dir)
@@ -119,7 +144,8 @@ def offer_explanations(spark: SparkSession, data_dir: str, output_dir: str | Non
     items = catalog.item_catalog(stages.property_changes(run, HISTORY_DAYS))
     offers = badges.badge_personal_offers(stages.ranked_offers(run), stages.activity(run, day=HISTORY_DAYS), items)
     explained = stages.ranker(run).with_reasons(offers, stages.described_candidates(run))
-    return explained.select("visitor_id", "offer_rank", "item_id", "category_id", "confidence", "offer_type", "drivers")
+    offer = ["visitor_id", "offer_rank", "item_id", "category_id", "confidence", "offer_type"]
+    return explained.select(*offer, "drivers", "base_value", "contributions")
 
 
 def visitor_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -184,6 +210,15 @@ def popular_items(
     return popularity.top_sellers(_log(spark, data_dir), _catalog(spark, data_dir), " AND ".join(conditions))
 
 
+def catalog_filter_listings(
+    spark: SparkSession, data_dir: str, purchase_ranges: Sequence[PurchaseRange] = PURCHASE_RANGES
+) -> DataFrame:
+    """List, for every filter by category, availability and number of purchases, its size and twenty best sellers."""
+    changes = read_table(spark, data_dir, "item_properties")
+    items = features.item_demand(events.pair_activity(_log(spark, data_dir)), changes)
+    return filter_listings(materialize(items), purchase_ranges)
+
+
 def item_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the range into stars, hidden gems, browsers' picks and dead stock, and rank it by sales."""
     return popularity.quadrants(_log(spark, data_dir))

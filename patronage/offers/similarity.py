@@ -1,90 +1,51 @@
 """Each item's most similar items, by the cosine of the audiences that carted or bought them.
 
-Overlaps are counted through the visitors that two items share. An ordinary basket is simply paired up.
-A large one would take its square, which resellers and bots make hopeless, so those are handled in bulk
-and the result stays exact:
-
-- Equal large baskets count as one, with a weight.
-- Items that lie in the very same large baskets form a *family*, and overlaps there are counted between
-  families.
-- All items of a family rank the partners that they meet only in large baskets alike, so the few that could be
-  among the best are chosen once for the family.
+Overlaps are counted through the visitors that two items share. An ordinary basket is simply paired up. A large
+one would take its square, so :mod:`~patronage.offers.large_baskets` searches those for just the partners that could
+displace an item's last one. The result is exact.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
-from patronage.functions.sql import literal, named
+from patronage.functions.sql import named
 from patronage.offers.events import IS_VIEW, PAIR
+from patronage.offers.large_baskets import LargeBaskets, pair_up
 from patronage.operators.ordering import top_per_group
 from patronage.operators.skew import look_up
-from patronage.plans.execution import materialize, spread
+from patronage.plans.execution import materialize
 
 _PARTNERS = ["item_id", "similar_item_id", "audience", "other_audience"]
 
 
-def _set_digest(member: str) -> str:
-    """Aggregate: 128 bits that name a set of distinct members, without gathering them."""
-    return f"struct(bit_xor(xxhash64({member})) AS low, bit_xor(xxhash64(1, {member})) AS high)"
-
-
-def _pair_up(members: DataFrame, partners: DataFrame, salt: str, part_size: int) -> DataFrame:
-    """Join within each ``visitor_id``. A basket of ``size`` is salted into parts, each of which meets all partners."""
-    part, last = ["visitor_id", "part"], f"(size - 1) div {part_size}"
-    left = members.selectExpr("* EXCEPT (size)", f"pmod(xxhash64({salt}), {last} + 1) AS part")
-    right = partners.selectExpr("* EXCEPT (size)", f"explode(sequence(0, {last})) AS part")
-    return spread(left, *part).join(spread(right, *part), part)
-
-
-def _families(large_picks: DataFrame) -> DataFrame:
-    """Every item of a large basket, with its ``family``: the smallest item that lies in the same ones."""
-    signed = materialize(large_picks.groupBy("item_id", "audience").agg(*named(baskets=_set_digest("visitor_id"))))
-    eldest = signed.groupBy("baskets").agg(*named(family="min(item_id)"))
-    return materialize(look_up(signed, eldest, "baskets").drop("baskets"))
-
-
-def family_meetings(large_picks: DataFrame, families: DataFrame, part_size: int) -> DataFrame:
-    """A row for each distinct large basket and each two families in it, with the basket's ``weight``."""
-    held = materialize(large_picks.join(families.where("item_id = family"), "item_id").select("visitor_id", "family"))
-    baskets = held.groupBy("visitor_id").agg(*named(content=_set_digest("family"), size="count(*)"))
-    distinct = baskets.groupBy("content", "size").agg(*named(visitor_id="min(visitor_id)", weight="count(*)"))
-    members = materialize(look_up(held, distinct.drop("content"), "visitor_id"))
-    return _pair_up(members, members.selectExpr("visitor_id", "size", "family AS other_family"), "family", part_size)
-
-
-def _contenders(partners: DataFrame, by: str, appeal: str, count: int, margin: float) -> DataFrame:
-    """The partners whose ``appeal`` is among the ``count`` highest, or within ``margin`` and so could tie."""
-    rated = partners.select("*", *named(appeal=appeal))
-    firsts = materialize(top_per_group(rated, [by, "appeal"], "similar_item_id", count).drop("rank"))
-    bars = top_per_group(firsts, [by], "appeal DESC", count).groupBy(by).agg(*named(bar="min(appeal)"))
-    return materialize(look_up(firsts, bars, by).where(f"appeal >= bar - {literal(margin)}").drop("appeal", "bar"))
-
-
-def _with_large_baskets(overlaps: DataFrame, large_picks: DataFrame, count: int, part_size: int) -> DataFrame:
-    """Add what large baskets contribute to the ordinary ``overlaps``, and the partners that only they bring."""
-    families = _families(large_picks)
-    meetings = family_meetings(large_picks, families, part_size)
-    between = materialize(meetings.groupBy("family", "other_family").agg(*named(in_large="sum(weight)")))
-    # Appeal is similarity times the root of the item's own audience; closer appeals may round to one similarity.
-    margin = 2e-9 * math.sqrt(families.selectExpr("max(audience)").first()[0])
-    others = families.selectExpr("item_id AS similar_item_id", "audience AS other_audience", "family AS other_family")
-    # One more than is asked for stands in for the item itself.
-    leaders = _contenders(others, "other_family", "1 / sqrt(other_audience)", count + 1, margin)
-    offered = between.join(leaders, "other_family")
-    shortlists = _contenders(offered, "family", "in_large / sqrt(other_audience)", count + 1, margin)
-    proposed = families.join(shortlists, "family").selectExpr(*_PARTNERS, "0L AS shared_visitors")
-    return (
-        overlaps.union(proposed)
-        .groupBy(*_PARTNERS)
-        .agg(*named(in_ordinary="sum(shared_visitors)"))
-        .join(families.drop("audience"), "item_id", "left")
-        .join(others.drop("other_audience"), "similar_item_id", "left")
-        .join(between, ["family", "other_family"], "left")
-        .selectExpr(*_PARTNERS, "in_ordinary + coalesce(in_large, 0) AS shared_visitors")
-    )
+def _floors(overlaps: DataFrame, count: int) -> DataFrame:
+    """For the items with enough partners, the ``appeal`` of the last one; too low counts give a lower bound."""
+    rated = overlaps.selectExpr("item_id", "shared_visitors / sqrt(other_audience) AS appeal")
+    return top_per_group(rated, ["item_id"], "appeal DESC", count).where(f"rank = {count}").drop("rank")
+
+
+def _surest(overlaps: DataFrame) -> DataFrame:
+    return overlaps.groupBy(*_PARTNERS).agg(*named(shared_visitors="max(shared_visitors)"))
+
+
+def _with_large_baskets(ordinary: DataFrame, large: LargeBaskets, count: int) -> DataFrame:
+    """The whole overlaps of all partners that can be among an item's best, from those in ``ordinary`` baskets."""
+    proposed = look_up(large.families, large.shortlists(_floors(ordinary, count)), "family")
+    proposed = proposed.where("item_id <> similar_item_id").selectExpr(*_PARTNERS, "in_large")
+    at_least = materialize(_surest(ordinary.union(proposed)))
+
+    own = large.families.select("item_id", "family", "in_baskets")
+    others = own.toDF("similar_item_id", "other_family", "other_baskets")
+    in_both = look_up(look_up(ordinary, own, "item_id"), others, "similar_item_id")
+    at_most = "(shared_visitors + least(in_baskets, other_baskets)) / sqrt(other_audience) + 2e-9 * sqrt(audience)"
+    hopeful = look_up(in_both, _floors(at_least, count), "item_id", "left").where(f"{at_most} >= coalesce(appeal, 0)")
+    # The family with fewer baskets is the one whose baskets are tried on the other.
+    ends = "if(in_baskets <= other_baskets, array(family, other_family), array(other_family, family))"
+    hopeful = materialize(hopeful.select(*ordinary.columns, *named(family=f"{ends}[0]", other_family=f"{ends}[1]")))
+    families = ["family", "other_family"]
+    exact = look_up(hopeful, large.shared_by(hopeful.select(families).distinct()), families)
+    return _surest(at_least.union(exact.selectExpr(*_PARTNERS, "shared_visitors + in_large")))
 
 
 def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 256) -> DataFrame:
@@ -95,13 +56,12 @@ def most_similar_items(events: DataFrame, count: int = 5, large_basket: int = 25
     ordinary, large = picks.where(f"size <= {large_basket}"), picks.where(f"size > {large_basket}")
 
     partners = ordinary.selectExpr("visitor_id", "size", "item_id AS similar_item_id", "audience AS other_audience")
-    pairs = _pair_up(ordinary, partners, "item_id", large_basket)
+    pairs = pair_up(ordinary, partners, "visitor_id", "item_id", large_basket).where("item_id <> similar_item_id")
     overlaps = pairs.groupBy(*_PARTNERS).agg(*named(shared_visitors="count(*)"))
     if not large.isEmpty():
-        overlaps = _with_large_baskets(overlaps, large, count, large_basket)
+        overlaps = _with_large_baskets(materialize(overlaps), LargeBaskets(large, count, large_basket), count)
 
-    similarity = named(similarity="shared_visitors / sqrt(double(audience) * other_audience)")
-    scored = overlaps.where("item_id <> similar_item_id").select("*", *similarity)
+    scored = overlaps.select("*", *named(similarity="shared_visitors / sqrt(double(audience) * other_audience)"))
     order = "floor(similarity * 1e9 + 0.5) DESC, similar_item_id"
     best = top_per_group(scored, ["item_id"], order, count, "similar_rank")
     return best.select("item_id", "similar_rank", "similar_item_id", "shared_visitors", "similarity")

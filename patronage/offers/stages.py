@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from patronage.models.boosting import Boosting
 from patronage.offers import cards, catalog, evaluation, events, features, popularity
-from patronage.offers.events import HISTORY_DAYS, IS_COLD_START, IS_VIEW, OUTCOME_DAYS, ShopCalendar
+from patronage.offers.events import HISTORY_DAYS, IS_COLD_START, IS_VIEW, OUTCOME_DAYS, PAIR, ShopCalendar
 from patronage.offers.factors import Factors
 from patronage.offers.item_index import likely_best_unseen_items
-from patronage.offers.ranker import Ranker, ShopFeatures, offer_lists
-from patronage.operators.rules import range_rules
+from patronage.offers.ranker import RANKER_FEATURES, Ranker, ShopFeatures, offer_lists, with_relevance
+from patronage.operators.rules import any_null, range_rules
 from patronage.plans import stage
 from patronage.plans.run import Run
 
@@ -140,15 +140,19 @@ def indexed_candidates(run: Run, recall: float) -> DataFrame:
     return _shortlists(run, HISTORY_DAYS, recall)
 
 
-def _training_outcomes(run: Run) -> DataFrame:
-    return events.pair_activity(_events(run, RANKER_DAY + 1, HISTORY_DAYS).where(f"NOT {IS_VIEW}"))
+@stage.table("offers/ranker_training", rules={"complete": any_null(RANKER_FEATURES)})
+def ranker_training(run: Run) -> DataFrame:
+    """The earlier day's candidates, found through the item index, with their features and what became of them."""
+    indexed = partial(_shortlists, day=RANKER_DAY, recall=run.setting("retrieval.trainingRecall"))
+    shortlists, shop = run.together(indexed, partial(shop_features, day=RANKER_DAY))
+    taken = events.pair_activity(_events(run, RANKER_DAY + 1, HISTORY_DAYS).where(f"NOT {IS_VIEW}"))
+    return with_relevance(shop.describe(shortlists), taken)
 
 
 @stage.model("offers/ranker", Ranker)
 def ranker(run: Run) -> Ranker:
     """The purchase ranker."""
-    shortlists, shop = run.together(partial(_shortlists, day=RANKER_DAY), partial(shop_features, day=RANKER_DAY))
-    return Ranker.fit(shop.describe(shortlists), _training_outcomes(run), Boosting.configured(run.setting))
+    return Ranker.fit(ranker_training(run), Boosting.configured(run.setting))
 
 
 @stage.document("offers/bestsellers")
@@ -188,6 +192,20 @@ def _later_purchases(run: Run) -> DataFrame:
     return events.purchased_pairs(_events(run, HISTORY_DAYS + 1, HISTORY_DAYS + OUTCOME_DAYS))
 
 
+@stage.table("offers/ranked_candidates", rules={"finite_score": "isnan(rank_score - rank_score)"})
+def ranked_candidates(run: Run) -> DataFrame:
+    """All candidates with their features, in the ranker's order, and whether each was ``bought`` after the history."""
+    model, shortlists, shop = run.together(ranker.saved, candidates, shop_features)
+    purchases = _later_purchases(run).selectExpr("*", "1 AS bought")
+    return model.with_ranks(shop.describe(shortlists)).join(purchases, PAIR, "left").fillna(0, ["bought"])
+
+
+@stage.report("offers/reports/ranker")
+def ranker_report(run: Run) -> DataFrame:
+    """The NDCG of that order and of the factors' own."""
+    return evaluation.compare_orders(ranked_candidates(run))
+
+
 @stage.table("offers/grades")
 def grades(run: Run) -> DataFrame:
     """The re-ranked list and both baselines, graded per visitor who bought after the history."""

@@ -6,7 +6,7 @@ import importlib
 import inspect
 from collections.abc import Callable
 
-SUBJECTS = ("retail", "send_time", "value", "churn", "scores", "media", "offers")
+SUBJECTS = ("retail", "send_time", "value", "churn", "scores", "media", "offers", "search")
 
 
 def _needs_only_data(function: Callable) -> bool:

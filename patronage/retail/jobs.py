@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.plans.run import Run
-from patronage.retail import cohorts, customers, quality, trends
+from patronage.retail import cohorts, customers, quality, topics, trends
 from patronage.retail.cleaning import DOMESTIC, PAID
 from patronage.retail.periods import Period
 from patronage.settings import settings_of
@@ -77,3 +77,8 @@ def rolling_customer_rfm(
     run = Run(spark, data_dir, output_dir)
     snapshots = customers.rolling_rfm(PAID.purchases(run.read("retail_lines")))
     return customers.store_snapshots(snapshots, run.path("retail/rolling_rfm"), month_ends)
+
+
+def product_topic_affinity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group products into topics by their descriptions, and publish each customer's share of spend on each."""
+    return Run(spark, data_dir, output_dir).produce(topics.affinities, topics.topics_report)

@@ -15,20 +15,29 @@ DEFAULTS = {
     "observation.lastDay": datetime.date(2010, 11, 30),
     "prediction.firstDay": datetime.date(2010, 12, 1),
     "prediction.lastDay": datetime.date(2011, 12, 9),
+    # The day that the subscribers table describes.
+    "subscribers.asOf": datetime.date(2023, 1, 1),
     # The most trees of a boosted ensemble, their depth and the learning rate. Each level of each tree is one pass.
     # Spark ML gives the first tree full weight, so deeper trees overfit from the start.
     "boosting.trees": 300,
     "boosting.depth": 3,
     "boosting.rate": 0.15,
-    # Boosting ends sooner at a tree that lowers the loss on held-back rows by less than this share.
-    "boosting.tolerance": 0.00001,
+    # Fewer trees are taken once so many in a row have together lowered the held-back loss by less than this share.
+    "boosting.patience": 10,
+    "boosting.tolerance": 0.001,
     # The shares of the rows that each tree sees, and of the features that each split may choose from.
     "boosting.rowShare": 1.0,
     "boosting.featureShare": 1.0,
+    # The depths, learning rates and tree counts whose combinations are tried in tuning.
+    "tuning.depth": "2,3,4",
+    "tuning.rate": "0.15,0.3",
+    "tuning.trees": "10,20,40",
     # Alternations of the offer factor model.
     "factors.iterations": 50,
     # The share of each visitor's exact candidates that retrieval must find; below 1 it searches an index.
     "retrieval.recall": 1.0,
+    # The same for the earlier shortlists from which the ranker learns, which nobody is shown.
+    "retrieval.trainingRecall": 0.95,
     # The tables whose CSV values may hold line breaks. Such a file cannot be split between tasks.
     "csv.freeTextTables": "retail_lines,item_properties",
     # The four chains of a media model are lengthened until they agree, up to this many draws each.

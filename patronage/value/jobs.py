@@ -17,7 +17,7 @@ from patronage.retail.cohorts import period_overlap
 from patronage.retail.periods import Period, value_periods
 from patronage.settings import settings_of
 from patronage.sources.tables import read_requests, read_table
-from patronage.value import backtest, features, model, portfolio, stages
+from patronage.value import backtest, features, first_orders, model, monthly, portfolio, stages
 from patronage.value.features import BEHAVIOUR_FEATURES, VALUE_FEATURES
 from patronage.value.probabilistic import PurchaseModel, probabilistic_value, repeat_histories
 
@@ -69,6 +69,21 @@ def clv_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run.produce(stages.scored_customers, stages.segments_report, *stages.WITH_CLEAN_LINES, *stages.WITH_MODEL)
 
 
+def clv_monthly_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the value model on each month's fresh features, and promote it only if it beats the serving one."""
+    return monthly.retrain_monthly(Run(spark, data_dir, output_dir))
+
+
+def clv_segment_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rescore every customer each month with the saved model, and publish those who change segment or lapse."""
+    return Run(spark, data_dir, output_dir).produce(monthly.movements, monthly.alerts)
+
+
+def clv_first_order_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict what one-time buyers will be worth from their order alone, instead of one median for all."""
+    return Run(spark, data_dir, output_dir).produce(first_orders.predictions, first_orders.errors_report)
+
+
 def clv_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each repeat customer's orders for a year, and the chance that they are still active (BG/NBD)."""
     histories = _histories(spark, data_dir).drop("mean_order")
@@ -110,9 +125,8 @@ def clv_portfolio_figures(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def clv_portfolio_explorer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set every customer's recency and frequency against predicted value and segment, ranked for top lists."""
-    run = Run(spark, data_dir, output_dir)
-    return portfolio.explorer_rows(stages.scored_customers(run), stages.feature_table(run))
+    """Publish every customer by rank of predicted value, with main driver and action, and the top twenty apart."""
+    return Run(spark, data_dir, output_dir).produce(stages.explorer, stages.top_customers_report)
 
 
 def clv_directory_pages(

@@ -11,6 +11,7 @@ from patronage.operators.ordering import with_rank
 from patronage.operators.requests import requested_customers
 from patronage.operators.reshaping import for_every
 from patronage.operators.skew import look_up
+from patronage.plans.execution import materialize
 from patronage.value.model import SEGMENT_ACTIONS
 
 QUIET_DAYS = 90
@@ -40,12 +41,23 @@ def headline_figures(scored: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def explorer_rows(scored: DataFrame, features: DataFrame) -> DataFrame:
-    """Every customer's recency, frequency and spend beside the predicted value, its segment and its rank from 1."""
-    past = features.select("customer_id", "recency_days", "frequency", "monetary_total")
-    customers = past.join(scored.select("customer_id", "predicted_clv", "clv_segment"), "customer_id")
-    ranked = with_rank(customers, [F.desc("predicted_clv"), "customer_id"])
-    return ranked.selectExpr(*customers.columns, "rank AS value_rank")
+def explorer_rows(scored: DataFrame, explained: DataFrame) -> DataFrame:
+    """Every customer's habits, value, segment and ``top_driver``, ranked overall and in the segment, with the action.
+
+    Segments are ranges of value, so a rank within one is the overall rank less that at which the segment begins.
+    """
+    habits = ["customer_id", "recency_days", "frequency", "uk_customer"]
+    customers = explained.join(scored, "customer_id").select(
+        *habits, "is_cold_start", "predicted_clv", "clv_segment", "top_driver"
+    )
+    ranked = with_rank(materialize(customers), [F.desc("predicted_clv"), "customer_id"])
+    starts = ranked.groupBy("clv_segment").agg(*named(first_rank="min(rank)"))
+    added = named(
+        value_rank="rank",
+        segment_rank="rank - first_rank + 1",
+        recommended_action=lookup("clv_segment", SEGMENT_ACTIONS),
+    )
+    return ranked.join(F.broadcast(starts), "clv_segment").select(*customers.columns, *added)
 
 
 def value_cards(

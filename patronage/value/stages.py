@@ -22,6 +22,7 @@ from patronage.value.features import BEHAVIOUR_FEATURES, SCORE_FEATURES, VALUE_F
 from patronage.value.probabilistic import probabilistic_value, repeat_histories
 
 BACKGROUND_ROWS = 500
+TOP_CUSTOMERS = 20
 PREDICTORS = ("predicted_clv", "mean_baseline", "probabilistic_baseline")
 
 
@@ -50,7 +51,7 @@ def dropped_lines_report(run: Run) -> DataFrame:
     return PAID.drop_report(run.read("retail_lines"), clean_lines(run).count())
 
 
-def _purchases(run: Run) -> DataFrame:
+def purchases(run: Run) -> DataFrame:
     """The stored clean lines, or else one narrow copy of them that labels and features share."""
     if clean_lines.finished(run):
         return clean_lines(run)
@@ -70,7 +71,7 @@ def _purchases(run: Run) -> DataFrame:
 def labels(run: Run) -> DataFrame:
     """Every observed customer's label and cold-start flag."""
     observation, prediction = value_periods(run.setting)
-    return features.value_labels(features.customer_spend(_purchases(run), observation, prediction))
+    return features.value_labels(features.customer_spend(purchases(run), observation, prediction))
 
 
 @stage.table(
@@ -81,7 +82,7 @@ def labels(run: Run) -> DataFrame:
 def feature_table(run: Run) -> DataFrame:
     """Every observed customer's 22 features."""
     observation = Period.named("observation", run.setting)
-    behaviour = materialize(features.behaviour_features(_purchases(run), observation))
+    behaviour = materialize(features.behaviour_features(purchases(run), observation))
     return behaviour.join(features.rfm_scores(behaviour, "monetary_total"), "customer_id")
 
 
@@ -218,6 +219,20 @@ def segments_report(run: Run) -> DataFrame:
     return portfolio.segment_actions(scored_customers(run))
 
 
+@stage.table("value/explorer", rules={"complete": any_null(["top_driver", "recommended_action"])})
+def explorer(run: Run) -> DataFrame:
+    """Every customer with value, main driver, ranks and action."""
+    scored, reasons = run.together(scored_customers, explainer)
+    explained = reasons.with_drivers(feature_table(run), 1).selectExpr("*", "drivers[0].feature AS top_driver")
+    return portfolio.explorer_rows(scored, explained)
+
+
+@stage.report("value/reports/top_customers")
+def top_customers_report(run: Run) -> DataFrame:
+    """The most valuable of them."""
+    return explorer(run).where(f"value_rank <= {TOP_CUSTOMERS}").orderBy("value_rank")
+
+
 def backtested_customers(run: Run) -> DataFrame:
     """The test rows with their predicted value and its segment."""
     test = model.with_predicted_value(_rows_of(run, "test"), value_model(run))

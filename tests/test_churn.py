@@ -129,13 +129,15 @@ def test_oversampling_balances_folds_from_true_neighbours(spark, data_dir, outpu
     first = sets[sets.held_out_fold == 1]
     real = first[~first.is_synthetic].set_index("subscriber_id")
     assert set(real.index) == set(folds[folds > 1].index)
-    churners = real[real.churn == 1].assign(year=lambda rows: (rows.tenure - 1).clip(0) // 12)
-    kinds = churners.groupby(["year", *churners.filter(regex="^(contract|internet)_")]).ngroup()
+    churners = real[real.churn == 1]
+    kinds = churners.groupby(list(churners.filter(regex="^(contract|internet)_"))).ngroup()
+    amounts = churners[["tenure", "monthly_charges", "total_charges"]]
+    scaled = amounts / amounts.std(ddof=0)
     for row in first[first.is_synthetic].itertuples():
-        own, other = churners.monthly_charges[[row.parent_id, row.neighbour_id]]
-        distances = (churners.monthly_charges[kinds == kinds[row.parent_id]] - own).abs()
-        assert distances[row.neighbour_id] <= distances.nsmallest(6).max()
-        assert min(own, other) <= row.monthly_charges <= max(own, other)
+        distances = ((scaled[kinds == kinds[row.parent_id]] - scaled.loc[row.parent_id]) ** 2).sum(axis=1)
+        assert distances[row.neighbour_id] <= distances.nsmallest(6).max() + 1e-9
+        for amount, ends in amounts.loc[[row.parent_id, row.neighbour_id]].items():
+            assert ends.min() <= getattr(row, amount) <= ends.max()
         assert row.monthly_per_tenure == pytest.approx(row.monthly_charges / (row.tenure + 1))
 
 

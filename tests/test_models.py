@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.models.boosting import BoostedTrees, Boosting
+from patronage.models.additive import AdditiveModel
+from patronage.models.boosting import BoostedTrees, Boosting, training_rows
 from patronage.models.calibration import Calibrator
 from patronage.models.logistic import fit_logistic
 from patronage.models.newton import by_differences, minimise
@@ -38,7 +39,10 @@ def outputs(spark, model, rows):
     return model.with_output(spark.createDataFrame(rows), "output").toPandas().output.to_numpy()
 
 
-def test_contributions_equal_shapley_values_over_all_coalitions(spark, rows, trees):
+@pytest.mark.parametrize("blended", [False, True], ids=["trees", "blend"])
+def test_contributions_equal_shapley_values_over_all_coalitions(spark, rows, trees, blended):
+    if blended:
+        trees = 0.7 * trees.terms + -2 * AdditiveModel(FEATURES, 3.0, {"a": 0.5, "c": -0.001})
     background, explained = rows[:15], rows[100:104]
     found = Explainer(trees, spark.createDataFrame(background)).contributions(spark.createDataFrame(explained), ["id"])
     table = found.toPandas()
@@ -77,6 +81,29 @@ def test_boosting_goes_on_while_held_back_rows_gain_and_stops_on_noise(spark):
     assert on_curve == 12 and on_noise < 6
 
 
+def test_patience_outlasts_a_setback_and_takes_the_first_good_size():
+    boosting, losses = Boosting(patience=3, tolerance=0.01), [9, 8, 8.5, 8.2, 7, 6.99, 7.1, 6.98]
+    assert [boosting.has_levelled_off(losses[:trees]) for trees in range(1, 9)] == [False] * 7 + [True]
+    assert boosting.first_near_best(losses) == 4
+
+
+def test_the_default_settings_learn_from_the_held_back_rows_too(spark):
+    frame = spark.range(2000).selectExpr("id", "id % 20 AS x", "x + hash(id) % 3 AS y", "0 AS z")
+    held_back = [int(row.label) for row in training_rows(frame, ["id"], ["x"], "id").where("held_back").collect()]
+    marked = frame.withColumn("z", frame.id.isin(held_back[:40]).cast("int"))
+    model = BoostedTrees.regressor(marked, ["id"], ["x", "z"], "y + 9 * z")
+    error = model.with_output(marked, "output").where("z = 1").selectExpr("avg(y + 9 - output)").first()[0]
+    assert 5 < model.ensemble.getNumTrees < 300 and abs(error) < 2
+
+
+def test_a_weighted_sum_of_models_scores_alike_in_sql_in_numpy_and_after_saving(spark, rows, trees, tmp_path):
+    blend, few = 2 * trees.terms + AdditiveModel(FEATURES, 1.0, {"a": -3.0}), rows[:50]
+    blend.save(spark, str(tmp_path))
+    expected = 2 * outputs(spark, trees, few) + 1 - 3 * few.a
+    np.testing.assert_allclose(outputs(spark, AdditiveModel.load(spark, str(tmp_path)), few), expected, atol=1e-12)
+    np.testing.assert_allclose(blend.outputs(few[FEATURES].to_numpy().T), expected, atol=1e-12)
+
+
 def test_a_saved_model_scores_alike(spark, rows, trees, tmp_path):
     trees.save(spark, str(tmp_path))
     assert (

@@ -10,10 +10,11 @@ import pytest
 
 from patronage.functions.calendar import DAY_MS
 from patronage.models.boosting import Boosting
-from patronage.offers import evaluation, jobs, similarity
+from patronage.offers import evaluation, jobs, large_baskets
 from patronage.offers.events import merged_activity, pair_activity
 from patronage.offers.item_index import likely_best_unseen_items, plan_search
-from patronage.offers.ranker import RANKER_FEATURES, Ranker, offer_lists
+from patronage.offers.listings import filter_listings
+from patronage.offers.ranker import MODEL_FEATURES, RANKER_FEATURES, Ranker, offer_lists, with_relevance
 from patronage.offers.retrieval import best_unseen_items
 from patronage.offers.similarity import most_similar_items
 from patronage.operators.requests import answer_by_id
@@ -112,6 +113,15 @@ def test_popular_items_can_be_narrowed_to_a_category_in_stock(spark, data_dir, d
     assert [row.item_id for row in modest.collect()] == list(items[items.purchases <= floor].item_id[:20])
 
 
+def test_the_catalog_can_be_filtered_by_any_overlapping_ranges_of_purchases(spark):
+    items = spark.range(6).selectExpr(
+        "id AS item_id", "9 AS views", "id div 2 AS purchases", "0D AS conversion_rate", "7 category_id", "true is_available"
+    )
+    listed = filter_listings(items, [(0, 1), (1, None), (9, 9)], count=2).toPandas().sort_values("sales_rank")
+    lists = listed.groupby(["purchase_filter", "matching_items"]).item_id.unique().map(list)
+    assert dict(lists) == {("0-1", 4): [2, 3], ("1+", 4): [4, 5], ("all", 6): [4, 5]} and len(listed) == 4 * 3 * 2
+
+
 def test_activity_of_two_periods_adds_up_to_that_of_both(spark, awkward_dir):
     log = read_table(spark, awkward_dir, "visitor_events")
     earlier, later = (pair_activity(log.where(f"event_ms {side} {FIRST_DAY_MS + 60 * DAY_MS}")) for side in ("<", ">="))
@@ -196,6 +206,41 @@ def test_every_offer_is_badged_and_explained(spark, data_dir, output_dir, recomm
     for row in rows:
         assert recommendations[row.visitor_id].offers[row.offer_rank - 1] == (row.item_id, row.confidence)
         assert_largest_first(row.drivers, 3)
+        log_odds = row.base_value + sum(part.contribution for part in row.contributions)
+        assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(row.confidence, abs=1e-9)
+
+
+def test_all_candidates_are_ranked_and_the_first_five_explained(spark, data_dir, output_dir, candidates, events):
+    ranked = jobs.offer_ranker_train(spark, data_dir, output_dir).toPandas()
+    assert len(ranked) == len(candidates) == len(ranked.merge(candidates))
+    in_order = ranked.sort_values(["visitor_id", "rank_score", "item_id"], ascending=[True, False, True])
+    assert list(in_order.offer_rank) == list(candidates.candidate_rank) != list(in_order.candidate_rank)
+    assert (ranked.contributions.notna() == (ranked.offer_rank <= 5)).all() and ranked.base_value.nunique() == 1
+    for row in ranked.dropna().itertuples():
+        assert [part["feature"] for part in row.contributions] == sorted(MODEL_FEATURES)
+        assert row.base_value + sum(part["contribution"] for part in row.contributions) == pytest.approx(row.rank_score)
+
+    hits = ranked[ranked.bought == 1]
+    assert pairs(hits) == pairs(events[events.is_purchase & events.day_no.between(121, 135)]) & pairs(candidates)
+    for row in read_report(output_dir, "offers/reports/ranker"):
+        gains = (1 / np.log2(hits.offer_rank + 1) * (hits.offer_rank <= row["depth"])).groupby(hits.visitor_id)
+        ideal = gains.size().map(lambda bought: sum(1 / np.log2(2 + np.arange(min(bought, row["depth"])))))
+        assert row["ranker_ndcg"] == pytest.approx((gains.sum() / ideal).mean())
+
+
+def test_look_ups_answer_from_the_history_alone(spark, data_dir, output_dir, recommendations, events):
+    history, answers = events[events.day_no <= 120], jobs.visitor_item_lookup(spark, data_dir, output_dir).collect()
+    assert sorted(row[:2] for row in answers) == sorted(pairs(events[events.day_no > 120]))
+    assert {row.visitor_status for row in answers} == {"ok", "cold_start", "not_found"}
+    bestsellers = max(row.bestsellers for row in recommendations.values())
+    counts, views = Counter(history.visitor_id), Counter(history.item_id[history.is_view])
+    for row in answers:
+        personal = counts[row.visitor_id] >= 5 and [offer.item_id for offer in recommendations[row.visitor_id].offers]
+        assert (row.history_events, row.top_items) == (counts[row.visitor_id], personal or bestsellers)
+        assert (row.item_views or 0) == views[row.item_id] and (row.days_active is None) == (not row.history_events)
+    strangers = spark.sql("SELECT -1L AS visitor_id, -1L AS item_id")
+    unknown = (-1, -1, "not_found", 0, None, None, None, bestsellers, "not_found", *[None] * 5)
+    assert jobs.visitor_item_lookup(spark, data_dir, output_dir, strangers).collect() == [unknown]
 
 
 def test_profiles_get_offers_from_their_category_fans(spark, data_dir, output_dir, duck):
@@ -236,13 +281,13 @@ def test_without_any_purchase_the_factors_decide(spark, awkward_dir, tmp_path):
 
 
 def test_hundreds_of_large_overlapping_baskets_meet_as_families(spark, monkeypatch):
-    meetings, counted = similarity.family_meetings, []
+    meetings, counted = large_baskets.family_meetings, []
 
     def count_meetings(*arguments):
         counted.append(meetings(*arguments).count())
         return meetings(*arguments)
 
-    monkeypatch.setattr(similarity, "family_meetings", count_meetings)
+    monkeypatch.setattr(large_baskets, "family_meetings", count_meetings)
     # 300 baskets of 1,000 items, each starting at one of ten places 100 apart: 300 million pairs of items.
     item = "100 * (id div 1000 % 10) + id % 1000 AS item_id"
     log = spark.range(300_000).selectExpr("id div 1000 AS visitor_id", item, "'addtocart' AS event_type")
@@ -251,6 +296,31 @@ def test_hundreds_of_large_overlapping_baskets_meet_as_families(spark, monkeypat
     assert (found.item_id // 100 == found.similar_item_id // 100).all() and (found.similar_item_id % 100).max() == 5
 
 
+@pytest.mark.parametrize("shoppers", [0, 4000])
+def test_randomly_overlapping_large_baskets_form_few_pairs_and_stay_exact(spark, tmp_path, monkeypatch, shoppers):
+    formed, rng = [], random.Random(2)
+
+    def counting(form_pairs):
+        def form_and_count(*arguments):
+            formed.append(form_pairs(*arguments).count())
+            return form_pairs(*arguments)
+
+        return form_and_count
+
+    for name in ("family_meetings", "leader_offers"):
+        monkeypatch.setattr(large_baskets, name, counting(getattr(large_baskets, name)))
+    large = [rng.sample(range(12_000), 1000) for _ in range(30)]
+    baskets = [*large, large[0], *(rng.sample(range(12_000), rng.randint(1, 4)) for _ in range(shoppers))]
+    rows = [
+        {"event_ms": 0, "visitor_id": visitor, "event_type": "transaction", "item_id": item}
+        for visitor, items in enumerate(baskets)
+        for item in items
+    ]
+    data_dir = write_tables(tmp_path, visitor_events=rows)
+    assert_same_rows(connect(data_dir), jobs.similar_items(spark, data_dir).toArrow(), "FROM ${similar_items}")
+    assert sum(formed) < 30 * 1000**2 / 25
+
+
 def test_similarities_that_tie_at_nine_decimals_go_to_the_smaller_id(spark):
     # Item 0 shares one visitor, who has a large basket, with items 1 to 3; their audiences differ by one.
     audiences = {0: 250_000, 1: 250_002, 2: 250_001, 3: 250_000}
@@ -294,7 +364,8 @@ def test_the_ranker_beats_the_factors_and_unseen_bestsellers_and_gives_purchase_
     shop = spark.range(24_000).selectExpr("id div 20 AS visitor_id", "(id + visitor_id) % 60 AS item_id", *features)
     percent = "item_is_available * category_match * (40 - candidate_rank)"
     bought = shop.where(f"pmod(hash(visitor_id, item_id), 100) < {percent}").select("visitor_id", "item_id")
-    ranker = Ranker.fit(shop.where("visitor_id < 800"), bought.selectExpr("*", "1 AS purchases"), Boosting(trees=4))
+    graded = with_relevance(shop.where("visitor_id < 800"), bought.selectExpr("*", "1 AS purchases"))
+    ranker = Ranker.fit(graded, Boosting(trees=4))
 
     later = shop.where("visitor_id >= 800")
     visitors = later.selectExpr("visitor_id", "9 AS views", "0 AS carts", "0 AS purchases").distinct()

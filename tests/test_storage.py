@@ -107,26 +107,27 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def open_table(spark, folder):
-    return UpsertTable(spark, str(folder), "id bigint, value bigint", ["id"], compact_every=2)
+def open_table(spark, folder, keys=("id",)):
+    return UpsertTable(spark, str(folder), "id bigint, value bigint", keys, "id div 3")
 
 
-def test_upserts_survive_replay_compaction_and_reopening(spark, tmp_path):
+def test_upserts_survive_replay_and_reopening(spark, tmp_path):
     for batch in range(4):
-        open_table(spark, tmp_path).upsert(f"b{batch}", spark.range(batch, 5).selectExpr("id", f"{batch}L AS value"))
+        open_table(spark, tmp_path).upsert(batch, spark.range(batch, 5).selectExpr("id", f"{batch}L AS value"))
     table = open_table(spark, tmp_path)
-    table.upsert("b0", spark.range(5).selectExpr("id", "99L AS value"))
+    table.upsert(3, spark.range(5).selectExpr("id", "99L AS value"))
     assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert table.read(spark.range(1, 2)).collect() == [(1, 1)]
 
 
-def test_compaction_does_not_rewrite_the_whole_table_each_time(spark, tmp_path):
-    table = open_table(spark, tmp_path)
+@pytest.mark.parametrize("keys, rows_written", [(["id"], 3 * (1 + 2 + 3)), ([], 9)])
+def test_a_batch_writes_only_its_partitions_and_reading_merges_nothing(spark, tmp_path, keys, rows_written):
+    table = open_table(spark, tmp_path, keys)
     for batch in range(9):
-        table.upsert(f"b{batch}", spark.range(batch, batch + 1, numPartitions=1).selectExpr("id", "id AS value"))
+        table.upsert(batch, spark.range(batch, batch + 1, numPartitions=1).selectExpr("id", "id AS value"))
     assert sorted(table.read().collect()) == [(batch, batch) for batch in range(9)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("v*/*/*.parquet")) == 9 + 3 * 8
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 9
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("v*/*/*.parquet")) == rows_written
 
 
 def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, tmp_path):

@@ -10,7 +10,7 @@ from patronage.value.features import VALUE_FEATURES
 from patronage.value.model import SEGMENT_ACTIONS
 from patronage.value.portfolio import explorer_rows
 from patronage.value.probabilistic import PurchaseModel, probabilistic_value
-from tests.support import ask, assert_additive, assert_largest_first, auc, read_document, read_report
+from tests.support import ask, assert_additive, assert_largest_first, assert_same_rows, auc, read_document, read_report
 
 log_gamma = np.vectorize(math.lgamma)
 
@@ -163,12 +163,38 @@ def test_chance_of_being_active_by_hand(spark):
 
 
 def test_explorer_ranks_by_predicted_value(spark):
-    values = spark.sql("VALUES (1, 5D, 'a'), (2, 9D, 'b'), (3, 5D, 'a')")
-    scored = values.toDF("customer_id", "predicted_clv", "clv_segment")
-    habits = spark.sql("VALUES (1, 10, 1, 7), (2, 20, 2, 7), (3, 30, 3, 7)")
-    past = habits.toDF("customer_id", "recency_days", "frequency", "monetary_total")
-    expected = [(1, 10, 1, 7, 5.0, "a", 2), (2, 20, 2, 7, 9.0, "b", 1), (3, 30, 3, 7, 5.0, "a", 3)]
-    assert sorted(explorer_rows(scored, past).collect()) == expected
+    values = spark.sql("VALUES (1, 1, 5D, 'Growing'), (2, 0, 9D, 'Champions'), (3, 0, 5D, 'Growing')")
+    scored = values.toDF("customer_id", "is_cold_start", "predicted_clv", "clv_segment")
+    habits = spark.sql("VALUES (1, 10, 1, 1, 'a'), (2, 20, 2, 0, 'b'), (3, 30, 3, 1, 'c')")
+    explained = habits.toDF("customer_id", "recency_days", "frequency", "uk_customer", "top_driver")
+    assert sorted(explorer_rows(scored, explained).collect()) == [
+        (1, 10, 1, 1, 1, 5.0, "Growing", "a", 2, 1, "Targeted promotions"),
+        (2, 20, 2, 0, 0, 9.0, "Champions", "b", 1, 1, "VIP treatment"),
+        (3, 30, 3, 1, 0, 5.0, "Growing", "c", 3, 2, "Targeted promotions"),
+    ]
+
+
+def test_explorer_names_the_first_driver_and_reports_the_top_twenty(spark, data_dir, output_dir, portfolio):
+    explorer = jobs.clv_portfolio_explorer(spark, data_dir, output_dir).toPandas()
+    first = jobs.clv_drivers(spark, data_dir, output_dir).where("driver_rank = 1").select("customer_id", "feature")
+    assert dict(zip(explorer.customer_id, explorer.top_driver)) == dict(first.collect())
+    best = portfolio.sort_values(["predicted_clv", "customer_id"], ascending=[False, True]).customer_id[:20]
+    assert [row["customer_id"] for row in read_report(output_dir, "value/reports/top_customers")] == list(best)
+
+
+def test_first_orders_are_described_split_and_valued(spark, data_dir, output_dir, duck):
+    found = jobs.clv_first_order_model(spark, data_dir, output_dir).toArrow()
+    orders = """
+        SELECT customer_id, min(invoice_date)::DATE AS order_date, count(*) AS order_lines,
+               round(sum(line_total), 2) AS order_value, clv_12m
+        FROM ${clv_clean_lines} JOIN ${clv_labels} USING (customer_id)
+        WHERE period_name = 'observation' AND is_cold_start = 1 GROUP BY ALL"""
+    assert_same_rows(duck, found.select(range(5)), orders)
+    rows = found.to_pandas()
+    train = rows[rows.split == "train"]
+    assert len(rows) - len(train) == round(len(rows) / 5) and set(rows.median_baseline) == {train.clv_12m.median()}
+    errors = {row["predictor"]: row["log_mse"] for row in read_report(output_dir, "value/reports/first_order_errors")}
+    assert errors["predicted_clv"] < errors["median_baseline"]
 
 
 @pytest.mark.parametrize("tenure", ["0", "if(id % 20 = 0, 30, 0)"])
