@@ -1,20 +1,19 @@
 """Finding benchmark items inside documents, by SimHash fingerprints of item-sized windows.
 
-A document is searched only for the items of which it has enough shingles to pass the comparison, which
-changes no result. Items are grouped into size classes, each with a window a little shorter than its items.
-Windows are fingerprinted at every word, in items and documents alike.
+A document is searched only for the items of which it has enough shingles to pass the comparison, and only in
+the stretches that could hold such a passage; that changes no result. There, and in the item, a window a little
+shorter than the item is fingerprinted at every word.
 
 Fingerprints are looked up by multi-index hashing (Norouzi et al., 2012), which finds every one within
 a Hamming radius. A match places the item in the document, and the passage of the item's size at that
 place is compared with it by weighted shingles. It is all Spark SQL.
 
-A few edits can move every window out of the radius. So where a document has more of an item than the
-passages found this way, every other passage that could pass is compared as well.
+A verbatim copy has the item's own fingerprints, so it is always found. Edits can move every window out of the
+radius, though seldom; an exhaustive search, which also compares the passages that no fingerprint names, is optional.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -24,13 +23,16 @@ from patronage.llm.corpus import texts, with_ids
 from patronage.llm.sieve import with_keys
 from patronage.operators.ordering import first_per_group
 from patronage.operators.skew import BROADCAST_BYTES, broadcast_if_small
-from patronage.plans.execution import materialize, spread
+from patronage.plans.execution import materialize
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 _HASHES = "transform(words, word -> xxhash64(word))"
 _LONGEST_WINDOW = 63
-_BLOCKS, _BLOCK_BITS = 4, 16
-_INDEX_ROW_BYTES = 48
+# Three quarters of the item, so that some window avoids an edit. It is odd, so that few fingerprint bits are tied.
+_WINDOW = f"least((item.size - int(item.size / 4) - 1) | 1, {_LONGEST_WINDOW})"
+_STRETCH_WORDS = 128
+_BLOCKS, _BLOCK_BITS = 8, 8
+_INDEX_ROW_BYTES = 56
 # Sums of the same shares in another order differ by less than this.
 _ROUNDING = 1e-8
 # A passage has this many more words on both sides, for words that were put in or left out.
@@ -39,24 +41,6 @@ _DOCUMENT = ["doc_id", "version"]
 _PAIR = [*_DOCUMENT, "item"]
 
 
-@dataclass(frozen=True)
-class SizeClass:
-    """Items of ``shortest`` words or more are sought with windows of ``window`` words."""
-
-    shortest: int
-    window: int
-
-
-def size_classes(item_sizes: list[int]) -> list[SizeClass]:
-    """Classes in which sizes differ by under two fifths. Windows are odd, so that few fingerprint bits are tied."""
-    classes = []
-    for size in sorted(item_sizes):
-        if not classes or (5 * size >= 7 * classes[-1].shortest and classes[-1].window < _LONGEST_WINDOW):
-            window = min((size - size // 4 - 1) | 1, _LONGEST_WINDOW)
-            classes.append(SizeClass(size, window))
-    return classes
-
-
 def with_simhash(windows: DataFrame, longest: int) -> DataFrame:
     """Replace ``features``, an array of at most ``longest`` hashes, by their bitwise majority ``fingerprint``.
 
@@ -81,9 +65,9 @@ def with_simhash(windows: DataFrame, longest: int) -> DataFrame:
 
 
 def _block_key(block: int) -> str:
-    """A block of the fingerprint, marked with its number and with the window's size."""
+    """A block of the fingerprint, marked with its number and with the window's ``family``."""
     bits = f"shiftrightunsigned(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
-    return f"(shiftleft(shiftright(window, 1) * {_BLOCKS} + {block}, {_BLOCK_BITS}) | ({bits}))"
+    return f"(shiftleft(family, {_BLOCK_BITS + _BLOCKS.bit_length()}) | {block << _BLOCK_BITS} | ({bits}))"
 
 
 def _flips(most: int) -> list[int]:
@@ -102,51 +86,56 @@ def _index_is_small(known: DataFrame, radius: int) -> bool:
 
 
 def within_radius(windows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
-    """Join windows with each ``neighbour`` within ``radius`` bits among the ``known`` fingerprints of their size.
+    """Join windows with the stored ``known`` rows of their ``family`` whose fingerprint is within ``radius`` bits.
 
-    The radius is shared out among the blocks so that one block must be within its share. The index lists
-    every value that near to a known block, so a window needs one look-up per block. A pair comes once
-    for each block that finds it.
+    That fingerprint becomes the ``neighbour``. The radius is shared out among the blocks so that one block must be
+    within its share. The index lists every value that near to a known block, so a window needs one look-up per
+    block. A pair comes once for each block that finds it.
     """
     flips = _block_flips(radius)
     nearby = [f"transform({literal(masks)}, flip -> {_block_key(block)} ^ flip)" for block, masks in enumerate(flips)]
-    index = spread(known.select("window", "fingerprint"), "fingerprint").distinct()
-    index = index.selectExpr("fingerprint AS neighbour", f"explode(concat({', '.join(nearby)})) AS key")
-    probes = windows.selectExpr("*", f"explode({array_of(map(_block_key, range(_BLOCKS)))}) AS key")
+    keys = f"explode(concat({', '.join(nearby)})) AS key"
+    index = known.selectExpr("*", keys).drop("family").withColumnRenamed("fingerprint", "neighbour")
+    probes = windows.selectExpr("*", f"explode({array_of(map(_block_key, range(len(flips))))}) AS key")
     matches = probes.join(index.hint("broadcast" if _index_is_small(known, radius) else "merge"), "key")
     return matches.where(f"bit_count(fingerprint ^ neighbour) <= {radius}").drop("key")
 
 
-def _fingerprints(rows: DataFrame, keys: list[str], classes: list[SizeClass]) -> DataFrame:
-    """The ``fingerprint`` at every ``start`` of rows with ``hashes`` and a ``window``."""
-    every_word = "explode(sequence(0, greatest(size(hashes) - window, 0))) AS start"
-    starts = rows.selectExpr(*keys, "window", "hashes", every_word)
+def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``fingerprint`` at every ``start`` of rows with an ``item`` and the ``hashes`` of words from ``first`` on."""
+    sized = rows.selectExpr(*keys, "first", "hashes", "item.digest AS family", f"{_WINDOW} AS window")
+    starts = sized.selectExpr("*", "explode(sequence(0, greatest(size(hashes) - window, 0))) AS nth")
     # A word counts once, or all windows with a few times "the" would look alike.
-    features = named(features="array_distinct(slice(hashes, start + 1, window))")
-    return with_simhash(starts.select(*keys, "window", "start", *features), classes[-1].window)
-
-
-def _item_windows(items: DataFrame) -> tuple[list[SizeClass], DataFrame]:
-    """The items' size classes, and the fingerprint of every window of every item."""
-    sizes = items.selectExpr(f"least(size(words), {2 * _LONGEST_WINDOW})").distinct().collect()
-    classes = size_classes([size for (size,) in sizes] or [2 * _LONGEST_WINDOW])
-    window = " ".join(f"WHEN size(words) >= {each.shortest} THEN {each.window}" for each in reversed(classes))
-    sized = items.select("item", *named(hashes=_HASHES, window=f"CASE {window} END"))
-    return classes, materialize(_fingerprints(sized, ["item"], classes))
+    features = named(start="first + nth", features="array_distinct(slice(hashes, nth + 1, window))")
+    return with_simhash(starts.select(*keys, "family", *features), _LONGEST_WINDOW)
+
+
+def _item_windows(items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The fingerprints of the items that are still in play, each after so many ``skipped`` words."""
+    sought = items.join(candidates.select("item").distinct(), "item").select("item", *named(first="0", hashes=_HASHES))
+    return materialize(_fingerprints(sought, []).withColumnRenamed("start", "skipped").distinct())
+
+
+def _document_windows(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each document and ``item``, the fingerprints of all stretches that a passage with an anchor can touch."""
+    reach = f"(item.size + 2 * {_MARGIN})"
+    touched = f"sequence(greatest(at - {reach}, 0) div {_STRETCH_WORDS}, (at + {reach}) div {_STRETCH_WORDS})"
+    stretches = candidates.selectExpr(*_PAIR, "explode(anchors) AS at").selectExpr(*_PAIR, f"explode({touched}) AS nth")
+    wanted = named(wanted=f"collect_set(struct(item, int(nth * {_STRETCH_WORDS}) AS first))")
+    hashed = _with_words(docs).selectExpr(*_DOCUMENT, f"{_HASHES} AS hashes")
+    cut = (
+        hashed.join(stretches.groupBy(*_DOCUMENT).agg(*wanted), _DOCUMENT)
+        .selectExpr(*_DOCUMENT, "hashes", "inline(wanted)")
+        .where("first < size(hashes)")
+        .selectExpr(*_PAIR, "first", f"slice(hashes, first + 1, {_STRETCH_WORDS} + {_WINDOW} - 1) AS hashes")
+    )
+    return _fingerprints(cut, _PAIR)
 
 
-def _placements(
-    docs: DataFrame, candidates: DataFrame, classes: list[SizeClass], known: DataFrame, radius: int
-) -> DataFrame:
-    """Where an ``item`` would ``start`` in a document, going by windows with fingerprints near ``known`` ones."""
-    sized = candidates.join(broadcast_if_small(known.select("item", "window")), "item")
-    wanted = materialize(sized.select(*_DOCUMENT, "window").distinct())
-    hashed = _with_words(with_ids(docs, wanted)).selectExpr(*_DOCUMENT, f"{_HASHES} AS hashes")
-    planned = hashed.join(broadcast_if_small(wanted), _DOCUMENT)
-    matches = within_radius(_fingerprints(planned, _DOCUMENT, classes), known, radius)
-    origins = broadcast_if_small(known.selectExpr("window", "fingerprint AS neighbour", "item", "start AS skipped"))
-    placed = matches.join(origins, ["window", "neighbour"])
-    return placed.selectExpr("doc_id", "version", "item", "start - skipped AS start")
+def _placements(docs: DataFrame, items: DataFrame, candidates: DataFrame, radius: int) -> DataFrame:
+    """Where an ``item`` would ``start`` in a document, going by windows with fingerprints near its own."""
+    matches = within_radius(_document_windows(docs, candidates), _item_windows(items, candidates), radius)
+    return matches.selectExpr(*_PAIR, "start - skipped AS start")
 
 
 def _shingles(shingle_words: int) -> str:
@@ -181,10 +170,11 @@ def _runs(docs: DataFrame, sizes: list[int]) -> DataFrame:
     )
 
 
-def _able_to_match(docs: DataFrame, shares: DataFrame, threshold: float) -> DataFrame:
-    """Each document and ``item`` whose ``ceiling``, the similarity of the whole text, reaches the threshold.
+def _able_to_match(docs: DataFrame, shares: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """A stored copy of the few documents that can match, and each of them with every ``item`` that it can match.
 
-    ``anchors`` are the places of the item's weightiest shingles; the others together stay under the threshold.
+    That is so if its ``ceiling``, the similarity of the whole text, reaches the threshold. ``anchors`` are the
+    places of the item's weightiest shingles; the others together stay under the threshold.
     """
     least = literal(threshold - _ROUNDING)
     so_far = "sum(share) OVER (PARTITION BY item ORDER BY share, xxhash64(shingle), shingle)"
@@ -194,10 +184,11 @@ def _able_to_match(docs: DataFrame, shares: DataFrame, threshold: float) -> Data
     telling = keyed.where("telling").select("key", "item")
     hits = with_keys(_runs(docs, sizes), telling.select("key")).join(broadcast_if_small(telling), "key")
     anchored = materialize(hits.groupBy(*_PAIR).agg(*named(anchors="collect_set(at)")))
-    present = with_keys(_runs(with_ids(docs, anchored), sizes).drop("at"), keyed.select("key")).distinct()
+    suspects = materialize(with_ids(texts(docs), anchored))
+    present = with_keys(_runs(suspects, sizes).drop("at"), keyed.select("key")).distinct()
     sought = anchored.select(*_PAIR).join(broadcast_if_small(keyed.select("item", "key", "share")), "item")
     ceilings = sought.join(present, [*_DOCUMENT, "key"]).groupBy(*_PAIR).agg(*named(ceiling="sum(share)"))
-    return materialize(anchored.join(ceilings.where(f"ceiling >= {least}"), _PAIR))
+    return suspects, materialize(anchored.join(ceilings.where(f"ceiling >= {least}"), _PAIR))
 
 
 def _remaining_placements(candidates: DataFrame, found: DataFrame) -> DataFrame:
@@ -217,9 +208,8 @@ def _remaining_placements(candidates: DataFrame, found: DataFrame) -> DataFrame:
 def _passages(docs: DataFrame, placements: DataFrame, items: DataFrame) -> DataFrame:
     """The ``words`` at each placement with their margins, and how many of the item's words are ``in_place``."""
     places = materialize(placements.groupBy(*_DOCUMENT).agg(*named(places="collect_set(struct(item, start))")))
-    suspects = _with_words(with_ids(docs, places.select("doc_id"))).join(places, _DOCUMENT)
     first, end = f"greatest(start - {_MARGIN}, 0)", f"start + item.size + {_MARGIN}"
-    placed = suspects.selectExpr(*_DOCUMENT, "words", "inline(places)")
+    placed = _with_words(docs).join(places, _DOCUMENT).selectExpr(*_DOCUMENT, "words", "inline(places)")
     passages = placed.select(*_PAIR, "start", *named(words=f"slice(words, {first} + 1, {end} - {first})")).distinct()
     in_place = named(in_place=f"size(filter(original, (word, nth) -> word = get(words, start - {first} + nth)))")
     originals = broadcast_if_small(items.withColumnRenamed("words", "original"))
@@ -227,28 +217,33 @@ def _passages(docs: DataFrame, placements: DataFrame, items: DataFrame) -> DataF
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5, radius: int = 9
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    radius: int = 13,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` in it, with the passage's ``similarity``, ``first_word`` and ``n_words``.
 
     Words are runs of letters and digits, in lower case. The similarity is the share of the item's shingles,
     weighted by their rarity in the benchmark, that the passage has; it must reach ``threshold``. An item
-    shorter than a shingle is one shingle. Every item with such a passage is found, with its best similarity,
-    whatever the ``radius``. Of equal passages compared, that with most words in place is given, then the first.
+    shorter than a shingle is one shingle. The passages compared are those that a fingerprint within ``radius`` bits
+    points to. With ``exhaustive``, so are all others that could do better, and no leak is missed whatever the
+    radius. Of equal passages compared, that with most words in place is given, then the first.
 
     Null and wordless texts, on either side, match nothing, and documents without an id are not searched.
-    Repeated rows count once, further columns are ignored, and an empty table gives no rows.
+    Long texts are searched whole, repeated rows count once, further columns are ignored, and no rows give none.
     """
     worded = benchmark.select("item_id", *named(words=_WORDS)).where("size(words) > 0").distinct()
     item = "named_struct('id', item_id, 'digest', xxhash64(words), 'size', size(words))"
     items = materialize(worded.select("words", *named(item=item)))
     shares = materialize(_shingle_shares(items, shingle_words))
-    classes, known = _item_windows(items)
-    candidates = _able_to_match(docs, shares, threshold)
+    suspects, candidates = _able_to_match(docs, shares, threshold)
 
     def passing(placements: DataFrame) -> DataFrame:
         return (
-            _passages(docs, placements, items)
+            _passages(suspects, placements, items)
             .selectExpr("*", _shingles(shingle_words))
             .join(broadcast_if_small(shares), ["item", "shingle"])
             .groupBy(*_PAIR, "start", "in_place")
@@ -256,8 +251,10 @@ def find_leaks(
             .where(f"similarity >= {literal(threshold)}")
         )
 
-    found = materialize(passing(_placements(docs, candidates, classes, known, radius)))
-    scored = found.union(passing(_remaining_placements(candidates, found)))
-    leaks = scored.select("*", *named(item_id="item.id", first_word="greatest(start, 0)", n_words="item.size"))
+    found = passing(_placements(suspects, items, candidates, radius))
+    if exhaustive:
+        found = materialize(found)
+        found = found.union(passing(_remaining_placements(candidates, found)))
+    leaks = found.select("*", *named(item_id="item.id", first_word="greatest(start, 0)", n_words="item.size"))
     best = first_per_group(leaks, ["doc_id", "item_id"], "similarity DESC, in_place DESC, first_word, n_words")
     return best.select("doc_id", "item_id", "similarity", "first_word", "n_words")

@@ -1,6 +1,8 @@
 """Fingerprints, their radius search and the leaks found agree with brute force."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -8,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from patronage.llm import decontamination, sieve
-from patronage.llm.decontamination import find_leaks, size_classes, with_simhash, within_radius
+from patronage.llm.decontamination import find_leaks, with_simhash, within_radius
 from tests.llm.support import documents, in_order, prose, rows_of, words
 
 
@@ -22,11 +24,13 @@ def forbid_broadcasts(monkeypatch):
         monkeypatch.setattr(module, "BROADCAST_BYTES", -1)
 
 
-def test_every_item_holds_a_window_at_any_alignment():
-    classes = size_classes(list(range(1, 300)))
-    for size in range(1, 300):
-        own = [each for each in classes if each.shortest <= size][-1]
-        assert own.window <= size and own.window >= min(size // 2, 63)
+def test_items_of_every_size_are_found_at_any_alignment_and_only_through_their_fingerprints(spark, monkeypatch):
+    items = [(size, prose(size, f"item {size}")) for size in range(2, 150)]
+    docs = documents(spark, [(size, f"{prose(3 * size, size)} {text} {prose(size % 3, 0)}") for size, text in items])
+    leaks = find_leaks(docs, benchmark(spark, items), radius=0)
+    assert rows_of(leaks) == in_order((size, size, 1.0, 3 * size, size) for size, _ in items)
+    monkeypatch.setattr(decontamination, "within_radius", lambda *sides: within_radius(*sides).limit(0))
+    assert find_leaks(docs, benchmark(spark, items)).isEmpty()
 
 
 @pytest.mark.parametrize("longest", [1, 7, 45])
@@ -39,7 +43,7 @@ def test_adder_tree_gives_the_bitwise_majority(spark, longest):
         assert list(fingerprint >> np.arange(64) & 1) == list(2 * ones > len(features[number]))
 
 
-@pytest.mark.parametrize("radius, broadcast_bytes", [(2, 0), (9, 2**26)])
+@pytest.mark.parametrize("radius, broadcast_bytes", [(2, 0), (9, 2**26), (13, 2**26)])
 def test_block_search_finds_every_fingerprint_within_the_radius(spark, monkeypatch, radius, broadcast_bytes):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(radius)
@@ -47,7 +51,7 @@ def test_block_search_finds_every_fingerprint_within_the_radius(spark, monkeypat
     flips = (sum(1 << bit for bit in rng.sample(range(64), radius + rng.randint(-1, 1))) for _ in range(600))
     asked = [rng.choice(known) ^ flip for flip in flips]
     known, asked = (np.array(values, np.uint64).view(np.int64).tolist() for values in (known, asked))
-    frames = (spark.createDataFrame(pd.DataFrame({"window": 11, "fingerprint": values})) for values in (asked, known))
+    frames = (spark.createDataFrame(pd.DataFrame({"family": 11, "fingerprint": values})) for values in (asked, known))
     expected = {(a, b) for a in asked for b in known if ((a ^ b) % 2**64).bit_count() <= radius}
     assert set(rows_of(within_radius(*frames, radius), "fingerprint", "neighbour")) == expected
 
@@ -78,19 +82,49 @@ def test_copies_are_always_found_edited_ones_mostly_and_nothing_else(spark, monk
     assert rows_of(find_leaks(*tables)) == leaks
 
 
-def best_similarity(text, item):
-    """The best share of the item's five-word shingles over every passage, for items that share none."""
+def shingles(run):
+    return {tuple(run[nth : nth + 5]) for nth in range(len(run) - 4)}
 
-    def shingles(run):
-        return {tuple(run[nth : nth + 5]) for nth in range(len(run) - 4)}
 
+def best_similarity(text, item, weight=lambda shingle: 1):
+    """The best share of the weight of the item's five-word shingles over every passage."""
     own, margin = shingles(item), len(item) // 8
     passages = (text[max(start - margin, 0) : start + len(item) + margin] for start in range(len(text)))
-    return max(len(own & shingles(passage)) for passage in passages) / len(own)
+    return max(sum(map(weight, own & shingles(passage))) for passage in passages) / sum(map(weight, own))
+
+
+def test_fingerprints_alone_find_nearly_all_edited_copies_under_unequal_weights(spark, record_property):
+    # The items, which share openings and common words, and their corrupted copies are made up for the test.
+    rng, vocabulary = random.Random(1), words(2000, "vocabulary")
+
+    def wording(count):
+        return rng.choices(vocabulary, [1 / rank for rank in range(1, 2001)], k=count)
+
+    openings = [wording(size) for size in (0, 7, 12)]
+    items = [rng.choice(openings) + wording(rng.randint(20, 70)) for _ in range(30)]
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    weights = {shingle: math.log(1 + len(items) / count) for shingle, count in holders.items()}
+    texts, best = [], {}
+    for doc_id in range(600):
+        copy = list(items[doc_id % 30])
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 5)] = wording(rng.randint(1, 5))
+        texts.append(wording(rng.randint(0, 140)) + copy + wording(rng.randint(0, 20)))
+        best[doc_id, doc_id % 30] = best_similarity(texts[-1], items[doc_id % 30], weights.get)
+    expected = {pair: similarity for pair, similarity in best.items() if round(similarity, 9) >= 0.75}
+    tables = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    found, exact = (
+        {leak[:2]: leak.similarity for leak in find_leaks(*tables, exhaustive=exhaustive).collect()}
+        for exhaustive in (False, True)
+    )
+    record_property("recall", f"{len(found)} of {len(expected)}")
+    assert len(expected) > 300 and exact == pytest.approx(expected)
+    assert set(found) <= set(expected) and len(found) >= 0.97 * len(expected)
 
 
 @pytest.mark.parametrize("radius", [9, 0])
-def test_copies_with_several_edited_words_match_brute_force_at_every_offset(spark, radius):
+def test_the_exhaustive_search_matches_brute_force_on_edited_copies_at_every_offset(spark, radius):
     # The items and their corrupted copies are made up for the test.
     items, cases = [words(size, f"item {size}") for size in (28, 36, 45, 64)], []
     for item_id, item in enumerate(items):
@@ -101,7 +135,8 @@ def test_copies_with_several_edited_words_match_brute_force_at_every_offset(spar
                 text = words(offset, "before") + copy + words(offset % 5, "after")
                 cases.append((item_id, text, offset if removed == added else None))
     docs = documents(spark, enumerate(" ".join(text) for _, text, _ in cases))
-    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))), radius=radius).collect()
+    known = benchmark(spark, enumerate(map(" ".join, items)))
+    leaks = find_leaks(docs, known, radius=radius, exhaustive=True).collect()
     best = {(n, item_id): best_similarity(text, items[item_id]) for n, (item_id, text, _) in enumerate(cases)}
     expected = {pair: similarity for pair, similarity in best.items() if similarity >= 0.75}
     assert len(leaks) == len(expected)
