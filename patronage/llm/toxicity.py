@@ -30,7 +30,6 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…"
 # In texts much longer than this a term counts by its density, since they meet any word by chance.
 _TYPICAL_WORDS = 200
-_CANDIDATES_PER_TERM = 64
 _RIDGE = 0.02
 
 
@@ -49,32 +48,28 @@ def _count_terms(strings: pa.Array, terms: pa.Array | None = None):
     """The terms (all, unless given), each text's number of words, and the row, term and count of every match."""
     forms, chosen, rows = _words(strings)
     every_form = pa.concat_arrays(forms)
-    terms = every_form.drop_null().unique() if terms is None else terms
+    if terms is None:
+        encoded = every_form.dictionary_encode()
+        terms, numbers = encoded.dictionary, encoded.indices
+    else:
+        numbers = pc.index_in(every_form, terms)
     matches = []
-    for places in np.split(pc.index_in(every_form, terms).fill_null(-1).to_numpy(), len(forms)):
+    for places in np.split(numbers.fill_null(-1).to_numpy(), len(forms)):
         found = np.flatnonzero((places >= 0)[chosen])
         matches.append(rows[found] << 32 | places[chosen[found]])
     pairs, counts = np.unique(np.concatenate(matches), return_counts=True)
     return terms, np.bincount(rows, minlength=len(strings)), pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _document_frequencies(docs: DataFrame, terms: pa.Array | None = None) -> DataFrame:
-    """How many documents have each ``term``. Given terms are added up within each task first."""
+def _document_frequencies(docs: DataFrame) -> DataFrame:
+    """How many ``docs`` of a portion have each ``term``, portion by portion."""
 
     def count(batches):
-        totals = 0
         for portion in in_portions(batches, "text"):
-            found, _, _, columns, _ = _count_terms(portion["text"], terms)
-            counts = np.bincount(columns, minlength=len(found))
-            if terms is None:
-                yield pa.record_batch({"term": found, "docs": counts})
-            else:
-                totals = totals + counts
-        if np.ndim(totals):
-            yield pa.record_batch({"term": terms, "docs": totals}).filter(totals > 0)
+            terms, _, _, columns, _ = _count_terms(portion["text"])
+            yield pa.record_batch({"term": terms, "docs": np.bincount(columns, minlength=len(terms))})
 
-    counted = docs.select("text").mapInArrow(count, "term string, docs long")
-    return counted.groupBy("term").agg(*named(docs="sum(docs)"))
+    return docs.select("text").mapInArrow(count, "term string, docs long")
 
 
 def _features(strings: pa.Array, terms: pa.Array) -> pa.RecordBatch:
@@ -113,8 +108,7 @@ def _unlabelled_risk(features: DataFrame) -> _Risk:
     Equal rows are stored once, with their number. They are fetched if they measure small enough, and
     otherwise summed per partition at every call; the result is the same.
     """
-    once = features.groupBy("doc_id").agg(*named(row="min(struct(columns, values))")).select("row.*")
-    rows = materialize(once.groupBy("columns", "values").agg(*named(copies="count(*)")))
+    rows = materialize(features.groupBy("columns", "values").agg(*named(copies="count(*)")))
     docs, size = rows.selectExpr("sum(copies)", "sum(24L + 12L * size(columns))").first()
 
     def part(design: _Design, copies: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -163,42 +157,45 @@ class ToxicityModel:
     term_weights: dict[str, float]
 
 
-def _choose_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_terms: int, min_precision: float) -> pa.Array:
-    """The terms that are most surely over-represented in toxic text, by their counts in the whole corpus."""
-    in_toxic = _document_frequencies(toxic).where("docs > 1 AND term != ''").withColumnRenamed("docs", "hits")
-    candidates = materialize(in_toxic.orderBy(F.desc("hits"), "term").limit(_CANDIDATES_PER_TERM * max_terms))
-    in_corpus = _document_frequencies(corpus, candidates.toArrow()["term"].combine_chunks().cast(pa.string()))
+def _choose_terms(toxic: DataFrame, corpus: DataFrame, prior: float, min_precision: float) -> pa.Array:
+    """Every term that is surely over-represented in toxic text, by its count in the whole corpus.
+
+    Each occurs in two of the ``toxic`` examples or more, so these bound their number, however large the corpus is.
+    """
+    counts = (
+        _document_frequencies(toxic)
+        .selectExpr("term", "docs AS hits", "0L AS docs")
+        .union(_document_frequencies(corpus).selectExpr("term", "0L", "docs"))
+        .groupBy("term")
+        .agg(*named(hits="sum(hits)", docs="sum(docs)"))
+    )
     per_hit = f"{literal(corpus.count() / toxic.count())} / greatest(docs, 1)"
     # How much more common the term is in toxic text, with its hits taken two standard errors low.
     lift = f"pow(sqrt(hits) - 1, 2) * {per_hit}"
     precision = f"{literal(prior)} * hits * {per_hit}"
-    telling = candidates.join(in_corpus, "term", "left").where(
+    telling = counts.where("hits > 1 AND term != ''").where(
         f"{lift} > {literal(1.5 - prior / 2)} AND {precision} >= {literal(min_precision)}"
     )
-    chosen = telling.orderBy(F.expr(f"hits * ln({lift})").desc(), "term").limit(max_terms)
-    return chosen.toArrow()["term"].combine_chunks().cast(pa.string())
+    return telling.select("term").toArrow().sort_by("term")["term"].combine_chunks().cast(pa.string())
 
 
 def train_toxicity(
-    confirmed: DataFrame,
-    corpus: DataFrame,
-    prior: float,
-    max_examples: int = 50_000,
-    max_terms: int = 4096,
-    min_precision: float = 0.6,
+    confirmed: DataFrame, corpus: DataFrame, prior: float, max_examples: int = 50_000, min_precision: float = 0.6
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic documents and an unlabelled ``corpus``, of which the share ``prior`` is toxic.
 
-    Up to ``max_terms`` terms are chosen by their counts in all of ``corpus``, among those whose documents are
-    estimated to be toxic at a rate of ``min_precision`` or more. Their weights are fitted on all of ``corpus``
-    and at most ``max_examples`` confirmed documents, drawn by a hash of ``doc_id``; a repeated id counts once.
-    Without confirmed documents or without a corpus, the model gives every text the prior.
+    Terms are chosen by their counts in all of ``corpus``: all those whose documents are estimated to be toxic at a
+    rate of ``min_precision`` or more. Their weights are fitted on all of ``corpus`` and at most ``max_examples``
+    confirmed documents, drawn by a hash of ``doc_id``, one per id. Every row of the corpus counts, whatever its id.
+
+    A null text is the empty one, long texts count whole, and further columns are ignored. Without confirmed
+    documents or without a corpus, the model gives every text the prior.
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     toxic = materialize(bounded_sample(valid_texts(confirmed), "doc_id", max_examples))
     if toxic.isEmpty() or corpus.isEmpty():
         return ToxicityModel(float(np.log(prior / (1 - prior))), {})
-    terms = _choose_terms(toxic, valid_texts(corpus), prior, max_terms, min_precision)
+    terms = _choose_terms(toxic, valid_texts(corpus), prior, min_precision)
 
     def featurize(batches):
         for portion in in_portions(batches, "text"):

@@ -1,6 +1,7 @@
 """Toxicity is learned without clean labels, and quality borrows from a site as far as sites differ."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from patronage.llm import toxicity
 from patronage.llm.corpus import bounded_sample
+from patronage.llm.descent import descend
 from patronage.llm.quality import score_quality, site_levels
 from patronage.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from tests.llm.support import documents, prose, rows_of, words
@@ -44,11 +46,50 @@ def test_the_unlabelled_risk_is_the_mean_over_all_documents(spark, monkeypatch,
     dense, weights = np.random.default_rng(0).integers(0, 3, (200, 3)) / 2, np.array([-1.0, 0.5, 0.0, 2.0])
     rows = [(np.flatnonzero(row).tolist(), row[row > 0].tolist(), n) for n, row in enumerate(dense)]
     features = spark.createDataFrame(rows + rows[:50], "columns array<int>, values array<double>, doc_id long")
-    design = np.column_stack([np.ones(200), dense])
-    expected = [np.log1p(np.exp(design @ weights)).mean(), *(1 / (1 + np.exp(-design @ weights)) @ design / 200)]
+    design = np.column_stack([np.ones(250), np.vstack([dense, dense[:50]])])
+    expected = [np.log1p(np.exp(design @ weights)).mean(), *(1 / (1 + np.exp(-design @ weights)) @ design / 250)]
     assert list(toxicity._unlabelled_risk(features)(weights)) == pytest.approx(expected)
 
 
+def terms_of(text):
+    return Counter(term for word in text.split() for term in [word, *(f"{word[:n]}*" for n in range(4, 8) if n <= len(word))])
+
+
+@pytest.mark.parametrize("prior, goes_negative", [(0.15, False), (0.4, True)])
+def test_training_equals_a_dense_version_of_the_corrected_risk(spark, prior, goes_negative):
+    texts = [made_up_text(n, "zorgl" * (n % 5 == 0)) for n in range(300)]
+    counts, toxic = list(map(terms_of, texts)), np.arange(300) % 10 == 0
+    docs, hits = (Counter(term for row in rows for term in row) for rows in (counts, counts[::10]))
+    terms = sorted(
+        term
+        for term, found in hits.items()
+        if 10 * (found**0.5 - 1) ** 2 / docs[term] > 1.5 - prior / 2 and 10 * prior * found / docs[term] >= 0.61
+    )
+    design = np.array([[1, *(row[term] / (1 + len(text.split()) / 200) for term in terms)] for row, text in zip(counts, texts)])
+    ridge, clean_risks = np.array([0] + [0.02 * prior / 30] * len(terms)), []
+
+    def gradient(weights):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        shares = 1 / 300 - prior * toxic / 30
+        clean_risks.append(shares @ np.logaddexp(0, design @ weights))
+        as_clean, as_toxic = shares * chances @ design, prior * toxic / 30 * (chances - 1) @ design
+        return ridge * weights + (-as_clean if clean_risks[-1] < 0 else as_clean + as_toxic)
+
+    nothing = [0.0] * len(terms)
+    expected = descend(gradient, np.array([np.log(prior / (1 - prior)), *nothing]), 300, np.array([-np.inf, *nothing]))
+    corpus = documents(spark, enumerate(texts))
+    model = train_toxicity(corpus.where("doc_id % 10 = 0"), corpus, prior, min_precision=0.61)
+    assert (min(clean_risks) < 0) == goes_negative and set(model.term_weights) <= set(terms)
+    assert [model.intercept, *(model.term_weights.get(term, 0) for term in terms)] == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_rare_term_is_learned_behind_any_number_of_commoner_ones(spark):
+    # Six long texts with over 300,000 terms in common, and an insult made up for the test that only five have.
+    rows = [(n, prose(110_000, "common")) for n in range(6)] + [(n, f"{prose(9, n)} qq") for n in range(6, 11)]
+    corpus = documents(spark, rows + [(n, prose(9, n)) for n in range(11, 110)])
+    assert "qq" in toxicity._choose_terms(corpus.where("doc_id < 11"), corpus, 0.1, 0.6).to_pylist()
+
+
 def test_a_score_by_hand(spark):
     model = ToxicityModel(-3.0, {"zorg*": 2.0, "zorgla": 1.0})
     ((score,),) = rows_of(with_toxicity(documents(spark, [(1, "Zorgla, zorgs zor " + "a " * 197)]), model), "score")

@@ -76,6 +76,8 @@ def test_toxicity_is_right_on_held_out_labels_and_never_reads_them(spark, data_d
     scores = jobs.toxicity_scores(spark, data_dir).toPandas()
     scored = scores.merge(held_out_labels(corpus))
     assert scored.held_out.all() and (scored.predicted == scored.toxic).mean() >= 0.93
+    caught = (scored.predicted & scored.toxic).sum()
+    assert caught >= 0.6 * scored.toxic.sum() and caught >= 0.8 * scored.predicted.sum()
     labels = corpus.sql("FROM labels").df()
     labels.loc[labels.doc_id.isin(scored.doc_id), "toxic"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
