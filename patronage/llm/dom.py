@@ -1,19 +1,22 @@
-"""A page as a tree of block elements whose leaves are runs of text."""
+"""A page as a tree of its blocks and its tellingly named inline elements, whose leaves are runs of text."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Tags whose content a reader never sees as text.
 _INVISIBLE = frozenset("script style title noscript template svg iframe object select textarea button".split())
-# Tags that stay within a line of text.
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
-    " sub sup time tt u var".split()
+# Tags that break the line. As in browsers, all others stay within it, unknown ones too.
+_BLOCKS = frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure"
+    " footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table"
+    " tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Tags without content, and those that only frame the page.
 _NO_NODE = frozenset("area base col embed img input link meta param source track wbr html head body".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -23,10 +26,12 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 _ARTICLE_WORDS = frozenset("article articlebody main content post entry story".split())
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner topbar footer contentinfo"
-    " aside sidebar complementary widget related recommended share sharing social notice cookie cookies consent"
-    " alert dialog modal popup copyright ad ads advert adverts advertisement sponsor sponsored promo form search"
-    " login signup subscribe newsletter comment comments reply replies discussion".split()
+    " aside sidebar complementary widget share notice cookie cookies alert dialog modal popup copyright ad ads advert"
+    " adverts advertisement sponsor sponsored promo form login signup subscribe newsletter comment comments reply"
+    " replies".split()
 )
+# Words that name furniture, but also sections of articles, such as "related-work".
+_TOPIC_WORDS = frozenset("discussion related recommended search sharing social consent".split())
 # Classes such as "has-sidebar" or "tag-social" describe an element, and do not say what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|show|hide|is|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -37,15 +42,22 @@ _UNSHOWN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a run of text if ``tag`` is empty. The counts are of characters and include descendants."""
+    """An element, or a run of text if ``tag`` is empty. The counts are of characters and include descendants.
+
+    ``furniture`` tells that its name suggests so, and ``topical`` that the name might just be its topic. A run lies
+    in the ``block`` of that number, and ``spaced`` is its text with the white space as it came.
+    """
 
     parent: int
     depth: int
     tag: str
     article: bool = False
     furniture: bool = False
+    topical: bool = False
     classes: str = ""
     text: str = ""
+    spaced: str = ""
+    block: int = 0
     chars: int = 0
     link_chars: int = 0
 
@@ -55,34 +67,78 @@ class Node:
         return self.chars - self.link_chars
 
 
+def _marks(tag: str, attributes: dict) -> dict:
+    """What an element's names suggest. A heading's id is only an anchor, made from its words."""
+    naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(attributes.get(name) or "" for name in naming)
+    words = {*tag.split("-"), *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
+    unshown = "hidden" in attributes or _UNSHOWN_STYLE.search(attributes.get("style") or "")
+    surely = bool(unshown or words & _FURNITURE_WORDS)
+    topical = not surely and bool(words & _TOPIC_WORDS)
+    return {
+        "article": bool(words & _ARTICLE_WORDS),
+        "furniture": surely or topical,
+        "topical": topical,
+        "classes": attributes.get("class") or "",
+    }
+
+
+class _Open(NamedTuple):
+    """An open element, the ``node`` that gets its text, and the place of its ``block`` among the open ones."""
+
+    tag: str
+    node: int
+    block: int
+    hidden: bool
+
+
 class _TreeBuilder(HTMLParser):
     """Tolerates unclosed and stray tags. Nodes are listed in page order, so parents come before their children."""
 
     def __init__(self):
         super().__init__()
-        self.nodes, self._open, self._open_tags = [Node(0, 0, "body")], [0], Counter()
-        self._run, self._link_chars = [], 0
-        self._in_link, self._after_break, self._hidden_by = False, False, None
-
-    def end_run(self):
-        if text := " ".join("".join(self._run).split()):
+        self.nodes, self._open, self._places = [Node(0, 0, "body")], [_Open("body", 0, 0, False)], defaultdict(list)
+        self._run, self._link_chars, self._blocks = [], 0, 0
+        self._in_link, self._after_break = False, False
+
+    def _add(self, tag: str, **details) -> int:
+        parent = self._open[-1].node
+        self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, **details))
+        return len(self.nodes) - 1
+
+    def _end_run(self):
+        spaced = "".join(self._run)
+        if text := " ".join(spaced.split()):
             links = min(self._link_chars, len(text))
-            self.nodes.append(Node(self._open[-1], len(self._open), "", text=text, chars=len(text), link_chars=links))
-        self._run, self._link_chars = [], 0
-
-    def _close_one(self) -> str:
-        tag = self.nodes[self._open.pop()].tag
-        self._open_tags[tag] -= 1
-        self._in_link = False
-        return tag
+            self._add("", text=text, spaced=spaced, block=self._blocks, chars=len(text), link_chars=links)
+        self._run, self._link_chars = [" "] * spaced.isspace(), 0
+
+    def end_block(self):
+        self._end_run()
+        self._blocks += 1
+
+    def _push(self, element: _Open):
+        self._places[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _close_from(self, place: int):
+        """Close the element at this place among the open ones, and all that are open inside it."""
+        if self._open[-1].block >= place:
+            self.end_block()
+            self._in_link = False
+        elif self._open[-1].node != self._open[place - 1].node:
+            self._end_run()
+        while len(self._open) > place:
+            self._places[self._open.pop().tag].pop()
 
     def handle_starttag(self, tag, attrs):
-        if self._hidden_by or tag in _NO_NODE:
+        around = self._open[-1]
+        if tag in _NO_NODE or (around.hidden and tag in ("br", "hr")):
             return
-        if tag in _INVISIBLE:
-            self._hidden_by = tag
+        if around.hidden or tag in _INVISIBLE:
+            self._push(_Open(tag, around.node, around.block, True))
         elif tag == "hr" or (tag == "br" and self._after_break):
-            self.end_run()
+            self.end_block()
         elif tag == "br":
             self.handle_data(" ")
             self._after_break = True
@@ -90,36 +146,34 @@ class _TreeBuilder(HTMLParser):
             self._open_element(tag, dict(attrs))
 
     def _open_element(self, tag: str, attributes: dict):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
-        unshown = "hidden" in attributes or _UNSHOWN_STYLE.search(attributes.get("style") or "")
-        furniture = bool(unshown or words & _FURNITURE_WORDS)
-        if tag not in _INLINE or (furniture and not self._run):
-            self.end_run()
-            while tag not in _INLINE and self.nodes[self._open[-1]].tag in ("p", *_CLOSES.get(tag, ())):
-                self._close_one()
-            marks = bool(words & _ARTICLE_WORDS), furniture, attributes.get("class") or ""
-            self.nodes.append(Node(self._open[-1], len(self._open), tag, *marks))
-            self._open.append(len(self.nodes) - 1)
-            self._open_tags[tag] += 1
+        marks = _marks(tag, attributes)
+        if tag in _BLOCKS:
+            self.end_block()
+            while self._open[self._open[-1].block].tag in ("p", *_CLOSES.get(tag, ())):
+                self._close_from(self._open[-1].block)
+            self._push(_Open(tag, self._add(tag, **marks), len(self._open), False))
+        elif marks["furniture"] or tag == "code":
+            self._end_run()
+            self._push(_Open(tag, self._add(tag, **marks), self._open[-1].block, False))
+        else:
+            self._push(_Open(tag, self._open[-1].node, self._open[-1].block, False))
         self._in_link |= tag == "a" and "href" in attributes
 
     def handle_endtag(self, tag):
-        if self._hidden_by:
-            self._hidden_by = None if tag == self._hidden_by else self._hidden_by
-            return
         self._in_link &= tag != "a"
-        if self._open_tags[tag]:
-            self.end_run()
-            while self._close_one() != tag:
-                pass
+        if self._places[tag]:
+            place = self._places[tag][-1]
+            only_styles = self._open[place][1:] == self._open[place - 1][1:]
+            # The end of mere styling, as in "<b><p>one</b> two", does not end the blocks begun inside it.
+            if not (only_styles and self._open[-1].block > place):
+                self._close_from(place)
 
     def parse_marked_section(self, i, report=1):
         """Browsers read ``<![...>`` as a comment, where the base class would raise an error."""
         return self.parse_bogus_comment(i)
 
     def handle_data(self, data):
-        if not self._hidden_by and (self._run or not data.isspace()):
+        if not self._open[-1].hidden:
             self._run.append(data)
             self._link_chars += self._in_link * len(data)
             self._after_break &= data.isspace()
@@ -131,7 +185,7 @@ def parse(html: str) -> list[Node]:
     builder.feed(_ABSURD_REFERENCE.sub("\ufffd", html))
     if not _CUT_OFF_MARKUP.match(builder.rawdata):
         builder.close()
-    builder.end_run()
+    builder.end_block()
     nodes = builder.nodes
     for node in reversed(nodes[1:]):
         nodes[node.parent].chars += node.chars
@@ -148,9 +202,27 @@ def _around(nodes: list[Node], marked: list[bool]) -> list[bool]:
     return marked
 
 
+def within(nodes: list[Node], marked: list[bool]) -> list[bool]:
+    """Whether each node is marked or lies in one that is."""
+    marked = list(marked)
+    for place, node in enumerate(nodes):
+        marked[place] |= marked[node.parent]
+    return marked
+
+
 def _review_furniture(nodes: list[Node]) -> None:
-    """What wraps the headline and most of the prose is no furniture, whatever its name. A list of links is."""
-    for node, holds_core in zip(nodes, _around(nodes, [node.tag in ("h1", "main") for node in nodes])):
-        if holds_core and node.tag not in ("header", "nav", "aside", "footer", "h1"):
+    """What wraps the headline and most of the prose is no furniture, whatever its name. A list of links is.
+
+    Of an article's own header, only what stands beside the headline is.
+    """
+    holds_core = _around(nodes, [node.tag in ("h1", "main") for node in nodes])
+    in_article, own_headers = within(nodes, [node.tag in ("article", "main") for node in nodes]), set()
+    for place, node in enumerate(nodes):
+        if not holds_core[place]:
+            is_menu = node.tag in ("ul", "ol") and node.link_chars > 0.9 * node.chars
+            node.furniture |= is_menu or node.parent in own_headers
+        elif in_article[place] and node.tag != "h1" and "header" in node.tag + node.classes and node.furniture:
+            node.furniture = False
+            own_headers.add(place)
+        elif node.tag not in ("header", "nav", "aside", "footer", "h1"):
             node.furniture &= 2 * node.prose <= nodes[0].prose
-        node.furniture |= node.tag in ("ul", "ol") and node.link_chars > 0.9 * node.chars

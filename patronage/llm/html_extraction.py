@@ -6,9 +6,12 @@ paragraph inside a comment goes. :mod:`~patronage.llm.tree_model` gives every ru
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +22,13 @@ from patronage.functions.sql import array_of, named
 from patronage.llm.arrays import in_portions, offsets_of
 from patronage.llm.corpus import bounded_sample
 from patronage.llm.dom import Node, parse
+from patronage.llm.layouts import lay_out
 from patronage.llm.page_features import FEATURE_PRIORS, features, marked_parts
 from patronage.llm.tree_model import EDGE_PRIORS, Trees, fit_weights
+from patronage.plans.execution import materialize
 
 BLOCK_SEPARATOR = "\n\n"
+_FEWEST_SHARD_PAGES = 128
 _HTML = "make_valid_utf8(coalesce(html, ''))"
 
 
@@ -33,23 +39,33 @@ class ContentModel:
     weights: tuple[float, ...] = (*FEATURE_PRIORS.values(), *EDGE_PRIORS.ravel().tolist())
 
 
-def _as_trees(views: Iterable[tuple[list[Node], bool]]) -> Trees:
-    """Pages, each with whether to use its markup, as one batch."""
+def _as_trees(pages: Iterable[list[Node]]) -> Trees:
+    """Several pages as one batch."""
     shapes, rows = [], []
-    for nodes, use_markup in views:
+    for nodes in pages:
         shapes += [(len(rows) + node.parent, node.depth, not node.tag) for node in nodes]
-        rows += features(nodes, use_markup)
+        rows += features(nodes)
     return Trees(*np.array(shapes).T, np.array(rows, dtype=float))
 
 
 def _joined(nodes: list[Node], chosen: Iterable[bool]) -> str:
-    return BLOCK_SEPARATOR.join(node.text for node in compress(nodes, chosen) if node.text)
+    """The chosen runs. Those of one block, which an inline element has parted, close up again."""
+
+    def text_of(runs: list[Node]) -> str:
+        return runs[0].text if len(runs) == 1 else " ".join("".join(run.spaced for run in runs).split())
+
+    blocks = groupby((node for node in compress(nodes, chosen) if node.text), attrgetter("block"))
+    return BLOCK_SEPARATOR.join(text_of(list(runs)) for _, runs in blocks)
+
+
+def _blocks_of(main_text: str) -> list[str]:
+    return [" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR) if block.strip()]
 
 
 def _node_labels(nodes: list[Node], main_text: str) -> list[bool]:
-    """A node is content if most of its text is in blocks of ``main_text``."""
-    blocks = {" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)}
-    content = [len(node.text) * (node.text in blocks) for node in nodes]
+    """A node is content if most of its text is in runs that are blocks of ``main_text``, or parts of such."""
+    blocks, runs = set(_blocks_of(main_text)), Counter(node.block for node in nodes if node.text)
+    content = [len(node.text) * (node.text in (main_text if runs[node.block] > 1 else blocks)) for node in nodes]
     for place in range(len(nodes) - 1, 0, -1):
         content[nodes[place].parent] += content[place]
     return [2 * chars > node.chars for node, chars in zip(nodes, content)]
@@ -69,24 +85,43 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 2048) -> DataFrame:
     return drawn.mapInArrow(label, "html string, text string").where("text != ''")
 
 
-def train_content_model(labelled: DataFrame, shards: int = 16, firmness: float = 0.02) -> ContentModel:
+def in_varied_layouts(labelled: DataFrame, layouts: int = 1) -> DataFrame:
+    """The pages with their ``html`` and main ``text``, and each such text again in so many random ``layouts``.
+
+    There the truth is known even where names mislead or are missing, which a page's own markup cannot teach.
+    A text always gets the same layouts, and a null or blank one gets none.
+    """
+
+    def vary(batches):
+        for portion in in_portions(batches, "text"):
+            texts = [text for text in portion["text"].to_pylist() if text.strip()]
+            for nth in range(layouts if texts else 0):
+                pages = [lay_out(_blocks_of(text), zlib.crc32(text.encode(), nth)) for text in texts]
+                yield pa.record_batch({"html": pages, "text": texts})
+
+    stored = materialize(labelled.select("html", "text"))
+    texts = stored.selectExpr("make_valid_utf8(coalesce(text, '')) AS text")
+    return stored.union(texts.mapInArrow(vary, "html string, text string"))
+
+
+def train_content_model(labelled: DataFrame, shards: int = 16, firmness: float = 2e-5) -> ContentModel:
     """Learn from pages with their ``html`` and main ``text``; rows without a text are passed over.
 
-    Each of the ``shards`` is fitted in a task, and the weights are averaged; choose so many that one has
-    a few hundred pages. Every page is also shown without the names of its elements, so that the model
-    learns to do without them. ``firmness`` is how strongly the weights are held to the priors.
+    The pages are dealt into as many ``shards`` as give each over a hundred. Each is fitted in a task, and the
+    weights are averaged. ``firmness`` is how strongly the weights are held to the priors.
     """
     prior = np.array(ContentModel().weights)
 
     def fit(shard: pa.Table) -> pa.Table:
         pages = list(map(parse, shard["html"].to_pylist()))
         labels = np.concatenate([_node_labels(*page) for page in zip(pages, shard["text"].to_pylist())])
-        trees = _as_trees((nodes, use_markup) for use_markup in (True, False) for nodes in pages)
-        weights = fit_weights(trees, np.tile(labels, 2).astype(float), prior, firmness)
+        weights = fit_weights(_as_trees(pages), labels.astype(float), prior, firmness)
         return pa.table({"pages": [len(pages)], "weights": [weights]})
 
-    dealt = labelled.where("text IS NOT NULL").select("text", *named(html=_HTML, shard=f"pmod(hash(html), {shards})"))
-    fits = dealt.distinct().groupBy("shard").applyInArrow(fit, "pages long, weights array<double>")
+    distinct = materialize(labelled.where("text IS NOT NULL").select("text", *named(html=_HTML)).distinct())
+    shards = max(min(shards, distinct.count() // _FEWEST_SHARD_PAGES), 1)
+    dealt = distinct.selectExpr("*", f"pmod(hash(html), {shards}) AS shard").repartitionById(shards, "shard")
+    fits = dealt.groupBy("shard").applyInArrow(fit, "pages long, weights array<double>")
     means = array_of(f"round(sum(pages * weights[{nth}]) / sum(pages), 6)" for nth in range(len(prior)))
     pages, weights = fits.selectExpr("sum(pages)", means).first()
     return ContentModel(tuple(weights)) if pages else ContentModel()
@@ -106,7 +141,7 @@ def with_main_text(pages: DataFrame, model: ContentModel, column: str = "text")
         main_texts = []
         for portion in in_portions([pa.record_batch({"html": html})], "html"):
             parsed = list(map(parse, portion["html"].to_pylist()))
-            content, _ = _as_trees((nodes, True) for nodes in parsed).marginals(weights)
+            content, _ = _as_trees(parsed).marginals(weights)
             by_page = np.split(content > 0.5, offsets_of(list(map(len, parsed)))[1:-1])
             main_texts.append(pa.array(map(_joined, parsed, by_page), pa.string()))
         return pa.concat_arrays(main_texts)

@@ -10,7 +10,7 @@ from patronage.llm.chat_template import format_conversations
 from patronage.llm.corpus import read_corpus, with_ids
 from patronage.llm.decontamination import find_leaks
 from patronage.llm.exact_duplicates import find_exact_duplicates
-from patronage.llm.html_extraction import self_labelled_pages, train_content_model, with_main_text
+from patronage.llm.html_extraction import in_varied_layouts, self_labelled_pages, train_content_model, with_main_text
 from patronage.llm.line_dedup import remove_repeated_lines
 from patronage.llm.mixing import draw_mix, measure_documents, mixed_documents, source_targets, weights_in_turn
 from patronage.llm.near_duplicates import find_near_duplicates
@@ -105,9 +105,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, by a model trained on those of the pages that mark their own article."""
+    """The main text of every page, by a model trained on the articles that pages mark, in their own and other layouts."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
-    model = train_content_model(self_labelled_pages(pages))
+    model = train_content_model(in_varied_layouts(self_labelled_pages(pages)))
     return with_main_text(pages, model).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
-from patronage.llm.dom import Node
+from patronage.llm.dom import HEADINGS, Node, within
 
 # What each feature is believed to add to the log-odds of content, before any labelled page is seen.
 FEATURE_PRIORS = {
@@ -13,8 +13,11 @@ FEATURE_PRIORS = {
     "run": -1.0,
     "in_article": 5.0,
     "beside_article": -4.0,
-    "in_furniture": -14.0,
+    "named_as_furniture": -10.0,
+    "named_within_code": 0.0,
+    "named_by_its_topic": 0.0,
     "in_core": 3.5,
+    "inset_in_core": 0.0,
     "in_headline": 5.0,
     "link_share": -2.5,
     "log_length": 0.0,
@@ -24,38 +27,70 @@ FEATURE_PRIORS = {
     "copyright_sign": -2.0,
 }
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BOXES = frozenset("body div main article section form center td".split())
 # Shorter runs after a headline are taken for its date or byline.
 _SHORTEST_OPENING = 60
 _HEADLINE_FACTOR = 8
 
 
-def _within(nodes: list[Node], marked: list[bool]) -> list[bool]:
-    """Whether each node is marked or lies in one that is."""
-    marked = list(marked)
-    for place, node in enumerate(nodes):
-        marked[place] |= marked[node.parent]
-    return marked
+def _plain(nodes: list[Node]) -> list[bool]:
+    """Whether each node is a box of paragraphs with few links, and is not divided into further boxes."""
+    divided, written = [False] * len(nodes), [node.tag == "p" for node in nodes]
+    for place in range(len(nodes) - 1, 0, -1):
+        node = nodes[place]
+        divided[node.parent] |= divided[place] or (node.tag in _BOXES and 0 < node.chars < nodes[node.parent].chars)
+        written[node.parent] |= written[place]
+    return [
+        node.tag in _BOXES and written[place] and not divided[place] and 4 * node.link_chars < node.chars
+        for place, node in enumerate(nodes)
+    ]
 
 
-def marked_parts(nodes: list[Node]) -> tuple[list[bool], list[bool]]:
-    """Whether the page's own markup puts each node in its article, and whether in furniture.
+def _namings(nodes: list[Node], plain: list[bool]) -> tuple[list[bool], list[bool], list[bool]]:
+    """Whether each node lies under a name for furniture: without excuse, within code, or on a section of prose."""
+    in_code = within(nodes, [node.tag in ("pre", "code") for node in nodes])
+    titled = {node.parent for node in nodes if node.tag in HEADINGS}
+    coded = [node.furniture and in_code[node.parent] for node in nodes]
+    topical = [
+        node.topical and plain[place] and (node.tag == "section" or place in titled) for place, node in enumerate(nodes)
+    ]
+    apart = within(nodes, [node.furniture and not (a or b) for node, a, b in zip(nodes, coded, topical)])
+    return apart, *([a and not b for a, b in zip(within(nodes, excused), apart)] for excused in (coded, topical))
+
+
+def _marked_article(nodes: list[Node], in_furniture: list[bool]) -> list[bool]:
+    """Only the plainest marking that the page has counts: ``article``, else ``main``, else classes and ids.
 
-    Only the plainest marking that the page has counts: ``article``, else ``main``, else classes and ids.
     Many marks with little prose among them are teasers, and no marking.
     """
-    in_furniture = _within(nodes, [node.furniture for node in nodes])
     shown = [(place, node) for place, node in enumerate(nodes) if node.chars and not in_furniture[place]]
     prose = sum(node.prose for _, node in shown if node.text)
     for tag in ("article", "main", None):
         marks = {place for place, node in shown if node.article and tag in (node.tag, None)}
         if marks:
-            inside = _within(nodes, [place in marks for place in range(len(nodes))])
+            inside = within(nodes, [place in marks for place in range(len(nodes))])
             marked_prose = sum(node.prose for place, node in shown if node.text and inside[place])
             if (tag and len(marks) == 1) or 4 * marked_prose >= prose:
-                return inside, in_furniture
-    return [False] * len(nodes), in_furniture
+                return inside
+    return [False] * len(nodes)
+
+
+def marked_parts(nodes: list[Node]) -> tuple[list[bool], list[bool]]:
+    """Whether the page's own markup puts each node in its article, and whether in furniture."""
+    in_furniture, _, _ = _namings(nodes, _plain(nodes))
+    return _marked_article(nodes, in_furniture), in_furniture
+
+
+def _insets(nodes: list[Node], plain: list[bool]) -> list[bool]:
+    """Whether each node lies in a plain box among its parent's own paragraphs, or after them but within a box."""
+    first, last = {}, {}
+    for place, node in enumerate(nodes):
+        if node.tag in ("h1", "p") and node.prose:
+            first.setdefault(node.parent, place)
+        if node.tag == "p" and node.prose >= _SHORTEST_OPENING:
+            last[node.parent] = place if node.parent == 0 else len(nodes)
+    among = (first.get(node.parent, place) < place < last.get(node.parent, 0) for place, node in enumerate(nodes))
+    return within(nodes, [a and b and node.tag == "div" for node, a, b in zip(nodes, plain, among)])
 
 
 def _headline(nodes: list[Node], in_furniture: list[bool]) -> int | None:
@@ -64,16 +99,16 @@ def _headline(nodes: list[Node], in_furniture: list[bool]) -> int | None:
     return max(headings, key=lambda place: nodes[place].prose, default=None)
 
 
-def _core(nodes: list[Node], excluded: list[bool], headline: int | None) -> list[bool]:
+def _core(nodes: list[Node], excluded: list[bool], inset: list[bool], headline: int | None) -> list[bool]:
     """Whether each node belongs to the box with the most prose of its own, counting most what the headline leads into.
 
     Boxes that are built alike compete as one group, whose prose is discounted by their number. A table or
-    a section inside the winner belongs to it, but another ``div`` does not.
+    a section inside the winner belongs to it, but another ``div`` only if it is an inset.
     """
     box_of, members, prose, led = [], defaultdict(set), Counter(), set()
     awaiting_opening = headline is not None
     for place, node in enumerate(nodes):
-        box_of.append(place if node.tag in _BOXES else box_of[node.parent])
+        box_of.append(place if node.tag in _BOXES and not inset[place] else box_of[node.parent])
         if node.text and not excluded[place] and node.prose > node.link_chars and node.parent != headline:
             box = nodes[box_of[place]]
             group = (box.parent, box.tag, box.classes) if box.classes or box.chars == node.chars else box_of[place]
@@ -88,33 +123,38 @@ def _core(nodes: list[Node], excluded: list[bool], headline: int | None) -> list
 
     winners, inside = members[max(prose, key=weight, default=None)], [False] * len(nodes)
     for place, node in enumerate(nodes):
-        inside[place] = place in winners or (inside[node.parent] and node.tag != "div")
+        inside[place] = place in winners or (inside[node.parent] and (node.tag != "div" or inset[place]))
     return inside
 
 
-def features(nodes: list[Node], use_markup: bool = True) -> list[tuple]:
-    """A row of the ``FEATURE_PRIORS`` per node; without ``use_markup``, as if no element said what it is for."""
-    in_article, in_furniture = marked_parts(nodes) if use_markup else ([False] * len(nodes),) * 2
+def features(nodes: list[Node]) -> list[tuple]:
+    """A row of the ``FEATURE_PRIORS`` per node."""
+    plain = _plain(nodes)
+    in_furniture, coded, topical = _namings(nodes, plain)
+    in_article, inset = _marked_article(nodes, in_furniture), _insets(nodes, plain)
     has_article, headline = any(in_article), _headline(nodes, in_furniture)
     excluded = [apart or (has_article and not inside) for inside, apart in zip(in_article, in_furniture)]
-    in_core = _core(nodes, excluded, headline)
-    in_headline = _within(nodes, [place == headline for place in range(len(nodes))])
+    in_core = _core(nodes, excluded, inset, headline)
+    in_headline = within(nodes, [place == headline for place in range(len(nodes))])
     rows = []
-    for node, article, furniture, central, leading in zip(nodes, in_article, in_furniture, in_core, in_headline):
+    for place, node in enumerate(nodes):
         block = node.tag or nodes[node.parent].tag
         rows.append(
             (
                 bool(node.tag),
                 not node.tag,
-                article,
-                has_article and not article and not leading,
-                furniture,
-                central,
-                leading,
+                in_article[place],
+                has_article and not in_article[place] and not in_headline[place],
+                in_furniture[place] or coded[place] or topical[place],
+                coded[place],
+                topical[place],
+                in_core[place] and not inset[place],
+                in_core[place] and inset[place],
+                in_headline[place],
                 node.link_chars / max(node.chars, 1),
                 math.log1p(len(node.text)) / 5,
                 block == "p",
-                block in _HEADINGS,
+                block in HEADINGS,
                 block == "li",
                 "©" in node.text,
             )

@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.llm.dom import parse
-from patronage.llm.html_extraction import ContentModel, self_labelled_pages, train_content_model, with_main_text
+from patronage.llm.html_extraction import (
+    ContentModel,
+    in_varied_layouts,
+    self_labelled_pages,
+    train_content_model,
+    with_main_text,
+)
 from patronage.llm.page_features import features
 from patronage.llm.tree_model import Trees
 from tests.llm.support import documents, in_order, prose, rows_of
@@ -44,7 +50,8 @@ def pages(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*enumerate(page(LAYOUTS[0], seed)[0] for seed in range(30)), (None, None), (3, "")]
-    return train_content_model(self_labelled_pages(pages(spark, rows), max_pages=20), shards=2)
+    labelled = self_labelled_pages(pages(spark, rows), max_pages=20)
+    return train_content_model(in_varied_layouts(labelled, layouts=15), shards=2)
 
 
 def test_marginals_equal_enumerating_all_states():
@@ -65,6 +72,40 @@ def test_articles_are_found_in_layouts_that_training_never_saw(spark, model):
     assert rows_of(found, "page_id", "text") == list(enumerate(text for _, text in cases))
 
 
+def misleading_pages():
+    """Pages on which names, or the lack of them, point the wrong way, each with its main text."""
+    title, first, own, last = prose(5, "title"), prose(40, "first"), prose(30, "own"), prose(50, "last")
+    middles = [
+        (f"<section id=discussion><h2>Discussion</h2><p>{own}</section>", ["Discussion", own]),
+        (f"<div id=related-work><h2 id=comments>Comments</h2><p>{own}</div>", ["Comments", own]),
+        ("<pre><code><span class=hljs-comment># add</span>\nx += 1</code></pre>", ["# add x += 1"]),
+        ("<p>Use <code>x <span class='token comment'># one</span></code>, then go.", ["Use x # one, then go."]),
+        (f"<div><p>{own}</p></div>", [own]),
+        (f"<div class=box><div><p>{own}</p></div></div>", [own]),
+        ("<div><button>Share</div>", []),
+        ("<p>a <ruby>b<rt>c</rt></ruby> d <picture><img></picture>e <nobr>f</nobr> <x-y>g</x-y>", ["a bc d e f g"]),
+        (f"<p>{own} <span class=ad>Buy it now</span> and on.</p>", [f"{own} and on."]),
+        (f"<p>{own}<svg><svg></svg><text>label</text></svg></p>", [own]),
+        (f"<b><p>{own}</b> and on.</p>", [f"{own} and on."]),
+        (f"<section class=discussion><div><p>{own}</div><div><p>{own} too</div></section>", []),
+    ]
+    for box in ("article", "div"):
+        for middle, blocks in middles:
+            html = f"<div>{LINKS}</div><{box}><h1>{title}</h1><p>{first}</p>{middle}<p>{last}</p></{box}><div>Bye</div>"
+            yield html, "\n\n".join([title, first, *blocks, last])
+    yield f"<article><header><h1>{title}</h1><p>By Ann</header><p>{first}</article>", f"{title}\n\n{first}"
+
+
+def test_learned_weights_overrule_names_where_the_priors_do_not(spark, model):
+    markups, texts = zip(*misleading_pages())
+    trained, untrained = (
+        [text for _, text in sorted(with_main_text(pages(spark, enumerate(markups)), each)["page_id", "text"].collect())]
+        for each in (model, ContentModel())
+    )
+    assert trained == list(texts)
+    assert sum(found != text for found, text in zip(untrained, texts)) >= 4
+
+
 def test_labelled_pages_overturn_the_priors(spark):
     def directory(seed):
         html, text = page("<div><p><a href=a>Home</a><p><a href=b>About us</a></div><div>{article}</div>", seed)
