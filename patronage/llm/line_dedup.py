@@ -116,6 +116,22 @@ def remove_repeated_lines(
     return cleaned.select(doc.alias("doc")).select("doc.*")
 
 
+def texts_before_removal(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of those ``originals`` of which ``cleaned`` holds some lines, but not all.
+
+    A text that has the id of an original but lines of its own is not taken to stem from it, nor is one without an
+    id. Lines are compared by their hashes, so no text is shuffled for that.
+    """
+
+    def outline(docs: DataFrame) -> DataFrame:
+        return texts(docs).selectExpr("doc_id", f"transform({_LINES}, line -> hash(line)) AS lines").distinct()
+
+    shortened = "doc_id = other_id AND size(kept) < size(lines) AND size(array_except(kept, lines)) = 0"
+    left = outline(cleaned).toDF("other_id", "kept").hint("merge")
+    ids = outline(originals).join(left, F.expr(shortened), "left_semi").select("doc_id")
+    return with_ids(texts(originals), materialize(ids))
+
+
 def remnants(passages: DataFrame, min_length: int = MIN_LENGTH, min_words: int = 13) -> DataFrame:
     """What is left of each ``text`` that several documents quote in mid-line, once its inner lines are removed.
 

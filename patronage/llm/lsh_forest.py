@@ -94,6 +94,7 @@ class Forest:
         for step, depths in enumerate(shared, 1):
             inseparable = (depths > _PATH_BYTES) & (step == 1)
             close = np.flatnonzero((depths > crowded[: len(depths)]) | inseparable)
+            close = close[ids[close] != ids[close + step]]
             firsts.append(ids[close])
             seconds.append(ids[close + step])
         pairs = np.sort([np.concatenate(firsts), np.concatenate(seconds)], axis=0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql import named
 from patronage.llm.components import connected_components
-from patronage.llm.corpus import with_ids, without_ids
+from patronage.llm.corpus import texts, with_ids, without_ids
 from patronage.llm.crowded_regions import complete_links, hub_pairs, meeting_points
 from patronage.llm.lsh_forest import Forest
 from patronage.llm.shingles import confirm_links, with_shingles
@@ -51,14 +51,19 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, earlier: DataFrame | None = None, **options) -> DataFrame:
     """One row of every group of :func:`find_near_duplicates`, with all its columns, and the rows without an id.
 
+    ``earlier`` may hold former texts of the same ids, through which documents are linked as well. That finds the
+    near copies that some cleaning step has made unlike.
+
     If the id that is kept repeats, the row with the longest text stays, and a hash settles ties. Only such
     rows have to meet, so the other texts that stay are not shuffled.
     """
-    ids = find_near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
-    affected = materialize(ids.where("NOT kept OR count > 1"))
+    versions = docs if earlier is None else texts(docs).union(texts(earlier))
+    dropped = find_near_duplicates(versions, **options).where("NOT kept").selectExpr("doc_id", "kept", "0 AS rows")
+    ids = dropped.union(docs.selectExpr("bigint(doc_id)", "true", "1")).groupBy("doc_id")
+    affected = materialize(ids.agg(*named(kept="min(kept)", rows="sum(rows)")).where("NOT kept OR rows > 1"))
     rivals = with_ids(docs, affected.where("kept")).select("doc_id", F.struct("*").alias("doc"))
     longest = first_per_group(rivals, ["doc_id"], "octet_length(doc.text) DESC, xxhash64(doc.text)")
     return without_ids(docs, affected).union(longest.select("doc.*"))

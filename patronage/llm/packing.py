@@ -60,7 +60,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, st
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` from which to mask attention."""
+    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` from which to mask attention.
+
+    Offsets are unique within a sequence, so nothing ties. A null or repeated ``doc_id`` is listed as it is, once per
+    piece. Further columns are ignored, and no rows give none.
+    """
     return packed.groupBy("sequence_id").agg(
         F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY offset) AS token_ids"),
         F.expr(f"{ordered_list('doc_id', 'offset')} AS doc_ids"),
