@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept. All but the last return the columns of the documents.
+Each stage takes all that the one before it kept. All but the last return the columns of the documents, whatever
+their names. Every stage reads long texts whole, and gives no rows for none.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/corpus corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from patronage.llm.corpus import read_corpus, without_ids
 from patronage.llm.decontamination import find_leaks
 from patronage.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS, toxicity_model
-from patronage.llm.line_dedup import remnants, remove_repeated_lines
+from patronage.llm.line_dedup import remnants, remove_repeated_lines, texts_before_removal
 from patronage.llm.near_duplicates import drop_near_duplicates
 from patronage.llm.packing import assemble_sequences, pack_pieces
 from patronage.llm.tokens import tokenize_into_pieces
@@ -34,12 +35,21 @@ def _put_back(rows: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not."""
+    """Drop the documents that are at least as likely toxic as not.
+
+    A null text scores as the empty one, and a long one by the density of its terms. Repeated rows share their fate,
+    and rows without an id are judged like any other. Further columns pass through; no rows give none.
+    """
     return _put_back(with_toxicity(_set_aside(docs), toxicity_model(spark, docs, sf_dir)).where("score < 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that repeat an earlier one, and the documents of which that leaves only white space."""
+    """Drop the lines that repeat an earlier one, and the documents of which that leaves only white space.
+
+    Null and empty texts stay, as do rows without an id, and long texts are read whole. Of equal lines, the first in
+    the smallest id stays; repeated rows are one document. Further columns pass through, ``n_chars`` brought up to
+    date, and no rows give none.
+    """
     cleaned = remove_repeated_lines(_set_aside(docs)).where(r"text RLIKE '\\S' OR lines_removed = 0")
     if "n_chars" in docs.columns:
         n_chars = F.expr("if(lines_removed = 0, doc.n_chars, length(text))")
@@ -48,18 +58,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Removing repeated lines leaves a later copy unlike the first, so a text that has lost lines is also linked by
+    what it was in ``documents``. Null and wordless texts and rows without an id are linked with nothing, and long
+    texts count whole. Of rows with one id, the longest stays. Further columns pass through; no rows give none.
+    """
+    return drop_near_duplicates(docs, texts_before_removal(docs, read_corpus(spark, sf_dir, "documents")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark, or what removing repeated lines has left of one."""
+    """Drop the documents that hold an item of the benchmark, or what removing repeated lines has left of one.
+
+    Null and empty texts stay, as do rows without an id, and long texts are searched whole. Rows with one id go
+    together. Further columns pass through. An empty benchmark drops nothing, and no rows give none.
+    """
     items = read_corpus(spark, sf_dir, "benchmark")
     return without_ids(docs, materialize(find_leaks(docs, items.union(remnants(items))).select("doc_id")))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a sequence."""
+    """Every piece of every document with its token ids and its place in a sequence.
+
+    A null or empty text is one piece with just the end token, and only texts longer than a sequence are cut. Every
+    row is packed, whether its id is null or repeats. Further columns are ignored; no rows give none.
+    """
     packed = pack_pieces(tokenize_into_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
