@@ -10,7 +10,7 @@ import pytest
 from patronage.llm import toxicity
 from patronage.llm.corpus import bounded_sample
 from patronage.llm.descent import descend
-from patronage.llm.quality import score_quality, site_levels
+from patronage.llm.quality import score_quality, site_levels, text_statistics
 from patronage.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from tests.llm.support import documents, prose, rows_of, words
 
@@ -52,7 +52,8 @@ def test_the_unlabelled_risk_is_the_mean_over_all_documents(spark, monkeypatch,
 
 
 def terms_of(text):
-    return Counter(term for word in text.split() for term in [word, *(f"{word[:n]}*" for n in range(4, 8) if n <= len(word))])
+    stems = (f"{word[:size]}*" for word in text.split() for size in range(4, 8) if size <= len(word))
+    return Counter([*text.split(), *stems])
 
 
 @pytest.mark.parametrize("prior, goes_negative", [(0.15, False), (0.4, True)])
@@ -65,7 +66,8 @@ def test_training_equals_a_dense_version_of_the_corrected_risk(spark, prior, goe
         for term, found in hits.items()
         if 10 * (found**0.5 - 1) ** 2 / docs[term] > 1.5 - prior / 2 and 10 * prior * found / docs[term] >= 0.61
     )
-    design = np.array([[1, *(row[term] / (1 + len(text.split()) / 200) for term in terms)] for row, text in zip(counts, texts)])
+    scales = [1 + len(text.split()) / 200 for text in texts]
+    design = np.array([[1, *(row[term] / scale for term in terms)] for row, scale in zip(counts, scales)])
     ridge, clean_risks = np.array([0] + [0.02 * prior / 30] * len(terms)), []
 
     def gradient(weights):
@@ -133,6 +135,52 @@ def test_sites_that_differ_only_by_chance_are_shrunk_to_the_corpus(spark):
     assert scores_for_equal_texts(spark, lambda *_: 0.6) == pytest.approx([0.6] * 4, abs=0.06)
 
 
+def strength_of(siblings):
+    """The beta-binomial prior's size from Pearson's statistic, over groups of places with their sums and counts."""
+    excess = room = 0
+    for places in siblings:
+        good, docs = places["sum"], places["count"]
+        rate = good.sum() / docs.sum()
+        excess += ((good - docs * rate) ** 2 / (docs * rate * (1 - rate))).sum() - (len(docs) - 1)
+        room += docs.sum() - (docs**2).sum() / docs.sum() - (len(docs) - 1)
+    return room / excess - 1
+
+
+def test_quality_equals_a_plain_version_also_on_odd_rows(spark):
+    # The shouted texts are made up for the test.
+    rng, rows, labels = random.Random(0), [], {}
+    for n in range(600):
+        host, path = n % 10, rng.choice("abc")
+        good = rng.random() < 0.2 + host / 20 + 0.3 * (path == "a")
+        text = prose(rng.randint(5, 80), n)
+        rows.append((n, text if good == (rng.random() < 0.9) else text.upper(), str(host), path))
+        labels |= {n: int(good)} if n % 3 else {}
+    rows += [(1, None, None, "a"), (2, "", "1", None), rows[4], (None, prose(20_000, 0), "2", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, place string").coalesce(2)
+    scored = score_quality(docs, spark.createDataFrame(labels.items(), "doc_id long, label int"), ["host", "place"])
+
+    frame = pd.DataFrame([row[2:] for row in rows], columns=["host", "path"]).fillna("none")
+    label = np.array([labels.get(row[0], np.nan) for row in rows])
+    design = np.array([[1, *measured] for (measured,) in docs.select(text_statistics("text")).collect()])
+    known, ridge, weights = design[~np.isnan(label)], np.diag([0.0] + [1.0] * 13), np.zeros(14)
+    for _ in range(30):
+        fitted = 1 / (1 + np.exp(-known @ weights))
+        slope = known.T @ (label[~np.isnan(label)] - fitted) - ridge @ weights
+        weights += np.linalg.solve(known.T * (fitted * (1 - fitted)) @ known + ridge, slope)
+    frame["evidence"] = np.where(np.isnan(label), 1 / (1 + np.exp(-design @ weights)), label)
+    hosts, paths = frame.groupby("host").evidence, frame.groupby(["host", "path"]).evidence
+    wide = strength_of([hosts.agg(["sum", "count"])])
+    narrow = strength_of(places for _, places in paths.agg(["sum", "count"]).groupby("host"))
+    overall = (frame.evidence.sum() + 1) / (len(frame) + 2)
+    elsewhere = hosts.transform("count") - paths.transform("count")
+    of_host = (wide * overall + hosts.transform("sum") - paths.transform("sum")) / (wide + elsewhere)
+    of_path = (narrow * of_host + paths.transform("sum") - frame.evidence) / (narrow + paths.transform("count") - 1)
+    base_rate = np.nanmean(label)
+    odds = np.exp(design @ weights) * (1 - base_rate) / base_rate * of_path / (1 - of_path)
+    assert 1 < wide < 100 and 1 < narrow < 100
+    assert sorted(row.score for row in scored.collect()) == pytest.approx(sorted(odds / (1 + odds)), abs=1e-5)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (1, None), (None, ""), (2, prose(100_000, 0))]])
 def test_quality_of_odd_rows_without_usable_labels(spark, rows):
     docs = documents(spark, rows, clashing=["label", "place", "size"]).selectExpr("*", "string(NULL) AS host")

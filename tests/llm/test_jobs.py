@@ -101,6 +101,7 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases_and_no_others(spark, sid
     rows += [(107, f"{prose(9, 'before')} {ITEM} {prose(9, 'after')}"), (None, "nameless"), rows[60]]
     docs = documents(spark, rows, clashing=["score", "doc", "lines_removed"])
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{side_tables}/documents.parquet")
     staying = [doc_id for doc_id, _ in rows]
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(10), [100], [60, 102], [103, 107]]):
         stage(spark, docs, side_tables).write.parquet(f"{side_tables}/{name}")
@@ -115,6 +116,21 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases_and_no_others(spark, sid
     assert rows_of(pieces.where("piece = 0"), "doc_id") == in_order(zip(staying))
 
 
+def test_near_copies_go_although_line_removal_has_made_them_unlike(spark, side_tables):
+    def text(family, own):
+        return "\n".join([*(prose(25, f"{family} {line}") for line in range(12)), prose(20, own), prose(8, "footer")])
+
+    rows = [(n, text(n % 20, f"own {n}")) for n in range(60)] + [(n, text(n, n)) for n in range(60, 70)]
+    documents(spark, rows + [(70, rows[0][1])]).write.parquet(f"{side_tables}/documents.parquet")
+    # Document 70 comes with a text that does not stem from its row in the table, so that row must not speak for it.
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, documents(spark, [*rows, (70, prose(30, 70))]), side_tables)
+    cleaned.write.parquet(f"{side_tables}/cleaned")
+    cleaned = spark.read.parquet(f"{side_tables}/cleaned")
+    assert cleaned.count() == 71 and cleaned.where("doc_id = 25").first().text == prose(20, "own 25")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, cleaned, side_tables)
+    assert rows_of(kept) == rows_of(cleaned.where("doc_id NOT BETWEEN 20 AND 59"))
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, side_tables):
     documents(spark, []).write.parquet(f"{side_tables}/documents.parquet")
     assert corpus_pipeline.run(spark, side_tables).count() == 0
