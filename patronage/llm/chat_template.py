@@ -38,23 +38,28 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant", lear
 
     It has the ``formatted`` text and its ``loss_spans``: the ``start`` and ``length``, in code points, of
     every text of ``learned_role``, empty ones too. With ``learn_to_stop`` a span includes the end marker.
+
+    A null role or text is the empty one, and a long text is kept whole. Every row is a turn, repeated or not: null
+    turns come last, and equal ones go by what they say. Further columns are ignored, and no rows give none.
     """
     key = ["conv_id", "branch"]
-    head, body = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n")), _escape(F.col("text"))
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    head, body = F.concat(F.lit(TURN_START), _escape_role(role), F.lit("\n")), _escape(text)
     parts = turns.select(
         *key,
         "turn",
         F.concat(head, body, F.lit(f"{TURN_END}\n")).alias("whole"),
-        F.when(F.col("role") == learned_role, F.length(head)).alias("skipped"),
+        F.when(role == learned_role, F.length(head)).alias("skipped"),
     )
-    earlier = Window.partitionBy(*key).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), "whole")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     unlearned_end = len("\n" if learn_to_stop else f"{TURN_END}\n")
     span = F.struct(
         (F.coalesce(F.sum(F.length("whole")).over(earlier), F.lit(0)) + F.col("skipped")).alias("start"),
         (F.length("whole") - F.col("skipped") - unlearned_end).alias("length"),
     )
-    placed = parts.withColumn("span", F.when(F.isnotnull("skipped"), span))
-    formatted = f"array_join({ordered_list('whole', 'turn')}, '')"
+    placed = parts.withColumns({"span": F.when(F.isnotnull("skipped"), span), "nth": F.row_number().over(in_order)})
+    formatted = f"array_join({ordered_list('whole', 'nth')}, '')"
     return placed.groupBy(*key).agg(*named(formatted=formatted, loss_spans="sort_array(collect_list(span))"))
 
 
@@ -80,3 +85,22 @@ def read_learned_texts(formatted: str, loss_spans: str) -> Column:
         return texts.combine(masks, lambda text, mask: [text[at["start"] : at["start"] + at["length"]] for at in mask])
 
     return F.transform(cut_out(formatted, loss_spans), _unescape)
+
+
+def read_back_digests(conversations: DataFrame) -> DataFrame:
+    """What formatted conversations say when they are read back, as counts and checksums to hold against their source.
+
+    ``turns_sha256`` covers every role and text, each followed by a line feed, and ``loss_sha256`` all that lies
+    under the loss mask.
+    """
+    turns, learned = read_turns("formatted"), F.array_join(read_learned_texts("formatted", "loss_spans"), "")
+    return conversations.select("conv_id", "formatted", turns.alias("turns"), learned.alias("learned")).select(
+        "conv_id",
+        *named(
+            n_turns="bigint(size(turns))",
+            turns_sha256="sha2(array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), ''), 256)",
+            loss_chars="bigint(length(learned))",
+            loss_sha256="sha2(learned, 256)",
+            formatted_chars="bigint(length(formatted))",
+        ),
+    )

@@ -18,7 +18,7 @@ from patronage.llm.packing import pack_pieces
 from patronage.llm.periodic_runs import strongest_run, with_periodic_runs
 from patronage.llm.prefix_trie import build_prefix_trie, with_ending_checksums
 from patronage.llm.quality import score_quality
-from patronage.llm.reply_trees import as_reply_chains, best_branches
+from patronage.llm.reply_trees import plain_branches
 from patronage.llm.tokens import tokenize_into_pieces
 from patronage.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from patronage.llm.url_rules import judge_urls
@@ -64,7 +64,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation in the chat template, with the spans of the assistant's texts."""
-    return format_conversations(best_branches(as_reply_chains(read_corpus(spark, data_dir, "conversations"))))
+    return format_conversations(plain_branches(read_corpus(spark, data_dir, "conversations")))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

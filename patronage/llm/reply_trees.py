@@ -11,10 +11,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from patronage.functions.sql import named
+from patronage.functions.sql import assigned, named
+from patronage.llm.sieve import with_keys, without_keys
 from patronage.operators.ordering import first_per_group, top_per_group
 from patronage.plans.execution import materialize
 
+_SAID = {"role": "coalesce(role, '')", "text": "coalesce(text, '')"}
+_PLACE = ["branch.branch", "branch.branch_score", "depth - 1 AS turn", "node.message_id"]
+
 
 def _key(messages: DataFrame, message: str) -> str:
     """Structs are equal even where a field is null, so a null ``conv_id`` names a tree like any other."""
@@ -44,6 +48,23 @@ def _add_ancestors(members: DataFrame, jump: tuple[int, DataFrame]) -> DataFrame
     return members.join(ancestors, "node", "left").selectExpr("branch", both).where("node IS NOT NULL AND depth > 0")
 
 
+def _as_nodes(messages: DataFrame, **further: str) -> DataFrame:
+    node, ancestor = _key(messages, "message_id"), _key(messages, "parent_id")
+    columns = named(node=node, ancestor=ancestor, score="nanvl(coalesce(double(score), 0D), 0D)", **further)
+    return messages.where("message_id IS NOT NULL").select(*columns)
+
+
+def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
+    """Each ``node`` on one of the best paths of its tree, with that ``branch`` and its ``depth`` in it."""
+    links = materialize(first_per_group(_as_nodes(messages), ["node"], "score DESC, ancestor"))
+    ways, jumps = _climb(links)
+    leaves = ways.join(links.selectExpr("ancestor AS node").distinct(), "node", "left_anti")
+    scored = leaves.selectExpr("node", "node.conv_id", "depth", "round(total / depth, 9) AS branch_score")
+    chosen = top_per_group(scored, ["conv_id"], "branch_score DESC, depth DESC, node", branches)
+    ends = chosen.selectExpr("struct(rank AS branch, branch_score) AS branch", "node", "depth")
+    return reduce(_add_ancestors, reversed(list(enumerate(jumps))), ends)
+
+
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the ``branches`` best paths of every ``conv_id``.
 
@@ -55,34 +76,31 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     cycle, lie on no path. Of rows with the same id the best scored counts. A null score counts as 0, a null
     role or text as empty. Further columns are ignored, and no rows give none.
     """
-    rows = messages.where("message_id IS NOT NULL").select(
-        *named(
-            node=_key(messages, "message_id"),
-            ancestor=_key(messages, "parent_id"),
-            score="nanvl(coalesce(double(score), 0D), 0D)",
-            role="coalesce(role, '')",
-            text="coalesce(text, '')",
-        )
-    )
-    links = materialize(first_per_group(rows.drop("role", "text"), ["node"], "score DESC, ancestor"))
-    ways, jumps = _climb(links)
-    leaves = ways.join(links.selectExpr("ancestor AS node").distinct(), "node", "left_anti")
-    scored = leaves.selectExpr("node", "node.conv_id", "depth", "round(total / depth, 9) AS branch_score")
-    chosen = top_per_group(scored, ["conv_id"], "branch_score DESC, depth DESC, node", branches)
-    ends = chosen.selectExpr("struct(rank AS branch, branch_score) AS branch", "node", "depth")
-    members = reduce(_add_ancestors, reversed(list(enumerate(jumps))), ends)
-    nodes = first_per_group(rows, ["node"], "score DESC, ancestor, role, text")
-    return members.join(nodes, "node").selectExpr(
-        "node.conv_id", "branch.*", "depth - 1 AS turn", "node.message_id", "role", "text"
-    )
+    nodes = first_per_group(_as_nodes(messages, **_SAID), ["node"], "score DESC, ancestor, role, text")
+    return _best_paths(messages, branches).join(nodes, "node").selectExpr("node.conv_id", *_PLACE, *_SAID)
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Every turn's ``conv_id``, ``content`` and ``message_id``. A text comes along only where it settles a tie."""
+    slotted = turns.selectExpr("*", "xxhash64(conv_id, turn, role) AS slot")
+    slots = slotted.groupBy("slot").agg(*named(is_tied="min(content) < max(content)"))
+    tied = materialize(slots.where("is_tied").select("slot"))
+    rows = with_keys(slotted, tied).union(without_keys(slotted, tied).withColumns(assigned(text="''")))
+    place = "row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)"
+    return materialize(rows.select("conv_id", "content", *named(message_id=place)))
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Plain conversations as trees in which each row answers the one before it by ``turn``.
+def plain_branches(turns: DataFrame) -> DataFrame:
+    """As :func:`best_branches`, for conversations in which each row answers the one before it by ``turn``.
 
-    No row is lost: null turns come last, and equal turns are ordered by role and text.
+    No row is lost, repeated ones included: null turns come last, and equal turns are ordered by role and text.
+    As every text lies on its conversation's path, it is shuffled only once, straight to where that is formatted.
     """
-    place = "row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) AS message_id"
-    return turns.selectExpr("conv_id", place, "role", "text").select(
-        "*", *named(parent_id="nullif(message_id - 1, 0)", score="0D")
-    )
+    said = turns.select("conv_id", "turn", *named(**_SAID)).selectExpr("*", "xxhash64(role, text) AS content")
+    chains = _numbered(said).select("*", *named(parent_id="nullif(message_id - 1, 0)", score="0D"))
+    paths = _best_paths(chains, 1).join(_as_nodes(chains, content="content"), "node")
+    places = paths.selectExpr("node.conv_id", "content", f"struct({', '.join(_PLACE)}) AS place")
+    both = places.unionByName(said.selectExpr("conv_id", "content", "struct(role, text) AS said"), True)
+    text = "first(said) OVER (PARTITION BY conv_id, content ORDER BY said IS NULL ROWS UNBOUNDED PRECEDING)"
+    filled = both.repartition("conv_id").withColumns(assigned(said=text))
+    return filled.where("place IS NOT NULL").select("conv_id", "place.*", "said.*")

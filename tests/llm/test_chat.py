@@ -2,11 +2,19 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pyarrow as pa
 
-from patronage.llm.chat_template import TURN_END, TURN_START, format_conversations, read_learned_texts, read_turns
-from patronage.llm.reply_trees import as_reply_chains, best_branches
+from patronage.llm.chat_template import (
+    TURN_END,
+    TURN_START,
+    format_conversations,
+    read_back_digests,
+    read_learned_texts,
+    read_turns,
+)
+from patronage.llm.reply_trees import best_branches, plain_branches
 from tests.llm.support import in_order, rows_of
 
 MESSAGES = {"conv_id": "int64", "message_id": "int64", "parent_id": "int64", "score": "float64"}
@@ -59,8 +67,8 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
 
     rows = [(n // 4, n % 4, rng.choice(["user", "assistant", hostile()]), hostile()) for n in range(400)]
     rows += [(None, 1, "assistant", None), (None, 1, "user", "a"), (None, 1, "user", "a")]
-    rows += [(None, None, None, "é" * 300_000)]
-    formatted = format_conversations(best_branches(as_reply_chains(table(spark, TURNS, rng.sample(rows, len(rows))))))
+    rows += [(None, 2, "user", letter) for letter in "abcdef"] + [(None, None, None, "é" * 300_000)]
+    formatted = format_conversations(plain_branches(table(spark, TURNS, rng.sample(rows, len(rows)))))
     read_back = read_turns("formatted"), read_learned_texts("formatted", "loss_spans")
     results = formatted.select("conv_id", "formatted", *read_back).collect()
     assert len(results) == 101
@@ -77,5 +85,15 @@ def test_template_and_mask_by_hand(spark):
     assert rows_of(formatted, "formatted", "loss_spans") == in_order([(text, [(text.index("Yes"), 13)])])
 
 
+def test_digests_of_null_repeated_and_tied_turns_by_hand(spark):
+    rows = [(1, None, "assistant", "é<|"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "assistant", "a")] * 2]
+    formatted = format_conversations(table(spark, TURNS, rows).selectExpr("*", "1 AS branch", "0 AS whole"))
+    spoken, learned = "\n\nassistant\na\nassistant\na\nuser\nb\nassistant\né<|\n", "aaé<|"
+    ((*digests, size),) = read_back_digests(formatted).collect()
+    assert digests == [1, 5, sha256(spoken.encode()).hexdigest(), 5, sha256(learned.encode()).hexdigest()]
+    assert size == len(spoken) + 5 * len(TURN_START + TURN_END) + 1
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(best_branches(messages(spark, []))).count() == 0
+    assert plain_branches(table(spark, TURNS, [])).count() == 0
