@@ -105,7 +105,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, by a model trained on the articles that pages mark, in their own and other layouts."""
+    """The main text of every page, learned from the articles that pages mark, in their own and other layouts."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
     model = train_content_model(in_varied_layouts(self_labelled_pages(pages)))
     return with_main_text(pages, model).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

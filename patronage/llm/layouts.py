@@ -78,5 +78,5 @@ class _Layout:
 
 
 def lay_out(blocks: Sequence[str], seed: int) -> str:
-    """A page whose main text is exactly these non-empty ``blocks``, the first as its headline; one for each ``seed``."""
+    """A page whose main text is exactly these non-empty ``blocks``, the first as its headline."""
     return _Layout(blocks, seed).page()

@@ -99,7 +99,7 @@ def misleading_pages():
 def test_learned_weights_overrule_names_where_the_priors_do_not(spark, model):
     markups, texts = zip(*misleading_pages())
     trained, untrained = (
-        [text for _, text in sorted(with_main_text(pages(spark, enumerate(markups)), each)["page_id", "text"].collect())]
+        [row.text for row in sorted(with_main_text(pages(spark, enumerate(markups)), each).collect())]
         for each in (model, ContentModel())
     )
     assert trained == list(texts)
