@@ -25,6 +25,7 @@ FIXED_ROWS = {
     "value_backtest_metrics": 1,
     "rfm_value_grid": 25,
     "churn_contract_internet_grid": 3,
+    "churn_correlation_matrix": 351,
     "score_metrics": 1,
     "score_class_separation": 1,
     "score_roc_points": 11,
