@@ -118,6 +118,13 @@ def indexed_offer_candidates(
     return stages.indexed_candidates(Run(spark, data_dir, output_dir), recall=recall)
 
 
+def refreshed_offer_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float = 0.95
+) -> DataFrame:
+    """Between two fits, fold new and newly active visitors into the saved factors and propose fifty items to each."""
+    return stages.refreshed_candidates(Run(spark, data_dir, output_dir), recall=recall)
+
+
 def offer_ranker_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the ranker on each visitor's candidates as one list; score and order them all, and explain the top five."""
     run = Run(spark, data_dir, output_dir)

@@ -18,6 +18,7 @@ from patronage.offers.factors import Factors
 from patronage.offers.item_index import likely_best_unseen_items
 from patronage.offers.ranker import RANKER_FEATURES, Ranker, ShopFeatures, offer_lists, with_relevance
 from patronage.operators.rules import any_null, range_rules
+from patronage.operators.skew import look_up
 from patronage.plans import stage
 from patronage.plans.run import Run
 
@@ -140,6 +141,27 @@ def indexed_candidates(run: Run, recall: float) -> DataFrame:
     return _shortlists(run, HISTORY_DAYS, recall)
 
 
+@stage.table("offers/changed_interactions")
+def changed_feedback(run: Run) -> DataFrame:
+    """All interactions of the visitors who have become active, or done more, since the earlier factors were fitted."""
+    before, now = (feedback(run, day=day) for day in (RANKER_DAY, HISTORY_DAYS))
+    changed = now.join(before, [*PAIR, "weight"], "left_anti").select("visitor_id").distinct()
+    return look_up(now, changed, "visitor_id")
+
+
+@stage.table("offers/folded_visitors")
+def folded_visitors(run: Run) -> DataFrame:
+    """Those visitors' present tastes, in terms of the earlier item factors."""
+    return factors.saved(run, day=RANKER_DAY).folded_in(changed_feedback(run))
+
+
+@stage.table("offers/refreshed_candidates/{recall}", rules={"finite_affinity": "isnan(affinity - affinity)"})
+def refreshed_candidates(run: Run, recall: float) -> DataFrame:
+    """Their fifty best unseen items, from the item index."""
+    known_items = factors.saved(run, day=RANKER_DAY).items
+    return likely_best_unseen_items(folded_visitors(run), known_items, changed_feedback(run), recall)
+
+
 @stage.table("offers/ranker_training", rules={"complete": any_null(RANKER_FEATURES)})
 def ranker_training(run: Run) -> DataFrame:
     """The earlier day's candidates, found through the item index, with their features and what became of them."""

@@ -351,6 +351,23 @@ def test_the_index_reaches_its_recall_and_scores_a_smaller_share_of_a_larger_sho
     assert share_scored(many) < share_scored(few) / 2
 
 
+def test_refreshed_candidates_go_to_the_visitors_who_did_more_and_foresee_their_next_items(
+    spark, data_dir, output_dir, events
+):
+    def of_active_visitors(day):
+        known = events[events.day_no <= day]
+        effort = known.event_type.map({"view": 1}).fillna(5).groupby(known.visitor_id).transform("sum")
+        return known[effort >= 5]
+
+    found = jobs.refreshed_offer_candidates(spark, data_dir, output_dir).toPandas()
+    fitted_items, history = set(of_active_visitors(105).item_id), of_active_visitors(120)
+    due = set(history[history.day_no > 105].visitor_id) & set(history[history.item_id.isin(fitted_items)].visitor_id)
+    assert found.groupby("visitor_id").item_id.nunique().to_dict() == dict.fromkeys(due, 50)
+    assert set(found.item_id) <= fitted_items and not pairs(found) & pairs(history)
+    later = pairs(events[(events.day_no > 120) & events.visitor_id.isin(due)]) - pairs(history)
+    assert len(pairs(found) & later) > 2 * len(later) * 50 / len(fitted_items)
+
+
 def test_the_ranker_beats_the_factors_and_unseen_bestsellers_and_gives_purchase_chances(spark):
     # A shop made up for the test: visitors buy what is in stock and in their category, the sooner the higher it ranks.
     known = {
