@@ -12,7 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql import named
-from patronage.offers import badges, catalog, evaluation, events, features, personas, popularity, similarity, stages
+from patronage.offers import (
+    backtest,
+    badges,
+    catalog,
+    evaluation,
+    events,
+    features,
+    personas,
+    popularity,
+    similarity,
+    stages,
+)
 from patronage.offers.cards import offer_variety
 from patronage.offers.events import HISTORY_DAYS, OUTCOME_DAYS, ShopCalendar
 from patronage.offers.listings import PURCHASE_RANGES, PurchaseRange, answer_shop_lookups, filter_listings
@@ -145,6 +156,11 @@ def offer_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None
     return grades.where("model_name <> 'bestsellers'")
 
 
+def offer_ranker_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay training at four cut-off days, to tell whether re-ranking beats the factors' order beyond noise."""
+    return backtest.gains(Run(spark, data_dir, output_dir))
+
+
 def offer_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say of every personal offer what kind of suggestion it is and which features spoke for it."""
     run = Run(spark, data_dir, output_dir)

@@ -162,13 +162,18 @@ def refreshed_candidates(run: Run, recall: float) -> DataFrame:
     return likely_best_unseen_items(folded_visitors(run), known_items, changed_feedback(run), recall)
 
 
+def graded_shortlists(run: Run, day: int) -> DataFrame:
+    """A day's candidates, found through the item index, with their features and what became of them."""
+    indexed = partial(_shortlists, day=day, recall=run.setting("retrieval.trainingRecall"))
+    shortlists, shop = run.together(indexed, partial(shop_features, day=day))
+    taken = events.pair_activity(_events(run, day + 1, day + OUTCOME_DAYS).where(f"NOT {IS_VIEW}"))
+    return with_relevance(shop.describe(shortlists), taken)
+
+
 @stage.table("offers/ranker_training", rules={"complete": any_null(RANKER_FEATURES)})
 def ranker_training(run: Run) -> DataFrame:
-    """The earlier day's candidates, found through the item index, with their features and what became of them."""
-    indexed = partial(_shortlists, day=RANKER_DAY, recall=run.setting("retrieval.trainingRecall"))
-    shortlists, shop = run.together(indexed, partial(shop_features, day=RANKER_DAY))
-    taken = events.pair_activity(_events(run, RANKER_DAY + 1, HISTORY_DAYS).where(f"NOT {IS_VIEW}"))
-    return with_relevance(shop.describe(shortlists), taken)
+    """The earlier day's graded candidates, whose outcomes end with the history."""
+    return graded_shortlists(run, RANKER_DAY)
 
 
 @stage.model("offers/ranker", Ranker)
