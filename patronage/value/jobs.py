@@ -17,7 +17,7 @@ from patronage.retail.cohorts import period_overlap
 from patronage.retail.periods import Period, value_periods
 from patronage.settings import settings_of
 from patronage.sources.tables import read_requests, read_table
-from patronage.value import backtest, features, first_orders, model, monthly, portfolio, stages
+from patronage.value import backtest, features, first_orders, model, monthly, portfolio, stages, tuning
 from patronage.value.features import BEHAVIOUR_FEATURES, VALUE_FEATURES
 from patronage.value.probabilistic import PurchaseModel, probabilistic_value, repeat_histories
 
@@ -62,6 +62,11 @@ def clv_train(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return Run(spark, data_dir, output_dir).produce(stages.predictions, *stages.WITH_MODEL)
 
 
+def clv_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose the value trees' depth, rate and number on training folds; value the test customers with the winner."""
+    return tuning.held_out_values(Run(spark, data_dir, output_dir))
+
+
 def clv_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw invoice lines to every customer's predicted value, value segment and percentile."""
     run = Run(spark, data_dir, output_dir)

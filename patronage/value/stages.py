@@ -107,26 +107,27 @@ def training_table(run: Run) -> DataFrame:
     return described.join(labelled, "customer_id")
 
 
-def _rows_of(run: Run, split: str) -> DataFrame:
+def rows_of(run: Run, split: str) -> DataFrame:
+    """The labelled customers of one split, with their features."""
     return training_table(run).where(f"split = {literal(split)}")
 
 
 @stage.model("value/model", BoostedTrees)
 def value_model(run: Run) -> BoostedTrees:
     """The boosted value model."""
-    return model.fit_value_model(_rows_of(run, "train"), Boosting.configured(run.setting))
+    return model.fit_value_model(rows_of(run, "train"), Boosting.configured(run.setting))
 
 
 @stage.model("value/lapse_model", BoostedTrees)
 def lapse_model(run: Run) -> BoostedTrees:
     """The classifier of customers who will not return."""
-    return model.fit_lapse_model(_rows_of(run, "train"), Boosting.configured(run.setting))
+    return model.fit_lapse_model(rows_of(run, "train"), Boosting.configured(run.setting))
 
 
 @stage.table("value/background")
 def background(run: Run) -> DataFrame:
     """The sample of training rows against which values are explained."""
-    return random_rows(_rows_of(run, "train"), ["customer_id"], BACKGROUND_ROWS)
+    return random_rows(rows_of(run, "train"), ["customer_id"], BACKGROUND_ROWS)
 
 
 def explainer(run: Run) -> Explainer:
@@ -144,7 +145,7 @@ def metadata(run: Run) -> dict:
             train_mean="avg(if(split = 'train', clv_12m, NULL))",
         )
     )
-    median = medians(_rows_of(run, "train"), ["clv_12m"])["clv_12m"]
+    median = medians(rows_of(run, "train"), ["clv_12m"])["clv_12m"]
     return {"features": VALUE_FEATURES, **sizes.first().asDict(), "train_median": median}
 
 
@@ -185,7 +186,7 @@ def deciles_report(run: Run) -> DataFrame:
 @stage.report("value/reports/feature_importance")
 def importance_report(run: Run) -> DataFrame:
     """The features by their mean absolute contribution among the test rows."""
-    return feature_importance(explainer(run).contributions(_rows_of(run, "test"), []))
+    return feature_importance(explainer(run).contributions(rows_of(run, "test"), []))
 
 
 @stage.table("value/portfolio_values", rules={"value_range": "predicted_clv IS NULL OR predicted_clv < 0"})
@@ -235,7 +236,7 @@ def top_customers_report(run: Run) -> DataFrame:
 
 def backtested_customers(run: Run) -> DataFrame:
     """The test rows with their predicted value and its segment."""
-    test = model.with_predicted_value(_rows_of(run, "test"), value_model(run))
+    test = model.with_predicted_value(rows_of(run, "test"), value_model(run))
     return test.select("*", *named(clv_segment=model.value_segment("predicted_clv", cutoffs(run))))
 
 
