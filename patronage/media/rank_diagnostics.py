@@ -5,16 +5,19 @@ only in width or have heavy tails. Here each chain is split in two, which expose
 the normal scores of their ranks, which tames tails; and the distances from the median are judged too, which
 exposes unequal widths. Effective sizes sum the autocorrelations over as many lags as matter.
 
-Ranks come from range partitions, and autocovariances from stretches of the half-chains, so one market may have any
-number of draws.
+The draws of an ordinary channel are shuffled once and judged in one task. For a channel with more, ranks come from
+range partitions and autocovariances from stretches of the half-chains, so one market may have any number of draws.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronage.functions.sql import flag, named
@@ -30,6 +33,8 @@ _PARAMETER = [*CHANNEL_KEY, "parameter_name"]
 _SERIES = [*_PARAMETER, "series"]
 _PLACE = ["half", "place", "n"]
 _TAIL_PERCENTS = {"low_tail": 5, "high_tail": 95}
+_FIGURES = ("split_rhat", "ess_bulk", "ess_tail")
+_MOST_TASK_DRAWS = 2**18
 
 
 def _half_chains(draws: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -130,16 +135,8 @@ def _of_all(pick: str, figure: str, *series: str) -> str:
     return f"if(count({figure}) {among} = {len(series)}, {pick}({figure}) {among}, NULL)"
 
 
-def rank_diagnostics(draws: DataFrame, stretch_draws: int = 1024) -> DataFrame:
-    """Every parameter's ``used_draws``, ``split_rhat``, ``ess_bulk`` and ``ess_tail``.
-
-    Each chain gives its first and its last n draws, n being half the length of the channel's shortest chain. A figure
-    is null if a series that it needs is constant within every half-chain. No result depends on ``stretch_draws``.
-    """
-    if stretch_draws < 2 or stretch_draws % 2:
-        raise ValueError("lags are summed in pairs, so a stretch must hold an even number of draws")
-    chains = draws.groupBy(*CHANNEL_KEY, "chain_no").count()
-    lengths = materialize(chains.groupBy(*CHANNEL_KEY).agg(*named(n="min(count) div 2", chains="count(*)")))
+def _in_stretches(draws: DataFrame, lengths: DataFrame, stretch_draws: int) -> DataFrame:
+    """The figures of channels of any size."""
     series = _series(_half_chains(draws, lengths))
 
     half = [*_SERIES, "half", "n"]
@@ -149,13 +146,87 @@ def rank_diagnostics(draws: DataFrame, stretch_draws: int = 1024) -> DataFrame:
     stretches, variances = side_by_side(draws.sparkSession, lambda: materialize(centred), lambda: _variances(moments))
 
     figures = variances.join(_effective_sizes(stretches, variances, stretch_draws), _SERIES, "left")
-    by_parameter = figures.groupBy(*_PARAMETER).agg(
+    return figures.groupBy(*_PARAMETER).agg(
         *named(
             split_rhat=_of_all("max", "sqrt(pooled / within)", "bulk", "folded"),
             ess_bulk=_of_all("min", "ess", "bulk"),
             ess_tail=_of_all("min", "ess", *_TAIL_PERCENTS),
         )
     )
+
+
+def _scores_by_half_rank(size: int) -> np.ndarray:
+    return np.array(list(map(NormalDist().inv_cdf, (np.arange(2, 2 * size + 1) / 2 - 0.375) / (size + 0.25))))
+
+
+def _scores(values: np.ndarray, by_half_rank: np.ndarray) -> np.ndarray:
+    _, levels, ties = np.unique(values, return_inverse=True, return_counts=True)
+    return by_half_rank[2 * np.cumsum(ties) - ties - 1][levels]
+
+
+def _rounded(distances: np.ndarray) -> np.ndarray:
+    """Nine decimals as in SQL, which rounds a number's shortest decimal form half up."""
+    scaled = distances * 1e9
+    rounded, unclear = np.rint(scaled) / 1e9, ~(np.abs(scaled % 1 - 0.5) > scaled * 1e-15)
+    rounded[unclear] = [int(Fraction(str(x)) * 10**9 + Fraction(1, 2)) / 10**9 for x in distances[unclear]]
+    return rounded
+
+
+def _four_series(values: np.ndarray, by_half_rank: np.ndarray) -> list[np.ndarray]:
+    ordered = np.sort(values)
+    median = (ordered[len(values) // 2 - 1] + ordered[len(values) // 2]) / 2
+    tails = (values <= ordered[(len(values) - 1) * percent // 100] for percent in _TAIL_PERCENTS.values())
+    return [_scores(values, by_half_rank), _scores(_rounded(np.abs(values - median)), by_half_rank), *tails]
+
+
+def _judge_channel(draws: pa.Table) -> pa.Table:
+    """The figures of one channel whose half-chains have ``n`` draws, at least two."""
+    draws, n = draws.sort_by([("chain_no", "ascending"), ("draw_no", "ascending")]), draws["n"][0].as_py()
+    _, starts, sizes = np.unique(draws["chain_no"].to_numpy(), return_index=True, return_counts=True)
+    used = (np.append(starts, starts + sizes - n)[:, None] + np.arange(n)).ravel()
+    scores = _scores_by_half_rank(len(used))
+    series = np.array([_four_series(draws[name].to_numpy()[used], scores) for name in PARAMETERS]).reshape(3, 4, -1, n)
+
+    means = series.mean(axis=3, keepdims=True)
+    covariances = np.fft.irfft((np.abs(np.fft.rfft(series - means, 2 * n)) ** 2).mean(axis=2))[..., :n] / n
+    moves = (series != series[..., :1]).any(axis=(2, 3))[..., None]
+    within = np.where(moves, covariances[..., :1] * n / (n - 1), np.nan)
+    pooled = within * (n - 1) / n + means.var(axis=2, ddof=1)
+    correlations = 1 - (within - covariances) / pooled
+    correlations[..., 0] = 1
+    pairs = correlations[..., : n - 1 : 2] + correlations[..., 1::2]
+    total = np.maximum(np.minimum.accumulate(pairs, axis=2), 0).sum(axis=2)
+    ess = len(used) / np.maximum(2 * total - 1, 1 / np.log10(len(used)))
+
+    figures = np.sqrt(pooled / within)[:, :2, 0].max(axis=1), ess[:, 0], ess[:, 2:].min(axis=1)
+    keys = [pa.repeat(draws[key][0], len(PARAMETERS)) for key in CHANNEL_KEY]
+    columns = [*keys, list(PARAMETERS), *(pa.array(figure, from_pandas=True) for figure in figures)]
+    return pa.table(columns, [*_PARAMETER, *_FIGURES])
+
+
+def rank_diagnostics(draws: DataFrame, stretch_draws: int = 1024) -> DataFrame:
+    """Every parameter's ``used_draws``, ``split_rhat``, ``ess_bulk`` and ``ess_tail``.
+
+    Each chain gives its first and its last n draws, n being half the length of the channel's shortest chain. A figure
+    is null if a series that it needs is constant within every half-chain. No result depends on ``stretch_draws``,
+    which sizes the pieces of work: a task takes a whole channel if that is small beside a product of two stretches.
+    """
+    if stretch_draws < 2 or stretch_draws % 2:
+        raise ValueError("lags are summed in pairs, so a stretch must hold an even number of draws")
+    keys = [*CHANNEL_KEY, "chain_no", "draw_no"]
+    sound = [*(f"{key} IS NOT NULL" for key in keys), *(f"abs({name}) < double('inf')" for name in PARAMETERS)]
+    chains = draws.groupBy(*keys[:-1]).agg(*named(count="count(*)", sound=f"count_if({' AND '.join(sound)})"))
+    fits_task = f"sum(sound) = sum(count) AND sum(count) <= {min(stretch_draws**2 // 4, _MOST_TASK_DRAWS)}"
+    shape = named(n="min(count) div 2", chains="count(*)", fits_task=fits_task)
+    lengths = materialize(chains.groupBy(*CHANNEL_KEY).agg(*shape))
+
+    ordinary = lengths.where("fits_task AND n > 1").select(*CHANNEL_KEY, "n")
+    channels = spread(look_up(draws.select(*keys, *PARAMETERS), ordinary, CHANNEL_KEY), *CHANNEL_KEY)
+    layout = lengths.select(*CHANNEL_KEY, *named(parameter_name="''", **dict.fromkeys(_FIGURES, "0D")))
+    by_parameter = channels.groupBy(*CHANNEL_KEY).applyInArrow(_judge_channel, layout.schema.toNullable())
+    if not (others := lengths.where("NOT fits_task")).isEmpty():
+        their_draws = look_up(draws, others.select(*CHANNEL_KEY), CHANNEL_KEY)
+        by_parameter = by_parameter.unionByName(_in_stretches(their_draws, others, stretch_draws))
     listed = stack(lengths, CHANNEL_KEY, "parameter_name", "used_draws", dict.fromkeys(PARAMETERS, "2 * n * chains"))
     return listed.join(by_parameter, _PARAMETER, "left")
 

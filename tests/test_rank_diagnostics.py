@@ -103,3 +103,14 @@ def test_drift_and_unequal_widths_are_flagged_although_the_classic_rhat_passes_t
     verdicts = {row.market_id: row for row in market_verdicts(rank_diagnostics(draws)).collect()}
     assert [verdicts[market].flagged for market in markets] == [False, True, True]
     assert verdicts[1].min_ess_bulk == pytest.approx(noise.size, rel=0.2)
+
+
+def test_ordinary_channels_get_the_same_figures_without_a_table_of_their_ranks(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    lengths = {1: (7, 6, 9), 2: (1, 9), 3: (3, 2), 4: (5,), 5: (8, 8)}
+    markets = {market: [rng.normal(size=n).round(9) for n in sizes] for market, sizes in lengths.items()}
+    draws = spark.createDataFrame(as_draws(markets))
+    expected = rank_diagnostics(draws, stretch_draws=2).toPandas()
+    monkeypatch.delattr("patronage.media.rank_diagnostics._half_chains")
+    found = rank_diagnostics(draws).toPandas()
+    pd.testing.assert_frame_equal(*(table.set_index(KEY).sort_index() for table in (found, expected)), rtol=1e-9)
