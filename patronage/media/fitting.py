@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from patronage.functions.sql import array_of, named, ratio
 from patronage.media.chains import chains_agree
-from patronage.media.posterior import CONTROL_PRIORS, MarketPosterior, channel_parameters
+from patronage.media.posterior import CONTROL_PRIORS, MarketPosterior, channel_parameters, sample_together
 from patronage.media.response import CHANNELS, adstock, saturation
 from patronage.media.series import IS_TRAINING, TRAIN_WEEKS, with_recent_spend
 from patronage.operators.splits import SEED
@@ -18,6 +22,8 @@ from patronage.plans.execution import spread
 from patronage.sources.schemas import TABLES, ddl
 
 _ESTIMATES = ("alpha", "alpha_low", "alpha_high", "lam", "lam_low", "lam_high", "beta")
+_WEEK_COLUMNS = ["market_id", "week_index", "revenue", "controls", *(f"{name}_recent" for name in CHANNELS)]
+_MARKETS_IN_STEP = 48
 FIT_COLUMNS = {
     "market_id": "bigint",
     **dict.fromkeys(_ESTIMATES, "array<double>"),
@@ -52,8 +58,7 @@ def _per_market(inputs: DataFrame, work: Callable[[int, MarketPosterior], pd.Dat
     def run(key, weeks):
         return work(int(key[0]), MarketPosterior(weeks)).assign(market_id=key[0])
 
-    columns = ["market_id", "week_index", "revenue", "controls", *(f"{name}_recent" for name in CHANNELS)]
-    return inputs.where(IS_TRAINING).select(*columns).groupBy("market_id").applyInPandas(run, schema)
+    return inputs.where(IS_TRAINING).select(*_WEEK_COLUMNS).groupBy("market_id").applyInPandas(run, schema)
 
 
 def _estimate(_: int, market: MarketPosterior) -> pd.DataFrame:
@@ -75,24 +80,40 @@ def _have_converged(points: np.ndarray) -> bool:
     return chains_agree(np.reshape(channel_parameters(points.reshape(chains * draws, -1)), (-1, chains, draws)))
 
 
+def _markets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, MarketPosterior]]:
+    """The id and the posterior of each market, from training weeks that are sorted by market."""
+    pieces = (piece for batch in batches for piece in batch.to_pandas().groupby("market_id", dropna=False))
+    for market_id, own in groupby(pieces, lambda piece: int(piece[0])):
+        yield market_id, MarketPosterior(pd.concat(weeks for _, weeks in own))
+
+
+def _as_draws(market_id: int, market: MarketPosterior, points: np.ndarray) -> pa.RecordBatch:
+    chains, draws, _ = points.shape
+    alpha, lam, beta = channel_parameters(points.reshape(chains * draws, -1))
+    channel, chain_no, draw_no = np.indices((len(CHANNELS), chains, draws)).reshape(3, -1)
+    keys = {"market_id": np.full(len(channel), market_id), "channel": pa.array(CHANNELS).take(channel)}
+    values = {"alpha": alpha, "lam": lam, "beta": beta * market.unit * market.used[:, None]}
+    numbers = {name: pa.array(own.ravel(), from_pandas=True) for name, own in values.items()}
+    return pa.record_batch({**keys, "chain_no": chain_no, "draw_no": draw_no, **numbers})
+
+
 def sample_markets(
     inputs: DataFrame, most_draws: int, chains: int = 4, warmup: int = 250, seed: int = SEED
 ) -> DataFrame:
     """Posterior draws of every market until its chains agree, in the layout that all media reports read."""
-
-    def sample(market_id: int, market: MarketPosterior) -> pd.DataFrame:
-        random = np.random.default_rng([seed, market_id % 2**64])
-        with np.errstate(over="ignore", invalid="ignore"):
-            points = market.sample(random, chains, most_draws, warmup, _have_converged)
-        draws = points.shape[1]
-        alpha, lam, beta = channel_parameters(points.reshape(chains * draws, -1))
-        index = pd.MultiIndex.from_product(
-            [CHANNELS, range(chains), range(draws)], names=["channel", "chain_no", "draw_no"]
-        )
-        values = {"alpha": alpha, "lam": lam, "beta": beta * market.unit * market.used[:, None]}
-        return pd.DataFrame({name: numbers.ravel() for name, numbers in values.items()}, index).reset_index()
-
-    return _per_market(inputs, sample, ddl(TABLES["media_draws"]))
+    schema = StructType.fromDDL(ddl(TABLES["media_draws"]))
+    layout = to_arrow_schema(schema)
+
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(_markets(batches), _MARKETS_IN_STEP):
+            ids, markets = zip(*some)
+            randoms = [np.random.default_rng([seed, market_id % 2**64]) for market_id in ids]
+            with np.errstate(over="ignore", invalid="ignore"):
+                points = sample_together(markets, randoms, chains, most_draws, warmup, _have_converged)
+            yield from (draws.select(layout.names).cast(layout) for draws in map(_as_draws, ids, markets, points))
+
+    weeks = spread(inputs.where(IS_TRAINING).select(*_WEEK_COLUMNS), "market_id")
+    return weeks.sortWithinPartitions("market_id").mapInArrow(sample, schema)
 
 
 def forecast(inputs: DataFrame, fits: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Bayesian media model of a single market, which Spark runs once per market on its 156 rows.
+"""The Bayesian media model of a single market, which Spark runs for every market on its 156 rows.
 
 Revenue, in units of its mean, is an intercept, the controls and the channels' contributions, plus
 normal noise. The controls enter linearly under normal priors, so they are integrated out. A point
@@ -8,7 +8,8 @@ holds what remains: logit(alpha), log(lam) and log(beta) of each channel, then t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -126,29 +127,118 @@ class MarketPosterior:
         suffice: Callable[[np.ndarray], bool] = lambda _: False,
     ) -> np.ndarray:
         """Up to ``draws`` points per chain, or until they ``suffice``, by Hamiltonian Monte Carlo around the mode."""
-        mode = self.mode().point
-        shape = np.linalg.cholesky(np.linalg.inv(self.curvature(mode)))
-        points = mode + random.standard_normal((chains, len(mode))) @ shape.T
-        (values, gradients), stride, kept = self.energy(points), 0.3, []
-        for iteration in range(warmup + draws):
-            momentum, step = random.standard_normal(points.shape), stride * random.uniform(0.6, 1.4, (chains, 1))
-            before, moved, slopes = values + (momentum**2).sum(1) / 2, points, gradients
-            for _ in range(_LEAPS):
-                momentum = momentum - step / 2 * (slopes @ shape)
-                moved = moved + step * (momentum @ shape.T)
-                moved_values, slopes = self.energy(moved)
-                momentum = momentum - step / 2 * (slopes @ shape)
-            chance = np.nan_to_num(np.exp(np.minimum(before - moved_values - (momentum**2).sum(1) / 2, 0)))
-            taken = random.random(chains) < chance
-            points[taken], values[taken], gradients[taken] = moved[taken], moved_values[taken], slopes[taken]
-            if iteration < warmup:
-                stride *= math.exp((chance.mean() - _TARGET_ACCEPTANCE) / math.sqrt(iteration + 1))
-            else:
-                kept.append(points.copy())
-                if len(kept) % _DRAWS_BETWEEN_CHECKS == 0 and suffice(np.stack(kept, axis=1)):
-                    break
-        return np.stack(kept, axis=1)
+        return sample_together([self], [random], chains, draws, warmup, suffice)[0]
+
+
+class _Abreast:
+    """Several markets along a first axis, filled up to one shape with weeks and controls that are all zero."""
+
+    def __init__(self, markets: Sequence[MarketPosterior]):
+        weeks, controls = max(len(market.target) for market in markets), len(CONTROL_PRIORS)
+
+        def stacked(name: str, *shape: int) -> np.ndarray:
+            filled = np.zeros((len(markets), *shape))
+            for own, values in zip(filled, (getattr(market, name) for market in markets)):
+                own[tuple(map(slice, values.shape))] = values
+            return filled
+
+        # A last lag of ones lets one product give the pressure plus ``lam``.
+        self.spend = stacked("spend", len(CHANNELS), LAGS + 1, weeks)
+        self.spend[:, :, LAGS] = 1
+        self.target, self.basis = stacked("target", weeks)[:, None], stacked("basis", weeks, controls)
+        self.control_variance = stacked("control_variance", controls)[:, None]
+        self.mean, self.deviation = (stacked(f"prior_{name}", len(PRIOR_MEAN))[:, None] for name in ("mean", "deviation"))
+        self.free = np.array([[len(market.target) - controls] for market in markets])
+
+    def energy(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`MarketPosterior.energy`, by market and point. Slopes are summed over the weeks lag by lag."""
+        unbounded = np.clip(points[..., :-1], -30, 30).mT.reshape(len(points), 3, len(CHANNELS), -1)
+        odds, lam, beta = np.exp(unbounded).swapaxes(0, 1)
+        alpha, height = odds / (1 + odds), beta * lam
+        weights = np.ones((LAGS, *alpha.shape))
+        for lag in reversed(range(LAGS - 1)):
+            weights[lag] = weights[lag + 1] * alpha
+        weights /= weights.sum(axis=0)
+        shares = np.stack([*weights, lam], axis=3) @ self.spend
+        np.reciprocal(shares, out=shares)
+        residuals = np.einsum("mcp,mcpw->mpw", height, shares)
+        residuals -= beta.sum(axis=1)[..., None]
+        residuals += self.target
+
+        noise = _noise_variance(points)
+        eigenvalues = self.control_variance + noise
+        weighed = residuals - ((residuals @ self.basis) * (self.control_variance / eigenvalues)) @ self.basis.mT
+        weighed *= 1 / noise
+        shares *= shares
+        shares *= weighed[:, None]
+        by_lag, noise = np.moveaxis(shares @ self.spend.mT, 3, 0), noise[..., 0]
+        pulls, ages = weights * by_lag[:LAGS], _AGES[:, None, None, None]
+        pull = pulls.sum(axis=0)
+        slopes = [
+            height * (1 - alpha) * ((ages * pulls).sum(axis=0) - (ages * weights).sum(axis=0) * pull),
+            -height * pull,
+            beta * weighed.sum(axis=2)[:, None] - height * (pull + lam * by_lag[LAGS]),
+        ]
+        surprise = (points - self.mean) / self.deviation
+        gradient = surprise / self.deviation
+        gradient[..., :-1] -= np.concatenate(slopes, axis=1).mT
+        noise_slope = self.free / noise + (1 / eigenvalues).sum(axis=2) - np.vecdot(weighed, weighed)
+        gradient[..., -1] += (noise - _LEAST_VARIANCE) * noise_slope
+        log_determinant = self.free * np.log(noise) + np.log(eigenvalues).sum(axis=2)
+        return (np.vecdot(residuals, weighed) + log_determinant + np.vecdot(surprise, surprise)) / 2, gradient
+
+
+def sample_together(
+    markets: Sequence[MarketPosterior],
+    randoms: Sequence[np.random.Generator],
+    chains: int,
+    draws: int,
+    warmup: int,
+    suffice: Callable[[np.ndarray], bool],
+) -> list[np.ndarray]:
+    """Each market's :meth:`~MarketPosterior.sample`, from its own random numbers and with its own end.
+
+    One market's arrays are so small that calling NumPy costs far more than the arithmetic, so they leap in step.
+    """
+    modes = np.array([market.mode().point for market in markets])
+    shape = np.linalg.cholesky(np.linalg.inv([market.curvature(mode) for market, mode in zip(markets, modes)]))
+    going, kept = list(range(len(markets))), [np.empty((chains, draws, modes.shape[1])) for _ in markets]
+
+    def drawn(method: Callable, *arguments) -> np.ndarray:
+        return np.array([method(randoms[market], *arguments) for market in going])
+
+    normal = np.random.Generator.standard_normal, (chains, modes.shape[1])
+    points, posterior = modes[:, None] + drawn(*normal) @ shape.mT, _Abreast(markets)
+    (values, gradients), stride = posterior.energy(points), np.full(len(markets), 0.3)
+    for iteration in range(warmup + draws):
+        momentum, lots = drawn(*normal), drawn(np.random.Generator.random, (2, chains))
+        step = (stride[:, None] * (0.6 + (1.4 - 0.6) * lots[:, 0]))[..., None]
+        before, moved, force = values + (momentum**2).sum(2) / 2, points, gradients @ shape
+        for _ in range(_LEAPS):
+            momentum = momentum - step / 2 * force
+            moved = moved + step * (momentum @ shape.mT)
+            moved_values, slopes = posterior.energy(moved)
+            force = slopes @ shape
+            momentum = momentum - step / 2 * force
+        chance = np.fmax(np.exp(np.minimum(before - moved_values - (momentum**2).sum(2) / 2, 0)), 0)
+        taken = lots[:, 1] < chance
+        points[taken], values[taken], gradients[taken] = moved[taken], moved_values[taken], slopes[taken]
+        if iteration < warmup:
+            stride *= np.exp((chance.mean(axis=1) - _TARGET_ACCEPTANCE) / math.sqrt(iteration + 1))
+            continue
+        length = iteration - warmup + 1
+        for market, own in zip(going, points):
+            kept[market][:, length - 1] = own
+        if length % _DRAWS_BETWEEN_CHECKS == 0:
+            goes_on = np.array([not suffice(kept[market][:, :length]) for market in going])
+            for market in compress(going, ~goes_on):
+                kept[market] = kept[market][:, :length].copy()
+            if not (going := list(compress(going, goes_on))):
+                break
+            points, values, gradients, stride, shape = (own[goes_on] for own in (points, values, gradients, stride, shape))
+            posterior = _Abreast([markets[market] for market in going])
+    return kept
 
 
 def _noise_variance(points: np.ndarray) -> np.ndarray:
-    return _LEAST_VARIANCE + np.exp(2 * np.minimum(points[:, -1:], 30))
+    return _LEAST_VARIANCE + np.exp(2 * np.minimum(points[..., -1:], 30))
