@@ -8,12 +8,13 @@ from patronage.functions.sql import array_of, literal, named, ratio
 from patronage.functions.statistics import position_of_max
 from patronage.media.response import CHANNELS, LAGS, decayed_mean, per_channel, saturation
 from patronage.media.series import CHANNEL_KEY, channel_histories, mean_parameters, training_weeks
-from patronage.operators.intervals import narrowest_intervals
+from patronage.operators.intervals import narrowest_intervals, narrowest_intervals_of_few
 from patronage.operators.skew import look_up
 from patronage.plans.execution import spread
 
 DRAW_ID = ["chain_no", "draw_no"]
 _ALL_CHANNELS = " + ".join(CHANNELS)
+_MOST_LISTED_DRAWS = 20_000
 
 # Weeks are worked out a quarter at a time, which spares twelve of thirteen look-ups in the aggregate that follows.
 _QUARTER_WEEKS = 13
@@ -100,9 +101,17 @@ def revenue_shares(decomposition: DataFrame) -> DataFrame:
 def returns_on_spend(weeks: DataFrame, draws: DataFrame) -> DataFrame:
     """Each channel's mean return on spend with its narrowest 94% interval, and the market's best channel."""
     keys = [*CHANNEL_KEY, "total_spend"]
-    by_draw = _draw_quarters(weeks, draws).groupBy(*keys, *DRAW_ID)
-    earnings = by_draw.agg(*named(earned=f"sum(beta * {_QUARTER_SATURATION})"))
-    returns = narrowest_intervals(earnings, keys, "earned", DRAW_ID).select(
+
+    def earnings(quarters: DataFrame) -> DataFrame:
+        return quarters.groupBy(*keys, *DRAW_ID).agg(*named(earned=f"sum(beta * {_QUARTER_SATURATION})"))
+
+    if draws.groupBy(*CHANNEL_KEY).count().where(f"count > {_MOST_LISTED_DRAWS}").isEmpty():
+        # No channel has to be shared between tasks, so one shuffle of the draws serves all steps.
+        curves = spread(draws, *CHANNEL_KEY).join(spread(channel_histories(weeks), *CHANNEL_KEY), CHANNEL_KEY)
+        intervals = narrowest_intervals_of_few(earnings(_by_quarter(curves)), keys, "earned")
+    else:
+        intervals = narrowest_intervals(earnings(_draw_quarters(weeks, draws)), keys, "earned", DRAW_ID)
+    returns = intervals.select(
         *keys,
         *named(
             total_contribution="mean",

@@ -36,3 +36,16 @@ def narrowest_intervals(
     best = f"min(struct({width}, low, high)) FILTER (WHERE candidate IS NOT NULL)"
     groups = ends.groupBy(*by).agg(*named(draws="sum(draws)", mean="sum(total) / sum(draws)", best=best))
     return groups.select(*by, "draws", "mean", "best.low", "best.high")
+
+
+def narrowest_intervals_of_few(samples: DataFrame, by: Sequence[str], value: str, percent: int = 94) -> DataFrame:
+    """As :func:`narrowest_intervals` in one pass and one shuffle, for groups that are known to be small."""
+    groups = samples.groupBy(*by).agg(
+        *named(draws="count(*)", mean=f"sum({value}) / count(*)", xs=f"sort_array(collect_list({value}))")
+    )
+    groups = groups.selectExpr(*by, "draws", "mean", "concat(array_repeat(NULL, int(draws) - size(xs)), xs) AS xs")
+    span = f"int(draws * {percent} div 100)"
+    lows, highs = (f"slice(xs, {first}, int(draws) - {span})" for first in ("1", f"{span} + 1"))
+    ends = "struct(greatest(a, b) - least(a, b) AS width, least(a, b) AS low, greatest(a, b) AS high)"
+    best = groups.select("*", *named(best=f"array_min(zip_with({lows}, {highs}, (a, b) -> {ends}))"))
+    return best.select(*by, "draws", "mean", "best.low", "best.high")

@@ -15,7 +15,7 @@ from patronage.functions.statistics import equal_count_bin, seeded_normal
 from patronage.operators.correlation import correlation_table, with_mean_ranks
 from patronage.operators.drift import measure_baselines
 from patronage.operators.hierarchy import resolve_ancestors
-from patronage.operators.intervals import narrowest_intervals
+from patronage.operators.intervals import narrowest_intervals, narrowest_intervals_of_few
 from patronage.operators.ordering import top_per_group, with_rank, with_running_totals
 from patronage.operators.paging import page_filter
 from patronage.operators.quantiles import percentile_values, percentiles_by
@@ -223,3 +223,9 @@ def test_seeded_normals_are_standard(spark):
     assert list(drawn.selectExpr("avg(z)", "stddev(z)", "avg(int(z > 1.96))").first()) == pytest.approx(
         [0, 1, 0.025], abs=0.012
     )
+
+
+def test_intervals_of_small_groups_equal_the_ranked_ones_also_with_nulls(spark):
+    samples = spark.range(600).selectExpr("id", "int(log2(id + 1)) AS team", "if(id % 41 = 0, NULL, hash(id) % 50 / 4) AS x")
+    expected = narrowest_intervals(samples, ["team"], "x", ["id"])
+    assert sorted(narrowest_intervals_of_few(samples, ["team"], "x").collect()) == sorted(expected.collect())
