@@ -1,8 +1,11 @@
 """Factors under hot keys, folding visitors in, and the two-level item index, against dense linear algebra."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from patronage.offers.factors import REGULARISATION, Factors
 from patronage.offers.item_index import plan_search
@@ -108,3 +111,32 @@ def test_a_second_level_keeps_the_recall_and_scores_less_than_one_cell_of_the_fi
     assert len(exact & set(zip(found.visitor_id, found.item_id))) >= 0.89 * len(exact)
     assert sorted(filed.toPandas().item_id) == list(range(6000))
     assert asking.select("block").join(filed, "block").count() < scores.size / 8 / 4
+
+
+@pytest.mark.parametrize("rank, block_pairs", [(5, 500), (24, 500), (24, 10**6)])
+def test_the_factors_are_those_of_spark_ml(spark, weights, monkeypatch, rank, block_pairs):
+    monkeypatch.setattr("patronage.offers.alternation._BLOCK_PAIRS", block_pairs)
+    weightless = spark.sql("VALUES (5L, 100L, 0L), (60L, 3L, 0L)")
+    feedback = as_feedback(spark, weights, first_visitor=-60).union(weightless)
+    columns = {"userCol": "visitor_id", "itemCol": "item_id", "ratingCol": "weight"}
+    als = ALS(rank=rank, maxIter=2, regParam=REGULARISATION, implicitPrefs=True, seed=42, **columns)
+    expected, found = als.setNumBlocks(1).fit(feedback), Factors.fit(feedback, 2, rank=rank)
+    for own, theirs in ((found.visitors, expected.userFactors), (found.items, expected.itemFactors)):
+        np.testing.assert_allclose(as_matrix(own), as_matrix(theirs.toDF("id", "factors")), atol=1e-6)
+
+
+def test_a_longer_fit_leaves_no_more_on_disk(spark, weights):
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    folders = [Path(folder) for folder in (*local, spark.conf.get("spark.checkpoint.dir"))]
+
+    def on_disk():
+        return {path / name for folder in folders for path, _, names in folder.walk() for name in names}
+
+    def left_by(rounds):
+        before = on_disk()
+        model = Factors.fit(as_feedback(spark, weights), rounds, rank=5)
+        left = len(on_disk() - before)
+        assert model.visitors.count() == len(weights)
+        return left
+
+    assert left_by(31) < left_by(1) + 30
