@@ -115,6 +115,7 @@ def test_a_second_level_keeps_the_recall_and_scores_less_than_one_cell_of_the_fi
 
 @pytest.mark.parametrize("rank, block_pairs", [(5, 500), (24, 500), (24, 10**6)])
 def test_the_factors_are_those_of_spark_ml(spark, weights, monkeypatch, rank, block_pairs):
+    monkeypatch.setattr("patronage.offers.factors._MOST_PLAIN_PAIRS", 0)
     monkeypatch.setattr("patronage.offers.alternation._BLOCK_PAIRS", block_pairs)
     weightless = spark.sql("VALUES (5L, 100L, 0L), (60L, 3L, 0L)")
     feedback = as_feedback(spark, weights, first_visitor=-60).union(weightless)
@@ -125,7 +126,8 @@ def test_the_factors_are_those_of_spark_ml(spark, weights, monkeypatch, rank, bl
         np.testing.assert_allclose(as_matrix(own), as_matrix(theirs.toDF("id", "factors")), atol=1e-6)
 
 
-def test_a_longer_fit_leaves_no_more_on_disk(spark, weights):
+def test_a_longer_fit_leaves_no_more_on_disk(spark, weights, monkeypatch):
+    monkeypatch.setattr("patronage.offers.factors._MOST_PLAIN_PAIRS", 0)
     local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     folders = [Path(folder) for folder in (*local, spark.conf.get("spark.checkpoint.dir"))]
 
