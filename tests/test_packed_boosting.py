@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from patronage.models.boosting import BoostedTrees, Boosting
+from patronage.models.packed_boosting import _Booster, _Chunk, _Tree, _with_siblings
 
 FEATURES = ["wide", "positive", "steps", "flag", "constant"]
 
@@ -32,3 +33,19 @@ def test_many_rows_get_spark_mls_ensemble_without_its_passes(spark, monkeypatch,
     assert found.ensemble.getNumTrees == expected.ensemble.getNumTrees
     np.testing.assert_allclose(outputs(found), outputs(expected), atol=1e-9)
     np.testing.assert_allclose(found.terms.outputs(rows[FEATURES].to_numpy().T), outputs(expected), atol=1e-9)
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_counted():
+    rng = np.random.default_rng(0)
+    bins, weights = rng.integers(0, 8, 1000), rng.random(1000)
+    booster = _Booster([np.arange(7) + 0.5], classifies=False)
+    chunk = _Chunk(False, bins[None].astype(np.uint16), bins**2.0, weights, np.zeros(1000))
+    ((_, whole),) = booster.sums((), _Tree(), True, [chunk])
+    tree = booster.deepened(_Tree(), whole, 20)
+    ((_, counted),) = booster.sums((), tree, True, [chunk])
+    assert 0 < counted[0].sum() <= 500
+
+    _, cut = tree.levels[0][0]
+    amounts = np.ones(1000), weights, 2 * weights * bins**2
+    expected = [np.bincount(8 * (bins > cut) + bins, amount, 16).reshape(2, 1, 8) for amount in amounts]
+    np.testing.assert_allclose(_with_siblings(tree, counted, whole), expected)
