@@ -1,16 +1,19 @@
 """Factors under hot keys, folding visitors in, and the two-level item index, against dense linear algebra."""
 
+import gc
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.recommendation import ALS
 
 from patronage.offers.factors import REGULARISATION, Factors
 from patronage.offers.item_index import plan_search
 from patronage.offers.least_squares import solve_factors, with_pieces
 from patronage.offers.retrieval import overall_winners, search_blocks
+from patronage.plans.execution import settle_worker
 
 
 @pytest.fixture(scope="module")
@@ -142,3 +145,29 @@ def test_a_longer_fit_leaves_no_more_on_disk(spark, weights, monkeypatch):
         return left
 
     assert left_by(31) < left_by(1) + 30
+
+
+def test_the_vectors_of_a_round_are_not_serialised_twice(spark, weights, monkeypatch):
+    monkeypatch.setattr("patronage.offers.factors._MOST_PLAIN_PAIRS", 0)
+    union, alike = RDD.union, []
+
+    def watched(one, other):
+        alike.append(one._jrdd_deserializer == other._jrdd_deserializer)
+        return union(one, other)
+
+    monkeypatch.setattr(RDD, "union", watched)
+    Factors.fit(as_feedback(spark, weights), 2, rank=5)
+    assert alike == [True] * 5
+
+
+def test_only_workers_exempt_their_libraries_from_garbage_collection(spark):
+    def newly_exempt(_):
+        gc.unfreeze()
+        settle_worker.cache_clear()
+        settle_worker()
+        return gc.get_freeze_count()
+
+    before = gc.get_freeze_count()
+    settle_worker()
+    assert gc.get_freeze_count() <= before
+    assert spark.sparkContext.parallelize([0], 1).map(newly_exempt).first() > 10_000
