@@ -72,10 +72,14 @@ class Explainer:
             self.base_value += value * float(shares[-1])
             self._tables.append((box, value * np.einsum("b,obc->co", shares, _unit_values(len(box)))))
 
-    def _explained(self, frame: DataFrame) -> DataFrame:
-        """Add the feature ``_values`` and ``_ranked``: feature numbers and contributions, largest first."""
+    def _explained(self, frame: DataFrame, listed: bool = False) -> DataFrame:
+        """Add the feature ``_values`` and ``_ranked``: feature numbers and contributions, largest first.
+
+        If they are to be ``listed``, that also holds the contributions ``by_name`` of their feature.
+        """
         tables, slopes, means, width = self._tables, self._slopes, self._means, len(self.model.features)
         by_name = np.argsort(self.model.features).astype(np.int32)
+        fields = {"feature": "int", "contribution": "double"} | ({"by_name": "double"} if listed else {})
 
         def explain(values):
             columns = np.ascontiguousarray(values.flatten().to_numpy().reshape(-1, width).T)
@@ -88,11 +92,11 @@ class Explainer:
             starts = pa.array(np.arange(len(values) + 1, dtype=np.int32) * width)
             lists = [
                 pa.ListArray.from_arrays(starts, flat.ravel())
-                for flat in (order, np.take_along_axis(parts.T, order, 1))
+                for flat in (order, np.take_along_axis(parts.T, order, 1), parts[by_name].T)[: len(fields)]
             ]
-            return pa.StructArray.from_arrays(lists, ["feature", "contribution"])
+            return pa.StructArray.from_arrays(lists, list(fields))
 
-        ranked = F.arrow_udf(explain, "feature array<int>, contribution array<double>")
+        ranked = F.arrow_udf(explain, ", ".join(f"{name} array<{kind}>" for name, kind in fields.items()))
         with_values = frame.select("*", *named(_values=feature_array(self.model.features)))
         return with_values.withColumn("_ranked", ranked("_values"))
 
@@ -124,11 +128,13 @@ class Explainer:
 
     def with_contributions(self, frame: DataFrame, drivers: int = 0) -> DataFrame:
         """Add so many ``drivers``, the ``base_value``, and the ``contributions`` of all features, ordered by name."""
-        entry = f"named_struct('feature', {literal(self.model.features)}[number], 'contribution', part)"
-        listed = f"sort_array(zip_with(_ranked.feature, _ranked.contribution, (number, part) -> {entry}))"
+        listed = array_of(
+            f"named_struct('feature', {literal(name)}, 'contribution', _ranked.by_name[{place}])"
+            for place, name in enumerate(sorted(self.model.features))
+        )
         largest = named(drivers=self._drivers(drivers)) if drivers else []
         added = named(base_value=literal(self.base_value), contributions=listed)
-        return self._explained(frame).select(*frame.columns, *largest, *added)
+        return self._explained(frame, listed=True).select(*frame.columns, *largest, *added)
 
 
 def feature_importance(contributions: DataFrame) -> DataFrame:
