@@ -70,7 +70,7 @@ def risk_before_and_after(accounts: DataFrame, model: CalibratedClassifier, chan
     """
     if "old_probability" not in accounts.columns:
         accounts = model.with_probability(accounts, "old_probability")
-    offer = ", ".join(f"try_element_at({changes}, '{name}') AS {name}" for name in BASE_FEATURES)
+    offer = ", ".join(f"({changes})['{name}'] AS {name}" for name in BASE_FEATURES)
     changed = apply_offer(accounts.withColumns(assigned(offer=f"struct({offer})")))
     return model.with_probability(changed, "new_probability").select("*", *named(**_MOVEMENT)).drop("offer")
 
