@@ -13,7 +13,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from patronage.churn import stages
-from patronage.churn.model import FOLDS, fit_churn_trees
+from patronage.churn.model import FOLDS, fit_churn_rivals, fit_churn_trees
 from patronage.functions.sql import literal, named
 from patronage.functions.statistics import sigmoid
 from patronage.models.additive import AdditiveModel
@@ -45,14 +45,14 @@ def _aucs(scores: DataFrame) -> dict[int, float]:
 def fold_scores(run: Run, fold: int, numbers: Sequence[int]) -> DataFrame:
     """A fold's accounts under each setting that is still in the race, learned from the other folds."""
     accounts, space = stages.split_table(run), search_space(run.setting)
+    fits, held_out = shared_fits(space, numbers), accounts.where(f"fold = {fold}")
 
-    def fit_and_score(longest: Boosting, served: Sequence[int]) -> DataFrame:
-        trees = fit_churn_trees(accounts.where(f"fold <> {fold}"), boosting=longest).terms
-        held_out = accounts.where(f"fold = {fold}")
+    def score(longest: BoostedTrees, served: Sequence[int]) -> DataFrame:
+        trees = longest.terms
         return reduce(DataFrame.union, (_scored(held_out, trees.first_trees(space[n].trees), n, space[n]) for n in served))
 
-    fits = (partial(fit_and_score, *fit) for fit in shared_fits(space, numbers).items())
-    return reduce(DataFrame.union, side_by_side(run.spark, *fits))
+    fitted = zip(fit_churn_rivals(accounts.where(f"fold <> {fold}"), list(fits)), fits.values())
+    return reduce(DataFrame.union, side_by_side(run.spark, *(partial(score, *fit) for fit in fitted)))
 
 
 def _grades(run: Run) -> Mapping[int, list[float]]:

@@ -3,8 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
-from patronage.models.boosting import BoostedTrees, Boosting
+from patronage.models.boosting import BoostedTrees, Boosting, fit_each, training_rows
 from patronage.models.packed_boosting import _Booster, _Chunk, _Tree, _with_siblings
 
 FEATURES = ["wide", "positive", "steps", "flag", "constant"]
@@ -49,3 +50,16 @@ def test_below_the_root_at_most_half_of_the_rows_are_counted():
     amounts = np.ones(1000), weights, 2 * weights * bins**2
     expected = [np.bincount(8 * (bins > cut) + bins, amount, 16).reshape(2, 1, 8) for amount in amounts]
     np.testing.assert_allclose(_with_siblings(tree, counted, whole), expected)
+
+
+def test_rival_settings_get_their_own_ensembles_from_rows_binned_once(spark, monkeypatch):
+    monkeypatch.setattr("patronage.models.boosting._FEWEST_PACKED_ROWS", 0)
+    frame = spark.range(2000).selectExpr("id", "id % 17 AS a", "id % 29 AS b", "int(id % 17 + id % 29 + id % 7 > 25) AS y")
+    rows = training_rows(frame, ["id"], ["a", "b"], "y")
+    settings = [Boosting(trees=9, depth=1, rate=0.3, tolerance=None), Boosting(trees=3, depth=2, rate=0.1, tolerance=None)]
+    expected = [BoostedTrees(setting.fit(GBTClassifier, rows), ["a", "b"]).roots for setting in settings]
+
+    chunks, binnings = _Booster.chunks, []
+    monkeypatch.setattr(_Booster, "chunks", lambda *given: binnings.append(1) or chunks(*given))
+    assert [BoostedTrees(ensemble, ["a", "b"]).roots for ensemble in fit_each(settings, GBTClassifier, rows)] == expected
+    assert len(binnings) == 1
