@@ -3,7 +3,7 @@
 A leaf is reached by a mix of the explained row and a background row if every feature on its path
 comes from a row that satisfies it. So a leaf's Shapley values depend only on which of its few
 conditions the row meets. They are tabulated once per leaf, averaged over the background; explaining
-a row is then one table look-up per leaf, in a single pass without a shuffle. A linear term
+a row is then one look-up per group of neighbouring leaves, in a single pass without a shuffle. A linear term
 contributes its weight times the distance of the value from the background's mean, and values add up over terms.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,35 @@ MAX_BACKGROUND_ROWS = 10_000
 MAX_DEPTH = 8
 REPORTED_DRIVERS = 5
 DRIVERS_TYPE = "array<struct<feature: string, feature_value: double, contribution: double>>"
+# A feature number and its interval, as in a box.
+Condition = tuple[int, tuple[float, float]]
 
 
-def _conditions_met(box: Box, columns: np.ndarray) -> np.ndarray:
-    """Per row, the bit set of the box's conditions that it meets."""
-    met = np.zeros(columns.shape[1], dtype=np.uint8)
-    for bit, (feature, (low, high)) in enumerate(box.items()):
-        met |= ((columns[feature] > low) & (columns[feature] <= high)).view(np.uint8) << bit
-    return met
+def _meets(columns: np.ndarray, condition: Condition) -> np.ndarray:
+    feature, (low, high) = condition
+    return ((columns[feature] > low) & (columns[feature] <= high)).view(np.uint8)
+
+
+def _conditions_met(conditions: Iterable[Condition], meets: Callable[[Condition], np.ndarray], rows: int) -> np.ndarray:
+    """Per row, the bit set of the conditions that it ``meets``."""
+    met = np.zeros(rows, dtype=np.uint8)
+    for bit, condition in enumerate(conditions):
+        met += meets(condition) * (1 << bit)
+    return met.astype(np.intp)
+
+
+def _joined(tables: Iterable[tuple[Box, np.ndarray]]) -> Iterator[tuple[list[Condition], dict[int, np.ndarray]]]:
+    """The leaves' tables added up by feature, over as many neighbours as have their conditions in one bit set."""
+    conditions, by_feature, sets = [], {}, np.arange(1 << MAX_DEPTH)
+    for box, table in tables:
+        if len({*conditions, *box.items()}) > MAX_DEPTH:
+            yield conditions, by_feature
+            conditions, by_feature = [], {}
+        conditions += [condition for condition in box.items() if condition not in conditions]
+        own = sum((sets >> conditions.index(condition) & 1) << bit for bit, condition in enumerate(box.items()))
+        for feature, by_bit_set in zip(box, table):
+            by_feature[feature] = by_feature.get(feature, 0) + by_bit_set[own]
+    yield conditions, by_feature
 
 
 @cache
@@ -64,13 +85,15 @@ class Explainer:
             raise ValueError(f"the background must have 1 to {MAX_BACKGROUND_ROWS} rows")
         terms, columns = model.terms if isinstance(model, BoostedTrees) else model, np.array(sample, dtype=float).T
         self._slopes, self._means = np.array([terms.weights.get(name, 0.0) for name in model.features]), columns.mean(1)
-        self.model, self.base_value, self._tables = model, terms.intercept + float(self._slopes @ self._means), []
+        self.model, self.base_value, tables = model, terms.intercept + float(self._slopes @ self._means), []
         for box, value in itertools.chain.from_iterable(map(leaves, terms.roots)):
             if len(box) > MAX_DEPTH:
                 raise ValueError(f"trees deeper than {MAX_DEPTH} cannot be tabulated")
-            shares = np.bincount(_conditions_met(box, columns), minlength=1 << len(box)) / len(sample)
+            met = _conditions_met(box.items(), partial(_meets, columns), len(sample))
+            shares = np.bincount(met, minlength=1 << len(box)) / len(sample)
             self.base_value += value * float(shares[-1])
-            self._tables.append((box, value * np.einsum("b,obc->co", shares, _unit_values(len(box)))))
+            tables.append((box, value * np.einsum("b,obc->co", shares, _unit_values(len(box)))))
+        self._tables = list(_joined(tables))
 
     def _explained(self, frame: DataFrame, listed: bool = False) -> DataFrame:
         """Add the feature ``_values`` and ``_ranked``: feature numbers and contributions, largest first.
@@ -83,11 +106,11 @@ class Explainer:
 
         def explain(values):
             columns = np.ascontiguousarray(values.flatten().to_numpy().reshape(-1, width).T)
-            parts = slopes[:, None] * (columns - means[:, None])
-            for box, table in tables:
-                met = _conditions_met(box, columns).astype(np.intp)
-                for feature, by_bit_set in zip(box, table):
-                    parts[feature] += by_bit_set[met]
+            parts, meets = slopes[:, None] * (columns - means[:, None]), cache(partial(_meets, columns))
+            for conditions, by_feature in tables:
+                met = _conditions_met(conditions, meets, len(values))
+                for feature, by_bit_set in by_feature.items():
+                    parts[feature] += by_bit_set.take(met, mode="clip")
             order = by_name[np.argsort(-np.abs(parts[by_name].T), axis=1, kind="stable")]
             starts = pa.array(np.arange(len(values) + 1, dtype=np.int32) * width)
             lists = [
