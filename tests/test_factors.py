@@ -9,6 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.recommendation import ALS
 
+from patronage.offers import alternation
 from patronage.offers.factors import REGULARISATION, Factors
 from patronage.offers.item_index import plan_search
 from patronage.offers.least_squares import solve_factors, with_pieces
@@ -160,6 +161,28 @@ def test_the_vectors_of_a_round_are_not_serialised_twice(spark, weights, monkeyp
     assert alike == [True] * 5
 
 
+def test_a_small_fit_sends_a_vector_to_few_blocks(spark, monkeypatch):
+    by_block, received = alternation._pairs_by_block, {}
+
+    def watched(ratings, key, blocks):
+        pairs = by_block(ratings, key, blocks)
+        received[key] = pairs.values().map(lambda block: block.starts[-1]).sum()
+        return pairs
+
+    monkeypatch.setattr(alternation, "_pairs_by_block", watched)
+    Factors.fit(spark.range(240_000).selectExpr("id % 2000 AS visitor_id", "id div 2000 AS item_id", "1 AS weight"), 1, rank=2)
+    assert received == {"visitor_id": 4 * 120, "item_id": 4 * 2000}
+
+
+def test_a_block_is_solved_whether_its_ids_have_few_pairs_or_thousands():
+    rng, sizes = np.random.default_rng(0), np.array([1, 3, 3, 7, 8, 40, 4500])
+    weights = np.array([rng.permutation(np.arange(5000) < size) * rng.integers(1, 4, 5000) for size in sizes])
+    fixed, (_, partners) = (rng.normal(size=(5000, 8)) / 70).astype(np.float32), np.nonzero(weights)
+    pairs = alternation._Pairs(np.arange(len(sizes)), sizes, partners, weights[weights > 0], None, None)
+    found = alternation._solve(pairs, fixed.copy(), fixed.T.astype(float) @ fixed, REGULARISATION)
+    np.testing.assert_allclose(found, least_squares(weights, fixed), atol=1e-7)
+
+
 def test_only_workers_exempt_their_libraries_from_garbage_collection(spark):
     def newly_exempt(_):
         gc.unfreeze()
