@@ -25,6 +25,17 @@ def test_many_trees_give_the_digits_of_their_sql_without_interpreting_it(spark):
     assert found == expected and None in found
 
 
+@pytest.mark.parametrize("trees, depth", [(8, 3), (MANY_TREES - 1, 5)])
+def test_few_trees_are_compiled_and_give_the_digits_of_a_batch(spark, trees, depth):
+    rng = np.random.default_rng(0)
+    model = AdditiveModel(FEATURES, 0.3, {"a": 0.7}, [random_tree(rng, depth) for _ in range(trees)])
+    rows = spark.range(1000).selectExpr("id % 11 AS a", "nullif(id % 7, 2) AS b", "id % 13 / 2 AS c")
+    scored = model.with_output(rows, "found")
+    assert "lambdafunction" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    *columns, found = scored.toPandas().to_numpy(float).T
+    np.testing.assert_array_equal(found, summed(model.roots, columns, 0.3 + 0.7 * columns[0]))
+
+
 @pytest.mark.parametrize("depth", [0, 3, 8, 9])
 def test_leaves_are_found_in_trees_of_any_depth(depth):
     rng = np.random.default_rng(depth)
