@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from patronage.models.boosting import BoostedTrees, Boosting, fit_each, training_rows
@@ -63,3 +64,35 @@ def test_rival_settings_get_their_own_ensembles_from_rows_binned_once(spark, mon
     monkeypatch.setattr(_Booster, "chunks", lambda *given: binnings.append(1) or chunks(*given))
     assert [BoostedTrees(ensemble, ["a", "b"]).roots for ensemble in fit_each(settings, GBTClassifier, rows)] == expected
     assert len(binnings) == 1
+
+
+@pytest.fixture(scope="module")
+def noisy_frame(spark):
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame(rng.integers(0, 12, (30_000, 3)), columns=["a", "b", "c"]).reset_index()
+    rows["y"] = (np.sin(rows.a) + rows.b * rows.c / 60 + rng.logistic(size=len(rows)) > 1).astype(int)
+    return spark.createDataFrame(rows)
+
+
+def test_most_trees_take_a_single_pass(noisy_frame, monkeypatch):
+    monkeypatch.setattr("patronage.models.boosting._FEWEST_PACKED_ROWS", 0)
+    rows, collect, passes = training_rows(noisy_frame, ["index"], ["a", "b", "c"], "y"), RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda sums: passes.append(1) or collect(sums))
+    assert Boosting(trees=20, depth=3, tolerance=None).fit(GBTClassifier, rows).getNumTrees == 20
+    assert 20 < len(passes) < 35
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3, 5])
+def test_wrong_guesses_leave_the_trees_those_of_spark_ml(noisy_frame, monkeypatch, depth):
+    def outputs():
+        boosting = Boosting(trees=4, depth=depth, tolerance=None)
+        model = BoostedTrees.classifier(noisy_frame, ["index"], ["a", "b", "c"], "y", boosting=boosting)
+        return model.terms.outputs(np.indices((12, 12, 12)).reshape(3, -1))
+
+    def at_random(_, tree):
+        return 1e4 * rng.random((3, len(tree.values), 3, 16))
+
+    expected, rng = outputs(), np.random.default_rng(0)
+    monkeypatch.setattr("patronage.models.boosting._FEWEST_PACKED_ROWS", 0)
+    monkeypatch.setattr("patronage.models.packed_boosting._Forecast._estimate", at_random)
+    np.testing.assert_allclose(outputs(), expected, atol=1e-9)
