@@ -7,7 +7,7 @@ from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from patronage.models.boosting import BoostedTrees, Boosting, fit_each, training_rows
-from patronage.models.packed_boosting import _Booster, _Chunk, _Tree, _with_siblings
+from patronage.models.packed_boosting import _Booster, _Chunk, _Tree, _with_siblings, packed
 
 FEATURES = ["wide", "positive", "steps", "flag", "constant"]
 
@@ -96,3 +96,11 @@ def test_wrong_guesses_leave_the_trees_those_of_spark_ml(noisy_frame, monkeypatc
     monkeypatch.setattr("patronage.models.boosting._FEWEST_PACKED_ROWS", 0)
     monkeypatch.setattr("patronage.models.packed_boosting._Forecast._estimate", at_random)
     np.testing.assert_allclose(outputs(), expected, atol=1e-9)
+
+
+def test_tasks_grow_larger_before_a_pass_has_many(noisy_frame, monkeypatch):
+    monkeypatch.setattr("patronage.models.packed_boosting._ROWS_PER_TASK", 2000)
+    rows = training_rows(noisy_frame, ["index"], ["a", "b", "c"], "y").repartition(16)
+    with packed(rows, True, False, 42) as binned:
+        assert binned.chunks.getNumPartitions() == 12
+        assert binned.chunks.map(lambda chunk: len(chunk.margins)).sum() == 30_000
