@@ -1,5 +1,7 @@
 """Boosting on packed bins against Spark ML's own."""
 
+from threading import Event
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from patronage.models.boosting import BoostedTrees, Boosting, fit_each, training_rows
-from patronage.models.packed_boosting import _Booster, _Chunk, _Tree, _with_siblings, packed
+from patronage.models.packed_boosting import PackedRows, _Booster, _Chunk, _Tree, _with_siblings, packed
 
 FEATURES = ["wide", "positive", "steps", "flag", "constant"]
 
@@ -104,3 +106,29 @@ def test_tasks_grow_larger_before_a_pass_has_many(noisy_frame, monkeypatch):
     with packed(rows, True, False, 42) as binned:
         assert binned.chunks.getNumPartitions() == 12
         assert binned.chunks.map(lambda chunk: len(chunk.margins)).sum() == 30_000
+
+
+def test_ensembles_grow_beside_the_trial_and_end_at_its_length(noisy_frame, monkeypatch):
+    monkeypatch.setattr("patronage.models.boosting._FEWEST_PACKED_ROWS", 20_000)
+    features, boosting = ["a", "b", "c"], Boosting(trees=8, depth=2, patience=2, rate=0.5, tolerance=0.01)
+    rows = [training_rows(noisy_frame.where(f"index < {count}"), ["index"], features, "y") for count in (30_000, 900)]
+    sized = boosting.sized(GBTClassifier, rows[0])
+    expected = [BoostedTrees(sized.fit(GBTClassifier, own), features).roots for own in rows]
+    grow, has_begun = PackedRows.grow, Event()
+
+    def watched(*given):
+        for place, (root, loss) in enumerate(grow(*given)):
+            if loss is None:
+                has_begun.set()
+            assert not place or has_begun.wait(60)
+            yield root, loss
+
+    monkeypatch.setattr(PackedRows, "grow", watched)
+    assert [BoostedTrees(found, features).roots for found in boosting.fit_alike(GBTClassifier, *rows)] == expected
+    assert 1 < sized.trees < 8
+
+
+def test_a_failed_trial_leaves_no_fit_waiting(noisy_frame, monkeypatch):
+    monkeypatch.setattr(Boosting, "sized", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        BoostedTrees.classifier(noisy_frame, ["index"], ["a", "b", "c"], "y")
